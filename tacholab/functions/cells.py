@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,7 +46,9 @@ def parse_number(cell: Column) -> Column:
 
 def strip_white_space(cell: Column) -> Column:
     """The text without outer white space of any kind, no-break spaces included."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    # Trimming by a character set copies the text several times, and most cells begin and end in visible ASCII.
+    is_bare = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def number_as_text(number: Column) -> Column:
@@ -58,6 +60,11 @@ def number_as_text(number: Column) -> Column:
     )
 
 
-def constant_array(values: Sequence[str] | Sequence[float], element_type: str) -> Column:
-    """An array literal sent to Spark in one piece, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal sent to Spark in one piece, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_array(values: Iterable[str] | Iterable[float], element_type: str) -> Column:
+    """The values as an array literal."""
+    return constant(list(values), f"array<{element_type}>")

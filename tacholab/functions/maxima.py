@@ -1,4 +1,4 @@
-"""Finding, thinning and sharpening the maxima of one tile of a curve."""
+"""Smoothing one tile of a curve, and finding, thinning and sharpening its maxima."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 
+def moving_mean(curve: np.ndarray, width: int) -> np.ndarray:
+    """The mean over `width` samples around each one, with zeros beyond the ends.
+
+    Every window is the tail of one block plus the head of the next. Nothing is subtracted, so a quiet stretch keeps
+    its precision next to a loud one, and windows that cover a whole short curve come out exactly equal.
+    """
+    width = max(width, 1)
+    back, ahead = min(width // 2, len(curve)), min((width - 1) // 2, len(curve))
+    size = back + ahead + 1
+    blocks = np.pad(curve, (0, ahead + -(len(curve) + ahead) % size)).reshape(-1, size)
+    sums = blocks.cumsum(axis=1)
+    sums[1:, :-1] += blocks[:-1, :0:-1].cumsum(axis=1)[:, ::-1]
+    return sums.ravel()[ahead : ahead + len(curve)] / width
+
+
 def local_maxima(curve: np.ndarray) -> np.ndarray:
     """Positions where a rise turns into a fall. A level top counts once, at its middle rounded down."""
     steps = np.diff(curve)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 # Longer than any series, yet small enough that sums of such lengths cannot overflow.
 ENDLESS = 1e15
+_LONGEST_ARRAY = 1 << 30
 
 
 def samples_in(seconds: float) -> Column:
     """A duration in whole samples at the row's `fs_hz`, rounded down."""
-    return F.expr(f"floor(least({seconds!r}D * fs_hz, {ENDLESS!r}D))")
+    return F.expr(f"floor(least({float(seconds)!r}D * fs_hz, {ENDLESS!r}D))")
 
 
 def milliseconds(samples: Column) -> Column:
@@ -22,35 +23,42 @@ def milliseconds(samples: Column) -> Column:
     return samples / F.col("fs_hz") * 1000.0
 
 
-@dataclass(frozen=True)
-class Stretch:
-    """Consecutive samples: the array `values`, whose first element stands at position `start` of its series."""
+def span(first: Column, stop: Column, origin: Column) -> Column:
+    """The positions from `first` up to but excluding `stop`, as a place in an array that begins at `origin`.
 
-    values: Column
-    start: Column
+    The struct has the clipped `start` and the `index` and `size` for `slice`, which does the clipping at the far end.
+    """
+    start = F.greatest(first, origin)
+    return F.struct(
+        start.alias("start"),
+        (start - origin + 1).cast("int").alias("index"),
+        F.least(F.greatest(stop - start, F.lit(0)), F.lit(_LONGEST_ARRAY)).cast("int").alias("size"),
+    )
 
-    @classmethod
-    def named(cls, column: str) -> Stretch:
-        """The stretch that `packed` put into a column."""
-        return cls(F.col(f"{column}.values"), F.col(f"{column}.start"))
 
-    def packed(self) -> Column:
-        return F.struct(self.values.alias("values"), self.start.alias("start"))
+@dataclass(frozen=True)
+class Stretch:
+    """Consecutive samples: the array column `values`, whose first element stands at the position in column `start`."""
+
+    values: str
+    start: str
 
     def at(self, position: Column) -> Column:
         """The sample at a position; null for a null position."""
-        return F.get(self.values, (position - self.start).cast("int"))
+        return F.get(self.values, (position - F.col(self.start)).cast("int"))
+
+    def cut(self, place: Column) -> Column:
+        """The samples of a `span` whose origin is this stretch's start."""
+        return F.slice(self.values, place["index"], place["size"])
 
-    def window(self, first: Column, stop: Column) -> Stretch:
-        """The samples from `first` up to but excluding `stop`, clipped to this stretch."""
-        end = self.start + F.size(self.values)
-        first = F.least(F.greatest(first, self.start), end)
-        length = F.greatest(F.least(stop, end) - first, F.lit(0))
-        return Stretch(F.slice(self.values, (first - self.start + 1).cast("int"), length.cast("int")), first)
+    def between(self, first: Column, stop: Column) -> Column:
+        """The samples from `first` up to but excluding `stop`, as far as the stretch has them."""
+        return self.cut(span(first, stop, F.col(self.start)))
 
-    def position_of(self, extreme: Callable[[Column], Column]) -> Column:
-        """Where `F.array_min` or `F.array_max` first occurs; null in a stretch of fewer than two samples."""
-        return F.when(F.size(self.values) > 1, self.start + F.array_position(self.values, extreme(self.values)) - 1)
+
+def first_extreme(values: Column, start: Column, extreme: Callable[[Column], Column]) -> Column:
+    """The position at which `F.array_min` or `F.array_max` first occurs; null with fewer than two samples."""
+    return F.when(F.size(values) > 1, start + F.array_position(values, extreme(values)) - 1)
 
 
 def middle_of_sorted(values: Column) -> Column:
@@ -59,11 +67,11 @@ def middle_of_sorted(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
-def steps_to_crossing(path: Column, fraction: float) -> Column:
-    """The steps along `path` until it is back within `fraction` of the way from its last value to its first."""
-    peak, foot = F.get(path, 0), F.try_element_at(path, F.lit(-1))
-    level = foot + (peak - foot) * fraction
-    crossed = F.when(peak < foot, F.transform(path, lambda x: x >= level)).otherwise(
-        F.transform(path, lambda x: x <= level)
-    )
-    return F.least(F.array_position(F.array_append(crossed, True), True), F.size(path)) - 1
+def steps_to_crossing(path: str, fraction: float) -> Column:
+    """The steps along the named array until it is back within `fraction` of the way from its last value to its first."""
+    peak, foot = f"get({path}, 0)", f"try_element_at({path}, -1)"
+    mark = f"named_struct('level', {foot} + {float(fraction)!r}D * ({peak} - {foot}), 'is_trough', {peak} < {foot})"
+    crossed = f"transform({path}, x -> if(mark.is_trough, x >= mark.level, x <= mark.level))"
+    # The outer one-element `transform` binds `mark`, so that it is worked out once rather than for every sample.
+    place = f"transform(array({mark}), mark -> array_position(array_append({crossed}, true), true))[0]"
+    return F.expr(f"least({place}, size({path})) - 1")

@@ -14,9 +14,9 @@ from tacholab.operators.ecg import beats, detection
 from tacholab.operators.ecg.features import COUNTS, FEATURES, RHYTHM_FEATURES, rhythm_features
 from tacholab.operators.ecg.filtering import FILTERED, cleaning_steps
 from tacholab.operators.ecg.rhythm import Beats, heart_rate
-from tacholab.operators.ecg.screening import OK, Signals
+from tacholab.operators.ecg.screening import BLOCK_SAMPLES, OK, Signals
 from tacholab.operators.ecg.settings import DETECTOR_PRESETS, Detector, EcgSettings
-from tacholab.operators.ecg.tiles import BLOCK_SAMPLES, as_samples, core_blocks, process_tiles
+from tacholab.operators.ecg.tiles import as_samples, core_blocks, process_tiles
 from tacholab.runtime.scratch import stored
 
 

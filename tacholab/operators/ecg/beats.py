@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.functions.numeric import within
-from tacholab.functions.stretch import Stretch, middle_of_sorted, milliseconds, samples_in, steps_to_crossing
+from tacholab.functions.stretch import (
+    Stretch,
+    first_extreme,
+    middle_of_sorted,
+    milliseconds,
+    samples_in,
+    span,
+    steps_to_crossing,
+)
 from tacholab.operators.distribution import Distribution
 from tacholab.operators.ecg.filtering import FILTERED
 from tacholab.operators.ecg.settings import BeatWindow, EcgSettings, IntervalLimits, WaveSearch
@@ -29,6 +37,9 @@ WAVE_MEASURES = (
     "t_amplitude_mv",
 )
 
+_TILE = Stretch(FILTERED, "start")
+_AROUND_BEAT = Stretch("signal", "signal_start")
+
 
 def context_needed(settings: EcgSettings) -> Column:
     """How many samples a tile must keep beyond its core to serve every beat inside it."""
@@ -42,7 +53,7 @@ def segment_beats(tiles: DataFrame, peaks: DataFrame, keys: Sequence[str], windo
     return (
         _on_tiles(peaks, tiles, keys)
         .where((first >= 0) & (stop <= F.col("n_samples")))
-        .select(*keys, "fs_hz", "r_sample", _tile_signal().window(first, stop).values.alias("wave"))
+        .select(*keys, "fs_hz", "r_sample", _TILE.between(first, stop).alias("wave"))
     )
 
 
@@ -65,44 +76,50 @@ def delineate(tiles: DataFrame, peaks: DataFrame, keys: Sequence[str], search: W
     """
     r, n = F.col("r_sample"), samples_in
     back, ahead = _wave_reach(search)
-    signal = Stretch.named("signal")
     p_first, p_stop = r - n(search.p_far_s), r - n(search.p_near_s)
-    t_stop = F.least(r + n(search.t_far_s), F.col("next_r") - n(search.t_clearance_s))
-    searches = {
-        "q_sample": (F.array_min, r - n(search.q_search_s), r),
-        "s_sample": (F.array_min, r, r + n(search.s_search_s)),
-        "p_peak_sample": (F.array_max, F.greatest(p_first, F.col("previous_r") + n(search.p_clearance_s)), p_stop),
-        "t_peak_sample": (F.array_max, r + n(search.t_near_s), t_stop),
+    windows = {
+        "q": (r - n(search.q_search_s), r),
+        "s": (r, r + n(search.s_search_s)),
+        "p_peak": (F.greatest(p_first, F.col("previous_r") + n(search.p_clearance_s)), p_stop),
+        "t_peak": (r + n(search.t_near_s), F.least(r + n(search.t_far_s), F.col("next_r") - n(search.t_clearance_s))),
+        "rest": (p_first, p_stop),
     }
-    windows = {f"{name}_window": signal.window(first, stop).packed() for name, (_, first, stop) in searches.items()}
-    landmarks = {name: Stretch.named(f"{name}_window").position_of(kind) for name, (kind, _, _) in searches.items()}
-    baseline = F.coalesce(middle_of_sorted(F.col("resting")), signal.at(F.greatest(p_first, F.lit(0))))
+    extremes = {"q": F.array_min, "s": F.array_min, "p_peak": F.array_max, "t_peak": F.array_max}
+    origin = F.col(_AROUND_BEAT.start)
+    spans = {f"{name}_span": span(first, stop, origin) for name, (first, stop) in windows.items()}
+    cuts = {name: _AROUND_BEAT.cut(F.col(f"{name}_span")) for name in windows}
+    landmarks = (
+        first_extreme(F.col(name), F.col(f"{name}_span.start"), extreme).alias(f"{name}_sample")
+        for name, extreme in extremes.items()
+    )
+    baseline = F.coalesce(middle_of_sorted(F.col("rest")), _AROUND_BEAT.at(F.col("rest_span.start")))
+    # Placing the windows before the join keeps the generated code that loops over samples small enough to compile.
+    placed = peaks.withColumns({"signal_start": F.greatest(r - back, F.lit(0)), "signal_stop": r + ahead})
     return (
-        _on_tiles(peaks, tiles, keys)
-        .select(*peaks.columns, "n_samples", _tile_signal().window(r - back, r + ahead).packed().alias("signal"))
-        .withColumns({**windows, "resting": F.sort_array(signal.window(p_first, p_stop).values)})
-        .withColumns({**landmarks, "baseline_mv": baseline})
-        .drop(*windows, "resting")
+        _on_tiles(placed.withColumns(spans), tiles, keys)
+        .withColumn("signal", _TILE.between(origin, F.col("signal_stop")))
+        .withColumns(cuts | {"rest": F.sort_array(cuts["rest"])})
+        .select(*peaks.columns, "n_samples", "signal", "signal_start", *landmarks, baseline.alias("baseline_mv"))
     )
 
 
 def with_wave_bounds(beats: DataFrame, search: WaveSearch) -> DataFrame:
     """Add `p_onset_sample` and `t_offset_sample`, found by walking outward from the P and T peaks."""
-    signal, p_peak, t_peak = Stretch.named("signal"), F.col("p_peak_sample"), F.col("t_peak_sample")
+    p_peak, t_peak = F.col("p_peak_sample"), F.col("t_peak_sample")
     paths = {
-        "p_path": F.reverse(signal.window(p_peak - samples_in(search.p_onset_search_s), p_peak + 1).values),
-        "t_path": signal.window(t_peak, t_peak + samples_in(search.t_offset_search_s) + 1).values,
+        "p_path": F.reverse(_AROUND_BEAT.between(p_peak - samples_in(search.p_onset_search_s), p_peak + 1)),
+        "t_path": _AROUND_BEAT.between(t_peak, t_peak + samples_in(search.t_offset_search_s) + 1),
     }
     bounds = {
-        "p_onset_sample": p_peak - steps_to_crossing(F.col("p_path"), search.edge_fraction),
-        "t_offset_sample": t_peak + steps_to_crossing(F.col("t_path"), search.edge_fraction),
+        "p_onset_sample": p_peak - steps_to_crossing("p_path", search.edge_fraction),
+        "t_offset_sample": t_peak + steps_to_crossing("t_path", search.edge_fraction),
     }
     return beats.withColumns(paths).withColumns(bounds).drop(*paths)
 
 
 def with_measures(beats: DataFrame, search: WaveSearch, limits: IntervalLimits) -> DataFrame:
     """Add the seven wave measures. QT is corrected by Bazett's formula; a first beat borrows the following cycle."""
-    signal, r, baseline = Stretch.named("signal"), F.col("r_sample"), F.col("baseline_mv")
+    r, baseline = F.col("r_sample"), F.col("baseline_mv")
     onset = F.coalesce("q_sample", r)
     cycle_s = F.coalesce(r - F.col("previous_r"), F.col("next_r") - r) / F.col("fs_hz")
     qt_ms = milliseconds(F.col("t_offset_sample") - onset)
@@ -113,23 +130,25 @@ def with_measures(beats: DataFrame, search: WaveSearch, limits: IntervalLimits)
             "qrs_duration_ms": within(milliseconds(F.col("s_sample") - F.col("q_sample")), limits.qrs_ms),
             "qt_interval_ms": qt_ms,
             "qtc_ms": within(qt_ms / F.sqrt(cycle_s), limits.qtc_ms),
-            "st_elevation_mv": signal.at(F.when(st_point > last, last).otherwise(st_point)) - baseline,
-            "p_amplitude_mv": signal.at(F.col("p_peak_sample")) - baseline,
-            "t_amplitude_mv": signal.at(F.col("t_peak_sample")) - baseline,
+            "st_elevation_mv": _AROUND_BEAT.at(F.when(st_point > last, last).otherwise(st_point)) - baseline,
+            "p_amplitude_mv": _AROUND_BEAT.at(F.col("p_peak_sample")) - baseline,
+            "t_amplitude_mv": _AROUND_BEAT.at(F.col("t_peak_sample")) - baseline,
         }
     )
 
 
 def wave_markers(beats: DataFrame, keys: Sequence[str], seconds: tuple[float, float] | None = None) -> DataFrame:
     """The time and height of every landmark found, optionally only those within an inclusive time range."""
-    position, time_s = F.col("sample_idx"), F.col("sample_idx") / F.col("fs_hz")
     markers = (
-        beats.select(*keys, "beat_index", "fs_hz", "signal", *(F.col(c).alias(wave) for wave, c in WAVE_PEAKS.items()))
-        .unpivot([*keys, "beat_index", "fs_hz", "signal"], list(WAVE_PEAKS), "wave_name", "sample_idx")
-        .where(time_s.between(*seconds) if seconds else position.isNotNull())
+        F.struct(F.lit(wave).alias("wave_name"), F.col(name).alias("sample_idx"), _AROUND_BEAT.at(F.col(name)).alias(FILTERED))
+        for wave, name in WAVE_PEAKS.items()
+    )
+    time_s = F.col("sample_idx") / F.col("fs_hz")
+    return (
+        beats.select(*keys, "beat_index", "fs_hz", F.inline(F.filter(F.array(*markers), lambda marker: marker.sample_idx.isNotNull())))
+        .where(time_s.between(*seconds) if seconds else F.lit(True))
+        .select(*keys, "beat_index", "wave_name", "sample_idx", time_s.alias("time_s"), FILTERED)
     )
-    height = Stretch.named("signal").at(position)
-    return markers.select(*keys, "beat_index", "wave_name", position, time_s.alias("time_s"), height.alias(FILTERED))
 
 
 def median_measures(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,7 +168,3 @@ def _wave_reach(search: WaveSearch) -> tuple[Column, Column]:
 
 def _on_tiles(peaks: DataFrame, tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tiles.select(*keys, "tile_no", "n_samples", "start", FILTERED).join(peaks, [*keys, "tile_no"])
-
-
-def _tile_signal() -> Stretch:
-    return Stretch(F.col(FILTERED), F.col("start"))

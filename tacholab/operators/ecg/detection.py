@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tacholab.functions.maxima import local_maxima, nearby_summits, thin_by_height
+from tacholab.functions.maxima import local_maxima, moving_mean, nearby_summits, thin_by_height
 from tacholab.functions.numeric import whole_quotient
 from tacholab.functions.stretch import ENDLESS, samples_in
 from tacholab.operators import ordered
@@ -40,7 +40,7 @@ def energy_steps(detector: Detector) -> list[TileStep]:
     """The steps from the cleaned signal to `slope_energy` and `energy`, a curve with one bump per heartbeat."""
 
     def compute(tile: Tile) -> Tile:
-        return {"energy": _moving_mean(tile["slope_energy"], _samples(tile, detector.energy_window_s))}
+        return {"energy": moving_mean(tile["slope_energy"], _samples(tile, detector.energy_window_s))}
 
     return [*_slope_steps(), TileStep(samples_in(detector.energy_window_s), {"energy": CURVE}, lambda: compute)]
 
@@ -116,13 +116,6 @@ def _samples(tile: Tile, seconds: float) -> int:
     return int(min(seconds * tile["fs_hz"], ENDLESS))
 
 
-def _moving_mean(curve: np.ndarray, width: int) -> np.ndarray:
-    """The mean over `width` samples around each one, with zeros beyond the ends."""
-    width = max(width, 1)
-    back, ahead = min(width // 2, len(curve)), min((width - 1) // 2, len(curve))
-    return np.correlate(np.pad(curve, (back, ahead)), np.ones(back + ahead + 1)) / width
-
-
 def _propose(tile: Tile, detector: Detector) -> dict:
     """The maxima in a tile's core that nothing within the tile's sight rules out.
 
@@ -131,7 +124,7 @@ def _propose(tile: Tile, detector: Detector) -> dict:
     """
     origin, signal = tile["raw_start"], tile[FILTERED]
     distance = _samples(tile, detector.min_distance_s)
-    energy = _moving_mean(tile["slope_energy"], _samples(tile, detector.energy_window_s))
+    energy = moving_mean(tile["slope_energy"], _samples(tile, detector.energy_window_s))
     core_start, core_stop = tile["core_start"] - origin, tile["core_stop"] - origin
     min_energy = detector.threshold * energy[core_start:core_stop].max()
 

@@ -42,20 +42,29 @@ class Beats:
     def of_monitors(cls, marks: DataFrame, recordings: DataFrame, rhythm: Rhythm = Rhythm()) -> Beats:
         """From wearable monitors' marks, in any order and with repeats. Only `monitored_recordings` count."""
         require_columns(marks, ("record_id", "r_sample"), "beat marks")
-        groups = ordered.OrderedGroups(["record_id"], ["r_sample"], ordered.PART)
-        # Collecting a part's set drops repeats before the shuffle, and leaves the rows placed for the windows.
-        distinct = (
-            marks.groupBy("record_id", F.shiftright("r_sample", _PART_BITS).alias(ordered.PART))
-            .agg(F.collect_set("r_sample").alias("marks"))
-            .select("record_id", ordered.PART, F.explode("marks").alias("r_sample"))
+        # A part's sorted set of marks drops repeats before the shuffle and holds each mark's predecessor but the first.
+        parts = (
+            marks.withColumn(ordered.PART, F.shiftright("r_sample", _PART_BITS))
+            .where(ordered.has_keys(["record_id", ordered.PART]))
+            .groupBy("record_id", ordered.PART)
+            .agg(F.sort_array(F.collect_set("r_sample")).alias("marks"))
         )
-        linked = groups.look(
-            distinct,
-            per_group=monitored_recordings(recordings),
-            beat_index=ordered.position(),
-            previous_r=ordered.previous(F.col("r_sample")),
+        links = ordered.OrderedGroups(["record_id"], [ordered.PART], None).look(
+            parts.select("record_id", ordered.PART, F.size("marks").alias("n"), F.array_max("marks").alias("last")),
+            n_before=ordered.sum_before(F.col("n")),
+            last_before=ordered.previous(F.col("last")),
         )
-        return cls.of_linked(linked, groups, rhythm)
+        linked_parts = parts.join(links.join(monitored_recordings(recordings), "record_id"), ["record_id", ordered.PART])
+        place = F.col("place")
+        linked = linked_parts.select("*", F.posexplode("marks").alias("place", "r_sample")).select(
+            "record_id",
+            ordered.PART,
+            "fs_hz",
+            "r_sample",
+            (F.col("n_before") + place).alias("beat_index"),
+            F.coalesce(F.get("marks", place - 1), "last_before").alias("previous_r"),
+        )
+        return cls.of_linked(linked, ordered.OrderedGroups(["record_id"], ["r_sample"], ordered.PART), rhythm)
 
     @property
     def keys(self) -> list[str]:

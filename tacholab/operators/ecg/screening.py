@@ -15,6 +15,8 @@ from tacholab.runtime.scratch import stored_with_total
 
 OK = "ok"
 LEAD = "lead_name"
+# The unit in which series are laid out over tasks and joined.
+BLOCK_SAMPLES = 2048
 
 
 def has_rate() -> Column:
@@ -50,7 +52,7 @@ class Signals:
     samples: DataFrame
     series: DataFrame
     keys: tuple[str, str]
-    n_usable_samples: int
+    n_usable_blocks: int
 
     @classmethod
     def screened(
@@ -60,9 +62,10 @@ class Signals:
         record_key: str = "record_id",
         settings: EcgSettings = EcgSettings(),
     ) -> Signals:
-        usable_samples = F.when(F.col("status") == OK, F.col("n_samples"))
-        series, total = stored_with_total(screen_series(samples, recordings, record_key, settings), "series", usable_samples)
-        return cls(samples, series, (record_key, LEAD), total)
+        series = screen_series(samples, recordings, record_key, settings)
+        usable_blocks = F.when(F.col("status") == OK, F.ceil(F.col("n_samples") / BLOCK_SAMPLES))
+        series, n_usable_blocks = stored_with_total(series, "series", usable_blocks)
+        return cls(samples, series, (record_key, LEAD), n_usable_blocks)
 
     @property
     def usable(self) -> DataFrame:

@@ -1,16 +1,21 @@
 """Heart-rate variability by frequency: even resampling, Welch's spectrum and the LF/HF balance.
 
-Each interval produces the grid points that fall inside it, and each segment of the grid is transformed on its own,
-so a long recording is never gathered in one place.
+Time here is the running sum of the valid intervals, and the grid starts where the first of them ends. The sum is kept
+in whole samples, so it is exact however long the recording. Once every interval knows its time, any stretch of the
+grid can be worked on alone, and a long recording is never gathered in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tacholab.operators import ordered
 from tacholab.operators.ecg.rhythm import Beats
@@ -24,34 +29,46 @@ BANDS = {"lf_power": (0.04, 0.15), "hf_power": (0.15, 0.4)}
 NEGLIGIBLE_POWER = 1e-9
 
 _SEGMENT_STEP = SEGMENT_POINTS // 2
+# The segments that start within this many grid points, about half an hour, are transformed together.
+_BUNDLE_POINTS = 64 * _SEGMENT_STEP
 
 
 def resample(beats: Beats, rhythm: Rhythm = Rhythm()) -> DataFrame:
     """The valid intervals interpolated on an even grid: `grid_no`, `time_s`, `rr_ms` and `centered_ms`."""
-    first, stop = F.col("first_point"), F.col("stop_point")
+    length, begins, fs_hz, previous = F.col("rr_samples"), F.col("begins"), F.col("fs_hz"), F.col("previous_rr_ms")
+    first, stop, grid_no = F.col("first_point"), F.col("stop_point"), F.col("grid_no")
+
+    def rr_at(point: Column) -> Column:
+        return previous + (F.col("rr_ms") - previous) * (point * fs_hz / rhythm.grid_hz - begins) / length
+
+    pieces = (
+        _timed_intervals(beats, previous_rr_ms=ordered.previous(F.col("rr_ms")), n_valid=ordered.overall(F.sum, F.lit(1)))
+        .withColumns({"first_point": _next_point(begins, rhythm), "stop_point": _next_point(begins + length, rhythm)})
+        .where((F.col("n_valid") >= MIN_INTERVALS) & (begins >= 0) & (stop > first))
+    )
     # Along a straight line the points' sum is their number times the value in their middle.
-    pieces = beats.groups.look(
-        _grid_pieces(beats, rhythm),
-        total_ms=ordered.overall(F.sum, _rr_at((first + stop - 1) / 2, rhythm) * (stop - first)),
+    with_mean = beats.groups.look(
+        pieces,
+        total_ms=ordered.overall(F.sum, rr_at((first + stop - 1) / 2) * (stop - first)),
         n_points=ordered.overall(F.max, stop),
     )
-    grid_no = F.col("grid_no")
-    return pieces.withColumn("grid_no", F.explode(F.sequence(first, stop - 1))).select(
+    return with_mean.withColumn("grid_no", F.explode(F.sequence(first, stop - 1))).select(
         *beats.keys,
         grid_no,
-        (F.col("lead_in") / F.col("fs_hz") + grid_no / rhythm.grid_hz).alias("time_s"),
-        _rr_at(grid_no, rhythm).alias("rr_ms"),
-        (_rr_at(grid_no, rhythm) - F.col("total_ms") / F.col("n_points")).alias("centered_ms"),
+        (F.col("lead_in") / fs_hz + grid_no / rhythm.grid_hz).alias("time_s"),
+        rr_at(grid_no).alias("rr_ms"),
+        (rr_at(grid_no) - F.col("total_ms") / F.col("n_points")).alias("centered_ms"),
     )
 
 
 def power_spectrum(beats: Beats, rhythm: Rhythm = Rhythm()) -> DataFrame:
     """Welch's estimate per group: `bin_no`, `freq_hz`, `density` in ms² per hertz, and `n_segments`."""
+    freq_hz = F.col("bin_no") * rhythm.grid_hz / F.col("segment_points")
     return (
-        _segment_spectra(beats, rhythm)
-        .select(*beats.keys, "n_points", F.posexplode("densities").alias("bin_no", "density"))
-        .groupBy(*beats.keys, "bin_no", _frequency(F.col("bin_no"), rhythm).alias("freq_hz"))
-        .agg(F.avg("density").alias("density"), F.count("*").alias("n_segments"))
+        _bundle_spectra(beats, rhythm)
+        .select(*beats.keys, "segment_points", "n_segments", F.posexplode("densities").alias("bin_no", "density"))
+        .groupBy(*beats.keys, "bin_no", freq_hz.alias("freq_hz"))
+        .agg(_per_segment("density"), F.sum("n_segments").alias("n_segments"))
     )
 
 
@@ -59,95 +76,85 @@ def band_powers(beats: Beats, rhythm: Rhythm = Rhythm()) -> DataFrame:
     """Per group with a spectrum: `lf_power`, `hf_power` and `lf_hf_ratio`.
 
     A band's power is the trapezoid integral over its bins: 0 with one bin, null with none. Integration and averaging
-    commute, so each segment is reduced to its two powers before the shuffle.
+    commute, so each bundle is reduced to its two powers before the shuffle.
     """
-
-    def in_band(low: float, high: float) -> Column:
-        return F.filter("densities", lambda _, k: (_frequency(k, rhythm) >= low) & (_frequency(k, rhythm) < high))
-
-    def integral(densities: str) -> Column:
-        ends = (F.get(densities, 0) + F.try_element_at(densities, F.lit(-1))) / 2
-        return (F.aggregate(densities, F.lit(0.0), lambda total, x: total + x) - ends) * _frequency(F.lit(1), rhythm)
-
     low_power, high_power = F.col("lf_power"), F.col("hf_power")
     return (
-        _segment_spectra(beats, rhythm)
-        .withColumns({name: in_band(*edges) for name, edges in BANDS.items()})
+        _bundle_spectra(beats, rhythm)
         .groupBy(*beats.keys)
-        .agg(*(F.avg(integral(name)).alias(name) for name in BANDS))
+        .agg(*map(_per_segment, BANDS))
         .withColumn("lf_hf_ratio", F.when(high_power >= NEGLIGIBLE_POWER, low_power / high_power))
     )
 
 
-def _grid_pieces(beats: Beats, rhythm: Rhythm) -> DataFrame:
-    """The valid intervals that hold grid points, which run from `first_point` up to but excluding `stop_point`.
-
-    Time is the running sum of the valid intervals, and the grid starts where the first of them, `lead_in`, ends. The
-    sum is kept in whole samples, so that it is exact however long the recording.
-    """
+def _timed_intervals(beats: Beats, **more: ordered.Look) -> DataFrame:
+    """The valid intervals with the length of the first, `lead_in`, and the time in samples at which each `begins`."""
     length = F.col("rr_samples")
     timed = beats.groups.look(
-        beats.valid_intervals,
-        previous_rr_ms=ordered.previous(F.col("rr_ms")),
-        samples_before=ordered.sum_before(length),
-        lead_in=ordered.first(length),
-        n_valid=ordered.overall(F.sum, F.lit(1)),
+        beats.valid_intervals, samples_before=ordered.sum_before(length), lead_in=ordered.first(length), **more
     )
-    begins = F.col("samples_before") - F.col("lead_in")
-    return timed.withColumns(
-        {
-            "begins": begins,
-            "first_point": F.ceil(begins * rhythm.grid_hz / F.col("fs_hz")),
-            "stop_point": F.ceil((begins + length) * rhythm.grid_hz / F.col("fs_hz")),
-        }
-    ).where((F.col("n_valid") >= MIN_INTERVALS) & (begins >= 0) & (F.col("stop_point") > F.col("first_point")))
+    return timed.withColumn("begins", F.col("samples_before") - F.col("lead_in"))
 
 
-def _rr_at(grid_no: Column, rhythm: Rhythm) -> Column:
-    share = (grid_no * F.col("fs_hz") / rhythm.grid_hz - F.col("begins")) / F.col("rr_samples")
-    return F.col("previous_rr_ms") + (F.col("rr_ms") - F.col("previous_rr_ms")) * share
+def _next_point(time: Column, rhythm: Rhythm) -> Column:
+    """The number of the first grid point at or after a time in samples."""
+    return F.ceil(time * rhythm.grid_hz / F.col("fs_hz"))
 
 
-def _frequency(bin_no: Column, rhythm: Rhythm) -> Column:
-    return bin_no * rhythm.grid_hz / F.col("n_points")
+def _per_segment(total: str) -> Column:
+    return (F.sum(total) / F.sum("n_segments")).alias(total)
 
 
-def _segment_spectra(beats: Beats, rhythm: Rhythm) -> DataFrame:
-    """The `densities` of each complete, half-overlapping segment. A grid shorter than a segment is taken whole."""
-    first, last, segment_no = F.col("first_point"), F.col("stop_point") - 1, F.col("segment_no")
-    touched = F.sequence(F.greatest(F.floor(first / _SEGMENT_STEP) - 1, F.lit(0)), F.floor(last / _SEGMENT_STEP))
-    pieces = _grid_pieces(beats, rhythm).select(
-        *beats.keys,
-        first,
-        F.transform(F.sequence(first, last), lambda grid_no: _rr_at(grid_no, rhythm)).alias("points"),
-        touched.alias("segments"),
+def _bundle_spectra(beats: Beats, rhythm: Rhythm) -> DataFrame:
+    """Per bundle that has a segment: `n_segments`, `segment_points`, and the segments' summed spectra and powers."""
+    ends = F.col("begins") + F.col("rr_samples")
+    # A bundle needs the intervals that end inside its segments, and one more on either side to interpolate towards.
+    longest_interval = 60 / rhythm.min_bpm * rhythm.grid_hz + 1
+    earliest = F.floor((_next_point(ends, rhythm) - longest_interval - SEGMENT_POINTS) / _BUNDLE_POINTS)
+    latest = F.floor((_next_point(ends, rhythm) + longest_interval) / _BUNDLE_POINTS)
+    bundles = (
+        _timed_intervals(beats)
+        .withColumn("bundle_no", F.explode(F.sequence(F.greatest(earliest, F.lit(0)), latest)))
+        .groupBy(*beats.keys, "fs_hz", "bundle_no")
+        .agg(F.min("begins").alias("begins"), F.collect_list(ends).alias("ends"))
     )
-    joined = F.flatten(F.sort_array(F.collect_list(F.struct(first, "points")))["points"])
-    offset = (segment_no * _SEGMENT_STEP - F.min(first) + 1).cast("int")
-    segments = (
-        pieces.withColumn("segment_no", F.explode("segments"))
-        .groupBy(*beats.keys, segment_no)
-        .agg(F.slice(joined, offset, F.lit(SEGMENT_POINTS)).alias("points"))
-        .where((segment_no == 0) | (F.size("points") == SEGMENT_POINTS))
-    )
-
-    def densities(column: pa.Array) -> pa.Array:
-        spectra = [_periodogram(points.values.to_numpy(), rhythm.grid_hz) for points in column]
-        return pa.array(spectra, pa.list_(pa.float64()))
-
-    # Marked non-deterministic only so that the optimizer does not copy the call into filters on its result.
-    transform = F.arrow_udf(densities, ArrayType(DoubleType())).asNondeterministic()
-    return segments.select(*beats.keys, F.size("points").alias("n_points"), transform("points").alias("densities"))
-
-
-def _periodogram(points: np.ndarray, grid_hz: float) -> np.ndarray:
-    """The one-sided power density of a segment, less its mean, under a periodic Hann window."""
-    size = len(points)
-    if size == 1:
-        return np.zeros(1)
-    # Taking off the first point before the mean makes a constant rhythm exactly zero.
-    swing = points - points[0]
+    keys, grid_hz = beats.keys, rhythm.grid_hz
+    added = {"n_segments": pa.int64(), "segment_points": pa.int64(), "densities": pa.list_(pa.float64())}
+    added |= dict.fromkeys(BANDS, pa.float64())
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spectra = [
+                _summed_spectra(np.append(bundle["begins"], np.sort(ends.values.to_numpy())), bundle, grid_hz)
+                for bundle, ends in zip(batch.drop_columns("ends").to_pylist(), batch["ends"])
+            ]
+            results = pa.RecordBatch.from_pylist(spectra, pa.schema(added))
+            yield pa.RecordBatch.from_arrays([*batch.select(keys).columns, *results.columns], [*keys, *added])
+
+    schema = StructType([*bundles.select(*keys).schema, *from_arrow_schema(pa.schema(added))])
+    return bundles.mapInArrow(transform, schema).where(F.col("n_segments") > 0)
+
+
+def _summed_spectra(times: np.ndarray, bundle: dict, grid_hz: float) -> dict:
+    """One-sided densities under a periodic Hann window. A recording's grid shorter than a segment is taken whole."""
+    fs_hz, first = bundle["fs_hz"], bundle["bundle_no"] * _BUNDLE_POINTS
+    stop = min(int(np.ceil(times[-1] * grid_hz / fs_hz)), first + _BUNDLE_POINTS + _SEGMENT_STEP)
+    size = SEGMENT_POINTS if first else min(SEGMENT_POINTS, stop)
+    if len(times) <= MIN_INTERVALS or not 1 < size <= stop - first:
+        return {"n_segments": 0}
+
+    lengths = np.diff(times)
+    # Measured from the first interval, a constant rhythm is exactly zero rather than rounding noise.
+    grid = np.interp(np.arange(first, stop) * fs_hz / grid_hz, times[1:], (lengths - lengths[0]) / fs_hz * 1000)
+    segments = sliding_window_view(grid, size)[::_SEGMENT_STEP]
     taper = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(size) / size)
-    density = np.abs(np.fft.rfft((swing - swing.mean()) * taper)) ** 2 / (grid_hz * (taper @ taper))
-    density[1 : (size + 1) // 2] *= 2
-    return density
+    amplitudes = np.fft.rfft((segments - segments.mean(axis=1, keepdims=True)) * taper)
+    densities = (np.abs(amplitudes) ** 2).sum(axis=0) / (grid_hz * (taper @ taper))
+    densities[1 : (size + 1) // 2] *= 2
+
+    result = {"n_segments": len(segments), "segment_points": size, "densities": densities}
+    frequencies = np.arange(len(densities)) * grid_hz / size
+    for name, edges in BANDS.items():
+        band = densities[slice(*np.searchsorted(frequencies, edges))]
+        result[name] = (band[1:] + band[:-1]).sum() / 2 * grid_hz / size if len(band) else None
+    return result

@@ -23,18 +23,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from tacholab.functions.numeric import whole_quotient
-from tacholab.operators.ecg.screening import Signals
+from tacholab.operators.ecg.screening import BLOCK_SAMPLES, Signals
 
 CORE_TO_OVERLAP_SETTING = "spark.tacholab.tileCoreToOverlap"
 DEFAULT_CORE_TO_OVERLAP = 8
 # Samples travel in strips, and tiles begin and end on the boundaries of blocks.
 STRIP_SAMPLES = 32
-BLOCK_SAMPLES = 2048
 CURVE = ArrayType(DoubleType())
 
-# Up to this many samples the tile layout is broadcast. Even if every series were as short as screening allows, it
-# would have under a million narrow rows.
-_BROADCAST_LAYOUT_SAMPLES = 25_000_000
+# The tile layout has a narrow row or two per block. Up to this many blocks it is broadcast, and beyond it shuffled.
+_BROADCAST_LAYOUT_BLOCKS = 200_000
 
 Tile = dict[str, Any]
 
@@ -119,7 +117,7 @@ def _raw_tiles(signals: Signals, overlap: Column) -> DataFrame:
     layout = _layout(signals, overlap)
     needed_blocks = layout.withColumn("block_no", _each_block(F.col("raw_start"), F.col("raw_stop")))
     # Joining by block rather than by series spreads a long recording over the whole cluster.
-    strategy = "broadcast" if signals.n_usable_samples <= _BROADCAST_LAYOUT_SAMPLES else "shuffle_hash"
+    strategy = "broadcast" if signals.n_usable_blocks <= _BROADCAST_LAYOUT_BLOCKS else "shuffle_hash"
     in_order = F.sort_array(F.collect_list(F.struct("strip_no", "samples")))
     return (
         _strips(signals)

@@ -26,12 +26,11 @@ def blank_missing_tokens(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: null_if_missing(name) for name in CELLS})
 
 
-def first_copies(rows: DataFrame, compared: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of rows equal in the `compared` columns keep the first by `order`, with their number as `n_copies`.
+def first_copies(rows: DataFrame, compared: Sequence[str], rank: Column) -> DataFrame:
+    """Of rows equal in the `compared` columns keep the one of lowest `rank`, with their number as `n_copies`.
 
     This is an aggregation rather than a window, so a much-repeated row is merged before the shuffle.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     carried = [F.min_by(name, rank).alias(name) for name in rows.columns if name not in compared]
     merged = rows.groupBy(F.struct(*compared).alias("content")).agg(*carried, F.count("*").alias("n_copies"))
     return merged.select("*", "content.*").select(*rows.columns, "n_copies")
@@ -71,7 +70,7 @@ def distinct_listings(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, (ID, *CELLS), "listings")
     extra = warn_of_extra_columns(raw, (ID, "listed_at", *CELLS), "listings")
-    return first_copies(blank_missing_tokens(raw), [*CELLS, *extra], [ID])
+    return first_copies(blank_missing_tokens(raw), [*CELLS, *extra], F.col(ID))
 
 
 def clean_listings(raw: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:

@@ -92,18 +92,14 @@ class OrderedGroups:
     order: Sequence[str]
     part: str | None
 
-    def look(self, rows: DataFrame, *, per_group: DataFrame | None = None, **looks: Look) -> DataFrame:
-        """Add one column per look.
-
-        `per_group`, with one row per group, is inner-joined by way of the part summaries, so that a hot group does
-        not become a hot join key.
-        """
+    def look(self, rows: DataFrame, **looks: Look) -> DataFrame:
+        """Add one column per look."""
         if self.part is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            rows = rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
-            return rows if per_group is None else rows.join(per_group, list(self.keys))
+            return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
 
         part_key = [*self.keys, self.part]
+        rows = rows.where(has_keys(part_key))
         inside = Window.partitionBy(*part_key).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(self.part)
         order = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
@@ -113,8 +109,6 @@ class OrderedGroups:
             *(look.summarise(look.value, order).alias(outside[name]) for name, look in looks.items())
         )
         parts = parts.withColumns({column: looks[name].over(F.col(column), across) for name, column in outside.items()})
-        if per_group is not None:
-            parts = parts.join(per_group, list(self.keys))
         return (
             rows.withColumns({name: look.over(look.value, inside) for name, look in looks.items()})
             .join(parts, part_key)
@@ -130,6 +124,15 @@ class OrderedGroups:
         return rows.join(rows.select(*part_key).distinct().join(per_group, list(self.keys)), part_key)
 
 
+def has_keys(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null.
+
+    A join adds this filter to one of its sides anyway. Stated before a plan forks, it keeps both branches identical,
+    so that they share one shuffle.
+    """
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def rows_per_task(rows: DataFrame) -> int:
     """The most rows of one group that a task is asked to sort."""
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

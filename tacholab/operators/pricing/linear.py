@@ -10,15 +10,16 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacholab.functions.cells import constant_array
 from tacholab.operators.listings.columns import LOG_PRICE
-from tacholab.operators.pricing.preprocessing import Preprocessor
+from tacholab.operators.pricing.preprocessing import Input, Preprocessor
 
 MAX_ITERATIONS = 10_000
 _CONVERGED_STEP = 1e-13
@@ -34,12 +35,13 @@ class LinearRegressor:
     coefficients: Sequence[float]
 
     def predict(self, rows: DataFrame, preprocessor: Preprocessor, output: str) -> DataFrame:
-        total, start = F.lit(self.intercept), 0
-        for learned in preprocessor.inputs:
-            stop = start + len(learned.features)
-            coefficient = F.get(constant_array(self.coefficients[start:stop], "double"), learned.place)
-            total, start = total + F.zeroifnull(coefficient) * learned.value, stop
-        return rows.withColumn(output, total)
+        def term(learned: Input, numbers: range) -> Column:
+            weights = self.coefficients[numbers.start : numbers.stop]
+            if learned.kind == "cat":
+                return F.zeroifnull(learned.per_category(weights, "double"))
+            return learned.number * weights[0]
+
+        return rows.withColumn(output, sum(starmap(term, preprocessor.blocks), F.lit(self.intercept)))
 
 
 @dataclass(frozen=True)
@@ -105,30 +107,34 @@ def gather_moments(rows: DataFrame, preprocessor: Preprocessor, held_out: Column
     """The moments of the rows that are `held_out` and of those that are not, as far as there are any."""
     # Measuring from a typical row keeps the sums of near-constant features from cancelling when they are centred.
     origin = np.array([*(x for learned in preprocessor.inputs for x in learned.features_when_missing), 0.0])
-    n_inputs, ones = len(preprocessor.inputs), len(origin)
+    value_columns = {learned.name: numbers[0] for learned, numbers in preprocessor.blocks if learned.kind != "cat"}
+    value_columns[LOG_PRICE], ones = len(origin) - 1, len(origin)
+    indicator_columns = [learned.name for learned in preprocessor.inputs if learned.kind == "cat"]
+
+    def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+        """A row per feature, for the label and of ones. An unseen category sets a one that is there anyway."""
+        matrix = np.zeros((ones + 1, batch.num_rows))
+        matrix[ones] = 1.0
+        for name, number in value_columns.items():
+            matrix[number] = batch[name].to_numpy()
+        for name in indicator_columns:
+            matrix[batch[name].fill_null(ones).to_numpy(), np.arange(batch.num_rows)] = 1.0
+        matrix[:ones] -= origin[:, None]
+        return matrix
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            shape = (batch.num_rows, n_inputs)
-            # An unseen category is written into the column of ones, which is then filled over it.
-            numbers = batch["numbers"].flatten().fill_null(ones).to_numpy().reshape(shape)
-            matrix = np.zeros((batch.num_rows, ones + 1))
-            np.put_along_axis(matrix, numbers, batch["values"].flatten().to_numpy().reshape(shape), axis=1)
-            matrix[:, ones - 1], matrix[:, ones] = batch[LOG_PRICE].to_numpy(), 1.0
-            matrix[:, :ones] -= origin
-            held = batch["held"].to_numpy(zero_copy_only=False)
-            for side in np.unique(held):
-                part = matrix[held == side]
-                totals[bool(side)] += part.T @ part
+            for side in batch["held"].unique():
+                matrix = as_matrix(batch.filter(pc.equal(batch["held"], side)))
+                totals[side.as_py()] += matrix @ matrix.T
         for side, products in totals.items():
             i, j = np.nonzero(np.triu(products))
             yield pa.record_batch({"held": np.full(len(i), side), "i": i, "j": j, "total": products[i, j]})
 
-    numbers, values = preprocessor.sparse()
     flag = F.lit(False) if held_out is None else held_out
     cells = (
-        rows.select(flag.alias("held"), numbers.alias("numbers"), values.alias("values"), LOG_PRICE)
+        rows.select(flag.alias("held"), *preprocessor.compact(), LOG_PRICE)
         .mapInArrow(sum_products, "held boolean, i bigint, j bigint, total double")
         .groupBy("held", "i", "j")
         .agg(F.sum("total").alias("total"))

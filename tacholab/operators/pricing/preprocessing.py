@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tacholab.functions.cells import constant_array
+from tacholab.functions.cells import constant, constant_array
 from tacholab.functions.numeric import finite
 from tacholab.operators.distribution import Distribution
 from tacholab.operators.listings.columns import ID
@@ -47,20 +46,16 @@ class Input:
             return [float(category == self.fill) for category in self.categories]
         return [(self.fill - self.center) / self.spread]
 
-    @cached_property
-    def place(self) -> Column:
-        """Which of this input's features the row sets, from 0; null for a category unseen in training."""
-        if self.kind != "cat":
-            return F.lit(0)
-        found = F.array_position(constant_array(self.categories, "string"), F.coalesce(self.name, F.lit(self.fill)))
-        return (F.nullifzero(found) - 1).cast("int")
-
-    @cached_property
-    def value(self) -> Column:
-        """The value of the feature that the row sets."""
-        if self.kind == "cat":
-            return F.lit(1.0)
-        return (F.coalesce(finite(F.col(self.name)), F.lit(self.fill)) - self.center) / self.spread
+    @property
+    def number(self) -> Column:
+        """The feature of a numeric or binary input. NaN and infinite values are filled like nulls."""
+        filled = f"if(abs({self.name}) < double('inf'), {self.name}, {self.fill!r}D)"
+        return F.expr(f"({filled} - {self.center!r}D) * {1 / self.spread!r}D")
+
+    def per_category(self, values: Iterable[float], value_type: str) -> Column:
+        """The one of `values` that belongs to the row's category; null for a category unseen in training."""
+        lookup = constant(dict(zip(self.categories, values)), f"map<string, {value_type}>")
+        return F.try_element_at(lookup, F.coalesce(self.name, F.lit(self.fill)))
 
 
 @dataclass(frozen=True)
@@ -84,32 +79,43 @@ class Preprocessor:
     def features(self) -> list[str]:
         return [feature for learned in self.inputs for feature in learned.features]
 
-    def sparse(self) -> tuple[Column, Column]:
-        """Two arrays with an element per input: the number of the feature it sets, or null, and that one's value."""
-        starts = accumulate((len(learned.features) for learned in self.inputs), initial=0)
-        numbers = F.array(*(learned.place + start for learned, start in zip(self.inputs, starts)))
-        return numbers.cast("array<int>"), F.array(*(learned.value for learned in self.inputs)).cast("array<double>")
+    @property
+    def blocks(self) -> list[tuple[Input, range]]:
+        """Each input with the numbers of its features."""
+        bounds = accumulate((len(learned.features) for learned in self.inputs), initial=0)
+        return [(learned, range(*pair)) for learned, pair in zip(self.inputs, pairwise(bounds))]
+
+    def compact(self) -> list[Column]:
+        """One column per input: a number's feature value, or the number of the indicator that a category sets."""
+        return [
+            (learned.per_category(numbers, "int") if learned.kind == "cat" else learned.number).alias(learned.name)
+            for learned, numbers in self.blocks
+        ]
 
     def dense(self) -> Column:
         """The array of all feature values."""
-
-        def block(learned: Input) -> Column:
-            if learned.kind != "cat":
-                return F.array(learned.value)
-            # Every indicator pattern, the all-zero one included, is a window on zeros with a single one in the middle.
-            width = len(learned.categories)
-            pattern = constant_array([0.0] * width + [1.0] + [0.0] * width, "double")
-            return F.slice(pattern, F.coalesce(width + 1 - learned.place, F.lit(1)), width)
-
-        return F.concat(constant_array([], "double"), *map(block, self.inputs))
+        columns = list(zip(self.inputs, self.compact()))
+        numeric, chosen, binary = (
+            F.array(*(column for learned, column in columns if learned.kind == kind)) for kind in ("num", "cat", "bin")
+        )
+        indicators = constant_array((n for learned, numbers in self.blocks if learned.kind == "cat" for n in numbers), "int")
+        # The outer one-element `transform` looks the categories up once, rather than again for every indicator.
+        flags = F.transform(
+            F.array(F.array_compact(chosen.cast("array<int>"))),
+            lambda set_ones: F.transform(indicators, lambda number: F.array_contains(set_ones, number).cast("double")),
+        )
+        return F.concat(numeric, flags[0], binary)
 
     def design_matrix(self, listings: DataFrame) -> DataFrame:
         """One row per listing and feature, leaving out the indicators that are 0."""
-        numbers, values = self.sparse()
-        pairs = F.arrays_zip(numbers.alias("feature_no"), values.alias("feature_value"))
+        entries = [
+            f"{learned.name}, 1D" if learned.kind == "cat" else f"{numbers[0]}, {learned.name}"
+            for learned, numbers in self.blocks
+        ] or ["int(NULL), 1D"]
         name = F.get(constant_array(self.features, "string"), F.col("feature_no"))
         return (
-            listings.select(ID, F.inline(pairs))
+            listings.select(ID, *self.compact())
+            .selectExpr(ID, f"stack({len(entries)}, {', '.join(entries)}) AS (feature_no, feature_value)")
             .where(F.col("feature_no").isNotNull())
             .select(ID, name.alias("feature"), "feature_no", "feature_value")
         )

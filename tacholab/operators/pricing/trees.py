@@ -24,12 +24,11 @@ from tacholab.operators.listings.columns import ID, LOG_PRICE
 from tacholab.operators.ordered import rows_per_task
 from tacholab.operators.pricing.preprocessing import Preprocessor
 from tacholab.operators.pricing.split import SEED
-from tacholab.operators.reshape import computed_once
 from tacholab.runtime.scratch import scratch_path
 
 _VECTOR = "feature_vector"
 # Boosting runs hundreds of short jobs; with fewer rows than this per task they would be mostly scheduling.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -67,8 +66,11 @@ class TreeRegressor:
         for node in nodes.toArrow().to_pylist():
             trees[node["tree"]][node["id"]] = node
 
+        weights = np.array(self.ensemble.treeWeights)
+        if isinstance(self.ensemble, RandomForestRegressionModel):
+            weights /= len(weights)
         by_depth = defaultdict(list)
-        for tree, weight in enumerate(self.ensemble.treeWeights):
+        for tree, weight in enumerate(weights):
             for value, conditions in _paths(trees[tree], trees[tree][0], {}):
                 by_depth[len(conditions)].append((value * weight, list(conditions), list(conditions.values())))
         groups = []
@@ -129,8 +131,7 @@ def fit_boosted(
 
 
 def _with_vector(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    # The conversion is interpreted, and so would be any expression inlined into it.
-    return computed_once(rows, {_VECTOR: preprocessor.dense()}).withColumn(_VECTOR, array_to_vector(_VECTOR))
+    return rows.withColumn(_VECTOR, array_to_vector(preprocessor.dense()))
 
 
 def _paths(

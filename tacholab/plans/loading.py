@@ -68,7 +68,7 @@ def _report_files(run: Run, files: DataFrame) -> dict[str, int]:
 
 
 def _write_clean_rows(run: Run, files: DataFrame, current_year: int) -> dict[str, int]:
-    distinct = cleaning.first_copies(listing_csv.read_records(files), [*CELLS, EXTRA_CELLS], RECORD_KEY)
+    distinct = cleaning.first_copies(listing_csv.read_records(files), [*CELLS, EXTRA_CELLS], listing_csv.record_order())
     outcome, counts = cleaning.plausibility(current_year), Observation()
     tallies = {name: F.count_if(outcome == name) for name in cleaning.OUTCOMES}
     tallies[cleaning.DUPLICATE] = F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tacholab.operators.listings.columns import CURRENT_YEAR
 from tacholab.operators.pricing.model import PREDICTION, PriceModel
 from tacholab.operators.schema import require_columns
-from tacholab.sources.outputs import Run, start_run
+from tacholab.sources.outputs import Run, publish_table
 from tacholab.sources.tables import read_parquet
 
 
@@ -22,7 +22,4 @@ def price_requests(
 ) -> Run:
     """Publish `prices` for a table of requests."""
     answers = answer_requests(PriceModel.load(spark, model_path), read_parquet(spark, requests_path), current_year)
-    run = start_run(spark, output)
-    run.write_table("prices", answers)
-    run.finish()
-    return run
+    return publish_table(answers, output, "prices")

@@ -41,6 +41,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read_table("outcomes")
 
 
+def quarantined_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listings that cleaning drops, unchanged and each with the reason, for sending back to their source."""
+    raw = read_table(spark, data_dir, "listings")
+    return cleaning.dropped_listings(raw, cleaning.judge_listings(raw))
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean listings with age, yearly mileage, power per litre and log price."""
     return featured_listings(read_table(spark, data_dir, "listings"))

@@ -129,6 +129,11 @@ def sampled_attribution_importance(spark: SparkSession, data_dir: str) -> DataFr
     return ranking.select("feature", F.col("n_explained").alias("n_sampled"), "mean_abs_attribution")
 
 
+def forest_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by their mean absolute Shapley value in a random forest, over all test rows."""
+    return attribution.attribution_importance(tree_attributions(spark, data_dir, "random_forest"))
+
+
 def attribution_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributions of the twenty leading features, each beside how high the feature's value was."""
     return attribution.attribution_spread(linear_attributions(spark, data_dir))

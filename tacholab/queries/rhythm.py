@@ -45,6 +45,12 @@ def lf_hf_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_recording(spark, data_dir, spectrum.band_powers(_beats(spark, data_dir)))
 
 
+def record_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's eight rhythm features in one row, comparable with those of the waveform analysis."""
+    found = features.rhythm_features(_beats(spark, data_dir))
+    return _for_every_recording(spark, data_dir, found).fillna(0, list(features.COUNTS))
+
+
 def hrv_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate and variability in five-minute windows along each recording."""
     return features.windowed_features(_beats(spark, data_dir))

@@ -59,6 +59,12 @@ def peak_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select(*_SERIES, "sample_idx", "energy")
 
 
+def refine_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summit of the cleaned signal to which each candidate moves; long moves show too wide a search radius."""
+    _, candidates = analysis.find_candidates(_signals(spark, data_dir))
+    return candidates.select(*_SERIES, "sample_idx", "r_sample", "r_mv")
+
+
 def detect_qrs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The R peak of every heartbeat."""
     return analysis.find_peaks(_signals(spark, data_dir))

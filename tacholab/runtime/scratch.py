@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return write_and_reopen(rows, scratch_path(rows.sparkSession, label))
 
 
-def stored_with_total(rows: DataFrame, label: str, amount: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `stored`, and sum `amount` on the way at no extra cost. By default that counts the rows."""
+def stored_and_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `stored`, and evaluate aggregates over all rows on the way, at no extra cost."""
     seen = Observation()
-    table = stored(rows.observe(seen, F.sum(F.lit(1) if amount is None else amount).alias("total")), label)
-    return table, seen.get["total"] or 0
+    table = stored(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())), label)
+    return table, seen.get
+
+
+def stored_with_total(rows: DataFrame, label: str, amount: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `stored`, and sum `amount` on the way. By default that counts the rows."""
+    table, measured = stored_and_measured(rows, label, total=F.sum(F.lit(1) if amount is None else amount))
+    return table, measured["total"] or 0

@@ -38,11 +38,14 @@ def split_files(files: DataFrame) -> DataFrame:
     `defect` is 'empty' without a header, 'malformed' if a quote never closes or a record has more cells than the
     header, and otherwise null.
     """
-    text = F.regexp_replace(F.col("file_content").cast("string"), "\\A\ufeff", "")
+    content = F.col("file_content").cast("string")
+    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    plain_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    all_lines = F.when(content.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(plain_lines)
     lines, header = F.col("lines"), F.col("header")
     malformed = F.exists(lines, lambda record: _is_malformed(record, F.size(header)))
     return (
-        computed_once(files, {"lines": F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")})
+        computed_once(files, {"lines": F.array_remove(all_lines, "")})
         .withColumn("header", split_cells(F.get(lines, 0)))
         .withColumns(
             {
@@ -70,4 +73,5 @@ def _unquote(cell: Column) -> Column:
 
 def _is_malformed(record: Column, width: Column) -> Column:
     quoted_badly = ~record.rlike(_ALL_QUOTES_CLOSE) | (F.size(_raw_cells(record)) > width)
-    return F.when(record.contains('"'), quoted_badly).otherwise(F.size(F.split(record, ",")) > width)
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quoted_badly).otherwise(n_commas >= width)

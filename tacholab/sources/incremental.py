@@ -7,13 +7,14 @@ delivered again is recognised by its id. Small runs are folded together now and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tacholab.runtime.scratch import stored_and_measured
 from tacholab.runtime.storage import Location
 from tacholab.sources.outputs import Run, all_runs, current_run, start_run
 
@@ -42,11 +43,10 @@ class AppendTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns are the first of the key's."""
         leading = self._key[0]
-        in_range = F.col(leading).between(*wanted.agg(F.min(leading), F.max(leading)).first())
-        distinct = wanted.distinct()
-        return self._current(
-            self._state()["segments"], lambda rows: rows.where(in_range).join(distinct, wanted.columns, "left_semi")
-        )
+        # Stored, the keys have a known size: few are broadcast, and with many a skewed partition can be split.
+        keys, bounds = stored_and_measured(wanted.distinct(), "keys", low=F.min(leading), high=F.max(leading))
+        in_range = F.col(leading).between(bounds["low"], bounds["high"])
+        return self._current(self._state()["segments"], lambda rows: rows.where(in_range).join(keys, keys.columns, "semi"))
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows in one atomic step."""
@@ -66,7 +66,7 @@ class AppendTable:
         paths = [Run(Location(self._spark, self._path), segment["run"]).path(_ROWS) for segment in segments]
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _current(self, segments: Sequence[dict[str, Any]], narrow) -> DataFrame:
+    def _current(self, segments: Sequence[dict[str, Any]], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return narrow(self._scan(segments)).select(*self._columns)
 
     def _folded(self, changes: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ class KeyedTable(AppendTable):
         upserts = rows.select(*self._columns, F.lit(False).alias("is_removal"))
         self._commit(upserts.unionByName(gone.withColumn("is_removal", F.lit(True)), allowMissingColumns=True), batch_id)
 
-    def _current(self, segments: Sequence[dict[str, Any]], narrow) -> DataFrame:
+    def _current(self, segments: Sequence[dict[str, Any]], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The oldest segment, usually by far the largest, is only checked against the later ones' keys."""
         rows = narrow(self._scan(segments[:1]))
         if len(segments) > 1:

@@ -65,6 +65,11 @@ def read_records(files: DataFrame) -> DataFrame:
     return by_name.withColumns({name: null_if_missing(name) for name in CELLS})
 
 
+def record_order() -> Column:
+    """File id and row number as one number. Unlike a struct of the two, it lets an aggregation hash instead of sort."""
+    return F.col("file_id").cast("decimal(19, 0)") * 2**31 + F.col("row_no")
+
+
 def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     """The raw listings of a Parquet table, a CSV file or a folder of CSV files.
 

@@ -112,6 +112,14 @@ def current_run(spark: SparkSession, output: str) -> Run | None:
     return next((run for run in reversed(all_runs(spark, output)) if run.is_finished()), None)
 
 
+def publish_table(rows: DataFrame, output: str, item: str) -> Run:
+    """Publish a run that consists of a single Parquet table."""
+    run = start_run(rows.sparkSession, output)
+    run.write_table(item, rows)
+    run.finish()
+    return run
+
+
 def export_csv(rows: DataFrame, output: str, item: str) -> DataFrame:
     """Publish a single CSV export and return it as read back."""
     run = start_run(rows.sparkSession, output)

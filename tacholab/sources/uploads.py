@@ -10,6 +10,7 @@ from tacholab.runtime.storage import Location
 from tacholab.sources.tables import read_parquet
 
 UPLOAD_COLUMNS = ("file_id", "file_name", "received_at", "file_content")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_parquet(path: str) -> bool:
@@ -20,15 +21,26 @@ def is_parquet(path: str) -> bool:
 def read_uploads(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Read a Parquet table of uploads (a path ending in `.parquet`), or the files of a folder that match `pattern`.
 
-    A loose file's id is a hash of its name, which stays the same as the folder grows or moves.
+    A loose file's id is a hash of its name, which stays the same as the folder grows or moves. Spark does not list
+    files of zero bytes, and cannot hold one of more than 2 GB in a row.
     """
     if is_parquet(path):
         return _widened(require_columns(read_parquet(spark, path), UPLOAD_COLUMNS, "uploads"))
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    name = F.substring_index("path", "/", -1)
-    return reader.load(Location(spark, path).require("input files")).select(
-        F.xxhash64(name).alias("file_id"),
-        name.alias("file_name"),
+    return _as_uploads(reader.load(Location(spark, path).require("input files")), identified_by="file_name")
+
+
+def stream_uploads(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1000) -> DataFrame:
+    """Follow a folder of loose files. A path is read only once, so a file that comes again goes into a new subfolder."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_uploads(reader.load(Location(spark, folder).require("input folder")), identified_by="path")
+
+
+def _as_uploads(files: DataFrame, identified_by: str) -> DataFrame:
+    return files.withColumn("file_name", F.substring_index("path", "/", -1)).select(
+        F.xxhash64(identified_by).alias("file_id"),
+        "file_name",
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("file_content"),
     )

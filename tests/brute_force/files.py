@@ -19,7 +19,7 @@ from tests.brute_force.waveforms import WINDOWS, feature_row
 
 def parse_csv(text: str) -> tuple[str | None, list[list[str]]]:
     """The file's defect, if any, and its records, the header first."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     records, cells, state, line_length, at = [], [""], "start", 0, 0
     while at < len(text):
         char = "\r\n" if state != "quoted" and text.startswith("\r\n", at) else text[at]

@@ -77,5 +77,6 @@ def monitor_results(data_dir: str) -> dict[str, list[dict]]:
         gaps = [gap for window in windows.values() for gap in window]
         results["rr_spectrum"] += [key | row for row in spectrum(believable(gaps, fs), fs)]
         results["lf_hf_ratio"].append(key | figures(gaps, fs))
+        results["record_features"].append(key | {"n_beats": len(marks[record["record_id"]])} | figures(gaps, fs))
         results["hrv_windows"] += [key | {"window_no": no} | figures(window, fs) for no, window in windows.items()]
     return results

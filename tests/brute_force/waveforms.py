@@ -102,7 +102,7 @@ class Series:
         return {place: energy[place] for place in accepted}
 
     def peaks(self, candidates, distance_s: float = 0.2, radius_s: float = 0.4) -> list[int]:
-        summits = sorted({self._summit(place, self.n(radius_s)) for place in candidates})
+        summits = sorted({self.summit(place, self.n(radius_s)) for place in candidates})
         crowded = [pair for pair in pairwise(summits) if pair[1] - pair[0] < self.n(distance_s)]
         losers = {min(reversed(pair), key=self.x.__getitem__) for pair in crowded}
         return [place for place in summits if place not in losers]
@@ -118,7 +118,7 @@ class Series:
         found = self.rhythm(peaks)
         return found | (medians(self.beats(peaks)) if found["n_valid"] > 1 else {})
 
-    def _summit(self, place: int, radius: int) -> int:
+    def summit(self, place: int, radius: int) -> int:
         around = range(place - radius, place + radius)
         if around.start < 0 or around.stop > len(self.x):
             return place
@@ -208,6 +208,9 @@ def series_results(series: Series, mains: float) -> dict[str, list[dict]]:
             {"sample_idx": i, "slope_energy": series.slopes[i], "energy": e} for i, e in enumerate(series.energy())
         ],
         "peak_candidates": [{"sample_idx": place, "energy": height} for place, height in candidates.items()],
+        "refine_peaks": [
+            {"sample_idx": place, "r_sample": (r := series.summit(place, after)), "r_mv": x[r]} for place in candidates
+        ],
         "detector_settings_sweep": [
             {"setting": name, "n_candidates": len(found)} | series.rhythm(series.peaks(found, *WINDOWS[name][1:]))
             for name, found in sweep.items()

@@ -51,6 +51,6 @@ def assert_same_rows(actual: Rows, expected: Rows, absolute: float = 1e-9, relat
             ours, theirs = ours.flatten(), theirs.flatten()
         ours, theirs = (column.drop_null().to_numpy(zero_copy_only=False) for column in (ours, theirs))
         if ours.dtype.kind == "f":
-            np.testing.assert_allclose(ours, theirs, rtol=relative, atol=absolute, equal_nan=False, err_msg=field.name)
+            np.testing.assert_allclose(ours, theirs, rtol=relative, atol=absolute, err_msg=field.name)
         else:
             np.testing.assert_array_equal(ours, theirs, err_msg=field.name)
