@@ -136,7 +136,7 @@ _YEAR = _option("--current-year", "the year from which ages are counted", type=i
 _TUNING = (
     _option("--trials", "settings tried per model family", type=int, default=Search().n_trials),
     _option("--folds", "cross-validation folds", type=int, default=N_FOLDS),
-    _option("--families", "families to tune beside the baseline", nargs="*", choices=TUNED_FAMILIES, default=TUNED_FAMILIES),
+    _option("--families", "the families to tune", nargs="*", choices=TUNED_FAMILIES, default=TUNED_FAMILIES),
     _option("--guided", "choose each trial from the scores of the earlier ones", action="store_true"),
     _option("--quick", "search only small, shallow ensembles", action="store_true"),
 )
@@ -196,7 +196,8 @@ def _profile(spark: SparkSession, options: Namespace) -> Run:
 @_command("train", _DATA, _OUTPUT, *_TUNING, _YEAR)
 def _train(spark: SparkSession, options: Namespace) -> Run:
     """Train and tune the price models and save the best."""
-    return training.train_models(spark, options.data, options.output, _search(options), options.folds, options.current_year)
+    search = _search(options)
+    return training.train_models(spark, options.data, options.output, search, options.folds, options.current_year)
 
 
 @_command("business", _DATA, _MODEL, _OUTPUT, _YEAR)
@@ -208,8 +209,9 @@ def _business(spark: SparkSession, options: Namespace) -> Run:
 @_command("market-run", _DATA, _OUTPUT, *_TUNING, _YEAR)
 def _market_run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Profile, train and report in one go; run it again to resume."""
-    search = _search(options)
-    return market_run.run_market_analysis(spark, options.data, options.output, search, options.folds, options.current_year)
+    return market_run.run_market_analysis(
+        spark, options.data, options.output, _search(options), options.folds, options.current_year
+    )
 
 
 @_command("price", _path("--requests", "the Parquet table of vehicles to price"), _MODEL, _OUTPUT, _YEAR)

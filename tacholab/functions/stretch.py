@@ -68,7 +68,7 @@ def middle_of_sorted(values: Column) -> Column:
 
 
 def steps_to_crossing(path: str, fraction: float) -> Column:
-    """The steps along the named array until it is back within `fraction` of the way from its last value to its first."""
+    """The steps along the named array until it is within `fraction` of the way from its last value to its first."""
     peak, foot = f"get({path}, 0)", f"try_element_at({path}, -1)"
     mark = f"named_struct('level', {foot} + {float(fraction)!r}D * ({peak} - {foot}), 'is_trough', {peak} < {foot})"
     crossed = f"transform({path}, x -> if(mark.is_trough, x >= mark.level, x <= mark.level))"

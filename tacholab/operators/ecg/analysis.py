@@ -73,7 +73,9 @@ class Analysis:
     peaks: DataFrame
 
     @classmethod
-    def of(cls, signals: Signals, settings: EcgSettings = EcgSettings(), curves: Sequence[str] = (FILTERED,)) -> Analysis:
+    def of(
+        cls, signals: Signals, settings: EcgSettings = EcgSettings(), curves: Sequence[str] = (FILTERED,)
+    ) -> Analysis:
         """Clean the signals and find their peaks now.
 
         `curves` says which samples to keep: none for rhythm alone, `filtered_mv` for anything about the beats' shape,
@@ -140,7 +142,8 @@ class Analysis:
         """
         tiles, fs_hz = self.tiles, F.col("fs_hz")
         if seconds:
-            tiles = tiles.where((F.col("core_stop") / fs_hz >= seconds[0]) & (F.col("core_start") / fs_hz <= seconds[1]))
+            start_s, end_s = seconds
+            tiles = tiles.where((F.col("core_stop") / fs_hz >= start_s) & (F.col("core_start") / fs_hz <= end_s))
         block_peaks = self.peaks.groupBy(
             *self.keys, whole_quotient(F.col("r_sample"), BLOCK_SAMPLES).alias("block_no")
         ).agg(F.collect_list("r_sample").alias("peaks"))

@@ -139,13 +139,16 @@ def with_measures(beats: DataFrame, search: WaveSearch, limits: IntervalLimits)
 
 def wave_markers(beats: DataFrame, keys: Sequence[str], seconds: tuple[float, float] | None = None) -> DataFrame:
     """The time and height of every landmark found, optionally only those within an inclusive time range."""
-    markers = (
-        F.struct(F.lit(wave).alias("wave_name"), F.col(name).alias("sample_idx"), _AROUND_BEAT.at(F.col(name)).alias(FILTERED))
-        for wave, name in WAVE_PEAKS.items()
-    )
+
+    def marker(wave: str, position: Column) -> Column:
+        height = _AROUND_BEAT.at(position)
+        return F.struct(F.lit(wave).alias("wave_name"), position.alias("sample_idx"), height.alias(FILTERED))
+
+    markers = F.array(*(marker(wave, F.col(name)) for wave, name in WAVE_PEAKS.items()))
+    found = F.filter(markers, lambda entry: entry.sample_idx.isNotNull())
     time_s = F.col("sample_idx") / F.col("fs_hz")
     return (
-        beats.select(*keys, "beat_index", "fs_hz", F.inline(F.filter(F.array(*markers), lambda marker: marker.sample_idx.isNotNull())))
+        beats.select(*keys, "beat_index", "fs_hz", F.inline(found))
         .where(time_s.between(*seconds) if seconds else F.lit(True))
         .select(*keys, "beat_index", "wave_name", "sample_idx", time_s.alias("time_s"), FILTERED)
     )

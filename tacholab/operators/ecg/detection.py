@@ -65,7 +65,8 @@ def store_proposals(tiles: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     doubt = F.aggregate(F.col(PROPOSALS)["n_undecided"], F.lit(0).cast("long"), lambda total, n: total + n)
     tiles, n_undecided = stored_with_total(tiles, "tiles", doubt)
     group = [*keys, SETTING]
-    candidates = _above_series_threshold(tiles.select(*keys, "tile_no", "tile_size", "fs_hz", F.inline(PROPOSALS)), group)
+    proposals = tiles.select(*keys, "tile_no", "tile_size", "fs_hz", F.inline(PROPOSALS))
+    candidates = _above_series_threshold(proposals, group)
     while n_undecided:
         candidates, n_undecided = stored_with_total(
             _thin_across_tiles(candidates, group), "candidates", F.col("undecided").cast("long")

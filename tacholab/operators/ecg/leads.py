@@ -87,10 +87,11 @@ def _partner_leads(peaks: DataFrame, record_key: str, tolerance_s: float) -> Dat
         .groupBy(record_key, "fs_hz", "cell_no")
         .agg(F.collect_list(F.struct(LEAD, r)).alias("nearby"))
     )
+    partner_leads = F.array_distinct(F.filter("nearby", is_partner)[LEAD])
     return (
         cells.select("*", F.inline("nearby"))
         .where(cell(r) == F.col("cell_no"))
-        .select(record_key, LEAD, F.explode(F.array_distinct(F.filter("nearby", is_partner)[LEAD])).alias("partner_lead"))
+        .select(record_key, LEAD, F.explode(partner_leads).alias("partner_lead"))
     )
 
 

@@ -53,8 +53,8 @@ class Beats:
             parts.select("record_id", ordered.PART, F.size("marks").alias("n"), F.array_max("marks").alias("last")),
             n_before=ordered.sum_before(F.col("n")),
             last_before=ordered.previous(F.col("last")),
-        )
-        linked_parts = parts.join(links.join(monitored_recordings(recordings), "record_id"), ["record_id", ordered.PART])
+        ).join(monitored_recordings(recordings), "record_id")
+        linked_parts = parts.join(links, ["record_id", ordered.PART])
         place = F.col("place")
         linked = linked_parts.select("*", F.posexplode("marks").alias("place", "r_sample")).select(
             "record_id",

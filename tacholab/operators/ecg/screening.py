@@ -96,12 +96,13 @@ def _sample_counts(samples: DataFrame, record_key: str) -> DataFrame:
 
 def _status(band: Band) -> Column:
     nyquist, mains, n_samples = F.col("fs_hz") / 2, F.col("mains_hz"), F.col("n_samples")
-    filters_fit = (nyquist > QRS_BAND.high_hz) & (nyquist * NYQUIST_MARGIN > band.low_hz) & (mains > 0) & (mains < nyquist)
+    bands_fit = (nyquist > QRS_BAND.high_hz) & (nyquist * NYQUIST_MARGIN > band.low_hz)
+    notch_fits = (mains > 0) & (mains < nyquist)
     # A gentler band-pass could take shorter series, but they stay excluded so that collections remain comparable.
     longest_unusable = reflected_samples(2 * max(band.order, Band().order))
     return (
         F.when(~has_rate(), "no_rate")
-        .when(~filters_fit, "low_rate")
+        .when(~(bands_fit & notch_fits), "low_rate")
         .when((F.col("first_idx") != 0) | (F.col("last_idx") != n_samples - 1), "gaps")
         .when(F.col("n_missing") > 0, "missing_values")
         .when(n_samples <= longest_unusable, "too_short")

@@ -41,8 +41,9 @@ def resample(beats: Beats, rhythm: Rhythm = Rhythm()) -> DataFrame:
     def rr_at(point: Column) -> Column:
         return previous + (F.col("rr_ms") - previous) * (point * fs_hz / rhythm.grid_hz - begins) / length
 
+    looks = {"previous_rr_ms": ordered.previous(F.col("rr_ms")), "n_valid": ordered.overall(F.sum, F.lit(1))}
     pieces = (
-        _timed_intervals(beats, previous_rr_ms=ordered.previous(F.col("rr_ms")), n_valid=ordered.overall(F.sum, F.lit(1)))
+        _timed_intervals(beats, **looks)
         .withColumns({"first_point": _next_point(begins, rhythm), "stop_point": _next_point(begins + length, rhythm)})
         .where((F.col("n_valid") >= MIN_INTERVALS) & (begins >= 0) & (stop > first))
     )

@@ -115,13 +115,16 @@ def as_samples(stretches: DataFrame, carried: Sequence[str], curves: Sequence[st
 def _raw_tiles(signals: Signals, overlap: Column) -> DataFrame:
     """One row per tile with its samples as `raw`, from position `raw_start` and padded with nulls to a whole strip."""
     layout = _layout(signals, overlap)
-    needed_blocks = layout.withColumn("block_no", _each_block(F.col("raw_start"), F.col("raw_stop")))
     # Joining by block rather than by series spreads a long recording over the whole cluster.
-    strategy = "broadcast" if signals.n_usable_blocks <= _BROADCAST_LAYOUT_BLOCKS else "shuffle_hash"
+    each_block = _each_block(F.col("raw_start"), F.col("raw_stop"))
+    if signals.n_usable_blocks <= _BROADCAST_LAYOUT_BLOCKS:
+        needed_blocks = F.broadcast(layout.withColumn("block_no", each_block))
+    else:
+        needed_blocks = layout.repartition(*signals.keys, "tile_no").withColumn("block_no", each_block).hint("merge")
     in_order = F.sort_array(F.collect_list(F.struct("strip_no", "samples")))
     return (
         _strips(signals)
-        .join(needed_blocks.hint(strategy), [*signals.keys, "block_no"])
+        .join(needed_blocks, [*signals.keys, "block_no"])
         .groupBy(*layout.drop("raw_stop").columns)
         .agg(F.flatten(in_order["samples"]).alias("raw"))
     )

@@ -62,7 +62,7 @@ class PriceModel:
             raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILIES)}")
         params = {**DEFAULT_PARAMS[family], **(params or {})}
         preprocessor = preprocessor or Preprocessor.fit(train)
-        if not preprocessor.inputs:
+        if not preprocessor.inputs and (family in TREE_FAMILIES or train.isEmpty()):
             raise ValueError("There are no training rows with input values to fit a model on")
         if family in LINEAR_FAMILIES:
             regressor = LINEAR_FAMILIES[family](gather_moments(train, preprocessor)[False], **params)

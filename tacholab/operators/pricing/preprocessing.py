@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -98,7 +98,8 @@ class Preprocessor:
         numeric, chosen, binary = (
             F.array(*(column for learned, column in columns if learned.kind == kind)) for kind in ("num", "cat", "bin")
         )
-        indicators = constant_array((n for learned, numbers in self.blocks if learned.kind == "cat" for n in numbers), "int")
+        indicator_blocks = (numbers for learned, numbers in self.blocks if learned.kind == "cat")
+        indicators = constant_array(chain.from_iterable(indicator_blocks), "int")
         # The outer one-element `transform` looks the categories up once, rather than again for every indicator.
         flags = F.transform(
             F.array(F.array_compact(chosen.cast("array<int>"))),

@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.functions.shapley import Leaves
 from tacholab.operators.listings.columns import ID, LOG_PRICE
-from tacholab.operators.ordered import rows_per_task
 from tacholab.operators.pricing.preprocessing import Preprocessor
 from tacholab.operators.pricing.split import SEED
-from tacholab.runtime.scratch import scratch_path
+from tacholab.runtime.scratch import scratch_path, shared_folder
 
 _VECTOR = "feature_vector"
 # Boosting runs hundreds of short jobs; with fewer rows than this per task they would be mostly scheduling.
 _MIN_ROWS_PER_TASK = 2_000
+# A forest keeps a resampling count per row and tree in memory.
+_MAX_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def training_vectors(train: DataFrame, preprocessor: Preprocessor) -> Iterator[D
     partition is computed again.
     """
     n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / rows_per_task(train)))
+    n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     arranged = train.repartition(n_tasks, ID).sortWithinPartitions(ID)
     vectors = _with_vector(arranged, preprocessor).select(_VECTOR, LOG_PRICE).persist()
     try:
@@ -116,6 +117,10 @@ def fit_boosted(
     vectors: DataFrame, n_trees: int, max_depth: int, learning_rate: float, row_share: float, feature_share: float
 ) -> TreeRegressor:
     """Add up trees that are each fitted to the residuals of the earlier ones."""
+    context = vectors.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        # Without this folder MLlib lets the residuals' lineage grow with every tree.
+        context.setCheckpointDir(shared_folder(vectors.sparkSession))
     booster = GBTRegressor(
         maxIter=n_trees,
         maxDepth=max_depth,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.screening import Signals
@@ -20,8 +20,8 @@ def analyze_recordings(
     Publishes each stage as a table, `filtered_signal`, `peaks`, `segments` and `beats`, and `features` as CSV. A
     series that cannot be analysed appears among the features with the reason as its `status`.
     """
-    signals = Signals.screened(read_parquet(spark, samples_path), read_parquet(spark, recordings_path), settings=settings)
-    analysis = Analysis.of(signals, settings)
+    samples, recordings = read_parquet(spark, samples_path), read_parquet(spark, recordings_path)
+    analysis = Analysis.of(Signals.screened(samples, recordings, settings=settings), settings)
     run = start_run(spark, output)
     together(
         spark,

@@ -71,7 +71,7 @@ def analyze_csv(
     inspected, samples = together(
         spark,
         [
-            lambda: stored(signal_csv.inspect_files(files), "files"),
+            lambda: stored(signal_csv.file_report(files), "files"),
             lambda: stored(signal_csv.read_samples(files), "samples"),
         ],
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.operators.listings import cleaning
@@ -12,10 +12,9 @@ from tacholab.operators.listings.columns import CELLS, CURRENT_YEAR
 from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 from tacholab.sources import listing_csv
-from tacholab.sources.csv_text import OK
+from tacholab.sources.csv_text import OK, SplitFiles
 from tacholab.sources.listing_csv import EXTRA_CELLS, RECORD_KEY
 from tacholab.sources.outputs import Run, start_run
-from tacholab.sources.uploads import read_uploads
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ def load_and_clean(spark: SparkSession, files_path: str, output: str, current_ye
     Publishes `listings` and `file_report`, which names each file's missing and extra columns. The run's facts count
     the rejected files and the rows per outcome.
     """
-    files = read_uploads(spark, files_path, listing_csv.FILE_PATTERN)
+    files = listing_csv.read_listing_files(spark, files_path)
     run = start_run(spark, output)
     file_counts, row_counts = together(
         spark, [lambda: _report_files(run, files), lambda: _write_clean_rows(run, files, current_year)]
@@ -47,8 +46,8 @@ def audit_cleaning(spark: SparkSession, data_path: str, output: str, current_yea
     return run
 
 
-def _report_files(run: Run, files: DataFrame) -> dict[str, int]:
-    def example(names: str):
+def _report_files(run: Run, files: SplitFiles) -> dict[str, int]:
+    def example(names: str) -> Column:
         return F.array_join(F.max(F.when(F.size(names) > 0, F.col(names))), ", ")
 
     report = run.write_table("file_report", listing_csv.validate_files(files))
@@ -67,12 +66,13 @@ def _report_files(run: Run, files: DataFrame) -> dict[str, int]:
     return {"n_files": n_files, "n_rejected_files": n_rejected}
 
 
-def _write_clean_rows(run: Run, files: DataFrame, current_year: int) -> dict[str, int]:
+def _write_clean_rows(run: Run, files: SplitFiles, current_year: int) -> dict[str, int]:
     distinct = cleaning.first_copies(listing_csv.read_records(files), [*CELLS, EXTRA_CELLS], listing_csv.record_order())
     outcome, counts = cleaning.plausibility(current_year), Observation()
     tallies = {name: F.count_if(outcome == name) for name in cleaning.OUTCOMES}
     tallies[cleaning.DUPLICATE] = F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0))
     judged = cleaning.parse_numbers(distinct).observe(counts, *(tally.alias(name) for name, tally in tallies.items()))
-    run.write_table("listings", cleaning.trim_categories(judged.where(outcome == cleaning.KEPT)).select(*RECORD_KEY, *CELLS))
+    kept = cleaning.trim_categories(judged.where(outcome == cleaning.KEPT))
+    run.write_table("listings", kept.select(*RECORD_KEY, *CELLS))
     logger.info("Rows per outcome: %s", counts.get)
     return counts.get

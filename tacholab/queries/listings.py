@@ -10,8 +10,8 @@ from tacholab.plans import loading
 from tacholab.plans.listing_store import ListingStore
 from tacholab.runtime.scratch import scratch_path
 from tacholab.sources import listing_csv
+from tacholab.sources.csv_text import SplitFiles
 from tacholab.sources.tables import read_table, table_path
-from tacholab.sources.uploads import read_uploads
 
 
 def validate_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,5 @@ def merge_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.listings()
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_uploads(spark, table_path(data_dir, "listing_files"), listing_csv.FILE_PATTERN)
+def _files(spark: SparkSession, data_dir: str) -> SplitFiles:
+    return listing_csv.read_listing_files(spark, table_path(data_dir, "listing_files"))

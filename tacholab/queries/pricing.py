@@ -65,7 +65,8 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a quick random search in every tunable family."""
-    return tuning.trial_table(spark, tuning.tune(_split(spark, data_dir, QUICK_FOLDS), QUICK_SEARCH), QUICK_FOLDS)
+    tuned = tuning.tune(_split(spark, data_dir, QUICK_FOLDS), QUICK_SEARCH)
+    return tuning.trial_table(spark, tuned, QUICK_FOLDS).drop("is_guided")
 
 
 def tune_model_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:

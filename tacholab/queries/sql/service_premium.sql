@@ -1,6 +1,7 @@
 -- uses: clean_listings
 WITH levels AS (
-    SELECT service_history, list_position(['No Service', 'Partial Service', 'Full Service'], service_history) AS level_no,
+    SELECT service_history,
+        list_position(['No Service', 'Partial Service', 'Full Service'], service_history) AS level_no,
         count(*) AS n, avg(selling_price) AS mean_price, median(selling_price) AS median_price
     FROM clean_listings
     WHERE level_no IS NOT NULL

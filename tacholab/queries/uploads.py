@@ -34,7 +34,7 @@ def lead_two_rhythm_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_sampling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each signal CSV file can be read, and its sampling rate."""
-    return signal_csv.inspect_files(_csv_files(spark, data_dir)).drop("file_name")
+    return signal_csv.file_report(_csv_files(spark, data_dir)).drop("file_name")
 
 
 def read_signal_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Folds, trials and streaming batches repeat the same plans; a larger cache lets them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

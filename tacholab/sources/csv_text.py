@@ -1,7 +1,8 @@
 """CSV files held in a column, each with a header of its own.
 
-Spark's CSV reader applies one header to all the files it reads and cannot give a verdict per file. These expressions
-split each file where it lies, without a shuffle and without leaving the JVM.
+Spark's CSV reader applies one header to all the files it reads and cannot give a verdict per file. Here an ordinary
+file is split where it lies, without a shuffle and without leaving the JVM. A large file is first cut into pieces
+between records, so that the work on it is spread over the cluster.
 
 A cell that starts with a double quote may hold commas, line breaks and doubled quotes; other quotes are plain text.
 Lines end in LF or CRLF. A leading byte-order mark and empty lines are skipped.
@@ -9,41 +10,107 @@ Lines end in LF or CRLF. A leading byte-order mark and empty lines are skipped.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacholab.operators import ordered
 from tacholab.operators.reshape import computed_once
+from tacholab.runtime.scratch import stored
 
 OK = "ok"
+# How the pieces of a large file belong together.
+PIECES = ordered.OrderedGroups(["file_id"], ["piece_no"], "piece_no")
+
+_LARGE_FILE_BYTES = 4 << 20
+_RECORDS_PER_PIECE = 5000
 
 # Every repetition is possessive, so matching takes linear time and constant stack on cells of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _RECORD = rf"({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)(?:\r?\n|\z)"
+_EMPTY_LINES = r"(?:\r?\n)*+"
 _CLOSED_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _CELL_AFTER_COMMA = rf",({_CLOSED_CELL})"
 _ALL_QUOTES_CLOSE = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 
+class SplitFiles(NamedTuple):
+    """Files as pieces: `whole` has the ordinary files, each a single piece, and `cut` the large ones, if there are any.
+
+    In place of `file_content` a piece has its `piece_no`, the text of each of its data `records`, the number of
+    `records_before` it and the `previous_record`. It also has its file's `header`, `n_records` and `defect`: 'empty'
+    without a header, 'malformed' if a quote never closes or a record has more cells than the header, otherwise null.
+    """
+
+    whole: DataFrame
+    cut: DataFrame | None
+
+    @property
+    def pieces(self) -> DataFrame:
+        return self.whole if self.cut is None else self.whole.unionByName(self.cut)
+
+
+def split_files(files: DataFrame) -> SplitFiles:
+    """Split files into records. The files of a stream cannot be measured beforehand, and are all taken whole."""
+    is_large = F.octet_length("file_content") > _LARGE_FILE_BYTES
+    if files.isStreaming or files.where(is_large).isEmpty():
+        return SplitFiles(_as_single_pieces(files), None)
+    return SplitFiles(_as_single_pieces(files.where(~is_large)), _cut_into_pieces(files.where(is_large)))
+
+
 def split_cells(record: Column) -> Column:
     """The unquoted cells of one record."""
     return F.when(record.contains('"'), F.transform(_raw_cells(record), _unquote)).otherwise(F.split(record, ","))
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace `file_content` by `header`, the text of each of the data `records`, and the file's `defect`.
+def column_number(header: Column, name: Column) -> Column:
+    """The place, from 0, of the first column with this name; -1 if there is none."""
+    return (F.array_position(header, name) - 1).cast("int")
 
-    `defect` is 'empty' without a header, 'malformed' if a quote never closes or a record has more cells than the
-    header, and otherwise null.
-    """
-    content = F.col("file_content").cast("string")
-    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+
+def _as_single_pieces(files: DataFrame) -> DataFrame:
+    return _with_records(files).selectExpr(
+        "*",
+        "0 AS piece_no",
+        "0L AS records_before",
+        "string(NULL) AS previous_record",
+        "bigint(size(records)) AS n_records",
+    )
+
+
+def _cut_into_pieces(files: DataFrame) -> DataFrame:
+    """Make each piece a small file of its own by repeating the header, and then settle what concerns the whole file."""
+    text, piece_no = F.col("file_content"), F.col("piece_no")
+    stretches = F.regexp_extract_all(text, F.lit(rf"{_EMPTY_LINES}(?:{_RECORD}){{1,{_RECORDS_PER_PIECE}}}+"), 0)
+    small_files = (
+        files.withColumn("file_content", _without_byte_order_mark())
+        .withColumn("header_line", F.regexp_extract(text, rf"\A{_EMPTY_LINES}{_RECORD}", 0))
+        .select("*", F.posexplode(F.array_remove(stretches, "")).alias("piece_no", "stretch"))
+        .withColumn("file_content", F.concat_ws("\n", F.lit(""), F.when(piece_no > 0, F.col("header_line")), "stretch"))
+        .drop("header_line", "stretch")
+    )
+    pieces = _with_records(stored(small_files.repartition("file_id", piece_no), "pieces"))
+    last = F.try_element_at("records", F.lit(-1))
+    summaries = pieces.select("file_id", piece_no, "defect", F.size("records").alias("n"), last.alias("last"))
+    settled = ordered.OrderedGroups(PIECES.keys, PIECES.order, None).look(
+        summaries,
+        defect=ordered.overall(F.max, F.col("defect")),
+        records_before=ordered.sum_before(F.col("n")),
+        previous_record=ordered.previous(F.col("last")),
+        n_records=ordered.overall(F.sum, F.col("n")),
+    )
+    return pieces.drop("defect").join(stored(settled.drop("n", "last"), "piece-links"), ["file_id", "piece_no"])
+
+
+def _with_records(files: DataFrame) -> DataFrame:
+    text, lines = _without_byte_order_mark(), F.col("lines")
     plain_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    all_lines = F.when(content.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(plain_lines)
-    lines, header = F.col("lines"), F.col("header")
-    malformed = F.exists(lines, lambda record: _is_malformed(record, F.size(header)))
+    all_lines = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(plain_lines)
+    malformed = F.exists(lines, lambda record: _is_malformed(record, F.size("header")))
     return (
         computed_once(files, {"lines": F.array_remove(all_lines, "")})
         .withColumn("header", split_cells(F.get(lines, 0)))
@@ -57,9 +124,9 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def column_number(header: Column, name: Column) -> Column:
-    """The place, from 0, of the first column with this name; -1 if there is none."""
-    return (F.array_position(header, name) - 1).cast("int")
+def _without_byte_order_mark() -> Column:
+    content = F.col("file_content").cast("string")
+    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def _raw_cells(record: Column) -> Column:

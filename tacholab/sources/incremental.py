@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tacholab.operators.reshape import union_all
 from tacholab.runtime.scratch import stored_and_measured
 from tacholab.runtime.storage import Location
 from tacholab.sources.outputs import Run, all_runs, current_run, start_run
@@ -38,7 +39,7 @@ class AppendTable:
         return batch_id <= self._state()["batch_id"]
 
     def read(self) -> DataFrame:
-        return self._current(self._state()["segments"], lambda rows: rows)
+        return self._current(lambda rows: rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns are the first of the key's."""
@@ -46,10 +47,10 @@ class AppendTable:
         # Stored, the keys have a known size: few are broadcast, and with many a skewed partition can be split.
         keys, bounds = stored_and_measured(wanted.distinct(), "keys", low=F.min(leading), high=F.max(leading))
         in_range = F.col(leading).between(bounds["low"], bounds["high"])
-        return self._current(self._state()["segments"], lambda rows: rows.where(in_range).join(keys, keys.columns, "semi"))
+        return self._current(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows in one atomic step."""
+        """Add rows in one atomic step, unless they belong to a streaming batch that the table already has."""
         self._commit(rows.select(*self._columns, F.lit(False).alias("is_removal")), batch_id)
 
     def unused_folders(self) -> list[str]:
@@ -66,14 +67,16 @@ class AppendTable:
         paths = [Run(Location(self._spark, self._path), segment["run"]).path(_ROWS) for segment in segments]
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _current(self, segments: Sequence[dict[str, Any]], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return narrow(self._scan(segments)).select(*self._columns)
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return narrow(self._scan(self._state()["segments"])).select(*self._columns)
 
     def _folded(self, changes: DataFrame) -> DataFrame:
         return changes
 
     def _commit(self, changes: DataFrame, batch_id: int | None) -> None:
         state, run = self._state(), start_run(self._spark, self._path)
+        if batch_id is not None and batch_id <= state["batch_id"]:
+            return
         kept, changes = state["segments"], changes.withColumn("commit_name", F.lit(run.name))
         if len(kept) >= _MAX_SEGMENTS:
             # Rewriting a segment only once the later ones outweigh it keeps the cost per row logarithmic.
@@ -95,10 +98,11 @@ class KeyedTable(AppendTable):
         """Make `rows` the only rows of the `groups`, which are given as for `lookup`."""
         gone = self.lookup(groups).select(*self._key).join(rows.select(*self._key), self._key, "left_anti")
         upserts = rows.select(*self._columns, F.lit(False).alias("is_removal"))
-        self._commit(upserts.unionByName(gone.withColumn("is_removal", F.lit(True)), allowMissingColumns=True), batch_id)
+        self._commit(union_all([upserts, gone.withColumn("is_removal", F.lit(True))]), batch_id)
 
-    def _current(self, segments: Sequence[dict[str, Any]], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The oldest segment, usually by far the largest, is only checked against the later ones' keys."""
+        segments = self._state()["segments"]
         rows = narrow(self._scan(segments[:1]))
         if len(segments) > 1:
             later = narrow(self._scan(segments[1:]))

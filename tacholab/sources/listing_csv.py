@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tacholab.functions.cells import constant_array, has_value, null_if_missing
 from tacholab.operators.listings.columns import CELLS, HEADER_TO_CELL, ID
 from tacholab.operators.schema import SchemaError
-from tacholab.sources.csv_text import OK, column_number, split_cells, split_files
+from tacholab.sources.csv_text import OK, SplitFiles, column_number, split_cells, split_files
 from tacholab.sources.tables import read_parquet
 from tacholab.sources.uploads import is_parquet, read_uploads
 
@@ -17,23 +17,28 @@ RECORD_KEY = ("file_id", "row_no")
 EXTRA_CELLS = "extra_cells"
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def read_listing_files(spark: SparkSession, path: str) -> SplitFiles:
+    """The CSV files of a folder or of a table of uploads, split into records."""
+    return split_files(read_uploads(spark, path, FILE_PATTERN))
+
+
+def validate_files(files: SplitFiles) -> DataFrame:
     """One verdict per file: its `status`, the required headers it lacks, its other headers and its record count.
 
     `status` is 'empty', 'malformed', 'missing_columns' or 'ok'. The details are null for the first two.
     """
     readable = F.col("defect").isNull()
-    return split_files(files).select(
+    return files.pieces.where(F.col("piece_no") == 0).select(
         "file_id",
         "file_name",
         _status().alias("status"),
         F.when(readable, F.sort_array(_missing_headers())).alias("missing_columns"),
         F.when(readable, _extra_headers()).alias("extra_columns"),
-        F.when(readable, F.size("records").cast("long")).alias("n_rows"),
+        F.when(readable, F.col("n_records")).alias("n_rows"),
     )
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: SplitFiles) -> DataFrame:
     """One row per data record of each valid file: `file_id`, `row_no` from 1, the 18 cells and `extra_cells`.
 
     Cells stay text, with missing tokens as null. `extra_cells` pairs the record's other non-null cells with their
@@ -44,8 +49,9 @@ def read_records(files: DataFrame) -> DataFrame:
     def extra_cell(name: Column, place: Column) -> Column:
         return F.struct(name.alias("name"), F.get("cells", place).alias("text"))
 
-    layouts = split_files(files).select(
+    layouts = files.pieces.select(
         "file_id",
+        "records_before",
         F.transform(_required_headers(), lambda name: column_number(header, name)).alias("places"),
         _extra_headers().alias("extra_names"),
         F.transform(_extra_headers(), lambda name: column_number(header, name)).alias("extra_places"),
@@ -58,7 +64,7 @@ def read_records(files: DataFrame) -> DataFrame:
     extras = F.zip_with("extra_names", "extra_places", extra_cell)
     by_name = records.withColumn("cells", split_cells(F.col("record"))).select(
         "file_id",
-        (F.col("record_no").cast("long") + 1).alias("row_no"),
+        (F.col("records_before") + F.col("record_no") + 1).alias("row_no"),
         *(F.expr(f"get(cells, places[{place}]) AS {name}") for place, name in enumerate(CELLS)),
         F.filter(extras, lambda extra: has_value(extra.text)).alias(EXTRA_CELLS),
     )
@@ -78,7 +84,7 @@ def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(path):
         return read_parquet(spark, path)
-    files = read_uploads(spark, path, FILE_PATTERN)
+    files = read_listing_files(spark, path)
     rejected = validate_files(files).where(F.col("status") != OK).first()
     if rejected:
         absent = ", ".join(rejected.missing_columns or ())

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tacholab.functions.cells import parse_number
 from tacholab.functions.stretch import middle_of_sorted
+from tacholab.operators.distribution import Distribution
 from tacholab.operators.ecg.screening import has_rate
 from tacholab.operators.reshape import computed_once
-from tacholab.sources.csv_text import OK, column_number, split_cells, split_files
+from tacholab.sources.csv_text import OK, PIECES, column_number, split_cells, split_files
 from tacholab.sources.uploads import read_uploads
 
 FILE_PATTERN = "*.csv"
@@ -24,26 +25,36 @@ DEFAULT_FS_HZ = 250.0
 def read_signal_files(
     spark: SparkSession, path: str, time_column: str | None = None, fs_hz: float | None = None
 ) -> DataFrame:
-    """Read a table or folder of uploads. `time_column` and `fs_hz` apply where the files bring none of their own."""
+    """The pieces of a folder's or table's files, each with its file's status and sampling rate.
+
+    `time_column` and `fs_hz` apply where the files bring none of their own. The rate is inferred from the median step
+    between successive times, which shrugs off stalls and jumps; a stated rate overrides it.
+    """
     files = read_uploads(spark, path, FILE_PATTERN)
     given = {"time_column": F.lit(time_column).cast("string"), "stated_fs_hz": F.lit(fs_hz).cast("double")}
-    return files.withColumns(
-        {name: F.coalesce(name, value) if name in files.columns else value for name, value in given.items()}
-    )
+    described = {name: F.coalesce(name, value) if name in files.columns else value for name, value in given.items()}
+    whole, cut = split_files(files.withColumns(described))
 
+    pieces = _with_steps(whole).withColumn("median_step_s", middle_of_sorted(F.col("steps")))
+    if cut is not None:
+        pieces = pieces.unionByName(_with_median_across_pieces(_with_steps(cut)))
+    step = F.col("median_step_s")
+    inferred = F.when(step > 0, F.rint(1 / step)).otherwise(DEFAULT_FS_HZ)
+    return pieces.withColumns({"inferred_fs_hz": inferred, "fs_hz": F.coalesce("stated_fs_hz", inferred)})
 
-def inspect_files(files: DataFrame) -> DataFrame:
+
+def file_report(pieces: DataFrame) -> DataFrame:
     """One row per file: `status`, and for a readable one `n_rows`, `median_step_s`, `inferred_fs_hz` and `fs_hz`.
 
-    `status` is 'empty', 'malformed', 'no_time_column' or 'ok'. The rate is inferred from the median step between
-    successive times, which shrugs off stalls and jumps; a stated rate overrides it.
+    `status` is 'empty', 'malformed', 'no_time_column' or 'ok'.
     """
     names = ("n_rows", "median_step_s", "inferred_fs_hz", "fs_hz")
     figures = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in names)
-    return _inspected(files).select("file_id", "file_name", "status", *figures)
+    firsts = pieces.where(F.col("piece_no") == 0).withColumnRenamed("n_records", "n_rows")
+    return firsts.select("file_id", "file_name", "status", *figures)
 
 
-def read_samples(files: DataFrame) -> DataFrame:
+def read_samples(pieces: DataFrame) -> DataFrame:
     """The readable files as `file_id`, `lead_name`, `sample_idx`, `fs_hz`, `time_s` and `mv`, in file order.
 
     Every column but the time column is a lead. An empty or unreadable cell keeps its row, with a null `mv`.
@@ -53,38 +64,34 @@ def read_samples(files: DataFrame) -> DataFrame:
         F.array_except(header, F.array("time_column")),
         lambda name: F.struct(name.alias("lead_name"), column_number(header, name).alias("place")),
     )
-    each_record = F.posexplode(F.when(F.col("status") == OK, F.col("records"))).alias("sample_idx", "record")
-    own_time = parse_number(F.get("cells", F.col("time_place")))
+    each_record = F.posexplode(F.when(F.col("status") == OK, F.col("records"))).alias("record_no", "record")
+    own_time, mv = (parse_number(F.get("cells", F.col(place))) for place in ("time_place", "place"))
     return (
-        _inspected(files)
-        .withColumn("leads", leads)
-        .select("file_id", "fs_hz", "time_place", "leads", each_record)
+        pieces.withColumn("leads", leads)
+        .select("file_id", "fs_hz", "time_place", "leads", "records_before", each_record)
+        .withColumn("sample_idx", F.col("records_before") + F.col("record_no"))
         .withColumn("cells", split_cells(F.col("record")))
         .withColumn("time_s", F.when(F.col("time_place") >= 0, own_time).when(has_rate(), position / F.col("fs_hz")))
         .select("*", F.inline("leads"))
-        .select(
-            "file_id",
-            "lead_name",
-            position.cast("long"),
-            "fs_hz",
-            "time_s",
-            parse_number(F.get("cells", F.col("place"))).alias("mv"),
-        )
+        .select("file_id", "lead_name", position, "fs_hz", "time_s", mv.alias("mv"))
     )
 
 
-def _inspected(files: DataFrame) -> DataFrame:
-    """The split files with their status, rates and `time_place`. A file is one row, so this needs no shuffle."""
-    times, step = F.col("times"), F.col("median_step_s")
-    place = column_number(F.col("header"), F.col("time_column"))
+def _with_steps(pieces: DataFrame) -> DataFrame:
+    """Add `status`, the time column's number as `time_place`, and the sorted time `steps` that end in the piece."""
+    times, place = F.col("times"), column_number(F.col("header"), F.col("time_column"))
     status = F.coalesce("defect", F.when(place < 0, "no_time_column"), F.lit(OK))
-    cell_times = F.transform("records", lambda record: parse_number(F.get(split_cells(record), F.col("time_place"))))
+    records = F.concat(F.array("previous_record"), "records")
+    time_cells = F.transform(records, lambda record: F.get(split_cells(record), F.col("time_place")))
     steps = F.zip_with(F.slice(times, 2, F.size(times)), times, lambda later, earlier: later - earlier)
     return (
-        computed_once(split_files(files), {"time_place": place, "status": status})
-        .withColumn("times", F.when(F.col("time_place") >= 0, cell_times))
+        computed_once(pieces, {"time_place": place, "status": status})
+        .withColumn("times", F.when(F.col("time_place") >= 0, F.transform(time_cells, parse_number)))
         .withColumn("steps", F.sort_array(F.array_compact(steps)))
-        .withColumn("median_step_s", middle_of_sorted(F.col("steps")))
-        .withColumn("inferred_fs_hz", F.when(step > 0, F.rint(1 / step)).otherwise(DEFAULT_FS_HZ))
-        .withColumns({"fs_hz": F.coalesce("stated_fs_hz", "inferred_fs_hz"), "n_rows": F.size("records").cast("long")})
     )
+
+
+def _with_median_across_pieces(pieces: DataFrame) -> DataFrame:
+    steps = Distribution.of(pieces.select("file_id", F.explode_outer("steps").alias("step")), ["file_id"], "step")
+    medians = steps.describe({"median_step_s": 0.5}).select("file_id", "median_step_s")
+    return PIECES.attach(pieces, pieces.select("file_id").distinct().join(medians, "file_id", "left"))

@@ -31,7 +31,7 @@ def read_uploads(spark: SparkSession, path: str, pattern: str) -> DataFrame:
 
 
 def stream_uploads(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder of loose files. A path is read only once, so a file that comes again goes into a new subfolder."""
+    """Follow a folder of loose files. A path is read once, so a file that comes again needs a new subfolder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return _as_uploads(reader.load(Location(spark, folder).require("input folder")), identified_by="path")

@@ -179,7 +179,8 @@ def _pieces(recordings: DataFrame) -> DataFrame:
     )
     return (
         recordings.withColumn("first_idx", F.explode(F.sequence(F.lit(0), final, positions)))
-        .select("record_name", "fs_hz", "n_leads", "leads", "format", first, last.alias("last_idx"), piece.alias("piece"))
+        .withColumns({"last_idx": last, "piece": piece})
+        .select("record_name", "fs_hz", "n_leads", "leads", "format", "first_idx", "last_idx", "piece")
         .repartition(_decode_tasks(recordings), "record_name", first)
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,9 @@ from tacholab.operators.ecg.features import COUNTS, FEATURES
 from tacholab.operators.ecg.rhythm import MS_PER_MINUTE, is_valid, monitored_recordings, period_no
 from tacholab.operators.ecg.screening import LEAD, Signals
 from tacholab.operators.ecg.settings import EcgSettings, Rhythm
+from tacholab.operators.reshape import union_all
 from tacholab.plans.ecg_uploads import wfdb_signals
+from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 from tacholab.sources import wfdb
 from tacholab.sources.incremental import AppendTable, KeyedTable
@@ -47,8 +51,7 @@ class BeatDetection(StreamJob):
         return self._peaks.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._samples.has_batch(batch_id):
-            self._samples.commit(batch, batch_id)
+        self._samples.commit(batch, batch_id)
         touched = stored(batch.select(*_SERIES).distinct(), "touched")
         signals = Signals.screened(self._samples.lookup(touched), self._recordings, settings=self._settings)
         self._peaks.replace_groups(touched, stored(find_peaks(signals, self._settings), "peaks"), batch_id)
@@ -60,10 +63,9 @@ class WfdbIntake(StreamJob):
     def __init__(self, spark: SparkSession, store: str, settings: EcgSettings = EcgSettings()):
         super().__init__(spark, store)
         self._settings = settings
-        self._headers, self._files = (
-            AppendTable(spark, self.path(name), SCHEMAS["ecg_record_files"], ["file_name"])
-            for name in ("headers", "files")
-        )
+        self._files = AppendTable(spark, self.path("files"), SCHEMAS["ecg_record_files"], ["file_name"])
+        # Which recordings depend on which files, so that a batch finds those it concerns without reading all headers.
+        self._uses = AppendTable(spark, self.path("uses"), "file_name string, header_name string", ["file_name"])
         features = ", ".join(f"{name} {'bigint' if name in COUNTS else 'double'}" for name in FEATURES)
         schema = f"record_name string, lead_name string, status string, fs_hz double, {features}"
         self._features = KeyedTable(spark, self.path("features"), schema, ["record_name", LEAD])
@@ -75,21 +77,15 @@ class WfdbIntake(StreamJob):
         return self._features.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Headers are also kept on their own, so that finding who waits for a data file reads no waveforms.
-        arrivals = {self._files: batch, self._headers: batch.where(F.col("file_name").endswith(wfdb.HEADER_SUFFIX))}
-        for table, rows in arrivals.items():
-            if not table.has_batch(batch_id):
-                table.commit(rows, batch_id)
-
-        own_files = F.array(F.concat("record_name", F.lit(wfdb.HEADER_SUFFIX)), "data_file")
-        touched = stored(
-            wfdb.read_headers(self._headers.read())
-            .withColumn("file_name", F.explode(F.array_compact(own_files)))
-            .join(batch.select("file_name").distinct(), "file_name", "left_semi")
-            .drop("file_name")
-            .distinct(),
-            "touched",
+        header_name = F.concat("record_name", F.lit(wfdb.HEADER_SUFFIX))
+        uses = wfdb.read_headers(batch).select(
+            F.explode(F.array(header_name, "data_file")).alias("file_name"), header_name.alias("header_name")
         )
+        arrivals = {self._files: batch, self._uses: uses}
+        together(self.spark, (partial(table.commit, rows, batch_id) for table, rows in arrivals.items()))
+
+        concerned = self._uses.lookup(batch.select("file_name")).select(F.col("header_name").alias("file_name"))
+        touched = stored(wfdb.read_headers(self._files.lookup(concerned)), "touched")
         data = self._files.lookup(touched.select(F.col("data_file").alias("file_name")))
         recordings = stored(wfdb.pair_with_data(touched, data), "recordings")
         analysis = Analysis.of(wfdb_signals(recordings, self._settings), self._settings)
@@ -140,7 +136,7 @@ class MinuteHeartRate(StreamJob):
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         others = self._minutes.lookup(changed.select("record_id")).join(changed.select(*_MINUTE), _MINUTE, "left_anti")
-        minutes = others.unionByName(changed, allowMissingColumns=True).withColumnRenamed("previous_mark", "stored_mark")
+        minutes = union_all([others.withColumnRenamed("previous_mark", "stored_mark"), changed])
         linked = ordered.OrderedGroups(["record_id"], ["minute_no"], ordered.PART).look(
             minutes.withColumn(ordered.PART, F.shiftright("minute_no", _MINUTE_PART_BITS)),
             previous_mark=ordered.previous(F.col("last_mark")),

@@ -14,7 +14,7 @@ from tacholab.operators.pricing.model import PriceModel
 from tacholab.plans.listing_store import ListingStore
 from tacholab.runtime.scratch import stored
 from tacholab.sources import listing_csv
-from tacholab.sources.csv_text import OK
+from tacholab.sources.csv_text import OK, split_files
 from tacholab.sources.incremental import KeyedTable
 from tacholab.streaming.job import StreamJob
 
@@ -29,13 +29,14 @@ class ListingFileIntake(StreamJob):
         self._current_year = current_year
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        files = split_files(source)
         # The state remembers a 32-byte digest of each raw record instead of the record, and only of plausible ones.
         digest = F.unhex(F.sha2(F.to_json(F.struct(*CELLS, listing_csv.EXTRA_CELLS)), 256))
-        records = listing_csv.read_records(source).select(*CELLS, digest.alias("digest"))
+        records = listing_csv.read_records(files).select(*CELLS, digest.alias("digest"))
         distinct = plausible_listings(records, self._current_year).dropDuplicates(["digest"]).drop("digest")
         return {
             "listings": self.append_to("listings", with_features(distinct, self._current_year)),
-            "rejected": self.append_to("rejected", listing_csv.validate_files(source).where(F.col("status") != OK)),
+            "rejected": self.append_to("rejected", listing_csv.validate_files(files).where(F.col("status") != OK)),
         }
 
     def result(self) -> DataFrame:
@@ -101,12 +102,11 @@ class StockByMake(StreamJob):
         states = self._listings.states
         present = stored(states.lookup(batch.select(ID)), "present")
         winners = stored(updates.winning_states(batch, present), "winners")
+        replaced = present.join(winners.select(ID), ID, "left_semi")
+        changes = stored(updates.stock_changes(winners, replaced, self._current_year), "changes")
+        earlier = self._totals.lookup(changes.select(*updates.STOCK_KEY))
         # The totals go first: their change can only be worked out while the replaced states are still current.
-        if not self._totals.has_batch(batch_id):
-            replaced = present.join(winners.select(ID), ID, "left_semi")
-            changes = stored(updates.stock_changes(winners, replaced, self._current_year), "changes")
-            earlier = self._totals.lookup(changes.select(*updates.STOCK_KEY))
-            self._totals.commit(updates.add_up_stock(earlier.unionByName(changes)), batch_id)
+        self._totals.commit(updates.add_up_stock(earlier.unionByName(changes)), batch_id)
         states.commit(winners, batch_id)
 
 

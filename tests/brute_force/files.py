@@ -173,4 +173,5 @@ def _read_lead(line: str) -> tuple[str, tuple]:
     _, zero, *_ = map(int, (bits, zero, first_value, checksum, block_size))
     kind, _, offset = layout.partition("+")
     gain, *baseline = re.split(r"[()]", scale.partition("/")[0])
-    return name, ((data_file, int(kind), int(offset or 0)), float(gain) or 200.0, int(baseline[0]) if baseline else zero)
+    storage = (data_file, int(kind), int(offset or 0))
+    return name, (storage, float(gain) or 200.0, int(baseline[0]) if baseline else zero)

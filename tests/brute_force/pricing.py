@@ -117,7 +117,8 @@ def _verdicts(listings: pd.DataFrame, model: LinearModel) -> pd.DataFrame:
     ratio = listings["selling_price"] / model_price
     q1, q3 = np.log(ratio).quantile([0.25, 0.75])
     beyond = [np.log(ratio) < q1 - 1.5 * (q3 - q1), np.log(ratio) > q3 + 1.5 * (q3 - q1)]
-    return listings.assign(model_price=model_price, price_ratio=ratio, verdict=np.select(beyond, ["low", "high"], "fair"))
+    verdict = np.select(beyond, ["low", "high"], "fair")
+    return listings.assign(model_price=model_price, price_ratio=ratio, verdict=verdict)
 
 
 def _answers(requests: pd.DataFrame, model: LinearModel) -> pd.DataFrame:

@@ -202,8 +202,8 @@ def series_results(series: Series, mains: float) -> dict[str, list[dict]]:
     curves = {"bandpass": series.banded, "notch": notched(series.raw, fs, mains), "preprocess_signal": x}
     sweep = {name: series.candidates(*windows[:2]) for name, windows in WINDOWS.items()}
     return {
-        **{name: [{"sample_idx": i, "filtered_mv": mv} for i, mv in enumerate(curve)] for name, curve in curves.items()},
-        **dict.fromkeys(["detect_qrs", "delineate_beats", "wave_bounds", "beat_intervals", "export_beat_intervals"], beats),
+        **{name: [{"sample_idx": i, "filtered_mv": mv} for i, mv in enumerate(mvs)] for name, mvs in curves.items()},
+        **dict.fromkeys("detect_qrs delineate_beats wave_bounds beat_intervals export_beat_intervals".split(), beats),
         "qrs_energy": [
             {"sample_idx": i, "slope_energy": series.slopes[i], "energy": e} for i, e in enumerate(series.energy())
         ],
@@ -217,7 +217,7 @@ def series_results(series: Series, mains: float) -> dict[str, list[dict]]:
         ],
         "segment_beats": [{"r_sample": r, "wave": wave} for r, wave in waves.items()],
         "mean_beat": [
-            {"point_no": i, "rel_time_s": (i - before) / fs, "mean_mv": statistics.fmean(values), "n_waves": len(values)}
+            {"point_no": i, "rel_time_s": (i - before) / fs, "mean_mv": statistics.fmean(values), "n_waves": len(waves)}
             for i, values in enumerate(zip(*waves.values()))
         ],
         "wave_markers": [

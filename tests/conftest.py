@@ -8,9 +8,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tacholab.operators.ecg.tiles import CORE_TO_OVERLAP_SETTING
+from tacholab.operators.ecg import tiles
 from tacholab.operators.ordered import ROWS_PER_TASK_SETTING
 from tacholab.runtime.session import start_session
+from tacholab.sources import csv_text
 from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -28,7 +29,7 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC, so that a result that depends on the session's zone is noticed.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # The smallest tiles, so that a recording of a few minutes crosses several edges.
-        CORE_TO_OVERLAP_SETTING: "1",
+        tiles.CORE_TO_OVERLAP_SETTING: "1",
     }
     session = start_session("tests", "local[4]", options)
     yield session
@@ -55,3 +56,19 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(ROWS_PER_TASK_SETTING, "40")
     yield
     spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
+@pytest.fixture
+def tiny_csv_pieces(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat a CSV file of more than a few bytes as large, and cut it after every other record."""
+    monkeypatch.setattr(csv_text, "_LARGE_FILE_BYTES", 6)
+    monkeypatch.setattr(csv_text, "_RECORDS_PER_PIECE", 2)
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Take the shuffled joins that large tables get."""
+    monkeypatch.setattr(tiles, "_BROADCAST_LAYOUT_BLOCKS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -33,13 +33,16 @@ _TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _ODD_CELLS = {
-    "model_year": ["1949", "1950", "2014", "2018", "2021", "2023", "2025", "2026", "2027", "2028", "3000", "2020.5", None],
-    "selling_price": ["0", "-100", "NaN", "Infinity", "1e999", "12,500", " 9500.25\t", "1.5E4", "+.5e4", "7000.", "9e5"],
+    "model_year": [*"1949 1950 2014 2018 2021 2023 2025 2026 2027 2028 3000 2020.5".split(), None],
+    "selling_price": [*"0 -100 NaN Infinity 1e999 12,500".split(), " 9500.25\t", "1.5E4", "+.5e4", "7000.", "9e5"],
     "mileage": ["-1", "-0", "abc", "1d", "0x10", "\u0661\u0662", "12\xa0", "5\n", "", " NA "],
     "engine_size": ["0", "0.0", ".8", "2.0L"],
     "owners": ["2.5", "1e1", "one"],
     "accident_history": ["2", "1.0", "Yes"],
-    "make": ["  Aldra ", "\tAldra\u3000", "\xa0Aldra", "aldra", "C\xe9lor", "Ce\u0301lor", " ", "NA", " NA", "\U0001f697"],
+    "make": [
+        *("  Aldra ", "\tAldra\u3000", "\xa0Aldra", "aldra"),
+        *("C\xe9lor", "Ce\u0301lor", " ", "NA", " NA", "\U0001f697"),
+    ],
     "fuel_type": ["petrol", " ", "a.b`c", None],
     "body_type": ["Van | long", "\uffe6", None],
     "service_history": ["full service", "Full Service "],
@@ -115,7 +118,8 @@ def listings() -> list[dict]:
     rows += [vehicle(400 + seed, make=f"Rare {seed}", color=f"Rare {seed}") for seed in range(12)]
     rows.append(dict.fromkeys(CELLS))
     return [
-        {"listing_id": 7 * number - 20, "listed_at": START + timedelta(minutes=19 * number) if number % 50 else None} | row
+        {"listing_id": 7 * number - 20, "listed_at": START + timedelta(minutes=19 * number) if number % 50 else None}
+        | row
         for number, row in enumerate(rows)
     ]
 
@@ -175,8 +179,8 @@ def listing_updates() -> list[dict]:
         (5003, 1, vehicle(0)),
     ]
     rows = [
-        {"update_id": number, "listing_id": key, "changed_at": START + timedelta(hours=hour), "withdrawn": cells is gone}
-        | cells
+        {"update_id": number, "listing_id": key, "changed_at": START + timedelta(hours=hour)}
+        | {"withdrawn": cells is gone, **cells}
         for number, (key, hour, cells) in enumerate(changes)
     ]
     return rows + rows[::4]
@@ -206,7 +210,8 @@ def heartbeats(seconds: float, fs: float, seed: int, cycle_s: float = 0.8) -> tu
     time = np.arange(round(seconds * fs)) / fs
     beats = np.cumsum(draw.uniform(0.9, 1.1, int(seconds / cycle_s * 1.2) + 2)) * cycle_s - draw.uniform(0.4, 0.7)
     signal = 0.2 * np.sin(time) + draw.normal(0, 0.01, len(time))
-    for delay, height, width in ((-0.18, 0.15, 0.02), (-0.03, -0.1, 0.01), (0, 1, 0.012), (0.035, -0.25, 0.01), (0.26, 0.3, 0.05)):
+    waves = [(-0.18, 0.15, 0.02), (-0.03, -0.1, 0.01), (0, 1, 0.012), (0.035, -0.25, 0.01), (0.26, 0.3, 0.05)]
+    for delay, height, width in waves:
         nearest = beats[np.searchsorted((beats[1:] + beats[:-1]) / 2, time - delay)]
         signal += height * np.exp(-(((time - delay - nearest) / width) ** 2) / 2)
     return signal, beats[beats < seconds]
@@ -244,8 +249,12 @@ def waveforms() -> tuple[list[dict], list[dict]]:
         {"record_id": key, "record_kind": "waveform", "started_at": START, "fs_hz": fs, "mains_hz": mains}
         for key, (fs, mains, _) in recordings.items()
     ]
-    positioned = [(key, lead, enumerate(values)) for key, (*_, leads) in recordings.items() for lead, values in leads.items()]
-    positioned += [(3, "V1", enumerate(two[:64], 1)), (3, "V2", zip([-1, *range(1, 64)], two)), (99, "II", enumerate(two[:64]))]
+    positioned = [
+        *((key, lead, enumerate(values)) for key, (*_, leads) in recordings.items() for lead, values in leads.items()),
+        (3, "V1", enumerate(two[:64], 1)),
+        (3, "V2", zip([-1, *range(1, 64)], two)),
+        (99, "II", enumerate(two[:64])),
+    ]
     samples = [
         {"record_id": key, "lead_name": lead, "sample_idx": position, "mv": mv}
         for key, lead, values in positioned
@@ -256,7 +265,8 @@ def waveforms() -> tuple[list[dict], list[dict]]:
 
 def monitor_marks() -> tuple[list[dict], list[dict]]:
     draw = random.Random(1)
-    wandering = [draw.choices([draw.randrange(700, 950), 150, 2600, 3_000_000], [2000, 30, 30, 1])[0] for _ in range(9000)]
+    odds = [2000, 30, 30, 1]
+    wandering = [draw.choices([draw.randrange(700, 950), 150, 2600, 3_000_000], odds)[0] for _ in range(9000)]
     # Record id: kind, rate, first mark and the gaps that follow.
     recordings = {
         101: ("beats", 1000.0, -5000, wandering),
@@ -306,7 +316,7 @@ def wfdb_files() -> list[dict]:
     files = [
         header("plain", "2 250 2001", lead("plain.dat 16 200/mV", "I"), lead("plain.dat 16 100.0(-37)/uV", "II")),
         header("odd", "1 250.0 2001 12:00:00\r", "# resting\r", " \r", "odd.dat\t212 0 12 5 0 0 0  II \r\n"),
-        header("offset", "2 250 2001", lead("shared.mat 16+24 -200", "chest, left"), lead("shared.mat 16+24 200", "II")),
+        header("offset", "2 250 2001", lead("shared.mat 16+24 -200", "V1, left"), lead("shared.mat 16+24 200", "II")),
         header("borrower", "1 250 900", lead("odd.dat 212+3 200", "V1")),
         header("mended", "1 250"),
         header("spoilt", "1 250 2001", lead("spoilt.dat 16 200", "II")),
@@ -334,8 +344,8 @@ def wfdb_files() -> list[dict]:
         header("shrunk", "1 250 2001", lead("mended.dat 16 200", "I")),
     ]
     return [
-        {"file_id": number, "file_name": name, "received_at": START + timedelta(days=number // 26), "file_content": data}
-        for number, (name, data) in enumerate(files)
+        {"file_id": no, "file_name": name, "received_at": START + timedelta(days=no // 26), "file_content": data}
+        for no, (name, data) in enumerate(files)
     ]
 
 

@@ -45,7 +45,8 @@ def test_ecg_options_reach_the_job(monkeypatch):
     monkeypatch.setattr(ecg_analysis, "analyze_recordings", lambda *arguments: calls.append(arguments[-1]))
     paths = "--samples s --recordings r --output o"
     cli.main(f"analyze-ecg {paths} --band.order 3 --detector.threshold 0.3 --limits.pr_ms 90 250".split())
-    assert calls == [EcgSettings(Band(order=3), detector=Detector(threshold=0.3), limits=IntervalLimits(pr_ms=(90, 250)))]
+    limits = IntervalLimits(pr_ms=(90, 250))
+    assert calls == [EcgSettings(Band(order=3), detector=Detector(threshold=0.3), limits=limits)]
 
 
 def test_an_absent_input_ends_with_a_message_and_a_failure_code(tmp_path, capsys):

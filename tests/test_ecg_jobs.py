@@ -74,9 +74,10 @@ def test_slow_and_fast_swings_of_the_rhythm_land_in_their_bands(spark):
         times = accumulate(range(600), lambda time, _: time + 0.8 + 0.04 * np.sin(2 * np.pi * swing_hz * time))
         return [(record_id, round(time * 1000)) for time in times]
 
+    catalogue = [(1, "beats", 1000.0), (2, "beats", 1000.0)]
     beats = Beats.of_monitors(
         small_table(spark, marks(1, 0.1) + marks(2, 0.25), "record_id bigint, r_sample bigint"),
-        small_table(spark, [(1, "beats", 1e3), (2, "beats", 1e3)], "record_id bigint, record_kind string, fs_hz double"),
+        small_table(spark, catalogue, "record_id bigint, record_kind string, fs_hz double"),
     )
     ratios = dict(spectrum.band_powers(beats).select("record_id", "lf_hf_ratio").collect())
     assert ratios[1] > 100 and ratios[2] < 0.01
@@ -92,7 +93,8 @@ def test_wfdb_data_decodes_the_same_in_small_pieces(spark, odd_dir, tmp_path, mo
     run = ecg_uploads.ingest_wfdb(spark, table_path(odd_dir, "ecg_record_files"), str(tmp_path))
     expected = files.wfdb_results(odd_dir)
     assert_same_rows(run.read_table("samples"), expected["ingest_wfdb"], absolute=0, relative=0)
-    assert_same_rows(run.read_csv("unreadable"), [row for row in expected["validate_wfdb_records"] if row["status"] != "ok"])
+    unreadable = [row for row in expected["validate_wfdb_records"] if row["status"] != "ok"]
+    assert_same_rows(run.read_csv("unreadable"), unreadable)
 
 
 def test_a_folder_of_wfdb_files_is_paired_and_decoded(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Column expressions for cells, numbers and CSV text."""
 
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -46,8 +47,22 @@ def test_any_text_splits_as_a_character_by_character_reader_would(spark):
     texts = jumbles(["a", "b", ",", ",", '"', '""', "\n", "\n", "\r", "\r\n", " ", "\ufeff", "\u2028"], 5000, 16)
     texts.append('a,b\n"' + 'long ""cell"",\n' * 50_000 + '",1')
     uploads = small_table(spark, list(enumerate(texts)), "file_id int, file_content string").repartition(4)
-    parsed = split_files(uploads).select("file_id", "defect", "header", F.transform("records", lambda r: split_cells(r)))
+    parsed = split_files(uploads).pieces.select("file_id", "defect", "header", F.transform("records", split_cells))
     for file_id, defect, header, records in parsed.collect():
         expected_defect, expected_records = files.parse_csv(texts[file_id])
         assert defect == expected_defect, texts[file_id]
         assert defect or [header, *records] == expected_records, texts[file_id]
+
+
+def test_cutting_any_text_into_pieces_changes_neither_its_verdict_nor_its_records(spark, tiny_csv_pieces):
+    texts = jumbles(["a", "b", "ab", ",", '"', '""', '"a"', "\n", "\n", "\n", "\r", "\r\n", chr(0xFEFF)], 3000, 24)
+    uploads = small_table(spark, list(enumerate(texts)), "file_id int, file_content string")
+    pieces = split_files(uploads).pieces.withColumn("records", F.transform("records", split_cells))
+    by_file = groupby(pieces.orderBy("file_id", "piece_no").collect(), lambda piece: piece.file_id)
+    for text, (_, own_pieces) in zip(texts, by_file, strict=True):
+        defect, records = files.parse_csv(text)
+        found = []
+        for piece in own_pieces:
+            assert (piece.defect, piece.records_before) == (defect, len(found)), text
+            found += piece.records
+        assert defect or ([piece.header, *found], piece.n_records) == (records, len(found)), text

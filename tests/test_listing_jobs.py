@@ -6,6 +6,7 @@ import pytest
 
 from tacholab.operators.listings import market
 from tacholab.operators.listings.cleaning import clean_listings
+from tacholab.operators.listings.columns import TEXT_CELLS
 from tacholab.operators.reshape import small_table
 from tacholab.operators.schema import SchemaError
 from tacholab.plans import loading
@@ -81,7 +82,8 @@ def test_the_wide_table_keeps_fuels_apart_that_differ_only_in_case(spark, odd_di
 def test_depreciation_starts_at_the_youngest_bucket_with_listings(spark):
     prices = [(3.0, 200.0), (3.5, 150.0), (5.0, 151.0), (100.0, 250.0), (101.0, 1.0), (None, 1.0)]
     curve = market.depreciation_curve(small_table(spark, prices, "vehicle_age double, selling_price double"))
-    assert dict(curve.select("age_bucket", "pct_of_newest_bucket").collect()) == {"2-3 yr": 100, "4-5 yr": 75.2, "13+ yr": 125}
+    percentages = dict(curve.select("age_bucket", "pct_of_newest_bucket").collect())
+    assert percentages == {"2-3 yr": 100, "4-5 yr": 75.2, "13+ yr": 125}
 
 
 def assert_rank_within(values, estimate, share, error):
@@ -101,7 +103,7 @@ def test_sketched_quartiles_are_within_their_rank_error(spark, sample_dir):
 def test_sketched_medians_are_within_their_rank_error(spark, sample_dir):
     groups = sql_result("category_prices", sample_dir).to_pandas().groupby(["grouped_by", "category"])["selling_price"]
     rows = profile_queries.approx_price_by_category(spark, sample_dir).collect()
-    assert {row[:2] for row in rows} == {k for k in groups.groups if k[0] not in ("owners", "accident_history", "vehicle_age")}
+    assert {row[:2] for row in rows} == {key for key in groups.groups if key[0] in TEXT_CELLS}
     for row in rows:
         prices = groups.get_group(row[:2])
         assert (row.n, row.mean_price) == (len(prices), pytest.approx(prices.mean()))

@@ -106,7 +106,8 @@ def test_tree_attributions_are_exact_shapley_values(trees, split, tmp_path):
 
 
 def test_trees_without_splits_attribute_nothing(split, preprocessor):
-    model = PriceModel.fit(split.train.withColumn("log_price", F.lit(8.0)), "random_forest", {"n_trees": 2}, preprocessor)
+    one_price = split.train.withColumn("log_price", F.lit(8.0))
+    model = PriceModel.fit(one_price, "random_forest", {"n_trees": 2}, preprocessor)
     explained = attribution.attributions(model, split.test)
     assert explained.select("attribution", "base_value").distinct().collect() == [(0.0, 8.0)]
 
@@ -149,7 +150,7 @@ def test_tuning_scores_each_trial_by_cross_validation_and_refits_the_best(spark,
         assert tuned[family].model.params == json.loads(rows.loc[rows["cv_rmse"].idxmin(), "params"])
 
     folds = [rows for _, rows in split.train.toPandas().groupby("fold")]
-    for params, cv_rmse in tuned["elastic_net"].trials:
+    for params, cv_rmse, _ in tuned["elastic_net"].trials:
         errors = [held["log_price"] - LinearModel(fit, **params).predict(held) for fit, held in (folds, folds[::-1])]
         assert cv_rmse == pytest.approx(np.mean([np.sqrt(np.mean(error**2)) for error in errors]), rel=1e-9)
 

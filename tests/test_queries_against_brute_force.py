@@ -61,3 +61,15 @@ def test_on_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", ["attribution_importance", "attribution_spread"])
 def test_feature_rankings_on_supplied_tables(spark, sample_dir, name):
     assert_same_rows(named_queries()[name](spark, sample_dir), pricing.model_results(sample_dir)[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["validate_listing_files", "read_listings_csv", "infer_sampling_rate", "read_signal_csv"]
+)
+def test_when_files_are_too_large_for_a_task(spark, odd_dir, tiny_csv_pieces, name):
+    assert_same_rows(named_queries()[name](spark, odd_dir), BRUTE_FORCE[name](odd_dir)[name])
+
+
+@pytest.mark.parametrize("name", ["export_beat_intervals", "record_features"])
+def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, no_broadcasts, name):
+    assert_same_rows(named_queries()[name](spark, odd_dir), BRUTE_FORCE[name](odd_dir)[name])

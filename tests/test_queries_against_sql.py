@@ -8,7 +8,8 @@ from tacholab.cli import named_queries
 from tests import odd_tables
 from tests.compare import assert_same_rows, sql_result
 
-QUERIES = {name: query for name, query in named_queries().items() if (files("tacholab.queries.sql") / f"{name}.sql").is_file()}
+STATEMENTS = files("tacholab.queries.sql")
+QUERIES = {name: query for name, query in named_queries().items() if (STATEMENTS / f"{name}.sql").is_file()}
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -50,7 +50,8 @@ def test_a_rerun_replaces_the_output_only_once_it_has_finished(spark, tmp_path):
 
 
 def test_csv_exports_read_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " padded ", 'a,"b"', "two\nlines", "a\r\nb", "a\r", "#1", "back\\slash\\", "null", "\U0001fac0"]
+    texts = [None, "", " ", " padded ", 'a,"b"', "two\nlines", "a\r\nb", "a\r"]
+    texts += ["#1", "back\\slash\\", "null", "\U0001fac0"]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, float("nan"), float("inf")]
     rows = [(text, number, number is None) for text in texts for number in numbers]
     table = small_table(spark, rows, "text string, number double, flag boolean")

@@ -74,7 +74,8 @@ def test_listing_files_add_each_distinct_record_once(spark, odd_dir, feed):
 
 def test_stock_totals_survive_a_crash_between_their_two_commits(spark, odd_dir, feed):
     updates, listings = odd_tables.listing_updates(), read_table(spark, odd_dir, "listings")
-    job = feed("listing_updates", [updates[:8], updates[8:]], lambda store: StockByMake(spark, store, listings), "totals")
+    deliveries = [updates[:8], updates[8:]]
+    job = feed("listing_updates", deliveries, lambda store: StockByMake(spark, store, listings), "totals")
     prices = defaultdict(list)
     for row in filter(None, map(files.cleaned, sql_result("merge_listing_updates", odd_dir).to_pylist())):
         prices[row["make"]].append(row["selling_price"])
@@ -110,7 +111,8 @@ def test_peaks_appear_when_a_gap_is_filled_and_go_when_a_series_is_spoilt(spark,
     trace = odd_tables.heartbeats(8, 250, seed=5)[0]
     first = samples("I", trace) + samples("II", trace[500:], 500) + samples("V1", trace) + samples("V2", trace)
     second = samples("II", trace[:600]) + samples("V1", [None], 2000) + samples("V2", trace[:400] * 5, 2000)
-    folder = odd_tables.write_tables(tmp_path, ecg_samples=first + second, ecg_records=[{"record_id": 1, "fs_hz": 250.0}])
+    catalogue = [{"record_id": 1, "fs_hz": 250.0}]
+    folder = odd_tables.write_tables(tmp_path, ecg_samples=first + second, ecg_records=catalogue)
     recordings = read_table(spark, folder, "ecg_records")
     job = feed("ecg_samples", [first, second], lambda store: BeatDetection(spark, store, recordings), "samples")
     expected = waveforms.table_results(folder)["detect_qrs"]
