@@ -17,6 +17,7 @@ from tacholab.operators.ecg.rhythm import Beats, heart_rate
 from tacholab.operators.ecg.screening import BLOCK_SAMPLES, OK, Signals
 from tacholab.operators.ecg.settings import DETECTOR_PRESETS, Detector, EcgSettings
 from tacholab.operators.ecg.tiles import as_samples, core_blocks, process_tiles
+from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 
 
@@ -119,9 +120,12 @@ class Analysis:
     def features(self, measured_beats: DataFrame) -> DataFrame:
         """The rhythm report with the median wave measures, which count only where a rhythm was established."""
         has_rhythm = F.col("mean_rr_ms").isNotNull()
+        report, medians = together(
+            self.peaks.sparkSession,
+            [lambda: stored(self.rhythm_report(), "rhythm"), lambda: beats.median_measures(measured_beats, self.keys)],
+        )
         return (
-            self.rhythm_report()
-            .join(beats.median_measures(measured_beats, self.keys), self.keys, "left")
+            report.join(medians, self.keys, "left")
             .withColumns({name: F.when(has_rhythm, F.col(name)) for name in beats.WAVE_MEASURES})
             .select(*self.keys, "status", "fs_hz", *FEATURES)
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tacholab.functions.numeric import finite
 from tacholab.functions.stretch import samples_in
 from tacholab.operators.ecg.screening import LEAD
+from tacholab.operators.ecg.strips import STRIP_SAMPLES, pack_strips
 
 _MEASURED = {"I": "lead_i", "II": "lead_ii"}
 _DEPENDENT = {"III": "lead_iii", "aVR": "lead_avr", "aVL": "lead_avl", "aVF": "lead_avf"}
@@ -23,7 +24,7 @@ def stack_leads(wide: DataFrame, ids: Sequence[str], leads: Sequence[str]) -> Da
 
 def derive_limb_leads(samples: DataFrame, record_key: str = "record_id") -> DataFrame:
     """Leads III, aVR, aVL and aVF at every position that has a row in both lead I and lead II."""
-    both = _side_by_side(samples, record_key, _MEASURED).where(F.col("leads_present") == 0b11)
+    both = _side_by_side(samples, record_key, _MEASURED, min_leads=2)
     derived = (value.alias(_DEPENDENT[lead]) for lead, value in _dependent_leads().items())
     return both.select(record_key, "sample_idx", *_MEASURED.values(), *derived)
 
@@ -33,7 +34,7 @@ def limb_lead_consistency(samples: DataFrame, record_key: str = "record_id") ->
     gaps = ((F.col(_DEPENDENT[lead]) - value).alias(lead) for lead, value in _dependent_leads().items())
     gap = F.col("gap")
     return (
-        _side_by_side(samples, record_key, _MEASURED | _DEPENDENT)
+        _side_by_side(samples, record_key, _MEASURED | _DEPENDENT, min_leads=3)
         .select(record_key, *gaps)
         .unpivot(record_key, list(_DEPENDENT), LEAD, "gap")
         .where(gap.isNotNull())
@@ -101,15 +102,25 @@ def _dependent_leads() -> dict[str, Column]:
     return {"III": two - one, "aVR": -(one + two) / 2, "aVL": one - two / 2, "aVF": two - one / 2}
 
 
-def _side_by_side(samples: DataFrame, record_key: str, columns: Mapping[str, str]) -> DataFrame:
-    """One row per position with a column per lead, and a bit in `leads_present` for each lead that has a row."""
-    lead = F.col(LEAD)
-    bit = F.coalesce(*(F.when(lead == name, 1 << place) for place, name in enumerate(columns)))
+def _side_by_side(samples: DataFrame, record_key: str, columns: Mapping[str, str], min_leads: int) -> DataFrame:
+    """One row per position that leads I and II both have, with a column of finite values per lead.
+
+    The leads meet strip by strip, and strips with fewer than `min_leads` of them are dropped before they are unpacked.
+    """
+    lead, slot = F.col(LEAD), F.col("slot")
     return (
-        samples.where(lead.isin(*columns))
-        .groupBy(record_key, "sample_idx")
+        pack_strips(samples.where(lead.isin(*columns)), [record_key, LEAD])
+        .groupBy(record_key, "strip_no")
         .agg(
-            F.bit_or(bit).alias("leads_present"),
-            *(F.max(F.when(lead == name, finite(F.col("mv")))).alias(column) for name, column in columns.items()),
+            F.count("*").alias("n_leads"),
+            *(F.first(F.when(lead == name, F.col("samples")), True).alias(alias) for name, alias in columns.items()),
+        )
+        .where(F.col("n_leads") >= min_leads)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(STRIP_SAMPLES - 1))))
+        .where(F.get("lead_i", slot).isNotNull() & F.get("lead_ii", slot).isNotNull())
+        .select(
+            record_key,
+            (F.col("strip_no") * STRIP_SAMPLES + slot).alias("sample_idx"),
+            *(finite(F.get(alias, slot)).alias(alias) for alias in columns.values()),
         )
     )

@@ -24,11 +24,10 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from tacholab.functions.numeric import whole_quotient
 from tacholab.operators.ecg.screening import BLOCK_SAMPLES, Signals
+from tacholab.operators.ecg.strips import STRIP_SAMPLES, pack_strips
 
 CORE_TO_OVERLAP_SETTING = "spark.tacholab.tileCoreToOverlap"
 DEFAULT_CORE_TO_OVERLAP = 8
-# Samples travel in strips, and tiles begin and end on the boundaries of blocks.
-STRIP_SAMPLES = 32
 CURVE = ArrayType(DoubleType())
 
 # The tile layout has a narrow row or two per block. Up to this many blocks it is broadcast, and beyond it shuffled.
@@ -104,7 +103,7 @@ def core_blocks(tiles: DataFrame, keys: Sequence[str], curves: Sequence[str]) ->
 def as_samples(stretches: DataFrame, carried: Sequence[str], curves: Sequence[str]) -> DataFrame:
     """Unpack tiles without context, or blocks, into one row per `sample_idx` with a column per curve."""
     leading, *others = curves
-    return stretches.select(*carried, "start", *others, F.posexplode(leading).alias("offset", leading)).select(
+    return stretches.select(*carried, "start", *others, F.posexplode_outer(leading).alias("offset", leading)).select(
         *carried,
         (F.col("start") + F.col("offset")).alias("sample_idx"),
         leading,
@@ -123,7 +122,8 @@ def _raw_tiles(signals: Signals, overlap: Column) -> DataFrame:
         needed_blocks = layout.repartition(*signals.keys, "tile_no").withColumn("block_no", each_block).hint("merge")
     in_order = F.sort_array(F.collect_list(F.struct("strip_no", "samples")))
     return (
-        _strips(signals)
+        pack_strips(signals.samples, signals.keys)
+        .withColumn("block_no", whole_quotient(F.col("strip_no"), BLOCK_SAMPLES // STRIP_SAMPLES))
         .join(needed_blocks, [*signals.keys, "block_no"])
         .groupBy(*layout.drop("raw_stop").columns)
         .agg(F.flatten(in_order["samples"]).alias("raw"))
@@ -131,7 +131,7 @@ def _raw_tiles(signals: Signals, overlap: Column) -> DataFrame:
 
 
 def _layout(signals: Signals, overlap: Column) -> DataFrame:
-    """Where each tile of each usable series begins and ends."""
+    """Where each tile of each usable series begins and ends, always on the boundary of a block."""
     ratio = int(signals.series.sparkSession.conf.get(CORE_TO_OVERLAP_SETTING, str(DEFAULT_CORE_TO_OVERLAP)))
     n_samples, size, margin = F.col("n_samples"), F.col("tile_size"), F.col("margin")
     core_start = F.col("tile_no") * size
@@ -154,26 +154,5 @@ def _layout(signals: Signals, overlap: Column) -> DataFrame:
     )
 
 
-def _strips(signals: Signals) -> DataFrame:
-    """Pivot the samples into short arrays.
-
-    A slot per position keeps the aggregation buffer at a fixed size, so rows are packed, and repeated rows merged,
-    before anything is shuffled.
-    """
-    slots = ", ".join(f"max(if(slot = {slot}, mv, NULL))" for slot in range(STRIP_SAMPLES))
-    position = F.col("sample_idx")
-    return (
-        signals.samples.select(
-            *signals.keys,
-            whole_quotient(position, STRIP_SAMPLES).alias("strip_no"),
-            position.bitwiseAND(STRIP_SAMPLES - 1).cast("int").alias("slot"),
-            F.col("mv").cast("double"),
-        )
-        .groupBy(*signals.keys, "strip_no")
-        .agg(F.expr(f"array({slots})").alias("samples"))
-        .withColumn("block_no", whole_quotient(F.col("strip_no"), BLOCK_SAMPLES // STRIP_SAMPLES))
-    )
-
-
 def _each_block(start: Column, stop: Column) -> Column:
     return F.explode(F.sequence(whole_quotient(start, BLOCK_SAMPLES), whole_quotient(stop - 1, BLOCK_SAMPLES)))

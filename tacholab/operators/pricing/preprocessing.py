@@ -94,21 +94,23 @@ class Preprocessor:
 
     def dense(self) -> Column:
         """The array of all feature values."""
-        columns = list(zip(self.inputs, self.compact()))
-        numeric, chosen, binary = (
-            F.array(*(column for learned, column in columns if learned.kind == kind)) for kind in ("num", "cat", "bin")
-        )
-        indicator_blocks = (numbers for learned, numbers in self.blocks if learned.kind == "cat")
-        indicators = constant_array(chain.from_iterable(indicator_blocks), "int")
-        # The outer one-element `transform` looks the categories up once, rather than again for every indicator.
-        flags = F.transform(
-            F.array(F.array_compact(chosen.cast("array<int>"))),
-            lambda set_ones: F.transform(indicators, lambda number: F.array_contains(set_ones, number).cast("double")),
+        # The outer one-element `transform` encodes the inputs once, rather than again for every feature.
+        return F.transform(
+            F.array(self._encoded()),
+            lambda encoded: F.transform(self._feature_table(), lambda feature: _feature_value(encoded, feature)),
+        )[0]
+
+    def each_feature(self, listings: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """One row per listing and feature: the `carried` columns, `feature`, `feature_no` and `feature_value`."""
+        value = _feature_value(F.col("encoded"), F.col("entry"))
+        return (
+            listings.select(*carried, self._encoded().alias("encoded"))
+            .withColumn("entry", F.explode(self._feature_table()))
+            .select(*carried, "entry.feature", "entry.feature_no", value.alias("feature_value"))
         )
-        return F.concat(numeric, flags[0], binary)
 
     def design_matrix(self, listings: DataFrame) -> DataFrame:
-        """One row per listing and feature, leaving out the indicators that are 0."""
+        """Like `each_feature` for the listings' ids, but without the rows of indicators that are 0."""
         entries = [
             f"{learned.name}, 1D" if learned.kind == "cat" else f"{numbers[0]}, {learned.name}"
             for learned, numbers in self.blocks
@@ -121,6 +123,22 @@ class Preprocessor:
             .select(ID, name.alias("feature"), "feature_no", "feature_value")
         )
 
+    def _encoded(self) -> Column:
+        return F.array(*self.compact()).cast("array<double>")
+
+    def _feature_table(self) -> Column:
+        entries = [
+            {"feature": feature, "feature_no": number, "input_no": input_no, "is_indicator": learned.kind == "cat"}
+            for input_no, (learned, numbers) in enumerate(self.blocks)
+            for feature, number in zip(learned.features, numbers)
+        ]
+        return constant(entries, "array<struct<feature string, feature_no int, input_no int, is_indicator boolean>>")
+
+
+def _feature_value(encoded: Column, feature: Column) -> Column:
+    source = F.get(encoded, feature["input_no"])
+    return F.when(feature["is_indicator"], source.eqNullSafe(feature["feature_no"]).cast("double")).otherwise(source)
+
 
 @dataclass(frozen=True)
 class TrainingStatistics:

@@ -72,7 +72,7 @@ def analyze_csv(
         spark,
         [
             lambda: stored(signal_csv.file_report(files), "files"),
-            lambda: stored(signal_csv.read_samples(files), "samples"),
+            lambda: stored(signal_csv.read_samples(files).drop("fs_hz"), "samples"),
         ],
     )
     sample_key = ["file_id", LEAD, "sample_idx"]
