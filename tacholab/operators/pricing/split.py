@@ -79,6 +79,6 @@ class Split:
         return self.rows.where(F.col("side") == "test")
 
 
-def seeded_sample(listings: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+def seeded_sample(listings: DataFrame, size: int = 500, seed: int = SEED) -> DataFrame:
     """The `size` listings with the smallest hashes: a random sample that does not depend on row order."""
     return listings.orderBy(listing_hash(seed), ID).limit(size)

@@ -19,7 +19,6 @@ from tacholab.sources.tables import read_table, table_path
 # A full search fits 450 models. The queries give a first look instead; the training job defaults to the full one.
 QUICK_SEARCH = tuning.Search(n_trials=2, spaces=QUICK_SPACES)
 QUICK_FOLDS = 2
-EXPLAINED_SAMPLE = 500
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contributions estimated from a seeded sample of the test rows."""
     split, model = _fitted(spark, data_dir)
-    explained = attribution.attributions(model, seeded_sample(split.test, EXPLAINED_SAMPLE))
+    explained = attribution.attributions(model, seeded_sample(split.test))
     ranking = attribution.attribution_importance(explained)
     return ranking.select("feature", F.col("n_explained").alias("n_sampled"), "mean_abs_attribution")
 

@@ -20,8 +20,7 @@ from tacholab.operators.reshape import computed_once
 from tacholab.runtime.scratch import stored
 
 OK = "ok"
-# How the pieces of a large file belong together.
-PIECES = ordered.OrderedGroups(["file_id"], ["piece_no"], "piece_no")
+PIECE_KEY = ["file_id", "piece_no"]
 
 _LARGE_FILE_BYTES = 4 << 20
 _RECORDS_PER_PIECE = 5000
@@ -44,10 +43,12 @@ class SplitFiles(NamedTuple):
     In place of `file_content` a piece has its `piece_no`, the text of each of its data `records`, the number of
     `records_before` it and the `previous_record`. It also has its file's `header`, `n_records` and `defect`: 'empty'
     without a header, 'malformed' if a quote never closes or a record has more cells than the header, otherwise null.
+    `cut_keys` lists the cut pieces without their text.
     """
 
     whole: DataFrame
-    cut: DataFrame | None
+    cut: DataFrame | None = None
+    cut_keys: DataFrame | None = None
 
     @property
     def pieces(self) -> DataFrame:
@@ -58,8 +59,8 @@ def split_files(files: DataFrame) -> SplitFiles:
     """Split files into records. The files of a stream cannot be measured beforehand, and are all taken whole."""
     is_large = F.octet_length("file_content") > _LARGE_FILE_BYTES
     if files.isStreaming or files.where(is_large).isEmpty():
-        return SplitFiles(_as_single_pieces(files), None)
-    return SplitFiles(_as_single_pieces(files.where(~is_large)), _cut_into_pieces(files.where(is_large)))
+        return SplitFiles(_as_single_pieces(files))
+    return SplitFiles(_as_single_pieces(files.where(~is_large)), *_cut_into_pieces(files.where(is_large)))
 
 
 def split_cells(record: Column) -> Column:
@@ -82,7 +83,7 @@ def _as_single_pieces(files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(files: DataFrame) -> DataFrame:
+def _cut_into_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Make each piece a small file of its own by repeating the header, and then settle what concerns the whole file."""
     text, piece_no = F.col("file_content"), F.col("piece_no")
     stretches = F.regexp_extract_all(text, F.lit(rf"{_EMPTY_LINES}(?:{_RECORD}){{1,{_RECORDS_PER_PIECE}}}+"), 0)
@@ -96,14 +97,15 @@ def _cut_into_pieces(files: DataFrame) -> DataFrame:
     pieces = _with_records(stored(small_files.repartition("file_id", piece_no), "pieces"))
     last = F.try_element_at("records", F.lit(-1))
     summaries = pieces.select("file_id", piece_no, "defect", F.size("records").alias("n"), last.alias("last"))
-    settled = ordered.OrderedGroups(PIECES.keys, PIECES.order, None).look(
+    settled = ordered.OrderedGroups(["file_id"], ["piece_no"], None).look(
         summaries,
         defect=ordered.overall(F.max, F.col("defect")),
         records_before=ordered.sum_before(F.col("n")),
         previous_record=ordered.previous(F.col("last")),
         n_records=ordered.overall(F.sum, F.col("n")),
     )
-    return pieces.drop("defect").join(stored(settled.drop("n", "last"), "piece-links"), ["file_id", "piece_no"])
+    links = stored(settled.drop("n", "last"), "piece-links")
+    return pieces.drop("defect").join(links, PIECE_KEY), links.select(*PIECE_KEY)
 
 
 def _with_records(files: DataFrame) -> DataFrame:

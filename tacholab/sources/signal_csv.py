@@ -14,7 +14,8 @@ from tacholab.functions.stretch import middle_of_sorted
 from tacholab.operators.distribution import Distribution
 from tacholab.operators.ecg.screening import has_rate
 from tacholab.operators.reshape import computed_once
-from tacholab.sources.csv_text import OK, PIECES, column_number, split_cells, split_files
+from tacholab.runtime.scratch import stored
+from tacholab.sources.csv_text import OK, PIECE_KEY, column_number, split_cells, split_files
 from tacholab.sources.uploads import read_uploads
 
 FILE_PATTERN = "*.csv"
@@ -33,11 +34,11 @@ def read_signal_files(
     files = read_uploads(spark, path, FILE_PATTERN)
     given = {"time_column": F.lit(time_column).cast("string"), "stated_fs_hz": F.lit(fs_hz).cast("double")}
     described = {name: F.coalesce(name, value) if name in files.columns else value for name, value in given.items()}
-    whole, cut = split_files(files.withColumns(described))
+    whole, cut, cut_keys = split_files(files.withColumns(described))
 
     pieces = _with_steps(whole).withColumn("median_step_s", middle_of_sorted(F.col("steps")))
     if cut is not None:
-        pieces = pieces.unionByName(_with_median_across_pieces(_with_steps(cut)))
+        pieces = pieces.unionByName(_with_median_across_pieces(_with_steps(cut), cut_keys))
     step = F.col("median_step_s")
     inferred = F.when(step > 0, F.rint(1 / step)).otherwise(DEFAULT_FS_HZ)
     return pieces.withColumns({"inferred_fs_hz": inferred, "fs_hz": F.coalesce("stated_fs_hz", inferred)})
@@ -91,7 +92,7 @@ def _with_steps(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_median_across_pieces(pieces: DataFrame) -> DataFrame:
+def _with_median_across_pieces(pieces: DataFrame, keys: DataFrame) -> DataFrame:
     steps = Distribution.of(pieces.select("file_id", F.explode_outer("steps").alias("step")), ["file_id"], "step")
     medians = steps.describe({"median_step_s": 0.5}).select("file_id", "median_step_s")
-    return PIECES.attach(pieces, pieces.select("file_id").distinct().join(medians, "file_id", "left"))
+    return pieces.join(stored(keys.join(medians, "file_id", "left"), "median-steps"), PIECE_KEY)

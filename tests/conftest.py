@@ -31,7 +31,7 @@ def spark() -> Iterator[SparkSession]:
         # The smallest tiles, so that a recording of a few minutes crosses several edges.
         tiles.CORE_TO_OVERLAP_SETTING: "1",
     }
-    session = start_session("tests", "local[4]", options)
+    session = start_session("tests", "local[8]", options)
     yield session
     session.stop()
 

@@ -5,6 +5,7 @@ from functools import cache
 import pytest
 
 from tacholab.cli import named_queries
+from tests.ahead import run_ahead
 from tests.brute_force import files, pricing, rhythm, waveforms
 from tests.compare import assert_same_rows
 
@@ -51,11 +52,16 @@ CHECKED = {
 BRUTE_FORCE = {name: results for results, names in zip(map(cache, CHECKED), CHECKED.values()) for name in names}
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, odd_dir):
+    return run_ahead(request, test_on_odd_tables, odd_dir)
+
+
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_on_odd_tables(spark, odd_dir, name):
+def test_on_odd_tables(odd_results, odd_dir, name):
     expected = BRUTE_FORCE[name](odd_dir)[name]
     assert expected
-    assert_same_rows(named_queries()[name](spark, odd_dir), expected)
+    assert_same_rows(odd_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["attribution_importance", "attribution_spread"])

@@ -2,20 +2,42 @@
 
 from importlib.resources import files
 
+import pyarrow as pa
 import pytest
 
 from tacholab.cli import named_queries
+from tacholab.sources.tables import SCHEMAS
 from tests import odd_tables
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, sql_result
 
 STATEMENTS = files("tacholab.queries.sql")
 QUERIES = {name: query for name, query in named_queries().items() if (STATEMENTS / f"{name}.sql").is_file()}
 
 
+@pytest.fixture(scope="module")
+def results(request, sample_dir, odd_dir):
+    return {folder: run_ahead(request, test_on_supplied_and_odd_tables, folder) for folder in (sample_dir, odd_dir)}
+
+
+@pytest.fixture(scope="module")
+def uniform_results(request, tmp_path_factory):
+    fixed = {"selling_price": "0.1", "owners": "0.7", "torque": None, "color": None, "accident_history": "1"}
+    rows = [{"listing_id": n} | odd_tables.vehicle(n, service_history="Full Service", **fixed) for n in range(30)]
+    data_dir = odd_tables.write_tables(tmp_path_factory.mktemp("uniform"), listings=rows)
+    return data_dir, run_ahead(request, test_with_constant_and_empty_columns_and_no_baseline_group, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, tmp_path_factory):
+    data_dir = odd_tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return run_ahead(request, test_empty_tables_leave_only_the_rows_of_fixed_reports, data_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_supplied_and_odd_tables(spark, sample_dir, odd_dir, name):
-    for data_dir in (sample_dir, odd_dir):
-        assert_same_rows(QUERIES[name](spark, data_dir), sql_result(name, data_dir))
+def test_on_supplied_and_odd_tables(results, name):
+    for data_dir, outcomes in results.items():
+        assert_same_rows(outcomes[name].result(), sql_result(name, data_dir))
 
 
 @pytest.mark.parametrize("name", ["depreciation_curve", "price_histogram", "category_centers"])
@@ -37,11 +59,9 @@ def test_when_groups_are_too_large_for_a_task(spark, odd_dir, tiny_tasks, name):
         "design_matrix",
     ],
 )
-def test_with_constant_and_empty_columns_and_no_baseline_group(spark, tmp_path, name):
-    fixed = {"selling_price": "0.1", "owners": "0.7", "torque": None, "color": None, "accident_history": "1"}
-    rows = [{"listing_id": n} | odd_tables.vehicle(n, service_history="Full Service", **fixed) for n in range(30)]
-    data_dir = odd_tables.write_tables(tmp_path, listings=rows)
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(name, data_dir))
+def test_with_constant_and_empty_columns_and_no_baseline_group(uniform_results, name):
+    data_dir, outcomes = uniform_results
+    assert_same_rows(outcomes[name].result(), sql_result(name, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -57,12 +77,18 @@ def test_with_constant_and_empty_columns_and_no_baseline_group(spark, tmp_path,
         ("price_histogram", 0),
         ("fuel_body_pivot", 0),
         ("design_matrix", 0),
+        ("load_and_clean_files", 0),
+        ("merge_listing_updates", 0),
+        ("record_features", 0),
+        ("analyze_ecg", 0),
+        ("analyze_wfdb_uploads", 0),
+        ("analyze_csv_uploads", 0),
     ],
 )
-def test_fixed_reports_keep_their_rows_without_listings(spark, tmp_path, name, n_rows):
-    result = QUERIES[name](spark, odd_tables.write_tables(tmp_path, listings=[]))
-    rows = result.collect()
-    assert len(rows) == n_rows
-    for column, kind in result.dtypes:
-        if kind in ("bigint", "double") and column != "n_categories":
-            assert all(row[column] == (0 if kind == "bigint" else None) for row in rows)
+def test_empty_tables_leave_only_the_rows_of_fixed_reports(empty_results, name, n_rows):
+    result = empty_results[name].result()
+    assert result.num_rows == n_rows
+    for field in result.schema:
+        if field.type in (pa.int64(), pa.float64()):
+            is_count = field.type == pa.int64() and field.name != "n_categories"
+            assert set(result[field.name].to_pylist()) <= {0 if is_count else None}
