@@ -16,6 +16,7 @@ from tacholab.operators.pricing.search import QUICK_SPACES, SPACES
 from tacholab.operators.pricing.split import N_FOLDS
 from tacholab.operators.pricing.tuning import TUNED_FAMILIES, Search
 from tacholab.plans import business, ecg_analysis, ecg_uploads, loading, market_run, profiling, scoring, training
+from tacholab.plans.explanation import explain_model
 from tacholab.plans.listing_store import ListingStore
 from tacholab.queries import listings, market, pricing, profile, rhythm, uploads, waveforms
 from tacholab.runtime.session import start_session
@@ -200,6 +201,12 @@ def _train(spark: SparkSession, options: Namespace) -> Run:
     return training.train_models(spark, options.data, options.output, search, options.folds, options.current_year)
 
 
+@_command("explain", _DATA, _MODEL, _OUTPUT, _option("--sample", "explain only so many test rows", type=int), _YEAR)
+def _explain(spark: SparkSession, options: Namespace) -> Run:
+    """Split a saved model's held-out predictions into contributions per feature."""
+    return explain_model(spark, options.data, options.model, options.output, options.sample, options.current_year)
+
+
 @_command("business", _DATA, _MODEL, _OUTPUT, _YEAR)
 def _business(spark: SparkSession, options: Namespace) -> Run:
     """Answer the seven business questions."""

@@ -26,6 +26,8 @@ class ListingStore:
 
     def merge_backlog(self, updates: DataFrame, n_batches: int) -> None:
         """Merge a backlog in order of arrival, in several commits, so that a stop loses only part of the work."""
+        if n_batches < 1:
+            raise ValueError("A backlog needs at least one batch")
         first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
         if first is None:
             return

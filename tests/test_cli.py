@@ -16,7 +16,7 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda _: spark)
 
 
-def test_a_model_trained_on_a_csv_file_prices_requests(spark, odd_dir, tmp_path, capsys):
+def test_a_model_trained_on_a_csv_file_prices_requests_and_is_explained(spark, odd_dir, tmp_path, capsys):
     data, model, prices = (str(tmp_path / name) for name in ("stock.csv", "model", "prices"))
     (tmp_path / "stock.csv").write_text(csv_text(HEADERS, [vehicle(seed) for seed in range(200)]))
     cli.main(["train", "--data", data, "--output", model, "--families"])
@@ -25,6 +25,10 @@ def test_a_model_trained_on_a_csv_file_prices_requests(spark, odd_dir, tmp_path,
     assert current_run(spark, model).read_json("metrics.json")["r2"] > 0.85
     assert current_run(spark, prices).read_table("prices").count() == 14
 
+    cli.main(["explain", "--data", data, "--model", model, "--output", f"{tmp_path}/why", "--sample", "20"])
+    leader = current_run(spark, f"{tmp_path}/why").read_table("attribution_importance").where("place = 1").first()
+    assert (leader.feature, leader.n_explained) == ("num__vehicle_age", 20)
+
 
 def test_a_named_query_is_shown(odd_dir, capsys):
     cli.main(["query", "validate_wfdb_records", "--data-dir", odd_dir])
