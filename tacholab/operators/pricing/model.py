@@ -16,7 +16,7 @@ from tacholab.operators.listings.features import with_usage
 from tacholab.operators.pricing.linear import LinearRegressor, Moments, gather_moments
 from tacholab.operators.pricing.preprocessing import Preprocessor
 from tacholab.operators.pricing.split import BINARY_INPUTS, CATEGORICAL_INPUTS, INPUTS
-from tacholab.operators.pricing.trees import TreeRegressor, fit_boosted, fit_forest, training_vectors
+from tacholab.operators.pricing.trees import TreeRegressor, fit_boosted, fit_forest
 from tacholab.operators.schema import require_columns
 from tacholab.sources.outputs import Run, current_run, start_run
 
@@ -31,7 +31,7 @@ FAMILIES = (*LINEAR_FAMILIES, *TREE_FAMILIES)
 DEFAULT_PARAMS = {
     BASELINE: {},
     "elastic_net": {"alpha": 0.01, "l1_ratio": 0.5},
-    "random_forest": {"n_trees": 100, "max_depth": 5, "min_leaf": 2, "split_features": "all"},
+    "random_forest": {"n_trees": 100, "max_depth": 7, "min_leaf": 2, "split_features": "sqrt"},
     "boosted_trees": {"n_trees": 100, "max_depth": 2, "learning_rate": 0.25, "row_share": 1.0, "feature_share": 1.0},
 }
 
@@ -67,8 +67,7 @@ class PriceModel:
         if family in LINEAR_FAMILIES:
             regressor = LINEAR_FAMILIES[family](gather_moments(train, preprocessor)[False], **params)
         else:
-            with training_vectors(train, preprocessor) as vectors:
-                regressor = TREE_FAMILIES[family](vectors, **params)
+            regressor = TREE_FAMILIES[family](train, preprocessor, **params)
         return cls(family, params, preprocessor, regressor)
 
     def predict(self, listings: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,8 +25,9 @@ from tacholab.operators.pricing.split import SEED
 from tacholab.runtime.scratch import scratch_path, shared_folder
 
 _VECTOR = "feature_vector"
-# Boosting runs hundreds of short jobs; with fewer rows than this per task they would be mostly scheduling.
-_MIN_ROWS_PER_TASK = 2_000
+# The fewest rows worth a task. A pass updates all trees of a forest, but only one tree when boosting.
+_MIN_FOREST_ROWS_PER_TASK = 2_500
+_MIN_BOOSTING_ROWS_PER_TASK = 25_000
 # A forest keeps a resampling count per row and tree in memory.
 _MAX_ROWS_PER_TASK = 200_000
 
@@ -82,24 +82,9 @@ class TreeRegressor:
         return groups
 
 
-@contextmanager
-def training_vectors(train: DataFrame, preprocessor: Preprocessor) -> Iterator[DataFrame]:
-    """Features and labels, cached for the length of a fit, in an arrangement that depends on the rows alone.
-
-    MLlib draws its resamples per partition and in row order. Fixing both makes a fit repeatable, also when a lost
-    partition is computed again.
-    """
-    n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    arranged = train.repartition(n_tasks, ID).sortWithinPartitions(ID)
-    vectors = _with_vector(arranged, preprocessor).select(_VECTOR, LOG_PRICE).persist()
-    try:
-        yield vectors
-    finally:
-        vectors.unpersist()
-
-
-def fit_forest(vectors: DataFrame, n_trees: int, max_depth: int, min_leaf: int, split_features: str) -> TreeRegressor:
+def fit_forest(
+    train: DataFrame, preprocessor: Preprocessor, n_trees: int, max_depth: int, min_leaf: int, split_features: str
+) -> TreeRegressor:
     """Average trees grown on bootstrap resamples. `split_features` is 'sqrt', 'log2' or 'all'."""
     forest = RandomForestRegressor(
         numTrees=n_trees,
@@ -110,17 +95,23 @@ def fit_forest(vectors: DataFrame, n_trees: int, max_depth: int, min_leaf: int,
         labelCol=LOG_PRICE,
         seed=SEED,
     )
-    return TreeRegressor(forest.fit(vectors))
+    return _fit(forest, train, preprocessor, _MIN_FOREST_ROWS_PER_TASK)
 
 
 def fit_boosted(
-    vectors: DataFrame, n_trees: int, max_depth: int, learning_rate: float, row_share: float, feature_share: float
+    train: DataFrame,
+    preprocessor: Preprocessor,
+    n_trees: int,
+    max_depth: int,
+    learning_rate: float,
+    row_share: float,
+    feature_share: float,
 ) -> TreeRegressor:
     """Add up trees that are each fitted to the residuals of the earlier ones."""
-    context = vectors.sparkSession.sparkContext
+    context = train.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         # Without this folder MLlib lets the residuals' lineage grow with every tree.
-        context.setCheckpointDir(shared_folder(vectors.sparkSession))
+        context.setCheckpointDir(shared_folder(train.sparkSession))
     booster = GBTRegressor(
         maxIter=n_trees,
         maxDepth=max_depth,
@@ -132,7 +123,25 @@ def fit_boosted(
         labelCol=LOG_PRICE,
         seed=SEED,
     )
-    return TreeRegressor(booster.fit(vectors))
+    return _fit(booster, train, preprocessor, _MIN_BOOSTING_ROWS_PER_TASK)
+
+
+def _fit(
+    learner: RandomForestRegressor | GBTRegressor, train: DataFrame, preprocessor: Preprocessor, min_rows_per_task: int
+) -> TreeRegressor:
+    """Fit on the rows in an arrangement that depends on their ids alone.
+
+    MLlib draws its resamples per partition and in row order. Fixing both makes a fit repeatable, also when a lost
+    partition is computed again.
+    """
+    n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(math.ceil(n_rows / min_rows_per_task), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    arranged = train.repartition(n_tasks, ID).sortWithinPartitions(ID)
+    vectors = _with_vector(arranged, preprocessor).select(_VECTOR, LOG_PRICE).persist()
+    try:
+        return TreeRegressor(learner.fit(vectors))
+    finally:
+        vectors.unpersist()
 
 
 def _with_vector(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
