@@ -10,7 +10,8 @@ def moving_mean(curve: np.ndarray, width: int) -> np.ndarray:
     """The mean over `width` samples around each one, with zeros beyond the ends.
 
     Every window is the tail of one block plus the head of the next. Nothing is subtracted, so a quiet stretch keeps
-    its precision next to a loud one, and windows that cover a whole short curve come out exactly equal.
+    its precision next to a loud one. Where the window gains just what it loses, as over the whole of a short curve,
+    the previous sum is repeated, so that rounding cannot put a maximum on a level stretch.
     """
     width = max(width, 1)
     back, ahead = min(width // 2, len(curve)), min((width - 1) // 2, len(curve))
@@ -18,7 +19,9 @@ def moving_mean(curve: np.ndarray, width: int) -> np.ndarray:
     blocks = np.pad(curve, (0, ahead + -(len(curve) + ahead) % size)).reshape(-1, size)
     sums = blocks.cumsum(axis=1)
     sums[1:, :-1] += blocks[:-1, :0:-1].cumsum(axis=1)[:, ::-1]
-    return sums.ravel()[ahead : ahead + len(curve)] / width
+    padded = np.pad(curve, (back + 1, ahead))
+    last_change = np.maximum.accumulate(np.arange(len(curve)) * (padded[size:] != padded[:-size]))
+    return sums.ravel()[ahead + last_change] / width
 
 
 def local_maxima(curve: np.ndarray) -> np.ndarray:

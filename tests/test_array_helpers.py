@@ -60,6 +60,13 @@ def test_a_curve_shorter_than_the_window_has_no_maxima_from_rounding():
     assert len(set(moving_mean(np.random.default_rng(0).random(28), 150))) == 1
 
 
+@pytest.mark.parametrize("width", range(29, 54))
+def test_a_level_top_extends_over_the_zero_with_which_a_short_curve_begins(width):
+    curve = np.append(0.0, np.random.default_rng(width).random(27))
+    first, last = 27 - (width - 1) // 2, width // 2 + 1
+    assert local_maxima(moving_mean(curve, width)).tolist() == ([(first + last) // 2] if last < 27 else [])
+
+
 @examples
 @given(coarse_curves)
 def test_level_tops_count_once_and_ends_never(curve):
