@@ -53,12 +53,6 @@ class AppendTable:
         """Add rows in one atomic step, unless they belong to a streaming batch that the table already has."""
         self._commit(rows.select(*self._columns, F.lit(False).alias("is_removal")), batch_id)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer needs, for a retention policy to remove once their readers are done."""
-        needed = [segment["run"] for segment in self._state()["segments"]]
-        older = (run for run in all_runs(self._spark, self._path) if needed and run.name < needed[-1])
-        return [run.folder.path for run in older if run.name not in needed]
-
     def _state(self) -> dict[str, Any]:
         run = current_run(self._spark, self._path)
         return run.facts() if run else {"batch_id": -1, "segments": []}
@@ -113,3 +107,12 @@ class KeyedTable(AppendTable):
     def _folded(self, changes: DataFrame) -> DataFrame:
         rest = F.struct(*(name for name in changes.columns if name not in self._key))
         return changes.groupBy(*self._key).agg(F.max_by(rest, "commit_name").alias("last")).select(*self._key, "last.*")
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders that the table at `path` no longer needs, for a retention policy to remove once their readers finish."""
+    current = current_run(spark, path)
+    if current is None:
+        return []
+    needed = {segment["run"] for segment in current.facts()["segments"]}
+    return [run.folder.path for run in all_runs(spark, path) if run.name < current.name and run.name not in needed]

@@ -18,6 +18,7 @@ from tacholab.operators.pricing.split import Split, assign_sides
 from tacholab.operators.reshape import small_table
 from tacholab.operators.schema import SchemaError
 from tacholab.queries.listings import build_features
+from tacholab.runtime.scratch import stored
 from tacholab.sources.tables import read_table
 from tests.brute_force.pricing import LinearModel
 from tests.compare import assert_same_rows
@@ -139,6 +140,14 @@ def test_error_measures_on_degenerate_test_sets(spark, pairs, expected):
     assert error_metrics(small_table(spark, pairs, f"log_price double, {PREDICTION} double")).first() == expected
 
 
+def test_a_single_training_row_gives_empty_reports_rather_than_errors(split):
+    lone = Split(stored(split.train.where("fold = 0").limit(1), "lone"), n_folds=2)
+    model = PriceModel.fit(lone.train)
+    assert error_metrics(model.predict(lone.train)).first().rmse == pytest.approx(0)
+    assert attribution.attribution_spread(attribution.attributions(model, lone.test)).isEmpty()
+    assert tuning.CrossValidation(lone).report().collect() == [(0, 0, 1, None, None), (1, 1, 0, None, None)]
+
+
 def test_tuning_scores_each_trial_by_cross_validation_and_refits_the_best(spark, split, preprocessor):
     forests = {**SPACES["random_forest"], "n_trees": OneOf([3]), "max_depth": OneOf([2, 3])}
     search = tuning.Search(["random_forest", "elastic_net"], n_trials=2, spaces={**SPACES, "random_forest": forests})

@@ -74,7 +74,7 @@ def test_keyed_table_follows_a_dictionary_through_upserts_removals_and_folding(s
         expected |= {row[:2]: row for row in rows}
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.values())
     assert table.has_batch(6) and not table.has_batch(7)
-    unused = {Path(folder).name for folder in table.unused_folders()}
+    unused = {Path(folder).name for folder in incremental.unused_folders(spark, str(tmp_path))}
     assert len(unused) >= 4 and not unused & {Path(file).parent.parent.name for file in table.read().inputFiles()}
 
 
