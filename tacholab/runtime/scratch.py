@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tacholab.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
@@ -59,6 +60,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each action's shuffle files as soon as it ends, for a chain of steps that store their results."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it."""
     rows.write.parquet(path)
