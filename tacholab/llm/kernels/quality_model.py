@@ -21,8 +21,10 @@ _BYTE_GRAMS = (1, 3)
 _SLOT_BITS = 16
 # Each family of n-grams has its own slots, and a last one, of weight 0, for n-grams that overrun their text.
 _OVERRUN = 1 << _SLOT_BITS
-_SHAPE = (len(_WORD_GRAMS) + len(_BYTE_GRAMS), _OVERRUN + 1)
+_SHAPE = (1 + len(_WORD_GRAMS) + len(_BYTE_GRAMS), _OVERRUN + 1)
 _HELD_OUT_EVERY = 4
+# Keeps a family that hardly varies in a small sample from being scaled up to noise.
+_LEAST_VARIANCE = 0.005
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,7 +98,12 @@ def _grouped(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _ngram_slots(texts: Texts, words: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each family, the slots of all its n-grams and the offsets of each text's."""
+    """For each family, the slots of all its n-grams and the offsets of each text's.
+
+    The first family is word trigrams reduced to which of their words are equal, so that stammering is recognised
+    whatever the word.
+    """
+    yield (words.hashes == words.shifted(1)) + 2 * (words.hashes == words.shifted(2)), words.offsets
     for n in _WORD_GRAMS:
         hashes, is_whole = words.ngrams(n)
         yield np.where(is_whole, (hashes >> 64 - _SLOT_BITS).view(np.int64), _OVERRUN), words.offsets
@@ -111,7 +118,7 @@ def _ngram_slots(texts: Texts, words: Tokens) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _regression(column: pa.Array, is_good: np.ndarray, penalty: float) -> QualityModel:
-    """Fit with an L2 penalty, each family scaled so that its vectors have a mean square length of 1."""
+    """Fit with an L2 penalty, each family of features centred and scaled to a total variance of 1."""
     entries, first_row = [], 0
     for part in slices(column):
         texts = Texts.of(part)
@@ -123,18 +130,20 @@ def _regression(column: pa.Array, is_good: np.ndarray, penalty: float) -> Qualit
         first_row += len(part)
     rows, features, values = map(np.concatenate, zip(*entries))
     entries.clear()
-    squares = np.bincount(features // _SHAPE[1], values**2, _SHAPE[0]) / len(column)
-    scales = 1 / np.sqrt(np.where(squares > 0, squares, 1))
-    values *= scales[features // _SHAPE[1]]
+    means, squares = (np.bincount(features, values**power, np.prod(_SHAPE)) / len(column) for power in (1, 2))
+    variances = (squares - means**2).reshape(_SHAPE).sum(axis=1)
+    scales = np.repeat(1 / np.sqrt(variances + _LEAST_VARIANCE), _SHAPE[1])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, intercept = point[:-1], point[-1]
-        loss, slopes = log_loss(np.bincount(rows, weights[features] * values, len(column)) + intercept, is_good)
-        gradient = np.bincount(features, slopes[rows] * values, len(weights)) + penalty * weights
-        return loss + penalty / 2 * (weights @ weights), np.append(gradient, slopes.sum())
-
-    point = minimise(objective, _SHAPE[0] * _SHAPE[1] + 1, max_steps=60, tolerance=1e-3)
-    return QualityModel((point[:-1].reshape(_SHAPE) * scales[:, None]).astype(np.float32), float(point[-1]))
+        scaled, weights = point[:-1], point[:-1] * scales
+        margins = np.bincount(rows, weights[features] * values, len(column)) - weights @ means + point[-1]
+        loss, slopes = log_loss(margins, is_good)
+        gradient = (np.bincount(features, slopes[rows] * values, len(weights)) - slopes.sum() * means) * scales
+        return loss + penalty / 2 * (scaled @ scaled), np.append(gradient + penalty * scaled, slopes.sum())
+
+    point = minimise(objective, len(scales) + 1, max_steps=60, tolerance=2e-4)
+    weights = point[:-1] * scales
+    return QualityModel(weights.reshape(_SHAPE).astype(np.float32), float(point[-1] - weights @ means))
 
 
 def _platt_scaling(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:

@@ -33,7 +33,7 @@ def fit_quality_model(
     rules: QualityRules = QualityRules(),
     max_rows: int = 2000,
     max_bytes: int = 16 << 20,
-    penalty: float = 1e-3,
+    penalty: float = 1e-4,
 ) -> QualityModel:
     """Learn from the documents that `labels` (doc_id, quality) marks 1 or 0, and that pass the base rules.
 

@@ -53,7 +53,7 @@ class UrlModel:
     intercept: float
 
     @staticmethod
-    def fit(labelled: DataFrame, penalty: float = 1e-3, max_steps: int = 30) -> UrlModel:
+    def fit(labelled: DataFrame, penalty: float = 1e-4, max_steps: int = 30) -> UrlModel:
         """Learn from `url` and the boolean `blocked`. Each L-BFGS step is one aggregation that returns the gradient.
 
         Rows without a label are ignored. Without examples of both kinds the model blocks nothing.
@@ -79,7 +79,7 @@ class UrlModel:
                 sums[slot] = total / seen["n"]
             return sums[-1] + penalty / 2 * (weights @ weights), sums[:-1] + penalty * np.append(weights, 0)
 
-        point = minimise(objective, _SLOTS + 1, max_steps, tolerance=2e-3).round(9)
+        point = minimise(objective, _SLOTS + 1, max_steps, tolerance=1e-3).round(9)
         return UrlModel(point[:-1], float(point[-1]))
 
     def margin(self) -> Column:

@@ -1,7 +1,6 @@
 import random
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from tacholab.llm.edit_distance import bounded_edit_distance
