@@ -150,14 +150,18 @@ def split_large_groups(
     return stored(ranges.withColumn(PART, F.spark_partition_id()), "ranges"), OrderedGroups(keys, order, PART)
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, at_most: int) -> DataFrame:
+    """Number each group's rows from 0, given an upper bound on the total number of rows."""
+    groups = OrderedGroups(keys, order, None)
+    if at_most > rows_per_task(rows):
+        rows, groups = split_large_groups(*stored_with_total(rows, "ranking"), keys, order)
+    return groups.look(rows, **{name: position()}).withColumn(name, F.col(name).cast("int")).drop(PART)
+
+
 def ranked(rows: DataFrame, keys: Sequence[str], score: str, tie_break: str, name: str, at_most: int) -> DataFrame:
     """Number each group's rows from 1 by descending `score`, given an upper bound on the total number of rows."""
-    rows = rows.withColumn("falling_score", -F.col(score))
-    groups = OrderedGroups(keys, ["falling_score", tie_break], None)
-    if at_most > rows_per_task(rows):
-        rows, groups = split_large_groups(*stored_with_total(rows, "ranking"), keys, groups.order)
-    numbered = groups.look(rows, **{name: position()})
-    return numbered.withColumn(name, (F.col(name) + 1).cast("int")).drop("falling_score", PART)
+    rows = numbered(rows.withColumn("falling_score", -F.col(score)), keys, ["falling_score", tie_break], name, at_most)
+    return rows.withColumn(name, F.col(name) + 1).drop("falling_score")
 
 
 def place_in_report(*order: Column | str) -> Column:

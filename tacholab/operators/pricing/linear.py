@@ -1,30 +1,34 @@
 """Linear price models from sufficient statistics.
 
-One pass over the listings sums the products of all features and the label. Least squares, any number of elastic-net
-settings and their held-out errors then follow from that small matrix without touching the listings again. MLlib's
-solver would need a pass per setting, and cannot single out the smallest-norm solution among collinear indicators.
+One pass over the listings sums the products of the features and the label that occur together, for all folds of a
+cross-validation at once. Least squares, any number of elastic-net settings and their held-out errors then follow from
+that sparse matrix without touching the listings again. MLlib's solver would need a pass per setting, and cannot single
+out the smallest-norm solution among collinear indicators.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import starmap
+from dataclasses import astuple, dataclass
+from itertools import combinations_with_replacement, starmap
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacholab.functions import solvers
+from tacholab.functions.cells import constant_array
 from tacholab.operators.listings.columns import LOG_PRICE
 from tacholab.operators.pricing.preprocessing import Input, Preprocessor
+from tacholab.runtime.scratch import stored_with_total
 
-MAX_ITERATIONS = 10_000
-_CONVERGED_STEP = 1e-13
-# A direction of the correlation matrix with less than this share of the largest eigenvalue counts as collinear.
-_COLLINEAR = 1e-11
+# Up to this many features the covariance matrix is written out in full and decomposed.
+_DENSE_FEATURES = 500
+# Up to this many non-zero sums are collected. Beyond it Spark multiplies the matrix by each of a solver's vectors.
+_COLLECTED_CELLS = 10_000_000
+_CELLS_PER_FLUSH = 1_000_000
+_MISSING, _UNSEEN = -1, -2
 
 
 @dataclass(frozen=True)
@@ -38,114 +42,193 @@ class LinearRegressor:
         def term(learned: Input, numbers: range) -> Column:
             weights = self.coefficients[numbers.start : numbers.stop]
             if learned.kind == "cat":
-                return F.zeroifnull(learned.per_category(weights, "double"))
-            return learned.number * weights[0]
+                return F.zeroifnull(F.get(constant_array(weights, "double"), learned.encoded))
+            return learned.encoded * weights[0]
 
-        return rows.withColumn(output, sum(starmap(term, preprocessor.blocks), F.lit(self.intercept)))
+        prediction = sum(starmap(term, preprocessor.blocks), F.lit(self.intercept))
+        return preprocessor.with_codes(rows).withColumn(output, prediction).drop(*preprocessor.code_columns)
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count, and the means and population covariances of the features followed by the label."""
+    """The row count, and the means and population covariances of the features followed by the label.
+
+    `times` multiplies the covariance matrix by a vector.
+    """
 
     n: int
     means: np.ndarray
-    covariance: np.ndarray
+    variances: np.ndarray
+    times: solvers.Product
 
     def least_squares(self) -> LinearRegressor:
         """Of all best-fitting coefficient vectors, the shortest."""
-        varying, scale, correlation, to_label = self._standardised()
-        strengths, directions = np.linalg.eigh(correlation)
-        real = strengths > _COLLINEAR * strengths.max(initial=0.0)
-        fitted = directions[:, real] @ (directions[:, real].T @ to_label / strengths[real]) / scale
-        # The rank is judged on correlations, where a rare category weighs as much as any; length, in feature units.
-        idle, _ = np.linalg.qr(directions[:, ~real] / scale[:, None])
-        return self._regressor(varying, fitted - idle @ (idle.T @ fitted))
+        times, variances, to_label = self._problem()
+        if len(self.means) > _DENSE_FEATURES:
+            return self._regressor(solvers.shortest_by_conjugate_gradients(times, variances, to_label))
+        identity = np.eye(len(variances))
+        covariance = np.reshape(list(map(times, identity)), identity.shape)
+        return self._regressor(solvers.shortest_by_eigenvectors(covariance, to_label))
 
     def elastic_net(self, alpha: float, l1_ratio: float) -> LinearRegressor:
-        """Minimise `mse / 2 + alpha * (l1_ratio * |w|_1 + (1 - l1_ratio) * |w|^2 / 2)`.
-
-        The method is accelerated proximal gradient descent with adaptive restarts (O'Donoghue and Candès, 2015).
-        """
-        varying, scale, correlation, to_label = self._standardised()
-        curvature = correlation * np.outer(scale, scale) + alpha * (1 - l1_ratio) * np.eye(len(scale))
-        unit = np.sqrt(np.diag(curvature))
-        curvature, pull, lasso = curvature / np.outer(unit, unit), to_label * scale / unit, alpha * l1_ratio / unit
-        rate = 1 / np.linalg.eigvalsh(curvature).max(initial=1.0)
-
-        weights = probe = np.zeros(len(unit))
-        streak = 0
-        for _ in range(MAX_ITERATIONS):
-            descended = probe - rate * (curvature @ probe - pull)
-            shrunk = descended - np.clip(descended, -rate * lasso, rate * lasso)
-            step, progress, weights = shrunk - probe, shrunk - weights, shrunk
-            if np.abs(step).max(initial=0.0) < _CONVERGED_STEP:
-                break
-            streak = streak + 1 if step @ progress > 0 else 0
-            probe = weights + progress * streak / (streak + 3)
-        return self._regressor(varying, weights / unit)
+        """Minimise `mse / 2 + alpha * (l1_ratio * |w|_1 + (1 - l1_ratio) * |w|^2 / 2)`."""
+        return self._regressor(solvers.elastic_net(*self._problem(), alpha * l1_ratio, alpha * (1 - l1_ratio)))
 
     def rmse(self, regressor: LinearRegressor) -> float:
         """The regressor's root mean squared error on the rows behind these moments."""
         to_error = np.append(regressor.coefficients, -1.0)
         bias = to_error @ self.means + regressor.intercept
-        return float(np.sqrt(max(to_error @ self.covariance @ to_error, 0.0) + bias**2))
+        return float(np.sqrt(max(to_error @ self.times(to_error), 0.0) + bias**2))
+
+    def _varying(self) -> np.ndarray:
+        return np.flatnonzero(self.variances[:-1] > 0)
 
-    def _standardised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        varying = np.flatnonzero(np.diag(self.covariance)[:-1] > 0)
-        scale = np.sqrt(np.diag(self.covariance)[varying])
-        correlation = self.covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
-        return varying, scale, correlation, self.covariance[varying, -1] / scale
+    def _problem(self) -> tuple[solvers.Product, np.ndarray, np.ndarray]:
+        """For the features that vary: their covariance matrix, its diagonal, and their covariances with the label."""
+        varying, size = self._varying(), len(self.means)
+        to_label = self.times(np.bincount([size - 1], [1.0]))[varying]
+        return lambda vector: self.times(np.bincount(varying, vector, size))[varying], self.variances[varying], to_label
 
-    def _regressor(self, varying: np.ndarray, weights: np.ndarray) -> LinearRegressor:
+    def _regressor(self, weights: np.ndarray) -> LinearRegressor:
         coefficients = np.zeros(len(self.means) - 1)
-        coefficients[varying] = weights
+        coefficients[self._varying()] = weights
         return LinearRegressor(float(self.means[-1] - coefficients @ self.means[:-1]), coefficients.tolist())
 
 
-def gather_moments(rows: DataFrame, preprocessor: Preprocessor, held_out: Column | None = None) -> dict[bool, Moments]:
-    """The moments of the rows that are `held_out` and of those that are not, as far as there are any."""
-    # Measuring from a typical row keeps the sums of near-constant features from cancelling when they are centred.
-    origin = np.array([*(x for learned in preprocessor.inputs for x in learned.features_when_missing), 0.0])
-    value_columns = {learned.name: numbers[0] for learned, numbers in preprocessor.blocks if learned.kind != "cat"}
-    value_columns[LOG_PRICE], ones = len(origin) - 1, len(origin)
-    indicator_columns = [learned.name for learned in preprocessor.inputs if learned.kind == "cat"]
-
-    def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-        """A row per feature, for the label and of ones. An unseen category sets a one that is there anyway."""
-        matrix = np.zeros((ones + 1, batch.num_rows))
-        matrix[ones] = 1.0
-        for name, number in value_columns.items():
-            matrix[number] = batch[name].to_numpy()
-        for name in indicator_columns:
-            matrix[batch[name].fill_null(ones).to_numpy(), np.arange(batch.num_rows)] = 1.0
-        matrix[:ones] -= origin[:, None]
-        return matrix
+def gather_moments(
+    rows: DataFrame, preprocessors: Sequence[Preprocessor], fold: Column | None = None
+) -> list[dict[bool, Moments]]:
+    """For each preprocessor, the moments of the rows that it holds out and of the others, as far as there are any.
+
+    The preprocessors share a vocabulary. Each holds out the rows whose `fold` is its number.
+    """
+    cells = _summed_products(rows, preprocessors, F.lit(-1) if fold is None else fold)
+    n_cells = sum((preprocessor.n_features + 3) ** 2 for preprocessor in preprocessors)
+    if n_cells > _COLLECTED_CELLS:
+        cells, n_cells = stored_with_total(cells, "products")
+    is_collected = n_cells <= _COLLECTED_CELLS
+    known = (cells if is_collected else cells.where(F.col("i") == F.col("j"))).toArrow().to_pandas()
+
+    moments: list[dict[bool, Moments]] = [{} for _ in preprocessors]
+    for (fit_no, held), part in known.groupby(["fit_no", "held"]):
+        origin = _origin(preprocessors[fit_no])
+        i, j, totals = (part[name].to_numpy() for name in ("i", "j", "total"))
+        if is_collected and len(origin) <= _DENSE_FEATURES:
+            moments[fit_no][held] = _dense_moments(i, j, totals, origin)
+            continue
+        own = cells.where((F.col("fit_no") == int(fit_no)) & (F.col("held") == bool(held)))
+        times = _local_product(i, j, totals) if is_collected else _distributed_product(own)
+        moments[fit_no][held] = _sparse_moments(times, np.bincount(i, totals * (i == j)), origin)
+    return moments
+
+
+def _origin(preprocessor: Preprocessor) -> np.ndarray:
+    """Numbers are summed from their fill values, which keeps near-constant ones from cancelling when they are centred."""
+    origin = np.zeros(preprocessor.n_features + 1)
+    for learned, numbers in preprocessor.blocks:
+        origin[numbers.start] = 0.0 if learned.kind == "cat" else (learned.fill - learned.center) / learned.spread
+    return origin
+
+
+def _summed_products(rows: DataFrame, preprocessors: Sequence[Preprocessor], fold: Column) -> DataFrame:
+    """`fit_no`, `held`, and one triangle `i`, `j`, `total` of the products of the features, the label and a one."""
+    layouts = [[(*astuple(learned), numbers.start) for learned, numbers in own.blocks] for own in preprocessors]
+    widths = [preprocessor.n_features + 2 for preprocessor in preprocessors]
+
+    def products(columns: dict[str, np.ndarray], layout: list[tuple], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The non-zero sums of some rows, each under the number `i * width + j`."""
+        values = {width - 2: columns[LOG_PRICE], width - 1: np.ones(len(columns[LOG_PRICE]))}
+        indicators = []
+        for name, kind, fill, _, spread, _, first in layout:
+            cells = columns[name]
+            if kind == "cat":
+                indicators.append((first + np.where(cells == _MISSING, fill, cells.astype(np.int64)), cells != _UNSEEN))
+            else:
+                values[first] = np.where(np.isfinite(cells), (cells - fill) / spread, 0.0)
+        numbers, matrix = np.array(list(values)), np.array(list(values.values()))
+        upper = np.triu_indices(len(numbers))
+        yield numbers[upper[0]] * width + numbers[upper[1]], (matrix @ matrix.T)[upper]
+        for feature, is_set in indicators:
+            present, which = np.unique(feature[is_set], return_inverse=True)
+            sums = [np.bincount(which, value[is_set]) for value in matrix]
+            yield (numbers[:, None] * width + present).ravel(), np.ravel(sums)
+        for (one, one_is_set), (other, other_is_set) in combinations_with_replacement(indicators, 2):
+            yield np.unique((one * width + other)[one_is_set & other_is_set], return_counts=True)
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
+        pending: dict[tuple[int, bool], list] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            while pending:
+                (fit_no, held), parts = pending.popitem()
+                cells, sums = map(np.concatenate, zip(*parts))
+                cells, which = np.unique(cells, return_inverse=True)
+                labels = (np.full(len(cells), label) for label in (fit_no, held))
+                columns = [*labels, *np.divmod(cells, widths[fit_no]), np.bincount(which, sums)]
+                yield pa.record_batch(columns, ["fit_no", "held", "i", "j", "total"])
+
         for batch in batches:
-            for side in batch["held"].unique():
-                matrix = as_matrix(batch.filter(pc.equal(batch["held"], side)))
-                totals[side.as_py()] += matrix @ matrix.T
-        for side, products in totals.items():
-            i, j = np.nonzero(np.triu(products))
-            yield pa.record_batch({"held": np.full(len(i), side), "i": i, "j": j, "total": products[i, j]})
-
-    flag = F.lit(False) if held_out is None else held_out
-    cells = (
-        rows.select(flag.alias("held"), *preprocessor.compact(), LOG_PRICE)
-        .mapInArrow(sum_products, "held boolean, i bigint, j bigint, total double")
-        .groupBy("held", "i", "j")
+            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+            for fit_no, (layout, width) in enumerate(zip(layouts, widths)):
+                is_held = columns["fold"] == fit_no
+                for held in np.unique(is_held).tolist():
+                    side = {name: cells[is_held == held] for name, cells in columns.items()}
+                    pending.setdefault((fit_no, held), []).extend(products(side, layout, width))
+            if sum(len(cells) for parts in pending.values() for cells, _ in parts) > _CELLS_PER_FLUSH:
+                yield from flush()
+        yield from flush()
+
+    inputs = list({learned.name: learned for own in preprocessors for learned in own.inputs}.values())
+    unfilled = [
+        F.expr(f"if({own.name} IS NULL, {_MISSING}, coalesce({own.code_column}, {_UNSEEN})) AS {own.name}")
+        if own.kind == "cat"
+        else F.col(own.name)
+        for own in inputs
+    ]
+    return (
+        Preprocessor(inputs, preprocessors[0].vocabulary)
+        .with_codes(rows)
+        .select(fold.alias("fold"), *unfilled, LOG_PRICE)
+        .mapInArrow(sum_products, "fit_no bigint, held boolean, i bigint, j bigint, total double")
+        .groupBy("fit_no", "held", "i", "j")
         .agg(F.sum("total").alias("total"))
-        .toArrow()
-        .to_pandas()
     )
-    moments = {}
-    for side, triangle in cells.groupby("held"):
-        products = np.zeros((ones + 1, ones + 1))
-        products[triangle["i"], triangle["j"]] = products[triangle["j"], triangle["i"]] = triangle["total"]
-        n = products[ones, ones]
-        offsets = products[ones, :ones] / n
-        moments[side] = Moments(int(n), origin + offsets, products[:ones, :ones] / n - np.outer(offsets, offsets))
-    return moments
+
+
+def _dense_moments(i: np.ndarray, j: np.ndarray, totals: np.ndarray, origin: np.ndarray) -> Moments:
+    products = np.zeros((len(origin) + 1, len(origin) + 1))
+    products[i, j] = products[j, i] = totals
+    n = products[-1, -1]
+    # An indicator that is nearly always 1 is first measured from 1, which on whole counts is exact.
+    whole = np.append(np.rint(products[-1, :-1] / n), 0.0)
+    products -= np.outer(whole, products[-1])
+    products -= np.outer(products[:, -1], whole)
+    offsets = products[-1, :-1] / n
+    covariance = products[:-1, :-1] / n - np.outer(offsets, offsets)
+    return Moments(int(n), origin + whole[:-1] + offsets, np.diag(covariance), covariance.dot)
+
+
+def _sparse_moments(products_times: solvers.Product, squares: np.ndarray, origin: np.ndarray) -> Moments:
+    n = squares[-1]
+    offsets = products_times(np.append(np.zeros(len(origin)), 1.0))[:-1] / n
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        return products_times(np.append(vector, -offsets @ vector))[:-1] / n
+
+    return Moments(int(n), origin + offsets, squares[:-1] / n - offsets**2, times)
+
+
+def _local_product(i: np.ndarray, j: np.ndarray, totals: np.ndarray) -> solvers.Product:
+    rows, columns, totals = np.append(i, j[i != j]), np.append(j, i[i != j]), np.append(totals, totals[i != j])
+    return lambda vector: np.bincount(rows, totals * vector[columns], len(vector))
+
+
+def _distributed_product(triangle: DataFrame) -> solvers.Product:
+    cells = triangle.selectExpr("inline(array_distinct(array(struct(i, j), struct(j AS i, i AS j))))", "total")
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        factors = cells.sparkSession.createDataFrame(pa.table({"j": np.arange(len(vector)), "factor": vector}))
+        sums = cells.join(factors, "j").groupBy("i").agg(F.sum(F.col("total") * F.col("factor"))).toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns), len(vector))
+
+    return times

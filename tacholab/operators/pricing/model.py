@@ -14,9 +14,9 @@ from tacholab.functions.numeric import finite
 from tacholab.operators.listings.columns import CURRENT_YEAR, MEASURES
 from tacholab.operators.listings.features import with_usage
 from tacholab.operators.pricing.linear import LinearRegressor, Moments, gather_moments
-from tacholab.operators.pricing.preprocessing import Preprocessor
-from tacholab.operators.pricing.split import BINARY_INPUTS, CATEGORICAL_INPUTS, INPUTS
-from tacholab.operators.pricing.trees import TreeRegressor, fit_boosted, fit_forest
+from tacholab.operators.pricing.preprocessing import Input, Preprocessor
+from tacholab.operators.pricing.split import BINARY_INPUTS, CATEGORICAL_INPUTS, INPUTS, SEED, TEST_SHARE, assign_sides
+from tacholab.operators.pricing.trees import TrainingVectors, TreeRegressor, fit_boosted, fit_forest
 from tacholab.operators.schema import require_columns
 from tacholab.sources.outputs import Run, current_run, start_run
 
@@ -38,16 +38,20 @@ DEFAULT_PARAMS = {
 _ENSEMBLES = {"random_forest": RandomForestRegressionModel, "boosted_trees": GBTRegressionModel}
 _DESCRIPTION = "model.json"
 _TREES = "model_trees"
+_VOCABULARY = "model_vocabulary"
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Predicts the log price of featured listings."""
+    """Predicts the log price of featured listings. `test_share` and `seed` name the split that it was trained under."""
 
     family: str
     params: Mapping[str, Any]
     preprocessor: Preprocessor
     regressor: LinearRegressor | TreeRegressor
+    n_train: int
+    test_share: float = TEST_SHARE
+    seed: int = SEED
 
     @classmethod
     def fit(
@@ -65,10 +69,15 @@ class PriceModel:
         if not preprocessor.inputs and (family in TREE_FAMILIES or train.isEmpty()):
             raise ValueError("There are no training rows with input values to fit a model on")
         if family in LINEAR_FAMILIES:
-            regressor = LINEAR_FAMILIES[family](gather_moments(train, preprocessor)[False], **params)
-        else:
-            regressor = TREE_FAMILIES[family](train, preprocessor, **params)
-        return cls(family, params, preprocessor, regressor)
+            moments = gather_moments(train, [preprocessor])[0][False]
+            return cls(family, params, preprocessor, LINEAR_FAMILIES[family](moments, **params), moments.n)
+        n_train = train.count()
+        with TrainingVectors(train, n_train, preprocessor) as vectors:
+            return cls(family, params, preprocessor, TREE_FAMILIES[family](vectors, **params), n_train)
+
+    def held_out(self, listings: DataFrame) -> DataFrame:
+        """The featured listings that the model's split sets aside for testing."""
+        return assign_sides(listings, test_share=self.test_share, seed=self.seed).where(F.col("side") == "test")
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_log_price` to featured listings."""
@@ -79,14 +88,17 @@ class PriceModel:
 
         No vehicle is dropped or tidied. NaN and infinite numbers count as missing.
         """
-        numbers = (*MEASURES, *BINARY_INPUTS)
-        require_columns(vehicles, (*numbers, *CATEGORICAL_INPUTS), "vehicles")
-        usable = vehicles.withColumns({name: finite(F.col(name).cast("double")) for name in numbers})
-        return self.predict(with_usage(usable, current_year)).withColumn("predicted_price", F.exp(PREDICTION))
+        return self.predict(with_inputs(vehicles, current_year)).withColumn("predicted_price", F.exp(PREDICTION))
 
     def write_into(self, run: Run) -> None:
         """Make the model part of a job's output, from which `load` can read it once the run has finished."""
-        description = {"family": self.family, "params": dict(self.params), "inputs": self.preprocessor.to_json()}
+        description = {
+            "family": self.family,
+            "params": dict(self.params),
+            "training": {"n_train": self.n_train, "test_share": self.test_share, "seed": self.seed},
+            "inputs": [asdict(learned) for learned in self.preprocessor.inputs],
+        }
+        run.write_table(_VOCABULARY, self.preprocessor.vocabulary.hint("rebalance"))
         if isinstance(self.regressor, TreeRegressor):
             self.regressor.ensemble.write().save(run.path(_TREES))
         else:
@@ -111,4 +123,13 @@ class PriceModel:
             regressor = TreeRegressor(_ENSEMBLES[family].load(run.path(_TREES)))
         else:
             regressor = LinearRegressor(**description["linear"])
-        return cls(family, description["params"], Preprocessor.from_json(description["inputs"]), regressor)
+        preprocessor = Preprocessor([Input(**entry) for entry in description["inputs"]], run.read_table(_VOCABULARY))
+        return cls(family, description["params"], preprocessor, regressor, **description["training"])
+
+
+def with_inputs(vehicles: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Raw vehicles with typed numbers as a model sees them: NaN and infinite numbers as null, and the derived inputs."""
+    numbers = (*MEASURES, *BINARY_INPUTS)
+    require_columns(vehicles, (*numbers, *CATEGORICAL_INPUTS), "vehicles")
+    usable = vehicles.withColumns({name: finite(F.col(name).cast("double")) for name in numbers})
+    return with_usage(usable, current_year)

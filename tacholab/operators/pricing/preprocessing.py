@@ -2,142 +2,165 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
-from typing import Any
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tacholab.functions.cells import constant, constant_array
 from tacholab.functions.numeric import finite
 from tacholab.operators.distribution import Distribution
-from tacholab.operators.listings.columns import ID
+from tacholab.operators.ordered import numbered
 from tacholab.operators.pricing.split import BINARY_INPUTS, CATEGORICAL_INPUTS, INPUTS, NUMERIC_INPUTS
-from tacholab.operators.reshape import name_list
+from tacholab.operators.reshape import name_list, small_table
 from tacholab.runtime.concurrency import together
-from tacholab.runtime.scratch import stored
+from tacholab.runtime.scratch import stored, stored_with_total
 
-# A model's features are held in one process and linear fits square their number, so it is checked against this.
-MAX_FEATURES = 4096
+# A vocabulary of up to this size travels inside the plans that use it; a larger one is a stored table.
+_INLINE_VOCABULARY_BYTES = 1 << 20
+_BYTES_PER_ENTRY = 64
+# Up to this many categories or features are broadcast to a join. More are shuffled unless Spark finds them small.
+_BROADCAST_ENTRIES = 2000
 
 
 @dataclass(frozen=True)
 class Input:
-    """One input as learned: `kind` 'num' is filled and scaled, 'bin' only filled, 'cat' filled and indicator-coded."""
+    """One input as learned: `kind` 'num' is filled and scaled, 'bin' only filled, 'cat' filled and indicator-coded.
+
+    The `fill` of a categorical input is the number of its most frequent category.
+    """
 
     name: str
     kind: str
-    fill: float | str
+    fill: float
     center: float = 0.0
     spread: float = 1.0
-    categories: Sequence[str] = ()
+    n_features: int = 1
 
     @property
-    def features(self) -> list[str]:
-        if self.kind == "cat":
-            return [f"cat__{self.name}_{category}" for category in self.categories]
-        return [f"{self.kind}__{self.name}"]
+    def code_column(self) -> str:
+        return f"{self.name}_code"
 
     @property
-    def features_when_missing(self) -> list[float]:
-        if self.kind == "cat":
-            return [float(category == self.fill) for category in self.categories]
-        return [(self.fill - self.center) / self.spread]
+    def encoded(self) -> Column:
+        """A number's feature value, or after `with_codes` a category's number, which is null if training never saw it.
 
-    @property
-    def number(self) -> Column:
-        """The feature of a numeric or binary input. NaN and infinite values are filled like nulls."""
+        NaN and infinite values are filled like nulls.
+        """
+        if self.kind == "cat":
+            return F.expr(f"if({self.name} IS NULL, {self.fill}, {self.code_column})")
         filled = f"if(abs({self.name}) < double('inf'), {self.name}, {self.fill!r}D)"
         return F.expr(f"({filled} - {self.center!r}D) * {1 / self.spread!r}D")
 
-    def per_category(self, values: Iterable[float], value_type: str) -> Column:
-        """The one of `values` that belongs to the row's category; null for a category unseen in training."""
-        lookup = constant(dict(zip(self.categories, values)), f"map<string, {value_type}>")
-        return F.try_element_at(lookup, F.coalesce(self.name, F.lit(self.fill)))
-
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The learned inputs in feature order. Everything it produces is a plain column expression."""
+    """The learned inputs in feature order, and the table of their categories: `input_name`, `category`, `category_no`."""
 
     inputs: Sequence[Input]
+    vocabulary: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessor:
         return TrainingStatistics.of(train).preprocessors()[0]
 
-    @classmethod
-    def from_json(cls, document: list[dict[str, Any]]) -> Preprocessor:
-        return cls([Input(**entry) for entry in document])
-
-    def to_json(self) -> list[dict[str, Any]]:
-        return [asdict(learned) for learned in self.inputs]
-
     @property
-    def features(self) -> list[str]:
-        return [feature for learned in self.inputs for feature in learned.features]
+    def n_features(self) -> int:
+        return sum(learned.n_features for learned in self.inputs)
 
     @property
     def blocks(self) -> list[tuple[Input, range]]:
         """Each input with the numbers of its features."""
-        bounds = accumulate((len(learned.features) for learned in self.inputs), initial=0)
+        bounds = accumulate((learned.n_features for learned in self.inputs), initial=0)
         return [(learned, range(*pair)) for learned, pair in zip(self.inputs, pairwise(bounds))]
 
-    def compact(self) -> list[Column]:
-        """One column per input: a number's feature value, or the number of the indicator that a category sets."""
-        return [
-            (learned.per_category(numbers, "int") if learned.kind == "cat" else learned.number).alias(learned.name)
-            for learned, numbers in self.blocks
+    @property
+    def code_columns(self) -> list[str]:
+        return [learned.code_column for learned in self.inputs if learned.kind == "cat"]
+
+    def with_codes(self, listings: DataFrame) -> DataFrame:
+        """Join each categorical input to the vocabulary, which adds the `code_columns`. Works on streams too."""
+        for learned in (learned for learned in self.inputs if learned.kind == "cat"):
+            known = self.vocabulary.where(f"input_name = '{learned.name}'")
+            known = known.selectExpr("category AS known_category", f"category_no AS {learned.code_column}")
+            known = F.broadcast(known) if learned.n_features <= _BROADCAST_ENTRIES else known
+            listings = listings.join(known, F.expr(f"{learned.name} = known_category"), "left").drop("known_category")
+        return listings
+
+    def with_entries(self, listings: DataFrame) -> DataFrame:
+        """Add the features in sparse form: per input, an element of `feature_nos`, or null, and of `feature_values`."""
+        numbers = [(own.encoded if own.kind == "cat" else F.lit(0)) + block.start for own, block in self.blocks]
+        values = [F.lit(1.0) if learned.kind == "cat" else learned.encoded for learned in self.inputs]
+        entries = {
+            "feature_nos": F.array(*numbers).cast("array<int>"),
+            "feature_values": F.array(*values).cast("array<double>"),
+        }
+        return self.with_codes(listings).withColumns(entries).drop(*self.code_columns)
+
+    def with_vector(self, listings: DataFrame, name: str) -> DataFrame:
+        """Add the features as a sparse MLlib vector without attributes, so that trees split every one by threshold."""
+        coded = [learned for learned in self.inputs if learned.kind == "cat"]
+        # An unseen category gets the number after the last, whose indicator the encoder drops.
+        levels = {
+            f"{own.name}_level": (F.coalesce(own.encoded, F.lit(own.n_features)), own.n_features + 1) for own in coded
+        }
+        parts = [f"{learned.name}_features" for learned in self.inputs]
+        rows = self.with_codes(listings).select(
+            "*",
+            *(learned.encoded.alias(part) for learned, part in zip(self.inputs, parts) if learned.kind != "cat"),
+            *(
+                level.alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": n_levels}})
+                for column, (level, n_levels) in levels.items()
+            ),
+        )
+        if coded:
+            encoder = OneHotEncoder(inputCols=list(levels), outputCols=[f"{own.name}_features" for own in coded])
+            rows = encoder.fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=parts, outputCol=name).transform(rows)
+        return rows.withMetadata(name, {"comment": "model features"}).drop(*parts, *levels, *self.code_columns)
+
+    def with_feature_names(self, rows: DataFrame) -> DataFrame:
+        """Add the name, `feature`, and the `input_no` that belong to each row's `feature_no`."""
+        plain = [
+            (block.start, f"{learned.kind}__{learned.name}", input_no)
+            for input_no, (learned, block) in enumerate(self.blocks)
+            if learned.kind != "cat"
         ]
-
-    def dense(self) -> Column:
-        """The array of all feature values."""
-        # The outer one-element `transform` encodes the inputs once, rather than again for every feature.
-        return F.transform(
-            F.array(self._encoded()),
-            lambda encoded: F.transform(self._feature_table(), lambda feature: _feature_value(encoded, feature)),
-        )[0]
-
-    def each_feature(self, listings: DataFrame, carried: Sequence[str]) -> DataFrame:
-        """One row per listing and feature: the `carried` columns, `feature`, `feature_no` and `feature_value`."""
-        value = _feature_value(F.col("encoded"), F.col("entry"))
-        return (
-            listings.select(*carried, self._encoded().alias("encoded"))
-            .withColumn("entry", F.explode(self._feature_table()))
-            .select(*carried, "entry.feature", "entry.feature_no", value.alias("feature_value"))
+        places = {learned.name: [block.start, input_no] for input_no, (learned, block) in enumerate(self.blocks)}
+        place = constant(places, "map<string, array<int>>")[F.col("input_name")]
+        indicators = self.vocabulary.select(
+            place[0] + F.col("category_no"), F.expr("concat('cat__', input_name, '_', category)"), place[1]
         )
+        names = small_table(rows.sparkSession, plain, "feature_no int, feature string, input_no int").union(indicators)
+        return rows.join(names.hint("broadcast" if self.n_features <= _BROADCAST_ENTRIES else "merge"), "feature_no")
 
-    def design_matrix(self, listings: DataFrame) -> DataFrame:
-        """Like `each_feature` for the listings' ids, but without the rows of indicators that are 0."""
-        entries = [
-            f"{learned.name}, 1D" if learned.kind == "cat" else f"{numbers[0]}, {learned.name}"
-            for learned, numbers in self.blocks
-        ] or ["int(NULL), 1D"]
-        name = F.get(constant_array(self.features, "string"), F.col("feature_no"))
-        return (
-            listings.select(ID, *self.compact())
-            .selectExpr(ID, f"stack({len(entries)}, {', '.join(entries)}) AS (feature_no, feature_value)")
-            .where(F.col("feature_no").isNotNull())
-            .select(ID, name.alias("feature"), "feature_no", "feature_value")
-        )
+    def each_feature(self, entries: DataFrame, carried: Sequence[str], **per_feature: Column) -> DataFrame:
+        """From `with_entries`, one row per listing and feature: the `carried` columns, `feature` and `feature_value`.
 
-    def _encoded(self) -> Column:
-        return F.array(*self.compact()).cast("array<double>")
+        Each of `per_feature` is an array with an element per feature, and becomes the column of that element.
+        """
+        number, input_no = F.col("feature_no"), F.col("input_no")
+        every_feature = F.slice(F.sequence(F.lit(0), F.lit(self.n_features)), 1, self.n_features)
+        rows = entries.withColumn("feature_no", F.explode(every_feature))
+        elements = (F.get(values, number).alias(name) for name, values in per_feature.items())
+        rows = self.with_feature_names(rows.select(*carried, number, "feature_nos", "feature_values", *elements))
+        value = F.when(F.get("feature_nos", input_no) == number, F.get("feature_values", input_no)).otherwise(0.0)
+        return rows.select(*carried, "feature", value.alias("feature_value"), *per_feature)
 
-    def _feature_table(self) -> Column:
-        entries = [
-            {"feature": feature, "feature_no": number, "input_no": input_no, "is_indicator": learned.kind == "cat"}
-            for input_no, (learned, numbers) in enumerate(self.blocks)
-            for feature, number in zip(learned.features, numbers)
-        ]
-        return constant(entries, "array<struct<feature string, feature_no int, input_no int, is_indicator boolean>>")
+    def design_matrix(self, listings: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """One row per listing and feature but the indicators that are 0: `carried`, `feature_no` and `feature_value`."""
+        entries = F.inline(F.arrays_zip("feature_nos", "feature_values")).alias("feature_no", "feature_value")
+        return self.with_entries(listings).select(*carried, entries).where(F.col("feature_no").isNotNull())
 
 
-def _feature_value(encoded: Column, feature: Column) -> Column:
-    source = F.get(encoded, feature["input_no"])
-    return F.when(feature["is_indicator"], source.eqNullSafe(feature["feature_no"]).cast("double")).otherwise(source)
+def input_kind() -> Column:
+    """The kind of the input that a row's `input_name` names."""
+    name = F.col("input_name")
+    return F.when(name.isin(*NUMERIC_INPUTS), "num").when(name.isin(*BINARY_INPUTS), "bin").otherwise("cat")
 
 
 @dataclass(frozen=True)
@@ -150,6 +173,7 @@ class TrainingStatistics:
 
     numbers: Distribution
     levels: DataFrame
+    levels_bytes: int
     n_fits: int
 
     @classmethod
@@ -165,14 +189,16 @@ class TrainingStatistics:
             usable = values.withColumn("number", finite(F.col("number")))
             return Distribution.of(counted(usable, "number"), ["fit_no", "input_name"], "number", weight="count")
 
-        def tabulate_levels() -> DataFrame:
+        def tabulate_levels() -> tuple[DataFrame, int]:
             cells = [f"'{name}', {name}, double(NULL)" for name in CATEGORICAL_INPUTS]
             cells += [f"'{name}', string(NULL), {name}" for name in BINARY_INPUTS]
             values = train.selectExpr("fold", f"stack({len(cells)}, {', '.join(cells)}) AS (input_name, text, number)")
             levels = counted(values, "text", "number").groupBy("fit_no", "input_name", "text", "number")
-            return stored(levels.agg(F.sum("count").alias("weight")), "levels")
+            size = F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ENTRY
+            return stored_with_total(levels.agg(F.sum("count").alias("weight")), "levels", size)
 
-        return cls(*together(train.sparkSession, [tabulate_numbers, tabulate_levels]), n_folds or 1)
+        numbers, (levels, levels_bytes) = together(train.sparkSession, [tabulate_numbers, tabulate_levels])
+        return cls(numbers, levels, levels_bytes, n_folds or 1)
 
     def table(self) -> DataFrame:
         """Per fit and input: `n_missing`, `fill_number`, `fill_text`, `center`, `spread` and `n_categories`."""
@@ -180,32 +206,43 @@ class TrainingStatistics:
 
     def report(self) -> DataFrame:
         """The statistics of a single fit with each input's `kind`; all inputs have a row even without listings."""
-        name = F.col("input_name")
-        kind = F.when(name.isin(*NUMERIC_INPUTS), "num").when(name.isin(*BINARY_INPUTS), "bin").otherwise("cat")
-        inputs = name_list(self.levels.sparkSession, INPUTS, "input_name").withColumn("kind", kind)
+        inputs = name_list(self.levels.sparkSession, INPUTS, "input_name").withColumn("kind", input_kind())
         return inputs.join(self.table().drop("fit_no"), "input_name", "left").fillna({"n_missing": 0})
 
     def preprocessors(self) -> list[Preprocessor]:
-        """One preprocessor per fit. An input without any training value gets no feature."""
-        limit = MAX_FEATURES * self.n_fits
-        named = self.levels.where(F.col("text").isNotNull()).select("fit_no", "input_name", "text")
-        statistics, categories = together(
-            self.levels.sparkSession, [lambda: self.table().collect(), lambda: named.take(limit + 1)]
-        )
-        if len(categories) > limit:
-            raise ValueError(f"The categorical inputs have more than {MAX_FEATURES} values; merge rare ones first")
+        """One preprocessor per fit. An input without any training value gets no feature.
+
+        The fits share one vocabulary. To a fit that never sees some category its indicator is constant, and so has no
+        effect, just as if it were absent.
+        """
+        statistics, (vocabulary, sizes) = together(self.levels.sparkSession, [self.table().collect, self._vocabulary])
+        fills = vocabulary.where(F.col("category").isin(*{row.fill_text for row in statistics}, None)).collect()
+        fill_nos = {(name, category): category_no for name, category, category_no in fills}
 
         def learned(row: Row) -> Input:
-            if row.input_name in NUMERIC_INPUTS:
-                return Input(row.input_name, "num", row.fill_number, row.center, row.spread)
-            if row.input_name in BINARY_INPUTS:
-                return Input(row.input_name, "bin", row.fill_number)
-            seen = sorted(text for fit_no, name, text in categories if (fit_no, name) == (row.fit_no, row.input_name))
-            return Input(row.input_name, "cat", row.fill_text, categories=seen)
+            name = row.input_name
+            if name in NUMERIC_INPUTS:
+                return Input(name, "num", row.fill_number, row.center, row.spread)
+            if name in BINARY_INPUTS:
+                return Input(name, "bin", row.fill_number)
+            return Input(name, "cat", fill_nos[name, row.fill_text], n_features=sizes[name])
 
         filled = [row for row in statistics if row.fill_number is not None or row.fill_text is not None]
         filled.sort(key=lambda row: INPUTS.index(row.input_name))
-        return [Preprocessor([learned(row) for row in filled if row.fit_no == fit]) for fit in range(self.n_fits)]
+        per_fit = ([learned(row) for row in filled if row.fit_no == fit] for fit in range(self.n_fits))
+        return [Preprocessor(inputs, vocabulary) for inputs in per_fit]
+
+    def _vocabulary(self) -> tuple[DataFrame, dict[str, int]]:
+        """Each input's categories, numbered in code point order, and how many it has."""
+        names = self.levels.where(F.col("text").isNotNull()).select("input_name", F.col("text").alias("category"))
+        at_most = self.levels_bytes // _BYTES_PER_ENTRY
+        vocabulary = numbered(names.distinct(), ["input_name"], ["category"], "category_no", at_most)
+        vocabulary = vocabulary.select("input_name", "category", "category_no")
+        if self.levels_bytes > _INLINE_VOCABULARY_BYTES:
+            vocabulary = stored(vocabulary, "vocabulary")
+            return vocabulary, dict(vocabulary.groupBy("input_name").count().collect())
+        entries = vocabulary.toArrow()
+        return self.levels.sparkSession.createDataFrame(entries), Counter(entries["input_name"].to_pylist())
 
     def _numeric_statistics(self) -> DataFrame:
         """The median, and the mean and population deviation that the input has once the median fills its gaps."""

@@ -65,10 +65,12 @@ class Split:
 
     rows: DataFrame
     n_folds: int
+    test_share: float = TEST_SHARE
+    seed: int = SEED
 
     @classmethod
     def of(cls, listings: DataFrame, n_folds: int = N_FOLDS, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
-        return cls(stored(assign_sides(listings, n_folds, test_share, seed), "split"), n_folds)
+        return cls(stored(assign_sides(listings, n_folds, test_share, seed), "split"), n_folds, test_share, seed)
 
     @property
     def train(self) -> DataFrame:
@@ -79,11 +81,6 @@ class Split:
         return self.rows.where(F.col("side") == "test")
 
 
-def held_out_listings(listings: DataFrame) -> DataFrame:
-    """The test rows of the standard split, for judging a model that was trained earlier."""
-    return assign_sides(listings).where(F.col("side") == "test")
-
-
 def seeded_sample(listings: DataFrame, size: int = 500, seed: int = SEED) -> DataFrame:
     """The `size` listings with the smallest hashes: a random sample that does not depend on row order."""
     return listings.orderBy(listing_hash(seed), ID).limit(size)

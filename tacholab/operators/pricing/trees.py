@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+import threading
 from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -17,19 +17,29 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tacholab.functions.shapley import Leaves
 from tacholab.operators.listings.columns import ID, LOG_PRICE
 from tacholab.operators.pricing.preprocessing import Preprocessor
 from tacholab.operators.pricing.split import SEED
 from tacholab.runtime.scratch import scratch_path, shared_folder
 
+MAX_CONCURRENT_FITS = 6
+
 _VECTOR = "feature_vector"
 # The fewest rows worth a task. A pass updates all trees of a forest, but only one tree when boosting.
 _MIN_FOREST_ROWS_PER_TASK = 2_500
 _MIN_BOOSTING_ROWS_PER_TASK = 25_000
-# A forest keeps a resampling count per row and tree in memory.
+# A fit gets up to this many tasks for speed. It gets more only to keep a task's rows and cells in memory.
+_TASKS_FOR_SPEED = 8
 _MAX_ROWS_PER_TASK = 200_000
+_MAX_CELLS_PER_TASK = 30_000_000
+_LEAVES = (
+    "tree int, node int, value double, features array<int>, lower array<double>, upper array<double>, shares array<double>"
+)
+
+_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 
 @dataclass(frozen=True)
@@ -39,15 +49,15 @@ class TreeRegressor:
     ensemble: RandomForestRegressionModel | GBTRegressionModel
 
     def predict(self, rows: DataFrame, preprocessor: Preprocessor, output: str) -> DataFrame:
-        scored = self.ensemble.transform(_with_vector(rows, preprocessor))
+        scored = self.ensemble.transform(preprocessor.with_vector(rows, _VECTOR))
         return scored.drop(_VECTOR).withColumnRenamed(self.ensemble.getPredictionCol(), output)
 
     def importances(self) -> list[float]:
         """Each feature's share of the reduction in squared training error."""
         return self.ensemble.featureImportances.toArray().tolist()
 
-    def leaves(self, spark: SparkSession) -> list[Leaves]:
-        """The ensemble's leaves with the conditions that lead to them. This is as large as the model, not the data.
+    def leaves(self, spark: SparkSession) -> DataFrame:
+        """One row per leaf: its `tree`, `node`, weighted `value`, and the conditions of `functions.shapley.Leaves`.
 
         The Python API shows neither splits nor row counts, but a saved model lists its nodes in a Parquet table.
         """
@@ -63,27 +73,54 @@ class TreeRegressor:
             "nodeData.split.featureIndex AS feature",
             "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
         )
-        trees = defaultdict(dict)
-        for node in nodes.toArrow().to_pylist():
-            trees[node["tree"]][node["id"]] = node
-
-        weights = np.array(self.ensemble.treeWeights)
-        if isinstance(self.ensemble, RandomForestRegressionModel):
-            weights /= len(weights)
-        by_depth = defaultdict(list)
-        for tree, weight in enumerate(weights):
-            for value, conditions in _paths(trees[tree], trees[tree][0], {}):
-                by_depth[len(conditions)].append((value * weight, list(conditions), list(conditions.values())))
-        groups = []
-        for depth, found in by_depth.items():
-            values, features, limits = zip(*found)
-            lower, upper, shares = np.reshape(limits, (len(found), depth, 3)).transpose(2, 0, 1)
-            groups.append(Leaves(np.array(values), np.array(features, dtype=int), lower, upper, shares))
-        return groups
+        weights, schema = self.ensemble.treeWeights, to_arrow_schema(StructType.fromDDL(_LEAVES))
+        divisor = len(weights) if isinstance(self.ensemble, RandomForestRegressionModel) else 1
+
+        def walk(rows: pa.Table) -> pa.Table:
+            tree, leaves = {node["id"]: node for node in rows.to_pylist()}, []
+            for leaf, conditions in _paths(tree, tree[0], {}):
+                value = leaf["prediction"] * weights[leaf["tree"]] / divisor
+                limits = ([condition[field] for condition in conditions.values()] for field in range(3))
+                leaves.append(dict(zip(schema.names, (leaf["tree"], leaf["id"], value, list(conditions), *limits))))
+            return pa.Table.from_pylist(leaves, schema)
+
+        return nodes.groupBy("tree").applyInArrow(walk, _LEAVES)
+
+
+class TrainingVectors(AbstractContextManager):
+    """Training rows that are encoded once for any number of fits, and cached until the `with` block ends.
+
+    MLlib draws its resamples per partition and in row order. Both follow here from the ids and the size of the data
+    alone, so a fit is the same on any cluster, and also when a lost partition is computed again.
+    """
+
+    def __init__(self, train: DataFrame, n_rows: int, preprocessor: Preprocessor):
+        self._train, self._n_rows, self._preprocessor = train, n_rows, preprocessor
+        self.spark = train.sparkSession
+        self._by_task_count: dict[int, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def __exit__(self, *_: object) -> None:
+        for vectors in self._by_task_count.values():
+            vectors.unpersist()
+
+    def fit(self, learner: RandomForestRegressor | GBTRegressor, min_rows_per_task: int) -> TreeRegressor:
+        """At most `MAX_CONCURRENT_FITS` fits run at a time, however many threads of the application ask for one."""
+        n_tasks = max(
+            min(math.ceil(self._n_rows / min_rows_per_task), _TASKS_FOR_SPEED),
+            math.ceil(self._n_rows / _MAX_ROWS_PER_TASK),
+            math.ceil(self._n_rows * self._preprocessor.n_features / _MAX_CELLS_PER_TASK),
+        )
+        with self._lock:
+            if n_tasks not in self._by_task_count:
+                vectors = self._preprocessor.with_vector(self._train, _VECTOR).select(ID, _VECTOR, LOG_PRICE)
+                self._by_task_count[n_tasks] = vectors.repartition(n_tasks, ID).sortWithinPartitions(ID).persist()
+        with _fitting:
+            return TreeRegressor(learner.fit(self._by_task_count[n_tasks]))
 
 
 def fit_forest(
-    train: DataFrame, preprocessor: Preprocessor, n_trees: int, max_depth: int, min_leaf: int, split_features: str
+    vectors: TrainingVectors, n_trees: int, max_depth: int, min_leaf: int, split_features: str
 ) -> TreeRegressor:
     """Average trees grown on bootstrap resamples. `split_features` is 'sqrt', 'log2' or 'all'."""
     forest = RandomForestRegressor(
@@ -95,23 +132,17 @@ def fit_forest(
         labelCol=LOG_PRICE,
         seed=SEED,
     )
-    return _fit(forest, train, preprocessor, _MIN_FOREST_ROWS_PER_TASK)
+    return vectors.fit(forest, _MIN_FOREST_ROWS_PER_TASK)
 
 
 def fit_boosted(
-    train: DataFrame,
-    preprocessor: Preprocessor,
-    n_trees: int,
-    max_depth: int,
-    learning_rate: float,
-    row_share: float,
-    feature_share: float,
+    vectors: TrainingVectors, n_trees: int, max_depth: int, learning_rate: float, row_share: float, feature_share: float
 ) -> TreeRegressor:
     """Add up trees that are each fitted to the residuals of the earlier ones."""
-    context = train.sparkSession.sparkContext
+    context = vectors.spark.sparkContext
     if context.getCheckpointDir() is None:
         # Without this folder MLlib lets the residuals' lineage grow with every tree.
-        context.setCheckpointDir(shared_folder(train.sparkSession))
+        context.setCheckpointDir(shared_folder(vectors.spark))
     booster = GBTRegressor(
         maxIter=n_trees,
         maxDepth=max_depth,
@@ -123,37 +154,15 @@ def fit_boosted(
         labelCol=LOG_PRICE,
         seed=SEED,
     )
-    return _fit(booster, train, preprocessor, _MIN_BOOSTING_ROWS_PER_TASK)
-
-
-def _fit(
-    learner: RandomForestRegressor | GBTRegressor, train: DataFrame, preprocessor: Preprocessor, min_rows_per_task: int
-) -> TreeRegressor:
-    """Fit on the rows in an arrangement that depends on their ids alone.
-
-    MLlib draws its resamples per partition and in row order. Fixing both makes a fit repeatable, also when a lost
-    partition is computed again.
-    """
-    n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / min_rows_per_task), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    arranged = train.repartition(n_tasks, ID).sortWithinPartitions(ID)
-    vectors = _with_vector(arranged, preprocessor).select(_VECTOR, LOG_PRICE).persist()
-    try:
-        return TreeRegressor(learner.fit(vectors))
-    finally:
-        vectors.unpersist()
-
-
-def _with_vector(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return rows.withColumn(_VECTOR, array_to_vector(preprocessor.dense()))
+    return vectors.fit(booster, _MIN_BOOSTING_ROWS_PER_TASK)
 
 
 def _paths(
     tree: Mapping[int, dict[str, Any]], node: dict[str, Any], conditions: dict[int, tuple[float, float, float]]
-) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
+) -> Iterator[tuple[dict[str, Any], dict[int, tuple[float, float, float]]]]:
     """Each leaf below `node` with, per feature on its path, the lower and upper limit and the share of rows passed."""
     if node["left"] < 0:
-        yield node["prediction"], conditions
+        yield node, conditions
         return
     lower, upper, share = conditions.get(node["feature"], (-math.inf, math.inf, 1.0))
     sides = {"left": (lower, min(upper, node["threshold"])), "right": (max(lower, node["threshold"]), upper)}

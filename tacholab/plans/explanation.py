@@ -8,12 +8,13 @@ from tacholab.operators.listings.columns import CURRENT_YEAR
 from tacholab.operators.listings.features import featured_listings
 from tacholab.operators.pricing.attribution import attribution_importance, attribution_spread, attributions
 from tacholab.operators.pricing.model import PriceModel
-from tacholab.operators.pricing.split import held_out_listings, seeded_sample
-from tacholab.runtime.scratch import stored
+from tacholab.operators.pricing.split import seeded_sample
+from tacholab.runtime.scratch import frees_scratch
 from tacholab.sources.listing_csv import read_raw_listings
 from tacholab.sources.outputs import Run, start_run
 
 
+@frees_scratch
 def explain_model(
     spark: SparkSession,
     data_path: str,
@@ -24,8 +25,8 @@ def explain_model(
 ) -> Run:
     """Publish `attributions`, `attribution_importance` and `attribution_spread`, for all test rows or a sample."""
     model = PriceModel.load(spark, model_path)
-    held_out = held_out_listings(featured_listings(read_raw_listings(spark, data_path), current_year))
-    listings = stored(held_out if sample_size is None else seeded_sample(held_out, sample_size), "explained")
+    held_out = model.held_out(featured_listings(read_raw_listings(spark, data_path), current_year))
+    listings = held_out if sample_size is None else seeded_sample(held_out, sample_size, model.seed)
     run = start_run(spark, output)
     explained = run.write_table("attributions", attributions(model, listings))
     run.write_tables(

@@ -1,11 +1,14 @@
-"""Pricing vehicles in bulk with a saved model."""
+"""Pricing vehicles in bulk with a saved model, and checking that they resemble its training rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.operators.listings.columns import CURRENT_YEAR
-from tacholab.operators.pricing.model import PREDICTION, PriceModel
+from tacholab.operators.listings.features import featured_listings
+from tacholab.operators.pricing.drift import input_drift
+from tacholab.operators.pricing.model import PREDICTION, PriceModel, with_inputs
+from tacholab.operators.pricing.split import INPUTS, SEED, TEST_SHARE, assign_sides
 from tacholab.operators.schema import require_columns
 from tacholab.sources.outputs import Run, publish_table
 from tacholab.sources.tables import read_parquet
@@ -23,3 +26,16 @@ def price_requests(
     """Publish `prices` for a table of requests."""
     answers = answer_requests(PriceModel.load(spark, model_path), read_parquet(spark, requests_path), current_year)
     return publish_table(answers, output, "prices")
+
+
+def request_drift(
+    raw_listings: DataFrame,
+    requests: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    current_year: int = CURRENT_YEAR,
+) -> DataFrame:
+    """`input_drift` between the training rows of a split and the requests, each `request_id` counted once."""
+    sides = assign_sides(featured_listings(raw_listings, current_year), test_share=test_share, seed=seed)
+    asked = with_inputs(require_columns(requests, ["request_id"], "requests"), current_year)
+    return input_drift(sides.where("side = 'train'"), asked.select("request_id", *INPUTS).distinct())

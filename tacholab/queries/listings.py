@@ -54,10 +54,17 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw listings after the backlog of updates has been merged into them."""
-    store = ListingStore(spark, scratch_path(spark, "listing-store"))
-    store.start_from(read_table(spark, data_dir, "listings"))
-    store.merge_backlog(read_table(spark, data_dir, "listing_updates"), n_batches=2)
-    return store.listings()
+    tables = (read_table(spark, data_dir, table) for table in ("listings", "listing_updates"))
+    return ListingStore(spark, store_merged(*tables)).listings()
+
+
+def store_merged(listings: DataFrame, updates: DataFrame) -> str:
+    """Merge the updates into a store that lasts as long as this application, and return its path."""
+    path = scratch_path(listings.sparkSession, "listing-store")
+    store = ListingStore(listings.sparkSession, path)
+    store.start_from(listings)
+    store.merge_backlog(updates, n_batches=2)
+    return path
 
 
 def _files(spark: SparkSession, data_dir: str) -> SplitFiles:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tacholab.operators.pricing.model import BASELINE, PREDICTION, PriceModel
 from tacholab.operators.pricing.preprocessing import Preprocessor, TrainingStatistics
 from tacholab.operators.pricing.search import QUICK_SPACES
 from tacholab.operators.pricing.split import N_FOLDS, Split, assign_sides, seeded_sample
-from tacholab.plans import scoring, training
-from tacholab.queries.listings import build_features
+from tacholab.plans import refresh, scoring, training
+from tacholab.queries.listings import build_features, store_merged
 from tacholab.runtime.scratch import scratch_path
 from tacholab.sources.tables import read_table, table_path
 
@@ -34,7 +36,9 @@ def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's features in long form."""
     split = _split(spark, data_dir)
-    return Preprocessor.fit(split.train).design_matrix(split.rows)
+    preprocessor = Preprocessor.fit(split.train)
+    cells = preprocessor.with_feature_names(preprocessor.design_matrix(split.rows, [ID]))
+    return cells.select(ID, "feature", "feature_no", "feature_value")
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +66,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.CrossValidation(_split(spark, data_dir)).report()
 
 
-def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trials of a quick random search in every tunable family."""
-    tuned = tuning.tune(_split(spark, data_dir, QUICK_FOLDS), QUICK_SEARCH)
-    return tuning.trial_table(spark, tuned, QUICK_FOLDS).drop("is_guided")
+def tune_model(
+    spark: SparkSession, data_dir: str, search: tuning.Search = QUICK_SEARCH, n_folds: int = QUICK_FOLDS
+) -> DataFrame:
+    """The trials of a random search, by default a quick one in every tunable family."""
+    tuned = tuning.tune(_split(spark, data_dir, n_folds), search)
+    return tuning.trial_table(spark, tuned, n_folds).drop("is_guided")
 
 
 def tune_model_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +80,45 @@ def tune_model_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.trial_table(spark, tuning.tune(_split(spark, data_dir), search), N_FOLDS)
 
 
-def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model comparison that the training job writes after a quick search."""
+def train_all_models(
+    spark: SparkSession, data_dir: str, search: tuning.Search = QUICK_SEARCH, n_folds: int = QUICK_FOLDS
+) -> DataFrame:
+    """The model comparison that the training job writes, by default after a quick search."""
+    data_path, output = table_path(data_dir, "listings"), scratch_path(spark, "training")
+    return training.train_models(spark, data_path, output, search, n_folds).read_table("comparison")
+
+
+def train_and_explain(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 7) -> DataFrame:
+    """The attribution spread that training writes for the better linear model on a chosen split, beside its facts."""
     data_path, output = table_path(data_dir, "listings"), scratch_path(spark, "training")
-    return training.train_models(spark, data_path, output, QUICK_SEARCH, QUICK_FOLDS).read_table("comparison")
+    search = tuning.Search(families=["elastic_net"], seed=seed)
+    run = training.train_models(spark, data_path, output, search, test_share=test_share)
+    winner = PriceModel.load(spark, output)
+    return run.read_table("attribution_spread").select(
+        "place",
+        ID,
+        F.lit(winner.test_share).cast("double").alias("test_share"),
+        F.lit(winner.seed).cast("long").alias("seed"),
+        F.lit(winner.family).alias("model_family"),
+        F.lit(json.dumps(winner.params) if winner.params else None).cast("string").alias("best_params"),
+        F.lit(run.read_json("metrics.json")["rmse"]).cast("double").alias("rmse"),
+        "feature",
+        "feature_value",
+        "attribution",
+        "scaled_value",
+    )
+
+
+def refresh_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved least-squares model against one refitted after the listing updates, and which of the two is kept."""
+    model_path = save_model(_split(spark, data_dir), BASELINE)
+    store_path = store_merged(*(read_table(spark, data_dir, table) for table in ("listings", "listing_updates")))
+    return refresh.refresh_model(spark, store_path, model_path, scratch_path(spark, "refresh")).read_table("comparison")
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model input, how far the vehicles to be priced differ from the training rows."""
+    return scoring.request_drift(*(read_table(spark, data_dir, table) for table in ("listings", "price_requests")))
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +177,7 @@ def forest_attribution_importance(spark: SparkSession, data_dir: str) -> DataFra
 
 def attribution_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributions of the twenty leading features, each beside how high the feature's value was."""
-    return attribution.attribution_spread(linear_attributions(spark, data_dir))
+    return attribution.attribution_spread(linear_attributions(spark, data_dir)).drop("feature_value")
 
 
 def save_model(split: Split, family: str) -> str:

@@ -9,10 +9,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tacholab.runtime.storage import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Job = TypeVar("Job", bound=Callable)
+
 _folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -60,6 +63,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+def frees_scratch(job: Job) -> Job:
+    """Run a job of `(spark, ...)` in a scope of its own. What it returns must not read an intermediate table."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: Any, **options: Any) -> Any:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Let Spark free each action's shuffle files as soon as it ends, for a chain of steps that store their results."""

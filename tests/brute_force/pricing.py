@@ -58,6 +58,8 @@ def model_results(data_dir: str) -> dict[str, list[dict]]:
     explained = model.explain(test)
     draws = test["listing_id"].map(lambda key: hashlib.md5(f"{key}:42".encode()).hexdigest()[:8])
     sample = test.assign(draw=draws).sort_values(["draw", "listing_id"]).head(500)
+    requests = _prepared(pd.read_parquet(table_path(data_dir, "price_requests")))
+    answers = model.predict(requests)
     frames = {
         "linear_baseline": scored,
         "elastic_net": test.assign(predicted_log_price=LinearModel(train, 0.01).predict(test)),
@@ -69,7 +71,8 @@ def model_results(data_dir: str) -> dict[str, list[dict]]:
             for category, rows in scored.groupby(name)
         ),
         "mispriced_listings": _verdicts(listings, model),
-        "predict_price": _answers(pd.read_parquet(table_path(data_dir, "price_requests")), model),
+        "predict_price": requests.assign(predicted_log_price=answers, predicted_price=np.exp(answers)),
+        "request_drift": pd.DataFrame(_drift(name, train[name], requests[name]) for name in INPUTS),
         "linear_attributions": explained,
         "attribution_importance": _importance(explained),
         "sampled_attribution_importance": _importance(model.explain(sample)).assign(n_sampled=len(sample)),
@@ -121,15 +124,27 @@ def _verdicts(listings: pd.DataFrame, model: LinearModel) -> pd.DataFrame:
     return listings.assign(model_price=model_price, price_ratio=ratio, verdict=verdict)
 
 
-def _answers(requests: pd.DataFrame, model: LinearModel) -> pd.DataFrame:
+def _prepared(requests: pd.DataFrame) -> pd.DataFrame:
     rows = requests.drop_duplicates("request_id").replace([np.inf, -np.inf], np.nan)
     age = np.maximum(2026 - rows["model_year"], 0)
-    rows = rows.assign(
+    return rows.assign(
         vehicle_age=age,
         mileage_per_year=rows["mileage"] / np.where(age == 0, 0.5, age),
         power_per_liter=(rows["horsepower"] / rows["engine_size"]).where(rows["engine_size"] != 0),
     )
-    return rows.assign(predicted_log_price=model.predict(rows), predicted_price=np.exp(model.predict(rows)))
+
+
+def _drift(name: str, train: pd.Series, requests: pd.Series) -> dict:
+    known, asked = train.dropna(), requests.dropna()
+    if name in NUMERIC_INPUTS:
+        kind, seen = "num", asked.between(known.min(), known.max())
+        distance = max(abs((known <= x).mean() - (asked <= x).mean()) for x in {*known, *asked})
+    else:
+        kind, seen = "cat" if name in CATEGORICAL_INPUTS else "bin", asked.isin(known)
+        distance = sum(abs((known == x).mean() - (asked == x).mean()) for x in {*known, *asked}) / 2
+    counts = {"n_train": len(known), "n_requests": len(asked), "n_unseen": (~seen).sum()}
+    gaps = {"train_missing": train.isna().sum(), "request_missing": requests.isna().sum()}
+    return {"input_name": name, "kind": kind, "distance": distance} | counts | gaps
 
 
 def _importance(explained: pd.DataFrame) -> pd.DataFrame:

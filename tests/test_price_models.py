@@ -2,14 +2,18 @@
 
 import json
 import math
-from itertools import combinations
+import time
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tacholab.operators.pricing import attribution, tuning
+from tacholab.operators.pricing import attribution, linear, preprocessing, tuning
+from tacholab.operators.pricing import trees as tree_fitting
 from tacholab.operators.pricing.evaluation import error_metrics
 from tacholab.operators.pricing.model import PREDICTION, PriceModel
 from tacholab.operators.pricing.preprocessing import Preprocessor
@@ -20,7 +24,7 @@ from tacholab.operators.schema import SchemaError
 from tacholab.queries.listings import build_features
 from tacholab.runtime.scratch import stored
 from tacholab.sources.tables import read_table
-from tests.brute_force.pricing import LinearModel
+from tests.brute_force.pricing import LinearModel, design
 from tests.compare import assert_same_rows
 
 SMALL_ENSEMBLES = {
@@ -89,7 +93,7 @@ def shapley_by_subsets(nodes: dict, row: np.ndarray) -> np.ndarray:
 def test_tree_attributions_are_exact_shapley_values(trees, split, tmp_path):
     explained = attribution.attributions(trees, split.test).toPandas()
     totals = explained.groupby("listing_id").agg({"attribution": "sum", "base_value": "max", PREDICTION: "max"})
-    assert len(explained) == split.test.count() * len(trees.preprocessor.features)
+    assert len(explained) == split.test.count() * trees.preprocessor.n_features
     assert explained.notna().all(axis=None)
     np.testing.assert_allclose(totals["base_value"] + totals["attribution"], totals[PREDICTION], rtol=0, atol=1e-9)
 
@@ -97,8 +101,9 @@ def test_tree_attributions_are_exact_shapley_values(trees, split, tmp_path):
     saved = pq.read_table(tmp_path / "trees" / "data").to_pylist()
     n_trees = trees.params["n_trees"]
     weights = [1 / n_trees] * n_trees if trees.family == "random_forest" else trees.regressor.ensemble.treeWeights
+    features = design(*[split.train.toPandas()] * 2).columns
     for listing_id in totals.index[:2]:
-        rows = explained[explained["listing_id"] == listing_id].set_index("feature").loc[trees.preprocessor.features]
+        rows = explained[explained["listing_id"] == listing_id].set_index("feature").loc[features]
         expected = 0
         for tree, weight in enumerate(weights):
             nodes = {node["nodeData"]["id"]: node["nodeData"] for node in saved if node["treeID"] == tree}
@@ -106,6 +111,77 @@ def test_tree_attributions_are_exact_shapley_values(trees, split, tmp_path):
         np.testing.assert_allclose(rows["attribution"], expected, rtol=0, atol=1e-10)
 
 
+def test_a_deep_forest_is_explained_in_several_passes(split, preprocessor, monkeypatch):
+    passes, by_depth = [], attribution._by_depth
+    monkeypatch.setattr(attribution, "_CONDITIONS_PER_PASS", 3000)
+    monkeypatch.setattr(attribution, "_by_depth", lambda leaves: passes.append(1) or by_depth(leaves))
+    model = PriceModel.fit(split.train, "random_forest", {"n_trees": 2, "max_depth": 20, "min_leaf": 1}, preprocessor)
+    explained = attribution.attributions(model, split.test)
+    totals = explained.groupBy("listing_id", "base_value", PREDICTION).sum("attribution")
+    assert max(abs(base + total - predicted) for _, base, predicted, total in totals.collect()) < 1e-9
+    assert len(passes) > 1
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(split, preprocessor, monkeypatch):
+    def predictions(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = PriceModel.fit(split.train, "random_forest", {"n_trees": 3}, preprocessor)
+        return model.predict(split.test).select("listing_id", PREDICTION).toArrow()
+
+    monkeypatch.setattr(tree_fitting, "_MIN_FOREST_ROWS_PER_TASK", 100)
+    assert_same_rows(predictions(2), predictions(4))
+
+
+def test_nested_searches_share_one_limit_on_concurrent_fits(split, preprocessor, monkeypatch):
+    fitted, changes = PriceModel.fit(split.train, "random_forest", {"n_trees": 1}, preprocessor).regressor.ensemble, []
+
+    def slow_fit(*_):
+        changes.append(1)
+        time.sleep(1)
+        changes.append(-1)
+        return fitted
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", slow_fit)
+    with tuning.CrossValidation(split) as validation:
+        validation.mean_errors("random_forest", [{}] * 5)
+    assert 1 < max(accumulate(changes)) <= tree_fitting.MAX_CONCURRENT_FITS < changes.count(1)
+
+
+@pytest.mark.parametrize("params", [{}, {"alpha": 0.01}], ids=["least squares", "elastic net"])
+def test_the_solvers_for_many_features_agree_with_dense_algebra(split, monkeypatch, params):
+    monkeypatch.setattr(linear, "_DENSE_FEATURES", 0)
+    monkeypatch.setattr(preprocessing, "_INLINE_VOCABULARY_BYTES", 0)
+    model = PriceModel.fit(split.train, "elastic_net" if params else "linear_regression")
+    expected = LinearModel(split.train.toPandas(), **params)
+    np.testing.assert_allclose(model.regressor.coefficients, expected.weights, rtol=0, atol=1e-8)
+
+
+def test_sums_too_many_to_collect_are_multiplied_by_spark(split, preprocessor, monkeypatch):
+    collected = linear.gather_moments(split.train, [preprocessor])[0][False]
+    monkeypatch.setattr(linear, "_COLLECTED_CELLS", 10)
+    distributed = linear.gather_moments(split.train, [preprocessor])[0][False]
+    vector = np.random.default_rng(1).normal(size=len(collected.means))
+    for figure in (lambda m: m.means, lambda m: m.variances, lambda m: m.times(vector)):
+        np.testing.assert_allclose(figure(distributed), figure(collected), rtol=0, atol=1e-10)
+
+
+def test_ten_thousand_categories_are_all_encoded_fitted_and_saved(spark, split, tmp_path):
+    copies = split.train.limit(40).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(499))))
+    rows = stored(copies.withColumn("listing_id", F.monotonically_increasing_id()), "rows")
+    shade = F.col("listing_id") % 10_000
+    rows = rows.withColumns({"color": shade.cast("string"), "log_price": 9 + shade % 7 / 10})
+    learned = Preprocessor.fit(rows)
+    cells = learned.with_feature_names(learned.design_matrix(rows, ["color"])).where("feature LIKE 'cat__color%'")
+    named_right = F.count_if(F.col("feature") == F.concat(F.lit("cat__color_"), "color"))
+    assert cells.agg(F.count_distinct("feature_no"), named_right).first() == (10_000, 20_000)
+
+    PriceModel.fit(rows, preprocessor=learned).save(spark, str(tmp_path))
+    assert error_metrics(PriceModel.load(spark, str(tmp_path)).predict(rows)).first().rmse < 1e-8
+    for family, params in (("elastic_net", {}), ("random_forest", {"n_trees": 2, "max_depth": 2})):
+        scored = PriceModel.fit(rows.where("listing_id % 10 = 0"), family, params, learned).predict(rows)
+        assert scored.where(F.col(PREDICTION).between(9, 9.6)).count() == 20_000
+
+
 def test_trees_without_splits_attribute_nothing(split, preprocessor):
     one_price = split.train.withColumn("log_price", F.lit(8.0))
     model = PriceModel.fit(one_price, "random_forest", {"n_trees": 2}, preprocessor)
@@ -149,8 +225,9 @@ def test_a_single_training_row_gives_empty_reports_rather_than_errors(split):
 
 
 def test_tuning_scores_each_trial_by_cross_validation_and_refits_the_best(spark, split, preprocessor):
-    forests = {**SPACES["random_forest"], "n_trees": OneOf([3]), "max_depth": OneOf([2, 3])}
-    search = tuning.Search(["random_forest", "elastic_net"], n_trials=2, spaces={**SPACES, "random_forest": forests})
+    small = {family: {**SPACES[family], "n_trees": OneOf([3]), "max_depth": OneOf([2, 3])} for family in SMALL_ENSEMBLES}
+    small["boosted_trees"]["feature_share"] = OneOf([1.0])
+    search = tuning.Search(n_trials=2, spaces=SPACES | small)
     tuned = tuning.tune(split, search, preprocessor)
     trials = tuning.trial_table(spark, tuned, split.n_folds).toPandas()
     for family, rows in trials.groupby("model_family"):
@@ -163,6 +240,11 @@ def test_tuning_scores_each_trial_by_cross_validation_and_refits_the_best(spark,
         errors = [held["log_price"] - LinearModel(fit, **params).predict(held) for fit, held in (folds, folds[::-1])]
         assert cv_rmse == pytest.approx(np.mean([np.sqrt(np.mean(error**2)) for error in errors]), rel=1e-9)
 
+    params, cv_rmse, _ = tuned["boosted_trees"].trials[0]
+    sides = [split.train.where(f"fold = {fold}") for fold in (0, 1)]
+    scored = (PriceModel.fit(fit, "boosted_trees", params).predict(held) for fit, held in (sides, sides[::-1]))
+    assert cv_rmse == pytest.approx(np.mean([error_metrics(rows).first().rmse for rows in scored]), rel=1e-9)
+
 
 def test_samplers_repeat_with_their_seed_and_never_repeat_a_setting():
     first, second = (Sampler(SPACES["boosted_trees"], seed=42) for _ in range(2))
