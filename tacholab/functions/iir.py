@@ -6,6 +6,8 @@ coefficients lose their digits. It runs on blocks of samples as matrix products,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 _BLOCK = 64
@@ -35,6 +37,7 @@ class ZeroPhaseFilter:
         delay = np.arange(_BLOCK) - np.arange(_BLOCK)[:, None]
         self._input_to_output = np.triu(impulse[delay])
         self._constant_gain = d
+        self._step, self._steady_state = step, np.linalg.solve(identity - step, inflow)
         self._reflected = reflected_samples(len(a))
 
     def __call__(self, signal: np.ndarray) -> np.ndarray:
@@ -43,18 +46,41 @@ class ZeroPhaseFilter:
         both_ways = self._from_steady_state(self._from_steady_state(extended)[::-1])[::-1]
         return both_ways[self._reflected : -self._reflected]
 
+    def resumed(
+        self, stretch: np.ndarray, entering: Sequence[np.ndarray | None], leaving_after: Sequence[int]
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Filter a stretch of a longer signal, given the states in which the forward and the backward pass enter it.
+
+        A state is None where the signal itself ends. Each pass also reports its state after `leaving_after` of the
+        stretch's samples, as a matrix whose last column is that state and whose others are its derivative by the
+        entering state.
+        """
+        head, tail = (self._reflected if state is None else 0 for state in entering)
+        signal, reports = np.pad(stretch, (head, tail), mode="reflect", reflect_type="odd"), []
+        for given, count in zip(entering, np.add(leaving_after, (head, tail))):
+            state = signal[0] * self._steady_state if given is None else given
+            carried = np.linalg.matrix_power(self._step, count)
+            _, added = self._one_pass(np.pad(signal[:count], (_BLOCK - count % _BLOCK, 0)), np.zeros_like(state))
+            reports.append(np.column_stack([carried * (given is not None), carried @ state + added]))
+            signal = self._one_pass(signal, state)[0][::-1]
+        return signal[head : len(signal) - tail], reports
+
     def _from_steady_state(self, signal: np.ndarray) -> np.ndarray:
         """One causal pass, as if the first value had always been there."""
+        output, _ = self._one_pass(signal - signal[0], np.zeros(len(self._step)))
+        return output + signal[0] * self._constant_gain
+
+    def _one_pass(self, signal: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The output from a given state on, and the state at the end of the last block."""
         blocks = np.zeros((-(-len(signal) // _BLOCK), _BLOCK))
-        blocks.ravel()[: len(signal)] = signal - signal[0]
+        blocks.ravel()[: len(signal)] = signal
         # Each block's own effect on the state, then a prefix scan that adds in the earlier blocks' by doubling.
-        states, carry, stride = blocks @ self._input_to_state, self._across_block, 1
+        states, carry, stride = np.vstack([state, blocks @ self._input_to_state]), self._across_block, 1
         while stride < len(states):
             states[stride:] += states[:-stride] @ carry
             carry, stride = carry @ carry, 2 * stride
-        output = blocks @ self._input_to_output
-        output[1:] += states[:-1] @ self._state_to_output
-        return output.ravel()[: len(signal)] + signal[0] * self._constant_gain
+        output = blocks @ self._input_to_output + states[:-1] @ self._state_to_output
+        return output.ravel()[: len(signal)], states[-1]
 
 
 def butterworth_band(low_hz: float, high_hz: float, order: int, fs_hz: float) -> ZeroPhaseFilter:

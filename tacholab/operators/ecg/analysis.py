@@ -33,11 +33,19 @@ def find_candidates(
     settings: EcgSettings = EcgSettings(),
     curves: Sequence[str] = (),
     detectors: Mapping[str, Detector] | None = None,
+    seconds: tuple[float, float] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Clean and search every usable series in one pass. Returns the stored tiles, with `curves`, and the candidates."""
+    """Clean and search every usable series in one pass. Returns the stored tiles, with `curves`, and the candidates.
+
+    With `seconds`, the curves are kept only as far as that time range needs them.
+    """
     steps = [*cleaning_steps(settings), *detection.proposal_steps(detectors or {"default": settings.detector})]
     context = beats.context_needed(settings) if curves else None
     tiles = process_tiles(signals, steps, [*curves, detection.PROPOSALS], context)
+    if seconds:
+        first, last = (F.col("fs_hz") * time_s for time_s in seconds)
+        needed = F.when(F.col("core_stop") >= first, F.least(last + 2, "core_stop") - F.col("start"))
+        tiles = tiles.withColumns({name: F.slice(name, 1, F.greatest(needed, F.lit(0)).cast("int")) for name in curves})
     return detection.store_proposals(tiles, signals.keys)
 
 
@@ -75,14 +83,18 @@ class Analysis:
 
     @classmethod
     def of(
-        cls, signals: Signals, settings: EcgSettings = EcgSettings(), curves: Sequence[str] = (FILTERED,)
+        cls,
+        signals: Signals,
+        settings: EcgSettings = EcgSettings(),
+        curves: Sequence[str] = (FILTERED,),
+        seconds: tuple[float, float] | None = None,
     ) -> Analysis:
         """Clean the signals and find their peaks now.
 
         `curves` says which samples to keep: none for rhythm alone, `filtered_mv` for anything about the beats' shape,
-        and `raw` as well for the annotated signal.
+        and `raw` as well for the annotated signal. With `seconds` they serve only the annotated signal of that range.
         """
-        tiles, candidates = find_candidates(signals, settings, curves)
+        tiles, candidates = find_candidates(signals, settings, curves, seconds=seconds)
         return cls(signals, settings, tiles, stored(detection.r_peaks(candidates, signals.keys), "peaks"))
 
     @property

@@ -26,7 +26,7 @@ from tacholab.runtime.scratch import stored_with_total
 PROPOSALS = "proposals"
 SETTING = "setting"
 
-_PROPOSALS_TYPE = """array<struct<
+PROPOSALS_TYPE = """array<struct<
     setting: string, min_distance: bigint, min_energy: double, n_undecided: bigint,
     sample_idx: array<bigint>, energy: array<double>, undecided: array<boolean>,
     r_sample: array<bigint>, r_mv: array<double>>>"""
@@ -52,7 +52,7 @@ def proposal_steps(detectors: Mapping[str, Detector]) -> list[TileStep]:
     def compute(tile: Tile) -> Tile:
         return {PROPOSALS: [{SETTING: name, **_propose(tile, detector)} for name, detector in detectors.items()]}
 
-    outputs = {PROPOSALS: DataType.fromDDL(_PROPOSALS_TYPE)}
+    outputs = {PROPOSALS: DataType.fromDDL(PROPOSALS_TYPE)}
     return [*_slope_steps(), TileStep(samples_in(seconds) + 1, outputs, lambda: compute)]
 
 

@@ -6,20 +6,23 @@ import math
 from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tacholab.functions import iir
 from tacholab.functions.stretch import ENDLESS
 from tacholab.operators.ecg.screening import Signals
 from tacholab.operators.ecg.settings import Band, EcgSettings, Notch
-from tacholab.operators.ecg.tiles import CURVE, TileStep, as_samples, process_tiles
+from tacholab.operators.ecg.tiles import CURVE, PASSES, Tile, TileStep, as_samples, process_tiles
 
 FILTERED = "filtered_mv"
 
 # After this many time constants a filter's memory has decayed below the precision of a double.
 _TIME_CONSTANTS = 53 * math.log(2)
 _CACHED_DESIGNS = 64
+_LONGEST_NOTCH_OVERLAP = 1 << 18
 
 
 def band_pass(band: Band, source: str = "raw", target: str = FILTERED) -> TileStep:
@@ -33,13 +36,28 @@ def band_pass(band: Band, source: str = "raw", target: str = FILTERED) -> TileSt
 
 
 def mains_notch(notch: Notch, source: str = "raw", target: str = FILTERED) -> TileStep:
-    """The step that takes the tile's mains frequency out of a curve."""
+    """The step that takes the tile's mains frequency out of a curve.
+
+    Close to the Nyquist frequency, or at a very high quality, the notch rings for hours; its state is then relayed.
+    """
 
     def prepare():
         design = lru_cache(_CACHED_DESIGNS)(iir.notch)
-        return lambda tile: {target: design(tile["mains_hz"], notch.quality, tile["fs_hz"])(tile[source])}
 
-    return TileStep(_memory(_notch_decay(notch)), {target: CURVE}, prepare)
+        def compute(tile: Tile) -> Tile:
+            zero_phase = design(tile["mains_hz"], notch.quality, tile["fs_hz"])
+            if tile.get("halo") is None:
+                return {target: zero_phase(tile[source])}
+            filtered, reports = _resumed(zero_phase, tile, tile[source])
+            return {target: filtered} | {f"{name}_report": report.tobytes() for name, report in zip(PASSES, reports)}
+
+        return compute
+
+    memory = _memory(_notch_decay(notch))
+    is_relayed = F.least(memory, "n_samples") > _LONGEST_NOTCH_OVERLAP
+    outputs = {target: CURVE} | {f"{name}_report": BinaryType() for name in PASSES}
+    reach = F.when(is_relayed, iir.reflected_samples(2) + 1).otherwise(memory)
+    return TileStep(reach, outputs, prepare, is_relayed, _LONGEST_NOTCH_OVERLAP)
 
 
 def cleaning_steps(settings: EcgSettings) -> list[TileStep]:
@@ -52,6 +70,20 @@ def filtered_samples(signals: Signals, steps: Sequence[TileStep]) -> DataFrame:
     return as_samples(process_tiles(signals, steps, [FILTERED]), signals.keys, [FILTERED])
 
 
+def _resumed(zero_phase: iir.ZeroPhaseFilter, tile: Tile, curve: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Filter a tile's core and halo. Each pass reports from where the halo of its next tile begins."""
+    core_start, core_stop, halo, origin = (tile[name] for name in ("core_start", "core_stop", "halo", "raw_start"))
+    marks = [core_start - halo, core_stop + halo, core_stop - halo, core_start + halo]
+    start, stop, next_start, previous_stop = np.clip(marks, 0, tile["n_samples"])
+    entering = [
+        None if is_end else np.frombuffer(tile[f"{name}_state"]) if f"{name}_state" in tile else np.zeros(2)
+        for name, is_end in zip(PASSES, (start == 0, stop == tile["n_samples"]))
+    ]
+    stretch = curve[start - origin : stop - origin]
+    filtered, reports = zero_phase.resumed(stretch, entering, (next_start - start, stop - previous_stop))
+    return np.pad(filtered, (start - origin, origin + len(curve) - stop), mode="edge"), reports
+
+
 def _memory(decay_per_sample: Column) -> Column:
     return F.ceil(_TIME_CONSTANTS / F.greatest(decay_per_sample, F.lit(_TIME_CONSTANTS / ENDLESS)))
 

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacholab.functions.cells import constant_array
 from tacholab.functions.iir import NYQUIST_MARGIN, reflected_samples
 from tacholab.functions.numeric import is_finite
 from tacholab.operators.ecg.settings import QRS_BAND, Band, EcgSettings
 from tacholab.operators.schema import require_columns
-from tacholab.runtime.scratch import stored_with_total
+from tacholab.runtime.scratch import stored_and_measured
 
 OK = "ok"
+NO_LEAD = "no_lead"
 LEAD = "lead_name"
 # The unit in which series are laid out over tasks and joined.
 BLOCK_SAMPLES = 2048
+SAMPLE_COUNTS = "n_samples bigint, n_missing bigint, first_idx bigint, last_idx bigint, lowest double, highest double"
+
+_EXTREMES = {
+    "first_idx": (F.min, "sample_idx"),
+    "last_idx": (F.max, "sample_idx"),
+    "lowest": (F.min, "mv"),
+    "highest": (F.max, "mv"),
+}
 
 
 def has_rate() -> Column:
@@ -33,13 +44,16 @@ def screen_series(
     once. `status` is the first that applies of 'no_rate', 'low_rate', 'gaps', 'missing_values', 'too_short', 'flat'
     and 'ok'.
     """
-    require_columns(samples, (record_key, LEAD, "sample_idx", "mv"), "samples")
+    return judge_counts(sample_counts(samples, record_key), recordings, record_key, settings)
+
+
+def judge_counts(counts: DataFrame, recordings: DataFrame, record_key: str, settings: EcgSettings) -> DataFrame:
+    """`screen_series` from `sample_counts`. A series whose counts are null has the status 'no_lead'."""
     require_columns(recordings, (record_key, "fs_hz"), "recordings")
     listed_mains = F.col("mains_hz") if "mains_hz" in recordings.columns else F.lit(None).cast("double")
     rates = recordings.select(record_key, "fs_hz", listed_mains.alias("mains_hz"))
     return (
-        _sample_counts(samples, record_key)
-        .join(rates, record_key, "left")
+        counts.join(rates, record_key, "left")
         .withColumn("mains_hz", F.coalesce("mains_hz", F.lit(float(settings.notch.default_mains_hz))))
         .select(record_key, LEAD, "fs_hz", "mains_hz", "n_samples", "n_missing", _status(settings.band).alias("status"))
     )
@@ -47,12 +61,13 @@ def screen_series(
 
 @dataclass(frozen=True)
 class Signals:
-    """A table of samples together with the stored verdicts on its series."""
+    """A table of samples together with the stored verdicts on its series, and the size of the usable ones."""
 
     samples: DataFrame
     series: DataFrame
     keys: tuple[str, str]
     n_usable_blocks: int
+    longest: int
 
     @classmethod
     def screened(
@@ -61,11 +76,29 @@ class Signals:
         recordings: DataFrame,
         record_key: str = "record_id",
         settings: EcgSettings = EcgSettings(),
+        leads: Sequence[str] | None = None,
+        expected: DataFrame | None = None,
     ) -> Signals:
-        series = screen_series(samples, recordings, record_key, settings)
-        usable_blocks = F.when(F.col("status") == OK, F.ceil(F.col("n_samples") / BLOCK_SAMPLES))
-        series, n_usable_blocks = stored_with_total(series, "series", usable_blocks)
-        return cls(samples, series, (record_key, LEAD), n_usable_blocks)
+        """Screen all series, or just the chosen `leads`.
+
+        Every chosen lead gets a verdict for each recording that occurs in `expected`, by default in the samples.
+        """
+        if leads is None:
+            return cls.of(samples, screen_series(samples, recordings, record_key, settings), record_key)
+        chosen = samples.where(F.col(LEAD).isin(*leads))
+        counts = sample_counts(chosen, record_key)
+        wanted = (expected or samples).select(record_key).distinct()
+        wanted = wanted.withColumn(LEAD, F.explode(constant_array(dict.fromkeys(leads), "string")))
+        counts = wanted.join(counts, [record_key, LEAD], "left")
+        return cls.of(chosen, judge_counts(counts, recordings, record_key, settings), record_key)
+
+    @classmethod
+    def of(cls, samples: DataFrame, series: DataFrame, record_key: str) -> Signals:
+        """From verdicts that are already made."""
+        length = F.when(F.col("status") == OK, F.col("n_samples"))
+        sizes = {"n_blocks": F.sum(F.ceil(length / BLOCK_SAMPLES)), "longest": F.max(length)}
+        series, sizes = stored_and_measured(series, "series", **sizes)
+        return cls(samples, series, (record_key, LEAD), sizes["n_blocks"] or 0, sizes["longest"] or 0)
 
     @property
     def usable(self) -> DataFrame:
@@ -73,24 +106,23 @@ class Signals:
         return self.series.where(F.col("status") == OK)
 
 
-def _sample_counts(samples: DataFrame, record_key: str) -> DataFrame:
-    """Count distinct positions as bits of 64-position words, which shrinks the shuffle to a 64th."""
+def sample_counts(samples: DataFrame, record_key: str) -> DataFrame:
+    """Each series' `SAMPLE_COUNTS`. Positions are counted as bits of 64-bit words, which shrinks the shuffle to a 64th."""
+    require_columns(samples, (record_key, LEAD, "sample_idx", "mv"), "samples")
     bit = F.expr("shiftleft(1L, int(sample_idx & 63))")
-    extremes = {
-        "first_idx": (F.min, "sample_idx"),
-        "last_idx": (F.max, "sample_idx"),
-        "lowest": (F.min, "mv"),
-        "highest": (F.max, "mv"),
-    }
     words = samples.groupBy(record_key, LEAD, F.shiftright("sample_idx", 6)).agg(
-        F.bit_or(bit).alias("present"),
-        F.bit_or(F.when(is_finite(F.col("mv")), 0).otherwise(bit)).alias("missing"),
-        *(extreme(source).alias(name) for name, (extreme, source) in extremes.items()),
+        F.bit_count(F.bit_or(bit)).alias("n_samples"),
+        F.bit_count(F.bit_or(F.when(is_finite(F.col("mv")), 0).otherwise(bit))).alias("n_missing"),
+        *(extreme(source).alias(name) for name, (extreme, source) in _EXTREMES.items()),
     )
-    return words.groupBy(record_key, LEAD).agg(
-        F.sum(F.bit_count("present")).alias("n_samples"),
-        F.sum(F.bit_count("missing")).alias("n_missing"),
-        *(extreme(name).alias(name) for name, (extreme, _) in extremes.items()),
+    return add_up_counts(words, record_key)
+
+
+def add_up_counts(parts: DataFrame, record_key: str) -> DataFrame:
+    """The counts of whole series from those of parts that have no position in common."""
+    return parts.groupBy(record_key, LEAD).agg(
+        *(F.sum(name).alias(name) for name in ("n_samples", "n_missing")),
+        *(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()),
     )
 
 
@@ -101,7 +133,8 @@ def _status(band: Band) -> Column:
     # A gentler band-pass could take shorter series, but they stay excluded so that collections remain comparable.
     longest_unusable = reflected_samples(2 * max(band.order, Band().order))
     return (
-        F.when(~has_rate(), "no_rate")
+        F.when(n_samples.isNull(), NO_LEAD)
+        .when(~has_rate(), "no_rate")
         .when(~(bands_fit & notch_fits), "low_rate")
         .when((F.col("first_idx") != 0) | (F.col("last_idx") != n_samples - 1), "gaps")
         .when(F.col("n_missing") > 0, "missing_values")

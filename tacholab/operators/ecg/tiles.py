@@ -6,16 +6,20 @@ samples it is responsible for, its *core*, plus that distance on either side. It
 those of the whole series, while the size of a task depends on the sampling rate and the settings alone. With the
 default settings a core is about six minutes long, and a shorter series is a single tile without overlap.
 
+A filter that remembers too long for any overlap has its state *relayed* from tile to tile instead.
+
 A row of a tile table has the series key, `fs_hz`, `mains_hz`, `n_samples`, `tile_size`, `tile_no`, `core_start`,
 `core_stop`, and `start`, the position at which its sample arrays begin.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 from tacholab.functions.numeric import whole_quotient
 from tacholab.operators.ecg.screening import BLOCK_SAMPLES, Signals
 from tacholab.operators.ecg.strips import STRIP_SAMPLES, pack_strips
+from tacholab.runtime.scratch import stored
 
 CORE_TO_OVERLAP_SETTING = "spark.tacholab.tileCoreToOverlap"
 DEFAULT_CORE_TO_OVERLAP = 8
@@ -34,6 +39,7 @@ CURVE = ArrayType(DoubleType())
 _BROADCAST_LAYOUT_BLOCKS = 200_000
 
 Tile = dict[str, Any]
+PASSES = ("forward", "backward")
 
 
 @dataclass(frozen=True)
@@ -42,22 +48,74 @@ class TileStep:
 
     `reach` is how many samples away an input can still affect an output. `prepare` is called once per task and returns
     the computation, which reads the tile's columns and the outputs of earlier steps and gives its own `outputs`.
+
+    `is_relayed` marks series of more than `relayed_above` samples on which the step needs more than its reach. Their
+    tiles also have `halo`, how far beyond the core the step's input is right, and per pass a `forward_state` or
+    `backward_state`. The computation then adds a `forward_report` and a `backward_report`: the state to hand to the
+    next tile of that pass, in the form of `ZeroPhaseFilter.resumed`.
     """
 
     reach: Column
     outputs: Mapping[str, DataType]
     prepare: Callable[[], Callable[[Tile], Tile]]
+    is_relayed: Column | None = None
+    relayed_above: float = math.inf
 
 
 def process_tiles(
-    signals: Signals, steps: Sequence[TileStep], keep: Sequence[str], context: Column | None = None
+    signals: Signals,
+    steps: Sequence[TileStep],
+    keep: Sequence[str],
+    context: Column | None = None,
+    layout: DataFrame | None = None,
 ) -> DataFrame:
     """Tile the usable series and run the steps, starting from the curve `raw`, in a single crossing to Python.
 
-    The result has the outputs named in `keep`. Curves cover the core and `context` samples on either side.
+    The result has the outputs named in `keep`. Curves cover the core and `context` samples on either side. `layout`
+    picks some rows of `tile_layout`, but of a relayed series all or none.
     """
     context = F.lit(0) if context is None else context
-    tiles = _raw_tiles(signals, sum((step.reach for step in steps), context)).withColumns(
+    layout = layout or tile_layout(signals, steps, context)
+    tiles = _raw_tiles(signals, layout)
+    for place, step in enumerate(steps):
+        if signals.longest > step.relayed_above and not signals.usable.where(step.is_relayed).isEmpty():
+            halo = sum((later.reach for later in steps[place:]), context)
+            states = _relayed_states(signals, layout.where(step.is_relayed), steps[: place + 1], halo)
+            tiles = tiles.join(states, [*signals.keys, "tile_no"], "left")
+    return _computed(tiles, steps, keep, context).drop("halo", *(f"{name}_state" for name in PASSES))
+
+
+def _relayed_states(signals: Signals, layout: DataFrame, steps: Sequence[TileStep], halo: Column) -> DataFrame:
+    """Each tile's `halo` and the true states in which the last step's two passes enter it.
+
+    The step is linear. So for each pass, all tiles first run from a state of zeros, side by side, and their reports are
+    then chained, one small row per tile.
+    """
+    key = [*signals.keys, "tile_no"]
+    tiles = stored(_raw_tiles(signals, layout), "relayed-tiles")
+    states = layout.select(*key, halo.alias("halo"))
+    for name in PASSES:
+        reports = _computed(tiles.join(states, key), steps, [f"{name}_report"], F.lit(0))
+        reports = reports.select(*states.columns, F.col(f"{name}_report").alias("report"))
+        schema = reports.withColumnRenamed("report", f"{name}_state").schema
+        states = stored(reports.groupBy(*signals.keys).applyInArrow(_chain_reports(name), schema), "relayed-states")
+    return states
+
+
+def _chain_reports(pass_name: str) -> Callable[[pa.Table], pa.Table]:
+    def chain(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("tile_no", "ascending" if pass_name == "forward" else "descending")])
+        reports = np.array([np.frombuffer(report) for report in rows["report"].to_pylist()])
+        states = [np.zeros(math.isqrt(reports.shape[1]))]
+        for report in reports[:-1]:
+            states.append(report.reshape(len(states[0]), -1) @ np.append(states[-1], 1.0))
+        return rows.drop_columns("report").append_column(f"{pass_name}_state", pa.array(map(np.ndarray.tobytes, states)))
+
+    return chain
+
+
+def _computed(tiles: DataFrame, steps: Sequence[TileStep], keep: Sequence[str], context: Column) -> DataFrame:
+    tiles = tiles.withColumns(
         {
             "start": F.greatest(F.col("core_start") - context, F.lit(0)),
             "stop": F.least(F.col("core_stop") + context, "n_samples"),
@@ -111,11 +169,10 @@ def as_samples(stretches: DataFrame, carried: Sequence[str], curves: Sequence[st
     )
 
 
-def _raw_tiles(signals: Signals, overlap: Column) -> DataFrame:
+def _raw_tiles(signals: Signals, layout: DataFrame) -> DataFrame:
     """One row per tile with its samples as `raw`, from position `raw_start` and padded with nulls to a whole strip."""
-    layout = _layout(signals, overlap)
     # Joining by block rather than by series spreads a long recording over the whole cluster.
-    each_block = _each_block(F.col("raw_start"), F.col("raw_stop"))
+    each_block = each_raw_block()
     if signals.n_usable_blocks <= _BROADCAST_LAYOUT_BLOCKS:
         needed_blocks = F.broadcast(layout.withColumn("block_no", each_block))
     else:
@@ -130,8 +187,9 @@ def _raw_tiles(signals: Signals, overlap: Column) -> DataFrame:
     )
 
 
-def _layout(signals: Signals, overlap: Column) -> DataFrame:
+def tile_layout(signals: Signals, steps: Sequence[TileStep], context: Column | int = 0) -> DataFrame:
     """Where each tile of each usable series begins and ends, always on the boundary of a block."""
+    overlap = sum((step.reach for step in steps), F.lit(context))
     ratio = int(signals.series.sparkSession.conf.get(CORE_TO_OVERLAP_SETTING, str(DEFAULT_CORE_TO_OVERLAP)))
     n_samples, size, margin = F.col("n_samples"), F.col("tile_size"), F.col("margin")
     core_start = F.col("tile_no") * size
@@ -154,5 +212,10 @@ def _layout(signals: Signals, overlap: Column) -> DataFrame:
     )
 
 
+def each_raw_block() -> Column:
+    """A copy of a row of `tile_layout` for each block that the tile reads."""
+    return _each_block(F.col("raw_start"), F.col("raw_stop"))
+
+
 def _each_block(start: Column, stop: Column) -> Column:
     return F.explode(F.sequence(whole_quotient(start, BLOCK_SAMPLES), whole_quotient(stop - 1, BLOCK_SAMPLES)))

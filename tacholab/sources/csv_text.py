@@ -56,9 +56,11 @@ class SplitFiles(NamedTuple):
 
 
 def split_files(files: DataFrame) -> SplitFiles:
-    """Split files into records. The files of a stream cannot be measured beforehand, and are all taken whole."""
+    """Split files into records, at rest or in a stream."""
+    if files.isStreaming:
+        return SplitFiles(_dealt_out(_with_records(files)))
     is_large = F.octet_length("file_content") > _LARGE_FILE_BYTES
-    if files.isStreaming or files.where(is_large).isEmpty():
+    if files.where(is_large).isEmpty():
         return SplitFiles(_as_single_pieces(files))
     return SplitFiles(_as_single_pieces(files.where(~is_large)), *_cut_into_pieces(files.where(is_large)))
 
@@ -83,6 +85,18 @@ def _as_single_pieces(files: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """For streams, which cannot join pieces up again: one task delimits a file's records, and many parse them."""
+    before, n_records = F.col("records_before"), F.size("records").cast("long")
+    firsts = F.sequence(F.lit(0), F.greatest(n_records - 1, F.lit(0)), F.lit(_RECORDS_PER_PIECE))
+    pieces = files.select("*", n_records.alias("n_records"), F.posexplode(firsts).alias("piece_no", "records_before"))
+    own = {
+        "previous_record": F.get("records", (before - 1).cast("int")),
+        "records": F.slice("records", (before + 1).cast("int"), F.lit(_RECORDS_PER_PIECE)),
+    }
+    return pieces.withColumns(own).repartition(*PIECE_KEY)
+
+
 def _cut_into_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Make each piece a small file of its own by repeating the header, and then settle what concerns the whole file."""
     text, piece_no = F.col("file_content"), F.col("piece_no")

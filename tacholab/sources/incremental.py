@@ -7,10 +7,12 @@ delivered again is recognised by its id. Small runs are folded together now and
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,7 @@ from tacholab.runtime.storage import Location
 from tacholab.sources.outputs import Run, all_runs, current_run, start_run
 
 _MAX_SEGMENTS = 16
+_MAX_RANGES = 64
 _ROWS = "rows"
 
 
@@ -41,13 +44,25 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._current(lambda rows: rows)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of `wanted`, whose columns are the first of the key's."""
-        leading = self._key[0]
+    def lookup(self, wanted: DataFrame, onwards: str | None = None) -> DataFrame:
+        """The rows that match a row of `wanted`, whose columns are the first of the key's.
+
+        The last of them may be named as `onwards`, to match every value from the wanted one on. The scan is given the
+        range of keys wanted under each leading key, or under all together if there are many, and skips the rest.
+        """
+        exact = [name for name in wanted.columns if name != onwards]
         # Stored, the keys have a known size: few are broadcast, and with many a skewed partition can be split.
-        keys, bounds = stored_and_measured(wanted.distinct(), "keys", low=F.min(leading), high=F.max(leading))
-        in_range = F.col(leading).between(bounds["low"], bounds["high"])
-        return self._current(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
+        keys, overall = stored_and_measured(wanted.distinct(), "keys", **_bounds(wanted.columns))
+        each = (bound.alias(name) for name, bound in _bounds(wanted.columns).items())
+        ranges = keys.groupBy(self._key[0]).agg(*each).take(_MAX_RANGES + 1)
+        in_range = F.lit(False)
+        for bounds in ranges if len(ranges) <= _MAX_RANGES else [overall]:
+            limits = [F.col(name) >= bounds[f"low_{name}"] for name in wanted.columns]
+            in_range |= reduce(operator.and_, [*limits, *(F.col(name) <= bounds[f"high_{name}"] for name in exact)])
+
+        keys = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+        matches = [f"{name} {'=' if name in exact else '>='} wanted_{name}" for name in wanted.columns]
+        return self._current(lambda rows: rows.where(in_range).join(keys, F.expr(" AND ".join(matches)), "left_semi"))
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows in one atomic step, unless they belong to a streaming batch that the table already has."""
@@ -89,9 +104,10 @@ class KeyedTable(AppendTable):
     """A table with one row per `key`. Committing a row replaces the stored row with its key."""
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the only rows of the `groups`, which are given as for `lookup`."""
-        gone = self.lookup(groups).select(*self._key).join(rows.select(*self._key), self._key, "left_anti")
-        upserts = rows.select(*self._columns, F.lit(False).alias("is_removal"))
+        """Make `rows` the only rows of the `groups`, which are given as for `lookup`. Only the changes are written."""
+        present = self.lookup(groups)
+        gone = present.select(*self._key).join(rows.select(*self._key), self._key, "left_anti")
+        upserts = rows.select(*self._columns).subtract(present).withColumn("is_removal", F.lit(False))
         self._commit(union_all([upserts, gone.withColumn("is_removal", F.lit(True))]), batch_id)
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -116,3 +132,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
         return []
     needed = {segment["run"] for segment in current.facts()["segments"]}
     return [run.folder.path for run in all_runs(spark, path) if run.name < current.name and run.name not in needed]
+
+
+def _bounds(columns: Sequence[str]) -> dict[str, Column]:
+    return {f"{end}_{name}": extreme(name) for name in columns for end, extreme in (("low", F.min), ("high", F.max))}

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tacholab.functions.numeric import whole_quotient
 from tacholab.functions.stretch import milliseconds
 from tacholab.operators import ordered
-from tacholab.operators.ecg.analysis import Analysis, find_peaks
+from tacholab.operators.ecg import detection, screening
+from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.features import COUNTS, FEATURES
+from tacholab.operators.ecg.filtering import cleaning_steps
 from tacholab.operators.ecg.rhythm import MS_PER_MINUTE, is_valid, monitored_recordings, period_no
-from tacholab.operators.ecg.screening import LEAD, Signals
+from tacholab.operators.ecg.screening import BLOCK_SAMPLES, LEAD, OK, Signals
 from tacholab.operators.ecg.settings import EcgSettings, Rhythm
+from tacholab.operators.ecg.tiles import each_raw_block, process_tiles, tile_layout
 from tacholab.operators.reshape import union_all
 from tacholab.plans.ecg_uploads import wfdb_signals
 from tacholab.runtime.concurrency import together
@@ -28,33 +33,78 @@ _SERIES = ["record_id", LEAD]
 _MINUTE = ["record_id", "minute_no"]
 # A recording's minutes are linked up in parts of 2**16, about six weeks.
 _MINUTE_PART_BITS = 16
+# Minute numbers that come before and after all real ones.
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
 
 class BeatDetection(StreamJob):
     """Reassembles waveforms from samples that arrive in any order, and keeps each series' peaks current.
 
-    The backward filter and the series-wide threshold let any new sample move any peak, so a batch has the series it
-    touches searched again in full. All other series are left alone.
+    A batch filters only the tiles that its samples reach. Since a new maximum can raise the series-wide threshold, the
+    stored proposals of a touched series, a few per beat, are then judged again, and the peaks that differ are written.
+    While a series has a gap its peaks stay stored, but are no part of the result.
     """
 
     def __init__(self, spark: SparkSession, store: str, recordings: DataFrame, settings: EcgSettings = EcgSettings()):
         super().__init__(spark, store)
         self._recordings, self._settings = recordings, settings
-        self._samples = AppendTable(spark, self.path("samples"), SCHEMAS["ecg_samples"], _SERIES)
-        schema = "record_id bigint, lead_name string, beat_index bigint, r_sample bigint, r_mv double"
-        self._peaks = KeyedTable(spark, self.path("peaks"), schema, [*_SERIES, "beat_index"])
+
+        def table(kind: type[AppendTable], name: str, columns: str, *key: str) -> AppendTable:
+            return kind(spark, self.path(name), f"record_id bigint, lead_name string, {columns}", [*_SERIES, *key])
+
+        self._samples = table(AppendTable, "samples", "block_no bigint, sample_idx bigint, mv double", "block_no")
+        # `searched` is the length that the series had when it was last usable.
+        self._series = table(KeyedTable, "series", f"{screening.SAMPLE_COUNTS}, status string, searched bigint")
+        proposals = f"tile_no bigint, tile_size bigint, fs_hz double, proposals {detection.PROPOSALS_TYPE}"
+        self._tiles = table(KeyedTable, "tiles", proposals, "tile_no")
+        self._peaks = table(KeyedTable, "peaks", "beat_index bigint, r_sample bigint, r_mv double", "beat_index")
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"peaks": self.once_per_batch(source, self._peaks, self._apply)}
+        return {"peaks": self.once_per_batch(source, self._samples, self._apply)}
 
     def result(self) -> DataFrame:
-        return self._peaks.read()
+        return self._peaks.read().join(self._series.read().where(F.col("status") == OK), _SERIES, "left_semi")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._samples.commit(batch, batch_id)
-        touched = stored(batch.select(*_SERIES).distinct(), "touched")
-        signals = Signals.screened(self._samples.lookup(touched), self._recordings, settings=self._settings)
-        self._peaks.replace_groups(touched, stored(find_peaks(signals, self._settings), "peaks"), batch_id)
+        """Each table is committed before those that its change is worked out from, so a batch can always be redone."""
+        batch = batch.withColumn("block_no", whole_quotient(F.col("sample_idx"), BLOCK_SAMPLES))
+        block = [*_SERIES, "block_no"]
+        known = self._samples.lookup(batch.select(*block))
+        known = known.groupBy(*block).agg(F.collect_set("sample_idx").alias("known"))
+        arrived = batch.groupBy(*block).agg(F.collect_list(F.struct("sample_idx", "mv")).alias("arrived"))
+        unknown = F.filter("arrived", lambda sample: ~F.array_contains("known", sample["sample_idx"]))
+        blocks = arrived.join(known.hint("merge"), block, "left")
+        fresh = stored(blocks.select(*block, F.inline(F.nvl2("known", unknown, "arrived"))), "fresh")
+        if not self._series.has_batch(batch_id):
+            self._advance(fresh, batch_id)
+        self._samples.commit(fresh, batch_id)
+
+    def _advance(self, fresh: DataFrame, batch_id: int) -> None:
+        before = self._series.lookup(fresh.select(*_SERIES))
+        counts = screening.add_up_counts(union_all([before, screening.sample_counts(fresh, "record_id")]), "record_id")
+        counts = stored(counts.join(before.select(*_SERIES, "searched"), _SERIES, "left"), "counts")
+        verdicts = screening.judge_counts(counts, self._recordings, "record_id", self._settings)
+        signals = Signals.of(fresh, verdicts, "record_id")
+        if signals.n_usable_blocks:
+            self._search(signals, counts.select(*_SERIES, "searched"), batch_id)
+        searched = F.when(F.col("status") == OK, F.col("n_samples")).otherwise(F.col("searched"))
+        judged = counts.join(signals.series.select(*_SERIES, "status"), _SERIES)
+        self._series.commit(judged.withColumn("searched", searched), batch_id)
+
+    def _search(self, signals: Signals, progress: DataFrame, batch_id: int) -> None:
+        """A usable series has no gaps, so all that is new to it lies beyond the length it was last searched at."""
+        steps = [*cleaning_steps(self._settings), *detection.proposal_steps({"default": self._settings.detector})]
+        is_reached = F.col("raw_stop") >= F.zeroifnull("searched")
+        for step in (step for step in steps if step.is_relayed is not None):
+            is_reached |= step.is_relayed
+        layout = stored(tile_layout(signals, steps).join(progress, _SERIES).where(is_reached).drop("searched"), "layout")
+        earlier = self._samples.lookup(layout.select(*_SERIES, each_raw_block().alias("block_no")))
+        signals = replace(signals, samples=signals.samples.unionByName(earlier))
+        self._tiles.commit(process_tiles(signals, steps, [detection.PROPOSALS], layout=layout), batch_id)
+
+        touched = signals.usable.select(*_SERIES)
+        _, candidates = detection.store_proposals(self._tiles.lookup(touched), _SERIES)
+        self._peaks.replace_groups(touched, stored(detection.r_peaks(candidates, _SERIES), "peaks"), batch_id)
 
 
 class WfdbIntake(StreamJob):
@@ -97,7 +147,8 @@ class MinuteHeartRate(StreamJob):
     """Keeps a heart rate per monitor and minute as beat marks arrive, late and repeated.
 
     The stream's state is each minute's set of marks. The stored table also keeps a minute's first and last mark, so
-    that the interval reaching into it from an earlier minute is corrected when that one changes.
+    that the interval reaching into it from an earlier minute is corrected when that one changes. A closing row per
+    recording holds its latest mark, so a batch reads back no further than its own earliest minute.
     """
 
     def __init__(self, spark: SparkSession, store: str, recordings: DataFrame, rhythm: Rhythm = Rhythm()):
@@ -135,13 +186,24 @@ class MinuteHeartRate(StreamJob):
         return minutes.select(*_MINUTE, "n_intervals", "rejected_beats", "heart_rate_bpm")
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        others = self._minutes.lookup(changed.select("record_id")).join(changed.select(*_MINUTE), _MINUTE, "left_anti")
-        minutes = union_all([others.withColumnRenamed("previous_mark", "stored_mark"), changed])
+        earliest = changed.groupBy("record_id").agg(F.min("minute_no").alias("minute_no"))
+        later = self._minutes.lookup(earliest, onwards="minute_no")
+        others = later.join(changed.select(*_MINUTE), _MINUTE, "left_anti").where(F.col("minute_no") != _AFTER_ALL)
+        opening = later.groupBy("record_id").agg(F.min_by("previous_mark", "minute_no").alias("last_mark")).dropna()
+        minutes = union_all(
+            [
+                opening.withColumn("minute_no", F.lit(_BEFORE_ALL)),
+                others.withColumnRenamed("previous_mark", "stored_mark"),
+                changed,
+                earliest.withColumns({"minute_no": F.lit(_AFTER_ALL), "last_mark": F.lit(_AFTER_ALL)}),
+            ]
+        )
         linked = ordered.OrderedGroups(["record_id"], ["minute_no"], ordered.PART).look(
             minutes.withColumn(ordered.PART, F.shiftright("minute_no", _MINUTE_PART_BITS)),
             previous_mark=ordered.previous(F.col("last_mark")),
         )
         outdated = F.col("n_intervals").isNull() | ~F.col("previous_mark").eqNullSafe(F.col("stored_mark"))
+        outdated &= F.col("minute_no") != _BEFORE_ALL
         self._minutes.commit(linked.where(outdated).withColumns(self._figures()), batch_id)
 
     def _figures(self) -> dict[str, Column]:

@@ -12,7 +12,9 @@ from tacholab.operators.listings.columns import CELLS
 from tacholab.operators.pricing.split import Split
 from tacholab.queries.listings import build_features
 from tacholab.queries.pricing import save_model
-from tacholab.sources.outputs import Run
+from tacholab.queries.waveforms import detect_qrs
+from tacholab.sources.incremental import AppendTable
+from tacholab.sources.outputs import Run, current_run
 from tacholab.sources.tables import read_table, stream_table, table_path
 from tacholab.streaming.ecg import BeatDetection, MinuteHeartRate, WfdbIntake
 from tacholab.streaming.listings import DailyPrices, ListingFileIntake, PriceAnswers, StockByMake
@@ -61,7 +63,7 @@ def test_daily_prices_count_late_rows_on_their_own_utc_day(spark, odd_dir, feed)
     assert_same_rows(job.result(), sql_result("daily_prices", odd_dir))
 
 
-def test_listing_files_add_each_distinct_record_once(spark, odd_dir, feed):
+def test_listing_files_add_each_distinct_record_once(spark, odd_dir, feed, tiny_csv_pieces):
     first, second = shuffled_halves(odd_dir, "listing_files")
     expected = files.listing_file_results(odd_dir)
     rejected = {row["file_id"]: row["status"] for row in expected["validate_listing_files"] if row["status"] != "ok"}
@@ -104,7 +106,8 @@ def test_late_marks_correct_their_own_minute_and_the_next(spark, odd_dir, feed):
     assert_same_rows(job.result(), sql_result("minute_heart_rate", odd_dir))
 
 
-def test_peaks_appear_when_a_gap_is_filled_and_go_when_a_series_is_spoilt(spark, tmp_path, feed):
+@pytest.mark.parametrize("crash_after", ["tiles", "series", "samples"])
+def test_peaks_appear_when_a_gap_is_filled_and_go_when_a_series_is_spoilt(spark, tmp_path, feed, crash_after):
     def samples(lead, values, start=0):
         return [{"record_id": 1, "lead_name": lead, "sample_idx": i, "mv": mv} for i, mv in enumerate(values, start)]
 
@@ -114,12 +117,54 @@ def test_peaks_appear_when_a_gap_is_filled_and_go_when_a_series_is_spoilt(spark,
     catalogue = [{"record_id": 1, "fs_hz": 250.0}]
     folder = odd_tables.write_tables(tmp_path, ecg_samples=first + second, ecg_records=catalogue)
     recordings = read_table(spark, folder, "ecg_records")
-    job = feed("ecg_samples", [first, second], lambda store: BeatDetection(spark, store, recordings), "samples")
+    job = feed("ecg_samples", [first, second], lambda store: BeatDetection(spark, store, recordings), crash_after)
     expected = waveforms.table_results(folder)["detect_qrs"]
     assert {row["lead_name"] for row in expected} == {"I", "II", "V2"}
     assert_same_rows(job.result(), expected)
 
 
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Per stored table, how many rows each lookup returned."""
+    counts, lookup = defaultdict(list), AppendTable.lookup
+
+    def counted(table, *arguments, **options):
+        rows = lookup(table, *arguments, **options)
+        counts[Path(table._path).name].append(rows.count())
+        return rows
+
+    monkeypatch.setattr(AppendTable, "lookup", counted)
+    return counts
+
+
+def rows_written(job, table):
+    return [segment["n_rows"] for segment in current_run(job.spark, job.path(table)).facts()["segments"]]
+
+
+def test_a_batch_of_marks_costs_the_same_however_long_the_recording_is(spark, tmp_path, feed, rows_read):
+    marks = [{"record_id": 1, "r_sample": 80 * beat + beat % 3} for beat in range(1500)]
+    catalogue = [{"record_id": 1, "record_kind": "beats", "fs_hz": 100.0}]
+    folder = odd_tables.write_tables(tmp_path, monitor_beats=marks, ecg_records=catalogue)
+    recordings = read_table(spark, folder, "ecg_records")
+    deliveries = [marks[start : start + 150] for start in range(0, len(marks), 150)]
+    job = feed("monitor_beats", deliveries, lambda store: MinuteHeartRate(spark, store, recordings))
+    assert rows_read["minutes"] == [0] + [1] * 9 and rows_written(job, "minutes") == [3] * 10
+    assert_same_rows(job.result(), sql_result("minute_heart_rate", folder))
+
+
+def test_a_batch_of_samples_filters_and_writes_only_what_it_changes(spark, tmp_path, feed, rows_read):
+    size, n_deliveries = 18_432, 5
+    trace = odd_tables.heartbeats(size * n_deliveries / 125 + 1, 125, seed=7)[0].tolist()
+    samples = [{"record_id": 1, "lead_name": "I", "sample_idx": i, "mv": trace[i]} for i in range(size * n_deliveries)]
+    folder = odd_tables.write_tables(tmp_path, ecg_samples=samples, ecg_records=[{"record_id": 1, "fs_hz": 125.0}])
+    recordings = read_table(spark, folder, "ecg_records")
+    deliveries = [samples[start : start + size] for start in range(0, len(samples), size)]
+    job = feed("ecg_samples", deliveries, lambda store: BeatDetection(spark, store, recordings))
+    first_peaks, *later_peaks = rows_written(job, "peaks")
+    assert rows_read["samples"][-1] == rows_read["samples"][-3] <= 2 * size and max(later_peaks) < 2 * first_peaks
+    assert_same_rows(job.result(), detect_qrs(spark, folder))
+
+
 def test_wfdb_features_follow_the_latest_versions_of_both_files(spark, odd_dir, feed):
     uploads = odd_tables.wfdb_files()
     outdated = uploads[1] | {"file_id": -1, "file_content": b"an older, broken header"}
