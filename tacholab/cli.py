@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tacholab.operators.ecg.settings import EcgSettings
 from tacholab.operators.listings.columns import CURRENT_YEAR
 from tacholab.operators.pricing.search import QUICK_SPACES, SPACES
-from tacholab.operators.pricing.split import N_FOLDS
+from tacholab.operators.pricing.split import N_FOLDS, SEED, TEST_SHARE
 from tacholab.operators.pricing.tuning import TUNED_FAMILIES, Search
 from tacholab.plans import business, ecg_analysis, ecg_uploads, loading, market_run, profiling, scoring, training
 from tacholab.plans.explanation import explain_model
 from tacholab.plans.listing_store import ListingStore
+from tacholab.plans.refresh import refresh_model
 from tacholab.queries import listings, market, pricing, profile, rhythm, uploads, waveforms
 from tacholab.runtime.session import start_session
 from tacholab.sources import listing_csv, wfdb
@@ -32,7 +33,7 @@ Job = Callable[[SparkSession, Namespace], Run | DataFrame | None]
 Option = Callable[[ArgumentParser], object]
 
 _JOBS: dict[str, tuple[Job, Sequence[Option]]] = {}
-_LOOSE_FILES = {"listing_files": listing_csv.FILE_PATTERN, "ecg_record_files": wfdb.FILE_PATTERN}
+_LOOSE_FILES = {"listing_files": listing_csv.SUFFIXES, "ecg_record_files": wfdb.SUFFIXES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -115,26 +116,35 @@ def _ecg_settings(options: Namespace) -> EcgSettings:
 
 
 def _search(options: Namespace) -> Search:
-    return Search(tuple(options.families), options.trials, options.guided, QUICK_SPACES if options.quick else SPACES)
+    spaces = QUICK_SPACES if options.quick else SPACES
+    return Search(tuple(options.families), options.trials, options.guided, spaces, options.seed)
 
 
 def _follow(job: StreamJob, table: str, options: Namespace) -> DataFrame:
-    if table in _LOOSE_FILES and not is_parquet(options.source):
-        source = stream_uploads(job.spark, options.source, _LOOSE_FILES[table], options.files_per_batch)
+    if table in _LOOSE_FILES and not is_parquet(job.spark, options.source, _LOOSE_FILES[table]):
+        files = stream_uploads(job.spark, options.source, _LOOSE_FILES[table], options.files_per_batch)
+        source = wfdb.with_plain_header_suffix(files)
     else:
         source = stream_table(job.spark, options.source, table, options.files_per_batch)
     job.run(source, options.interval)
     return job.result()
 
 
-_DATA = _path("--data", "raw listings: a Parquet table (*.parquet), a CSV file or a folder of CSV files")
-_FILES = _path("--files", "a folder of files, or a Parquet table (*.parquet) with one row per file")
+_DATA = _path("--data", "raw listings: a Parquet table, a CSV file or a folder of CSV files")
+_FILES = _path("--files", "a folder of files, or a Parquet table with one row per file")
 _OUTPUT = _path("--output", "the folder under which the run is published")
 _MODEL = _path("--model", "the output folder of a training run")
 _RECORDINGS = _path("--recordings", "the Parquet catalogue of recordings")
 _STORE = _path("--store", "the folder that holds the job's tables and checkpoints")
 _YEAR = _option("--current-year", "the year from which ages are counted", type=int, default=CURRENT_YEAR)
+_REQUESTS = _path("--requests", "the Parquet table of vehicles to price")
+_WIDE = _path("--wide", "the Parquet table of recordings with one column per lead")
+_LEADS = _option("--leads", "analyse only these leads", nargs="+", metavar="LEAD")
+_CHOSEN_LEADS = _option("--leads", "the leads to take, such as I II aVR", nargs="+", required=True, metavar="LEAD")
+_TEST_SHARE = _option("--test-share", "the share of listings held out for testing", type=float, default=TEST_SHARE)
+_SEED = _option("--seed", "draws the split, the folds and the trials", type=int, default=SEED)
 _TUNING = (
+    _SEED,
     _option("--trials", "settings tried per model family", type=int, default=Search().n_trials),
     _option("--folds", "cross-validation folds", type=int, default=N_FOLDS),
     _option("--families", "the families to tune", nargs="*", choices=TUNED_FAMILIES, default=TUNED_FAMILIES),
@@ -194,11 +204,26 @@ def _profile(spark: SparkSession, options: Namespace) -> Run:
     return profiling.profile_listings(spark, options.data, options.output, options.current_year)
 
 
-@_command("train", _DATA, _OUTPUT, *_TUNING, _YEAR)
+@_command("train", _DATA, _OUTPUT, *_TUNING, _TEST_SHARE, _YEAR)
 def _train(spark: SparkSession, options: Namespace) -> Run:
     """Train and tune the price models and save the best."""
-    search = _search(options)
-    return training.train_models(spark, options.data, options.output, search, options.folds, options.current_year)
+    return training.train_models(
+        spark, options.data, options.output, _search(options), options.folds, options.current_year, options.test_share
+    )
+
+
+@_command("refresh", _path("--store", "the store that merge-updates keeps"), _MODEL, _OUTPUT, _YEAR)
+def _refresh(spark: SparkSession, options: Namespace) -> Run:
+    """Refit a saved model on the merged listings, and replace it if the new one is better."""
+    return refresh_model(spark, options.store, options.model, options.output, options.current_year)
+
+
+@_command("drift", _DATA, _REQUESTS, _OUTPUT, _TEST_SHARE, _SEED, _YEAR)
+def _drift(spark: SparkSession, options: Namespace) -> Run:
+    """Show how far the vehicles to be priced differ from the training rows."""
+    raw, requests = listing_csv.read_raw_listings(spark, options.data), read_parquet(spark, options.requests)
+    drift = scoring.request_drift(raw, requests, options.test_share, options.seed, options.current_year)
+    return publish_table(drift, options.output, "drift")
 
 
 @_command("explain", _DATA, _MODEL, _OUTPUT, _option("--sample", "explain only so many test rows", type=int), _YEAR)
@@ -221,17 +246,40 @@ def _market_run(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
-@_command("price", _path("--requests", "the Parquet table of vehicles to price"), _MODEL, _OUTPUT, _YEAR)
+@_command("price", _REQUESTS, _MODEL, _OUTPUT, _YEAR)
 def _price(spark: SparkSession, options: Namespace) -> Run:
     """Price vehicles with a saved model."""
     return scoring.price_requests(spark, options.requests, options.model, options.output, options.current_year)
 
 
-@_command("analyze-ecg", _path("--samples", "the Parquet table of samples"), _RECORDINGS, _OUTPUT, *_ecg_options())
+@_command(
+    "analyze-ecg",
+    _path("--samples", "the Parquet table of samples"),
+    _RECORDINGS,
+    _OUTPUT,
+    _LEADS,
+    _option("--record-key", "the column that names a recording, if neither record_id nor record_name"),
+    *_ecg_options(),
+)
 def _analyze_ecg(spark: SparkSession, options: Namespace) -> Run:
-    """Analyse every lead of every recording in a table of samples."""
-    settings = _ecg_settings(options)
-    return ecg_analysis.analyze_recordings(spark, options.samples, options.recordings, options.output, settings)
+    """Analyse the recordings in a table of samples."""
+    paths = (options.samples, options.recordings, options.output)
+    return ecg_analysis.analyze_recordings(
+        spark, *paths, _ecg_settings(options), leads=options.leads, record_key=options.record_key
+    )
+
+
+@_command("select-leads", _WIDE, _OUTPUT, _CHOSEN_LEADS)
+def _select_leads(spark: SparkSession, options: Namespace) -> Run:
+    """Turn chosen lead columns of wide recordings into a table of samples."""
+    return ecg_analysis.extract_leads(spark, options.wide, options.output, options.leads)
+
+
+@_command("analyze-wide", _WIDE, _RECORDINGS, _OUTPUT, _CHOSEN_LEADS, *_ecg_options())
+def _analyze_wide(spark: SparkSession, options: Namespace) -> Run:
+    """Analyse chosen leads of wide recordings and export the results as CSV."""
+    paths = (options.wide, options.recordings, options.output)
+    return ecg_analysis.analyze_wide(spark, *paths, options.leads, _ecg_settings(options))
 
 
 @_command("ingest-wfdb", _FILES, _OUTPUT)
@@ -240,24 +288,26 @@ def _ingest_wfdb(spark: SparkSession, options: Namespace) -> Run:
     return ecg_uploads.ingest_wfdb(spark, options.files, options.output)
 
 
-@_command("analyze-wfdb", _FILES, _OUTPUT, *_ecg_options())
+@_command("analyze-wfdb", _FILES, _OUTPUT, _LEADS, *_ecg_options())
 def _analyze_wfdb(spark: SparkSession, options: Namespace) -> Run:
     """Analyse WFDB recordings and export the results as CSV."""
-    return ecg_uploads.analyze_wfdb(spark, options.files, options.output, _ecg_settings(options))
+    return ecg_uploads.analyze_wfdb(spark, options.files, options.output, _ecg_settings(options), options.leads)
 
 
 @_command(
     "analyze-csv",
     _FILES,
     _OUTPUT,
+    _LEADS,
     _option("--time-column", "the header of the column of seconds"),
     _option("--fs-hz", "the sampling rate, instead of inferring it", type=float),
     *_ecg_options(),
 )
 def _analyze_csv(spark: SparkSession, options: Namespace) -> Run:
     """Analyse signal CSV files and export the results as CSV."""
-    settings = _ecg_settings(options)
-    return ecg_uploads.analyze_csv(spark, options.files, options.output, settings, options.time_column, options.fs_hz)
+    return ecg_uploads.analyze_csv(
+        spark, options.files, options.output, _ecg_settings(options), options.time_column, options.fs_hz, options.leads
+    )
 
 
 @_command(

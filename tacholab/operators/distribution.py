@@ -8,13 +8,13 @@ off the running count, and a group with too many distinct values for one task is
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.operators import ordered
-from tacholab.runtime.scratch import stored_with_total
+from tacholab.runtime.scratch import stored, stored_with_total
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
@@ -26,6 +26,7 @@ class Distribution:
     frequencies: DataFrame
     groups: ordered.OrderedGroups
     n_entries: int
+    description: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> Distribution:
@@ -45,12 +46,26 @@ class Distribution:
         long_form = doubles.unpivot(list(keys), list(columns), "column_name", "value")
         return cls.of(long_form, [*keys, "column_name"], "value")
 
+    def described(self) -> Distribution:
+        """The same, with its description stored for several readers that ask for quartiles at most."""
+        return replace(self, description=stored(self.describe(), "description"))
+
+    def where(self, condition: Column) -> Distribution:
+        """The groups whose keys meet the condition."""
+        description = self.description and self.description.where(condition)
+        return replace(self, frequencies=self.frequencies.where(condition), description=description)
+
     def describe(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """One row per group: `n`, `mean_value`, sample `std`, `min_value`, `max_value` and the named quantiles.
 
         Quantile p lies at position p * (n - 1) of the sorted values and is interpolated linearly. Figures that the
         caller does not select are never computed.
         """
+        stored_as = {share: name for name, share in QUARTILES.items()}
+        if self.description and stored_as.keys() >= set(quantiles.values()):
+            moments = (name for name in self.description.columns if name not in QUARTILES)
+            return self.description.select(*moments, *(F.col(stored_as[p]).alias(name) for name, p in quantiles.items()))
+
         value, weight = F.col("value"), F.col("weight")
         counted = self.groups.look(
             self.frequencies,

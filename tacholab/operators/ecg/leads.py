@@ -7,19 +7,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacholab.functions.numeric import finite
+from tacholab.functions.numeric import finite, whole_quotient
 from tacholab.functions.stretch import samples_in
-from tacholab.operators.ecg.screening import LEAD
+from tacholab.operators.ecg.screening import BLOCK_SAMPLES, LEAD
 from tacholab.operators.ecg.strips import STRIP_SAMPLES, pack_strips
+from tacholab.operators.schema import require_columns
+from tacholab.runtime.scratch import stored_with_total
 
 _MEASURED = {"I": "lead_i", "II": "lead_ii"}
 _DEPENDENT = {"III": "lead_iii", "aVR": "lead_avr", "aVL": "lead_avl", "aVF": "lead_avf"}
+# Which leads each recording has is broadcast for up to this many recordings, and shuffled beyond.
+_BROADCAST_RECORDINGS = 500_000
 
 
-def stack_leads(wide: DataFrame, ids: Sequence[str], leads: Sequence[str]) -> DataFrame:
-    """Turn the chosen lead columns of a wide recording into the long form, `lead_name` and `mv`, used everywhere."""
-    doubles = wide.select(*ids, *(F.col(f"`{lead}`").cast("double") for lead in leads))
-    return doubles.unpivot(list(ids), None, LEAD, "mv")
+def select_leads(wide: DataFrame, leads: Sequence[str], record_key: str = "record_id") -> DataFrame:
+    """The chosen leads of wide recordings in the long form: the key, `lead_name`, `sample_idx` and `mv`.
+
+    Lead 'aVR' is the column `lead_avr`, and so on. NaN and infinite cells become null, and a lead that is null
+    throughout a recording gives it no rows. Repeated rows count once.
+    """
+    columns = {lead: f"lead_{lead.lower()}" for lead in leads}
+    if not columns:
+        raise ValueError("Choose at least one lead")
+    require_columns(wide, (record_key, "sample_idx", *columns.values()), "wide recordings")
+    values = [finite(F.col(f"`{column}`").cast("double")) for column in columns.values()]
+    recorded = wide.groupBy(record_key).agg(F.array(*(F.count(value) > 0 for value in values)).alias("has_lead"))
+    recorded, n_recordings = stored_with_total(recorded, "recorded-leads")
+
+    cells = (F.struct(F.lit(lead).alias(LEAD), value.alias("mv")) for lead, value in zip(columns, values))
+    return (
+        wide.join(recorded.hint("broadcast" if n_recordings <= _BROADCAST_RECORDINGS else "merge"), record_key)
+        .select(record_key, "sample_idx", "has_lead", F.posexplode(F.array(*cells)).alias("lead_no", "cell"))
+        .where(F.get("has_lead", F.col("lead_no")))
+        .select(record_key, f"cell.{LEAD}", "sample_idx", "cell.mv")
+        # Neighbouring samples stay together, so that they compress well and are packed before later shuffles.
+        .withColumn("block_no", whole_quotient(F.col("sample_idx"), BLOCK_SAMPLES))
+        .repartition(record_key, "block_no")
+        .distinct()
+        .drop("block_no")
+    )
 
 
 def derive_limb_leads(samples: DataFrame, record_key: str = "record_id") -> DataFrame:

@@ -1,27 +1,42 @@
-"""Analysing a table of ECG samples and exporting the results."""
+"""Analysing tables of ECG samples, long or wide, and exporting the results."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.operators.ecg.analysis import Analysis
+from tacholab.operators.ecg.filtering import FILTERED
+from tacholab.operators.ecg.leads import select_leads
 from tacholab.operators.ecg.screening import Signals
 from tacholab.operators.ecg.settings import EcgSettings
 from tacholab.runtime.concurrency import together
-from tacholab.sources.outputs import Run, start_run
+from tacholab.runtime.scratch import frees_scratch, stored
+from tacholab.sources.outputs import Run, publish_table, start_run
 from tacholab.sources.tables import read_parquet
 
 
+@frees_scratch
 def analyze_recordings(
-    spark: SparkSession, samples_path: str, recordings_path: str, output: str, settings: EcgSettings = EcgSettings()
+    spark: SparkSession,
+    samples_path: str,
+    recordings_path: str,
+    output: str,
+    settings: EcgSettings = EcgSettings(),
+    leads: Sequence[str] | None = None,
+    record_key: str | None = None,
 ) -> Run:
-    """Analyse every lead of every recording.
+    """Analyse the chosen `leads`, or else all, of every recording.
 
-    Publishes each stage as a table, `filtered_signal`, `peaks`, `segments` and `beats`, and `features` as CSV. A
-    series that cannot be analysed appears among the features with the reason as its `status`.
+    `record_key` is the column that names a recording in both tables: by default `record_id`, or in tables that lack it
+    `record_name`. Publishes each stage as a table, `filtered_signal`, `peaks`, `segments` and `beats`, and `features`
+    as CSV. A series that cannot be analysed appears among the features with the reason as its `status`.
     """
     samples, recordings = read_parquet(spark, samples_path), read_parquet(spark, recordings_path)
-    analysis = Analysis.of(Signals.screened(samples, recordings, settings=settings), settings)
+    is_named = "record_id" not in samples.columns and "record_name" in samples.columns
+    record_key = record_key or ("record_name" if is_named else "record_id")
+    analysis = Analysis.of(Signals.screened(samples, recordings, record_key, settings, leads), settings)
     run = start_run(spark, output)
     together(
         spark,
@@ -34,3 +49,43 @@ def analyze_recordings(
     )
     run.finish()
     return run
+
+
+@frees_scratch
+def extract_leads(spark: SparkSession, wide_path: str, output: str, leads: Sequence[str]) -> Run:
+    """Publish the chosen leads of wide recordings as `samples`, a table that `analyze_recordings` accepts."""
+    return publish_table(select_leads(read_parquet(spark, wide_path), leads), output, "samples")
+
+
+@frees_scratch
+def analyze_wide(
+    spark: SparkSession,
+    wide_path: str,
+    recordings_path: str,
+    output: str,
+    leads: Sequence[str],
+    settings: EcgSettings = EcgSettings(),
+) -> Run:
+    """Publish `write_exports` for the chosen leads of wide recordings. A lead that is absent has status 'no_lead'."""
+    wide, recordings = read_parquet(spark, wide_path), read_parquet(spark, recordings_path)
+    samples = stored(select_leads(wide, leads), "samples")
+    run = start_run(spark, output)
+    write_exports(run, Signals.screened(samples, recordings, settings=settings, leads=leads, expected=wide), settings)
+    run.finish()
+    return run
+
+
+def write_exports(
+    run: Run, signals: Signals, settings: EcgSettings, retime: Callable[[DataFrame], DataFrame] = lambda signal: signal
+) -> None:
+    """Analyse the signals and write `features`, `annotated_signal` and `beat_intervals` as CSV."""
+    analysis = Analysis.of(signals, settings, curves=("raw", FILTERED))
+    beats = stored(analysis.measured_beats(), "beats")
+    together(
+        beats.sparkSession,
+        [
+            lambda: run.write_csv("features", analysis.features(beats)),
+            lambda: run.write_csv("annotated_signal", retime(analysis.annotated_signal())),
+            lambda: run.write_csv("beat_intervals", beats.drop("baseline_mv")),
+        ],
+    )

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.features import RHYTHM_FEATURES
-from tacholab.operators.ecg.filtering import FILTERED
 from tacholab.operators.ecg.screening import LEAD, OK, Signals
 from tacholab.operators.ecg.settings import DETECTOR_PRESETS, Band, EcgSettings
+from tacholab.plans.ecg_analysis import write_exports
 from tacholab.runtime.concurrency import together
-from tacholab.runtime.scratch import stored
+from tacholab.runtime.scratch import frees_scratch, stored
 from tacholab.sources import signal_csv, wfdb
 from tacholab.sources.outputs import Run, start_run
-from tacholab.sources.uploads import read_uploads
+from tacholab.sources.uploads import is_parquet, read_uploads
 
 logger = logging.getLogger(__name__)
 
@@ -27,24 +27,27 @@ RHYTHM_REPORT_SETTINGS = EcgSettings(band=Band(order=3), detector=DETECTOR_PRESE
 
 def read_wfdb(spark: SparkSession, files_path: str) -> DataFrame:
     """The recordings of a folder or table of WFDB files, paired and judged."""
-    return wfdb.read_recordings(read_uploads(spark, files_path, wfdb.FILE_PATTERN))
+    files = read_uploads(spark, files_path, wfdb.SUFFIXES)
+    is_table = is_parquet(spark, files_path, wfdb.SUFFIXES)
+    return wfdb.read_recordings(files if is_table else wfdb.with_plain_header_suffix(files))
 
 
-def wfdb_signals(recordings: DataFrame, settings: EcgSettings, lead: str | None = None) -> Signals:
-    """Screen the leads of stored recordings, or only the named lead. Decoding twice is cheaper than storing samples."""
-    samples = wfdb.read_samples(recordings)
-    chosen = samples if lead is None else samples.where(F.col(LEAD) == lead)
-    return Signals.screened(chosen, recordings, "record_name", settings)
+def wfdb_signals(recordings: DataFrame, settings: EcgSettings, leads: Sequence[str] | None = None) -> Signals:
+    """Screen all leads of stored recordings, or the chosen ones. Decoding twice is cheaper than storing samples."""
+    readable = recordings.where(F.col("status") == OK)
+    return Signals.screened(wfdb.read_samples(recordings), recordings, "record_name", settings, leads, readable)
 
 
+@frees_scratch
 def ingest_wfdb(spark: SparkSession, files_path: str, output: str) -> Run:
-    """Publish the long table `samples`, and the `unreadable` recordings with the reason."""
+    """Publish `samples` and `recordings`, ready for analysis, and the `unreadable` recordings with the reason."""
     recordings = stored(read_wfdb(spark, files_path), "recordings")
     run = start_run(spark, output)
-    _, n_unreadable = together(
+    *_, n_unreadable = together(
         spark,
         [
             lambda: run.write_table("samples", wfdb.read_samples(recordings)),
+            lambda: run.write_table("recordings", recordings.where(F.col("status") == OK).select("record_name", "fs_hz")),
             lambda: _report_unreadable(run, recordings.select("record_name", "status")),
         ],
     )
@@ -52,12 +55,21 @@ def ingest_wfdb(spark: SparkSession, files_path: str, output: str) -> Run:
     return run
 
 
-def analyze_wfdb(spark: SparkSession, files_path: str, output: str, settings: EcgSettings = EcgSettings()) -> Run:
-    """Publish `features`, `annotated_signal`, `beat_intervals` and `unreadable` as CSV for WFDB uploads."""
+@frees_scratch
+def analyze_wfdb(
+    spark: SparkSession,
+    files_path: str,
+    output: str,
+    settings: EcgSettings = EcgSettings(),
+    leads: Sequence[str] | None = None,
+) -> Run:
+    """Publish `features`, `annotated_signal`, `beat_intervals` and `unreadable` as CSV, for all or the chosen leads."""
     recordings = stored(read_wfdb(spark, files_path), "recordings")
-    return _export(wfdb_signals(recordings, settings), recordings.select("record_name", "status"), output, settings)
+    verdicts = recordings.select("record_name", "status")
+    return _export(wfdb_signals(recordings, settings, leads), verdicts, output, settings)
 
 
+@frees_scratch
 def analyze_csv(
     spark: SparkSession,
     files_path: str,
@@ -65,6 +77,7 @@ def analyze_csv(
     settings: EcgSettings = EcgSettings(),
     time_column: str | None = None,
     fs_hz: float | None = None,
+    leads: Sequence[str] | None = None,
 ) -> Run:
     """The same exports for CSV uploads. Samples count as evenly spaced, but are exported with the files' own times."""
     files = signal_csv.read_signal_files(spark, files_path, time_column, fs_hz)
@@ -82,7 +95,7 @@ def analyze_csv(
         times = samples.select(*sample_key, "time_s").hint("merge")
         return signal.drop("time_s").join(times, sample_key).select(*signal.columns)
 
-    signals = Signals.screened(samples, inspected, "file_id", settings)
+    signals = Signals.screened(samples, inspected, "file_id", settings, leads, inspected.where(F.col("status") == OK))
     return _export(signals, inspected.select("file_id", "file_name", "status"), output, settings, with_own_times)
 
 
@@ -90,13 +103,9 @@ def rhythm_report(
     spark: SparkSession, files_path: str, lead: str = "II", settings: EcgSettings = RHYTHM_REPORT_SETTINGS
 ) -> DataFrame:
     """Heart rate and variability from one lead of each readable WFDB recording; `status` is 'no_lead' without it."""
-    recordings = stored(read_wfdb(spark, files_path).where(F.col("status") == OK), "recordings")
-    report = Analysis.of(wfdb_signals(recordings, settings, lead), settings, curves=()).rhythm_report()
-    return (
-        recordings.select("record_name")
-        .join(report, "record_name", "left")
-        .select("record_name", F.coalesce("status", F.lit("no_lead")).alias("status"), *RHYTHM_FEATURES)
-    )
+    recordings = stored(read_wfdb(spark, files_path), "recordings")
+    report = Analysis.of(wfdb_signals(recordings, settings, [lead]), settings, curves=()).rhythm_report()
+    return report.select("record_name", "status", *RHYTHM_FEATURES)
 
 
 def _export(
@@ -107,17 +116,9 @@ def _export(
     retime: Callable[[DataFrame], DataFrame] = lambda signal: signal,
 ) -> Run:
     spark = verdicts.sparkSession
-    analysis = Analysis.of(signals, settings, curves=("raw", FILTERED))
-    beats = stored(analysis.measured_beats(), "beats")
     run = start_run(spark, output)
-    *_, n_unreadable = together(
-        spark,
-        [
-            lambda: run.write_csv("features", analysis.features(beats)),
-            lambda: run.write_csv("annotated_signal", retime(analysis.annotated_signal())),
-            lambda: run.write_csv("beat_intervals", beats.drop("baseline_mv")),
-            lambda: _report_unreadable(run, verdicts),
-        ],
+    _, n_unreadable = together(
+        spark, [lambda: write_exports(run, signals, settings, retime), lambda: _report_unreadable(run, verdicts)]
     )
     run.finish(n_unreadable=n_unreadable)
     return run

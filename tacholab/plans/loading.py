@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tacholab.operators.listings import cleaning
 from tacholab.operators.listings.columns import CELLS, CURRENT_YEAR
 from tacholab.runtime.concurrency import together
-from tacholab.runtime.scratch import stored
+from tacholab.runtime.scratch import frees_scratch, stored
 from tacholab.sources import listing_csv
 from tacholab.sources.csv_text import OK, SplitFiles
 from tacholab.sources.listing_csv import EXTRA_CELLS, RECORD_KEY
@@ -19,6 +19,7 @@ from tacholab.sources.outputs import Run, start_run
 logger = logging.getLogger(__name__)
 
 
+@frees_scratch
 def load_and_clean(spark: SparkSession, files_path: str, output: str, current_year: int = CURRENT_YEAR) -> Run:
     """Validate a folder or table of CSV files and clean the valid ones as one data set.
 
@@ -34,6 +35,7 @@ def load_and_clean(spark: SparkSession, files_path: str, output: str, current_ye
     return run
 
 
+@frees_scratch
 def audit_cleaning(spark: SparkSession, data_path: str, output: str, current_year: int = CURRENT_YEAR) -> Run:
     """Publish `outcomes`, which accounts for every raw listing, and `quarantine`, the dropped rows with the reason."""
     raw = listing_csv.read_raw_listings(spark, data_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.operators.ecg import analysis, beats, features, filtering, leads, screening
@@ -16,6 +18,7 @@ from tacholab.sources.tables import read_table, table_path
 
 _SERIES = ("record_id", LEAD)
 _BEAT = (*_SERIES, "beat_index")
+_USUAL_LEADS = ("I", "II", "V5")
 
 
 def screen_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +122,7 @@ def wave_markers(spark: SparkSession, data_dir: str, seconds: tuple[float, float
 
 def time_slice(spark: SparkSession, data_dir: str, seconds: tuple[float, float] | None = (0.0, 10.0)) -> DataFrame:
     """A time range of every usable series, raw and cleaned, with its peaks flagged."""
-    return Analysis.of(_signals(spark, data_dir), curves=("raw", FILTERED)).annotated_signal(seconds)
+    return Analysis.of(_signals(spark, data_dir), curves=("raw", FILTERED), seconds=seconds).annotated_signal(seconds)
 
 
 def export_annotated_signal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -140,6 +143,18 @@ def analyze_ecg(spark: SparkSession, data_dir: str) -> DataFrame:
     return ecg_analysis.analyze_recordings(spark, *paths, scratch_path(spark, "analysis")).read_csv("features")
 
 
+def select_leads(spark: SparkSession, data_dir: str, chosen: Sequence[str] = _USUAL_LEADS) -> DataFrame:
+    """The long sample table that is written from the chosen lead columns of the wide recordings."""
+    run = ecg_analysis.extract_leads(spark, table_path(data_dir, "ecg_wide"), scratch_path(spark, "leads"), chosen)
+    return run.read_table("samples")
+
+
+def analyze_chosen_leads(spark: SparkSession, data_dir: str, chosen: Sequence[str] = _USUAL_LEADS) -> DataFrame:
+    """The exported features of the chosen leads of every wide recording, those that it lacks included."""
+    paths = (table_path(data_dir, table) for table in ("ecg_wide", "ecg_wide_records"))
+    return ecg_analysis.analyze_wide(spark, *paths, scratch_path(spark, "analysis"), chosen).read_csv("features")
+
+
 def cohort_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature is distributed over all recordings, lead by lead."""
     found = Analysis.of(_signals(spark, data_dir))

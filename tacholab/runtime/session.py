@@ -17,23 +17,12 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Waveforms compress to about a byte per sample, so the default floor of 4 MB would hand one task millions of rows.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
-_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
-_SMALLEST_SPLIT_BYTES = 256 * 1024
-
 
 def start_session(app_name: str, master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice of cluster and its sizing are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def allow_small_splits(spark: SparkSession) -> None:
-    """Let a small input use all cores, unless the session has its own value for the smallest split.
-
-    Waveforms compress to about a byte per sample, so Spark's default floor of 4 MB would hand one task millions of
-    rows. Inputs large enough to fill the cluster are split as before.
-    """
-    if spark.conf.get(_OPEN_COST_SETTING, None) is None:
-        spark.conf.set(_OPEN_COST_SETTING, str(_SMALLEST_SPLIT_BYTES))

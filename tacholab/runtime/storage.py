@@ -23,9 +23,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _jvm_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._jvm_class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -41,10 +44,22 @@ class Location:
         return self.path
 
     def names(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it does not exist."""
+        """The sorted names directly inside this folder, or a file's own name; none if the path does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        # The listing leaves the JVM as one string, rather than in several calls per entry.
+        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._jvm_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file to a new one."""
+        ends = (self._file_system, self._hadoop_path, target._file_system, target._hadoop_path)
+        self._jvm_class("org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, self._file_system.getConf())
 
     def make_temporary_child(self, prefix: str) -> Location:
         """Create a uniquely named folder inside this one that lasts as long as the application."""

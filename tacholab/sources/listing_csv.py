@@ -12,14 +12,14 @@ from tacholab.sources.csv_text import OK, SplitFiles, column_number, split_cells
 from tacholab.sources.tables import read_parquet
 from tacholab.sources.uploads import is_parquet, read_uploads
 
-FILE_PATTERN = "*.csv"
+SUFFIXES = (".csv",)
 RECORD_KEY = ("file_id", "row_no")
 EXTRA_CELLS = "extra_cells"
 
 
 def read_listing_files(spark: SparkSession, path: str) -> SplitFiles:
     """The CSV files of a folder or of a table of uploads, split into records."""
-    return split_files(read_uploads(spark, path, FILE_PATTERN))
+    return split_files(read_uploads(spark, path, SUFFIXES))
 
 
 def validate_files(files: SplitFiles) -> DataFrame:
@@ -80,10 +80,12 @@ def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     """The raw listings of a Parquet table, a CSV file or a folder of CSV files.
 
     An analysis should not quietly run on part of its input, so one unusable CSV file raises `SchemaError`. Records of
-    CSV files get a `listing_id` hashed from their file and row number.
+    CSV files, also in a table loaded from them, get a `listing_id` hashed from their file and row number.
     """
-    if is_parquet(path):
-        return read_parquet(spark, path)
+    if is_parquet(spark, path, SUFFIXES):
+        table = read_parquet(spark, path)
+        was_loaded = ID not in table.columns and set(RECORD_KEY) <= set(table.columns)
+        return table.withColumn(ID, F.xxhash64(*RECORD_KEY)).drop(*RECORD_KEY) if was_loaded else table
     files = read_listing_files(spark, path)
     rejected = validate_files(files).where(F.col("status") != OK).first()
     if rejected:

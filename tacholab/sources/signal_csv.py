@@ -18,7 +18,7 @@ from tacholab.runtime.scratch import stored
 from tacholab.sources.csv_text import OK, PIECE_KEY, column_number, split_cells, split_files
 from tacholab.sources.uploads import read_uploads
 
-FILE_PATTERN = "*.csv"
+SUFFIXES = (".csv",)
 # The rate assumed where neither the sender nor the time column gives one.
 DEFAULT_FS_HZ = 250.0
 
@@ -31,7 +31,7 @@ def read_signal_files(
     `time_column` and `fs_hz` apply where the files bring none of their own. The rate is inferred from the median step
     between successive times, which shrugs off stalls and jumps; a stated rate overrides it.
     """
-    files = read_uploads(spark, path, FILE_PATTERN)
+    files = read_uploads(spark, path, SUFFIXES)
     given = {"time_column": F.lit(time_column).cast("string"), "stated_fs_hz": F.lit(fs_hz).cast("double")}
     described = {name: F.coalesce(name, value) if name in files.columns else value for name, value in given.items()}
     whole, cut, cut_keys = split_files(files.withColumns(described))

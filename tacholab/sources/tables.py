@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.operators.listings.columns import CELLS, NUMERIC_CELLS, PRICE
-from tacholab.runtime.session import allow_small_splits
 from tacholab.runtime.storage import Location
 
 _RAW_CELLS = ", ".join(f"{name} string" for name in CELLS)
 _REQUEST_CELLS = ", ".join(
     f"{name} {'double' if name in NUMERIC_CELLS else 'string'}" for name in CELLS if name != PRICE
 )
+_LEAD_COLUMNS = ", ".join(f"lead_{name} double" for name in "i ii iii avr avl avf v1 v2 v3 v4 v5 v6".split())
 _UPLOAD = "file_id bigint, file_name string, received_at timestamp"
 
 SCHEMAS = {
@@ -21,6 +21,8 @@ SCHEMAS = {
     "price_requests": f"request_id bigint, requested_at timestamp, {_REQUEST_CELLS}",
     "ecg_records": "record_id bigint, record_kind string, started_at timestamp, fs_hz double, mains_hz double",
     "ecg_samples": "record_id bigint, lead_name string, sample_idx bigint, mv double",
+    "ecg_wide_records": "record_id bigint, started_at timestamp, fs_hz double, mains_hz double",
+    "ecg_wide": f"record_id bigint, sample_idx bigint, {_LEAD_COLUMNS}, marker string",
     "monitor_beats": "record_id bigint, r_sample bigint, received_at timestamp",
     "ecg_record_files": f"{_UPLOAD}, file_content binary",
     "ecg_csv_files": f"{_UPLOAD}, time_column string, stated_fs_hz double, file_content string",
@@ -34,7 +36,6 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table, raising `FileNotFoundError` if there is none."""
-    allow_small_splits(spark)
     return spark.read.parquet(Location(spark, path).require("input table"))
 
 

@@ -2,41 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacholab.operators.reshape import name_list, union_all
 from tacholab.operators.schema import require_columns
+from tacholab.runtime.scratch import scratch_path
 from tacholab.runtime.storage import Location
 from tacholab.sources.tables import read_parquet
 
 UPLOAD_COLUMNS = ("file_id", "file_name", "received_at", "file_content")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's readers pass over files whose names start like this.
+_HIDDEN = ("_", ".")
+_COPY_PREFIX = "copy-of-"
+
 
+def is_parquet(spark: SparkSession, path: str, suffixes: Sequence[str]) -> bool:
+    """Whether an input is a Parquet table rather than loose files with one of the suffixes.
 
-def is_parquet(path: str) -> bool:
-    """Whether an input path names a Parquet table rather than loose files."""
-    return path.rstrip("/").endswith(".parquet")
+    It is if its name says so, or if it holds no such loose files but Parquet files or partition folders.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    names = Location(spark, path).names()
+    return not _matching(names, suffixes) and any(name.endswith(".parquet") or "=" in name for name in names)
 
 
-def read_uploads(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Read a Parquet table of uploads (a path ending in `.parquet`), or the files of a folder that match `pattern`.
+def read_uploads(spark: SparkSession, path: str, suffixes: Sequence[str]) -> DataFrame:
+    """Read a Parquet table of uploads, one file, or all files of a folder that have one of the suffixes in any case.
 
-    A loose file's id is a hash of its name, which stays the same as the folder grows or moves. Spark does not list
-    files of zero bytes, and cannot hold one of more than 2 GB in a row.
+    Raises `FileNotFoundError` if there is none. A loose file's id is a hash of its name, which stays the same as the
+    folder grows or moves. Spark cannot hold a file of more than 2 GB in a row.
     """
-    if is_parquet(path):
+    if is_parquet(spark, path, suffixes):
         return _widened(require_columns(read_parquet(spark, path), UPLOAD_COLUMNS, "uploads"))
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    return _as_uploads(reader.load(Location(spark, path).require("input files")), identified_by="file_name")
+    location = Location(spark, path)
+    names = _matching(location.names(), suffixes)
+    if not names:
+        raise FileNotFoundError(f"No Parquet table and no {', '.join(suffixes)} files at {path}")
+
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", _glob(suffixes))
+    files = reader.load(path)
+    if hidden := [name for name in names if name.startswith(_HIDDEN)]:
+        copies = Location(spark, scratch_path(spark, "hidden-files"))
+        for name in hidden:
+            (location if location.is_file() else location / name).copy_to(copies / f"{_COPY_PREFIX}{name}")
+        own_name = F.regexp_replace("path", f"/{_COPY_PREFIX}([^/]*)$", "/$1")
+        files = files.union(reader.load(copies.path).withColumn("path", own_name))
+    # The reader also leaves out files of no bytes.
+    empty = name_list(spark, names, "path").subtract(files.select(F.substring_index("path", "/", -1)))
+    return _as_uploads(union_all([files, empty.withColumn("content", F.lit(b""))]), identified_by="file_name")
+
 
+def stream_uploads(spark: SparkSession, folder: str, suffixes: Sequence[str], files_per_batch: int = 1000) -> DataFrame:
+    """Follow a folder of loose files. A path is read once, so a file that comes again needs a new subfolder.
 
-def stream_uploads(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder of loose files. A path is read once, so a file that comes again needs a new subfolder."""
+    A file that is empty, or whose name starts with `_` or `.`, is taken to be still on its way and is not read.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = reader.options(pathGlobFilter=_glob(suffixes), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return _as_uploads(reader.load(Location(spark, folder).require("input folder")), identified_by="path")
 
 
+def _matching(names: Sequence[str], suffixes: Sequence[str]) -> list[str]:
+    return [name for name in names if name.lower().endswith(tuple(suffixes))]
+
+
+def _glob(suffixes: Sequence[str]) -> str:
+    in_any_case = ("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in suffix) for suffix in suffixes)
+    return f"*{{{','.join(in_any_case)}}}"
+
+
 def _as_uploads(files: DataFrame, identified_by: str) -> DataFrame:
     return files.withColumn("file_name", F.substring_index("path", "/", -1)).select(
         F.xxhash64(identified_by).alias("file_id"),

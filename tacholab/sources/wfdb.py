@@ -16,8 +16,8 @@ from tacholab.functions.cells import PLAIN_DECIMAL, strip_white_space
 from tacholab.functions.numeric import whole_quotient
 from tacholab.operators.reshape import computed_once
 
-FILE_PATTERN = "*.{hea,dat,mat}"
 HEADER_SUFFIX = ".hea"
+SUFFIXES = (HEADER_SUFFIX, ".dat", ".mat")
 OK = "ok"
 
 # Per supported signal format: the bytes that one value takes, and the stored value that marks an invalid sample.
@@ -37,6 +37,11 @@ _LEAD_LINE = (
 )
 
 
+def with_plain_header_suffix(files: DataFrame) -> DataFrame:
+    """For loose files, whose names some file systems report in capitals: `NAME.HEA` becomes `NAME.hea`."""
+    return files.withColumn("file_name", F.regexp_replace("file_name", rf"(?i)\{HEADER_SUFFIX}\z", HEADER_SUFFIX))
+
+
 def latest_versions(files: DataFrame) -> DataFrame:
     """`file_name`, `file_content` and `n_bytes` of the last file received under each name; the larger id on a tie."""
     version = F.struct("received_at", "file_id")

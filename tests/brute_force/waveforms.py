@@ -256,6 +256,23 @@ def table_results(data_dir: str) -> dict[str, list[dict]]:
     return results
 
 
+def wide_results(data_dir: str) -> dict[str, list[dict]]:
+    """The rows of the queries on wide recordings."""
+    catalogue = pq.read_table(table_path(data_dir, "ecg_wide_records")).to_pylist()
+    rates, results = {row["record_id"]: row["fs_hz"] for row in catalogue}, defaultdict(list)
+    wide = pq.read_table(table_path(data_dir, "ecg_wide")).to_pandas().drop_duplicates().sort_values("sample_idx")
+    for record_id, rows in wide.groupby("record_id"):
+        for lead in ("I", "II", "V5"):
+            key, fs = {"record_id": record_id, "lead_name": lead}, rates.get(record_id)
+            values = [value if math.isfinite(value) else None for value in rows[f"lead_{lead.lower()}"]]
+            if set(values) == {None}:
+                results["analyze_chosen_leads"].append(key | {"status": "no_lead", "fs_hz": fs})
+                continue
+            results["select_leads"] += [key | {"sample_idx": i, "mv": mv} for i, mv in zip(rows["sample_idx"], values)]
+            results["analyze_chosen_leads"].append(key | feature_row(values, fs))
+    return results
+
+
 def _agreement(record_id: int, leads: dict[str, np.ndarray], tolerance: int) -> list[dict]:
     rows = []
     for a, b in combinations(sorted(leads), 2):

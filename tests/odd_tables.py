@@ -72,6 +72,8 @@ def write_all(folder: str) -> None:
         "price_requests": price_requests(),
         "ecg_records": records + monitors,
         "ecg_samples": samples,
+        "ecg_wide_records": [{"record_id": n, "fs_hz": 250.0 * (n != 3)} for n in (1, 2, 3, 5, 9)],
+        "ecg_wide": wide_rows(),
         "monitor_beats": marks,
         "ecg_record_files": wfdb_files(),
         "ecg_csv_files": signal_files(),
@@ -263,6 +265,23 @@ def waveforms() -> tuple[list[dict], list[dict]]:
     return records, samples + samples[::9] + [samples[5]] * 500
 
 
+def wide_rows() -> list[dict]:
+    trace = heartbeats(6, 250, seed=8)[0].tolist()
+    recordings = {
+        1: {"lead_i": trace, "lead_ii": trace[::-1], "lead_v5": [math.nan] * len(trace), "lead_v1": trace},
+        2: {"lead_ii": trace, "lead_v5": [*trace[:-2], None, math.inf]},
+        3: {"lead_ii": trace},
+        4: {"lead_ii": trace[:40], "lead_avr": trace[:40]},
+        5: {"lead_ii": [math.nan] * 3},
+    }
+    rows = [
+        {"record_id": record_id, "sample_idx": position, "marker": "note", **dict(zip(columns, cells))}
+        for record_id, columns in recordings.items()
+        for position, cells in enumerate(zip(*columns.values()))
+    ]
+    return rows + rows[::7]
+
+
 def monitor_marks() -> tuple[list[dict], list[dict]]:
     draw = random.Random(1)
     odds = [2000, 30, 30, 1]

@@ -46,11 +46,11 @@ def test_loose_files_are_streamed_from_subfolders(spark, tmp_path):
 
 def test_ecg_options_reach_the_job(monkeypatch):
     calls = []
-    monkeypatch.setattr(ecg_analysis, "analyze_recordings", lambda *arguments: calls.append(arguments[-1]))
-    paths = "--samples s --recordings r --output o"
+    monkeypatch.setattr(ecg_analysis, "analyze_recordings", lambda *given, leads, **_: calls.append((given[-1], leads)))
+    paths = "--samples s --recordings r --output o --leads II V5"
     cli.main(f"analyze-ecg {paths} --band.order 3 --detector.threshold 0.3 --limits.pr_ms 90 250".split())
     limits = IntervalLimits(pr_ms=(90, 250))
-    assert calls == [EcgSettings(Band(order=3), detector=Detector(threshold=0.3), limits=limits)]
+    assert calls == [(EcgSettings(Band(order=3), detector=Detector(threshold=0.3), limits=limits), ["II", "V5"])]
 
 
 def test_an_absent_input_ends_with_a_message_and_a_failure_code(tmp_path, capsys):

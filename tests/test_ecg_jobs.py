@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tacholab.operators.ecg import analysis, detection, filtering, leads, spectrum, tiles
 from tacholab.operators.ecg.rhythm import Beats
 from tacholab.operators.ecg.screening import Signals
-from tacholab.operators.ecg.settings import Band, BeatWindow, Detector, EcgSettings, Rhythm, WaveSearch
+from tacholab.operators.ecg.settings import Band, BeatWindow, Detector, EcgSettings, Notch, Rhythm, WaveSearch
 from tacholab.operators.reshape import small_table
+from tacholab.operators.schema import SchemaError
 from tacholab.plans import ecg_analysis, ecg_uploads
 from tacholab.sources import wfdb
 from tacholab.sources.tables import read_table, table_path
@@ -83,9 +84,47 @@ def test_slow_and_fast_swings_of_the_rhythm_land_in_their_bands(spark):
     assert ratios[1] > 100 and ratios[2] < 0.01
 
 
-def test_wide_recordings_become_long_ones(spark):
-    wide = small_table(spark, [(0, 1, 2.5, 9.0)], "sample_idx bigint, I int, `V1.raw` double, V2 double")
-    assert leads.stack_leads(wide, ["sample_idx"], ["I", "V1.raw"]).collect() == [(0, "I", 1.0), (0, "V1.raw", 2.5)]
+def test_a_chosen_lead_without_a_column_is_named(spark, odd_dir):
+    with pytest.raises(SchemaError, match="lead_v9"):
+        leads.select_leads(read_table(spark, odd_dir, "ecg_wide"), ["aVR", "V9"])
+
+
+def test_a_notch_that_rings_longer_than_a_tile_is_relayed_from_tile_to_tile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filtering, "_LONGEST_NOTCH_OVERLAP", 20_000)
+    rates = {1: 100.01, 2: 125.0}
+    trace = odd_tables.heartbeats(410, 100, seed=6)[0][: 20 * 2048 + 3]
+    trace = (trace + 0.3 * np.cos(2 * np.pi * 50 / 100.01 * np.arange(len(trace)))).tolist()
+    samples = [{"record_id": n, "lead_name": "I", "sample_idx": i, "mv": v} for n in rates for i, v in enumerate(trace)]
+    catalogue = [{"record_id": n, "fs_hz": fs} for n, fs in rates.items()]
+    folder = odd_tables.write_tables(tmp_path, ecg_samples=samples, ecg_records=catalogue)
+    signals = Signals.screened(*(read_table(spark, folder, table) for table in ("ecg_samples", "ecg_records")))
+
+    cleaning = filtering.cleaning_steps(EcgSettings())
+    assert tiles.tile_layout(signals, cleaning).where("record_id = 1").count() > 4
+    for steps in ([filtering.mains_notch(Notch())], cleaning):
+        filtered = filtering.filtered_samples(signals, steps).toPandas().sort_values("sample_idx")
+        for record_id, rows in filtered.groupby("record_id"):
+            before = waveforms.band_passed(trace, rates[record_id]) if len(steps) == 2 else trace
+            expected = waveforms.notched(before, rates[record_id], 50.0)
+            np.testing.assert_allclose(rows["filtered_mv"], expected, rtol=0, atol=1e-9)
+
+
+def test_ingested_recordings_feed_the_analysis_of_chosen_leads(spark, odd_dir, tmp_path):
+    ingested = ecg_uploads.ingest_wfdb(spark, table_path(odd_dir, "ecg_record_files"), f"{tmp_path}/ingested")
+    paths = (ingested.path("samples"), ingested.path("recordings"), f"{tmp_path}/analysed")
+    features = ecg_analysis.analyze_recordings(spark, *paths, leads=["II", "V9"]).read_csv("features")
+    every_lead = files.wfdb_results(odd_dir)["analyze_wfdb_uploads"]
+    assert_same_rows(features.where("status != 'no_lead'"), [row for row in every_lead if row["lead_name"] == "II"])
+    assert features.count() == 2 * len({row["record_name"] for row in every_lead})
+
+
+def test_empty_and_upper_case_wfdb_files_of_a_folder_are_judged(spark, tmp_path):
+    header = "r 1 500 2\n{} 16 1000/mV 16 0 0 0 0 II\n"
+    headers = {"a.hea": "", "b.hea": header.format("b.dat"), "C.HEA": header.format("C.DAT")}
+    for name, content in (headers | {"b.dat": "", "C.DAT": "wxyz"}).items():
+        (tmp_path / name).write_text(content)
+    verdicts = ecg_uploads.read_wfdb(spark, str(tmp_path)).select("record_name", "status")
+    assert dict(verdicts.collect()) == {"a": "bad_header", "b": "truncated", "C": "ok"}
 
 
 def test_wfdb_data_decodes_the_same_in_small_pieces(spark, odd_dir, tmp_path, monkeypatch):

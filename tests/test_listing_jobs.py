@@ -1,15 +1,17 @@
 """Loading, auditing, merging and summarising listings, beyond what the queries' results show."""
 
 import logging
+from itertools import islice
 
 import pytest
 
 from tacholab.operators.listings import market
 from tacholab.operators.listings.cleaning import clean_listings
 from tacholab.operators.listings.columns import TEXT_CELLS
+from tacholab.operators.listings.features import featured_listings
 from tacholab.operators.reshape import small_table
 from tacholab.operators.schema import SchemaError
-from tacholab.plans import loading
+from tacholab.plans import loading, profiling
 from tacholab.plans.listing_store import ListingStore
 from tacholab.queries import market as market_queries
 from tacholab.queries import profile as profile_queries
@@ -17,7 +19,7 @@ from tacholab.sources.listing_csv import read_raw_listings
 from tacholab.sources.outputs import current_run
 from tacholab.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, sql_result
-from tests.odd_tables import HEADERS, csv_text, vehicle
+from tests.odd_tables import HEADERS, csv_text, vehicle, write_tables
 
 
 def test_loading_a_folder_reports_rejected_files_extra_columns_and_dropped_rows(spark, tmp_path, caplog):
@@ -42,6 +44,57 @@ def test_loading_a_folder_reports_rejected_files_extra_columns_and_dropped_rows(
         read_raw_listings(spark, str(tmp_path))
 
 
+def test_no_file_of_a_folder_goes_unreported_and_the_loaded_table_reads_back(spark, tmp_path):
+    for seed, name in enumerate(["a.csv", "B.CSV", "_c.csv"]):
+        (tmp_path / name).write_text(csv_text(HEADERS, [vehicle(seed)]))
+    (tmp_path / "empty.csv").touch()
+    run = loading.load_and_clean(spark, str(tmp_path), str(tmp_path / "out"))
+    verdicts = dict(run.read_table("file_report").select("file_name", "status").collect())
+    assert verdicts == {"a.csv": "ok", "B.CSV": "ok", "_c.csv": "ok", "empty.csv": "empty"}
+    assert clean_listings(read_raw_listings(spark, run.path("listings"))).count() == 3
+
+
+def test_a_folder_without_usable_files_raises_and_publishes_nothing(spark, tmp_path):
+    (tmp_path / "stock.xlsx").write_text("not a listing file")
+    with pytest.raises(FileNotFoundError, match="no .csv files"):
+        profiling.profile_listings(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_cleaning_and_market_reports_on_rows_worked_out_by_hand(spark, tmp_path):
+    names = ("selling_price", "accident_history", "service_history", "location_name", "model_year", "mileage")
+    cells = [
+        ("100", "0", " Full Service ", "North", "2024", "20000"),
+        ("100", "0", " Full Service ", "North", "2024", "20000"),
+        ("300", "0", "Full Service", "North", "2026", "15000"),
+        ("150", "1", "No Service", "South", "2021", "75000"),
+        ("90", "1", "No Service", "South", "2016", "N/A"),
+        ("0", "0", "No Service", "South", "2016", "1"),
+        ("500", "0", "No Service", "South", "3000", "1"),
+        ("500", "0", "No Service", "South", "2016", "-1"),
+    ]
+    rows = [{"listing_id": number, **dict(zip(names, row))} for number, row in enumerate(cells)]
+    listings = featured_listings(read_table(spark, write_tables(tmp_path, listings=rows), "listings"))
+    assert dict(listings.select("listing_id", "mileage_per_year").collect()) == {0: 1e4, 2: 3e4, 3: 1.5e4, 4: None}
+    penalties = market.accident_penalty(listings).select("mean_price", "penalty_vs_no_accident_pct")
+    assert dict(penalties.collect()) == {200: 0, 120: 40}
+    assert {row.premium_vs_no_service_pct for row in market.service_premium(listings).collect()} == {66.67}
+    regions = market.regional_prices(listings, min_listings=2).collect()
+    assert sorted(regions) == [("North", 1, 2, 200, 200), ("South", 2, 2, 120, 120)]
+    assert market.usage_price_correlation(listings).collect() == [(3, 1.0)]
+
+
+def test_any_number_of_fuels_fills_the_grid_and_continues_on_further_sheets(spark):
+    listings = spark.range(12_000).selectExpr(
+        "string(id % 2) AS body_type", "format_string('%05d', id) AS fuel_type", "double(id) AS selling_price"
+    )
+    grid = market.FuelBodyGrid.of(listings)
+    assert grid.long_form().selectExpr("count(*)", "sum(n)").first() == (24_000, 12_000)
+    _, second = islice(grid.wide_sheets(fuels_per_sheet=2), 2)
+    assert second.columns == ["body_type", "3_00002", "4_00003"]
+    assert sorted(second.collect()) == [("0", 2.0, None), ("1", None, 3.0)]
+
+
 @pytest.mark.parametrize("name", ["absent", "absent.parquet"])
 def test_an_absent_input_is_named(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match=name):

@@ -22,9 +22,11 @@ CHECKED = {
         "error_by_segment",
         "mispriced_listings",
         "predict_price",
+        "request_drift",
         "linear_attributions",
         "sampled_attribution_importance",
     ],
+    waveforms.wide_results: ["select_leads", "analyze_chosen_leads"],
     waveforms.table_results: [
         "bandpass",
         "notch",

@@ -81,6 +81,8 @@ def test_with_constant_and_empty_columns_and_no_baseline_group(uniform_results,
         ("merge_listing_updates", 0),
         ("record_features", 0),
         ("analyze_ecg", 0),
+        ("analyze_chosen_leads", 0),
+        ("request_drift", 17),
         ("analyze_wfdb_uploads", 0),
         ("analyze_csv_uploads", 0),
     ],
