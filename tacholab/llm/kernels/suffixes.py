@@ -14,7 +14,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The text's positions, sorted by at least the first `depth` bytes of their suffixes.
 
     This is Larsson and Sadakane's refinement ("Faster suffix sorting", 2007): each pass doubles the sorted depth, and
-    touches only the groups of suffixes that still tie.
+    touches only the groups of suffixes that still tie. Those that tie to the end stay in text order.
     """
     size = len(data)
     bits = size.bit_length() or 1
@@ -35,7 +35,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
         shared = ~(heads & np.append(heads[1:], True))
         tied, members = tied[shared], members[shared]
         keys = rank[members].astype(np.int64) << bits | rank[members + known]
-        by_key = np.argsort(keys)
+        by_key = np.argsort(keys, kind="stable")
         keys, members = keys[by_key], members[by_key]
         order[tied] = members
         known *= 2
@@ -54,20 +54,23 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     place[order] = np.arange(size, dtype=np.int32)
     above = order[place[:size] - 1]
     inherits = place[above + 1] < place[1:]
-    blocks = sliding(padded(data, depth + 16), "<u8")
+    blocks = sliding(padded(data, depth + _LANE_LENGTH + 8), "<u8")
 
-    shared = np.zeros(size, np.int32)
-    matched = np.zeros(-(-size // _LANE_LENGTH), np.int64)
-    for step in range(min(_LANE_LENGTH, size)):
-        here, there = np.arange(step, size, _LANE_LENGTH), above[step::_LANE_LENGTH]
-        matched, growing = matched[: len(here)], np.arange(len(here))
+    n_lanes = -(-size // _LANE_LENGTH)
+    above, inherits = (np.resize(values, (n_lanes, _LANE_LENGTH)).T.copy() for values in (above, inherits))
+    shared = np.zeros((_LANE_LENGTH, n_lanes), np.min_scalar_type(depth))
+    matched = np.zeros(n_lanes, np.int64)
+    for step in range(_LANE_LENGTH):
+        growing = np.arange(n_lanes)
+        here, there, so_far = growing * _LANE_LENGTH + step, above[step], matched
         while len(growing):
-            so_far = matched[growing]
-            difference = blocks[here[growing] + so_far] ^ blocks[there[growing] + so_far]
-            so_far += np.bitwise_count(~difference & (difference - 1)) >> 3
-            matched[growing] = np.minimum(so_far, depth)
-            growing = growing[(difference == 0) & (so_far < depth)]
-        shared[step::_LANE_LENGTH] = matched
-        matched = np.maximum(matched - 1, 0) * inherits[step::_LANE_LENGTH]
+            difference = blocks[here + so_far] ^ blocks[there + so_far]
+            so_far = so_far + (np.bitwise_count(~difference & (difference - 1)) >> 3)
+            matched[growing] = so_far
+            going = np.flatnonzero((difference == 0) & (so_far < depth))
+            growing, here, there, so_far = growing[going], here[going], there[going], so_far[going]
+        shared[step] = matched = np.minimum(matched, depth)
+        matched = np.maximum(matched - 1, 0) * inherits[step]
+    shared = shared.T.ravel()
     shared[order[:1]] = 0
     return shared[order]

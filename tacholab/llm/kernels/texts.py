@@ -97,6 +97,14 @@ class Texts(NamedTuple):
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def spans(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bytes of some spans, end to end. They are copied in blocks, which needs no index per byte."""
+        n_blocks = -(-lengths // _PADDING)
+        positions = ranges(starts, n_blocks, _PADDING)
+        wanted = np.minimum(np.repeat(starts + lengths, n_blocks) - positions, _PADDING).astype(np.uint8)
+        blocks = sliding(self.data, f"V{_PADDING}")[positions].view(np.uint8)
+        return blocks[(np.arange(_PADDING, dtype=np.uint8) < wanted[:, None]).ravel()]
+
     def character_starts(self) -> np.ndarray:
         """True at the first byte of every code point."""
         return self.data[: self.n_bytes] & 0xC0 != 0x80

@@ -39,10 +39,14 @@ from tacholab.llm.kernels.arrays import (
 from tacholab.llm.kernels.parcels import addressed, packed, portions, unpacked
 from tacholab.llm.kernels.suffixes import common_prefixes, suffix_array
 from tacholab.llm.kernels.texts import Texts, binary_column, sliding
+from tacholab.runtime.scratch import shuffles_released, stored
 
 _ANCHORS = "bucket long, shard long, size long, keys binary, counts binary"
 _SHARED_ANCHORS = "shard long, is_crowded boolean, anchors binary"
-_RUNS = "bucket long, shard long, size long, bytes binary, fragments binary, sorted binary, spans binary"
+# A run's order is sent as the four byte planes of its window numbers, of which the upper ones compress to nothing.
+_ORDER = [f"order_{plane}" for plane in range(4)]
+_RUN_CELLS = ("bytes", "fragments", *_ORDER, "spans")
+_RUNS = "bucket long, shard long, size long, " + ", ".join(f"{name} binary" for name in _RUN_CELLS)
 _SPANS = "shard long, spans binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -84,7 +88,8 @@ def remove_repeated_passages(
         yield from search.merge_runs(batches)
 
     anchors = texts.groupBy("shard").applyInArrow(lambda rows: search.list_anchors(_Shard.of(rows)), _ANCHORS)
-    shared = anchors.groupBy("bucket").applyInArrow(count_anchors, _SHARED_ANCHORS)
+    with shuffles_released(documents.sparkSession):
+        shared = stored(anchors.groupBy("bucket").applyInArrow(count_anchors, _SHARED_ANCHORS), "shared-anchors")
     sorted_runs = with_texts(shared, lambda rows, replies: search.sort_shard(_Shard.of(rows), replies), _RUNS)
     spans = sorted_runs.groupBy("bucket").applyInArrow(merge_runs, _SPANS)
     return with_texts(spans, lambda rows, replies: _Shard.of(rows).without(replies), _RESULT)
@@ -197,7 +202,7 @@ class _Search:
             buckets[part] = shard.texts.hashes(positions[part], positions[part] + self.window) % self.n_buckets
 
         sent = self._runs_by_bucket(shard, positions, ids, buckets, in_order[~loses[in_order]])
-        settled = self._span_parcels(positions[loses] | shard.number << 32)
+        settled = _span_parcels(positions[loses] | shard.number << 32, self.window)
         relay = pa.array([shard.number] * len(settled), pa.int64())
         settled = shard.parcels(relay, np.zeros(len(settled) + 1, np.int64), spans=settled["spans"])
         return pa.concat_tables([sent, settled], promote_options="default")
@@ -207,13 +212,14 @@ class _Search:
         held = _Windows(np.zeros(0, f"S{4 + self.window}"), np.zeros(0, np.int64), np.zeros(0, np.int64))
         for rows in portions(batches, "size", self.portion):
             yield from rows.select(["shard", "spans"]).drop_null().to_batches()
-            arrived, beaten = self._received(rows.drop_columns("spans").drop_null()), []
+            (arrived, copies), beaten = self._received(rows.drop_columns("spans").drop_null()), []
+            yield copies
             while (numbers := arrived.run_numbers()).any():
                 is_odd = numbers & 1 == 1
                 numbers >>= 1
                 arrived = arrived.take(np.flatnonzero(~is_odd)).merge(arrived.take(np.flatnonzero(is_odd)), beaten)
             held = held.merge(arrived, beaten)
-            yield self._span_parcels(np.sort(np.concatenate([np.zeros(0, np.int64), *beaten])))
+            yield _span_parcels(np.sort(np.concatenate([np.zeros(0, np.int64), *beaten])), self.window)
 
     def _anchored_stretches(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first position, number and anchor of each run of a text's windows that have the same anchor."""
@@ -246,7 +252,7 @@ class _Search:
     def _sorted_windows(self, texts: Texts, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of some runs' windows in suffix order, and whether each equals the one before it."""
         lows, highs = merged_spans(starts, starts + counts + self.window - 1)
-        data = texts.data[ranges(lows, highs - lows)]
+        data = texts.spans(lows, highs - lows)
         order = suffix_array(data, self.window)
         groups = np.cumsum(common_prefixes(data, order, self.window) < self.window, dtype=np.int32)
 
@@ -259,7 +265,7 @@ class _Search:
     def _runs_by_bucket(
         self, shard: _Shard, positions: np.ndarray, ids: np.ndarray, buckets: np.ndarray, in_order: np.ndarray
     ) -> pa.Table:
-        """For each bucket, the fragments under its windows, and where in them the windows start, in suffix order."""
+        """For each bucket, the fragments under its windows, and the numbers of those windows in suffix order."""
         by_position = np.sort(in_order)
         by_position = by_position[np.argsort(buckets[by_position], kind="stable")]
         in_order = in_order[np.argsort(buckets[in_order], kind="stable")]
@@ -271,37 +277,39 @@ class _Search:
         starts, lengths = positions[by_position[firsts]], counts + self.window - 1
         fragments = np.rec.fromarrays([ids[by_position[firsts]], starts, lengths], dtype=_FRAGMENT).view(np.ndarray)
         fragment_offsets, byte_offsets = np.searchsorted(firsts, offsets), offsets_of(lengths)
-        parcel_starts = np.repeat(byte_offsets[fragment_offsets[:-1]], np.diff(fragment_offsets))
-        in_parcel = np.zeros(len(positions), np.uint32)
-        in_parcel[by_position] = ranges(byte_offsets[:-1] - parcel_starts, counts)
+        numbers = np.zeros(len(positions), "<u4")
+        numbers[by_position] = ranges(0, np.diff(offsets))
+        planes = numbers[in_order].view(np.uint8).reshape(-1, 4).T
         return shard.parcels(
             receivers,
             offsets,
-            bytes=packed(shard.texts.data[ranges(starts, lengths)], byte_offsets[fragment_offsets]),
+            bytes=packed(shard.texts.spans(starts, lengths), byte_offsets[fragment_offsets]),
             fragments=packed(fragments, fragment_offsets),
-            sorted=packed(in_parcel[in_order], offsets),
+            **{name: packed(plane.copy(), offsets) for name, plane in zip(_ORDER, planes)},
         )
 
-    def _received(self, rows: pa.Table) -> _Windows:
-        """The windows of some parcels, each parcel as one run."""
-        data, n_bytes = unpacked(rows["bytes"], np.uint8)
+    def _received(self, rows: pa.Table) -> tuple[_Windows, pa.RecordBatch]:
+        """Each parcel's windows as one run, and the spans of the fragments that lose as a whole to an earlier twin."""
+        data, _ = unpacked(rows["bytes"], np.uint8)
         fragments, n_fragments = unpacked(rows["fragments"], _FRAGMENT)
-        starts, n_windows = unpacked(rows["sorted"], np.uint32)
-        starts = starts + np.repeat(offsets_of(n_bytes)[:-1], n_windows)
-        which = np.repeat(np.arange(len(fragments), dtype=np.int32), fragments["length"])[starts]
+        ids, lengths, byte_offsets = fragments["doc_id"], fragments["length"], offsets_of(fragments["length"])
         origins = np.repeat(rows["shard"].to_numpy() << 32, n_fragments) + fragments["start"]
-        shifts = origins - offsets_of(fragments["length"])[:-1]
+        twins = binary_column(data, byte_offsets).dictionary_encode().indices.to_numpy()
+        earliest = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, twins, ids)
+        loses = ids > earliest[twins]
+        losers = np.flatnonzero(loses)[np.argsort(origins[loses])]
+
+        counts, n_windows = lengths - (self.window - 1), rows["size"].to_numpy()
+        numbers = np.stack([unpacked(rows[name], np.uint8)[0] for name in _ORDER], axis=1).view("<u4").ravel()
+        numbers = numbers + np.repeat(offsets_of(n_windows)[:-1], n_windows)
+        numbers = numbers[np.repeat(~loses, counts)[numbers]]
+        which = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[numbers]
+        starts = numbers + which * (self.window - 1)
         keys = sliding(np.concatenate([np.zeros(4, np.uint8), data]), f"S{4 + self.window}")[starts]
-        windows = _Windows(keys, fragments["doc_id"][which], starts + shifts[which])
-        windows.run_numbers()[:] = np.repeat(np.arange(len(n_windows)), n_windows)
-        return windows
-
-    def _span_parcels(self, origins: np.ndarray) -> pa.RecordBatch:
-        """The spans under some windows, addressed to their shards. `origins` must be sorted."""
-        starts, ends = merged_spans(origins, origins + self.window)
-        receivers, offsets = addressed(starts >> 32)
-        spans = np.rec.fromarrays([starts & _LOW_HALF, ends & _LOW_HALF], dtype=_SPAN).view(np.ndarray)
-        return pa.record_batch({"shard": receivers, "spans": packed(spans, offsets)})
+        windows = _Windows(keys, ids[which], starts + (origins - byte_offsets[:-1])[which])
+        windows.run_numbers()[:] = np.repeat(np.arange(len(n_windows)), n_fragments)[which]
+        return windows, _span_parcels(origins[losers], lengths[losers])
 
 
 class _Windows(NamedTuple):
@@ -346,5 +354,13 @@ class _Windows(NamedTuple):
         return both.take(order[~loses[order]])
 
 
+def _span_parcels(origins: np.ndarray, lengths: np.ndarray | int) -> pa.RecordBatch:
+    """Spans that are to go, addressed to their shards. `origins` must be sorted."""
+    starts, ends = merged_spans(origins, origins + lengths)
+    receivers, offsets = addressed(starts >> 32)
+    spans = np.rec.fromarrays([starts & _LOW_HALF, ends & _LOW_HALF], dtype=_SPAN).view(np.ndarray)
+    return pa.record_batch({"shard": receivers, "spans": packed(spans, offsets)})
+
+
 def _is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
