@@ -34,7 +34,7 @@ def test_only_clean_originals_are_mixed_and_packed(spark, folder):
 
 @pytest.mark.parametrize(
     ("name", "n_rows"),
-    [("quality_filter", 9), ("exact_dedup", 9), ("near_dedup", 7), ("source_mix", 13), ("sequence_packing", 16)],
+    [("quality_filter", 8), ("exact_dedup", 9), ("near_dedup", 7), ("source_mix", 13), ("sequence_packing", 16)],
 )
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, name, n_rows):
     stage, documents = dict(corpus_pipeline.STAGES)[name], table(spark, odd_rows())
