@@ -6,15 +6,16 @@ host and its path.
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacholab.llm.kernels.logistic import minimise
+from tacholab.functions.cells import constant_array
 from tacholab.runtime.scratch import stored_and_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -45,48 +46,34 @@ class UrlRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class UrlModel:
-    """One weight for each n-gram slot. A URL's margin is their sum over the root of their number, plus the intercept."""
+    """One weight per n-gram slot. A URL's margin is their sum over the root of their number, plus the intercept."""
 
-    weights: np.ndarray
+    weights: Sequence[float]
     intercept: float
 
     @staticmethod
-    def fit(labelled: DataFrame, penalty: float = 1e-4, max_steps: int = 30) -> UrlModel:
-        """Learn from `url` and the boolean `blocked`. Each L-BFGS step is one aggregation that returns the gradient.
+    def fit(labelled: DataFrame, penalty: float = 1e-4) -> UrlModel:
+        """Learn from `url` and the boolean `blocked`, with MLlib.
 
         Rows without a label are ignored. Without examples of both kinds the model blocks nothing.
         """
         rows = _with_parts(labelled.where(F.col("blocked").isNotNull()), F.col("blocked").cast("double"))
-        rows = rows.select("blocked", _slots().alias("slots"))
+        rows = rows.select("blocked", _gram_hashes().alias("grams"))
         rows, seen = stored_and_measured(rows, "labelled-urls", n=F.count("*"), n_blocked=F.sum("blocked"))
         if not 0 < (seen["n_blocked"] or 0) < seen["n"]:
-            return UrlModel(np.zeros(_SLOTS), -np.inf)
-
-        margin, blocked = F.col("margin"), F.col("blocked")
-        loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - blocked * margin
-        # The intercept's slope and the loss are summed in the same pass, under two further slots.
-        slots = F.explode(F.concat("slots", F.lit([_SLOTS, _SLOTS + 1]))).alias("slot")
-        slope = _probability(margin) - blocked
-        term = F.when(F.col("slot") < _SLOTS, slope / F.col("norm")).when(F.col("slot") == _SLOTS, slope).otherwise(loss)
+            return UrlModel([0.0] * _SLOTS, -math.inf)
 
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = point[:-1]
-            scored = rows.withColumns({"margin": UrlModel(weights, point[-1]).margin(), "norm": _norm()})
-            sums = np.zeros(_SLOTS + 2)
-            for slot, total in scored.select("*", slots).groupBy("slot").agg(F.sum(term)).collect():
-                sums[slot] = total / seen["n"]
-            return sums[-1] + penalty / 2 * (weights @ weights), sums[:-1] + penalty * np.append(weights, 0)
+        rows = HashingTF(inputCol="grams", outputCol="slots", numFeatures=_SLOTS, binary=True).transform(rows)
+        rows = Normalizer(inputCol="slots", outputCol="features").transform(rows)
+        fitted = LogisticRegression(labelCol="blocked", regParam=penalty, standardization=False, tol=1e-4).fit(rows)
+        return UrlModel(fitted.coefficients.toArray().round(9).tolist(), fitted.intercept)
 
-        point = minimise(objective, _SLOTS + 1, max_steps, tolerance=1e-3).round(9)
-        return UrlModel(point[:-1], float(point[-1]))
-
-    def margin(self) -> Column:
-        """The log-odds of blocking, from a column `slots`."""
-        weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "array<double>")
-        total = F.aggregate("slots", F.lit(0.0), lambda so_far, slot: so_far + F.get(weights, slot))
-        return total / _norm() + float(self.intercept)
+    def block_probability(self, slots: Column) -> Column:
+        weights = constant_array(self.weights, "double")
+        total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + F.get(weights, slot))
+        return 1 / (1 + F.exp(-total / F.sqrt(F.size(slots)) - self.intercept))
 
 
 def judge_urls(
@@ -104,8 +91,10 @@ def judge_urls(
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     ]
     rule = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    rows = _with_parts(pages, F.col("page_id")).withColumns({"slots": _slots(), "rule": rule})
-    rows = rows.withColumn("block_probability", _probability(model.margin()))
+    # This is the slot that `HashingTF` gives an integer.
+    slots = F.array_distinct(F.transform(_gram_hashes(), lambda gram: F.pmod(F.hash(gram), F.lit(_SLOTS))))
+    rows = _with_parts(pages, F.col("page_id")).withColumns({"slots": slots, "rule": rule})
+    rows = rows.withColumn("block_probability", model.block_probability(F.col("slots")))
     learned = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     name, verdict = F.col("rule")[0].alias("rule"), F.coalesce(F.col("rule")[1], learned).alias("verdict")
     return rows.select("page_id", "host", "path", name, verdict, "block_probability")
@@ -116,23 +105,15 @@ def _with_parts(rows: DataFrame, kept: Column) -> DataFrame:
     return rows.select(kept, F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()).alias("host"), path.alias("path"))
 
 
-def _slots() -> Column:
-    """The slot of every n-gram. They are cut from UTF-8 bytes, where a substring costs the same at any position."""
+def _gram_hashes() -> Column:
+    """A hash of every n-gram. They are cut from UTF-8 bytes, where a substring costs the same at any position."""
 
     def grams(part: Column, number: Column) -> Column:
         def of_size(n: int) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.length(part) - n + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.pmod(F.hash(number, F.substring(part, start, n)), F.lit(_SLOTS)))
+            return F.transform(starts, lambda start: F.hash(number, F.substring(part, start, n)))
 
         return F.concat(*map(of_size, _GRAM_BYTES))
 
     parts = F.array(F.concat(F.lit("."), "host").cast("binary"), F.lower("path").cast("binary"))
     return F.flatten(F.transform(parts, grams))
-
-
-def _norm() -> Column:
-    return F.sqrt(F.size("slots"))
-
-
-def _probability(margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin))
