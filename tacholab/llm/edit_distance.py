@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_EDITS = 14
-_CHUNK = 16
+# Finding a character takes time in proportion to its position, so the strings are cut into ever smaller chunks.
+_CHUNK_SIZES = (1 << 16, 1 << 10, 1 << 4)
 
 
 def bounded_edit_distance(first: Column, second: Column, max_edits: int) -> Column:
@@ -77,13 +78,18 @@ def _banded(a: Column, b: Column, max_edits: int) -> Column:
 
         return F.transform(F.sequence(F.lit(1), F.length(chunk[1])), mask)
 
-    def through_chunk(old: Column, start: Column) -> Column:
-        aligned = F.substring(F.concat(F.lit(" " * max_edits), a), start, _CHUNK + width)
-        masks = _let(F.array(aligned, F.substring(b, start, _CHUNK)), match_masks)
-        return F.when(old["cost"] > max_edits, old).otherwise(F.aggregate(masks, old, advanced))
+    def walked(entering: Column, both: Column, sizes: Sequence[int]) -> Column:
+        if not sizes:
+            return F.aggregate(match_masks(both), entering, advanced)
+
+        def through_chunk(old: Column, at: Column) -> Column:
+            chunks = F.array(F.substring(both[0], at, sizes[0] + width), F.substring(both[1], at, sizes[0]))
+            return F.when(old["cost"] > max_edits, old).otherwise(_let(chunks, lambda own: walked(old, own, sizes[1:])))
+
+        return F.aggregate(F.sequence(F.lit(1), F.length(both[1]), F.lit(sizes[0])), entering, through_chunk)
 
     surplus, above_start = F.length(a) - F.length(b), (1 << max_edits) - 1
     goal = F.call_function("shiftleft", F.lit(1), surplus + max_edits)
     start = state(F.lit(band - above_start), F.lit(above_start), F.abs(surplus), goal)
-    walked = F.aggregate(F.sequence(F.lit(1), F.length(b), F.lit(_CHUNK)), start, through_chunk)
-    return F.when(b == "", F.length(a)).otherwise(walked["cost"])
+    end = walked(start, F.array(F.concat(F.lit(" " * max_edits), a), b), _CHUNK_SIZES)
+    return F.when(b == "", F.length(a)).otherwise(end["cost"])

@@ -49,18 +49,17 @@ def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSet
     """Remove each line that is equal or similar to an earlier one, by `doc_id` and then by position.
 
     Returns, per input row, `doc_id`, the remaining `text`, `n_lines`, `n_removed`, and `near_copies`: for each line
-    removed for its likeness alone, its number from 0 and the earliest line it resembles. Lines end at line feeds and are
-    judged on the input. Lines without a word always stay, and a null text is one empty line. Rows that share an id do
-    not count against each other at the same line number, and rows without an id are left out.
+    removed for its likeness alone, its number from 0 and the earliest line it resembles. Lines end at line feeds and
+    are judged on the input. Lines without a word always stay, and a null text is one empty line. Rows that share an id
+    do not count against each other at the same line number, and rows without an id are left out.
     """
     texts = identified(documents).select(doc_id(), text())
     with shuffles_released(documents.sparkSession):
         lines = _distinct_lines(texts)
         earliest = _similar_places(lines, settings).groupBy("place").agg(F.min("earlier").alias("earlier"))
         firsts = lines.select("place", "checksum").join(earliest, "place", "left")
-        first = F.struct(_line_no("place").alias("line_no"), "checksum", "earlier")
-        firsts = firsts.groupBy(_doc_id("place").alias("doc_id")).agg(F.sort_array(F.collect_list(first)).alias("firsts"))
-        firsts = stored(firsts, "first-lines")
+        in_order = F.sort_array(F.collect_list(F.struct(_line_no("place").alias("line_no"), "checksum", "earlier")))
+        firsts = stored(firsts.groupBy(_doc_id("place").alias("doc_id")).agg(in_order.alias("firsts")), "first-lines")
 
     rows = texts.join(firsts, "doc_id", "left").select("doc_id", F.split("text", "\n").alias("lines"), "firsts")
     own = F.filter("firsts", lambda first: F.xxhash64(F.get("lines", first["line_no"])) == first["checksum"])
@@ -127,8 +126,8 @@ def _keyed(lines: DataFrame, settings: LineSettings, *columns: str) -> DataFrame
         if abs(shortfall - shift) <= edits - segment
     ]
     probes.sort(key=lambda probe: (probe[0], probe[2]) != (0, 0))
-    long_enough = lines.where(F.col("length") >= settings.min_chars)
-    keyed = long_enough.select(*columns, F.posexplode(F.array(*(key(*probe) for probe in probes))).alias("probe", "key"))
+    each_key = F.posexplode(F.array(*(key(*probe) for probe in probes))).alias("probe", "key")
+    keyed = lines.where(F.col("length") >= settings.min_chars).select(*columns, each_key)
     return keyed.select(*columns, "key", (F.col("probe") <= edits).alias("is_segment"))
 
 

@@ -50,9 +50,11 @@ def all_links(first, limit):
 def test_bit_parallel_distance_matches_trying_every_edit(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choices("ab é", k=rng.choice([0, 1, 3, 15, 16, 17, 50]))) for _ in range(1500)]
+    texts += ["".join(rng.choices("ab é", k=length)) for length in [3000] * 20 + [150_000] * 4]
     pairs = spark.createDataFrame([(a, mistyped(rng, a, rng.randrange(7))) for a in texts], "a string, b string")
     limits = (0, 1, 2, 4)
-    for a, b, *found in pairs.select("*", *(bounded_edit_distance(F.col("a"), F.col("b"), k) for k in limits)).collect():
+    distances = [bounded_edit_distance(F.col("a"), F.col("b"), limit) for limit in limits]
+    for a, b, *found in pairs.select("*", *distances).collect():
         assert [min(d, k + 1) for d, k in zip(found, limits)] == [edit_distance(a, b, k) for k in limits], (a, b)
 
 
