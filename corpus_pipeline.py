@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences.
 
-Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the standard tables, and works on all that its
-predecessor kept. All but the last return the columns they were given.
+Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the standard tables, and works on all that
+its predecessor kept. All but the last return the columns they were given.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.llm.exact_copies import drop_exact_copies
@@ -15,6 +17,8 @@ from tacholab.llm.packing import pack_sequences
 from tacholab.llm.quality import fit_quality_model, keep_good_documents
 from tacholab.llm.queries import SOURCE_WEIGHT_CYCLE
 from tacholab.runtime.scratch import scratch_path, scratch_scope, shuffles_released, write_and_reopen
+from tacholab.runtime.session import start_session
+from tacholab.sources.outputs import publish_table
 from tacholab.sources.tables import read_table
 
 
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark), shuffles_released(spark):
             docs = write_and_reopen(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--data-dir", required=True, help="the folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="the folder under which the packed pieces are published")
+    options = parser.parse_args()
+    pieces = run(start_session("corpus pipeline"), options.data_dir)
+    print(publish_table(pieces, options.output, "pieces").path("pieces"))
+
+
+if __name__ == "__main__":
+    main()

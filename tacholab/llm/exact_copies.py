@@ -98,7 +98,7 @@ def _received_entries(rows: pa.Table) -> np.ndarray:
 
 
 def _merged(entries: np.ndarray) -> np.ndarray:
-    """One sorted run with one entry per digest. NumPy's stable sort finds the sorted runs in its input and merges them."""
+    """One sorted run with one entry per digest. NumPy's stable sort finds the runs in its input and merges them."""
     entries = entries[np.argsort(entries["digest"], kind="stable")]
     heads = differs_from_previous(entries["digest"])
     if (differs_from_previous(entries["checksum"]) & ~heads).any():

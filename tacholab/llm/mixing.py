@@ -62,7 +62,8 @@ class Mix:
         `size` defaults to a text's words and `quality` to `prose_quality`; a null or negative one counts as nothing.
         Null is a source like any other, and one without a positive weight gets nothing. Documents are taken whole: the
         one that crosses the target is taken if at least half of it fits. Keys come from the id and the seed alone, so
-        reruns agree, and repeated rows, which each count, are taken or left together. A null id is an id like any other.
+        reruns agree, and repeated rows, which each count, are taken or left together. A null id is an id like any
+        other.
         """
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
         quality = F.nanvl((prose_quality() if quality is None else quality).cast("double"), F.lit(0.0))
@@ -115,7 +116,8 @@ def _with_targets(draws: DataFrame, weights: DataFrame, budget_share: float, max
 
     ceiling = F.col("source_size") * max_epochs
     weighted = sources.where(F.col("weight") > 0).withColumn("headroom", ceiling / F.col("weight"))
-    guesses = with_totals_before(weighted, [], ["headroom", "source_key"], capped=ceiling, capped_weight=F.col("weight"))
+    order = ["headroom", "source_key"]
+    guesses = with_totals_before(weighted, [], order, capped=ceiling, capped_weight=F.col("weight"))
     budget, all_weight = budget_share * (totals["size"] or 0), totals["weight"] or 0.0
     level = guesses.agg(F.max(F.try_divide(budget - F.col("capped"), all_weight - F.col("capped_weight")))).first()[0]
 

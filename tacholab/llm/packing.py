@@ -19,7 +19,8 @@ from tacholab.runtime.scratch import stored_with_total
 
 _PIECE_ORDER = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "size", "copy", "start"))]
 _RESULT = (
-    "doc_id long, copy long, size long, start long, length long, sequence_id long, offset long, capacity long, used long"
+    "doc_id long, copy long, size long, start long, length long, "
+    "sequence_id long, offset long, capacity long, used long"
 )
 
 
@@ -40,8 +41,8 @@ def pack_sequences(
     """Place every document in sequences whose permitted lengths are the keys of `costs`.
 
     `size` is a document's length, by default in words; pass a token count to pack tokens. Only a document longer than
-    the longest sequence is cut. Returns one row per piece: `doc_id`, `copy`, `size`, the piece's `start` and `length` in
-    the document, its `sequence_id` and `offset` there, and that sequence's `capacity` and `used` length.
+    the longest sequence is cut. Returns one row per piece: `doc_id`, `copy`, `size`, the piece's `start` and `length`
+    in the document, its `sequence_id` and `offset` there, and that sequence's `capacity` and `used` length.
 
     Rows with the same id and size are numbered as copies from 0 and all packed; a null id is an id like any other. An
     empty document, or one of null size, is a piece of length 0. Ties go by id, so reruns agree.

@@ -37,7 +37,8 @@ FROM texts LEFT JOIN covered USING (doc_id)
 URL_PARTS_AND_RULES = r"""
 WITH parts AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS found,
-        translate(found.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, found.path AS path
+        translate(found['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        found['path'] AS path
     FROM pages
 ), rules(rule_host, rule_path) AS (
     VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from tacholab.llm.packing import best_fit, pack_sequences, sequence_costs
+from tacholab.llm.sequences import fill_sequences
 from tests.llm.corpus import odd_rows, table, tuples, words
 
 
@@ -42,3 +43,9 @@ def test_all_rows_are_packed_tightly_and_reruns_agree(spark):
 def test_any_length_column_can_be_packed(spark):
     pieces = pack_sequences(table(spark, [(1, "abcde"), (2, None), (3, "abc")]), {4: 1.0}, size=F.length("text"))
     assert assert_packs(pieces.collect(), [(1, 5), (2, 0), (3, 3)], [4]) == 1
+
+
+def test_sequences_are_filled_with_their_pieces_words(spark):
+    documents = table(spark, [(1, "a b c d e"), (2, None), (None, "x y z")])
+    filled = fill_sequences(documents, pack_sequences(documents, {4: 1.0})).drop("sequence_id")
+    assert tuples(filled) == [(4, list("abcd"), [1, 2], [0, 4]), (4, list("xyze"), [None, 1], [0, 3])]

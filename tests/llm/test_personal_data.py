@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tacholab.llm.kernels.mentions import seed_spans
 from tacholab.llm.personal_data import find_personal_data
+from tacholab.llm.redaction import redacted
 from tests.llm.corpus import odd_rows, prose, table, tuples
 
 FRAGMENTS = [*"a_@.-+ (9é\n", "b.c", "x@y.z", "1.2.3.4", "256", "000", "4111 1111 1111 1111", "+1 (555) 010-0199"]
@@ -64,3 +65,9 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_in_two_steps(spark):
     found = find_personal_data(table(spark, enumerate(texts))).collect()
     discovered = [(s.kind, texts[row.doc_id][s.start : s.end]) for row in found for s in row.spans if not s.is_seed]
     assert sorted(discovered) == sorted([("email", f"handle_{n % 8}") for n in range(32)] + [("email", "zed@intranet")])
+
+
+def test_overlapping_spans_are_redacted_as_one(spark):
+    documents = table(spark, [(1, "é a@10.0.0.1 or 10.0.0.2!"), (2, "nothing"), (3, None)])
+    rows = find_personal_data(documents).join(documents, "doc_id").select("doc_id", redacted("text", "spans"))
+    assert tuples(rows) == [(1, "é <email> or <ip>!"), (2, "nothing"), (3, None)]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
+from tacholab.llm import __main__ as command_line
 from tacholab.llm import queries, statements
 from tacholab.llm.packing import DEFAULT_COSTS
 from tacholab.sources.tables import table_path
@@ -50,8 +51,8 @@ def test_against_sql(spark, sample_dir, query, statement):
 
 def test_passage_digests(spark, sample_dir, rows):
     expected = [
-        {"doc_id": n, "n_bytes": size, "n_removed": size - len(kept), "n_spans": len(spans), "kept_sha256": sha256(kept)}
-        for n, size, spans, kept in without_repeats(rows, 50)
+        {"doc_id": n, "n_bytes": size, "n_removed": size - len(kept), "n_spans": len(cuts), "kept_sha256": sha256(kept)}
+        for n, size, cuts, kept in without_repeats(rows, 50)
     ]
     assert_same_rows(queries.passage_dedup(spark, sample_dir), expected)
 
@@ -93,6 +94,8 @@ def test_the_mix_takes_about_each_target(spark, sample_dir):
         assert abs(own["taken"].sum() - target) <= own["size"].max() / 2
 
 
-def test_packing(spark, sample_dir, rows):
-    sizes = [(doc_id, len(words(text))) for doc_id, text in rows]
-    assert assert_packs(queries.sequence_packing(spark, sample_dir).collect(), sizes, DEFAULT_COSTS) > 0.97
+def test_packing_from_the_command_line(spark, sample_dir, rows, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "start_session", lambda _: spark)
+    command_line.main(["sequence_packing", "--data-dir", sample_dir, "--output", str(tmp_path)])
+    pieces = spark.read.parquet(capsys.readouterr().out.strip()).collect()
+    assert assert_packs(pieces, [(doc_id, len(words(text))) for doc_id, text in rows], DEFAULT_COSTS) > 0.97

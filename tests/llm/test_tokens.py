@@ -15,7 +15,7 @@ from tacholab.llm.queries import TOKENIZER_FILE
 from tacholab.llm.tokens import index_tokens, tokens_in_prefix, truncate
 from tests.llm.corpus import odd_rows, prose, table, tuples
 
-FRAGMENTS = [*" \n\r\t▁\x00-=.*/(;aeinrst0é語🙂ﬁ\ufffd", "    ", " the", "tion", "ing", "<s>", "</s>", "<0x0A>", "====", "и"]
+FRAGMENTS = [*" \n\r\t▁\x00-=.*/(;aeinrst0éи語🙂ﬁ\ufffd", "    ", " the", "tion", "ing", "<s>", "</s>", "<0x0A>", "===="]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,8 @@ def test_every_prefix_of_a_few_words(counter, count, texts):
 
 def test_every_prefix_of_many_words_side_by_side(counter, count):
     rng = random.Random(9)
-    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(60))) for _ in range(300)] + [prose(rng, 30) for _ in range(60)]
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(60))) for _ in range(300)]
+    texts += [prose(rng, 30) for _ in range(60)]
     assert_every_prefix_counted(counter, count, texts)
 
 
