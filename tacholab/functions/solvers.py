@@ -31,8 +31,8 @@ def shortest_by_eigenvectors(covariance: np.ndarray, to_label: np.ndarray) -> np
 def shortest_by_conjugate_gradients(times: Product, variances: np.ndarray, to_label: np.ndarray) -> np.ndarray:
     """The same for a matrix too large to decompose.
 
-    Plain conjugate gradients never leave the matrix' range, and so find the shortest solution. They are slow to fit very
-    rare categories, which a second, preconditioned run finishes.
+    Plain conjugate gradients never leave the matrix' range, and so find the shortest solution. They are slow to fit
+    very rare categories, which a second, preconditioned run finishes.
     """
     weights = np.zeros(len(to_label))
     for scale in (np.ones(len(to_label)), variances):

@@ -64,7 +64,8 @@ class Distribution:
         stored_as = {share: name for name, share in QUARTILES.items()}
         if self.description and stored_as.keys() >= set(quantiles.values()):
             moments = (name for name in self.description.columns if name not in QUARTILES)
-            return self.description.select(*moments, *(F.col(stored_as[p]).alias(name) for name, p in quantiles.items()))
+            wanted = (F.col(stored_as[share]).alias(name) for name, share in quantiles.items())
+            return self.description.select(*moments, *wanted)
 
         value, weight = F.col("value"), F.col("weight")
         counted = self.groups.look(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tacholab.functions.cells import constant_array
@@ -151,23 +151,33 @@ class Analysis:
             .fillna({"n_beats": 0})
         )
 
-    def annotated_signal(self, seconds: tuple[float, float] | None = None) -> DataFrame:
+    def annotated_signal(self, seconds: tuple[float, float] | None = None, own_times: bool = False) -> DataFrame:
         """Every sample with `time_s`, its `raw` and `filtered` value and the flag `r_peak`.
 
-        `seconds` is an inclusive time range. It only selects rows; the analysis has seen the whole series.
+        `seconds` is an inclusive time range. It only selects rows; the analysis has seen the whole series. With
+        `own_times`, the times are the samples' own `time_s` instead of following from the sampling rate.
         """
         tiles, fs_hz = self.tiles, F.col("fs_hz")
         if seconds:
             start_s, end_s = seconds
             tiles = tiles.where((F.col("core_stop") / fs_hz >= start_s) & (F.col("core_start") / fs_hz <= end_s))
-        block_peaks = self.peaks.groupBy(
-            *self.keys, whole_quotient(F.col("r_sample"), BLOCK_SAMPLES).alias("block_no")
-        ).agg(F.collect_list("r_sample").alias("peaks"))
-        blocks = core_blocks(tiles, self.keys, ["raw", FILTERED]).join(block_peaks, [*self.keys, "block_no"], "left")
-        samples = as_samples(blocks, [*self.keys, "fs_hz", "peaks"], ["raw", FILTERED]).select(
+        block = [*self.keys, "block_no"]
+
+        def by_block(rows: DataFrame, position: str) -> GroupedData:
+            return rows.groupBy(*self.keys, whole_quotient(F.col(position), BLOCK_SAMPLES).alias("block_no"))
+
+        block_peaks = by_block(self.peaks, "r_sample").agg(F.collect_list("r_sample").alias("peaks"))
+        curves = ["raw", FILTERED]
+        blocks = core_blocks(tiles, self.keys, curves).join(block_peaks, block, "left")
+        if own_times:
+            times = F.sort_array(F.collect_list(F.struct("sample_idx", "time_s")))["time_s"].alias("time_s")
+            # Sample tables compress so well that their file size would tempt the planner into a broadcast.
+            blocks = blocks.join(by_block(self.signals.samples, "sample_idx").agg(times).hint("merge"), block)
+            curves.append("time_s")
+        samples = as_samples(blocks, [*self.keys, "fs_hz", "peaks"], curves).select(
             *self.keys,
             "sample_idx",
-            (F.col("sample_idx") / fs_hz).alias("time_s"),
+            "time_s" if own_times else (F.col("sample_idx") / fs_hz).alias("time_s"),
             "raw",
             F.col(FILTERED).alias("filtered"),
             F.coalesce(F.array_contains("peaks", F.col("sample_idx")), F.lit(False)).alias("r_peak"),

@@ -107,7 +107,7 @@ class Signals:
 
 
 def sample_counts(samples: DataFrame, record_key: str) -> DataFrame:
-    """Each series' `SAMPLE_COUNTS`. Positions are counted as bits of 64-bit words, which shrinks the shuffle to a 64th."""
+    """Each series' `SAMPLE_COUNTS`. Positions are counted as bits of words, which shrinks the shuffle to a 64th."""
     require_columns(samples, (record_key, LEAD, "sample_idx", "mv"), "samples")
     bit = F.expr("shiftleft(1L, int(sample_idx & 63))")
     words = samples.groupBy(record_key, LEAD, F.shiftright("sample_idx", 6)).agg(

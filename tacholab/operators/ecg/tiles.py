@@ -109,7 +109,8 @@ def _chain_reports(pass_name: str) -> Callable[[pa.Table], pa.Table]:
         states = [np.zeros(math.isqrt(reports.shape[1]))]
         for report in reports[:-1]:
             states.append(report.reshape(len(states[0]), -1) @ np.append(states[-1], 1.0))
-        return rows.drop_columns("report").append_column(f"{pass_name}_state", pa.array(map(np.ndarray.tobytes, states)))
+        cells = pa.array([state.tobytes() for state in states])
+        return rows.drop_columns("report").append_column(f"{pass_name}_state", cells)
 
     return chain
 

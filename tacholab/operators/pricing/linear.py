@@ -123,7 +123,7 @@ def gather_moments(
 
 
 def _origin(preprocessor: Preprocessor) -> np.ndarray:
-    """Numbers are summed from their fill values, which keeps near-constant ones from cancelling when they are centred."""
+    """Numbers are summed from their fill values, which keeps near-constant ones from cancelling when centred."""
     origin = np.zeros(preprocessor.n_features + 1)
     for learned, numbers in preprocessor.blocks:
         origin[numbers.start] = 0.0 if learned.kind == "cat" else (learned.fill - learned.center) / learned.spread

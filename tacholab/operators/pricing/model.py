@@ -128,7 +128,7 @@ class PriceModel:
 
 
 def with_inputs(vehicles: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
-    """Raw vehicles with typed numbers as a model sees them: NaN and infinite numbers as null, and the derived inputs."""
+    """Raw vehicles with typed numbers as a model sees them: NaN and infinity as null, and the derived inputs."""
     numbers = (*MEASURES, *BINARY_INPUTS)
     require_columns(vehicles, (*numbers, *CATEGORICAL_INPUTS), "vehicles")
     usable = vehicles.withColumns({name: finite(F.col(name).cast("double")) for name in numbers})

@@ -59,7 +59,7 @@ class Input:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The learned inputs in feature order, and the table of their categories: `input_name`, `category`, `category_no`."""
+    """The learned inputs in feature order, and their categories: `input_name`, `category`, `category_no`."""
 
     inputs: Sequence[Input]
     vocabulary: DataFrame
@@ -152,7 +152,7 @@ class Preprocessor:
         return rows.select(*carried, "feature", value.alias("feature_value"), *per_feature)
 
     def design_matrix(self, listings: DataFrame, carried: Sequence[str]) -> DataFrame:
-        """One row per listing and feature but the indicators that are 0: `carried`, `feature_no` and `feature_value`."""
+        """One row per listing and feature but indicators of 0: `carried`, `feature_no` and `feature_value`."""
         entries = F.inline(F.arrays_zip("feature_nos", "feature_values")).alias("feature_no", "feature_value")
         return self.with_entries(listings).select(*carried, entries).where(F.col("feature_no").isNotNull())
 

@@ -36,7 +36,8 @@ _TASKS_FOR_SPEED = 8
 _MAX_ROWS_PER_TASK = 200_000
 _MAX_CELLS_PER_TASK = 30_000_000
 _LEAVES = (
-    "tree int, node int, value double, features array<int>, lower array<double>, upper array<double>, shares array<double>"
+    "tree int, node int, value double, "
+    "features array<int>, lower array<double>, upper array<double>, shares array<double>"
 )
 
 _fitting = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)

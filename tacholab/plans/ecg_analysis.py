@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.filtering import FILTERED
@@ -75,9 +75,7 @@ def analyze_wide(
     return run
 
 
-def write_exports(
-    run: Run, signals: Signals, settings: EcgSettings, retime: Callable[[DataFrame], DataFrame] = lambda signal: signal
-) -> None:
+def write_exports(run: Run, signals: Signals, settings: EcgSettings, own_times: bool = False) -> None:
     """Analyse the signals and write `features`, `annotated_signal` and `beat_intervals` as CSV."""
     analysis = Analysis.of(signals, settings, curves=("raw", FILTERED))
     beats = stored(analysis.measured_beats(), "beats")
@@ -85,7 +83,7 @@ def write_exports(
         beats.sparkSession,
         [
             lambda: run.write_csv("features", analysis.features(beats)),
-            lambda: run.write_csv("annotated_signal", retime(analysis.annotated_signal())),
+            lambda: run.write_csv("annotated_signal", analysis.annotated_signal(own_times=own_times)),
             lambda: run.write_csv("beat_intervals", beats.drop("baseline_mv")),
         ],
     )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.features import RHYTHM_FEATURES
-from tacholab.operators.ecg.screening import LEAD, OK, Signals
+from tacholab.operators.ecg.screening import OK, Signals
 from tacholab.operators.ecg.settings import DETECTOR_PRESETS, Band, EcgSettings
 from tacholab.plans.ecg_analysis import write_exports
 from tacholab.runtime.concurrency import together
@@ -42,12 +42,13 @@ def wfdb_signals(recordings: DataFrame, settings: EcgSettings, leads: Sequence[s
 def ingest_wfdb(spark: SparkSession, files_path: str, output: str) -> Run:
     """Publish `samples` and `recordings`, ready for analysis, and the `unreadable` recordings with the reason."""
     recordings = stored(read_wfdb(spark, files_path), "recordings")
+    catalogue = recordings.where(F.col("status") == OK).select("record_name", "fs_hz")
     run = start_run(spark, output)
     *_, n_unreadable = together(
         spark,
         [
             lambda: run.write_table("samples", wfdb.read_samples(recordings)),
-            lambda: run.write_table("recordings", recordings.where(F.col("status") == OK).select("record_name", "fs_hz")),
+            lambda: run.write_table("recordings", catalogue),
             lambda: _report_unreadable(run, recordings.select("record_name", "status")),
         ],
     )
@@ -88,15 +89,8 @@ def analyze_csv(
             lambda: stored(signal_csv.read_samples(files).drop("fs_hz"), "samples"),
         ],
     )
-    sample_key = ["file_id", LEAD, "sample_idx"]
-
-    def with_own_times(signal: DataFrame) -> DataFrame:
-        # Sample tables compress so well that their file size would tempt the planner into a broadcast.
-        times = samples.select(*sample_key, "time_s").hint("merge")
-        return signal.drop("time_s").join(times, sample_key).select(*signal.columns)
-
     signals = Signals.screened(samples, inspected, "file_id", settings, leads, inspected.where(F.col("status") == OK))
-    return _export(signals, inspected.select("file_id", "file_name", "status"), output, settings, with_own_times)
+    return _export(signals, inspected.select("file_id", "file_name", "status"), output, settings, own_times=True)
 
 
 def rhythm_report(
@@ -108,17 +102,11 @@ def rhythm_report(
     return report.select("record_name", "status", *RHYTHM_FEATURES)
 
 
-def _export(
-    signals: Signals,
-    verdicts: DataFrame,
-    output: str,
-    settings: EcgSettings,
-    retime: Callable[[DataFrame], DataFrame] = lambda signal: signal,
-) -> Run:
+def _export(signals: Signals, verdicts: DataFrame, output: str, settings: EcgSettings, own_times: bool = False) -> Run:
     spark = verdicts.sparkSession
     run = start_run(spark, output)
     _, n_unreadable = together(
-        spark, [lambda: write_exports(run, signals, settings, retime), lambda: _report_unreadable(run, verdicts)]
+        spark, [lambda: write_exports(run, signals, settings, own_times), lambda: _report_unreadable(run, verdicts)]
     )
     run.finish(n_unreadable=n_unreadable)
     return run

@@ -62,8 +62,8 @@ def stream_uploads(spark: SparkSession, folder: str, suffixes: Sequence[str], fi
 
     A file that is empty, or whose name starts with `_` or `.`, is taken to be still on its way and is not read.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter=_glob(suffixes), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", _glob(suffixes))
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return _as_uploads(reader.load(Location(spark, folder).require("input folder")), identified_by="path")
 
 

@@ -97,7 +97,8 @@ class BeatDetection(StreamJob):
         is_reached = F.col("raw_stop") >= F.zeroifnull("searched")
         for step in (step for step in steps if step.is_relayed is not None):
             is_reached |= step.is_relayed
-        layout = stored(tile_layout(signals, steps).join(progress, _SERIES).where(is_reached).drop("searched"), "layout")
+        layout = tile_layout(signals, steps).join(progress, _SERIES)
+        layout = stored(layout.where(is_reached).drop("searched"), "layout")
         earlier = self._samples.lookup(layout.select(*_SERIES, each_raw_block().alias("block_no")))
         signals = replace(signals, samples=signals.samples.unionByName(earlier))
         self._tiles.commit(process_tiles(signals, steps, [detection.PROPOSALS], layout=layout), batch_id)

@@ -225,7 +225,7 @@ def test_a_single_training_row_gives_empty_reports_rather_than_errors(split):
 
 
 def test_tuning_scores_each_trial_by_cross_validation_and_refits_the_best(spark, split, preprocessor):
-    small = {family: {**SPACES[family], "n_trees": OneOf([3]), "max_depth": OneOf([2, 3])} for family in SMALL_ENSEMBLES}
+    small = {name: {**SPACES[name], "n_trees": OneOf([3]), "max_depth": OneOf([2, 3])} for name in SMALL_ENSEMBLES}
     small["boosted_trees"]["feature_share"] = OneOf([1.0])
     search = tuning.Search(n_trials=2, spaces=SPACES | small)
     tuned = tuning.tune(split, search, preprocessor)
