@@ -26,14 +26,8 @@ def bounded_edit_distance(first: Column, second: Column, max_edits: int) -> Colu
     return F.when(gap > max_edits, gap).otherwise(_let(cores, lambda p: _banded(p["a"], p["b"], max_edits)))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _trimmed(pair: Column, end: Callable, rest: Callable) -> Column:
-    """Both strings without what they have in common at one end, whose length is found by bisection."""
-    a, b = pair["a"], pair["b"]
+def common_length(a: Column, b: Column, end: Callable = F.left) -> Column:
+    """How many characters two strings share at their start, or with `F.right` at their end; found by bisection."""
 
     def longest_match(shortest: Column) -> Column:
         def extended(known: Column, step: Column) -> Column:
@@ -42,8 +36,19 @@ def _trimmed(pair: Column, end: Callable, rest: Callable) -> Column:
 
         return F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), extended)
 
+    return _let(F.least(F.length(a), F.length(b)), longest_match)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it. Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _trimmed(pair: Column, end: Callable, rest: Callable) -> Column:
+    """Both strings without what they have in common at one end."""
+    a, b = pair["a"], pair["b"]
     return _let(
-        _let(F.least(F.length(a), F.length(b)), longest_match),
+        common_length(a, b, end),
         lambda shared: F.struct(rest(a, F.length(a) - shared).alias("a"), rest(b, F.length(b) - shared).alias("b")),
     )
 

@@ -1,11 +1,8 @@
 """Removing lines that repeat an earlier line exactly or within a few edits, in DataFrame operations only.
 
-The similar lines come from a partition-based edit join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line is cut into
-one segment more than the edits allowed, so that a similar line must contain one of them unchanged and near the same
-place. Segments are indexed under their line's length and their number, and every line probes those few places.
-
-Copies of a line are merged first. The keys are then only counted, and just the lines that share one go on to the join.
-There a crowded key is split over a grid of tasks, and a pair becomes a row only if its character counts permit a match.
+Copies of a line are merged first. The keys of the edit join in `segments` are then only counted, and just the lines
+that share one go on to the join. There a crowded key is refined, a large one is split over a grid of tasks, and a pair
+becomes a row, to be verified, only if its character counts permit a match.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tacholab.llm.documents import WORD, doc_id, identified, text
 from tacholab.llm.edit_distance import MAX_EDITS, bounded_edit_distance
+from tacholab.llm.segments import keyed, refined, shared_keys
 from tacholab.llm.spread import broadcast_if_few, join_groups
 from tacholab.runtime.scratch import shuffles_released, stored, stored_with_total
 
@@ -34,10 +32,14 @@ _PROFILE = [f"profile_{n}" for n in range(len(_COUNTED_CHARACTERS) // _COUNTS_PE
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Lines of fewer than `min_chars` characters match only exactly. `block_lines` of one key meet in one task."""
+    """Lines of fewer than `min_chars` characters match only exactly.
+
+    The other two values only tune the join: a key of over `crowd_lines` is refined, and `block_lines` meet in a task.
+    """
 
     max_edits: int = 2
     min_chars: int = 20
+    crowd_lines: int = 20_000
     block_lines: int = 2000
 
     def __post_init__(self) -> None:
@@ -108,29 +110,6 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     return stored(lines.withColumns({"length": F.length("line"), "checksum": F.xxhash64("line")}), "lines")
 
 
-def _keyed(lines: DataFrame, settings: LineSettings, *columns: str) -> DataFrame:
-    """One row per substring that a line looks up. Its own segments come first, and double as its index entries."""
-    edits = settings.max_edits
-
-    def key(shortfall: int, segment: int, shift: int) -> Column:
-        indexed_length = (F.col("length") - shortfall).cast("long")
-        start, end = (F.floor(indexed_length * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
-        return F.xxhash64(indexed_length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
-
-    # At most `segment` edits lie before some intact segment, and at most the rest after it. That bounds its shift.
-    probes = [
-        (shortfall, segment, shift)
-        for shortfall in range(edits + 1)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shortfall - shift) <= edits - segment
-    ]
-    probes.sort(key=lambda probe: (probe[0], probe[2]) != (0, 0))
-    each_key = F.posexplode(F.array(*(key(*probe) for probe in probes))).alias("probe", "key")
-    keyed = lines.where(F.col("length") >= settings.min_chars).select(*columns, each_key)
-    return keyed.select(*columns, "key", (F.col("probe") <= edits).alias("is_segment"))
-
-
 def _profile() -> list[Column]:
     """How often a line has each of some common characters. An edit flips at most two bits, an insertion one."""
 
@@ -146,19 +125,19 @@ def _profile() -> list[Column]:
 
 def _similar_places(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """`place`, `earlier` and `distance` of every two different lines within `max_edits`."""
-    keys = _keyed(lines, settings).groupBy("key").agg(F.count("*").alias("n"), F.max("is_segment").alias("is_indexed"))
-    keys, n_keys = stored_with_total(keys.where(F.col("is_indexed") & (F.col("n") > 1)).select("key", "n"), "keys")
-    places = _keyed(lines, settings, "checksum").join(broadcast_if_few(keys.select("key"), n_keys), "key", "semi")
+    lines, edits = lines.where(F.col("length") >= settings.min_chars), settings.max_edits
+    keys, n_keys = stored_with_total(shared_keys(keyed(lines, edits)), "keys")
+    places = keyed(lines, edits, "checksum").join(broadcast_if_few(keys.select("key"), n_keys), "key", "semi")
     places, n_places = stored_with_total(places.select("checksum").distinct(), "candidates")
     lines = lines.join(broadcast_if_few(places, n_places), "checksum", "semi")
     lines = stored(lines.select("place", "line", "length", *_profile()), "candidate-lines")
 
-    entries = join_groups(_keyed(lines, settings, "place", "length", *_PROFILE), keys, "key", "n", "place")
-    pairs = _candidate_pairs(stored(entries, "entries"), settings)
+    entries = join_groups(keyed(lines, edits, "place", "length", *_PROFILE), keys, "key", "n", "place")
+    pairs = _candidate_pairs(refined(stored(entries, "entries"), lines, edits, settings.crowd_lines), settings)
     pairs = pairs.join(lines.select("place", "line"), "place")
     pairs = pairs.join(lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
-    distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), settings.max_edits)
-    return pairs.select("place", "earlier", distance.alias("distance")).where(F.col("distance") <= settings.max_edits)
+    distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), edits)
+    return pairs.select("place", "earlier", distance.alias("distance")).where(F.col("distance") <= edits)
 
 
 def _candidate_pairs(entries: DataFrame, settings: LineSettings) -> DataFrame:

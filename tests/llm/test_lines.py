@@ -1,21 +1,11 @@
 import random
-from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tacholab.llm.edit_distance import bounded_edit_distance
 from tacholab.llm.lines import LineSettings, remove_repeated_lines, similar_lines
-from tests.llm.corpus import odd_rows, table, tuples, words
-
-
-def edit_distance(a, b, limit):
-    """The distance, or `limit + 1` if it is larger, by trying every edit at the first difference."""
-    if abs(len(a) - len(b)) > limit:
-        return limit + 1
-    same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), None)
-    if same is None:
-        return abs(len(a) - len(b))
-    return 1 + min(edit_distance(a[same + i :], b[same + j :], limit - 1) for i, j in ((1, 1), (0, 1), (1, 0)))
+from tests.llm.brute_force import all_links, edit_distance, first_places
+from tests.llm.corpus import odd_rows, table, tuples
 
 
 def mistyped(rng, text, n_edits):
@@ -33,20 +23,6 @@ def rows_of_similar_lines():
     return [(n - 5, "\n".join(lines[n::60])) for n in range(60)]
 
 
-def first_places(rows):
-    first = {}
-    for doc_id, text in rows:
-        for number, line in enumerate((text or "").split("\n") if doc_id is not None else []):
-            first[line] = min(first.get(line, (doc_id, number)), (doc_id, number))
-    return {line: place for line, place in first.items() if words(line)}
-
-
-def all_links(first, limit):
-    lines = sorted((place, line) for line, place in first.items() if len(line) >= 20)
-    pairs = ((later, earlier, edit_distance(a, b, limit)) for (earlier, a), (later, b) in combinations(lines, 2))
-    return [pair for pair in pairs if pair[2] <= limit]
-
-
 def test_bit_parallel_distance_matches_trying_every_edit(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choices("ab é", k=rng.choice([0, 1, 3, 15, 16, 17, 50]))) for _ in range(1500)]
@@ -64,6 +40,14 @@ def test_the_join_finds_every_similar_pair_when_keys_are_split(spark, tiny_tasks
     assert tuples(similar_lines(table(spark, rows), LineSettings(max_edits=3, block_lines=9))) == tuples(expected)
 
 
+def test_refining_crowded_keys_loses_no_similar_pair(spark):
+    rng = random.Random(19)
+    names = ("".join(rng.choices("abé", k=rng.randint(3, 7))) for _ in range(400))
+    rows = [*enumerate((f"Posted by the user {name} today" for name in names), 100), *rows_of_similar_lines()]
+    expected = [(*later, *earlier, distance) for later, earlier, distance in all_links(first_places(rows), 2)]
+    assert tuples(similar_lines(table(spark, rows), LineSettings(crowd_lines=30))) == tuples(expected)
+
+
 def test_only_first_lines_without_an_earlier_likeness_stay(spark):
     rows = rows_of_similar_lines() + odd_rows()
     first, resembled, expected = first_places(rows), {}, []

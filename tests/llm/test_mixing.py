@@ -5,22 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tacholab.llm.mixing import Mix, cycling_weights
+from tests.llm.brute_force import reshared_targets
 from tests.llm.corpus import odd_rows, prose, table, tuples, words
 
 
-def reshared_targets(sizes):
-    order = sorted(sizes, key=lambda source: (source is None, source))
-    weights, targets = {source: 1 + rank % 3 for rank, source in enumerate(order)}, {}
-    while True:
-        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        above = [source for source, weight in weights.items() if level * weight > 3 * sizes[source]]
-        if not above:
-            return targets | {source: level * weight for source, weight in weights.items()}
-        for source in above:
-            targets[source] = 3 * sizes[source]
-            del weights[source]
-
-
 def test_sources_reach_their_reshared_targets_by_whole_epochs_first(spark, tiny_tasks):
     rng = random.Random(15)
     counts = {"web": 200, "Z": 1, "books": 40, "é": 70, "": 25, "\uffff": 3, "🙂": 90}

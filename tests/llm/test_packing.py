@@ -1,30 +1,13 @@
 import random
-from collections import defaultdict
-from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from tacholab.llm.packing import best_fit, pack_sequences, sequence_costs
 from tacholab.llm.sequences import fill_sequences
+from tests.llm.brute_force import assert_packs
 from tests.llm.corpus import odd_rows, table, tuples, words
 
 
-def assert_packs(pieces, sizes, capacities):
-    """Every (doc_id, size) is covered once, and every sequence is gapless and of the smallest length that holds it."""
-    documents, sequences = defaultdict(list), defaultdict(list)
-    for piece in pieces:
-        documents[piece.doc_id, piece.size, piece.copy].append((piece.start, piece.length))
-        sequences[piece.sequence_id, piece.capacity, piece.used].append((piece.offset, piece.length))
-    assert tuples(key[:2] for key in documents) == tuples(sizes)
-    assert len({key[0] for key in sequences}) == len(sequences)
-    for total, spans in [*((k[1], v) for k, v in documents.items()), *((k[2], v) for k, v in sequences.items())]:
-        starts, lengths = zip(*sorted(spans))
-        assert [*starts, total] == list(accumulate(lengths, initial=0))
-    assert all(len(spans) == max(-(-size // max(capacities)), 1) for (_, size, _), spans in documents.items())
-    assert all(capacity == min(c for c in capacities if c >= used) for _, capacity, used in sequences)
-    return sum(used for _, _, used in sequences) / sum(capacity for _, capacity, _ in sequences)
-
-
 def test_the_tightest_bin_takes_a_piece_and_the_cheapest_size_is_opened():
     assert best_fit([7, 4, 4, 2], {10: 1.0}) == ([0, 1, 1, 1], [0, 0, 4, 8], [7, 10])
     assert best_fit([5, 5, 5, 5], {10: 1.0, 20: 1.5})[2] == [20]

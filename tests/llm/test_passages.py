@@ -1,6 +1,5 @@
 import os
 import random
-import re
 
 import numpy as np
 import pytest
@@ -9,24 +8,10 @@ from hypothesis import strategies as st
 
 from tacholab.llm.kernels.suffixes import common_prefixes, suffix_array
 from tacholab.llm.passages import remove_repeated_passages
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import odd_rows, prose, reworded, table, tuples
 
 
-def without_repeats(rows, window):
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None]
-    first = {}
-    for doc_id, data in sorted(texts):
-        for start in range(len(data) - window + 1):
-            first.setdefault(data[start : start + window], doc_id)
-    for doc_id, data in texts:
-        gone = bytearray(len(data))
-        for start in range(len(data) - window + 1):
-            if first[data[start : start + window]] < doc_id:
-                gone[start : start + window] = b"\x01" * window
-        spans = [match.span() for match in re.finditer(b"\x01+", gone)]
-        yield doc_id, len(data), spans, bytes(byte for byte, lost in zip(data, gone) if not lost)
-
-
 def result(spark, rows, **options):
     found = remove_repeated_passages(table(spark, rows), **options).collect()
     return tuples((row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in found)

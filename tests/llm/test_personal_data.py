@@ -1,7 +1,6 @@
 """All addresses and numbers here are made up for the tests."""
 
 import random
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,31 +8,12 @@ from hypothesis import strategies as st
 from tacholab.llm.kernels.mentions import seed_spans
 from tacholab.llm.personal_data import find_personal_data
 from tacholab.llm.redaction import redacted
+from tests.llm.brute_force import literal_seeds
 from tests.llm.corpus import odd_rows, prose, table, tuples
 
 FRAGMENTS = [*"a_@.-+ (9é\n", "b.c", "x@y.z", "1.2.3.4", "256", "000", "4111 1111 1111 1111", "+1 (555) 010-0199"]
 
 
-def passes_luhn(digits):
-    doubled = "".join(str(int(digit) * (1 + place % 2)) for place, digit in enumerate(reversed(digits)))
-    return sum(map(int, doubled)) % 10 == 0
-
-
-def literal_seeds(text):
-    tests = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
-        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found, digits: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found, digits: 13 <= len(digits) <= 19 and passes_luhn(digits)),
-        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found, digits: 9 <= len(digits) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in tests.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0], re.findall("[0-9]", match[0]))
-    ]
-
-
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_seeds_are_the_valid_leftmost_matches(text):

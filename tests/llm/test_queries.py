@@ -14,13 +14,15 @@ from tacholab.llm import queries, statements
 from tacholab.llm.packing import DEFAULT_COSTS
 from tacholab.sources.tables import table_path
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import (
+    assert_packs,
+    classes_of_all_pairs,
+    first_places,
+    literal_seeds,
+    reshared_targets,
+    without_repeats,
+)
 from tests.llm.corpus import words
-from tests.llm.test_lines import first_places
-from tests.llm.test_mixing import reshared_targets
-from tests.llm.test_near_copies import classes_of_all_pairs
-from tests.llm.test_packing import assert_packs
-from tests.llm.test_passages import without_repeats
-from tests.llm.test_personal_data import literal_seeds
 
 
 @pytest.fixture(scope="module")
