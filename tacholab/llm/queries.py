@@ -17,7 +17,7 @@ from tacholab.llm.passages import remove_repeated_passages
 from tacholab.llm.personal_data import find_personal_data
 from tacholab.llm.quality import fit_quality_model, judge_quality
 from tacholab.llm.starter_urls import starter_urls
-from tacholab.llm.tokens import chars_within_budget, index_tokens
+from tacholab.llm.tokens import index_tokens
 from tacholab.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from tacholab.sources.tables import read_table
 
@@ -90,12 +90,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens, and how many of its characters fit a context. The folder defaults to TOKENIZER_DIR."""
     model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return index_tokens(read_table(spark, data_dir, "documents"), model_path).select(
+    return index_tokens(read_table(spark, data_dir, "documents"), model_path, [CONTEXT_TOKENS]).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-        chars_within_budget("token_steps", CONTEXT_TOKENS).alias("chars_within_limit"),
+        F.col("chars_within")[0].alias("chars_within_limit"),
     )
 
 

@@ -6,7 +6,7 @@ fewer. `index_tokens` therefore stores, for every character, by how much it chan
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.llm.documents import doc_id, valid_text
-from tacholab.llm.kernels.arrays import segment_sums
 from tacholab.llm.kernels.prefix_counts import PrefixCounter
 from tacholab.llm.kernels.texts import binary_column, slices
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _PROBE = "  Naïve  tokenizers\tnormalise ﬁne １２ things,\n\nunbelievably 🙂 "
 
 
-def index_tokens(documents: DataFrame, model_path: str) -> DataFrame:
-    """Per input row, whatever its id: `doc_id`, `text`, `n_tokens` and `token_steps`.
+def index_tokens(documents: DataFrame, model_path: str, budgets: Sequence[int] = ()) -> DataFrame:
+    """Per input row, whatever its id: `doc_id`, `text`, `n_tokens`, `token_steps` and `chars_within`.
+
+    The last is `chars_within_budget` for each of the `budgets` that are known beforehand, which saves them a pass.
 
     Counts are those of the SentencePiece library without begin and end tokens; a null or empty text has none. The model
     is a file on the submitting machine. It must be a BPE model with byte fallback that leaves the text unnormalised, as
@@ -38,14 +39,20 @@ def index_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     if np.cumsum(PrefixCounter(model).steps(pa.array([_PROBE]))[0]).tolist() != list(map(len, expected)):
         raise ValueError(f"{model_path} is not a BPE model with byte fallback and without normalisation")
 
-    @F.arrow_udf("n_tokens long, token_steps binary")
+    @F.arrow_udf("n_tokens long, token_steps binary, chars_within array<long>")
     def index(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(model)
         for column in columns:
             for part in slices(column, _SLICE_BYTES):
                 steps, offsets = counter.steps(part)
-                fields = [segment_sums(steps, offsets, np.int64), binary_column(steps, offsets)]
-                yield pa.StructArray.from_arrays(fields, ["n_tokens", "token_steps"])
+                per_text = np.split(steps, offsets[1:-1])
+                within = [[_longest_within(own, budget) for budget in budgets] for own in per_text]
+                fields = {
+                    "n_tokens": np.array([own.sum() for own in per_text]),
+                    "token_steps": binary_column(steps, offsets),
+                    "chars_within": pa.array(within, pa.list_(pa.int64())),
+                }
+                yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     texts = documents.select(doc_id(), valid_text())
     return texts.withColumn("index", index("text")).select("doc_id", "text", "index.*")
@@ -57,12 +64,8 @@ def tokens_in_prefix(token_steps: Column | str, n_chars: Column | int) -> Column
 
 
 def chars_within_budget(token_steps: Column | str, max_tokens: Column | int) -> Column:
-    """The length in code points of the longest prefix that has at most `max_tokens` tokens. Null if either argument is."""
-
-    def longest(steps: np.ndarray, limit: int) -> int:
-        return np.flatnonzero(np.cumsum(steps) <= limit).max(initial=-1) + 1 if steps.sum() > limit else len(steps)
-
-    return _asked(token_steps, max_tokens, longest)
+    """The length in code points of the longest prefix of at most `max_tokens` tokens. Null if either argument is."""
+    return _asked(token_steps, max_tokens, _longest_within)
 
 
 def truncate(indexed: DataFrame, max_tokens: Column | int) -> DataFrame:
@@ -76,6 +79,12 @@ def truncate(indexed: DataFrame, max_tokens: Column | int) -> DataFrame:
     )
 
 
+def _longest_within(steps: np.ndarray, max_tokens: int) -> int:
+    if steps.sum() <= max_tokens:
+        return len(steps)
+    return int(np.flatnonzero(np.cumsum(steps) <= max_tokens).max(initial=-1)) + 1
+
+
 def _asked(token_steps: Column | str, limit: Column | int, question) -> Column:
     @F.arrow_udf("long")
     def answer(cells: pa.Array, limits: pa.Array) -> pa.Array:
