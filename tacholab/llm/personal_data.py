@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers that pass a fixed format test are the *seeds*. The few
 words before or after a mention are its *patterns*. Patterns and distinct identifiers, the *instances*, form a graph
 that is scored back and forth: a pattern is as reliable as the share of all its occurrences in the corpus that trusted
-instances fill, and an instance is as reliable as its best pattern. So "card no:" comes to reveal numbers in formats that
-no test knows, these reveal further patterns, and a word like "the" never does.
+instances fill, and an instance is as reliable as its best pattern. So "card no:" comes to reveal numbers in formats
+that no test knows, these reveal further patterns, and a word like "the" never does.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tacholab.llm.spread import join_groups
 from tacholab.runtime.scratch import stored, stored_with_total
 
 _FILTER_WORDS = 1 << 16
+_HELD_OCCURRENCES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
             yield from map(mentions, slices(column, 2 << 20))
 
     texts = documents.select(doc_id(), valid_text())
-    rows = texts.select("doc_id", mentions_in("text").alias("mentions"), F.monotonically_increasing_id().alias("row_no"))
-    rows = stored(rows, "mentions")
+    rows = texts.select("doc_id", mentions_in("text").alias("mentions"))
+    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
     every = rows.select("row_no", F.inline("mentions"))
 
     found = join_groups(every.drop("kind"), _discovered(every, texts, bootstrap), "instance", "n_mentions", "row_no")
@@ -90,10 +91,8 @@ def _discovered(every: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Dat
         trusted = stored(_trusted_patterns(edges, seeds.unionByName(discovered), bootstrap), "trusted-patterns")
         reached = join_groups(edges.select("pattern", "instance"), trusted, "pattern", "n_instances", "instance")
         best = reached.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        before = n_discovered
-        discovered, n_discovered = stored_with_total(
-            unknown.join(best, "instance").select("instance", "n_mentions", "best.kind", "best.confidence"), "discovered"
-        )
+        discovered, before = unknown.join(best, "instance").select("instance", "n_mentions", "best.*"), n_discovered
+        discovered, n_discovered = stored_with_total(discovered, "discovered")
         if n_discovered == before:
             break
     return discovered
@@ -124,10 +123,17 @@ def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
         bits[number] = word
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seen in map(all_patterns, slices(batch["text"])):
-                passing = seen[bits[seen >> 6 & _FILTER_WORDS - 1] >> (seen & 63) & 1 == 1]
-                yield pa.record_batch(list(np.unique(passing, return_counts=True)), ["pattern", "n"])
+        held = [np.zeros(0, np.int64)]
+        for seen in (all_patterns(part) for batch in batches for part in slices(batch["text"])):
+            held.append(seen[bits[seen >> 6 & _FILTER_WORDS - 1] >> (seen & 63) & 1 == 1])
+            if sum(map(len, held)) > _HELD_OCCURRENCES:
+                yield _tally(held)
+                del held[1:]
+        yield _tally(held)
 
     counts = texts.select("text").mapInArrow(count, "pattern long, n long")
     return counts.groupBy("pattern").agg(F.sum("n").alias("n_occurrences"))
+
+
+def _tally(occurrences: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.unique(np.concatenate(occurrences), return_counts=True)), ["pattern", "n"])
