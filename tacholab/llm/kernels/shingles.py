@@ -41,6 +41,10 @@ class Bags(NamedTuple):
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(self.n_texts), np.diff(self.offsets))
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's part of its text's total count."""
+        return self.counts / segment_sums(self.counts, self.offsets)[self.rows()]
+
     def signatures(self, registers: int) -> np.ndarray:
         """One row of shingle hashes per text. Two texts agree in a register with their probability Jaccard similarity.
 
@@ -98,8 +102,7 @@ class Bags(NamedTuple):
         If shares s and t of two texts' shingles occur in both, their similarity is at most 1 / (1/s + 1/t - 1), and
         exactly that when no shingle repeats.
         """
-        rows = self.rows()
-        shares = self.counts / segment_sums(self.counts, self.offsets)[rows]
+        rows, shares = self.rows(), self.shares()
         by_hash = np.argsort(self.hashes)
         by_hash = by_hash[_has_equal_neighbour(self.hashes[by_hash])]
         is_open = np.bincount(rows[by_hash], shares[by_hash], self.n_texts) >= threshold

@@ -1,18 +1,19 @@
 """Finding near copies by ProbMinHash signatures, banding and exact verification.
 
-Texts that agree in a whole band of their signatures share a *bucket*. Every two texts of a bucket are either verified or
-already known to be in one class, yet no pairs are ever listed: texts are gathered into *tiles* of bounded size, and a
-tile reports just enough links to connect what is similar in it.
+Texts that agree in a whole band of their signatures share a *bucket*. Every two texts of a bucket are either verified
+or already known to be in one class, yet no pairs are ever listed: texts are gathered into *tiles* of bounded size, and
+a tile reports just enough links to connect what is similar in it.
 
 1. Each text joins the *neighbourhood* of the smallest id within two buckets' reach. A neighbourhood is one tile, or if
    it is large, a tree of tiles that overlap a little. That settles a tight group of any size in linear time.
 2. Where a bucket still holds different classes from different tiles, its texts meet in further tiles. A large class is
-   never compared with itself there. Only a crowd of texts that are alike, yet not alike enough, costs quadratic work,
-   and that is spread evenly.
+   never compared with itself there, and a crowd first loses the texts that are too much their own to match any other.
+   Only what then remains of a crowd costs quadratic work, spread evenly over tiles.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +26,14 @@ from tacholab.llm.documents import boxed, doc_id, identified, valid_text
 from tacholab.llm.kernels.arrays import GOLDEN, scrambled
 from tacholab.llm.kernels.shingles import Bags
 from tacholab.llm.kernels.texts import slices
+from tacholab.llm.overlap import shared_shares
 from tacholab.llm.spread import broadcast_if_few, join_groups
 from tacholab.runtime.scratch import stored, stored_with_total
 
 _ONE_GUEST_IN = 8
+# A group of more blocks than this is a crowd.
+_CROWD_BLOCKS = 4
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,8 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
         _buckets(F.col("text"), settings).alias("buckets"),
     )
     sketches = stored(sketches, "sketches")
-    originals = sketches.groupBy("digest", "load", "buckets").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    originals = stored(originals, "originals")
+    by_text = sketches.groupBy("digest", "load", "buckets")
+    originals = stored(by_text.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "originals")
 
     repeated = originals.where(F.col("n") > 1).select("digest", "n", F.col("node").alias("root"))
     copies = join_groups(sketches.select("digest", F.col("doc_id").alias("node")), repeated, "digest", "n", "node")
@@ -116,15 +121,16 @@ def _verified_links(originals: DataFrame, texts: DataFrame, settings: NearCopySe
     placed, _ = _in_blocks(stored(nearest.join(onward, "pivot").select("node", "load", "group"), "neighbourhoods"))
     roots = components(_links_in_tiles(_neighbourhood_tiles(placed), texts, settings))
     placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return roots.unionByName(_links_in_tiles(_remaining_tiles(stored(placed, "classes"), members), texts, settings))
+    visits = _without_hopeless(_remaining_visits(stored(placed, "classes"), members), texts, settings)
+    return roots.unionByName(_links_in_tiles(_tiles_of_visits(visits), texts, settings))
 
 
 def _in_blocks(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each node a `block` of its `group`, so that a block's load is about 1. Also returns the groups."""
+    """Give each node a `block` of its `group`, one of `n_blocks` with a load of about 1. Also returns the groups."""
     groups = nodes.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"), F.count("*").alias("n_nodes"))
     groups = stored(groups, "groups")
     placed = join_groups(nodes, groups, "group", "n_nodes", "node")
-    return placed.select(*nodes.columns, F.pmod(F.xxhash64("node"), "n_blocks").alias("block")), groups
+    return placed.drop("n_nodes").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")), groups
 
 
 def _neighbourhood_tiles(placed: DataFrame) -> DataFrame:
@@ -135,8 +141,8 @@ def _neighbourhood_tiles(placed: DataFrame) -> DataFrame:
     return visits.select("node", F.col("node").alias("root"), F.xxhash64("group", "block").alias("tile"))
 
 
-def _remaining_tiles(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """Tiles in which every two nodes meet that share a bucket, but so far neither a class nor a block."""
+def _remaining_visits(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each node with every `group` in which another shares a bucket with it, but so far neither a class nor a block."""
     classes = stored(placed.groupBy("root").agg(F.sum("load").alias("bulk"), F.count("*").alias("n")), "class-sizes")
     is_large = F.col("bulk") >= 0.5
     regrouped = join_groups(placed, classes, "root", "n", "node").select(
@@ -157,9 +163,24 @@ def _remaining_tiles(placed: DataFrame, members: DataFrame) -> DataFrame:
         low, high = F.col(f"{name}_range")[0], F.col(f"{name}_range")[1]
         unsettled = unsettled.where((low != F.col(name)) | (high != F.col(name)))
 
-    home = F.xxhash64("group", "block").alias("home")
-    visits = unsettled.select("node", "root", home, F.col("other_group").alias("group")).distinct()
-    visits = join_groups(visits, groups, "group", "n_nodes", "node")
+    home = (F.xxhash64("group", "block").alias("home"), F.col("n_blocks").alias("home_blocks"))
+    visits = unsettled.select("node", "root", "load", *home, F.col("other_group").alias("group")).distinct()
+    return join_groups(visits, groups, "group", "n_nodes", "node")
+
+
+def _without_hopeless(visits: DataFrame, texts: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """Drop the visits from and to crowds of nodes that cannot reach the threshold with anyone on such a visit."""
+    in_crowd = F.greatest("home_blocks", "n_blocks") > _CROWD_BLOCKS
+    visits, crowd_load = stored_with_total(visits, "visits", F.when(in_crowd, F.col("load")))
+    if not crowd_load:
+        return visits
+    crowd = visits.where(in_crowd).select("node", "root").distinct().join(texts, "node")
+    shares = shared_shares(crowd, settings.words_per_shingle, math.ceil(crowd_load))
+    return visits.join(shares, "node", "left").where(~in_crowd | (F.col("share") >= settings.threshold - _ROUNDING))
+
+
+def _tiles_of_visits(visits: DataFrame) -> DataFrame:
+    """A visitor meets each block of the group in the tile of that block and its own."""
     visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     away = F.xxhash64("group", "block")
     return visits.select("node", "root", F.xxhash64(F.least("home", away), F.greatest("home", away)).alias("tile"))

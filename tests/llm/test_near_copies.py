@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -8,34 +7,9 @@ import pytest
 from tacholab.llm.components import components
 from tacholab.llm.kernels.shingles import Bags
 from tacholab.llm.near_copies import NearCopySettings, near_copy_classes
-from tests.llm.corpus import odd_rows, prose, reworded, table, tuples, words
-
-
-def bag(text):
-    tokens = words((text or "").lower())
-    return Counter(tuple(tokens[start : start + 5]) for start in range(max(len(tokens) - 4, 1)))
-
-
-def probability_jaccard(x, y):
-    pairs = Counter((x[shingle], y[shingle]) for shingle in x.keys() | y.keys())
-    return sum(
-        n / sum(m * max(a / p, b / q) for (a, b), m in pairs.items()) for (p, q), n in pairs.items() if p and q
-    )
-
-
-def smallest_connected(ids, links):
-    label = {node: node for node in ids}
-    for one, other in links:
-        low, high = sorted((label[one], label[other]))
-        label = {node: low if root == high else root for node, root in label.items()}
-    return label
-
-
-def classes_of_all_pairs(rows):
-    bags = [(doc_id, bag(text)) for doc_id, text in rows if doc_id is not None]
-    pairs = ((a, b, x, y) for (a, x), (b, y) in combinations(bags, 2) if not x.keys().isdisjoint(y))
-    links = [(a, b) for a, b, x, y in pairs if probability_jaccard(x, y) >= 0.8 - 1e-9]
-    return smallest_connected([doc_id for doc_id, _ in bags], links)
+from tacholab.llm.overlap import shared_shares
+from tests.llm.brute_force import bag, classes_of_all_pairs, probability_jaccard, smallest_connected
+from tests.llm.corpus import odd_rows, prose, reworded, table, tuples
 
 
 def test_registers_agree_with_the_probability_jaccard_similarity():
@@ -72,6 +46,19 @@ def test_classes_match_all_pairs_when_groups_outgrow_their_tiles(spark, tiny_tas
     assert tuples(found) == tuples(classes_of_all_pairs(rows).items())
 
 
+def test_shares_count_only_shingles_that_another_class_has(spark):
+    rng = random.Random(18)
+    passage = prose(rng, 30)
+    texts = [f"{passage} {prose(rng, 5 * n)} {passage}" for n in range(12)] + [prose(rng, 20)] * 2 + ["", ""]
+    crowd = [(node, 12 if node == 13 else node, text) for node, text in enumerate(texts)]
+    expected = {}
+    for node, root, text in crowd:
+        elsewhere = {shingle for _, other, theirs in crowd if other != root for shingle in bag(theirs)}
+        expected[node] = sum(count for shingle, count in bag(text).items() if shingle in elsewhere) / bag(text).total()
+    found = shared_shares(spark.createDataFrame(crowd, "node long, root long, text string"), 5, n_buckets=3)
+    assert dict(found.collect()) == pytest.approx({node: share for node, share in expected.items() if share})
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(6).sample(range(1000), 90)
     links = [(max(pair), min(pair)) for n, pair in enumerate(zip(nodes, nodes[1:])) if n % 40 != 39]
