@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacholab.llm.documents import boxed, doc_id, identified, text
+from tacholab.llm.documents import doc_id, identified, text
 from tacholab.llm.kernels.arrays import differs_from_previous
 from tacholab.llm.kernels.parcels import addressed, packed, unpacked
 from tacholab.llm.kernels.texts import flattened
 from tacholab.llm.spread import join_groups
+from tacholab.llm.survivors import survivors
 from tacholab.runtime.scratch import stored, stored_with_total
 
 # Every run of white space but a lone space, which needs no replacing.
@@ -59,10 +60,8 @@ def exact_copies(documents: DataFrame, fan_in: int = 8, rows_per_lane: int = 500
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """One input row for each distinct text: that with the smallest id, and the least such row if several have it."""
-    keepers = exact_copies(documents).where(F.col("doc_id") == F.col("keep_id"))
-    keepers = keepers.select("doc_id", "digest").distinct()
-    rows = boxed(identified(documents), doc_id(), _digest(_normalised())).join(keepers, ["doc_id", "digest"], "semi")
-    return rows.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    verdicts = exact_copies(documents).withColumns({"kept": F.col("doc_id") == F.col("keep_id"), "n_rows": F.lit(1)})
+    return survivors(documents, verdicts, digest=_digest(_normalised()))
 
 
 def _normalised() -> Column:

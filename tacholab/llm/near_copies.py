@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.llm.components import components
-from tacholab.llm.documents import boxed, doc_id, identified, valid_text
+from tacholab.llm.documents import doc_id, identified, valid_text
 from tacholab.llm.kernels.arrays import GOLDEN, scrambled
 from tacholab.llm.kernels.shingles import Bags
 from tacholab.llm.kernels.texts import slices
 from tacholab.llm.overlap import shared_shares
 from tacholab.llm.spread import broadcast_if_few, join_groups
+from tacholab.llm.survivors import survivors
 from tacholab.runtime.scratch import stored, stored_with_total
 
 _ONE_GUEST_IN = 8
@@ -63,6 +64,17 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
     texts form one class. Rows that share an id are one document with all their texts' links, and rows without an id are
     left out.
     """
+    return _classes(documents, settings).drop("n_rows")
+
+
+def drop_near_copies(documents: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
+    """One input row for each class: that with the smallest id, and the least such row if several have it."""
+    classes = _classes(documents, settings)
+    return survivors(documents, classes.withColumn("kept", F.col("doc_id") == F.col("class_id")))
+
+
+def _classes(documents: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """Each `doc_id` with its `class_id` and its number of rows, `n_rows`."""
     texts = identified(documents).select(doc_id(), valid_text())
     sketches = texts.select(
         "doc_id",
@@ -79,15 +91,8 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
     copies = copies.where(F.col("node") != F.col("root")).select("node", "root")
 
     roots = components(copies.unionByName(_verified_links(originals, texts, settings))).toDF("doc_id", "root")
-    ids = sketches.select("doc_id").distinct()
-    return ids.join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
-
-
-def drop_near_copies(documents: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
-    """One input row for each class: that with the smallest id, and the least such row if several have it."""
-    keepers = near_copy_classes(documents, settings).where(F.col("doc_id") == F.col("class_id"))
-    rows = boxed(documents, doc_id()).join(keepers, "doc_id", "semi")
-    return rows.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    ids = sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    return ids.join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_rows")
 
 
 def _buckets(text: Column, settings: NearCopySettings) -> Column:
