@@ -1,15 +1,22 @@
-"""Sending NumPy arrays through a Spark shuffle: one compressed cell per destination instead of one row per element."""
+"""Sending NumPy arrays through a Spark shuffle: one cell per destination instead of one row per element.
+
+The more destinations a job has, the shorter its cells. Only long ones are compressed, since a short one would grow by
+its frame and cost a Python call of its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from tacholab.llm.kernels.arrays import differs_from_previous
+from tacholab.llm.kernels.texts import binary_column, flattened
+
+_SHORTEST_COMPRESSED = 32
 
 
 def addressed(destinations: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -19,17 +26,17 @@ def addressed(destinations: np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One cell for each segment of `values`."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    cells = [compress(values[start:end].tobytes()) for start, end in pairwise(offsets.tolist())]
-    return pa.array(cells, pa.binary())
+    """One cell for each segment of `values`. A short one stays as it is, unless it could be taken for compressed."""
+    cells = binary_column(np.ascontiguousarray(values).view(np.uint8), offsets * values.itemsize)
+    is_long = pc.greater_equal(pc.binary_length(cells), _SHORTEST_COMPRESSED)
+    return _converted(cells, pc.or_(is_long, _has_frame_header(cells)), zstandard.ZstdCompressor(level=1).compress)
 
 
 def unpacked(cells: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values of all cells end to end, and how many each held."""
-    contents = list(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()))
-    counts = np.fromiter(map(len, contents), np.int64, len(contents)) // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(contents), dtype), counts
+    cells = cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells
+    data, offsets = flattened(_converted(cells, _has_frame_header(cells), zstandard.ZstdDecompressor().decompress))
+    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
 
 
 def portions(batches: Iterable[pa.RecordBatch], size_column: str, limit: int) -> Iterator[pa.Table]:
@@ -46,3 +53,12 @@ def portions(batches: Iterable[pa.RecordBatch], size_column: str, limit: int) ->
                 held, total = [], 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def _has_frame_header(cells: pa.Array) -> pa.Array:
+    return pc.starts_with(cells, zstandard.FRAME_HEADER)
+
+
+def _converted(cells: pa.Array, chosen: pa.Array, convert: Callable[[bytes], bytes]) -> pa.Array:
+    replacements = pa.array(list(map(convert, cells.filter(chosen).to_pylist())), cells.type)
+    return pc.replace_with_mask(cells, chosen, replacements)
