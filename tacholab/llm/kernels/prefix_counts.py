@@ -53,6 +53,10 @@ class PrefixCounter:
         self._fence = next(character for character in map(chr, count(1)) if character not in number)
         self._judged_pairs = np.zeros(1 << _CACHE_BITS, np.int64)
 
+    def encoded_length(self, text: str) -> int:
+        """The library's own count."""
+        return len(self._encoder.encode(text))
+
     def steps(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """By how much each character of the texts changes its text's token count, and the texts' offsets."""
         spaced = pc.binary_join_element_wise("", pc.replace_substring(column.cast(pa.string()), _SPACE_MARK, " "), " ")

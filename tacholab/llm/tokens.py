@@ -11,11 +11,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.llm.documents import doc_id, valid_text
+from tacholab.llm.kernels.byte_prefix_counts import BytePrefixCounter
 from tacholab.llm.kernels.prefix_counts import PrefixCounter
 from tacholab.llm.kernels.texts import binary_column, slices
 
@@ -28,20 +28,19 @@ def index_tokens(documents: DataFrame, model_path: str, budgets: Sequence[int] =
 
     The last is `chars_within_budget` for each of the `budgets` that are known beforehand, which saves them a pass.
 
-    Counts are those of the SentencePiece library without begin and end tokens; a null or empty text has none. The model
-    is a file on the submitting machine. It must be a BPE model with byte fallback that leaves the text unnormalised, as
-    is usual for language models; one that disagrees with the library on a probe text raises `ValueError`.
+    Counts are those of the model's own library without begin and end tokens; a null or empty text has none. The model
+    is a file on the submitting machine: a `.json` byte-level BPE tokenizer, or else a SentencePiece BPE model with byte
+    fallback. It must leave the text unnormalised, as is usual for language models; one of another kind, or one that
+    disagrees with its library on a probe text, raises `ValueError`.
     """
     model = Path(model_path).read_bytes()
-    expected = sentencepiece.SentencePieceProcessor(model_proto=model).encode(
-        [_PROBE[: end + 1] for end in range(len(_PROBE))]
-    )
-    if np.cumsum(PrefixCounter(model).steps(pa.array([_PROBE]))[0]).tolist() != list(map(len, expected)):
-        raise ValueError(f"{model_path} is not a BPE model with byte fallback and without normalisation")
+    make_counter = BytePrefixCounter if Path(model_path).suffix == ".json" else PrefixCounter
+    if not _agrees_with_library(make_counter(model)):
+        raise ValueError(f"{model_path} is not a BPE model that covers all bytes and leaves the text unnormalised")
 
     @F.arrow_udf("n_tokens long, token_steps binary, chars_within array<long>")
     def index(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(model)
+        counter = make_counter(model)
         for column in columns:
             for part in slices(column, _SLICE_BYTES):
                 steps, offsets = counter.steps(part)
@@ -79,6 +78,11 @@ def truncate(indexed: DataFrame, max_tokens: Column | int) -> DataFrame:
     )
 
 
+def _agrees_with_library(counter: PrefixCounter | BytePrefixCounter) -> bool:
+    expected = [counter.encoded_length(_PROBE[: end + 1]) for end in range(len(_PROBE))]
+    return np.cumsum(counter.steps(pa.array([_PROBE]))[0]).tolist() == expected
+
+
 def _longest_within(steps: np.ndarray, max_tokens: int) -> int:
     if steps.sum() <= max_tokens:
         return len(steps)
