@@ -22,6 +22,9 @@ LEAD = "lead_name"
 BLOCK_SAMPLES = 2048
 SAMPLE_COUNTS = "n_samples bigint, n_missing bigint, first_idx bigint, last_idx bigint, lowest double, highest double"
 
+# Any further unusable series are shorter, and go when the samples are joined to the tiles of the usable ones.
+_BROADCAST_SERIES = 10_000
+_UNUSABLE_SHARE_TOLERATED = 0.2
 _EXTREMES = {
     "first_idx": (F.min, "sample_idx"),
     "last_idx": (F.max, "sample_idx"),
@@ -61,13 +64,14 @@ def judge_counts(counts: DataFrame, recordings: DataFrame, record_key: str, sett
 
 @dataclass(frozen=True)
 class Signals:
-    """A table of samples together with the stored verdicts on its series, and the size of the usable ones."""
+    """A table of samples together with the stored verdicts on its series, and a few of their sizes."""
 
     samples: DataFrame
     series: DataFrame
     keys: tuple[str, str]
     n_usable_blocks: int
     longest: int
+    n_unusable_samples: int
 
     @classmethod
     def screened(
@@ -96,15 +100,26 @@ class Signals:
     def of(cls, samples: DataFrame, series: DataFrame, record_key: str) -> Signals:
         """From verdicts that are already made."""
         length = F.when(F.col("status") == OK, F.col("n_samples"))
-        sizes = {"n_blocks": F.sum(F.ceil(length / BLOCK_SAMPLES)), "longest": F.max(length)}
+        sizes = {
+            "n_usable_blocks": F.sum(F.ceil(length / BLOCK_SAMPLES)),
+            "longest": F.max(length),
+            "n_unusable_samples": F.sum(F.when(F.col("status") != OK, F.col("n_samples"))),
+        }
         series, sizes = stored_and_measured(series, "series", **sizes)
-        return cls(samples, series, (record_key, LEAD), sizes["n_blocks"] or 0, sizes["longest"] or 0)
+        return cls(samples, series, (record_key, LEAD), **{name: size or 0 for name, size in sizes.items()})
 
     @property
     def usable(self) -> DataFrame:
         """The rows of `series` that passed."""
         return self.series.where(F.col("status") == OK)
 
+    def samples_worth_moving(self) -> DataFrame:
+        """The samples without those of the longest unusable series, if enough go to pay for a lookup per sample."""
+        if self.n_unusable_samples <= _UNUSABLE_SHARE_TOLERATED * self.n_usable_blocks * BLOCK_SAMPLES:
+            return self.samples
+        unusable = self.series.where(F.col("status") != OK).orderBy(F.desc("n_samples"), *self.keys)
+        return self.samples.join(F.broadcast(unusable.limit(_BROADCAST_SERIES)), list(self.keys), "left_anti")
+
 
 def sample_counts(samples: DataFrame, record_key: str) -> DataFrame:
     """Each series' `SAMPLE_COUNTS`. Positions are counted as bits of words, which shrinks the shuffle to a 64th."""

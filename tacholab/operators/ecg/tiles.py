@@ -180,7 +180,7 @@ def _raw_tiles(signals: Signals, layout: DataFrame) -> DataFrame:
         needed_blocks = layout.repartition(*signals.keys, "tile_no").withColumn("block_no", each_block).hint("merge")
     in_order = F.sort_array(F.collect_list(F.struct("strip_no", "samples")))
     return (
-        pack_strips(signals.samples, signals.keys)
+        pack_strips(signals.samples_worth_moving(), signals.keys)
         .withColumn("block_no", whole_quotient(F.col("strip_no"), BLOCK_SAMPLES // STRIP_SAMPLES))
         .join(needed_blocks, [*signals.keys, "block_no"])
         .groupBy(*layout.drop("raw_stop").columns)
