@@ -7,6 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacholab.functions.cells import constant_array
+from tacholab.llm.alignment import Alignment
+from tacholab.llm.contamination import find_contamination, hit_words
 from tacholab.llm.exact_copies import exact_copies
 from tacholab.llm.kernels.mentions import KINDS
 from tacholab.llm.lines import remove_repeated_lines
@@ -19,11 +22,18 @@ from tacholab.llm.quality import fit_quality_model, judge_quality
 from tacholab.llm.starter_urls import starter_urls
 from tacholab.llm.tokens import index_tokens
 from tacholab.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
+from tacholab.llm.whitening import Whitening
+from tacholab.operators.reshape import computed_once
+from tacholab.runtime.scratch import stored
 from tacholab.sources.tables import read_table
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
+# Embeddings are whitened as whole numbers: so many steps per unit, around a level far from zero.
+GRID_STEPS, GRID_LEVEL = 64, 1_000_000
+WHITENED_COMPONENTS = 32
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -110,6 +120,64 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in (BYTE_TOKENIZER_FILE, TOKENIZER_FILE))
+    alignment = Alignment.of(read_table(spark, data_dir, "documents"), *paths)
+    return alignment.scored(groups_sha256=alignment.groups_digest())
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of benchmark items, and a digest of those items."""
+    found = find_contamination(*(read_table(spark, data_dir, table) for table in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit_words().alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened coordinates of each embedding, taken on a grid of whole numbers, with checks of the fit.
+
+    `deviation` is the exact squared distance from the mean, times the square of the number `n` of vectors; it is null
+    where that exceeds 64 bits. Vectors that `Whitening.fit` cannot use, or that lie beyond the grid, give no rows.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(steps) < 2.0**52, F.floor(steps) + GRID_LEVEL)
+
+    points = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    points = computed_once(points, {"embedding": F.transform("embedding", on_grid)})
+    points = stored(points.where(F.forall("embedding", lambda entry: entry.isNotNull())), "grid-points")
+    whitening = Whitening.fit(points, n_components=WHITENED_COMPONENTS)
+    points = points.where(F.size("embedding") == len(whitening.components))
+    n = F.lit(whitening.covariance.n).cast("long")
+    # Without the generator in between, the distance would be worked out again for each component.
+    rows = computed_once(points, {"deviation": _scaled_squared_distance(points, n)})
+    return rows.select("vec_id", "deviation", F.posexplode(whitening.whitened()).alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant_array(whitening.explained.tolist(), "double"), "place").alias("explained"),
+        F.lit(whitening.identity_error(points)).alias("identity_error"),
+    )
+
+
+def _scaled_squared_distance(points: DataFrame, n: Column) -> Column:
+    entries = points.select(F.posexplode("embedding").alias("place", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())]
+    gaps = F.zip_with("embedding", constant_array(sums, "long"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 

@@ -47,3 +47,30 @@ SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host ||
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 GROUP BY page_id, host, path
 """
+
+BENCHMARK_OVERLAP = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+        UNION ALL SELECT false, doc_id, text FROM documents)
+), item_starts AS (
+    SELECT id, words, least(len(words), 10) AS size, unnest(range(1, len(words) - size + 2)) AS first
+    FROM texts WHERE is_item AND len(words) > 0
+), document_starts AS (
+    SELECT id, words, size, unnest(range(1, len(words) - size + 2)) AS first
+    FROM texts, (SELECT DISTINCT size FROM item_starts) WHERE NOT is_item
+), hits AS (
+    SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.first, d.first + d.size)) AS place
+    FROM document_starts d JOIN item_starts i
+        ON d.words[d.first : d.first + d.size - 1] = i.words[i.first : i.first + i.size - 1]
+), found AS (
+    SELECT id, count(DISTINCT place) AS n_places, count(DISTINCT item) AS n_found,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_places, 0) AS n_hit, coalesce(n_found, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN found USING (id) WHERE NOT is_item
+"""

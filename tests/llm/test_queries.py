@@ -41,11 +41,12 @@ def sha256(data):
         pytest.param(queries.exact_dedup, statements.EXACT_COPY_GROUPS, id="exact copies"),
         pytest.param(queries.quality_filter, statements.QUALITY_MEASURES, id="quality"),
         pytest.param(queries.url_filter, statements.URL_PARTS_AND_RULES, id="urls"),
+        pytest.param(queries.benchmark_decontamination, statements.BENCHMARK_OVERLAP, id="benchmark overlap"),
     ],
 )
 def test_against_sql(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "benchmark"):
             connection.sql(f"CREATE VIEW {table} AS FROM '{table_path(sample_dir, table)}'")
         expected = pa.table(connection.sql(statement))
     assert_same_rows(query(spark, sample_dir).select(*expected.column_names), expected)
