@@ -9,7 +9,7 @@ Texts are tokenised once, where they lie, and stored as packed ids. Only counts
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -28,7 +28,7 @@ from tacholab.llm.kernels.diagonals import closing_tokens, overlapping_tokens
 from tacholab.llm.kernels.encoders import TokenizerFile, WordEncoder, Words
 from tacholab.llm.kernels.texts import binary_column, flattened, slices
 from tacholab.llm.spread import join_groups
-from tacholab.runtime.scratch import stored
+from tacholab.runtime.scratch import scratch_path, stored
 
 # Larger slices of text repeat more of their words. Slices of packed ids are kept small enough for the CPU's cache.
 _TEXT_SLICE_BYTES = 4 << 20
@@ -39,6 +39,8 @@ _WORDS_PER_LANE = 64
 _ID_BITS = 24
 _PROBE = "Two  tokenizers,\n\tone Text: naïve 語 "
 _PACKED = "n long, ids binary, closes binary"
+# Spark holds a whole row group while it reads or writes one, and these rows are wide.
+_PACKED_TABLE = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary": False}
 
 
 class _Side(NamedTuple):
@@ -104,7 +106,9 @@ class Alignment:
 
         rows = documents.select(doc_id(), align(valid_text()).alias("aligned"))
         rows = rows.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "aligned.*")
-        return cls(stored(rows, "alignment"), lengths)
+        path = scratch_path(rows.sparkSession, "alignment")
+        rows.write.options(**_PACKED_TABLE).parquet(path)
+        return cls(rows.sparkSession.read.schema(rows.schema).parquet(path), lengths)
 
     def groups(self) -> Column:
         """A document's groups in text order, each with the ids of its tokens as `a` and `b`."""
@@ -123,12 +127,14 @@ class Alignment:
         lengths = self.token_lengths
 
         @F.arrow_udf("string")
-        def digest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def digest(a_column: pa.Array, b_column: pa.Array) -> pa.Array:
             numerals = pa.array([f"{number}{mark}" for number in range(max(map(len, lengths))) for mark in ",|;"])
-            for a, b in _in_slices(batches, lengths):
+            digests = []
+            for a, b in _in_slices([(a_column, b_column)], lengths):
                 data, offsets = flattened(numerals.take(_interleaved(a, b)))
                 written = (data[start:end] for start, end in pairwise(offsets[a.offsets + b.offsets]))
-                yield pa.array([hashlib.sha256(own[:-1]).hexdigest() if len(own) else "" for own in written])
+                digests += [hashlib.sha256(own[:-1]).hexdigest() if len(own) else "" for own in written]
+            return pa.array(digests, pa.string())
 
         return digest("a", "b")
 
@@ -161,7 +167,7 @@ class Alignment:
         lengths = self.token_lengths
 
         def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for a, b in _in_slices((batch.columns for batch in batches), lengths, _TEXT_SLICE_BYTES // 2):
+            for a, b in _in_slices((batch.columns for batch in batches), lengths, 2 * _PACKED_SLICE_BYTES):
                 pairs, offsets = _links(a, b, lengths)
                 by_text = np.sort(np.repeat(np.arange(len(offsets) - 1) << 2 * _ID_BITS, np.diff(offsets)) | pairs)
                 counted = pc.value_counts(by_text[differs_from_previous(by_text)] & (1 << 2 * _ID_BITS) - 1)
@@ -178,17 +184,19 @@ class Alignment:
         lengths = self.token_lengths
         shared = self.rows.sparkSession.sparkContext.broadcast([column.to_numpy() for column in counts.columns])
 
+        # Unlike functions of iterators, this one and the digest share one Python worker.
         @F.arrow_udf("n_best long, count_sum long, rare array<long>")
-        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def score(a_column: pa.Array, b_column: pa.Array) -> pa.Array:
             known, n_documents, is_best = shared.value
-            index, figures = pd.Index(known), [np.append(figure, 0) for figure in (is_best, n_documents)]
-            for a, b in _in_slices(batches, lengths):
+            index, figures, parts = pd.Index(known), [np.append(figure, 0) for figure in (is_best, n_documents)], []
+            for a, b in _in_slices([(a_column, b_column)], lengths):
                 pairs, offsets = _links(a, b, lengths)
                 places = index.get_indexer(pairs)
                 unknown = np.flatnonzero(places < 0)
                 rare = pa.ListArray.from_arrays(np.searchsorted(unknown, offsets).astype(np.int32), pairs[unknown])
                 sums = (segment_sums(figure[places], offsets) for figure in figures)
-                yield pa.StructArray.from_arrays([*sums, rare], ["n_best", "count_sum", "rare"])
+                parts.append(pa.StructArray.from_arrays([*sums, rare], ["n_best", "count_sum", "rare"]))
+            return pa.concat_arrays(parts)
 
         return score("a", "b")
 
@@ -223,7 +231,7 @@ def _aligned(texts: pa.Array, encoders: list[WordEncoder]) -> list[_Side]:
 
 
 def _in_slices(
-    batches: Iterator[tuple[pa.Array, pa.Array]], lengths: tuple[np.ndarray, ...], max_bytes: int = _PACKED_SLICE_BYTES
+    batches: Iterable[tuple[pa.Array, pa.Array]], lengths: tuple[np.ndarray, ...], max_bytes: int = _PACKED_SLICE_BYTES
 ) -> Iterator[list[_Side]]:
     for batch in batches:
         start = 0

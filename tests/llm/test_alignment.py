@@ -72,7 +72,8 @@ def expected_tables(aligned):
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(3)
-    noise = ["".join(rng.choices(" \n\t\r\x1c\x85\u00a0\u2003\u205fa'sé1.語🙂", k=rng.randint(1, 25))) for _ in range(500)]
+    alphabet = " \n\t\r\x1c\x85\u00a0\u2003\u205fa'sé1.語🙂"
+    noise = ["".join(rng.choices(alphabet, k=rng.randint(1, 25))) for _ in range(500)]
     rows = [*enumerate(AWKWARD + MISSPELT + noise + [prose(rng, 80) for _ in range(30)]), *odd_rows()]
     return align(table(spark, rows)), list(byte_by_byte(rows))
 
