@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,7 +18,14 @@ _POWER_STEPS = 60
 _STEP_SAFETY = 1.1
 
 
-def shortest_by_eigenvectors(covariance: np.ndarray, to_label: np.ndarray) -> np.ndarray:
+class Solution(NamedTuple):
+    """Coefficients, and whether the solver reached them before its limit on iterations."""
+
+    weights: np.ndarray
+    converged: bool
+
+
+def shortest_by_eigenvectors(covariance: np.ndarray, to_label: np.ndarray) -> Solution:
     """Of all best-fitting coefficient vectors, the shortest."""
     scale = np.sqrt(np.diag(covariance))
     strengths, directions = np.linalg.eigh(covariance / np.outer(scale, scale))
@@ -25,34 +33,37 @@ def shortest_by_eigenvectors(covariance: np.ndarray, to_label: np.ndarray) -> np
     fitted = directions[:, real] @ (directions[:, real].T @ (to_label / scale) / strengths[real]) / scale
     # The rank is judged on correlations, where a rare category weighs as much as any; length, in feature units.
     idle, _ = np.linalg.qr(directions[:, ~real] / scale[:, None])
-    return fitted - idle @ (idle.T @ fitted)
+    return Solution(fitted - idle @ (idle.T @ fitted), True)
 
 
-def shortest_by_conjugate_gradients(times: Product, variances: np.ndarray, to_label: np.ndarray) -> np.ndarray:
+def shortest_by_conjugate_gradients(times: Product, variances: np.ndarray, to_label: np.ndarray) -> Solution:
     """The same for a matrix too large to decompose.
 
     Plain conjugate gradients never leave the matrix' range, and so find the shortest solution. They are slow to fit
-    very rare categories, which a second, preconditioned run finishes.
+    very rare categories, which a second, preconditioned run finishes. Once only rounding noise is left the steps
+    drift off again, so each run ends with its best.
     """
-    weights = np.zeros(len(to_label))
+    best = np.zeros(len(to_label))
     for scale in (np.ones(len(to_label)), variances):
-        residual = to_label - times(weights)
+        weights, residual, converged = best, to_label - times(best), False
         direction = residual / scale
-        size, small_enough = residual @ direction, _CONVERGED_RESIDUAL**2 * (to_label @ (to_label / scale))
+        size = least_size = residual @ direction
+        small_enough = _CONVERGED_RESIDUAL**2 * (to_label @ (to_label / scale))
         for _ in range(MAX_ITERATIONS):
-            if size <= small_enough:
-                break
             change = times(direction)
-            if direction @ change <= _COLLINEAR * (direction**2 @ variances):
+            if size <= small_enough or direction @ change <= _COLLINEAR * (direction**2 @ variances):
+                converged = True
                 break
             step = size / (direction @ change)
             weights, residual = weights + step * direction, residual - step * change
             size, earlier_size = residual @ (residual / scale), size
             direction = residual / scale + size / earlier_size * direction
-    return weights
+            if size < least_size:
+                best, least_size = weights, size
+    return Solution(best, converged)
 
 
-def elastic_net(times: Product, variances: np.ndarray, to_label: np.ndarray, lasso: float, ridge: float) -> np.ndarray:
+def elastic_net(times: Product, variances: np.ndarray, to_label: np.ndarray, lasso: float, ridge: float) -> Solution:
     """Minimise `mse / 2 + lasso * |w|_1 + ridge * |w|^2 / 2`.
 
     The method is accelerated proximal gradient descent with adaptive restarts (O'Donoghue and Candès, 2015).
@@ -76,7 +87,7 @@ def elastic_net(times: Product, variances: np.ndarray, to_label: np.ndarray, las
         shrunk = descended - np.clip(descended, -shrinkage, shrinkage)
         step, progress, weights = shrunk - probe, shrunk - weights, shrunk
         if np.abs(step).max(initial=0.0) < _CONVERGED_STEP:
-            break
+            return Solution(weights / unit, True)
         streak = streak + 1 if step @ progress > 0 else 0
         probe = weights + progress * streak / (streak + 3)
-    return weights / unit
+    return Solution(weights / unit, False)

@@ -8,9 +8,10 @@ out the smallest-norm solution among collinear indicators.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import combinations_with_replacement, starmap
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,33 +21,43 @@ from pyspark.sql import functions as F
 from tacholab.functions import solvers
 from tacholab.functions.cells import constant_array
 from tacholab.operators.listings.columns import LOG_PRICE
-from tacholab.operators.pricing.preprocessing import Input, Preprocessor
-from tacholab.runtime.scratch import stored_with_total
+from tacholab.operators.pricing.preprocessing import MISSING, UNSEEN, Preprocessor, unfilled_inputs
+from tacholab.runtime.scratch import stored, stored_with_total
 
+logger = logging.getLogger(__name__)
+
+# Up to this many coefficients of an input are written into a plan. More are joined from a table.
+_INLINE_COEFFICIENTS = 2000
 # Up to this many features the covariance matrix is written out in full and decomposed.
 _DENSE_FEATURES = 500
 # Up to this many non-zero sums are collected. Beyond it Spark multiplies the matrix by each of a solver's vectors.
 _COLLECTED_CELLS = 10_000_000
 _CELLS_PER_FLUSH = 1_000_000
-_MISSING, _UNSEEN = -1, -2
 
 
 @dataclass(frozen=True)
 class LinearRegressor:
-    """An intercept and one coefficient per feature."""
+    """An intercept and one coefficient per feature. Unless it has `converged`, they are only near the best ones."""
 
     intercept: float
     coefficients: Sequence[float]
+    converged: bool = True
 
     def predict(self, rows: DataFrame, preprocessor: Preprocessor, output: str) -> DataFrame:
-        def term(learned: Input, numbers: range) -> Column:
+        rows, terms, joined = preprocessor.with_codes(rows), [F.lit(self.intercept)], []
+        for learned, numbers in preprocessor.blocks:
             weights = self.coefficients[numbers.start : numbers.stop]
-            if learned.kind == "cat":
-                return F.zeroifnull(F.get(constant_array(weights, "double"), learned.encoded))
-            return learned.encoded * weights[0]
-
-        prediction = sum(starmap(term, preprocessor.blocks), F.lit(self.intercept))
-        return preprocessor.with_codes(rows).withColumn(output, prediction).drop(*preprocessor.code_columns)
+            if learned.kind != "cat":
+                terms.append(learned.encoded * weights[0])
+            elif len(weights) <= _INLINE_COEFFICIENTS:
+                terms.append(F.zeroifnull(F.get(constant_array(weights, "double"), learned.encoded)))
+            else:
+                key, weight = f"{learned.name}_key", f"{learned.name}_weight"
+                table = rows.sparkSession.createDataFrame(pa.table({key: range(len(weights)), weight: weights}))
+                rows = rows.join(stored(table, "coefficients"), learned.encoded == F.col(key), "left")
+                terms.append(F.zeroifnull(weight))
+                joined += [key, weight]
+        return rows.withColumn(output, sum(terms[1:], terms[0])).drop(*preprocessor.code_columns, *joined)
 
 
 @dataclass(frozen=True)
@@ -89,10 +100,13 @@ class Moments:
         to_label = self.times(np.bincount([size - 1], [1.0]))[varying]
         return lambda vector: self.times(np.bincount(varying, vector, size))[varying], self.variances[varying], to_label
 
-    def _regressor(self, weights: np.ndarray) -> LinearRegressor:
+    def _regressor(self, solution: solvers.Solution) -> LinearRegressor:
+        if not solution.converged:
+            logger.warning("A linear fit has not converged after %d iterations", solvers.MAX_ITERATIONS)
         coefficients = np.zeros(len(self.means) - 1)
-        coefficients[self._varying()] = weights
-        return LinearRegressor(float(self.means[-1] - coefficients @ self.means[:-1]), coefficients.tolist())
+        coefficients[self._varying()] = solution.weights
+        intercept = float(self.means[-1] - coefficients @ self.means[:-1])
+        return LinearRegressor(intercept, coefficients.tolist(), solution.converged)
 
 
 def gather_moments(
@@ -142,7 +156,7 @@ def _summed_products(rows: DataFrame, preprocessors: Sequence[Preprocessor], fol
         for name, kind, fill, _, spread, _, first in layout:
             cells = columns[name]
             if kind == "cat":
-                indicators.append((first + np.where(cells == _MISSING, fill, cells.astype(np.int64)), cells != _UNSEEN))
+                indicators.append((first + np.where(cells == MISSING, fill, cells.astype(np.int64)), cells != UNSEEN))
             else:
                 values[first] = np.where(np.isfinite(cells), (cells - fill) / spread, 0.0)
         numbers, matrix = np.array(list(values)), np.array(list(values.values()))
@@ -178,17 +192,8 @@ def _summed_products(rows: DataFrame, preprocessors: Sequence[Preprocessor], fol
                 yield from flush()
         yield from flush()
 
-    inputs = list({learned.name: learned for own in preprocessors for learned in own.inputs}.values())
-    unfilled = [
-        F.expr(f"if({own.name} IS NULL, {_MISSING}, coalesce({own.code_column}, {_UNSEEN})) AS {own.name}")
-        if own.kind == "cat"
-        else F.col(own.name)
-        for own in inputs
-    ]
     return (
-        Preprocessor(inputs, preprocessors[0].vocabulary)
-        .with_codes(rows)
-        .select(fold.alias("fold"), *unfilled, LOG_PRICE)
+        unfilled_inputs(rows, preprocessors, fold.alias("fold"), LOG_PRICE)
         .mapInArrow(sum_products, "fit_no bigint, held boolean, i bigint, j bigint, total double")
         .groupBy("fit_no", "held", "i", "j")
         .agg(F.sum("total").alias("total"))

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.functions.numeric import finite
+from tacholab.functions.saplings import TreeSettings
 from tacholab.operators.listings.columns import CURRENT_YEAR, MEASURES
 from tacholab.operators.listings.features import with_usage
+from tacholab.operators.pricing.binning import BinnedRows
 from tacholab.operators.pricing.linear import LinearRegressor, Moments, gather_moments
-from tacholab.operators.pricing.preprocessing import Input, Preprocessor
-from tacholab.operators.pricing.split import BINARY_INPUTS, CATEGORICAL_INPUTS, INPUTS, SEED, TEST_SHARE, assign_sides
-from tacholab.operators.pricing.trees import TrainingVectors, TreeRegressor, fit_boosted, fit_forest
+from tacholab.operators.pricing.preprocessing import Input, Preprocessor, TrainingStatistics
+from tacholab.operators.pricing.split import (
+    BINARY_INPUTS,
+    CATEGORICAL_INPUTS,
+    INPUTS,
+    SEED,
+    TEST_SHARE,
+    Split,
+    assign_sides,
+)
+from tacholab.operators.pricing.trees import TreeRegressor
 from tacholab.operators.schema import require_columns
 from tacholab.sources.outputs import Run, current_run, start_run
 
@@ -24,18 +33,25 @@ PREDICTION = "predicted_log_price"
 BASELINE = "linear_regression"
 
 LINEAR_FAMILIES = {BASELINE: Moments.least_squares, "elastic_net": Moments.elastic_net}
-TREE_FAMILIES = {"random_forest": fit_forest, "boosted_trees": fit_boosted}
+TREE_FAMILIES = ("random_forest", "boosted_trees")
 FAMILIES = (*LINEAR_FAMILIES, *TREE_FAMILIES)
 
 # The settings of an untuned model.
 DEFAULT_PARAMS = {
     BASELINE: {},
     "elastic_net": {"alpha": 0.01, "l1_ratio": 0.5},
-    "random_forest": {"n_trees": 100, "max_depth": 5, "min_leaf": 2, "split_features": "all"},
-    "boosted_trees": {"n_trees": 100, "max_depth": 2, "learning_rate": 0.25, "row_share": 1.0, "feature_share": 1.0},
+    "random_forest": {"n_trees": 100, "max_depth": 5, "min_leaf": 2, "min_split": 2, "split_features": "all"},
+    "boosted_trees": {
+        "n_trees": 100,
+        "max_depth": 2,
+        "learning_rate": 0.25,
+        "row_share": 1.0,
+        "feature_share": 1.0,
+        "l1": 0.0,
+        "l2": 1.0,
+    },
 }
 
-_ENSEMBLES = {"random_forest": RandomForestRegressionModel, "boosted_trees": GBTRegressionModel}
 _DESCRIPTION = "model.json"
 _TREES = "model_trees"
 _VOCABULARY = "model_vocabulary"
@@ -60,20 +76,32 @@ class PriceModel:
         family: str = BASELINE,
         params: Mapping[str, Any] | None = None,
         preprocessor: Preprocessor | None = None,
+        seed: int = SEED,
+        side_by_side: bool = False,
     ) -> PriceModel:
-        """Fit a model of one family. `preprocessor` saves learning it again, and must come from the same rows."""
+        """Fit a model of one family. `preprocessor` saves learning it again, and must come from the same rows.
+
+        Trees draw their rows and features from the `seed`. For `side_by_side`, see `growing`; it changes no result.
+        """
         if family not in FAMILIES:
             raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILIES)}")
         params = {**DEFAULT_PARAMS[family], **(params or {})}
-        preprocessor = preprocessor or Preprocessor.fit(train)
-        if not preprocessor.inputs and (family in TREE_FAMILIES or train.isEmpty()):
-            raise ValueError("There are no training rows with input values to fit a model on")
         if family in LINEAR_FAMILIES:
-            moments = gather_moments(train, [preprocessor])[0][False]
-            return cls(family, params, preprocessor, LINEAR_FAMILIES[family](moments, **params), moments.n)
-        n_train = train.count()
-        with TrainingVectors(train, n_train, preprocessor) as vectors:
-            return cls(family, params, preprocessor, TREE_FAMILIES[family](vectors, **params), n_train)
+            preprocessor = preprocessor or Preprocessor.fit(train)
+            if preprocessor.inputs or not train.isEmpty():
+                moments = gather_moments(train, [preprocessor])[0][False]
+                return cls(family, params, preprocessor, LINEAR_FAMILIES[family](moments, **params), moments.n)
+        else:
+            settings = tree_settings(family, params, seed)
+            rows = BinnedRows.of(train, TrainingStatistics.of(train), preprocessor and [preprocessor])
+            if rows.labels:
+                regressor = TreeRegressor.fit(rows, settings, side_by_side)
+                return cls(family, params, rows.preprocessors[0], regressor, rows.n_rows)
+        raise ValueError("There are no training rows with input values to fit a model on")
+
+    def under(self, split: Split) -> PriceModel:
+        """The same model, knowing the split whose training rows it was fitted on."""
+        return replace(self, test_share=split.test_share, seed=split.seed)
 
     def held_out(self, listings: DataFrame) -> DataFrame:
         """The featured listings that the model's split sets aside for testing."""
@@ -100,7 +128,8 @@ class PriceModel:
         }
         run.write_table(_VOCABULARY, self.preprocessor.vocabulary.hint("rebalance"))
         if isinstance(self.regressor, TreeRegressor):
-            self.regressor.ensemble.write().save(run.path(_TREES))
+            description["ensemble"] = dict(vars(self.regressor))
+            run.write_table(_TREES, description["ensemble"].pop("trees"), wide=True)
         else:
             description["linear"] = asdict(self.regressor)
         run.write_json(_DESCRIPTION, description)
@@ -119,14 +148,19 @@ class PriceModel:
             raise FileNotFoundError(f"No saved price model at {path}; train one first")
         description = run.read_json(_DESCRIPTION)
         family = description["family"]
-        if family in _ENSEMBLES:
-            regressor = TreeRegressor(_ENSEMBLES[family].load(run.path(_TREES)))
+        if family in TREE_FAMILIES:
+            regressor = TreeRegressor(run.read_table(_TREES), **description["ensemble"])
         else:
             regressor = LinearRegressor(**description["linear"])
         preprocessor = Preprocessor([Input(**entry) for entry in description["inputs"]], run.read_table(_VOCABULARY))
         return cls(family, description["params"], preprocessor, regressor, **description["training"])
 
 
+def tree_settings(family: str, params: Mapping[str, Any], seed: int) -> TreeSettings:
+    """A tree family's setting, completed by its defaults."""
+    return TreeSettings(boosted=family == "boosted_trees", seed=seed, **{**DEFAULT_PARAMS[family], **params})
+
+
 def with_inputs(vehicles: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Raw vehicles with typed numbers as a model sees them: NaN and infinity as null, and the derived inputs."""
     numbers = (*MEASURES, *BINARY_INPUTS)

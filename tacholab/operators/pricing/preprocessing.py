@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ _INLINE_VOCABULARY_BYTES = 1 << 20
 _BYTES_PER_ENTRY = 64
 # Up to this many categories or features are broadcast to a join. More are shuffled unless Spark finds them small.
 _BROADCAST_ENTRIES = 2000
+# The codes that `unfilled_inputs` gives to a null category and to one that is not in the vocabulary.
+MISSING, UNSEEN = -1, -2
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,10 @@ class Input:
         filled = f"if(abs({self.name}) < double('inf'), {self.name}, {self.fill!r}D)"
         return F.expr(f"({filled} - {self.center!r}D) * {1 / self.spread!r}D")
 
+    def scaled(self, numbers: np.ndarray) -> np.ndarray:
+        """The feature values of filled numbers, equal to those of `encoded` bit for bit."""
+        return (numbers - self.center) * (1 / self.spread)
+
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -101,30 +107,8 @@ class Preprocessor:
         }
         return self.with_codes(listings).withColumns(entries).drop(*self.code_columns)
 
-    def with_vector(self, listings: DataFrame, name: str) -> DataFrame:
-        """Add the features as a sparse MLlib vector without attributes, so that trees split every one by threshold."""
-        coded = [learned for learned in self.inputs if learned.kind == "cat"]
-        # An unseen category gets the number after the last, whose indicator the encoder drops.
-        levels = {
-            f"{own.name}_level": (F.coalesce(own.encoded, F.lit(own.n_features)), own.n_features + 1) for own in coded
-        }
-        parts = [f"{learned.name}_features" for learned in self.inputs]
-        rows = self.with_codes(listings).select(
-            "*",
-            *(learned.encoded.alias(part) for learned, part in zip(self.inputs, parts) if learned.kind != "cat"),
-            *(
-                level.alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": n_levels}})
-                for column, (level, n_levels) in levels.items()
-            ),
-        )
-        if coded:
-            encoder = OneHotEncoder(inputCols=list(levels), outputCols=[f"{own.name}_features" for own in coded])
-            rows = encoder.fit(rows).transform(rows)
-        rows = VectorAssembler(inputCols=parts, outputCol=name).transform(rows)
-        return rows.withMetadata(name, {"comment": "model features"}).drop(*parts, *levels, *self.code_columns)
-
-    def with_feature_names(self, rows: DataFrame) -> DataFrame:
-        """Add the name, `feature`, and the `input_no` that belong to each row's `feature_no`."""
+    def feature_names(self) -> DataFrame:
+        """Each `feature_no` with its name, `feature`, and its `input_no`."""
         plain = [
             (block.start, f"{learned.kind}__{learned.name}", input_no)
             for input_no, (learned, block) in enumerate(self.blocks)
@@ -135,21 +119,16 @@ class Preprocessor:
         indicators = self.vocabulary.select(
             place[0] + F.col("category_no"), F.expr("concat('cat__', input_name, '_', category)"), place[1]
         )
-        names = small_table(rows.sparkSession, plain, "feature_no int, feature string, input_no int").union(indicators)
-        return rows.join(names.hint("broadcast" if self.n_features <= _BROADCAST_ENTRIES else "merge"), "feature_no")
+        schema = "feature_no int, feature string, input_no int"
+        return small_table(self.vocabulary.sparkSession, plain, schema).union(indicators)
 
-    def each_feature(self, entries: DataFrame, carried: Sequence[str], **per_feature: Column) -> DataFrame:
-        """From `with_entries`, one row per listing and feature: the `carried` columns, `feature` and `feature_value`.
+    def for_joining(self, per_feature: DataFrame) -> DataFrame:
+        """A table with one row per feature, to be broadcast only if the features are few."""
+        return per_feature.hint("broadcast" if self.n_features <= _BROADCAST_ENTRIES else "merge")
 
-        Each of `per_feature` is an array with an element per feature, and becomes the column of that element.
-        """
-        number, input_no = F.col("feature_no"), F.col("input_no")
-        every_feature = F.slice(F.sequence(F.lit(0), F.lit(self.n_features)), 1, self.n_features)
-        rows = entries.withColumn("feature_no", F.explode(every_feature))
-        elements = (F.get(values, number).alias(name) for name, values in per_feature.items())
-        rows = self.with_feature_names(rows.select(*carried, number, "feature_nos", "feature_values", *elements))
-        value = F.when(F.get("feature_nos", input_no) == number, F.get("feature_values", input_no)).otherwise(0.0)
-        return rows.select(*carried, "feature", value.alias("feature_value"), *per_feature)
+    def with_feature_names(self, rows: DataFrame) -> DataFrame:
+        """Add the name, `feature`, and the `input_no` that belong to each row's `feature_no`."""
+        return rows.join(self.for_joining(self.feature_names()), "feature_no")
 
     def design_matrix(self, listings: DataFrame, carried: Sequence[str]) -> DataFrame:
         """One row per listing and feature but indicators of 0: `carried`, `feature_no` and `feature_value`."""
@@ -157,6 +136,18 @@ class Preprocessor:
         return self.with_entries(listings).select(*carried, entries).where(F.col("feature_no").isNotNull())
 
 
+def unfilled_inputs(rows: DataFrame, preprocessors: Sequence[Preprocessor], *carried: Column | str) -> DataFrame:
+    """For several fits that share a vocabulary: the `carried` columns, numbers as they are and categories as codes."""
+    inputs = list({learned.name: learned for own in preprocessors for learned in own.inputs}.values())
+    unfilled = [
+        F.expr(f"if({own.name} IS NULL, {MISSING}, coalesce({own.code_column}, {UNSEEN})) AS {own.name}")
+        if own.kind == "cat"
+        else F.col(own.name)
+        for own in inputs
+    ]
+    return Preprocessor(inputs, preprocessors[0].vocabulary).with_codes(rows).select(*carried, *unfilled)
+
+
 def input_kind() -> Column:
     """The kind of the input that a row's `input_name` names."""
     name = F.col("input_name")
@@ -185,7 +176,7 @@ class TrainingStatistics:
             return rows.groupBy("fold", "input_name", *columns).count().withColumn("fit_no", F.explode(other_folds))
 
         def tabulate_numbers() -> Distribution:
-            values = train.unpivot("fold", list(NUMERIC_INPUTS), "input_name", "number")
+            values = train.unpivot("fold", [*NUMERIC_INPUTS, *BINARY_INPUTS], "input_name", "number")
             usable = values.withColumn("number", finite(F.col("number")))
             return Distribution.of(counted(usable, "number"), ["fit_no", "input_name"], "number", weight="count")
 

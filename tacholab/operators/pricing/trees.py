@@ -1,173 +1,145 @@
-"""Random forests and gradient-boosted trees, fitted by MLlib."""
+"""Fitted random forests and boosted trees. An ensemble is a table of trees, which is read a bounded part at a time."""
 
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tacholab.operators.listings.columns import ID, LOG_PRICE
+from tacholab.functions.saplings import TreeSettings
+from tacholab.operators.pricing.binning import BinnedRows
+from tacholab.operators.pricing.growing import grow_trees
 from tacholab.operators.pricing.preprocessing import Preprocessor
-from tacholab.operators.pricing.split import SEED
-from tacholab.runtime.scratch import scratch_path, shared_folder
-
-MAX_CONCURRENT_FITS = 6
-
-_VECTOR = "feature_vector"
-# The fewest rows worth a task. A pass updates all trees of a forest, but only one tree when boosting.
-_MIN_FOREST_ROWS_PER_TASK = 2_500
-_MIN_BOOSTING_ROWS_PER_TASK = 25_000
-# A fit gets up to this many tasks for speed. It gets more only to keep a task's rows and cells in memory.
-_TASKS_FOR_SPEED = 8
-_MAX_ROWS_PER_TASK = 200_000
-_MAX_CELLS_PER_TASK = 30_000_000
+from tacholab.operators.reshape import arrow_schema
+from tacholab.runtime.scratch import stored
+
+# The trees that are broadcast at a time have about this many nodes, of 32 bytes each.
+_NODES_PER_PASS = 2_000_000
+_NODE_FIELDS = ("node_no", "left", "feature_no", "threshold", "n_rows", "gain", "value")
 _LEAVES = (
     "tree int, node int, value double, "
     "features array<int>, lower array<double>, upper array<double>, shares array<double>"
 )
 
-_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
+Conditions = dict[int, tuple[float, float, float]]
 
 
 @dataclass(frozen=True)
 class TreeRegressor:
-    """A fitted ensemble."""
-
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    """Predicts `base` plus `tree_weight` times the sum of the `trees`, kept within `limits` if there are any."""
+
+    trees: DataFrame
+    base: float
+    tree_weight: float
+    limits: Sequence[float] | None
+    n_nodes: int
+
+    @classmethod
+    def fit(cls, rows: BinnedRows, settings: TreeSettings, side_by_side: bool = False) -> TreeRegressor:
+        trees, labels = grow_trees(rows, settings, side_by_side), rows.labels[0]
+        n_nodes = sum(size for (size,) in trees.select(F.size("left")).collect())
+        if settings.boosted:
+            return cls(trees, labels.mean, 1.0, None, n_nodes)
+        # An average of labels can leave their range by rounding alone.
+        return cls(trees, labels.mean, 1 / settings.n_trees, (labels.low, labels.high), n_nodes)
 
     def predict(self, rows: DataFrame, preprocessor: Preprocessor, output: str) -> DataFrame:
-        scored = self.ensemble.transform(preprocessor.with_vector(rows, _VECTOR))
-        return scored.drop(_VECTOR).withColumnRenamed(self.ensemble.getPredictionCol(), output)
-
-    def importances(self) -> list[float]:
-        """Each feature's share of the reduction in squared training error."""
-        return self.ensemble.featureImportances.toArray().tolist()
-
-    def leaves(self, spark: SparkSession) -> DataFrame:
-        """One row per leaf: its `tree`, `node`, weighted `value`, and the conditions of `functions.shapley.Leaves`.
-
-        The Python API shows neither splits nor row counts, but a saved model lists its nodes in a Parquet table.
+        """A stream cannot be stored between passes, so its executors hold the whole ensemble."""
+        rows, total = preprocessor.with_entries(rows).withColumn(output, F.lit(0.0)), F.col(output)
+        n_passes = math.ceil(self.n_nodes / _NODES_PER_PASS)
+        for pass_no in range(n_passes):
+            rows = stored(rows, "partial-predictions") if pass_no and not rows.isStreaming else rows
+            part = self.trees.where(F.col("tree_no") % n_passes == pass_no)
+            rows = rows.withColumn(output, total + _summed_outputs(part, preprocessor))
+        prediction = self.base + self.tree_weight * total
+        if self.limits:
+            prediction = F.least(F.greatest(prediction, F.lit(self.limits[0])), F.lit(self.limits[1]))
+        return rows.withColumn(output, prediction).drop("feature_nos", "feature_values")
+
+    def nodes(self, preprocessor: Preprocessor) -> DataFrame:
+        """One row per `tree_no` and `node_no`, where the root is 1 and the children of node k are 2k and 2k + 1.
+
+        Of the `n_rows` that reach an inner node, those with `feature` <= `threshold` go to 2k, which lowers the
+        penalised squared error by `gain`. A leaf has a `leaf_value` instead. The root of a boosted tree lists the
+        features that it was `offered`.
         """
-        path = scratch_path(spark, "trees")
-        self.ensemble.write().save(path)
-        nodes = spark.read.parquet(f"{path}/data").selectExpr(
-            "treeID AS tree",
-            "nodeData.id",
-            "nodeData.prediction",
-            "nodeData.impurityStats[0] AS n_rows",
-            "nodeData.leftChild AS left",
-            "nodeData.rightChild AS right",
-            "nodeData.split.featureIndex AS feature",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        nodes = self.trees.select("tree_no", F.inline(F.arrays_zip(*_NODE_FIELDS)))
+        inner = preprocessor.with_feature_names(nodes.where(F.col("left") > 0)).drop("value")
+        leaves = nodes.where(F.col("left") == 0).select("tree_no", "node_no", "n_rows", "value")
+        offered = self.trees.select("tree_no", F.explode("offered").alias("feature_no"))
+        names = F.sort_array(F.collect_list("feature")).alias("offered")
+        offered = preprocessor.with_feature_names(offered).groupBy("tree_no").agg(names)
+        return (
+            inner.unionByName(leaves, allowMissingColumns=True)
+            .join(offered.withColumn("node_no", F.lit(1)), ["tree_no", "node_no"], "left")
+            .withColumns({"node_no": F.col("node_no").cast("int"), "leaf_value": F.col("value")})
+            .select("tree_no", "node_no", "offered", "feature", "threshold", "n_rows", "gain", "leaf_value")
         )
-        weights, schema = self.ensemble.treeWeights, to_arrow_schema(StructType.fromDDL(_LEAVES))
-        divisor = len(weights) if isinstance(self.ensemble, RandomForestRegressionModel) else 1
-
-        def walk(rows: pa.Table) -> pa.Table:
-            tree, leaves = {node["id"]: node for node in rows.to_pylist()}, []
-            for leaf, conditions in _paths(tree, tree[0], {}):
-                value = leaf["prediction"] * weights[leaf["tree"]] / divisor
-                limits = ([condition[field] for condition in conditions.values()] for field in range(3))
-                leaves.append(dict(zip(schema.names, (leaf["tree"], leaf["id"], value, list(conditions), *limits))))
-            return pa.Table.from_pylist(leaves, schema)
-
-        return nodes.groupBy("tree").applyInArrow(walk, _LEAVES)
-
-
-class TrainingVectors(AbstractContextManager):
-    """Training rows that are encoded once for any number of fits, and cached until the `with` block ends.
-
-    MLlib draws its resamples per partition and in row order. Both follow here from the ids and the size of the data
-    alone, so a fit is the same on any cluster, and also when a lost partition is computed again.
-    """
-
-    def __init__(self, train: DataFrame, n_rows: int, preprocessor: Preprocessor):
-        self._train, self._n_rows, self._preprocessor = train, n_rows, preprocessor
-        self.spark = train.sparkSession
-        self._by_task_count: dict[int, DataFrame] = {}
-        self._lock = threading.Lock()
-
-    def __exit__(self, *_: object) -> None:
-        for vectors in self._by_task_count.values():
-            vectors.unpersist()
-
-    def fit(self, learner: RandomForestRegressor | GBTRegressor, min_rows_per_task: int) -> TreeRegressor:
-        """At most `MAX_CONCURRENT_FITS` fits run at a time, however many threads of the application ask for one."""
-        n_tasks = max(
-            min(math.ceil(self._n_rows / min_rows_per_task), _TASKS_FOR_SPEED),
-            math.ceil(self._n_rows / _MAX_ROWS_PER_TASK),
-            math.ceil(self._n_rows * self._preprocessor.n_features / _MAX_CELLS_PER_TASK),
-        )
-        with self._lock:
-            if n_tasks not in self._by_task_count:
-                vectors = self._preprocessor.with_vector(self._train, _VECTOR).select(ID, _VECTOR, LOG_PRICE)
-                self._by_task_count[n_tasks] = vectors.repartition(n_tasks, ID).sortWithinPartitions(ID).persist()
-        with _fitting:
-            return TreeRegressor(learner.fit(self._by_task_count[n_tasks]))
-
-
-def fit_forest(
-    vectors: TrainingVectors, n_trees: int, max_depth: int, min_leaf: int, split_features: str
-) -> TreeRegressor:
-    """Average trees grown on bootstrap resamples. `split_features` is 'sqrt', 'log2' or 'all'."""
-    forest = RandomForestRegressor(
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=split_features,
-        featuresCol=_VECTOR,
-        labelCol=LOG_PRICE,
-        seed=SEED,
-    )
-    return vectors.fit(forest, _MIN_FOREST_ROWS_PER_TASK)
-
-
-def fit_boosted(
-    vectors: TrainingVectors, n_trees: int, max_depth: int, learning_rate: float, row_share: float, feature_share: float
-) -> TreeRegressor:
-    """Add up trees that are each fitted to the residuals of the earlier ones."""
-    context = vectors.spark.sparkContext
-    if context.getCheckpointDir() is None:
-        # Without this folder MLlib lets the residuals' lineage grow with every tree.
-        context.setCheckpointDir(shared_folder(vectors.spark))
-    booster = GBTRegressor(
-        maxIter=n_trees,
-        maxDepth=max_depth,
-        # MLlib fits the gradient of the squared error, which is twice the residual.
-        stepSize=learning_rate / 2,
-        subsamplingRate=row_share,
-        featureSubsetStrategy=str(float(feature_share)),
-        featuresCol=_VECTOR,
-        labelCol=LOG_PRICE,
-        seed=SEED,
-    )
-    return vectors.fit(booster, _MIN_BOOSTING_ROWS_PER_TASK)
-
-
-def _paths(
-    tree: Mapping[int, dict[str, Any]], node: dict[str, Any], conditions: dict[int, tuple[float, float, float]]
-) -> Iterator[tuple[dict[str, Any], dict[int, tuple[float, float, float]]]]:
+
+    def importances(self) -> DataFrame:
+        """Per `feature_no` that is split on, its `importance`: its share of a tree's gains, averaged over the trees."""
+        splitting = self.trees.where(F.size("left") > 1)
+        all_gains = F.aggregate("gain", F.lit(0.0), lambda total, gain: total + gain).alias("all_gains")
+        nodes = splitting.select("*", all_gains).select("all_gains", F.inline(F.arrays_zip("feature_no", "gain")))
+        share = F.sum(F.col("gain") / F.col("all_gains")) / max(splitting.count(), 1)
+        return nodes.where(F.col("gain") > 0).groupBy("feature_no").agg(share.alias("importance"))
+
+    def leaves(self) -> DataFrame:
+        """One row per leaf: its `tree`, `node`, weighted `value`, and the conditions of `functions.shapley.Leaves`."""
+        weight, schema = self.tree_weight, arrow_schema(_LEAVES)
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree in (batch.slice(row_no, 1).to_pylist()[0] for batch in batches for row_no in range(len(batch))):
+                leaves = []
+                for node, conditions in _paths(tree, 0, {}):
+                    limits = ([condition[field] for condition in conditions.values()] for field in range(3))
+                    leaves.append((tree["tree_no"], node, tree["value"][node] * weight, list(conditions), *limits))
+                yield pa.record_batch(list(zip(*leaves)), schema=schema)
+
+        return self.trees.drop("offered").mapInArrow(walk, _LEAVES)
+
+
+def _summed_outputs(trees: DataFrame, preprocessor: Preprocessor) -> Column:
+    """The sum of the leaves that a row's sparse entries reach."""
+    table = trees.select("tree_no", "left", "feature_no", "threshold", "value").toArrow().sort_by("tree_no")
+    edges = np.append(0, np.cumsum(pc.list_value_length(table["left"]).to_numpy()))
+    shared = trees.sparkSession.sparkContext.broadcast([pc.list_flatten(own).to_numpy() for own in table.columns[1:]])
+    first_features = [numbers.start for _, numbers in preprocessor.blocks]
+
+    @F.arrow_udf("double")
+    def outputs(feature_nos: pa.Array, feature_values: pa.Array) -> pa.Array:
+        numbers, values = feature_nos.flatten().fill_null(-1).to_numpy(), feature_values.flatten().to_numpy()
+        totals = np.zeros(len(feature_nos))
+        for start, end in pairwise(edges):
+            left, feature, threshold, value = (field[start:end] for field in shared.value)
+            input_no, nodes = np.searchsorted(first_features, feature, "right") - 1, np.zeros(len(totals), np.int64)
+            moving = np.flatnonzero(left[nodes] > 0)
+            while len(moving):
+                at = nodes[moving]
+                entries = moving * len(first_features) + input_no[at]
+                nodes[moving] = at = left[at] + ((numbers[entries] == feature[at]) & (values[entries] > threshold[at]))
+                moving = moving[left[at] > 0]
+            totals += value[nodes]
+        return pa.array(totals)
+
+    return outputs("feature_nos", "feature_values")
+
+
+def _paths(tree: dict[str, Any], node: int, conditions: Conditions) -> Iterator[tuple[int, Conditions]]:
     """Each leaf below `node` with, per feature on its path, the lower and upper limit and the share of rows passed."""
-    if node["left"] < 0:
+    left, feature, threshold = (tree[field][node] for field in ("left", "feature_no", "threshold"))
+    if not left:
         yield node, conditions
         return
-    lower, upper, share = conditions.get(node["feature"], (-math.inf, math.inf, 1.0))
-    sides = {"left": (lower, min(upper, node["threshold"])), "right": (max(lower, node["threshold"]), upper)}
-    for side, limits in sides.items():
-        child = tree[node[side]]
-        passed = share * child["n_rows"] / node["n_rows"]
-        yield from _paths(tree, child, conditions | {node["feature"]: (*limits, passed)})
+    lower, upper, share = conditions.get(feature, (-math.inf, math.inf, 1.0))
+    for child, limits in enumerate([(lower, min(upper, threshold)), (max(lower, threshold), upper)], left):
+        passed = share * tree["n_rows"][child] / tree["n_rows"][node]
+        yield from _paths(tree, child, conditions | {feature: (*limits, passed)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+@cache
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema in DDL."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. Handed over as Arrow they become part of the plan, and need no Python task to be read."""
     fields = StructType.fromDDL(schema)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tacholab.operators.listings.columns import CURRENT_YEAR
 from tacholab.operators.listings.features import featured_listings
-from tacholab.operators.pricing.attribution import attribution_importance, attribution_spread, attributions
+from tacholab.operators.pricing.attribution import Explanation
 from tacholab.operators.pricing.model import PriceModel
 from tacholab.operators.pricing.split import seeded_sample
 from tacholab.runtime.scratch import frees_scratch
@@ -27,11 +27,9 @@ def explain_model(
     model = PriceModel.load(spark, model_path)
     held_out = model.held_out(featured_listings(read_raw_listings(spark, data_path), current_year))
     listings = held_out if sample_size is None else seeded_sample(held_out, sample_size, model.seed)
+    explained = Explanation.of(model, listings)
     run = start_run(spark, output)
-    explained = run.write_table("attributions", attributions(model, listings))
-    run.write_tables(
-        attribution_importance=lambda: attribution_importance(explained),
-        attribution_spread=lambda: attribution_spread(explained),
-    )
+    run.write_table("attribution_importance", explained.importance())
+    run.write_tables(attributions=explained.attributions, attribution_spread=explained.spread)
     run.finish(family=model.family)
     return run

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -44,8 +43,7 @@ def refresh_model(
         raise FileNotFoundError(f"No stored listings at {store_path}; merge the updates first")
     listings = featured_listings(store.listings().select(ID, *CELLS), current_year)
     split = Split.of(listings, test_share=current.test_share, seed=current.seed)
-    refitted = PriceModel.fit(split.train, current.family, current.params)
-    refitted = replace(refitted, test_share=split.test_share, seed=split.seed)
+    refitted = PriceModel.fit(split.train, current.family, current.params, seed=split.seed).under(split)
 
     old, new = together(spark, [error_metrics(model.predict(split.test)).first for model in (current, refitted)])
     is_better = new.n_test > 0 and old.rmse - new.rmse > _LEAST_GAIN

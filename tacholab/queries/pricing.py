@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.operators.listings.columns import ID, LOG_PRICE, PRICE
-from tacholab.operators.pricing import attribution, evaluation, tuning
+from tacholab.operators.pricing import evaluation, tuning
+from tacholab.operators.pricing.attribution import Explanation
 from tacholab.operators.pricing.model import BASELINE, PREDICTION, PriceModel
 from tacholab.operators.pricing.preprocessing import Preprocessor, TrainingStatistics
-from tacholab.operators.pricing.search import QUICK_SPACES
 from tacholab.operators.pricing.split import N_FOLDS, Split, assign_sides, seeded_sample
-from tacholab.plans import refresh, scoring, training
+from tacholab.plans import refresh, scoring, searching, training
 from tacholab.queries.listings import build_features, store_merged
 from tacholab.runtime.scratch import scratch_path
 from tacholab.sources.tables import read_table, table_path
 
-# A full search fits 450 models. The queries give a first look instead; the training job defaults to the full one.
-QUICK_SEARCH = tuning.Search(n_trials=2, spaces=QUICK_SPACES)
-QUICK_FOLDS = 2
+PENALIZED_TREES = {
+    "n_trees": 100,
+    "max_depth": 4,
+    "learning_rate": 0.1,
+    "row_share": 1.0,
+    "feature_share": 0.5,
+    "l1": 1.0,
+    "l2": 5.0,
+}
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +74,9 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_model(
-    spark: SparkSession, data_dir: str, search: tuning.Search = QUICK_SEARCH, n_folds: int = QUICK_FOLDS
+    spark: SparkSession, data_dir: str, search: tuning.Search = tuning.Search(), n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """The trials of a random search, by default a quick one in every tunable family."""
+    """The trials of a random search, by default thirty on five folds over each family's whole ranges."""
     tuned = tuning.tune(_split(spark, data_dir, n_folds), search)
     return tuning.trial_table(spark, tuned, n_folds).drop("is_guided")
 
@@ -80,10 +87,25 @@ def tune_model_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.trial_table(spark, tuning.tune(_split(spark, data_dir), search), N_FOLDS)
 
 
+def resume_tree_search(
+    spark: SparkSession, data_dir: str, search: tuning.Search = searching.TREE_SEARCH, fits_before_stop: int = 4
+) -> DataFrame:
+    """Every fold's score in the full search of both tree families, made in two runs of which the first stops early."""
+    data_path, store = table_path(data_dir, "listings"), scratch_path(spark, "search")
+    searching.search_settings(spark, data_path, store, replace(search, max_new_fits=fits_before_stop))
+    return searching.search_settings(spark, data_path, store, search).read_table("trials")
+
+
+def penalized_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of boosted trees with L1 and L2 leaf penalties, each of which may use half of the features."""
+    data_path, output = table_path(data_dir, "listings"), scratch_path(spark, "trees")
+    return training.train_trees(spark, data_path, output, "boosted_trees", PENALIZED_TREES).read_table("nodes")
+
+
 def train_all_models(
-    spark: SparkSession, data_dir: str, search: tuning.Search = QUICK_SEARCH, n_folds: int = QUICK_FOLDS
+    spark: SparkSession, data_dir: str, search: tuning.Search = tuning.Search(), n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """The model comparison that the training job writes, by default after a quick search."""
+    """The model comparison that the training job writes, by default after the full search."""
     data_path, output = table_path(data_dir, "listings"), scratch_path(spark, "training")
     return training.train_models(spark, data_path, output, search, n_folds).read_table("comparison")
 
@@ -147,37 +169,34 @@ def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's contribution to each test prediction of the least-squares model."""
-    split, model = _fitted(spark, data_dir)
-    return attribution.attributions(model, split.test).drop(PREDICTION)
+    return _explained(spark, data_dir).attributions().drop(PREDICTION)
 
 
 def tree_attributions(spark: SparkSession, data_dir: str, family: str = "boosted_trees") -> DataFrame:
     """Each feature's exact Shapley value in each test prediction of boosted trees or a random forest."""
-    split, model = _fitted(spark, data_dir, family)
-    return attribution.attributions(model, split.test)
+    return _explained(spark, data_dir, family).attributions()
 
 
 def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by their mean absolute contribution over all test rows."""
-    return attribution.attribution_importance(linear_attributions(spark, data_dir)).drop("n_explained")
+    return _explained(spark, data_dir).importance().drop("n_explained")
 
 
 def sampled_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contributions estimated from a seeded sample of the test rows."""
     split, model = _fitted(spark, data_dir)
-    explained = attribution.attributions(model, seeded_sample(split.test))
-    ranking = attribution.attribution_importance(explained)
+    ranking = Explanation.of(model, seeded_sample(split.test)).importance()
     return ranking.select("feature", F.col("n_explained").alias("n_sampled"), "mean_abs_attribution")
 
 
 def forest_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by their mean absolute Shapley value in a random forest, over all test rows."""
-    return attribution.attribution_importance(tree_attributions(spark, data_dir, "random_forest"))
+    return _explained(spark, data_dir, "random_forest").importance()
 
 
 def attribution_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributions of the twenty leading features, each beside how high the feature's value was."""
-    return attribution.attribution_spread(linear_attributions(spark, data_dir)).drop("feature_value")
+    return _explained(spark, data_dir).spread().drop("feature_value")
 
 
 def save_model(split: Split, family: str) -> str:
@@ -197,6 +216,11 @@ def _fitted(spark: SparkSession, data_dir: str, family: str = BASELINE) -> tuple
     return split, PriceModel.fit(split.train, family)
 
 
+def _explained(spark: SparkSession, data_dir: str, family: str = BASELINE) -> Explanation:
+    split, model = _fitted(spark, data_dir, family)
+    return Explanation.of(model, split.test)
+
+
 def _test_predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     split, model = _fitted(spark, data_dir, family)
     return model.predict(split.test).select(ID, LOG_PRICE, PREDICTION)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,3 +22,14 @@ def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """An action that runs when it is first asked for. Threads that ask meanwhile wait for that result."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

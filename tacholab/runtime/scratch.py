@@ -10,7 +10,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any, TypeVar
@@ -22,6 +22,8 @@ from tacholab.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark holds a whole row group while it reads or writes one, so rows of many kilobytes each get small groups.
+_WIDE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 Job = TypeVar("Job", bound=Callable)
 
@@ -87,15 +89,29 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
-def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a frame that reads it."""
-    rows.write.parquet(path)
+def write_and_reopen(rows: DataFrame, path: str, wide: bool = False) -> DataFrame:
+    """Write a new Parquet table and return a frame that reads it. `wide` rows hold many kilobytes each."""
+    rows.write.options(**(_WIDE_ROWS if wide else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, wide: bool = False) -> DataFrame:
     """Compute `rows` now and return them with their lineage cut."""
-    return write_and_reopen(rows, scratch_path(rows.sparkSession, label))
+    return write_and_reopen(rows, scratch_path(rows.sparkSession, label), wide)
+
+
+@contextmanager
+def successive_states(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the wide rows of an iteration's next state, and then discards the state before."""
+    parent = Location(spark, shared_folder(spark))
+
+    def store(rows: DataFrame) -> DataFrame:
+        with folders.pop_all():
+            folder = folders.enter_context(parent.temporary_child("tacholab"))
+            return write_and_reopen(rows, (folder / "state").path, wide=True)
+
+    with ExitStack() as folders:
+        yield store
 
 
 def stored_and_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

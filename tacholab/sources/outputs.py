@@ -46,9 +46,9 @@ class Run:
     def path(self, item: str) -> str:
         return (self.folder / item).path
 
-    def write_table(self, item: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, item: str, rows: DataFrame, wide: bool = False) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        return write_and_reopen(rows, self.path(item))
+        return write_and_reopen(rows, self.path(item), wide)
 
     def write_tables(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write several tables concurrently."""

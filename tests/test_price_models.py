@@ -6,14 +6,13 @@ import time
 from itertools import accumulate, combinations
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tacholab.operators.pricing import attribution, linear, preprocessing, tuning
-from tacholab.operators.pricing import trees as tree_fitting
+from tacholab.functions import solvers
+from tacholab.operators.pricing import attribution, binning, growing, linear, preprocessing, tuning
+from tacholab.operators.pricing.attribution import Explanation
 from tacholab.operators.pricing.evaluation import error_metrics
 from tacholab.operators.pricing.model import PREDICTION, PriceModel
 from tacholab.operators.pricing.preprocessing import Preprocessor
@@ -22,6 +21,7 @@ from tacholab.operators.pricing.split import Split, assign_sides
 from tacholab.operators.reshape import small_table
 from tacholab.operators.schema import SchemaError
 from tacholab.queries.listings import build_features
+from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 from tacholab.sources.tables import read_table
 from tests.brute_force.pricing import LinearModel, design
@@ -57,7 +57,7 @@ def test_trees_predict_held_out_prices_and_find_that_age_matters(trees, split):
 
 def test_a_fit_does_not_depend_on_how_the_rows_lie(trees, split):
     again = PriceModel.fit(split.train.repartition(3), trees.family, trees.params, trees.preprocessor)
-    assert again.regressor.importances() == pytest.approx(trees.regressor.importances())
+    assert_same_rows(again.regressor.importances(), trees.regressor.importances())
 
 
 def test_a_reloaded_model_prices_odd_requests_as_the_fitted_one(spark, trees, odd_dir, tmp_path):
@@ -68,46 +68,44 @@ def test_a_reloaded_model_prices_odd_requests_as_the_fitted_one(spark, trees, od
     assert_same_rows(reloaded, trees.price(requests), absolute=0, relative=0)
 
 
-def shapley_by_subsets(nodes: dict, row: np.ndarray) -> np.ndarray:
+def shapley_by_subsets(nodes: dict, row: dict[str, float]) -> np.ndarray:
     """One tree's Shapley values from the definition, over all subsets of the features that it splits on."""
 
-    def worth(known: tuple, node: dict) -> float:
-        if node["leftChild"] < 0:
-            return node["prediction"]
-        children, rule = [nodes[node["leftChild"]], nodes[node["rightChild"]]], node["split"]
-        if rule["featureIndex"] in known:
-            return worth(known, children[int(row[rule["featureIndex"]] > rule["leftCategoriesOrThreshold"][0])])
-        return sum(child["impurityStats"][0] * worth(known, child) for child in children) / node["impurityStats"][0]
+    def worth(known: tuple, node) -> float:
+        if node.feature is None:
+            return node.leaf_value
+        children = [nodes[2 * node.node_no], nodes[2 * node.node_no + 1]]
+        if node.feature in known:
+            return worth(known, children[int(row[node.feature] > node.threshold)])
+        return sum(child.n_rows * worth(known, child) for child in children) / node.n_rows
 
-    used = sorted({node["split"]["featureIndex"] for node in nodes.values()} - {-1})
-    values = np.zeros(len(row))
+    used = sorted({node.feature for node in nodes.values()} - {None})
+    values = dict.fromkeys(row, 0.0)
     for size in range(len(used) + 1):
         for known in combinations(used, size):
-            total = worth(known, nodes[0])
+            total = worth(known, nodes[1])
             for feature in used:
                 sign = 1 if feature in known else -1
                 values[feature] += sign * total / (len(used) * math.comb(len(used) - 1, size - (feature in known)))
-    return values
+    return np.array(list(values.values()))
 
 
-def test_tree_attributions_are_exact_shapley_values(trees, split, tmp_path):
-    explained = attribution.attributions(trees, split.test).toPandas()
+def test_tree_attributions_are_exact_shapley_values(trees, split):
+    explained = Explanation.of(trees, split.test).attributions().toPandas()
     totals = explained.groupby("listing_id").agg({"attribution": "sum", "base_value": "max", PREDICTION: "max"})
     assert len(explained) == split.test.count() * trees.preprocessor.n_features
     assert explained.notna().all(axis=None)
     np.testing.assert_allclose(totals["base_value"] + totals["attribution"], totals[PREDICTION], rtol=0, atol=1e-9)
 
-    trees.regressor.ensemble.save(str(tmp_path / "trees"))
-    saved = pq.read_table(tmp_path / "trees" / "data").to_pylist()
-    n_trees = trees.params["n_trees"]
-    weights = [1 / n_trees] * n_trees if trees.family == "random_forest" else trees.regressor.ensemble.treeWeights
+    saved, n_trees = trees.regressor.nodes(trees.preprocessor).collect(), trees.params["n_trees"]
+    weights = [1 / n_trees if trees.family == "random_forest" else 1] * n_trees
     features = design(*[split.train.toPandas()] * 2).columns
     for listing_id in totals.index[:2]:
         rows = explained[explained["listing_id"] == listing_id].set_index("feature").loc[features]
         expected = 0
         for tree, weight in enumerate(weights):
-            nodes = {node["nodeData"]["id"]: node["nodeData"] for node in saved if node["treeID"] == tree}
-            expected += weight * shapley_by_subsets(nodes, rows["feature_value"].to_numpy())
+            nodes = {node.node_no: node for node in saved if node.tree_no == tree}
+            expected += weight * shapley_by_subsets(nodes, rows["feature_value"].to_dict())
         np.testing.assert_allclose(rows["attribution"], expected, rtol=0, atol=1e-10)
 
 
@@ -116,7 +114,7 @@ def test_a_deep_forest_is_explained_in_several_passes(split, preprocessor, monke
     monkeypatch.setattr(attribution, "_CONDITIONS_PER_PASS", 3000)
     monkeypatch.setattr(attribution, "_by_depth", lambda leaves: passes.append(1) or by_depth(leaves))
     model = PriceModel.fit(split.train, "random_forest", {"n_trees": 2, "max_depth": 20, "min_leaf": 1}, preprocessor)
-    explained = attribution.attributions(model, split.test)
+    explained = Explanation.of(model, split.test).attributions()
     totals = explained.groupBy("listing_id", "base_value", PREDICTION).sum("attribution")
     assert max(abs(base + total - predicted) for _, base, predicted, total in totals.collect()) < 1e-9
     assert len(passes) > 1
@@ -128,23 +126,33 @@ def test_a_fit_does_not_depend_on_the_number_of_cores(split, preprocessor, monke
         model = PriceModel.fit(split.train, "random_forest", {"n_trees": 3}, preprocessor)
         return model.predict(split.test).select("listing_id", PREDICTION).toArrow()
 
-    monkeypatch.setattr(tree_fitting, "_MIN_FOREST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(binning, "_MIN_ROWS_PER_TASK", 100)
     assert_same_rows(predictions(2), predictions(4))
 
 
-def test_nested_searches_share_one_limit_on_concurrent_fits(split, preprocessor, monkeypatch):
-    fitted, changes = PriceModel.fit(split.train, "random_forest", {"n_trees": 1}, preprocessor).regressor.ensemble, []
+def test_nested_searches_share_one_limit_on_concurrent_fits(spark, split, monkeypatch):
+    changes, grow = [], growing._grow_by_levels
 
-    def slow_fit(*_):
+    def slow_growth(*given):
         changes.append(1)
         time.sleep(1)
+        yield from grow(*given)
         changes.append(-1)
-        return fitted
 
-    monkeypatch.setattr(RandomForestRegressor, "fit", slow_fit)
-    with tuning.CrossValidation(split) as validation:
-        validation.mean_errors("random_forest", [{}] * 5)
-    assert 1 < max(accumulate(changes)) <= tree_fitting.MAX_CONCURRENT_FITS < changes.count(1)
+    monkeypatch.setattr(growing, "_grow_by_levels", slow_growth)
+    monkeypatch.setattr(growing, "DEFAULT_SIDE_BY_SIDE_ROWS", 0)
+    validation = tuning.CrossValidation(split)
+    together(spark, [lambda: validation.fold_errors("random_forest", [{"n_trees": 1, "max_depth": 1}])] * 8)
+    assert 1 < max(accumulate(changes)) <= growing.MAX_CONCURRENT_FITS < changes.count(1)
+
+
+def test_tree_summaries_equal_those_of_the_full_table(trees, split):
+    explained = Explanation.of(trees, split.test)
+    rows, ranking = explained.attributions().toPandas(), explained.importance().toPandas().set_index("feature")
+    expected = rows.groupby("feature")["attribution"].agg([lambda own: own.abs().mean(), "mean"]).loc[ranking.index]
+    np.testing.assert_allclose(ranking[["mean_abs_attribution", "mean_attribution"]], expected, rtol=1e-9, atol=5.1e-7)
+    leading = rows.merge(ranking.query("place <= 20")["place"], on="feature").to_dict("records")
+    assert_same_rows(explained.spread().drop("scaled_value"), leading)
 
 
 @pytest.mark.parametrize("params", [{}, {"alpha": 0.01}], ids=["least squares", "elastic net"])
@@ -156,6 +164,15 @@ def test_the_solvers_for_many_features_agree_with_dense_algebra(split, monkeypat
     np.testing.assert_allclose(model.regressor.coefficients, expected.weights, rtol=0, atol=1e-8)
 
 
+def test_a_solver_that_runs_out_of_iterations_says_so(split, preprocessor, monkeypatch, caplog):
+    monkeypatch.setattr(linear, "_DENSE_FEATURES", 0)
+    moments = linear.gather_moments(split.train, [preprocessor])[0][False]
+    assert moments.least_squares().converged and moments.elastic_net(0.01, 0.5).converged and not caplog.text
+    monkeypatch.setattr(solvers, "MAX_ITERATIONS", 3)
+    assert not moments.least_squares().converged and not moments.elastic_net(0.01, 0.5).converged
+    assert caplog.text.count("not converged after 3 iterations") == 2
+
+
 def test_sums_too_many_to_collect_are_multiplied_by_spark(split, preprocessor, monkeypatch):
     collected = linear.gather_moments(split.train, [preprocessor])[0][False]
     monkeypatch.setattr(linear, "_COLLECTED_CELLS", 10)
@@ -181,11 +198,17 @@ def test_ten_thousand_categories_are_all_encoded_fitted_and_saved(spark, split,
         scored = PriceModel.fit(rows.where("listing_id % 10 = 0"), family, params, learned).predict(rows)
         assert scored.where(F.col(PREDICTION).between(9, 9.6)).count() == 20_000
 
+    # The full table of attributions would have 200 million rows.
+    explained = Explanation.of(PriceModel.load(spark, str(tmp_path)), rows)
+    ranking = explained.importance().agg(F.count_distinct("place"), F.sum("mean_abs_attribution")).first()
+    assert ranking == (learned.n_features, pytest.approx(2 * 12 / 70, rel=1e-3))
+    assert explained.spread().count() == 20 * 20_000
+
 
 def test_trees_without_splits_attribute_nothing(split, preprocessor):
     one_price = split.train.withColumn("log_price", F.lit(8.0))
     model = PriceModel.fit(one_price, "random_forest", {"n_trees": 2}, preprocessor)
-    explained = attribution.attributions(model, split.test)
+    explained = Explanation.of(model, split.test).attributions()
     assert explained.select("attribution", "base_value").distinct().collect() == [(0.0, 8.0)]
 
 
@@ -220,7 +243,7 @@ def test_a_single_training_row_gives_empty_reports_rather_than_errors(split):
     lone = Split(stored(split.train.where("fold = 0").limit(1), "lone"), n_folds=2)
     model = PriceModel.fit(lone.train)
     assert error_metrics(model.predict(lone.train)).first().rmse == pytest.approx(0)
-    assert attribution.attribution_spread(attribution.attributions(model, lone.test)).isEmpty()
+    assert Explanation.of(model, lone.test).spread().isEmpty()
     assert tuning.CrossValidation(lone).report().collect() == [(0, 0, 1, None, None), (1, 1, 0, None, None)]
 
 
