@@ -110,6 +110,9 @@ class Analysis:
     def mean_beat(self) -> DataFrame:
         return beats.mean_beat(self.segments(), self.keys, self.settings.window)
 
+    def shape_match(self) -> DataFrame:
+        return beats.shape_match(self.segments(), self.keys, self.settings.window)
+
     def landmarks(self) -> DataFrame:
         return beats.delineate(self.tiles, self.peaks, self.keys, self.settings.waves)
 

@@ -24,6 +24,8 @@ from tacholab.functions.stretch import (
 from tacholab.operators.distribution import Distribution
 from tacholab.operators.ecg.filtering import FILTERED
 from tacholab.operators.ecg.settings import BeatWindow, EcgSettings, IntervalLimits, WaveSearch
+from tacholab.operators.ordered import PART, OrderedGroups
+from tacholab.operators.reshape import computed_once
 
 WAVE_PEAKS = {"P": "p_peak_sample", "Q": "q_sample", "R": "r_sample", "S": "s_sample", "T": "t_peak_sample"}
 LANDMARKS = ("r_sample", "q_sample", "s_sample", "p_onset_sample", "p_peak_sample", "t_peak_sample", "t_offset_sample")
@@ -37,6 +39,10 @@ WAVE_MEASURES = (
     "t_amplitude_mv",
 )
 
+# A curve whose values lie closer together than this is flat.
+_FLAT_MV = 1e-6
+# A long series gets a copy of its mean beat for every 2**20 samples, so that its beats stay spread over many tasks.
+_PART_BITS = 20
 _TILE = Stretch(FILTERED, "start")
 _AROUND_BEAT = Stretch("signal", "signal_start")
 
@@ -68,6 +74,33 @@ def mean_beat(segments: DataFrame, keys: Sequence[str], window: BeatWindow) -> D
     )
 
 
+def shape_match(segments: DataFrame, keys: Sequence[str], window: BeatWindow) -> DataFrame:
+    """How closely each wave follows its series' mean beat: Pearson's `correlation`, and `rms_diff_mv` between them.
+
+    A low correlation marks an oddly shaped or misdetected beat. It is null if either curve is flat.
+    """
+    points = F.sort_array(F.collect_list(F.struct("point_no", "mean_mv")))
+    typical = mean_beat(segments, keys, window).groupBy(*keys).agg(points["mean_mv"].alias("typical"))
+    in_parts = segments.withColumn(PART, F.shiftright("r_sample", _PART_BITS))
+    pairs = OrderedGroups(keys, ["r_sample"], PART).attach(in_parts, typical)
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+    def mean_product(one: str, other: str) -> Column:
+        return mean(F.zip_with(one, other, lambda x, y: (x - F.col(f"{one}_mean")) * (y - F.col(f"{other}_mean"))))
+
+    curves = ("wave", "typical")
+    both_vary = F.least(*(F.array_max(curve) - F.array_min(curve) for curve in curves)) >= _FLAT_MV
+    r = mean_product(*curves) / F.sqrt(mean_product("wave", "wave") * mean_product("typical", "typical"))
+    return computed_once(pairs, {f"{curve}_mean": mean(F.col(curve)) for curve in curves}).select(
+        *keys,
+        "r_sample",
+        F.when(both_vary, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
+        F.sqrt(mean(F.zip_with(*curves, lambda x, y: (x - y) * (x - y)))).alias("rms_diff_mv"),
+    )
+
+
 def delineate(tiles: DataFrame, peaks: DataFrame, keys: Sequence[str], search: WaveSearch) -> DataFrame:
     """The peaks with their surrounding `signal`, their Q, S, P and T landmarks and `baseline_mv`.
 

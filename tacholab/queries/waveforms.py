@@ -94,6 +94,11 @@ def mean_beat(spark: SparkSession, data_dir: str) -> DataFrame:
     return Analysis.of(_signals(spark, data_dir)).mean_beat()
 
 
+def beat_shape_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every heartbeat follows its series' average beat, for finding odd or misdetected ones."""
+    return Analysis.of(_signals(spark, data_dir)).shape_match()
+
+
 def delineate_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Q, S, P and T landmarks and the baseline of every heartbeat."""
     landmarks = ("r_sample", "q_sample", "s_sample", "p_peak_sample", "t_peak_sample")

@@ -220,6 +220,15 @@ def series_results(series: Series, mains: float) -> dict[str, list[dict]]:
             {"point_no": i, "rel_time_s": (i - before) / fs, "mean_mv": statistics.fmean(values), "n_waves": len(waves)}
             for i, values in enumerate(zip(*waves.values()))
         ],
+        "beat_shape_match": [
+            {
+                "r_sample": r,
+                "correlation": np.corrcoef(wave, typical)[0, 1] if min(np.ptp(wave), np.ptp(typical)) >= 1e-6 else None,
+                "rms_diff_mv": np.sqrt(np.mean((wave - typical) ** 2)),
+            }
+            for typical in [np.mean(list(waves.values()), axis=0) if waves else None]
+            for r, wave in waves.items()
+        ],
         "wave_markers": [
             beat | {"wave_name": name[0].upper(), "sample_idx": place, "time_s": place / fs, "filtered_mv": x[place]}
             for beat in beats

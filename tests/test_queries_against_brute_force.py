@@ -39,6 +39,7 @@ CHECKED = {
         "lead_agreement",
         "segment_beats",
         "mean_beat",
+        "beat_shape_match",
         "delineate_beats",
         "wave_bounds",
         "beat_intervals",
