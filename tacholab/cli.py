@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacholab.operators.ecg.settings import EcgSettings
 from tacholab.operators.listings.columns import CURRENT_YEAR
+from tacholab.operators.pricing.model import DEFAULT_PARAMS
 from tacholab.operators.pricing.search import QUICK_SPACES, SPACES
 from tacholab.operators.pricing.split import N_FOLDS, SEED, TEST_SHARE
 from tacholab.operators.pricing.tuning import TUNED_FAMILIES, Search
 from tacholab.plans import business, ecg_analysis, ecg_uploads, loading, market_run, profiling, scoring, training
+from tacholab.plans.ecg_ingest import ingest_recordings
 from tacholab.plans.explanation import explain_model
 from tacholab.plans.listing_store import ListingStore
+from tacholab.plans.reconciliation import reconcile_folder
 from tacholab.plans.refresh import refresh_model
+from tacholab.plans.searching import search_settings
 from tacholab.queries import listings, market, pricing, profile, rhythm, uploads, waveforms
 from tacholab.runtime.session import start_session
 from tacholab.sources import listing_csv, wfdb
 from tacholab.sources.outputs import Run, publish_table
 from tacholab.sources.tables import read_parquet, stream_table
-from tacholab.sources.uploads import is_parquet, stream_uploads
+from tacholab.sources.uploads import is_parquet
 from tacholab.streaming.ecg import BeatDetection, MinuteHeartRate, WfdbIntake
+from tacholab.streaming.folders import FolderWatch
 from tacholab.streaming.job import StreamJob
 from tacholab.streaming.listings import DailyPrices, ListingFileIntake, PriceAnswers, StockByMake
 
@@ -117,21 +122,32 @@ def _ecg_settings(options: Namespace) -> EcgSettings:
 
 def _search(options: Namespace) -> Search:
     spaces = QUICK_SPACES if options.quick else SPACES
-    return Search(tuple(options.families), options.trials, options.guided, spaces, options.seed)
+    return Search(tuple(options.families), options.trials, options.guided, spaces, options.seed, options.trials_per_fit)
+
+
+def _tree_options(family: str) -> list[Option]:
+    defaults = DEFAULT_PARAMS[family].items()
+    return [_option(f"--{name.replace('_', '-')}", "setting", default=own, type=type(own)) for name, own in defaults]
+
+
+def _train_trees(spark: SparkSession, options: Namespace, family: str) -> Run:
+    params = {name: getattr(options, name) for name in DEFAULT_PARAMS[family]}
+    return training.train_trees(
+        spark, options.data, options.output, family, params, options.seed, options.test_share, options.current_year
+    )
 
 
 def _follow(job: StreamJob, table: str, options: Namespace) -> DataFrame:
     if table in _LOOSE_FILES and not is_parquet(job.spark, options.source, _LOOSE_FILES[table]):
-        files = stream_uploads(job.spark, options.source, _LOOSE_FILES[table], options.files_per_batch)
-        source = wfdb.with_plain_header_suffix(files)
+        FolderWatch(job, options.source, _LOOSE_FILES[table], options.files_per_batch).run(options.interval)
     else:
-        source = stream_table(job.spark, options.source, table, options.files_per_batch)
-    job.run(source, options.interval)
+        job.run(stream_table(job.spark, options.source, table, options.files_per_batch), options.interval)
     return job.result()
 
 
 _DATA = _path("--data", "raw listings: a Parquet table, a CSV file or a folder of CSV files")
 _FILES = _path("--files", "a folder of files, or a Parquet table with one row per file")
+_FOLDER = _path("--folder", "a folder of loose files")
 _OUTPUT = _path("--output", "the folder under which the run is published")
 _MODEL = _path("--model", "the output folder of a training run")
 _RECORDINGS = _path("--recordings", "the Parquet catalogue of recordings")
@@ -143,9 +159,14 @@ _LEADS = _option("--leads", "analyse only these leads", nargs="+", metavar="LEAD
 _CHOSEN_LEADS = _option("--leads", "the leads to take, such as I II aVR", nargs="+", required=True, metavar="LEAD")
 _TEST_SHARE = _option("--test-share", "the share of listings held out for testing", type=float, default=TEST_SHARE)
 _SEED = _option("--seed", "draws the split, the folds and the trials", type=int, default=SEED)
+_CSV_CLOCK = (
+    _option("--time-column", "the header of the column of seconds"),
+    _option("--fs-hz", "the sampling rate, instead of inferring it", type=float),
+)
 _TUNING = (
     _SEED,
     _option("--trials", "settings tried per model family", type=int, default=Search().n_trials),
+    _option("--trials-per-fit", "trials that differ only in tree count", type=int, default=Search().trials_per_fit),
     _option("--folds", "cross-validation folds", type=int, default=N_FOLDS),
     _option("--families", "the families to tune", nargs="*", choices=TUNED_FAMILIES, default=TUNED_FAMILIES),
     _option("--guided", "choose each trial from the scores of the earlier ones", action="store_true"),
@@ -177,6 +198,27 @@ def _load_listings(spark: SparkSession, options: Namespace) -> Run:
     return loading.load_and_clean(spark, options.files, options.output, options.current_year)
 
 
+@_command("load-export", _path("--file", "one CSV file of any size"), _OUTPUT, _YEAR)
+def _load_export(spark: SparkSession, options: Namespace) -> Run:
+    """Validate and clean a single CSV file, keeping each record's number."""
+    return loading.load_export(spark, options.file, options.output, options.current_year)
+
+
+@_command(
+    "reconcile",
+    _FOLDER,
+    _OUTPUT,
+    _option("--id-pattern", "a regular expression whose first group is the id in a file's name"),
+    _option("--stream-store", "also update the streaming load kept here, and compare the two", metavar="PATH"),
+    _YEAR,
+)
+def _reconcile(spark: SparkSession, options: Namespace) -> Run:
+    """Account for every file of a folder of dealers' uploads, and for its records."""
+    return reconcile_folder(
+        spark, options.folder, options.output, options.id_pattern, options.stream_store, options.current_year
+    )
+
+
 @_command("audit-listings", _DATA, _OUTPUT, _YEAR)
 def _audit_listings(spark: SparkSession, options: Namespace) -> Run:
     """Count and quarantine the listings that cleaning drops."""
@@ -212,6 +254,35 @@ def _train(spark: SparkSession, options: Namespace) -> Run:
     )
 
 
+@_command(
+    "search",
+    _DATA,
+    _path("--store", "the folder that keeps the scores, the refitted models and the table of trials"),
+    *_TUNING,
+    _option("--max-new-fits", "stop after so many fits per family", type=int),
+    _TEST_SHARE,
+    _YEAR,
+)
+def _search_settings(spark: SparkSession, options: Namespace) -> Run | None:
+    """Search the families' settings and save each one's best model; run it again to resume."""
+    search = replace(_search(options), max_new_fits=options.max_new_fits)
+    return search_settings(
+        spark, options.data, options.store, search, options.folds, options.test_share, options.current_year
+    )
+
+
+@_command("train-forest", _DATA, _OUTPUT, *_tree_options("random_forest"), _SEED, _TEST_SHARE, _YEAR)
+def _train_forest(spark: SparkSession, options: Namespace) -> Run:
+    """Fit and save one random forest, with a table of its nodes."""
+    return _train_trees(spark, options, "random_forest")
+
+
+@_command("train-boosted", _DATA, _OUTPUT, *_tree_options("boosted_trees"), _SEED, _TEST_SHARE, _YEAR)
+def _train_boosted(spark: SparkSession, options: Namespace) -> Run:
+    """Fit and save one model of boosted trees, with a table of its nodes."""
+    return _train_trees(spark, options, "boosted_trees")
+
+
 @_command("refresh", _path("--store", "the store that merge-updates keeps"), _MODEL, _OUTPUT, _YEAR)
 def _refresh(spark: SparkSession, options: Namespace) -> Run:
     """Refit a saved model on the merged listings, and replace it if the new one is better."""
@@ -288,6 +359,19 @@ def _ingest_wfdb(spark: SparkSession, options: Namespace) -> Run:
     return ecg_uploads.ingest_wfdb(spark, options.files, options.output)
 
 
+@_command(
+    "ingest-recordings",
+    _FOLDER,
+    _OUTPUT,
+    *_CSV_CLOCK,
+    _option("--stated-rates", "a Parquet table of the CSV files' file_name and stated_fs_hz", metavar="PATH"),
+)
+def _ingest_recordings(spark: SparkSession, options: Namespace) -> Run:
+    """Load WFDB and CSV recordings of any size into a table of samples, with an overview by the second."""
+    rates = read_parquet(spark, options.stated_rates) if options.stated_rates else None
+    return ingest_recordings(spark, options.folder, options.output, options.time_column, options.fs_hz, rates)
+
+
 @_command("analyze-wfdb", _FILES, _OUTPUT, _LEADS, *_ecg_options())
 def _analyze_wfdb(spark: SparkSession, options: Namespace) -> Run:
     """Analyse WFDB recordings and export the results as CSV."""
@@ -299,8 +383,7 @@ def _analyze_wfdb(spark: SparkSession, options: Namespace) -> Run:
     _FILES,
     _OUTPUT,
     _LEADS,
-    _option("--time-column", "the header of the column of seconds"),
-    _option("--fs-hz", "the sampling rate, instead of inferring it", type=float),
+    *_CSV_CLOCK,
     *_ecg_options(),
 )
 def _analyze_csv(spark: SparkSession, options: Namespace) -> Run:

@@ -17,7 +17,7 @@ from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import frees_scratch, stored
 from tacholab.sources import signal_csv, wfdb
 from tacholab.sources.outputs import Run, start_run
-from tacholab.sources.uploads import is_parquet, read_uploads
+from tacholab.sources.uploads import is_listed, is_parquet, read_uploads
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ RHYTHM_REPORT_SETTINGS = EcgSettings(band=Band(order=3), detector=DETECTOR_PRESE
 def read_wfdb(spark: SparkSession, files_path: str) -> DataFrame:
     """The recordings of a folder or table of WFDB files, paired and judged."""
     files = read_uploads(spark, files_path, wfdb.SUFFIXES)
-    is_table = is_parquet(spark, files_path, wfdb.SUFFIXES)
+    is_table = not is_listed(files) and is_parquet(spark, files_path, wfdb.SUFFIXES)
     return wfdb.read_recordings(files if is_table else wfdb.with_plain_header_suffix(files))
 
 
@@ -49,7 +49,7 @@ def ingest_wfdb(spark: SparkSession, files_path: str, output: str) -> Run:
         [
             lambda: run.write_table("samples", wfdb.read_samples(recordings)),
             lambda: run.write_table("recordings", catalogue),
-            lambda: _report_unreadable(run, recordings.select("record_name", "status")),
+            lambda: report_unreadable(run, recordings.select("record_name", "status")),
         ],
     )
     run.finish(n_unreadable=n_unreadable)
@@ -106,13 +106,14 @@ def _export(signals: Signals, verdicts: DataFrame, output: str, settings: EcgSet
     spark = verdicts.sparkSession
     run = start_run(spark, output)
     _, n_unreadable = together(
-        spark, [lambda: write_exports(run, signals, settings, own_times), lambda: _report_unreadable(run, verdicts)]
+        spark, [lambda: write_exports(run, signals, settings, own_times), lambda: report_unreadable(run, verdicts)]
     )
     run.finish(n_unreadable=n_unreadable)
     return run
 
 
-def _report_unreadable(run: Run, verdicts: DataFrame) -> int:
+def report_unreadable(run: Run, verdicts: DataFrame) -> int:
+    """Write the verdicts other than 'ok' into the run as `unreadable`, and return their number."""
     n_unreadable = run.write_csv("unreadable", verdicts.where(F.col("status") != OK)).count()
     if n_unreadable:
         logger.warning("Skipped %d unreadable uploads; the reasons are in %s", n_unreadable, run.path("unreadable"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from tacholab.operators.listings import cleaning
 from tacholab.operators.listings.columns import CELLS, CURRENT_YEAR
 from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import frees_scratch, stored
+from tacholab.runtime.storage import Location
 from tacholab.sources import listing_csv
-from tacholab.sources.csv_text import OK, SplitFiles
-from tacholab.sources.listing_csv import EXTRA_CELLS, RECORD_KEY
+from tacholab.sources.csv_text import OK, SplitFiles, split_files
+from tacholab.sources.listing_csv import RECORD_KEY
 from tacholab.sources.outputs import Run, start_run
+from tacholab.sources.uploads import read_loose_files
 
 logger = logging.getLogger(__name__)
 
@@ -29,12 +32,30 @@ def load_and_clean(spark: SparkSession, files_path: str, output: str, current_ye
     files = listing_csv.read_listing_files(spark, files_path)
     run = start_run(spark, output)
     file_counts, row_counts = together(
-        spark, [lambda: _report_files(run, files), lambda: _write_clean_rows(run, files, current_year)]
+        spark, [lambda: _report_files(run, files), lambda: _write_clean_rows(run, files, RECORD_KEY, current_year)]
     )
     run.finish(**file_counts, rows=row_counts)
     return run
 
 
+@frees_scratch
+def load_export(spark: SparkSession, file_path: str, output: str, current_year: int = CURRENT_YEAR) -> Run:
+    """Validate and clean a whole market that comes as one CSV file, of any name and size.
+
+    Publishes `listings`, in which `row_no` is the record's number in the file. The run's facts count the rows per
+    outcome. A file that is empty, malformed or lacks a required column raises `SchemaError`.
+    """
+    location = Location(spark, file_path)
+    if not (location.exists() and location.is_file()):
+        raise FileNotFoundError(f"No CSV file at {file_path}")
+    file = listing_csv.require_valid(split_files(read_loose_files(spark, file_path)))
+    if extra_columns := listing_csv.validate_files(file).first().extra_columns:
+        logger.warning("%s has extra columns: %s", file_path, ", ".join(extra_columns))
+    run = start_run(spark, output)
+    run.finish(rows=_write_clean_rows(run, file, ["row_no"], current_year), extra_columns=extra_columns)
+    return run
+
+
 @frees_scratch
 def audit_cleaning(spark: SparkSession, data_path: str, output: str, current_year: int = CURRENT_YEAR) -> Run:
     """Publish `outcomes`, which accounts for every raw listing, and `quarantine`, the dropped rows with the reason."""
@@ -68,13 +89,13 @@ def _report_files(run: Run, files: SplitFiles) -> dict[str, int]:
     return {"n_files": n_files, "n_rejected_files": n_rejected}
 
 
-def _write_clean_rows(run: Run, files: SplitFiles, current_year: int) -> dict[str, int]:
-    distinct = cleaning.first_copies(listing_csv.read_records(files), [*CELLS, EXTRA_CELLS], listing_csv.record_order())
+def _write_clean_rows(run: Run, files: SplitFiles, key: Sequence[str], current_year: int) -> dict[str, int]:
+    distinct = listing_csv.distinct_records(files)
     outcome, counts = cleaning.plausibility(current_year), Observation()
     tallies = {name: F.count_if(outcome == name) for name in cleaning.OUTCOMES}
     tallies[cleaning.DUPLICATE] = F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0))
     judged = cleaning.parse_numbers(distinct).observe(counts, *(tally.alias(name) for name, tally in tallies.items()))
     kept = cleaning.trim_categories(judged.where(outcome == cleaning.KEPT))
-    run.write_table("listings", kept.select(*RECORD_KEY, *CELLS))
+    run.write_table("listings", kept.select(*key, *CELLS))
     logger.info("Rows per outcome: %s", counts.get)
     return counts.get

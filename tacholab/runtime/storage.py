@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,6 +35,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with scheme and escapes, in the form that Arrow's file systems take."""
+        address = self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", address))
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

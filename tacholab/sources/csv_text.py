@@ -1,8 +1,9 @@
-"""CSV files held in a column, each with a header of its own.
+"""CSV files, held in a column or named by a manifest, each with a header of its own.
 
-Spark's CSV reader applies one header to all the files it reads and cannot give a verdict per file. Here an ordinary
-file is split where it lies, without a shuffle and without leaving the JVM. A large file is first cut into pieces
-between records, so that the work on it is spread over the cluster.
+Spark's CSV reader applies one header to all the files it reads, cannot give a verdict per file, and does not split a
+file whose cells may hold line breaks. Here an ordinary file is split into records by one task, inside the JVM. A large
+file is first cut into pieces between records, so that the work on it is spread over the cluster. The pieces of a loose
+file are byte ranges, which are read where they are parsed and never shuffled.
 
 A cell that starts with a double quote may hold commas, line breaks and doubled quotes; other quotes are plain text.
 Lines end in LF or CRLF. A leading byte-order mark and empty lines are skipped.
@@ -12,18 +13,33 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacholab.operators import ordered
-from tacholab.operators.reshape import computed_once
+from tacholab.operators.reshape import computed_once, union_all
 from tacholab.runtime.scratch import stored
+from tacholab.sources.csv_ranges import record_ranges
+from tacholab.sources.files import MAX_RANGE_BYTES, range_bytes, spread, with_content
+from tacholab.sources.uploads import is_listed
 
 OK = "ok"
 PIECE_KEY = ["file_id", "piece_no"]
 
 _LARGE_FILE_BYTES = 4 << 20
 _RECORDS_PER_PIECE = 5000
+_RANGE_BYTES = 2 << 20
+# What `plan_pieces` knows of the piece of a large file.
+_PLANNED = {
+    "piece_no": "int",
+    "start": "bigint",
+    "end": "bigint",
+    "header": "array<string>",
+    "defect": "string",
+    "lines_before": "bigint",
+    "previous_record": "string",
+    "n_records": "bigint",
+}
 
 # Every repetition is possessive, so matching takes linear time and constant stack on cells of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -42,7 +58,8 @@ class SplitFiles(NamedTuple):
 
     In place of `file_content` a piece has its `piece_no`, the text of each of its data `records`, the number of
     `records_before` it and the `previous_record`. It also has its file's `header`, `n_records` and `defect`: 'empty'
-    without a header, 'malformed' if a quote never closes or a record has more cells than the header, otherwise null.
+    without a header, 'malformed' if a quote never closes or a record has more cells than the header, 'unreadable' if
+    it has gone since it was listed or has a record of over a gigabyte, otherwise null.
     `cut_keys` lists the cut pieces without their text.
     """
 
@@ -56,7 +73,9 @@ class SplitFiles(NamedTuple):
 
 
 def split_files(files: DataFrame) -> SplitFiles:
-    """Split files into records, at rest or in a stream."""
+    """Split uploads into records, at rest or in a stream. Loose files in a stream come as rows of `plan_pieces`."""
+    if is_listed(files):
+        return _read_pieces(files if files.isStreaming else plan_pieces(files))
     if files.isStreaming:
         return SplitFiles(_dealt_out(_with_records(files)))
     is_large = F.octet_length("file_content") > _LARGE_FILE_BYTES
@@ -65,6 +84,15 @@ def split_files(files: DataFrame) -> SplitFiles:
     return SplitFiles(_as_single_pieces(files.where(~is_large)), *_cut_into_pieces(files.where(is_large)))
 
 
+def plan_pieces(files: DataFrame) -> DataFrame:
+    """For listed files: an ordinary one's row with a null `piece_no`, and a row for each byte range of a large one."""
+    is_large = F.col("n_bytes") > _LARGE_FILE_BYTES
+    whole = files.where(~is_large).withColumns({name: F.lit(None).cast(kind) for name, kind in _PLANNED.items()})
+    if files.where(is_large).isEmpty():
+        return whole
+    return union_all([whole, stored(_linked_ranges(files.where(is_large)).select(*whole.columns), "pieces")])
+
+
 def split_cells(record: Column) -> Column:
     """The unquoted cells of one record."""
     return F.when(record.contains('"'), F.transform(_raw_cells(record), _unquote)).otherwise(F.split(record, ","))
@@ -85,6 +113,61 @@ def _as_single_pieces(files: DataFrame) -> DataFrame:
     )
 
 
+def _linked_ranges(files: DataFrame) -> DataFrame:
+    """Count each range's lines in one pass, and settle from the counts what concerns the whole file."""
+    ranges, size = stored(record_ranges(files, _RANGE_BYTES), "ranges"), F.col("end") - F.col("start")
+    unread = F.when(F.col("ends_quoted"), "malformed").when(size > MAX_RANGE_BYTES, "unreadable")
+    lines, in_file = F.col("lines"), Window.partitionBy("file_id").orderBy("piece_no")
+    summaries = _with_range_lines(ranges.withColumn("defect", unread)).withColumns(
+        {
+            "n_lines": F.size(lines).cast("long"),
+            "first_line": F.get(lines, 0),
+            "last_line": F.try_element_at(lines, F.lit(-1)),
+            "width": F.array_max(F.transform(lines, _width)),
+        }
+    )
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    linked = summaries.drop("lines").withColumns(
+        {
+            "first_line": F.first("first_line", ignorenulls=True).over(everywhere),
+            "last_line": F.last("last_line", ignorenulls=True).over(earlier),
+            "lines_before": F.zeroifnull(F.sum("n_lines").over(earlier)),
+            "n_lines": F.sum("n_lines").over(everywhere),
+            **{name: F.max(name).over(everywhere) for name in ("defect", "width")},
+        }
+    )
+    found = F.when(F.col("n_lines") == 0, "empty").when(F.col("width") > F.size("header"), "malformed")
+    return linked.withColumn("header", split_cells(F.col("first_line"))).withColumns(
+        {
+            "defect": F.coalesce("defect", found),
+            "previous_record": F.when(F.col("lines_before") > 1, F.col("last_line")),
+            "n_records": F.greatest(F.col("n_lines") - 1, F.lit(0)),
+        }
+    )
+
+
+def _with_range_lines(ranges: DataFrame) -> DataFrame:
+    """Read each range and split it into `lines`. Nothing is read of a range with a `defect`."""
+    size = F.when(F.col("defect").isNull(), F.col("end") - F.col("start")).otherwise(0)
+    texts = spread(ranges, size, *PIECE_KEY).withColumn("text", range_bytes(F.col("start"), size).cast("string"))
+    return texts.withColumn("lines", _lines(F.col("text"))).drop("text")
+
+
+def _read_pieces(planned: DataFrame) -> SplitFiles:
+    whole = _as_single_pieces(with_content(planned.where(F.col("piece_no").isNull()).drop(*_PLANNED)))
+    ranges = planned.where(F.col("piece_no").isNotNull())
+    if not planned.isStreaming and ranges.isEmpty():
+        return SplitFiles(whole)
+    lines, before = F.col("lines"), F.col("lines_before")
+    own = {
+        "records": F.slice(lines, F.when(before == 0, 2).otherwise(1), F.size(lines)),
+        "records_before": F.greatest(before - 1, F.lit(0)),
+    }
+    cut = _with_range_lines(ranges).withColumns(own).select(*whole.columns)
+    return SplitFiles(whole, cut, ranges.select(*PIECE_KEY))
+
+
 def _dealt_out(files: DataFrame) -> DataFrame:
     """For streams, which cannot join pieces up again: one task delimits a file's records, and many parse them."""
     before, n_records = F.col("records_before"), F.size("records").cast("long")
@@ -123,23 +206,24 @@ def _cut_into_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_records(files: DataFrame) -> DataFrame:
-    text, lines = _without_byte_order_mark(), F.col("lines")
-    plain_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    all_lines = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(plain_lines)
+    lines = F.col("lines")
     malformed = F.exists(lines, lambda record: _is_malformed(record, F.size("header")))
+    defect = F.when(lines.isNull(), "unreadable").when(F.size(lines) == 0, "empty").when(malformed, "malformed")
     return (
-        computed_once(files, {"lines": F.array_remove(all_lines, "")})
+        computed_once(files, {"lines": _lines(_without_byte_order_mark())})
         .withColumn("header", split_cells(F.get(lines, 0)))
-        .withColumns(
-            {
-                "records": F.slice(lines, 2, F.size(lines)),
-                "defect": F.when(F.size(lines) == 0, "empty").when(malformed, "malformed"),
-            }
-        )
+        .withColumns({"records": F.slice(lines, 2, F.size(lines)), "defect": defect})
         .drop("file_content", "lines")
     )
 
 
+def _lines(text: Column) -> Column:
+    """The text of each record."""
+    plain_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    all_lines = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(plain_lines)
+    return F.array_remove(all_lines, "")
+
+
 def _without_byte_order_mark() -> Column:
     content = F.col("file_content").cast("string")
     return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
@@ -154,7 +238,10 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
 
 
-def _is_malformed(record: Column, width: Column) -> Column:
-    quoted_badly = ~record.rlike(_ALL_QUOTES_CLOSE) | (F.size(_raw_cells(record)) > width)
+def _width(record: Column) -> Column:
     n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), quoted_badly).otherwise(n_commas >= width)
+    return F.when(record.contains('"'), F.size(_raw_cells(record))).otherwise(n_commas + 1)
+
+
+def _is_malformed(record: Column, width: Column) -> Column:
+    return (record.contains('"') & ~record.rlike(_ALL_QUOTES_CLOSE)) | (_width(record) > width)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.functions.cells import constant_array, has_value, null_if_missing
+from tacholab.operators.listings.cleaning import first_copies
 from tacholab.operators.listings.columns import CELLS, HEADER_TO_CELL, ID
 from tacholab.operators.schema import SchemaError
 from tacholab.sources.csv_text import OK, SplitFiles, column_number, split_cells, split_files
@@ -22,15 +23,16 @@ def read_listing_files(spark: SparkSession, path: str) -> SplitFiles:
     return split_files(read_uploads(spark, path, SUFFIXES))
 
 
-def validate_files(files: SplitFiles) -> DataFrame:
+def validate_files(files: SplitFiles, *carried: str) -> DataFrame:
     """One verdict per file: its `status`, the required headers it lacks, its other headers and its record count.
 
-    `status` is 'empty', 'malformed', 'missing_columns' or 'ok'. The details are null for the first two.
+    `status` is 'unreadable', 'empty', 'malformed', 'missing_columns' or 'ok'. Only the last two come with details.
     """
     readable = F.col("defect").isNull()
     return files.pieces.where(F.col("piece_no") == 0).select(
         "file_id",
         "file_name",
+        *carried,
         _status().alias("status"),
         F.when(readable, F.sort_array(_missing_headers())).alias("missing_columns"),
         F.when(readable, _extra_headers()).alias("extra_columns"),
@@ -71,9 +73,21 @@ def read_records(files: SplitFiles) -> DataFrame:
     return by_name.withColumns({name: null_if_missing(name) for name in CELLS})
 
 
-def record_order() -> Column:
-    """File id and row number as one number. Unlike a struct of the two, it lets an aggregation hash instead of sort."""
-    return F.col("file_id").cast("decimal(19, 0)") * 2**31 + F.col("row_no")
+def distinct_records(files: SplitFiles) -> DataFrame:
+    """Of the records that are equal in all cells, the one of the smallest file id and row number, with `n_copies`."""
+    # One number, unlike a struct of the two, lets the aggregation hash instead of sort.
+    order = F.col("file_id").cast("decimal(19, 0)") * F.lit(10**15).cast("decimal(16, 0)") + F.col("row_no")
+    return first_copies(read_records(files), [*CELLS, EXTRA_CELLS], order)
+
+
+def require_valid(files: SplitFiles) -> SplitFiles:
+    """Return the files, or raise `SchemaError` saying what is wrong with one of them."""
+    rejected = validate_files(files).where(F.col("status") != OK).first()
+    if rejected:
+        absent = ", ".join(rejected.missing_columns or ())
+        problem = f"lacks required columns: {absent}" if absent else f"is {rejected.status}"
+        raise SchemaError(f"{rejected.file_name} {problem}")
+    return files
 
 
 def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -86,12 +100,7 @@ def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
         table = read_parquet(spark, path)
         was_loaded = ID not in table.columns and set(RECORD_KEY) <= set(table.columns)
         return table.withColumn(ID, F.xxhash64(*RECORD_KEY)).drop(*RECORD_KEY) if was_loaded else table
-    files = read_listing_files(spark, path)
-    rejected = validate_files(files).where(F.col("status") != OK).first()
-    if rejected:
-        absent = ", ".join(rejected.missing_columns or ())
-        problem = f"lacks required columns: {absent}" if absent else f"is {rejected.status}"
-        raise SchemaError(f"{rejected.file_name} {problem}")
+    files = require_valid(read_listing_files(spark, path))
     return read_records(files).select(F.xxhash64(*RECORD_KEY).alias(ID), *CELLS, EXTRA_CELLS)
 
 

@@ -6,7 +6,7 @@ the sender's sampling rate. Either may be null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.functions.cells import parse_number
@@ -26,28 +26,35 @@ DEFAULT_FS_HZ = 250.0
 def read_signal_files(
     spark: SparkSession, path: str, time_column: str | None = None, fs_hz: float | None = None
 ) -> DataFrame:
-    """The pieces of a folder's or table's files, each with its file's status and sampling rate.
+    """The `signal_pieces` of a folder's or table's files."""
+    return signal_pieces(read_uploads(spark, path, SUFFIXES), time_column, fs_hz)
+
+
+def signal_pieces(
+    files: DataFrame, time_column: str | None = None, fs_hz: float | None = None, infer_always: bool = True
+) -> DataFrame:
+    """The pieces of uploaded files, each with its file's status and sampling rate.
 
     `time_column` and `fs_hz` apply where the files bring none of their own. The rate is inferred from the median step
-    between successive times, which shrugs off stalls and jumps; a stated rate overrides it.
+    between successive times, which shrugs off stalls and jumps. A stated rate overrides it, and unless `infer_always`
+    also saves a large file the pass that measures its steps.
     """
-    files = read_uploads(spark, path, SUFFIXES)
     given = {"time_column": F.lit(time_column).cast("string"), "stated_fs_hz": F.lit(fs_hz).cast("double")}
     described = {name: F.coalesce(name, value) if name in files.columns else value for name, value in given.items()}
     whole, cut, cut_keys = split_files(files.withColumns(described))
 
-    pieces = _with_steps(whole).withColumn("median_step_s", middle_of_sorted(F.col("steps")))
+    is_inferred, step = F.lit(infer_always) | F.col("stated_fs_hz").isNull(), F.col("median_step_s")
+    pieces = _with_steps(whole, is_inferred).withColumn("median_step_s", middle_of_sorted(F.col("steps")))
     if cut is not None:
-        pieces = pieces.unionByName(_with_median_across_pieces(_with_steps(cut), cut_keys))
-    step = F.col("median_step_s")
-    inferred = F.when(step > 0, F.rint(1 / step)).otherwise(DEFAULT_FS_HZ)
+        pieces = pieces.unionByName(_with_median_across_pieces(_with_steps(cut, is_inferred), cut_keys, is_inferred))
+    inferred = F.when(step > 0, F.rint(1 / step)).when(is_inferred, DEFAULT_FS_HZ)
     return pieces.withColumns({"inferred_fs_hz": inferred, "fs_hz": F.coalesce("stated_fs_hz", inferred)})
 
 
 def file_report(pieces: DataFrame) -> DataFrame:
     """One row per file: `status`, and for a readable one `n_rows`, `median_step_s`, `inferred_fs_hz` and `fs_hz`.
 
-    `status` is 'empty', 'malformed', 'no_time_column' or 'ok'.
+    `status` is 'unreadable', 'empty', 'malformed', 'no_time_column' or 'ok'.
     """
     names = ("n_rows", "median_step_s", "inferred_fs_hz", "fs_hz")
     figures = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in names)
@@ -55,7 +62,7 @@ def file_report(pieces: DataFrame) -> DataFrame:
     return firsts.select("file_id", "file_name", "status", *figures)
 
 
-def read_samples(pieces: DataFrame) -> DataFrame:
+def read_samples(pieces: DataFrame, *carried: str) -> DataFrame:
     """The readable files as `file_id`, `lead_name`, `sample_idx`, `fs_hz`, `time_s` and `mv`, in file order.
 
     Every column but the time column is a lead. An empty or unreadable cell keeps its row, with a null `mv`.
@@ -69,16 +76,16 @@ def read_samples(pieces: DataFrame) -> DataFrame:
     own_time, mv = (parse_number(F.get("cells", F.col(place))) for place in ("time_place", "place"))
     return (
         pieces.withColumn("leads", leads)
-        .select("file_id", "fs_hz", "time_place", "leads", "records_before", each_record)
+        .select("file_id", *carried, "fs_hz", "time_place", "leads", "records_before", each_record)
         .withColumn("sample_idx", F.col("records_before") + F.col("record_no"))
         .withColumn("cells", split_cells(F.col("record")))
         .withColumn("time_s", F.when(F.col("time_place") >= 0, own_time).when(has_rate(), position / F.col("fs_hz")))
         .select("*", F.inline("leads"))
-        .select("file_id", "lead_name", position, "fs_hz", "time_s", mv.alias("mv"))
+        .select("file_id", "lead_name", position, "fs_hz", "time_s", mv.alias("mv"), *carried)
     )
 
 
-def _with_steps(pieces: DataFrame) -> DataFrame:
+def _with_steps(pieces: DataFrame, is_wanted: Column) -> DataFrame:
     """Add `status`, the time column's number as `time_place`, and the sorted time `steps` that end in the piece."""
     times, place = F.col("times"), column_number(F.col("header"), F.col("time_column"))
     status = F.coalesce("defect", F.when(place < 0, "no_time_column"), F.lit(OK))
@@ -87,12 +94,15 @@ def _with_steps(pieces: DataFrame) -> DataFrame:
     steps = F.zip_with(F.slice(times, 2, F.size(times)), times, lambda later, earlier: later - earlier)
     return (
         computed_once(pieces, {"time_place": place, "status": status})
-        .withColumn("times", F.when(F.col("time_place") >= 0, F.transform(time_cells, parse_number)))
+        .withColumn("times", F.when(is_wanted & (F.col("time_place") >= 0), F.transform(time_cells, parse_number)))
         .withColumn("steps", F.sort_array(F.array_compact(steps)))
     )
 
 
-def _with_median_across_pieces(pieces: DataFrame, keys: DataFrame) -> DataFrame:
-    steps = Distribution.of(pieces.select("file_id", F.explode_outer("steps").alias("step")), ["file_id"], "step")
+def _with_median_across_pieces(pieces: DataFrame, keys: DataFrame, is_wanted: Column) -> DataFrame:
+    steps = pieces.where(is_wanted).select("file_id", F.explode_outer("steps").alias("step"))
+    steps = Distribution.of(steps, ["file_id"], "step")
+    if not steps.n_entries:
+        return pieces.withColumn("median_step_s", F.lit(None).cast("double"))
     medians = steps.describe({"median_step_s": 0.5}).select("file_id", "median_step_s")
     return pieces.join(stored(keys.join(medians, "file_id", "left"), "median-steps"), PIECE_KEY)

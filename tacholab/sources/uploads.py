@@ -1,20 +1,27 @@
-"""Uploaded files as a table with one row per file: `file_id`, `file_name`, `received_at` and `file_content`."""
+"""Uploaded files as a table with one row per file: `file_id`, `file_name`, `received_at`, and the file itself.
+
+A Parquet table of uploads holds each file as `file_content`. Loose files stay where they are: their rows carry the
+`root`, `path` and `n_bytes` of a manifest, from which the readers plan byte ranges.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacholab.operators.reshape import name_list, union_all
 from tacholab.operators.schema import require_columns
 from tacholab.runtime.scratch import scratch_path
 from tacholab.runtime.storage import Location
+from tacholab.sources.files import can_list, list_entries
 from tacholab.sources.tables import read_parquet
 
 UPLOAD_COLUMNS = ("file_id", "file_name", "received_at", "file_content")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The suffixes that match every file.
+ANY_NAME = ("",)
 # Spark's readers pass over files whose names start like this.
 _HIDDEN = ("_", ".")
 _COPY_PREFIX = "copy-of-"
@@ -25,63 +32,90 @@ def is_parquet(spark: SparkSession, path: str, suffixes: Sequence[str]) -> bool:
 
     It is if its name says so, or if it holds no such loose files but Parquet files or partition folders.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    names = Location(spark, path).names()
-    return not _matching(names, suffixes) and any(name.endswith(".parquet") or "=" in name for name in names)
+    return path.rstrip("/").endswith(".parquet") or _census(_entries(spark, path), suffixes) == (False, True)
 
 
 def read_uploads(spark: SparkSession, path: str, suffixes: Sequence[str]) -> DataFrame:
-    """Read a Parquet table of uploads, one file, or all files of a folder that have one of the suffixes in any case.
+    """A Parquet table of uploads, one file, or all files of a folder that have one of the suffixes in any case.
 
     Raises `FileNotFoundError` if there is none. A loose file's id is a hash of its name, which stays the same as the
-    folder grows or moves. Spark cannot hold a file of more than 2 GB in a row.
+    folder grows or moves.
     """
-    if is_parquet(spark, path, suffixes):
-        return _widened(require_columns(read_parquet(spark, path), UPLOAD_COLUMNS, "uploads"))
-    location = Location(spark, path)
-    names = _matching(location.names(), suffixes)
-    if not names:
-        raise FileNotFoundError(f"No Parquet table and no {', '.join(suffixes)} files at {path}")
-
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", _glob(suffixes))
-    files = reader.load(path)
-    if hidden := [name for name in names if name.startswith(_HIDDEN)]:
-        copies = Location(spark, scratch_path(spark, "hidden-files"))
-        for name in hidden:
-            (location if location.is_file() else location / name).copy_to(copies / f"{_COPY_PREFIX}{name}")
-        own_name = F.regexp_replace("path", f"/{_COPY_PREFIX}([^/]*)$", "/$1")
-        files = files.union(reader.load(copies.path).withColumn("path", own_name))
-    # The reader also leaves out files of no bytes.
-    empty = name_list(spark, names, "path").subtract(files.select(F.substring_index("path", "/", -1)))
-    return _as_uploads(union_all([files, empty.withColumn("content", F.lit(b""))]), identified_by="file_name")
+    if not path.rstrip("/").endswith(".parquet"):
+        entries = _entries(spark, path)
+        has_loose_files, has_table_parts = _census(entries, suffixes)
+        if has_loose_files:
+            return _loose_files(entries, path, suffixes)
+        if not has_table_parts:
+            raise FileNotFoundError(f"No Parquet table and no {', '.join(suffixes)} files at {path}")
+    return _widened(require_columns(read_parquet(spark, path), UPLOAD_COLUMNS, "uploads"))
 
 
-def stream_uploads(spark: SparkSession, folder: str, suffixes: Sequence[str], files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder of loose files. A path is read once, so a file that comes again needs a new subfolder.
+def read_loose_files(spark: SparkSession, path: str, suffixes: Sequence[str] = ANY_NAME) -> DataFrame:
+    """Like `read_uploads`, for a path that is known to be no table. A folder may be empty."""
+    return _loose_files(_entries(spark, path), path, suffixes)
 
-    A file that is empty, or whose name starts with `_` or `.`, is taken to be still on its way and is not read.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", _glob(suffixes))
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_uploads(reader.load(Location(spark, folder).require("input folder")), identified_by="path")
 
+def is_listed(files: DataFrame) -> bool:
+    """Whether these uploads are rows of a manifest, whose contents have yet to be read."""
+    return "file_content" not in files.columns
 
-def _matching(names: Sequence[str], suffixes: Sequence[str]) -> list[str]:
-    return [name for name in names if name.lower().endswith(tuple(suffixes))]
 
+def has_suffix(suffixes: Sequence[str]) -> Column:
+    return F.col("file_name").rlike(rf"(?i)({'|'.join(map(re.escape, suffixes))})\z")
 
-def _glob(suffixes: Sequence[str]) -> str:
-    in_any_case = ("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in suffix) for suffix in suffixes)
-    return f"*{{{','.join(in_any_case)}}}"
 
+def as_uploads(entries: DataFrame, suffixes: Sequence[str], identified_by: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The files of a manifest that have one of the suffixes."""
+    return entries.where(~F.col("is_folder") & has_suffix(suffixes)).select(
+        F.xxhash64(*identified_by).alias("file_id"),
+        "file_name",
+        F.col("modified_at").alias("received_at"),
+        "root",
+        "path",
+        "n_bytes",
+    )
 
-def _as_uploads(files: DataFrame, identified_by: str) -> DataFrame:
-    return files.withColumn("file_name", F.substring_index("path", "/", -1)).select(
-        F.xxhash64(identified_by).alias("file_id"),
+
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    if can_list(spark, path):
+        return list_entries(spark, path)
+    location = Location(spark, path)
+    location.require("file or folder")
+    return name_list(spark, location.names(), "file_name").withColumn("is_folder", F.lit(False))
+
+
+def _census(entries: DataFrame, suffixes: Sequence[str]) -> tuple[bool, bool]:
+    """Whether there are loose files, and whether there are parts of a Parquet table."""
+    is_table_part = F.col("file_name").endswith(".parquet") | F.col("file_name").contains("=")
+    counts = entries.agg(F.count_if(~F.col("is_folder") & has_suffix(suffixes)), F.count_if(is_table_part)).first()
+    return counts[0] > 0, counts[1] > 0
+
+
+def _loose_files(entries: DataFrame, path: str, suffixes: Sequence[str]) -> DataFrame:
+    if "root" in entries.columns:
+        return as_uploads(entries, suffixes)
+    return _read_whole(Location(entries.sparkSession, path), entries.where(has_suffix(suffixes)).select("file_name"))
+
+
+def _read_whole(location: Location, names: DataFrame) -> DataFrame:
+    """For a file system that only Hadoop can open. Each file becomes one row, and so can be at most 2 GB."""
+    reader, file_name = location.spark.read.format("binaryFile"), F.substring_index("path", "/", -1)
+    files = reader.load(location.path).withColumn("file_name", file_name)
+    if hidden := [name for (name,) in names.collect() if name.startswith(_HIDDEN)]:
+        copies = Location(location.spark, scratch_path(location.spark, "hidden-files"))
+        for name in hidden:
+            (location if location.is_file() else location / name).copy_to(copies / f"{_COPY_PREFIX}{name}")
+        own_name = F.substr(file_name, F.lit(len(_COPY_PREFIX) + 1))
+        files = files.union(reader.load(copies.path).withColumn("file_name", own_name))
+    # The reader also leaves out files of no bytes.
+    empty = names.subtract(files.select("file_name")).withColumns({"content": F.lit(b""), "length": F.lit(0)})
+    return union_all([files.join(names, "file_name", "left_semi"), empty]).select(
+        F.xxhash64("file_name").alias("file_id"),
         "file_name",
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("file_content"),
+        F.col("length").alias("n_bytes"),
     )
 
 

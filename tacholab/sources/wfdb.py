@@ -1,11 +1,14 @@
 """Recordings in WFDB format: a text header `NAME.hea` that describes a binary data file.
 
 Headers are parsed and paired with their data by ordinary expressions and a join. Data files are then cut into pieces
-of bounded size, spread over the cluster and decoded piece by piece. Signal formats 16 and 212 are supported.
+of bounded size, spread over the cluster and decoded piece by piece. The pieces of a loose file are byte ranges
+that follow from its header, so no task reads more of it than it decodes. Signal formats 16 and 212 are supported.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,8 @@ from pyspark.sql.types import ArrayType, ShortType
 from tacholab.functions.cells import PLAIN_DECIMAL, strip_white_space
 from tacholab.functions.numeric import whole_quotient
 from tacholab.operators.reshape import computed_once
+from tacholab.sources.files import default_tasks, range_bytes, spread, with_content
+from tacholab.sources.uploads import is_listed
 
 HEADER_SUFFIX = ".hea"
 SUFFIXES = (HEADER_SUFFIX, ".dat", ".mat")
@@ -43,12 +48,11 @@ def with_plain_header_suffix(files: DataFrame) -> DataFrame:
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """`file_name`, `file_content` and `n_bytes` of the last file received under each name; the larger id on a tie."""
+    """The last file received under each name, the larger id on a tie, with its `n_bytes` and its content or place."""
+    held = ("root", "path") if is_listed(files) else ("file_content",)
+    sized = files if is_listed(files) else files.withColumn("n_bytes", F.octet_length("file_content"))
     version = F.struct("received_at", "file_id")
-    return files.groupBy("file_name").agg(
-        F.max_by("file_content", version).alias("file_content"),
-        F.max_by(F.octet_length("file_content"), version).alias("n_bytes"),
-    )
+    return sized.groupBy("file_name").agg(*(F.max_by(name, version).alias(name) for name in (*held, "n_bytes")))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def read_headers(files: DataFrame) -> DataFrame:
     storage = F.get(leads, 0)["storage"]
     supported = (F.size(F.array_distinct(leads["storage"])) == 1) & storage["format"].isin(*BYTES_PER_VALUE)
     defect = F.when(well_formed, F.when(supported, None).otherwise("unsupported")).otherwise("bad_header")
-    headers = latest_versions(files.where(name.endswith(HEADER_SUFFIX))).select(
+    headers = latest_versions(files.where(name.endswith(HEADER_SUFFIX)))
+    headers = (with_content(headers) if is_listed(files) else headers).select(
         F.left(name, F.length(name) - len(HEADER_SUFFIX)).alias("record_name"), meaningful.alias("lines")
     )
     return computed_once(headers, fields).select(
@@ -94,7 +99,7 @@ def read_headers(files: DataFrame) -> DataFrame:
 
 
 def pair_with_data(headers: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each header's data as `file_content`, and `status`: its defect, 'no_data', 'truncated' or 'ok'."""
+    """Add each header's data file, and `status`: its defect, 'no_data', 'truncated' or 'ok'."""
     data = latest_versions(files).withColumnRenamed("file_name", "data_file")
     needed = F.col("offset") + _by_format(BYTES_PER_VALUE) * F.col("n_leads") * F.col("n_samples")
     status = F.coalesce(
@@ -117,7 +122,7 @@ def validation_report(recordings: DataFrame) -> DataFrame:
     return recordings.select("record_name", "status", *figures)
 
 
-def read_samples(recordings: DataFrame) -> DataFrame:
+def read_samples(recordings: DataFrame, *carried: str) -> DataFrame:
     """The readable recordings as `record_name`, `lead_name`, `sample_idx`, `fs_hz`, `time_s` and `mv`.
 
     An invalid sample keeps its row, with a null `mv`. A filter on `lead_name` takes effect before the rows are made.
@@ -130,7 +135,7 @@ def read_samples(recordings: DataFrame) -> DataFrame:
     lead, position, first = F.col("lead"), F.col("sample_idx"), F.col("first_idx")
     value = F.get("values", ((position - first) * F.col("n_leads") + F.col("lead_no")).cast("int"))
     return (
-        _pieces(recordings.where(F.col("status") == OK))
+        _pieces(recordings.where(F.col("status") == OK), carried)
         .withColumn("values", F.arrow_udf(decode, ArrayType(ShortType()))("piece", "format"))
         .select("*", F.posexplode("leads").alias("lead_no", "lead"))
         .withColumn("sample_idx", F.explode(F.sequence(first, F.col("last_idx"))))
@@ -141,6 +146,7 @@ def read_samples(recordings: DataFrame) -> DataFrame:
             "fs_hz",
             (position / F.col("fs_hz")).alias("time_s"),
             F.when(value != _by_format(INVALID_VALUE), (value - lead["baseline"]) / lead["gain"]).alias("mv"),
+            *carried,
         )
     )
 
@@ -171,29 +177,21 @@ def _by_format(values: dict[int, float]) -> Column:
     return F.coalesce(*(F.when(F.col("format") == kind, value) for kind, value in values.items()))
 
 
-def _pieces(recordings: DataFrame) -> DataFrame:
+def _pieces(recordings: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Cut the data into pieces of an even number of positions, so that every piece starts on a whole byte."""
     positions = 2 * F.greatest(whole_quotient(F.lit(_VALUES_PER_PIECE // 2), F.col("n_leads")), F.lit(1))
     position_bytes = _by_format(BYTES_PER_VALUE) * F.col("n_leads")
     first, final = F.col("first_idx"), F.col("n_samples") - 1
     last = F.least(first + positions - 1, final)
-    piece = F.substring(
-        "file_content",
-        (F.col("offset") + first * position_bytes + 1).cast("int"),
-        F.ceil((last - first + 1) * position_bytes).cast("int"),
-    )
-    return (
-        recordings.withColumn("first_idx", F.explode(F.sequence(F.lit(0), final, positions)))
-        .withColumns({"last_idx": last, "piece": piece})
-        .select("record_name", "fs_hz", "n_leads", "leads", "format", "first_idx", "last_idx", "piece")
-        .repartition(_decode_tasks(recordings), "record_name", first)
-    )
-
-
-def _decode_tasks(recordings: DataFrame) -> int:
-    """A fixed task count: sized by the pieces' few bytes, adaptive execution would merge tasks that make many rows."""
-    spark = recordings.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    pieces = recordings.withColumn("first_idx", F.explode(F.sequence(F.lit(0), final, positions)))
+    pieces = pieces.withColumn("last_idx", last)
+    start, length = F.col("offset") + first * position_bytes, F.ceil((last - first + 1) * position_bytes)
+    kept = ("record_name", *carried, "fs_hz", "n_leads", "leads", "format", "first_idx", "last_idx")
+    if is_listed(recordings):
+        return spread(pieces, length, "record_name", first).select(*kept, range_bytes(start, length).alias("piece"))
+    piece = F.substring("file_content", (start + 1).cast("int"), length.cast("int")).alias("piece")
+    # Sized by the pieces' few bytes, adaptive execution would merge tasks that make many rows.
+    return pieces.select(*kept, piece).repartition(default_tasks(recordings.sparkSession), "record_name", first)
 
 
 def _stored_values(piece: bytes, signal_format: int) -> np.ndarray:

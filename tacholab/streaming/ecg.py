@@ -26,7 +26,6 @@ from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 from tacholab.sources import wfdb
 from tacholab.sources.incremental import AppendTable, KeyedTable
-from tacholab.sources.tables import SCHEMAS
 from tacholab.streaming.job import StreamJob
 
 _SERIES = ["record_id", LEAD]
@@ -109,18 +108,23 @@ class BeatDetection(StreamJob):
 
 
 class WfdbIntake(StreamJob):
-    """Analyses a WFDB recording once both its files are there, and again whenever one of them comes again."""
+    """Analyses a WFDB recording once both its files are there, and again whenever one of them comes again.
+
+    Uploads from a table are copied into the store. Of loose files it keeps only the places, so they must stay there.
+    """
 
     def __init__(self, spark: SparkSession, store: str, settings: EcgSettings = EcgSettings()):
         super().__init__(spark, store)
         self._settings = settings
-        self._files = AppendTable(spark, self.path("files"), SCHEMAS["ecg_record_files"], ["file_name"])
         # Which recordings depend on which files, so that a batch finds those it concerns without reading all headers.
         self._uses = AppendTable(spark, self.path("uses"), "file_name string, header_name string", ["file_name"])
         features = ", ".join(f"{name} {'bigint' if name in COUNTS else 'double'}" for name in FEATURES)
         schema = f"record_name string, lead_name string, status string, fs_hz double, {features}"
         self._features = KeyedTable(spark, self.path("features"), schema, ["record_name", LEAD])
 
+    def planned(self, files: DataFrame) -> DataFrame:
+        return wfdb.with_plain_header_suffix(files)
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"features": self.once_per_batch(source, self._features, self._apply)}
 
@@ -128,16 +132,17 @@ class WfdbIntake(StreamJob):
         return self._features.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        files = AppendTable(self.spark, self.path("files"), batch.schema.toNullable().toDDL(), ["file_name"])
         header_name = F.concat("record_name", F.lit(wfdb.HEADER_SUFFIX))
         uses = wfdb.read_headers(batch).select(
             F.explode(F.array(header_name, "data_file")).alias("file_name"), header_name.alias("header_name")
         )
-        arrivals = {self._files: batch, self._uses: uses}
+        arrivals = {files: batch, self._uses: uses}
         together(self.spark, (partial(table.commit, rows, batch_id) for table, rows in arrivals.items()))
 
         concerned = self._uses.lookup(batch.select("file_name")).select(F.col("header_name").alias("file_name"))
-        touched = stored(wfdb.read_headers(self._files.lookup(concerned)), "touched")
-        data = self._files.lookup(touched.select(F.col("data_file").alias("file_name")))
+        touched = stored(wfdb.read_headers(files.lookup(concerned)), "touched")
+        data = files.lookup(touched.select(F.col("data_file").alias("file_name")))
         recordings = stored(wfdb.pair_with_data(touched, data), "recordings")
         analysis = Analysis.of(wfdb_signals(recordings, self._settings), self._settings)
         features = stored(analysis.features(analysis.measured_beats()), "features")

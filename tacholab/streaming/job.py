@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -33,6 +35,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def planned(self, files: DataFrame) -> DataFrame:
+        """The rows that the job's source should carry for newly listed loose files."""
+        return files
+
     def start(self, source: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start the queries: a batch every `interval`, or without one, only until what has arrived is processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -41,12 +47,18 @@ class StreamJob(ABC):
             for name, writer in self.writers(source).items()
         ]
 
-    def run(self, source: DataFrame, interval: str | None = None) -> None:
-        """Start the queries and wait for them. If one fails, the others are stopped and its error is raised."""
-        queries = self.start(source, interval)
+    def run(self, source: DataFrame, interval: str | None = None, refill: Callable[[], None] | None = None) -> None:
+        """Start the queries and wait for them, calling `refill` once per interval.
+
+        If one fails, the others are stopped and its error is raised.
+        """
+        pause = self.spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds() if interval else math.inf
+        queries, refilled = self.start(source, interval), time.monotonic()
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                pass
+                if refill and time.monotonic() - refilled >= pause:
+                    refilled = time.monotonic()
+                    refill()
         finally:
             for query in queries:
                 query.stop()

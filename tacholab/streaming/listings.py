@@ -14,7 +14,7 @@ from tacholab.operators.pricing.model import PriceModel
 from tacholab.plans.listing_store import ListingStore
 from tacholab.runtime.scratch import stored
 from tacholab.sources import listing_csv
-from tacholab.sources.csv_text import OK, split_files
+from tacholab.sources.csv_text import OK, plan_pieces, split_files
 from tacholab.sources.incremental import KeyedTable
 from tacholab.streaming.job import StreamJob
 
@@ -28,6 +28,9 @@ class ListingFileIntake(StreamJob):
         super().__init__(spark, store)
         self._current_year = current_year
 
+    def planned(self, files: DataFrame) -> DataFrame:
+        return plan_pieces(files)
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         files = split_files(source)
         # The state remembers a 32-byte digest of each raw record instead of the record, and only of plausible ones.
@@ -36,16 +39,20 @@ class ListingFileIntake(StreamJob):
         distinct = plausible_listings(records, self._current_year).dropDuplicates(["digest"]).drop("digest")
         return {
             "listings": self.append_to("listings", with_features(distinct, self._current_year)),
-            "rejected": self.append_to("rejected", listing_csv.validate_files(files).where(F.col("status") != OK)),
+            "files": self.append_to("files", listing_csv.validate_files(files)),
         }
 
     def result(self) -> DataFrame:
         schema = ", ".join(f"{name} {'string' if name in TEXT_CELLS else 'double'}" for name in (*CELLS, *DERIVED))
         return self.spark.read.schema(schema).parquet(self.path("listings"))
 
+    def file_report(self) -> DataFrame:
+        """The verdict on every file that has arrived."""
+        schema = "file_id bigint, file_name string, status string, missing_columns array<string>, n_rows bigint"
+        return self.spark.read.schema(schema).parquet(self.path("files"))
+
     def rejected_files(self) -> DataFrame:
-        schema = "file_id bigint, file_name string, status string, missing_columns array<string>"
-        return self.spark.read.schema(schema).parquet(self.path("rejected"))
+        return self.file_report().where(F.col("status") != OK)
 
 
 class DailyPrices(StreamJob):

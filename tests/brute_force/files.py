@@ -49,6 +49,10 @@ def by_header(records: list[list[str]]) -> list[dict[str, str | None]]:
     return [{name: (record + [None] * len(header))[header.index(name)] for name in header} for record in records[1:]]
 
 
+def filled_cells(record: dict[str, str | None]) -> frozenset[tuple[str, str]]:
+    return frozenset((name, cell) for name, cell in record.items() if cell not in (None, *MISSING_TOKENS))
+
+
 def number(cell: str | None) -> float | None:
     bare = (cell or "").strip(string.whitespace)
     try:
@@ -77,7 +81,7 @@ def listing_file_results(data_dir: str) -> dict[str, list[dict]]:
         verdict |= {"missing_columns": missing, "extra_columns": extra, "n_rows": len(records) - 1}
         verdict["status"] = "missing_columns" if missing else "ok"
         for row_no, record in enumerate([] if missing else by_header(records), 1):
-            filled = {name: cell for name, cell in record.items() if cell not in (None, *MISSING_TOKENS)}
+            filled = dict(filled_cells(record))
             row = {"file_id": file["file_id"], "row_no": row_no} | {c: filled.get(h) for h, c in HEADER_TO_CELL.items()}
             results["read_listings_csv"].append(row)
             if frozenset(filled.items()) not in seen and cleaned(row):
