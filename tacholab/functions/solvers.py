@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,9 @@ import numpy as np
 Product = Callable[[np.ndarray], np.ndarray]
 
 MAX_ITERATIONS = 10_000
+MAX_SWEEPS = 100
+_CONVERGED_SWEEP = 1e-9
+_REMEMBERED_SWEEPS = 10
 _CONVERGED_STEP = 1e-13
 _CONVERGED_RESIDUAL = 1e-12
 # A direction of the correlation matrix with less than this share of the largest eigenvalue counts as collinear.
@@ -91,3 +94,27 @@ def elastic_net(times: Product, variances: np.ndarray, to_label: np.ndarray, las
         streak = streak + 1 if step @ progress > 0 else 0
         probe = weights + progress * streak / (streak + 3)
     return Solution(weights / unit, False)
+
+
+def by_blocks(
+    times: Product, blocks: Sequence[np.ndarray], solve: Callable[..., np.ndarray], start: np.ndarray
+) -> Solution:
+    """Block coordinate descent, for a matrix whose products are dear: a sweep takes just one of them per block.
+
+    `solve` gives a block's best coefficients from the covariances of its features with the other blocks' prediction.
+    Each sweep starts from an extrapolation of the last few (Anderson, 1965), for as long as that shortens the steps.
+    """
+    weights, ends, steps = start, [], []
+    for _ in range(MAX_SWEEPS):
+        swept = weights.copy()
+        for block in blocks:
+            swept[block] = 0
+            swept[block] = solve(block, times(swept)[block])
+        step = swept - weights
+        if np.abs(step).max(initial=0.0) < _CONVERGED_SWEEP:
+            return Solution(swept, True)
+        if steps and np.linalg.norm(step) > np.linalg.norm(steps[-1]):
+            ends, steps = [], []
+        ends, steps = [*ends[-_REMEMBERED_SWEEPS:], swept], [*steps[-_REMEMBERED_SWEEPS:], step]
+        weights = swept - np.linalg.lstsq(np.diff(steps, axis=0).T, step)[0] @ np.diff(ends, axis=0)
+    return Solution(swept, False)

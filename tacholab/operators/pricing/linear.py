@@ -4,13 +4,17 @@ One pass over the listings sums the products of the features and the label that
 cross-validation at once. Least squares, any number of elastic-net settings and their held-out errors then follow from
 that sparse matrix without touching the listings again. MLlib's solver would need a pass per setting, and cannot single
 out the smallest-norm solution among collinear indicators.
+
+A matrix too large to collect stays a table, and each product with it is a job. It is then solved block by block: the
+indicators of one input never occur together, so the block of even a million of them is a diagonal and costs no job.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -30,8 +34,9 @@ logger = logging.getLogger(__name__)
 _INLINE_COEFFICIENTS = 2000
 # Up to this many features the covariance matrix is written out in full and decomposed.
 _DENSE_FEATURES = 500
-# Up to this many non-zero sums are collected. Beyond it Spark multiplies the matrix by each of a solver's vectors.
+# Up to this many non-zero sums are collected. Beyond it, an input with more than so many categories is a block.
 _COLLECTED_CELLS = 10_000_000
+_CATEGORIES_OF_A_BLOCK = 100
 _CELLS_PER_FLUSH = 1_000_000
 
 
@@ -64,26 +69,36 @@ class LinearRegressor:
 class Moments:
     """The row count, and the means and population covariances of the features followed by the label.
 
-    `times` multiplies the covariance matrix by a vector.
+    `times` multiplies the covariance matrix by a vector. If that takes a job, `times_within` does it without one for
+    any of the `blocks` of features alone.
     """
 
     n: int
     means: np.ndarray
     variances: np.ndarray
     times: solvers.Product
+    blocks: Sequence[np.ndarray] = ()
+    times_within: solvers.Product | None = None
 
     def least_squares(self) -> LinearRegressor:
         """Of all best-fitting coefficient vectors, the shortest."""
+        shortest, n_varying = solvers.shortest_by_conjugate_gradients, len(self._varying())
+        if self.blocks:
+            # Two starts end alike only if no block can stand in for part of another. Then the result is the shortest.
+            one, other = (self._by_blocks(shortest, start) for start in np.random.default_rng(0).random((2, n_varying)))
+            if one.converged and other.converged and np.allclose(one.weights, other.weights, rtol=0, atol=1e-7):
+                return self._regressor(one)
         times, variances, to_label = self._problem()
         if len(self.means) > _DENSE_FEATURES:
-            return self._regressor(solvers.shortest_by_conjugate_gradients(times, variances, to_label))
-        identity = np.eye(len(variances))
-        covariance = np.reshape(list(map(times, identity)), identity.shape)
+            return self._regressor(shortest(times, variances, to_label))
+        covariance = np.reshape(list(map(times, np.eye(n_varying))), (n_varying, n_varying))
         return self._regressor(solvers.shortest_by_eigenvectors(covariance, to_label))
 
     def elastic_net(self, alpha: float, l1_ratio: float) -> LinearRegressor:
         """Minimise `mse / 2 + alpha * (l1_ratio * |w|_1 + (1 - l1_ratio) * |w|^2 / 2)`."""
-        return self._regressor(solvers.elastic_net(*self._problem(), alpha * l1_ratio, alpha * (1 - l1_ratio)))
+        solve = partial(solvers.elastic_net, lasso=alpha * l1_ratio, ridge=alpha * (1 - l1_ratio))
+        start = np.zeros(len(self._varying()))
+        return self._regressor(self._by_blocks(solve, start) if self.blocks else solve(*self._problem()))
 
     def rmse(self, regressor: LinearRegressor) -> float:
         """The regressor's root mean squared error on the rows behind these moments."""
@@ -100,6 +115,18 @@ class Moments:
         to_label = self.times(np.bincount([size - 1], [1.0]))[varying]
         return lambda vector: self.times(np.bincount(varying, vector, size))[varying], self.variances[varying], to_label
 
+    def _by_blocks(self, solve: Callable[..., solvers.Solution], start: np.ndarray) -> solvers.Solution:
+        (times, variances, to_label), varying, size = self._problem(), self._varying(), len(self.means)
+
+        def solve_block(block: np.ndarray, explained: np.ndarray) -> np.ndarray:
+            def own_times(vector: np.ndarray) -> np.ndarray:
+                return self.times_within(np.bincount(varying[block], vector, size))[varying[block]]
+
+            return solve(own_times, variances[block], to_label[block] - explained).weights
+
+        blocks = (np.flatnonzero(np.isin(varying, features)) for features in self.blocks)
+        return solvers.by_blocks(times, [block for block in blocks if len(block)], solve_block, start)
+
     def _regressor(self, solution: solvers.Solution) -> LinearRegressor:
         if not solution.converged:
             logger.warning("A linear fit has not converged after %d iterations", solvers.MAX_ITERATIONS)
@@ -121,7 +148,7 @@ def gather_moments(
     if n_cells > _COLLECTED_CELLS:
         cells, n_cells = stored_with_total(cells, "products")
     is_collected = n_cells <= _COLLECTED_CELLS
-    known = (cells if is_collected else cells.where(F.col("i") == F.col("j"))).toArrow().to_pandas()
+    known = (cells if is_collected else cells.where(_is_within_a_block(preprocessors))).toArrow().to_pandas()
 
     moments: list[dict[bool, Moments]] = [{} for _ in preprocessors]
     for (fit_no, held), part in known.groupby(["fit_no", "held"]):
@@ -131,11 +158,37 @@ def gather_moments(
             moments[fit_no][held] = _dense_moments(i, j, totals, origin)
             continue
         own = cells.where((F.col("fit_no") == int(fit_no)) & (F.col("held") == bool(held)))
-        times = _local_product(i, j, totals) if is_collected else _distributed_product(own)
-        moments[fit_no][held] = _sparse_moments(times, np.bincount(i, totals * (i == j)), origin)
+        local, squares = _local_product(i, j, totals), np.bincount(i, totals * (i == j))
+        whole = _sparse_moments(local if is_collected else _distributed_product(own), squares, origin)
+        moments[fit_no][held] = whole if is_collected else _in_blocks(whole, preprocessors[fit_no], local)
     return moments
 
 
+def _wide_inputs(preprocessor: Preprocessor) -> list[range]:
+    """The features of each input that is a block of its own. All other inputs together are one more."""
+    return [numbers for _, numbers in preprocessor.blocks if len(numbers) > _CATEGORIES_OF_A_BLOCK]
+
+
+def _is_within_a_block(preprocessors: Sequence[Preprocessor]) -> Column:
+    is_wide = [
+        f"fit_no = {fit_no} AND {side} BETWEEN {numbers[0]} AND {numbers[-1]}"
+        for fit_no, preprocessor in enumerate(preprocessors)
+        for numbers in _wide_inputs(preprocessor)
+        for side in "ij"
+    ]
+    return F.expr(f"i = j OR NOT ({' OR '.join(['false', *is_wide])})")
+
+
+def _in_blocks(moments: Moments, preprocessor: Preprocessor, products_within: solvers.Product) -> Moments:
+    wide, offsets = [np.array(own) for own in _wide_inputs(preprocessor)], moments.means - _origin(preprocessor)
+    narrow = np.setdiff1d(np.arange(preprocessor.n_features), np.concatenate([[], *wide]))
+
+    def times_within(vector: np.ndarray) -> np.ndarray:
+        return products_within(np.append(vector, 0.0))[:-1] / moments.n - offsets * (offsets @ vector)
+
+    return replace(moments, blocks=[narrow, *wide], times_within=times_within)
+
+
 def _origin(preprocessor: Preprocessor) -> np.ndarray:
     """Numbers are summed from their fill values, which keeps near-constant ones from cancelling when centred."""
     origin = np.zeros(preprocessor.n_features + 1)

@@ -182,6 +182,26 @@ def test_sums_too_many_to_collect_are_multiplied_by_spark(split, preprocessor, m
         np.testing.assert_allclose(figure(distributed), figure(collected), rtol=0, atol=1e-10)
 
 
+@pytest.mark.parametrize("colour", ["color", "make"], ids=["distinct inputs", "one input repeats another"])
+def test_solving_block_by_block_gives_the_same_coefficients_in_few_products(split, monkeypatch, colour):
+    train, n_products = split.train.withColumn("color", F.col(colour)), []
+
+    def counted_product(cells):
+        product = linear._local_product(*(own.to_numpy() for own in cells.select("i", "j", "total").toArrow().columns))
+        return lambda vector: n_products.append(1) or product(vector)
+
+    limits = {"_COLLECTED_CELLS": 10, "_DENSE_FEATURES": 0, "_CATEGORIES_OF_A_BLOCK": 8}
+    for name, value in (limits | {"_distributed_product": counted_product}).items():
+        monkeypatch.setattr(linear, name, value)
+    moments = linear.gather_moments(train, [Preprocessor.fit(train)])[0][False]
+    penalised = moments.elastic_net(0.01, 0.5)
+    assert len(moments.blocks) >= 3 and penalised.converged and len(n_products) < 150
+    for fitted, params in ((penalised, {"alpha": 0.01}), (moments.least_squares(), {})):
+        expected = LinearModel(train.toPandas(), **params).weights
+        np.testing.assert_allclose(fitted.coefficients, expected, rtol=0, atol=1e-8)
+    assert len(n_products) < 200 or colour == "make"
+
+
 def test_ten_thousand_categories_are_all_encoded_fitted_and_saved(spark, split, tmp_path):
     copies = split.train.limit(40).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(499))))
     rows = stored(copies.withColumn("listing_id", F.monotonically_increasing_id()), "rows")
@@ -199,9 +219,14 @@ def test_ten_thousand_categories_are_all_encoded_fitted_and_saved(spark, split,
         assert scored.where(F.col(PREDICTION).between(9, 9.6)).count() == 20_000
 
     # The full table of attributions would have 200 million rows.
-    explained = Explanation.of(PriceModel.load(spark, str(tmp_path)), rows)
-    ranking = explained.importance().agg(F.count_distinct("place"), F.sum("mean_abs_attribution")).first()
-    assert ranking == (learned.n_features, pytest.approx(2 * 12 / 70, rel=1e-3))
+    model = PriceModel.load(spark, str(tmp_path))
+    explained = Explanation.of(model, rows)
+    (numbers,) = (numbers for own, numbers in learned.blocks if own.name == "color")
+    per_weight = (2 * (1 - 1e-4) + 19_998 * 1e-4) / 20_000
+    expected = per_weight * sum(abs(model.regressor.coefficients[number]) for number in numbers)
+    shades = explained.importance().where("feature LIKE 'cat__color%'")
+    n_places, total = shades.agg(F.count_distinct("place"), F.sum("mean_abs_attribution")).first()
+    assert (n_places, total) == (10_000, pytest.approx(expected))
     assert explained.spread().count() == 20 * 20_000
 
 
