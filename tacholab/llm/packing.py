@@ -45,7 +45,8 @@ def pack_sequences(
     in the document, its `sequence_id` and `offset` there, and that sequence's `capacity` and `used` length.
 
     Rows with the same id and size are numbered as copies from 0 and all packed; a null id is an id like any other. An
-    empty document, or one of null size, is a piece of length 0. Ties go by id, so reruns agree.
+    empty document, or one of null size, is a piece of length 0. Ties go by id, so reruns agree. An empty table
+    gives no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive")
@@ -63,7 +64,7 @@ def pack_sequences(
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(_PIECE_ORDER)
         bins, offsets, used = map(np.array, best_fit(rows["length"].to_pylist(), costs))
-        capacities = np.array([min((c for c in costs if c >= content), key=costs.get) for content in used.tolist()])
+        capacities = downsized(used, costs)
         placed = {
             "sequence_id": rows["group"][0].as_py() << 32 | bins,
             "offset": offsets,
@@ -76,26 +77,56 @@ def pack_sequences(
 
 
 def best_fit(lengths: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """Each piece's bin and offset, and each bin's used length.
+    """For pieces by falling length: each one's bin and offset, and each bin's used length.
 
-    A piece goes to the open bin that it leaves the least room in. If none takes it, the size is opened that costs least
-    per position which the remaining pieces could fill.
+    The lengths are chosen jointly. Since each choice is greedy, the result is held against packing with every length
+    alone, and the cheapest is returned.
+    """
+    alone = ({size: cost} for size, cost in costs.items() if size >= max(lengths, default=0) and len(costs) > 1)
+    packings = (_placed(lengths, offered) for offered in (costs, *alone))
+    return min(packings, key=lambda packing: sum(map(costs.get, downsized(packing[2], costs).tolist())))
+
+
+def downsized(used: Iterable[int], costs: Mapping[int, float]) -> np.ndarray:
+    """For each bin the cheapest length that holds its contents, on a tie the shortest."""
+    sizes = sorted(costs)
+    return np.array([min(sizes[first:], key=costs.get) for first in range(len(sizes))])[np.searchsorted(sizes, used)]
+
+
+def _placed(lengths: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
+    """A piece goes to the open bin that it leaves the least room in.
+
+    If none takes it, every length is filled on trial from the later pieces, and the one that costs least per filled
+    position is opened. The pieces of its trial are spoken for, so that no two bins count on the same ones.
     """
     bins, offsets, used = [], [], []
     rooms: list[tuple[int, int]] = []
-    remaining = sum(lengths)
-    for length in lengths:
+    unclaimed = [(length, -number) for number, length in enumerate(lengths) if length and len(costs) > 1][::-1]
+    for number, length in enumerate(lengths):
+        if unclaimed and unclaimed[-1] == (length, -number):
+            unclaimed.pop()
         tightest = bisect_left(rooms, (length, 0))
         if tightest < len(rooms):
             room, chosen = rooms.pop(tightest)
         else:
-            fillable = max(remaining, 1)
-            _, room = min((cost / min(size, fillable), size) for size, cost in costs.items() if size >= length)
+            trials = {size: _trial_fill(unclaimed, size - length) for size in costs if size >= length}
+            room = min(trials, key=lambda size: costs[size] / max(size - trials[size][0], 1))
+            for place in trials[room][1]:
+                del unclaimed[place]
             chosen = len(used)
             used.append(0)
         bins.append(chosen)
         offsets.append(used[chosen])
         used[chosen] += length
-        remaining -= length
         insort(rooms, (room - length, chosen))
     return bins, offsets, used
+
+
+def _trial_fill(rising: list[tuple[int, int]], room: int) -> tuple[int, list[int]]:
+    """Take the longest piece that fits until none does. Returns the room left, and the pieces' falling places."""
+    places, end = [], len(rising)
+    while end := bisect_left(rising, (room, 1), hi=end):
+        end -= 1
+        room -= rising[end][0]
+        places.append(end)
+    return room, places

@@ -1,8 +1,12 @@
+import math
 import random
+from functools import cache
+from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
-from tacholab.llm.packing import best_fit, pack_sequences, sequence_costs
+from tacholab.llm.packing import DEFAULT_COSTS, best_fit, downsized, pack_sequences, sequence_costs
 from tacholab.llm.sequences import fill_sequences
 from tests.llm.brute_force import assert_packs
 from tests.llm.corpus import odd_rows, table, tuples, words
@@ -14,6 +18,40 @@ def test_the_tightest_bin_takes_a_piece_and_the_cheapest_size_is_opened():
     assert best_fit([5, 5, 5, 5], {10: 1.0, 20: 2.5})[2] == [10, 10]
 
 
+def cost_of(lengths, costs):
+    return sum(map(costs.get, downsized(best_fit(sorted(lengths, reverse=True), costs)[2], costs)))
+
+
+@pytest.mark.parametrize("limits", [(2100, 2700), (2700, 2700), (1100, 1300), (1, 8192), (4100, 4200), (0, 600)])
+def test_several_lengths_never_cost_more_than_any_one(limits):
+    rng = random.Random(20)
+    for n_pieces in (1, 7, 300, 4096):
+        lengths = [rng.randint(*limits) for _ in range(n_pieces)]
+        alone = (cost_of(lengths, {size: cost}) for size, cost in DEFAULT_COSTS.items() if size >= max(lengths))
+        assert cost_of(lengths, DEFAULT_COSTS) <= min(alone)
+
+
+def test_each_kind_of_piece_gets_the_length_that_it_fills():
+    assert sorted(best_fit([7] * 30 + [5] * 30, {7: 7.0, 10: 10.0, 13: 13.0})[2]) == [7] * 30 + [10] * 15
+
+
+def test_small_cases_come_close_to_the_exhaustive_optimum():
+    rng, costs, ratios = random.Random(21), sequence_costs((16, 24, 40), overhead=2, attention_span=256), []
+
+    @cache
+    def optimum(lengths, in_last_bin=0):
+        last = min((cost for size, cost in costs.items() if size >= in_last_bin), default=math.inf)
+        if not lengths or last == math.inf:
+            return last
+        added = (optimum(lengths[:n] + lengths[n + 1 :], in_last_bin + length) for n, length in enumerate(lengths))
+        return min(*added, last + optimum(lengths) if in_last_bin else math.inf)
+
+    for _ in range(200):
+        lengths = tuple(rng.randint(1, 30) for _ in range(rng.randint(1, 8)))
+        ratios.append(cost_of(lengths, costs) / optimum(lengths))
+    assert min(ratios) > 1 - 1e-9 and fmean(ratios) < 1.02 and max(ratios) < 1.2
+
+
 def test_all_rows_are_packed_tightly_and_reruns_agree(spark):
     rng = random.Random(16)
     rows = [(n, "w " * int(rng.lognormvariate(3.5, 1))) for n in range(1500)] + [(7, "w " * 64)] * 300 + odd_rows()
