@@ -2,12 +2,12 @@
 
 Copies of a line are merged first. The keys of the edit join in `segments` are then only counted, and just the lines
 that share one go on to the join. There a crowded key is refined, a large one is split over a grid of tasks, and a pair
-becomes a row, to be verified, only if its character counts permit a match.
+becomes a row, to be verified, only if its character counts permit a match. Removal needs only the earliest line
+that each one resembles, so a large key offers its earliest lines first and retires those that have found theirs.
 """
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,35 +16,44 @@ from pyspark.sql import functions as F
 from tacholab.llm.documents import WORD, doc_id, identified, text
 from tacholab.llm.edit_distance import MAX_EDITS, bounded_edit_distance
 from tacholab.llm.segments import keyed, refined, shared_keys
-from tacholab.llm.spread import broadcast_if_few, join_groups
+from tacholab.llm.spread import broadcast_if_few, join_groups, with_totals_before
+from tacholab.operators.reshape import computed_once
 from tacholab.runtime.scratch import shuffles_released, stored, stored_with_total
 
 # A place is a document id and a line number as one decimal, which orders like the pair but can be hash-aggregated.
 _PLACE = "decimal(30, 0)"
 _LINES_PER_DOCUMENT = 1 << 31
 
-_COUNTED_CHARACTERS = string.ascii_lowercase + string.digits + " .,-:/'\"()!?"
+# Characters are counted in classes by their code points' low bits, which keeps the letters of any alphabet apart.
+_CLASSES = 64
 # Counts modulo 8 as four bits, of which one changes from each count to the next.
 _JOHNSON_CODE = (0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000)
 _COUNTS_PER_WORD = 16
-_PROFILE = [f"profile_{n}" for n in range(len(_COUNTED_CHARACTERS) // _COUNTS_PER_WORD)]
+_PROFILE = [f"profile_{n}" for n in range(_CLASSES // _COUNTS_PER_WORD)]
+# A key of more lines than this is joined in rounds. Its earliest few go first, and each round takes several times more.
+_LINES_JOINED_AT_ONCE = 32
+_FIRST_ROUND_LINES = 2
+_ROUND_GROWTH = 16
 
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Lines of fewer than `min_chars` characters match only exactly.
+    """Two lines are similar within one edit for every `chars_per_edit` of the shorter, and at most `max_edits`.
 
     The other two values only tune the join: a key of over `crowd_lines` is refined, and `block_lines` meet in a task.
     """
 
     max_edits: int = 2
-    min_chars: int = 20
-    crowd_lines: int = 20_000
+    chars_per_edit: int = 10
+    crowd_lines: int = 2000
     block_lines: int = 2000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= MAX_EDITS or self.min_chars <= self.max_edits:
-            raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}, and less than min_chars")
+        if not 0 <= self.max_edits <= MAX_EDITS or self.chars_per_edit <= self.max_edits:
+            raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}, and less than chars_per_edit")
+
+    def edits_allowed(self, *lengths: Column) -> Column:
+        return F.least(F.floor(F.least(*lengths) / self.chars_per_edit), F.lit(self.max_edits))
 
 
 def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -53,12 +62,13 @@ def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSet
     Returns, per input row, `doc_id`, the remaining `text`, `n_lines`, `n_removed`, and `near_copies`: for each line
     removed for its likeness alone, its number from 0 and the earliest line it resembles. Lines end at line feeds and
     are judged on the input. Lines without a word always stay, and a null text is one empty line. Rows that share an id
-    do not count against each other at the same line number, and rows without an id are left out.
+    do not count against each other at the same line number, and rows without an id are left out. An empty table
+    gives no rows. A text or line of any length is handled whole, in linear time, by one task.
     """
     texts = identified(documents).select(doc_id(), text())
     with shuffles_released(documents.sparkSession):
         lines = _distinct_lines(texts)
-        earliest = _similar_places(lines, settings).groupBy("place").agg(F.min("earlier").alias("earlier"))
+        earliest = _earliest_likenesses(*_indexed(lines, settings), settings)
         firsts = lines.select("place", "checksum").join(earliest, "place", "left")
         in_order = F.sort_array(F.collect_list(F.struct(_line_no("place").alias("line_no"), "checksum", "earlier")))
         firsts = stored(firsts.groupBy(_doc_id("place").alias("doc_id")).agg(in_order.alias("firsts")), "first-lines")
@@ -83,8 +93,12 @@ def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSet
 
 
 def similar_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Every two different lines within `max_edits`, each named by its first occurrence, and their `distance`."""
-    pairs = _similar_places(_distinct_lines(identified(documents).select(doc_id(), text())), settings)
+    """Every two different, similar lines, each named by its first occurrence, and their `distance`.
+
+    This is for auditing: a family of lines that are all alike gives a row for every two of them.
+    """
+    lines, entries = _indexed(_distinct_lines(identified(documents).select(doc_id(), text())), settings)
+    pairs = _verified(_candidate_pairs(entries, entries, F.col("n"), settings), lines, settings)
     later = (_doc_id("place").alias("doc_id"), _line_no("place").alias("line_no"))
     return pairs.select(*later, *_earlier_line(F.col("earlier")), "distance")
 
@@ -110,49 +124,93 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     return stored(lines.withColumns({"length": F.length("line"), "checksum": F.xxhash64("line")}), "lines")
 
 
-def _profile() -> list[Column]:
-    """How often a line has each of some common characters. An edit flips at most two bits, an insertion one."""
+def _with_profile(lines: DataFrame) -> DataFrame:
+    """Add how many characters of each class a line has. An edit flips at most two bits of that, an insertion one."""
 
-    def coded_count(character: str) -> Column:
-        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(character)))
+    def coded_count(number: int) -> Column:
+        count = F.octet_length("classes") - F.octet_length(F.replace("classes", F.lit(chr(number))))
         return F.get(F.lit(list(_JOHNSON_CODE)), count % len(_JOHNSON_CODE)).cast("long")
 
-    def word(characters: str) -> Column:
-        return sum(F.shiftleft(coded_count(character), 4 * n) for n, character in enumerate(characters))
+    def word(numbers: range) -> Column:
+        return sum(F.shiftleft(coded_count(number), 4 * n) for n, number in enumerate(numbers))
 
-    return [word(_COUNTED_CHARACTERS[n :: len(_PROFILE)]).alias(name) for n, name in enumerate(_PROFILE)]
+    classes = F.transform(F.split("line", ""), lambda character: F.char(F.ascii(character) % _CLASSES))
+    profile = {name: word(range(n, _CLASSES, len(_PROFILE))) for n, name in enumerate(_PROFILE)}
+    return computed_once(lines, {"classes": F.array_join(classes, "")}).withColumns(profile).drop("classes")
 
 
-def _similar_places(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """`place`, `earlier` and `distance` of every two different lines within `max_edits`."""
-    lines, edits = lines.where(F.col("length") >= settings.min_chars), settings.max_edits
+def _indexed(lines: DataFrame, settings: LineSettings) -> tuple[DataFrame, DataFrame]:
+    """The lines that are allowed an edit and share a key, and their entries under those keys."""
+    lines, edits = lines.where(F.col("length") >= settings.chars_per_edit), settings.max_edits
     keys, n_keys = stored_with_total(shared_keys(keyed(lines, edits)), "keys")
     places = keyed(lines, edits, "checksum").join(broadcast_if_few(keys.select("key"), n_keys), "key", "semi")
     places, n_places = stored_with_total(places.select("checksum").distinct(), "candidates")
     lines = lines.join(broadcast_if_few(places, n_places), "checksum", "semi")
-    lines = stored(lines.select("place", "line", "length", *_profile()), "candidate-lines")
+    lines = stored(_with_profile(lines.select("place", "line", "length")), "candidate-lines")
 
     entries = join_groups(keyed(lines, edits, "place", "length", *_PROFILE), keys, "key", "n", "place")
-    pairs = _candidate_pairs(refined(stored(entries, "entries"), lines, edits, settings.crowd_lines), settings)
-    pairs = pairs.join(lines.select("place", "line"), "place")
-    pairs = pairs.join(lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
-    distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), edits)
-    return pairs.select("place", "earlier", distance.alias("distance")).where(F.col("distance") <= edits)
-
-
-def _candidate_pairs(entries: DataFrame, settings: LineSettings) -> DataFrame:
-    """Join probes to segments. Each key has a square grid of cells: a segment fills a row, a probe a column."""
-    side = F.ceil(F.col("n") / settings.block_lines)
-    own, every = F.pmod(F.xxhash64("place"), side), F.explode(F.sequence(F.lit(0), side - 1))
-    line = F.struct("place", "length", *_PROFILE)
-    index = entries.where("is_segment").select("key", own.alias("row"), every.alias("column"), line.alias("indexed"))
-    probes = entries.select("key", every.alias("row"), own.alias("column"), line.alias("probing"))
-
-    indexed, probing = F.col("indexed"), F.col("probing")
-    surplus = probing["length"] - indexed["length"]
-    flipped = sum(F.bit_count(indexed[name].bitwiseXOR(probing[name])) for name in _PROFILE)
-    pairs = probes.join(index, ["key", "row", "column"])
-    pairs = pairs.where((surplus > 0) | (indexed["place"] < probing["place"]))
-    pairs = pairs.where(flipped + surplus <= 2 * settings.max_edits)
-    both = (indexed["place"], probing["place"])
-    return pairs.select(F.greatest(*both).alias("place"), F.least(*both).alias("earlier")).distinct()
+    return lines, refined(stored(entries, "entries"), lines, edits, settings.crowd_lines)
+
+
+def _earliest_likenesses(lines: DataFrame, entries: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each `place` whose line resembles an earlier one, with the first such as `earlier`."""
+
+    def earliest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("place").agg(F.min("earlier").alias("earlier"))
+
+    is_large = F.col("n") > _LINES_JOINED_AT_ONCE
+    small = entries.where(~is_large)
+    found = earliest(_verified(_candidate_pairs(small, small, F.col("n"), settings), lines, settings))
+    if entries.where(is_large).isEmpty():
+        return found
+
+    ranked = stored(with_totals_before(entries.where(is_large), ["key"], ["place"], rank=F.lit(1)), "ranked-entries")
+    seeking, found, start, end = ranked, stored(found, "likenesses"), 0, _FIRST_ROUND_LINES
+    while True:
+        # A line goes on seeking in a key only while that still has lines before the best that it knows.
+        next_up = ranked.where(F.col("rank") == start).select("key", "n", F.col("place").alias("next_place"))
+        seeking = join_groups(seeking.drop("n").join(found, "place", "left"), next_up, "key", "n", "place")
+        seeking = seeking.where(F.col("next_place") < F.coalesce("earlier", "place")).select(*ranked.columns)
+        seeking, n_seeking = stored_with_total(seeking, "seeking")
+        if not n_seeking:
+            return found
+        offered = ranked.where(F.col("rank").between(start, end - 1))
+        pairs = _candidate_pairs(offered, seeking, F.least("n", F.lit(end)) - start, settings)
+        found = stored(earliest(found.union(_verified(pairs, lines, settings).drop("distance"))), "likenesses")
+        start, end = end, end * _ROUND_GROWTH
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """`place`, `earlier` and `distance` of the pairs that are similar."""
+    pairs = stored(pairs, "pairs")
+    resembled = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
+    resembled = stored(pairs.groupBy("earlier").count().join(resembled, "earlier"), "resembled-lines")
+    pairs = join_groups(pairs.join(lines.select("place", "line"), "place"), resembled, "earlier", "count", "place")
+    distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), settings.max_edits)
+    allowed = settings.edits_allowed(F.length("line"), F.length("earlier_line"))
+    return pairs.where(distance <= allowed).select("place", "earlier", distance.alias("distance"))
+
+
+def _candidate_pairs(offered: DataFrame, seeking: DataFrame, n_offered: Column, settings: LineSettings) -> DataFrame:
+    """Join entries to the earlier ones on offer under their key, where one of the two is a segment.
+
+    Each key has a grid of cells, in which an offered entry fills a row and a seeking one a column.
+    """
+    height, width = (F.ceil(n / settings.block_lines) for n in (n_offered, F.col("n")))
+    line = F.struct("place", "length", "is_segment", *_PROFILE)
+
+    def cells(own: Column, every: Column) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64("place"), own), F.explode(F.sequence(F.lit(0), every - 1))
+
+    offered = offered.select("key", *cells(height, width), line).toDF("key", "row", "column", "first")
+    seeking = seeking.select("key", *cells(width, height), line).toDF("key", "column", "row", "second")
+    first, second = F.col("first"), F.col("second")
+    flipped = sum(F.bit_count(first[name].bitwiseXOR(second[name])) for name in _PROFILE)
+    lengths = (first["length"], second["length"])
+    return (
+        seeking.join(offered, ["key", "row", "column"])
+        .where((first["place"] < second["place"]) & (first["is_segment"] | second["is_segment"]))
+        .where(flipped + F.abs(lengths[0] - lengths[1]) <= 2 * settings.edits_allowed(*lengths))
+        .select(second["place"].alias("place"), first["place"].alias("earlier"))
+        .distinct()
+    )

@@ -68,9 +68,12 @@ def first_places(rows):
 
 
 def all_links(first, limit):
-    lines = sorted((place, line) for line, place in first.items() if len(line) >= 20)
-    pairs = ((later, earlier, edit_distance(a, b, limit)) for (earlier, a), (later, b) in combinations(lines, 2))
-    return [pair for pair in pairs if pair[2] <= limit]
+    lines = sorted((place, line) for line, place in first.items())
+    return [
+        (later, earlier, distance)
+        for (earlier, a), (later, b) in combinations(lines, 2)
+        if (distance := edit_distance(a, b, limit)) <= min(limit, len(a) // 10, len(b) // 10)
+    ]
 
 
 def passes_luhn(digits):

@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tacholab.llm import lines as line_join
 from tacholab.llm.edit_distance import bounded_edit_distance
 from tacholab.llm.lines import LineSettings, remove_repeated_lines, similar_lines
 from tests.llm.brute_force import all_links, edit_distance, first_places
@@ -63,5 +65,29 @@ def test_only_first_lines_without_an_earlier_likeness_stay(spark):
     assert tuples((*row[:4], list(map(tuple, row.near_copies))) for row in found) == tuples(expected)
 
 
+@pytest.fixture
+def n_verified(monkeypatch):
+    """How many pairs have been sent to the edit distance, step by step."""
+    counts, verified = [], line_join._verified
+    monkeypatch.setattr(line_join, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
+    return counts
+
+
+def test_lines_that_only_share_a_segment_are_not_verified_in_any_script(spark, n_verified):
+    rng, texts = random.Random(22), []
+    for first_letter in "aAа一":
+        letters = [chr(ord(first_letter) + n) for n in range(26)]
+        texts += ["".join(letters[:20] + rng.choices(letters, k=40)) for _ in range(500)]
+    assert remove_repeated_lines(table(spark, enumerate(texts))).where("n_removed > 0").isEmpty()
+    assert sum(n_verified) == 0
+
+
+def test_a_large_family_of_similar_lines_takes_few_verifications(spark, n_verified):
+    texts = [f"Every one of these lines is {chr(0x4E00 + n)} alike" for n in range(10_000)]
+    found = remove_repeated_lines(table(spark, enumerate(texts))).select(F.inline("near_copies"))
+    assert found.groupBy("earlier_doc_id").count().collect() == [(0, 9999)]
+    assert sum(n_verified) < 3 * len(texts)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
