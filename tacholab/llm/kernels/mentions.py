@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tacholab.llm.kernels.arrays import GOLDEN, merged_spans, offsets_of, scrambled
+from tacholab.llm.kernels.arrays import GOLDEN, differs_from_previous, merged_spans, offsets_of, runs, scrambled
 from tacholab.llm.kernels.texts import WHITE_SPACE, Texts, Tokens
 
 MENTIONS = "array<struct<kind: string, start: long, end: long, instance: long, patterns: array<long>>>"
 
 _PUNCTUATION = "=:;,\"'<>()[]{}"
+_SENTENCE_ENDS = ".!?"
 # A pattern is the tokens at one of these sets of distances before a mention's start or after its end.
 _PATTERN_SHAPES = ((-1,), (-2, -1), (-3, -2, -1), (1, 2))
+# Tokens of this length with one of these characters are distinctive enough to be followed through the corpus.
 _SHORTEST_IDENTIFIER = 6
 _TELLTALE = "[0-9@]"
 _IN_TOKEN = rf"[^\x20\x09-\x0D{re.escape(_PUNCTUATION)}]"
@@ -45,7 +47,13 @@ _SEEDS = {
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     "phone": ("", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(_digits(found)) <= 15),
 }
-KINDS = tuple(_SEEDS)
+# A secret is a quoted hexadecimal key that is assigned to something, or an access token with a well-known prefix.
+_SECRET = re.compile(
+    r"""[=:]\x20?["'](?=[a-f]*[0-9])([0-9a-f]{32,})["']"""
+    r"|\b(?=[A-Za-z_-]{0,255}[0-9])((?:AKIA|gh[opsu]_|xox[bp]-|sk_live_)[0-9A-Za-z-]{16,})"
+)
+FORMAT_KINDS = tuple(_SEEDS)
+KINDS = (*FORMAT_KINDS, "secret")
 
 
 def seed_spans(text: str) -> list[tuple[str, int, int]]:
@@ -55,7 +63,7 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
         for kind, (opening, rest, is_valid) in _SEEDS.items()
         for match in _matches(opening, rest, text)
         if is_valid(match[0])
-    ]
+    ] + [("secret", *match.span(match.lastindex)) for match in _SECRET.finditer(text)]
 
 
 def mentions(column: pa.Array) -> pa.Array:
@@ -84,6 +92,26 @@ def mentions(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
+def plain_fillers(column: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    """The tokens outside all `mentions` that stand in a wanted pattern: `row`, `start`, `end`, `token`, `pattern`."""
+    texts, tokens = _tokenised(column)
+    patterns = np.stack([_patterns(tokens, shape) for shape in _PATTERN_SHAPES], 1)
+    places, shapes = np.nonzero(is_wanted(patterns))
+    rows, character_bytes = tokens.rows[places], np.flatnonzero(texts.character_starts())
+    origins, is_plain = np.searchsorted(character_bytes, texts.offsets[rows]), np.ones(len(rows), bool)
+    starts, ends = np.searchsorted(character_bytes, [tokens.starts[places], tokens.ends[places]]) - origins
+    for first, count in zip(*runs(differs_from_previous(rows))):
+        own, text = slice(first, first + count), column[rows[first]].as_py()
+        ends[own] = [start + len(text[start:end].rstrip(_SENTENCE_ENDS)) for start, end in zip(starts[own], ends[own])]
+        is_plain[own] = _lie_outside(_spans(text), starts[own], ends[own]) & (starts[own] < ends[own])
+    fields = [rows, starts, ends, tokens.hashes[places].view(np.int64), patterns[places, shapes]]
+    return pa.record_batch([field[is_plain] for field in fields], ["row", "start", "end", "token", "pattern"])
+
+
+def all_tokens(column: pa.Array) -> np.ndarray:
+    return _tokenised(column)[1].hashes.view(np.int64)
+
+
 def all_patterns(column: pa.Array) -> np.ndarray:
     """The patterns around every token of the texts, whatever the token is."""
     _, tokens = _tokenised(column)
@@ -102,14 +130,17 @@ def _matches(opening: str, rest: str, text: str) -> Iterator[re.Match]:
 
 def _spans(text: str) -> list[tuple[str | None, int, int]]:
     seeds = seed_spans(text)
-    others = [(m.start(), m.start() + len(m[0].rstrip(".!?"))) for m in _IDENTIFIER_LIKE.finditer(text)]
+    others = [(m.start(), m.start() + len(m[0].rstrip(_SENTENCE_ENDS))) for m in _IDENTIFIER_LIKE.finditer(text)]
     others = [(start, end) for start, end in others if end - start >= _SHORTEST_IDENTIFIER]
-    if seeds and others:
-        lows, highs = merged_spans(*np.array(sorted(span[1:] for span in seeds)).T)
-        starts, ends = np.array(others).T
-        is_free = np.searchsorted(highs, starts, "right") == np.searchsorted(lows, ends)
-        others = [span for span, free in zip(others, is_free) if free]
-    return seeds + [(None, *span) for span in others]
+    is_free = _lie_outside(seeds, *np.array(others, np.int64).reshape(-1, 2).T)
+    return seeds + [(None, *span) for span, free in zip(others, is_free) if free]
+
+
+def _lie_outside(spans: list[tuple[str | None, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    if not (spans and len(starts)):
+        return np.ones(len(starts), bool)
+    lows, highs = merged_spans(*np.array(sorted(span[1:] for span in spans)).T)
+    return np.searchsorted(highs, starts, "right") == np.searchsorted(lows, ends)
 
 
 def _tokenised(column: pa.Array) -> tuple[Texts, Tokens]:

@@ -1,15 +1,15 @@
 """Finding personal data by bootstrapping from well-formed examples.
 
-E-mail addresses, IP addresses, card numbers and phone numbers that pass a fixed format test are the *seeds*. The few
-words before or after a mention are its *patterns*. Patterns and distinct identifiers, the *instances*, form a graph
-that is scored back and forth: a pattern is as reliable as the share of all its occurrences in the corpus that trusted
-instances fill, and an instance is as reliable as its best pattern. So "card no:" comes to reveal numbers in formats
-that no test knows, these reveal further patterns, and a word like "the" never does.
+E-mail addresses, IP addresses, card numbers, phone numbers and secrets that pass a strict format test are the *seeds*.
+The few words before or after a mention are its *patterns*. Patterns and distinct identifiers, the *instances*, form a
+graph that is scored back and forth: a pattern is as reliable as the share of all its occurrences in the corpus that
+trusted instances fill, and an instance is as reliable as its best pattern. So "card no:" comes to reveal numbers in
+formats that no test knows, these reveal further patterns, and a word like "the" never does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.llm.documents import doc_id, valid_text
-from tacholab.llm.kernels.mentions import MENTIONS, all_patterns, mentions
+from tacholab.llm.kernels.mentions import MENTIONS, all_patterns, all_tokens, mentions, plain_fillers
 from tacholab.llm.kernels.texts import slices
 from tacholab.llm.spread import join_groups
 from tacholab.runtime.scratch import stored, stored_with_total
@@ -32,20 +32,25 @@ class Bootstrap:
     """A pattern is trusted from `min_support` distinct trusted instances and `min_confidence` on.
 
     Each of at most `max_rounds` rounds moves one step further from the seeds, and so risks drifting from their meaning.
+    A token with less than `min_token_share` of its occurrences in trusted patterns is an ordinary word.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     max_rounds: int = 4
+    min_token_share: float = 0.05
 
 
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Per input row, whatever its id: `doc_id` and its `spans`, in order of their starts.
 
     A span has `start` and `end` in code points, a `kind`, a `confidence`, and `is_seed`. Seeds of different kinds may
-    overlap. A discovered span is a token of six or more characters with a digit or an @; it takes the kind that
-    prevails in its pattern, and is reported wherever it occurs. A null text has no spans, and repeated rows each count
-    as occurrences but add no support.
+    overlap. A discovered span is a token that fills a trusted pattern, and takes the kind that prevails there. If it is
+    distinctive, with six or more characters and a digit or an @, it is reported wherever it occurs and teaches further
+    patterns. Any other, such as a PIN or a user name, is reported only where it stands in such a pattern.
+
+    A null text has no spans, and an empty table gives no rows. Repeated rows each count as occurrences but add no
+    support. A text of any length is searched whole, in linear time, by one task.
     """
 
     @F.arrow_udf(MENTIONS)
@@ -54,16 +59,20 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
             yield from map(mentions, slices(column, 2 << 20))
 
     texts = documents.select(doc_id(), valid_text())
-    rows = texts.select("doc_id", mentions_in("text").alias("mentions"))
-    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
-    every = rows.select("row_no", F.inline("mentions"))
-
-    found = join_groups(every.drop("kind"), _discovered(every, texts, bootstrap), "instance", "n_mentions", "row_no")
-    span = F.struct("start", "end", "kind", "confidence", F.lit(False).alias("is_seed"))
-    found = found.groupBy("row_no").agg(F.collect_list(span).alias("found"))
+    texts = texts.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("checksum")))
+    rows = stored(texts.select("row", mentions_in("text").alias("mentions")), "mentions")
+    every = rows.select("row", F.inline("mentions"))
+
+    instances, patterns = _discovered(every, texts, bootstrap)
+    span = F.struct("start", "end", "kind", "confidence", F.lit(False).alias("is_seed")).alias("span")
+    unproven = every.where(F.col("kind").isNull()).drop("kind")
+    found = join_groups(unproven, instances, "instance", "n_mentions", "row").select("row", span)
+    if patterns is not None and not patterns.isEmpty():
+        found = found.union(_plain_fillers(texts, patterns, bootstrap).select("row", span))
+    found = found.groupBy("row").agg(F.collect_set("span").alias("found"))
     seeds = F.transform(F.filter("mentions", lambda mention: mention["kind"].isNotNull()), _seed_span)
     spans = F.array_sort(F.concat(seeds, F.coalesce("found", F.array())))
-    return rows.join(found, "row_no", "left").select("doc_id", spans.alias("spans"))
+    return rows.join(found, "row", "left").select("row.doc_id", spans.alias("spans"))
 
 
 def _seed_span(mention: Column) -> Column:
@@ -71,8 +80,8 @@ def _seed_span(mention: Column) -> Column:
     return F.struct(*fields, F.lit(1.0).alias("confidence"), F.lit(True).alias("is_seed"))
 
 
-def _discovered(every: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """`instance`, `n_mentions`, `kind` and `confidence` of the trusted instances that are no seeds."""
+def _discovered(every: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame | None]:
+    """The trusted instances, seeds included, with `n_mentions`, `kind` and `confidence`, and the trusted patterns."""
     instances = every.groupBy("instance").agg(F.count("*").alias("n_mentions"), F.min("kind").alias("kind"))
     instances = stored(instances, "instances")
     seeds = instances.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
@@ -80,11 +89,12 @@ def _discovered(every: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Dat
     edges = stored(edges.groupBy("pattern", "instance").agg(F.count("*").alias("n")), "edges")
     patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"))
     patterns, n_patterns = stored_with_total(patterns.where(F.col("n_instances") >= bootstrap.min_support), "patterns")
-    discovered, n_discovered = seeds.limit(0), 0
+    discovered, n_discovered, trusted = seeds.limit(0), 0, None
     if not n_patterns:
-        return discovered
+        return seeds, trusted
 
-    patterns = stored(patterns.join(_occurrences(patterns, texts), "pattern"), "counted-patterns")
+    occurrences = _occurrences(patterns, "pattern", texts, all_patterns)
+    patterns = stored(patterns.join(occurrences, "pattern"), "counted-patterns")
     edges = stored(join_groups(edges, patterns, "pattern", "n_instances", "instance"), "graph")
     unknown = instances.where(F.col("kind").isNull()).drop("kind")
     for _ in range(bootstrap.max_rounds):
@@ -95,7 +105,33 @@ def _discovered(every: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Dat
         discovered, n_discovered = stored_with_total(discovered, "discovered")
         if n_discovered == before:
             break
-    return discovered
+    return seeds.unionByName(discovered), trusted
+
+
+def _plain_fillers(texts: DataFrame, trusted: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The spans, with `kind` and `confidence`, of tokens that look like no identifier but fill a trusted pattern."""
+    may_be_trusted = _bit_filter(trusted, "pattern")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for part in slices(batch["text"]):
+                fillers = plain_fillers(part, may_be_trusted)
+                yield fillers.set_column(0, "row", batch["row"].slice(first).take(fillers["row"]))
+                first += len(part)
+
+    schema = "row struct<doc_id: long, checksum: long>, start long, end long, token long, pattern long"
+    filled = texts.select("row", "text").mapInArrow(find, schema)
+    filled = join_groups(filled, trusted, "pattern", "n_occurrences", "row")
+    place = ("row", "start", "end", "token")
+    spans = filled.groupBy(*place, "pattern", "confidence", "kind").count().groupBy(*place)
+    spans = stored(spans.agg(F.max(F.struct("confidence", "kind")).alias("best"), F.max("count").alias("n")), "fillers")
+    tokens, n_tokens = stored_with_total(spans.groupBy("token").agg(F.sum("n").alias("n_filling")), "filling-tokens")
+    if n_tokens:
+        tokens = tokens.join(_occurrences(tokens, "token", texts, all_tokens), "token")
+        is_telling = F.col("n_filling") >= bootstrap.min_token_share * F.col("n_occurrences")
+        tokens = stored(tokens.where(is_telling), "telling-tokens")
+    return join_groups(spans, tokens, "token", "n_filling", "row").select("row", "start", "end", "best.*")
 
 
 def _trusted_patterns(edges: DataFrame, instances: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -111,29 +147,31 @@ def _trusted_patterns(edges: DataFrame, instances: DataFrame, bootstrap: Bootstr
     return scored.where((F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence))
 
 
-def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """How often each of the patterns, and a few others, occurs in the whole corpus.
-
-    Tasks count only what passes a bit filter of fixed size. The more patterns, the more else it lets through.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pattern").bitwiseAND(63).cast("int"))
-    words = patterns.groupBy(F.shiftright("pattern", 6).bitwiseAND(_FILTER_WORDS - 1)).agg(F.bit_or(bit))
+def _bit_filter(rows: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size that every hash in a column passes. The more hashes, the more else it lets through."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright(key, 6).bitwiseAND(_FILTER_WORDS - 1)).agg(F.bit_or(bit))
     bits = np.zeros(_FILTER_WORDS, np.int64)
     for number, word in words.collect():
         bits[number] = word
+    return lambda hashes: bits[hashes >> 6 & _FILTER_WORDS - 1] >> (hashes & 63) & 1 == 1
+
+
+def _occurrences(wanted: DataFrame, key: str, texts: DataFrame, hashes_in: Callable) -> DataFrame:
+    """How often each of the wanted patterns or tokens, and a few others, occurs in the whole corpus."""
+    may_be_wanted = _bit_filter(wanted, key)
+
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), [key, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)]
-        for seen in (all_patterns(part) for batch in batches for part in slices(batch["text"])):
-            held.append(seen[bits[seen >> 6 & _FILTER_WORDS - 1] >> (seen & 63) & 1 == 1])
+        for seen in (hashes_in(part) for batch in batches for part in slices(batch["text"])):
+            held.append(seen[may_be_wanted(seen)])
             if sum(map(len, held)) > _HELD_OCCURRENCES:
-                yield _tally(held)
+                yield tally(held)
                 del held[1:]
-        yield _tally(held)
-
-    counts = texts.select("text").mapInArrow(count, "pattern long, n long")
-    return counts.groupBy("pattern").agg(F.sum("n").alias("n_occurrences"))
-
+        yield tally(held)
 
-def _tally(occurrences: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique(np.concatenate(occurrences), return_counts=True)), ["pattern", "n"])
+    counts = texts.select("text").mapInArrow(count, f"{key} long, n long")
+    return counts.groupBy(key).agg(F.sum("n").alias("n_occurrences"))

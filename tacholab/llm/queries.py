@@ -11,7 +11,7 @@ from tacholab.functions.cells import constant_array
 from tacholab.llm.alignment import Alignment
 from tacholab.llm.contamination import find_contamination, hit_words
 from tacholab.llm.exact_copies import exact_copies
-from tacholab.llm.kernels.mentions import KINDS
+from tacholab.llm.kernels.mentions import FORMAT_KINDS, KINDS
 from tacholab.llm.lines import remove_repeated_lines
 from tacholab.llm.mixing import Mix, cycling_weights
 from tacholab.llm.near_copies import near_copy_classes
@@ -25,7 +25,8 @@ from tacholab.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from tacholab.llm.whitening import Whitening
 from tacholab.operators.reshape import computed_once
 from tacholab.runtime.scratch import stored
-from tacholab.sources.tables import read_table
+from tacholab.runtime.storage import Location
+from tacholab.sources.tables import read_parquet, read_table, table_path
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -75,25 +76,33 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's well-formed personal data, counted and digested, and all its spans as kind:start:end."""
+    """Each document's well-formed addresses and numbers, counted and digested, and all its spans as kind:start:end."""
     rows = find_personal_data(read_table(spark, data_dir, "documents"))
-    seeds = F.filter("spans", lambda span: span["is_seed"])
+    seeds = F.filter("spans", lambda span: span["is_seed"] & span["kind"].isin(*FORMAT_KINDS))
     return rows.select(
         "doc_id",
-        *(F.size(_of_kind(seeds, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *(F.size(_of_kind(seeds, kind)).cast("long").alias(f"n_{kind}") for kind in FORMAT_KINDS),
         F.sha2(_listed(seeds), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
-        (F.size("spans") - F.size(seeds)).cast("long").alias("n_discovered"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.size(F.filter("spans", lambda span: ~span["is_seed"])).cast("long").alias("n_discovered"),
     )
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict, by the standing rules or else by a classifier trained on the starter URLs."""
-    return judge_urls(read_table(spark, data_dir, "pages"), UrlModel.fit(starter_urls(spark)), URL_RULES)
+def url_filter(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Each page's verdict, by the standing rules or else by a classifier.
+
+    It learns from the Parquet table of `url` and `blocked` at `labels_path`. That defaults to the folder's `url_labels`
+    table, and if there is none, the starter URLs stand in.
+    """
+    own_labels = Location(spark, table_path(data_dir, "url_labels"))
+    has_labels = labels_path or own_labels.exists()
+    labelled = read_parquet(spark, labels_path or own_labels.path) if has_labels else starter_urls(spark)
+    return judge_urls(read_table(spark, data_dir, "pages"), UrlModel.fit(labelled), URL_RULES)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that come within two edits of an earlier line of the corpus."""
+    """Each document without the lines that repeat an earlier one of the corpus, exactly or within two edits."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

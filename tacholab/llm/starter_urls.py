@@ -1,8 +1,8 @@
 """A small labelled URL table to train the URL filter on until a team has labels of its own.
 
-The URLs are made up, under the domains reserved for examples. Both classes get the same schemes, subdomains, endings
-and paths, so that only the topic words tell them apart. Names without a meaning are labelled as wanted, so that a site
-about which nothing is known is allowed.
+The URLs are made up; any likeness to a real site is chance. Both classes get the same shapes of host and of path,
+so that only the topic words tell them apart, wherever in a host they stand. Names without a meaning are labelled as
+wanted, so that a site about which nothing is known is allowed.
 """
 
 from __future__ import annotations
@@ -32,13 +32,13 @@ _CONSONANTS = "b c d f g h k l m n p r s t v w z ch sh th st nd".split()
 _VOWELS = "a e i o u ea ou io".split()
 _SCHEMES = ["http://", "https://"]
 _SUBDOMAINS = ["", "www.", "m.", "blog.", "shop.", "en."]
-_JOINERS = ["", "-"]
-_DOMAINS = [".example.com", ".example.net", ".example.org"]
+_JOINERS = ["", "-", "."]
+_DOMAINS = ".com .net .org .info .io .de .fr .es .co.uk .com.au .example.com .example.net .example.org".split()
 _FOLDERS = ["/", "/en/", "/de/", "/es/", "/fr/", "/page/", "/2024/05/"]
 _ENDINGS = ["", "/", ".html", ".php"]
 
 
-def starter_urls(spark: SparkSession, n_rows: int = 2000) -> DataFrame:
+def starter_urls(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
     """`url` and `blocked`, which is true for a third of the rows."""
 
     def draw(purpose: str, choices: int) -> Column:
@@ -47,14 +47,21 @@ def starter_urls(spark: SparkSession, n_rows: int = 2000) -> DataFrame:
     def one_of(purpose: str, options: list[str]) -> Column:
         return F.get(F.lit(options), draw(purpose, len(options)))
 
+    def invented(purpose: str) -> Column:
+        return F.concat(*(one_of(f"{purpose} {n}", _VOWELS if n % 2 else _CONSONANTS) for n in range(5)))
+
     def topic(purpose: str) -> Column:
-        invented = F.concat(*(one_of(f"{purpose} {n}", _VOWELS if n % 2 else _CONSONANTS) for n in range(5)))
-        wanted = F.when(F.col("id") % 3 == 1, one_of(purpose, WANTED_TOPICS)).otherwise(invented)
+        wanted = F.when(F.col("id") % 3 == 1, one_of(purpose, WANTED_TOPICS)).otherwise(invented(purpose))
         return F.when(blocked, one_of(purpose, UNWANTED_TOPICS)).otherwise(wanted)
 
     blocked = F.col("id") % 3 == 0
-    host = (one_of("subdomain", _SUBDOMAINS), topic("first"), one_of("joiner", _JOINERS), topic("second"))
+    # A name is its topic alone, or with a second topic or a meaningless word on either side.
+    partner = F.get(F.array(F.lit(None), topic("second"), invented("brand")), draw("partner", 3))
+    is_first = draw("order", 2) == 0
+    words = (F.when(~is_first, partner), topic("first"), F.when(is_first, partner))
+    name = F.call_function("concat_ws", one_of("joiner", _JOINERS), *words)
     leaf = F.when(draw("is named", 4) == 0, topic("leaf")).otherwise(draw("number", 100_000).cast("string"))
-    path = (one_of("folder", _FOLDERS), leaf, one_of("ending", _ENDINGS))
-    url = F.concat(one_of("scheme", _SCHEMES), *host, one_of("domain", _DOMAINS), *path)
+    path = F.concat(one_of("folder", _FOLDERS), leaf, one_of("ending", _ENDINGS))
+    path = F.when(draw("is home", 4) == 0, "/").otherwise(path)
+    url = F.concat(one_of("scheme", _SCHEMES), one_of("subdomain", _SUBDOMAINS), name, one_of("domain", _DOMAINS), path)
     return spark.range(n_rows, numPartitions=1).select(url.alias("url"), blocked.alias("blocked"))

@@ -23,7 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GRAM_BYTES = (3, 4, 5)
-_SLOTS = 1 << 14
+_SLOTS = 1 << 16
+# To the model these are all one separator, so that a word counts the same wherever it stands.
+_SEPARATORS = r"[-_./0-9]+"
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class UrlModel:
     intercept: float
 
     @staticmethod
-    def fit(labelled: DataFrame, penalty: float = 1e-4) -> UrlModel:
+    def fit(labelled: DataFrame, penalty: float = 1e-6) -> UrlModel:
         """Learn from `url` and the boolean `blocked`, with MLlib.
 
         Rows without a label are ignored. Without examples of both kinds the model blocks nothing.
@@ -83,7 +85,8 @@ def judge_urls(
 
     The host is what follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; the path runs from there
     to `?` or `#`. Both are empty for a null URL or one without `://`. The longest rule that fits decides, on a tie the
-    one that blocks; without one, `rule` is null and the model decides.
+    one that blocks; without one, `rule` is null and the model decides. An empty table gives no rows, and a URL of
+    any length is scored whole.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
@@ -115,5 +118,6 @@ def _gram_hashes() -> Column:
 
         return F.concat(*map(of_size, _GRAM_BYTES))
 
-    parts = F.array(F.concat(F.lit("."), "host").cast("binary"), F.lower("path").cast("binary"))
+    parts = (F.concat(F.lit("."), "host"), F.lower("path"))
+    parts = F.array(*(F.regexp_replace(part, _SEPARATORS, ".").cast("binary") for part in parts))
     return F.flatten(F.transform(parts, grams))

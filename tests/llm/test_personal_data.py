@@ -1,7 +1,8 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All addresses, numbers and keys here are made up for the tests."""
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,6 +48,22 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_in_two_steps(spark):
     assert sorted(discovered) == sorted([("email", f"handle_{n % 8}") for n in range(32)] + [("email", "zed@intranet")])
 
 
+def test_well_formed_keys_reveal_any_token_in_their_place_with_the_patterns_score(spark):
+    rng = random.Random(23)
+    keys = [rng.randbytes(20).hex() for _ in range(30)]
+    hidden = [rng.randbytes(20).hex().upper(), "4711", "swordfish", "é"]
+    inserts = [f'passkey = "{value}"' for value in keys + hidden] + ["passkey of", "swordfish.", f"commit {'a1' * 20}"]
+    inserts.append(keys[0].upper())
+    texts = [f"{prose(rng, 200)} {insert} {prose(rng, 20)}" for insert in inserts]
+    found = find_personal_data(table(spark, enumerate(texts))).collect()
+    spans = {texts[row.doc_id][s.start : s.end]: (row.doc_id, s.kind, s.confidence) for row in found for s in row.spans}
+    assert sum(len(row.spans) for row in found) == len(spans) and spans.keys() == {*keys, *hidden, keys[0].upper()}
+
+    # Of the pattern's 35 occurrences and one spare, seeds fill 30. In the second round so does the key in capitals.
+    for doc_id, value in enumerate(hidden, len(keys)):
+        assert spans[value] == (doc_id, "secret", pytest.approx((30 + 30 / 36) / 36))
+
+
 def test_overlapping_spans_are_redacted_as_one(spark):
     documents = table(spark, [(1, "é a@10.0.0.1 or 10.0.0.2!"), (2, "nothing"), (3, None)])
     rows = find_personal_data(documents).join(documents, "doc_id").select("doc_id", redacted("text", "spans"))

@@ -2,6 +2,9 @@
 
 import hashlib
 import os
+import random
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -22,7 +25,7 @@ from tests.llm.brute_force import (
     reshared_targets,
     without_repeats,
 )
-from tests.llm.corpus import words
+from tests.llm.corpus import prose, words
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +66,12 @@ def test_passage_digests(spark, sample_dir, rows):
 def test_personal_data_is_listed_by_kind_and_prose_is_left_alone(spark, sample_dir, rows):
     expected = []
     for doc_id, text in rows:
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in literal_seeds(text))
-        counts = {f"n_{kind}": listed.count(kind) for kind in ("email", "ip", "card", "phone", "discovered")}
-        expected.append({"doc_id": doc_id, "base_sha256": sha256(listed.encode()), "spans": listed} | counts)
-    assert_same_rows(queries.personal_data(spark, sample_dir), expected)
+        base = [f"{kind}:{start}:{end}" for kind, start, end in literal_seeds(text)]
+        every = base + [f"secret:{key.start()}:{key.end()}" for key in re.finditer("(?i)[0-9a-f]{40}", text)]
+        counts = {f"n_{kind}": ",".join(base).count(kind) for kind in ("email", "ip", "card", "phone")}
+        listed = {"base_sha256": sha256(",".join(base).encode()), "spans": ",".join(every), "n_spans": len(every)}
+        expected.append({"doc_id": doc_id} | listed | counts)
+    assert_same_rows(queries.personal_data(spark, sample_dir).drop("n_discovered"), expected)
 
 
 def test_token_counts(spark, sample_dir, rows):
@@ -97,6 +102,30 @@ def test_the_mix_takes_about_each_target(spark, sample_dir):
         assert abs(own["taken"].sum() - target) <= own["size"].max() / 2
 
 
+@pytest.mark.parametrize("n_texts", [0, 2], ids=["an empty table", "texts of megabytes"])
+def test_every_report_on_documents_takes_the_extremes(spark, tmp_path, n_texts):
+    long_text = prose(random.Random(24), 350_000 if n_texts else 0)
+    columns = {"doc_id": [1, 2], "text": [long_text, f"{long_text} again"], "source": ["a", None], "quality": [1, 1]}
+    for name in ("documents", "labels"):
+        pq.write_table(pa.table(columns).slice(0, n_texts), table_path(str(tmp_path), name))
+    n_words, n_bytes = len(words(long_text)), len(long_text.encode())
+    second_rows = {
+        queries.source_mix: {"size": n_words + 1},
+        queries.passage_dedup: {"n_removed": n_bytes},
+        queries.exact_dedup: {"kept": True},
+        queries.quality_filter: {"n_words": n_words + 1},
+        queries.personal_data: {"n_spans": 0},
+        queries.line_dedup: {"n_removed": long_text.count("\n")},
+        queries.token_counts: {"n_bytes": n_bytes + 6, "over_limit": True},
+        queries.near_dedup: {"class_id": 1},
+        queries.sequence_packing: {"size": n_words + 1},
+    }
+    with ThreadPoolExecutor(5) as pool:
+        results = list(pool.map(lambda query: query(spark, str(tmp_path)).sort("doc_id").collect(), second_rows))
+    for found, expected in zip(results, second_rows.values()):
+        assert expected.items() <= found[-1].asDict().items() if n_texts else found == []
+
+
 def test_packing_from_the_command_line(spark, sample_dir, rows, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "start_session", lambda _: spark)
     command_line.main(["sequence_packing", "--data-dir", sample_dir, "--output", str(tmp_path)])

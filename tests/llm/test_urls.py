@@ -1,11 +1,14 @@
 """All URLs here are made up for the tests."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from tacholab.llm.queries import URL_RULES
-from tacholab.llm.starter_urls import starter_urls
+from tacholab.llm.queries import URL_RULES, url_filter
+from tacholab.llm.starter_urls import UNWANTED_TOPICS, WANTED_TOPICS, starter_urls
 from tacholab.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
+from tacholab.sources.tables import table_path
 from tests.llm.corpus import tuples
 
 CASES = [
@@ -56,3 +59,37 @@ def test_the_model_judges_unseen_urls_and_yields_to_rules(spark):
     urls = ["http://poker-jackpot.example.org/en/1", "http://poker-jackpot.example.org/fr/1", "http://qzv.example.org/"]
     verdicts = judge_urls(pages(spark, urls), model, URL_RULES).orderBy("host", "path").collect()
     assert [row.verdict for row in verdicts] == [BLOCK, ALLOW, ALLOW]
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    return UrlModel.fit(starter_urls(spark))
+
+
+def test_verdicts_carry_over_to_hosts_of_shapes_and_endings_never_seen(spark, trained):
+    shapes = ["http://www.{}.com", "https://{}.nl/index", "http://my{}24.biz/a/b.htm", "https://cdn.{}-zone.co.jp/"]
+    blocked = [
+        judge_urls(pages(spark, [shape.format(word) for word in words for shape in shapes]), trained)
+        .where(F.col("verdict") == BLOCK)
+        .count()
+        for words in (UNWANTED_TOPICS, WANTED_TOPICS + "bakery kayak violin plumbing chess zoo tailor origami".split())
+    ]
+    assert blocked[0] >= 0.9 * len(shapes) * len(UNWANTED_TOPICS) and blocked[0] >= 0.98 * sum(blocked)
+
+
+def test_a_score_is_the_logistic_of_its_n_grams_weights(spark, trained):
+    parts = (b".poker.example.org", ".é.ab".encode())
+    grams = [(no, own[i : i + n]) for no, own in enumerate(parts) for n in (3, 4, 5) for i in range(len(own) - n + 1)]
+    hashed = spark.createDataFrame(grams, "part int, gram binary").select(F.hash(F.hash("part", "gram"))).collect()
+    slots = {number % len(trained.weights) for (number,) in hashed}
+    margin = sum(trained.weights[slot] for slot in slots) / math.sqrt(len(slots)) + trained.intercept
+    found = judge_urls(pages(spark, ["http://POKER-24.example.org/É/ab?q"]), trained).first()
+    assert found.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_a_folders_own_labels_replace_the_starter_urls(spark, tmp_path):
+    labels = [(f"http://{word}{n}.test/", word == "museum") for word in ("museum", "poker") for n in range(20)]
+    spark.createDataFrame(labels, "url string, blocked boolean").write.parquet(table_path(str(tmp_path), "url_labels"))
+    pages(spark, ["http://museum.test/", "http://poker.test/"]).write.parquet(table_path(str(tmp_path), "pages"))
+    found = url_filter(spark, str(tmp_path)).select("host", "verdict")
+    assert tuples(found) == [("museum.test", BLOCK), ("poker.test", ALLOW)]
