@@ -33,7 +33,8 @@ def exact_copies(documents: DataFrame, fan_in: int = 8, rows_per_lane: int = 500
     Returns, per input row, `doc_id`, the group's smallest id `keep_id`, its number of rows `group_size`, and the
     SHA-256 `digest` of the normalised text. Null and empty texts form one group. A repeated row counts each time, and
     rows without an id are left out. Entries are merged only after a second, independent checksum of their texts has
-    confirmed the digest. There are `fan_in` ** rounds lanes, with at least two rounds.
+    confirmed the digest. There are `fan_in` ** rounds lanes, with at least two rounds. An empty table gives no rows. A
+    text of any length is hashed whole where it lies, and only its digest moves.
     """
     if fan_in < 2:
         raise ValueError("A merge needs at least two runs")

@@ -12,7 +12,6 @@ from itertools import accumulate, pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 
 from tacholab.llm.kernels.arrays import offsets_of
 
@@ -28,8 +27,10 @@ class BytePrefixCounter:
     """Counts for a tokenizer file that keeps text as it is and splits it by the standard byte-level pattern."""
 
     def __init__(self, model: bytes) -> None:
+        import tokenizers
+
         settings = json.loads(model)
-        if not _is_plain_byte_bpe(settings):
+        if not _is_plain_byte_bpe(settings, tokenizers.pre_tokenizers.ByteLevel.alphabet()):
             raise ValueError("The tokenizer must be a byte-level BPE with the standard split and no normalisation")
         self._tokenizer = tokenizers.Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
@@ -94,13 +95,13 @@ class BytePrefixCounter:
         return found == ([earlier, later] if earlier else [later])
 
 
-def _is_plain_byte_bpe(settings: dict) -> bool:
+def _is_plain_byte_bpe(settings: dict, alphabet: list[str]) -> bool:
     model, split, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         (model.get("type"), split.get("type"), settings["normalizer"]) == ("BPE", "ByteLevel", None)
         and split.get("use_regex", True)
         and not split["add_prefix_space"]
-        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and model["vocab"].keys() >= set(alphabet)
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or _WORD_BREAK.search(t["content"]) for t in added)
         and not any(one["content"] in other["content"] for one, other in permutations(added, 2))

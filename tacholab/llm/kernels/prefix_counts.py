@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 
 from tacholab.llm.kernels.arrays import GOLDEN, offsets_of
 from tacholab.llm.kernels.texts import binary_column, flattened
@@ -32,7 +31,9 @@ class PrefixCounter:
     """Counts for a BPE model that keeps text as it is, adds a leading space and falls back to bytes."""
 
     def __init__(self, model: bytes) -> None:
-        self._encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        from sentencepiece import SentencePieceProcessor
+
+        self._encoder = SentencePieceProcessor(model_proto=model)
         special = (self._encoder.is_control, self._encoder.is_unknown, self._encoder.is_byte)
         ids = [i for i in range(self._encoder.vocab_size()) if not any(test(i) for test in special)]
         self._ids = [[], *([i] for i in ids)]

@@ -63,7 +63,8 @@ class Mix:
         Null is a source like any other, and one without a positive weight gets nothing. Documents are taken whole: the
         one that crosses the target is taken if at least half of it fits. Keys come from the id and the seed alone, so
         reruns agree, and repeated rows, which each count, are taken or left together. A null id is an id like any
-        other.
+        other. Documents whose keys tie are taken or left together too. An empty table gives an empty mix, and of a
+        text, however long, only its size and weight are shuffled.
         """
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
         quality = F.nanvl((prose_quality() if quality is None else quality).cast("double"), F.lit(0.0))

@@ -62,7 +62,8 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
     Similarity is the probability Jaccard index of the lower-cased word shingles, weighted by their counts; without
     repeated shingles it is the ordinary Jaccard index. A text of too few words is one shingle, so all null and blank
     texts form one class. Rows that share an id are one document with all their texts' links, and rows without an id are
-    left out.
+    left out. An empty table gives no rows. A text of any length is sketched whole, and a task needs memory in
+    proportion to its longest.
     """
     return _classes(documents, settings).drop("n_rows")
 

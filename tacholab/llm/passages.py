@@ -69,6 +69,7 @@ def remove_repeated_passages(
     been cut inside a character. Windows are judged on the input and never cross documents. A text shorter than a
     window, or a null one, loses nothing. Rows that share an id do not count against each other, and rows without an id
     are left out. A task's memory follows `shard_bytes` plus its longest text; neither tuning value changes the result.
+    An empty table gives no rows.
     """
     if window_bytes < 8:
         raise ValueError("A window must be at least 8 bytes long")

@@ -52,7 +52,8 @@ def judge_quality(documents: DataFrame, model: QualityModel, rules: QualityRules
 
     Returns `doc_id`, `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word that
     equal an earlier line), `n_repeat_words` (words in an 8-word window that occurs twice in the text), `base_failed`,
-    `kept`, and the `probability` that the text is good.
+    `kept`, and the `probability` that the text is good. A probability that ties with the threshold passes. An empty
+    table gives no rows. A text of any length is scored whole, by one task, in memory that grows in proportion to it.
     """
     rows = documents.select(doc_id(), _assessment(model))
     return rows.select("doc_id", *(F.col("assessment")[name].alias(name) for name in MEASURES), *_verdicts(rules))

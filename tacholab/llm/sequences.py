@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacholab.llm.documents import WORD, doc_id, text
+from tacholab.llm.documents import WORD, doc_id, text, valid_text
+from tacholab.llm.kernels.texts import slices
+
+
+def token_ids(model_path: str) -> Column:
+    """A text's ids under a SentencePiece model on the submitting machine, without begin and end tokens."""
+    model = Path(model_path).read_bytes()
+
+    @F.arrow_udf("array<int>")
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from sentencepiece import SentencePieceProcessor
+
+        encoder = SentencePieceProcessor(model_proto=model)
+        for texts in (part for column in columns for part in slices(column)):
+            yield pa.array(encoder.encode(texts.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+
+    return encode(valid_text())
 
 
 def fill_sequences(documents: DataFrame, pieces: DataFrame, units: Column | None = None) -> DataFrame:

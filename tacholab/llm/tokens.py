@@ -31,7 +31,8 @@ def index_tokens(documents: DataFrame, model_path: str, budgets: Sequence[int] =
     Counts are those of the model's own library without begin and end tokens; a null or empty text has none. The model
     is a file on the submitting machine: a `.json` byte-level BPE tokenizer, or else a SentencePiece BPE model with byte
     fallback. It must leave the text unnormalised, as is usual for language models; one of another kind, or one that
-    disagrees with its library on a probe text, raises `ValueError`.
+    disagrees with its library on a probe text, raises `ValueError`. An empty table gives no rows. A text of any length
+    is counted whole, by one task, in memory that grows in proportion to it.
     """
     model = Path(model_path).read_bytes()
     make_counter = BytePrefixCounter if Path(model_path).suffix == ".json" else PrefixCounter

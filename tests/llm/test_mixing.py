@@ -1,7 +1,10 @@
+import math
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tacholab.llm.mixing import Mix, cycling_weights
@@ -35,6 +38,22 @@ def test_sources_reach_their_reshared_targets_by_whole_epochs_first(spark, tiny_
     assert tuples(mixed.select("doc_id")) == tuples(row[:1] for row in allotted for _ in range(row.copies))
 
 
+def test_documents_are_taken_in_the_order_of_their_keys_up_to_the_target(spark):
+    rng = random.Random(25)
+    sizes = [rng.randint(1, 60) for _ in range(300)]
+    documents = table(spark, [(n, "word " * size, "only") for n, size in enumerate(sizes)])
+    mix = Mix.plan(documents, cycling_weights(documents, [1]), 1.4, quality=1 + F.col("doc_id") % 5, seed=9)
+
+    def key(n):
+        hashed = xxhash.xxh64_intdigest(struct.pack("<q", n), xxhash.xxh64_intdigest(struct.pack("<i", 9), 42))
+        return -math.log(hashed / 2**64) / (1 + n % 5)
+
+    expected, room = {}, 0.4 * sum(sizes)
+    for n in sorted(range(len(sizes)), key=key):
+        expected[n], room = 1 + (sizes[n] / 2 < room), room - sizes[n]
+    assert dict(mix.allotments().select("doc_id", "copies").collect()) == expected
+
+
 def test_the_sample_follows_quality_weights_whatever_the_partitioning(spark):
     documents = table(spark, [(n, "word", "kept" if n < 4000 else "unlisted") for n in range(5000)])
     weights = spark.createDataFrame([("kept", 1.0), ("absent", 5.0)], "source string, weight double")

@@ -2,9 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tacholab.llm.kernels.arrays import GOLDEN, scrambled
 from tacholab.llm.kernels.quality_model import QualityModel
+from tacholab.llm.kernels.texts import Texts
 from tacholab.llm.quality import fit_quality_model, judge_quality, keep_good_documents
 from tests.llm.corpus import odd_rows, prose, table, tuples, words
 
@@ -34,6 +37,27 @@ def test_measures_and_base_rules(spark):
     assert tuples(judge_quality(table(spark, rows), QualityModel.accepting())) == tuples(expected)
 
 
+def test_a_margin_adds_up_the_mean_weight_of_each_family_of_n_grams():
+    weights = np.random.default_rng(26).normal(size=QualityModel.accepting().weights.shape)
+    weights[:, -1] = 0
+    texts = [prose(random.Random(n), 40) for n in range(5)] + ["ha ha ho ha", "a"]
+
+    def margin(text):
+        own, data = words(text), f"{text}\n".encode()
+        hashes = [int(Texts.of(pa.array([word])).tokens().hashes[0]) for word in own]
+        pairs = [(one * int(GOLDEN) + other) % 2**64 for one, other in zip(hashes, hashes[1:])]
+        stammers = [sum(by * (own[n + by : n + by + 1] == [word]) for by in (1, 2)) for n, word in enumerate(own)]
+        slots = [stammers, *(scrambled(np.array(grams, np.uint64)) >> 48 for grams in (hashes, pairs))]
+        for n in (1, 3):
+            grams = (int.from_bytes(data[start : start + n], "little") for start in range(len(data) - n + 1))
+            slots.append([gram * int(GOLDEN) % 2**64 >> 48 for gram in grams])
+        counts = [len(own)] * 3 + [len(data)] * 2
+        return 0.5 + sum(family[used].sum() / n for family, used, n in zip(weights, slots, counts, strict=True))
+
+    found = QualityModel(weights, 0.5).assess(pa.array(texts)).field("margin")
+    assert found.to_pylist() == pytest.approx(list(map(margin, texts)))
+
+
 def test_unlabelled_documents_are_judged_like_the_labelled_ones(spark):
     rng = random.Random(11)
     texts = [prose(rng, rng.randint(40, 150)) for _ in range(500)]
