@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the standard tables, and works on all that
-its predecessor kept. All but the last return the columns they were given.
+its predecessor kept. All but the last return the columns they were given. In every stage an empty table gives no
+rows, and a text of any length is judged whole.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tacholab.llm.exact_copies import drop_exact_copies
 from tacholab.llm.mixing import Mix, cycling_weights
@@ -16,7 +19,8 @@ from tacholab.llm.near_copies import drop_near_copies
 from tacholab.llm.packing import pack_sequences
 from tacholab.llm.quality import fit_quality_model, keep_good_documents
 from tacholab.llm.queries import SOURCE_WEIGHT_CYCLE
-from tacholab.runtime.scratch import scratch_path, scratch_scope, shuffles_released, write_and_reopen
+from tacholab.llm.sequences import fill_sequences, token_ids
+from tacholab.runtime.scratch import scratch_path, scratch_scope, shuffles_released, stored, write_and_reopen
 from tacholab.runtime.session import start_session
 from tacholab.sources.outputs import publish_table
 from tacholab.sources.tables import read_table
@@ -42,12 +46,18 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each row 0 to 3 times, so that the sources, null among them, hold words in the ratio of their weights."""
+    """Repeat each row 0 to 3 times, so that the sources, null among them, hold words in the ratio of their weights.
+
+    Rows whose sampling keys tie, as repeated ones do, are taken equally often. A null text has no words.
+    """
     return Mix.plan(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE)).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats and empty texts included, in a sequence; returns one row per piece."""
+    """Place every row, repeats and empty texts included, in a sequence; returns one row per piece.
+
+    Pieces of equal length go in the order of their ids. A text longer than the longest sequence is cut.
+    """
     return pack_sequences(docs)
 
 
@@ -62,8 +72,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, units: Column) -> DataFrame:
+    """The same corpus ready to train on: packed by its `units`, such as `token_ids`, and with the sequences filled."""
+    mixed = stored(_through(STAGES[:-1], spark, sf_dir).select("doc_id", units.alias("units")), "units", wide=True)
+    return fill_sequences(mixed, pack_sequences(mixed, size=F.size("units")), F.col("units"))
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = scratch_path(spark, name)
         with scratch_scope(spark), shuffles_released(spark):
             docs = write_and_reopen(stage(spark, docs, sf_dir), path)
@@ -74,9 +94,14 @@ def main() -> None:
     parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("--data-dir", required=True, help="the folder with the documents and labels tables")
     parser.add_argument("--output", required=True, help="the folder under which the packed pieces are published")
+    parser.add_argument("--tokenizer", help="a SentencePiece model; publishes sequences of its token ids instead")
     options = parser.parse_args()
-    pieces = run(start_session("corpus pipeline"), options.data_dir)
-    print(publish_table(pieces, options.output, "pieces").path("pieces"))
+    spark = start_session("corpus pipeline")
+    if options.tokenizer:
+        name, rows = "sequences", training_sequences(spark, options.data_dir, token_ids(options.tokenizer))
+    else:
+        name, rows = "pieces", run(spark, options.data_dir)
+    print(publish_table(rows, options.output, name).path(name))
 
 
 if __name__ == "__main__":
