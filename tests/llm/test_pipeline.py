@@ -1,10 +1,15 @@
+import os
 import random
+from itertools import pairwise
 
 import pytest
+import sentencepiece
 
 import corpus_pipeline
+from tacholab.llm.queries import TOKENIZER_FILE
+from tacholab.llm.sequences import token_ids
 from tacholab.runtime.scratch import stored
-from tacholab.sources.tables import table_path
+from tacholab.sources.tables import read_table, table_path
 from tests.llm.corpus import odd_rows, prose, reworded, table
 
 N_CLEAN = 120
@@ -32,6 +37,17 @@ def test_only_clean_originals_are_mixed_and_packed(spark, folder):
     assert shares.tolist() == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.01)
 
 
+def test_every_kept_document_can_be_rebuilt_from_the_token_sequences(spark, folder):
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    decode, rebuilt = sentencepiece.SentencePieceProcessor(model_file=model_path).decode, set()
+    for sequence in corpus_pipeline.training_sequences(spark, folder, token_ids(model_path)).collect():
+        assert len(sequence.units) <= sequence.capacity
+        parts = pairwise([*sequence.offsets, len(sequence.units)])
+        rebuilt |= {(n, decode(sequence.units[start:end])) for n, (start, end) in zip(sequence.doc_ids, parts)}
+    clean = set(read_table(spark, folder, "documents").where(f"doc_id < {N_CLEAN}").select("doc_id", "text").collect())
+    assert {row for row in clean if row.doc_id % 3 == 2} <= rebuilt <= clean
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [("quality_filter", 8), ("exact_dedup", 9), ("near_dedup", 7), ("source_mix", 13), ("sequence_packing", 16)],
