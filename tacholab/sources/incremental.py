@@ -7,22 +7,24 @@ delivered again is recognised by its id. Small runs are folded together now and
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tacholab.operators.ordered import numbered
 from tacholab.operators.reshape import union_all
-from tacholab.runtime.scratch import stored_and_measured
+from tacholab.runtime.scratch import stored_with_total
 from tacholab.runtime.storage import Location
 from tacholab.sources.outputs import Run, all_runs, current_run, start_run
 
 _MAX_SEGMENTS = 16
-_MAX_RANGES = 64
+# A scan skips whole pages of this many rows. It is given one range of keys for every few pages, up to a limit.
+_PAGE_ROWS = 1024
+_PAGES_PER_RANGE = 4
+_MAX_RANGES = 2048
 _ROWS = "rows"
 
 
@@ -48,17 +50,14 @@ class AppendTable:
         """The rows that match a row of `wanted`, whose columns are the first of the key's.
 
         The last of them may be named as `onwards`, to match every value from the wanted one on. The scan is given the
-        range of keys wanted under each leading key, or under all together if there are many, and skips the rest.
+        range wanted under each leading key, and reads only the pages that hold it, however long the table has grown.
         """
         exact = [name for name in wanted.columns if name != onwards]
         # Stored, the keys have a known size: few are broadcast, and with many a skewed partition can be split.
-        keys, overall = stored_and_measured(wanted.distinct(), "keys", **_bounds(wanted.columns))
-        each = (bound.alias(name) for name, bound in _bounds(wanted.columns).items())
-        ranges = keys.groupBy(self._key[0]).agg(*each).take(_MAX_RANGES + 1)
-        in_range = F.lit(False)
-        for bounds in ranges if len(ranges) <= _MAX_RANGES else [overall]:
-            limits = [F.col(name) >= bounds[f"low_{name}"] for name in wanted.columns]
-            in_range |= reduce(operator.and_, [*limits, *(F.col(name) <= bounds[f"high_{name}"] for name in exact)])
+        keys, n_keys = stored_with_total(wanted.dropna().distinct(), "keys")
+        n_pages = sum(segment["n_rows"] for segment in self._state()["segments"]) // _PAGE_ROWS
+        n_ranges = min(n_pages // _PAGES_PER_RANGE, n_keys, _MAX_RANGES)
+        in_range = _in_any(_ranges(keys, n_keys, n_ranges), wanted.columns, exact) if n_ranges else str(n_keys > 0)
 
         keys = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
         matches = [f"{name} {'=' if name in exact else '>='} wanted_{name}" for name in wanted.columns]
@@ -93,7 +92,8 @@ class AppendTable:
             cut = next((i for i in range(len(kept) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(kept) - 2)
             kept, changes = kept[:cut], self._folded(self._scan(kept[cut:]).unionByName(changes))
         written = Observation()
-        run.write_table(_ROWS, changes.observe(written, F.count("*").alias("n_rows")).sortWithinPartitions(*self._key))
+        in_order = changes.observe(written, F.count("*").alias("n_rows")).sortWithinPartitions(*self._key)
+        in_order.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(run.path(_ROWS))
         run.finish(
             batch_id=state["batch_id"] if batch_id is None else batch_id,
             segments=[*kept, {"run": run.name, **written.get}],
@@ -134,5 +134,33 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     return [run.folder.path for run in all_runs(spark, path) if run.name < current.name and run.name not in needed]
 
 
-def _bounds(columns: Sequence[str]) -> dict[str, Column]:
-    return {f"{end}_{name}": extreme(name) for name in columns for end, extreme in (("low", F.min), ("high", F.max))}
+def _ranges(keys: DataFrame, n_keys: int, at_most: int) -> list[Row]:
+    """The lowest and highest value of each column among neighbouring keys, in order.
+
+    Each leading key gets its own range. Only if there are too many do neighbours share one.
+    """
+    ends = {"low": F.min, "high": F.max}
+    bounds = [extreme(name).alias(f"{end}_{name}") for name in keys.columns for end, extreme in ends.items()]
+    ranges = keys.groupBy(keys.columns[0]).agg(*bounds).take(at_most + 1)
+    if len(ranges) > at_most:
+        range_no = F.floor(F.col("key_no") * (at_most / n_keys))
+        ranges = numbered(keys, [], keys.columns, "key_no", n_keys).groupBy(range_no).agg(*bounds).collect()
+    return sorted(ranges)
+
+
+def _in_any(ranges: Sequence[Row], columns: Sequence[str], bounded_above: Sequence[str]) -> str:
+    """A condition that Parquet can test pages against. It is a search tree, so a row meets only a few of its terms."""
+
+    def bound(own: Row, end: str, name: str) -> str:
+        value = own[f"{end}_{name}"]
+        literal = f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"'{value}'"
+        return f"{name} {'>=' if end == 'low' else '<='} {literal}"
+
+    if len(ranges) == 1:
+        limits = [bound(*ranges, "low", name) for name in columns]
+        return " AND ".join([*limits, *(bound(*ranges, "high", name) for name in bounded_above)])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below = bound(lower[-1], "high", columns[0]) if bounded_above else "true"
+    halves = zip((below, bound(upper[0], "low", columns[0])), (lower, upper))
+    either = " OR ".join(f"{guard} AND {_in_any(half, columns, bounded_above)}" for guard, half in halves)
+    return f"({either})"

@@ -87,3 +87,28 @@ def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().count() == 4 and not table.has_batch(1)
     table.commit(rows, 1)
     assert table.lookup(small_table(spark, [(1,), (3,), (3,)], "shelf bigint")).count() == 4
+
+
+def test_a_lookup_of_a_thousand_scattered_keys_reads_no_more_as_the_history_grows(spark, tmp_path):
+    def rows_scanned(n_slots: int) -> int:
+        table = incremental.AppendTable(spark, f"{tmp_path}/{n_slots}", SCHEMA, ["shelf", "slot"])
+        cells = (f"id div {n_slots} AS shelf", f"id % {n_slots} + id div {n_slots} % 7 * 50000 AS slot", "'' AS label")
+        table.commit(spark.range(1000 * n_slots).selectExpr(*cells))
+        wanted = spark.range(1000).selectExpr("id AS shelf", f"{n_slots} - 2 + id % 7 * 50000 AS slot")
+        found = table.lookup(wanted, onwards="slot")
+        assert len(found.collect()) == 2000
+        scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(15_000) < 1.1 * rows_scanned(5000) < 3 * 1000 * incremental._PAGE_ROWS
+
+
+@pytest.mark.parametrize("max_ranges", [3, 1000])
+def test_lookups_by_ranges_miss_no_key(spark, tmp_path, monkeypatch, max_ranges):
+    monkeypatch.setattr(incremental, "_PAGE_ROWS", 2)
+    monkeypatch.setattr(incremental, "_MAX_RANGES", max_ranges)
+    rows = [(0, slot, label) for label in ("", "a'b", "a\\", "é", "Z", "${x}") for slot in (-(2**63), *range(30))]
+    table, wanted = incremental.AppendTable(spark, str(tmp_path), SCHEMA, ["label", "slot"]), rows[::13]
+    table.commit(small_table(spark, rows, SCHEMA))
+    keys = small_table(spark, [*wanted, (0, 1, None)], SCHEMA).select("label", "slot")
+    assert sorted(table.lookup(keys).collect()) == sorted(wanted)
