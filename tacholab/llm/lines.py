@@ -121,7 +121,8 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = (F.col("doc_id").cast("decimal(19, 0)") * _LINES_PER_DOCUMENT + F.col("line_no")).cast(_PLACE)
     lines = lines.where(F.col("line").rlike(WORD)).groupBy("line").agg(F.min(place).alias("place"))
-    return stored(lines.withColumns({"length": F.length("line"), "checksum": F.xxhash64("line")}), "lines")
+    lines = lines.withColumns({"checksum": F.xxhash64("line"), "line": F.make_valid_utf8("line")})
+    return stored(lines.withColumn("length", F.length("line")), "lines")
 
 
 def _with_profile(lines: DataFrame) -> DataFrame:

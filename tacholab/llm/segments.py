@@ -22,14 +22,14 @@ def keyed(lines: DataFrame, max_edits: int, *columns: str) -> DataFrame:
 
     The probes for a line's own segments double as its index entries.
     """
-
-    def key(probe: dict[str, int]) -> Column:
-        substring = F.substring("line", *_probed_span(F.col("length"), probe, max_edits))
-        return F.xxhash64(F.col("length") - probe["shortfall"], F.lit(probe["segment"]), substring)
-
-    rows = lines.select(*columns, F.posexplode(F.array(*map(key, _probes(max_edits)))).alias("probe_no", "key"))
-    probe = F.get(_probe_table(max_edits), F.col("probe_no")).alias("probe")
-    return rows.select(*columns, "key", probe, (F.col("probe_no") <= max_edits).alias("is_segment"))
+    # In UTF-8 every substring would walk the line from its start. With four bytes per character none has to.
+    rows = lines.withColumn("points", F.encode("line", "UTF-32"))
+    # One key per generated row keeps the code small enough for the JVM to compile.
+    rows, probe = rows.withColumn("probe", F.explode(_probe_table(max_edits))), F.col("probe")
+    position, size = _probed_span(F.col("length"), probe, max_edits)
+    substring = F.substring("points", 4 * position - 3, 4 * size)
+    key = F.xxhash64(F.col("length") - probe["shortfall"], probe["segment"], substring).alias("key")
+    return rows.select(*columns, key, probe, ((probe["shortfall"] == 0) & (probe["shift"] == 0)).alias("is_segment"))
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
@@ -66,21 +66,20 @@ def refined(entries: DataFrame, lines: DataFrame, max_edits: int, crowd_lines: i
 
 def _probes(max_edits: int) -> list[dict[str, int]]:
     """At most `segment` edits lie before some intact segment, and at most the rest after it. That bounds its shift."""
-    probes = [
+    return [
         {"shortfall": shortfall, "segment": segment, "shift": shift}
         for shortfall in range(max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(shortfall - shift) <= max_edits - segment
     ]
-    return sorted(probes, key=lambda probe: (probe["shortfall"], abs(probe["shift"])))
 
 
 def _probe_table(max_edits: int) -> Column:
     return constant(_probes(max_edits), "array<struct<shortfall: int, segment: int, shift: int>>")
 
 
-def _probed_span(length: Column, probe: Column | dict[str, int], max_edits: int) -> tuple[Column, Column]:
+def _probed_span(length: Column, probe: Column, max_edits: int) -> tuple[Column, Column]:
     """The position, from 1, and the size of the substring that a probe takes from a line of this length."""
     indexed_length, segment = (length - probe["shortfall"]).cast("long"), probe["segment"]
     start, end = (F.floor(indexed_length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
