@@ -25,8 +25,8 @@ from tacholab.functions.histograms import Cells, Splits, best_splits
 from tacholab.functions.numeric import whole_quotient
 from tacholab.functions.saplings import Block, Sapling, TreeSettings
 from tacholab.operators.pricing.binning import BLOCK_SCHEMA, BinnedRows, block_row, read_blocks
-from tacholab.operators.reshape import arrow_schema, union_all
-from tacholab.runtime.scratch import stored, successive_states
+from tacholab.operators.reshape import arrow_schema
+from tacholab.runtime.scratch import scratch_path, stored, successive_states, write_and_reopen
 
 TREE_SCHEMA = (
     "tree_no int, offered array<bigint>, node_no array<bigint>, left array<bigint>, feature_no array<bigint>, "
@@ -62,10 +62,12 @@ def grow_trees(rows: BinnedRows, settings: TreeSettings, side_by_side: bool = Fa
     """The stored ensemble of a single fit, one row of `TREE_SCHEMA` per tree."""
     spark, schema = rows.blocks.sparkSession, arrow_schema(TREE_SCHEMA)
     if not (side_by_side and _fits_in_a_task(rows)):
+        path = scratch_path(spark, "trees")
         with _fitting:
-            waves = ([tree.described() for tree in trees[0]] for trees in _grow_by_levels(rows, settings))
-            tables = (spark.createDataFrame(pa.Table.from_pylist(trees, schema)).coalesce(1) for trees in waves)
-            return union_all([stored(table, "trees", wide=True) for table in tables])
+            for wave_no, trees in enumerate(_grow_by_levels(rows, settings)):
+                wave = spark.createDataFrame(pa.Table.from_pylist([tree.described() for tree in trees[0]], schema))
+                write_and_reopen(wave.coalesce(1), f"{path}/{wave_no}", wide=True)
+        return spark.read.schema(TREE_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
     n_waves = math.ceil(settings.n_trees / _wave_size(rows, settings))
     n_tasks = 1 if settings.boosted else min(max(n_waves, spark.sparkContext.defaultParallelism), settings.n_trees)

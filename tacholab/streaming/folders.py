@@ -21,6 +21,7 @@ class FolderWatch:
 
     Every file with one of the `suffixes` counts, also if it is empty or its name starts with `_` or `.`. Senders should
     move finished files into the folder, since one that is still being written is read as it is and again when changed.
+    A file that is read in ranges must stay in place until then; if it has gone, the job fails.
     """
 
     job: StreamJob
@@ -40,9 +41,10 @@ class FolderWatch:
         spark = self.job.spark
         with scratch_scope(spark):
             files = as_uploads(list_entries(spark, self.folder, recursive=True), self.suffixes, _IDENTITY)
-            is_started = (Location(spark, self._ledger) / "_SUCCESS").exists()
+            is_started = Location(spark, self._ledger).exists()
             if is_started:
-                files = files.join(spark.read.parquet(self._ledger), "file_id", "left_anti")
+                seen = spark.read.schema("file_id bigint").parquet(self._ledger)
+                files, is_started = files.join(seen, "file_id", "left_anti"), bool(seen.inputFiles())
             files, n_new = stored_with_total(files, "new-files")
             if n_new or not is_started:
                 entries = self.job.planned(files).repartition(max(-(-n_new // self.files_per_batch), 1), "file_id")

@@ -13,6 +13,7 @@ from tacholab.functions.histograms import Bins, Cells, best_splits
 from tacholab.functions.saplings import Block, Sapling, TreeSettings
 from tacholab.operators.pricing import binning, growing, trees
 from tacholab.operators.pricing.binning import BinnedRows
+from tacholab.operators.pricing.evaluation import error_metrics
 from tacholab.operators.pricing.model import PREDICTION, PriceModel, tree_settings
 from tacholab.operators.pricing.preprocessing import TrainingStatistics
 from tacholab.operators.pricing.split import Split
@@ -124,6 +125,16 @@ def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, b
     np.testing.assert_allclose(in_passes[PREDICTION], at_once[PREDICTION], rtol=1e-14)
 
 
+@pytest.mark.parametrize(
+    ("family", "params", "least_r2"),
+    [("random_forest", {}, 0.7), ("boosted_trees", {}, 0.75), ("boosted_trees", pricing.PENALIZED_TREES, 0.8)],
+)
+def test_ensembles_of_full_size_predict_held_out_prices(split, binned, family, params, least_r2):
+    ensemble = TreeRegressor.fit(binned[0], tree_settings(family, params, 42), side_by_side=True)
+    scored = ensemble.predict(split.test, binned[0].preprocessors[0], PREDICTION)
+    assert ensemble.trees.count() == 100 and error_metrics(scored).first().r2 >= least_r2
+
+
 def test_every_published_node_follows_from_the_training_rows(spark, sample_dir, split, monkeypatch):
     monkeypatch.setitem(pricing.PENALIZED_TREES, "n_trees", 5)
     nodes = pricing.penalized_tree_nodes(spark, sample_dir).collect()
