@@ -36,7 +36,7 @@ def record_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     thin row per range.
     """
     ranges = files.select("*", F.posexplode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(range_bytes))))
-    ranges = spread(ranges.withColumnRenamed("pos", "piece_no"), F.lit(range_bytes), "file_id", "piece_no")
+    ranges = spread(ranges.withColumnRenamed("pos", "piece_no"), F.lit(range_bytes))
     scan_type = pa.struct(arrow_schema(_SCAN))
 
     @F.arrow_udf(_SCAN)

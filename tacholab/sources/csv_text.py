@@ -150,7 +150,7 @@ def _linked_ranges(files: DataFrame) -> DataFrame:
 def _with_range_lines(ranges: DataFrame) -> DataFrame:
     """Read each range and split it into `lines`. Nothing is read of a range with a `defect`."""
     size = F.when(F.col("defect").isNull(), F.col("end") - F.col("start")).otherwise(0)
-    texts = spread(ranges, size, *PIECE_KEY).withColumn("text", range_bytes(F.col("start"), size).cast("string"))
+    texts = spread(ranges, size).withColumn("text", range_bytes(F.col("start"), size).cast("string"))
     return texts.withColumn("lines", _lines(F.col("text"))).drop("text")
 
 

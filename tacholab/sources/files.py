@@ -72,14 +72,13 @@ def list_entries(spark: SparkSession, path: str, recursive: bool = False) -> Dat
         folders = level.where("is_folder").repartition(min(n_folders, default_tasks(spark)), "path")
 
 
-def spread(ranges: DataFrame, n_bytes: Column, *key: Column | str) -> DataFrame:
-    """Deal out rows that each stand for `n_bytes` yet to be read. Spark would size tasks by the thin rows alone."""
-    spark = ranges.sparkSession
+def spread(ranges: DataFrame, n_bytes: Column) -> DataFrame:
+    """Deal out evenly rows that each stand for `n_bytes` yet to be read. Spark would size tasks by the thin rows."""
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
     if ranges.isStreaming:
-        return ranges.repartition(default_tasks(spark), *key)
+        return ranges.repartition(cores)
     work = ranges.agg(F.sum(n_bytes + _OPENING_BYTES)).first()[0] or 0
-    for_speed = min(work // (4 * _OPENING_BYTES) + 1, spark.sparkContext.defaultParallelism)
-    return ranges.repartition(max(math.ceil(work / _BYTES_PER_TASK), for_speed), *key)
+    return ranges.repartition(max(math.ceil(work / _BYTES_PER_TASK), min(work // (4 * _OPENING_BYTES) + 1, cores)))
 
 
 def range_bytes(start: Column, length: Column, required: bool = True) -> Column:
@@ -111,7 +110,7 @@ def range_bytes(start: Column, length: Column, required: bool = True) -> Column:
 def with_content(files: DataFrame) -> DataFrame:
     """Manifest rows with their whole files as `file_content`; null for one that has gone or exceeds a gigabyte."""
     size = F.when(F.col("n_bytes") <= MAX_RANGE_BYTES, F.col("n_bytes"))
-    return spread(files, size, "path").withColumn("file_content", range_bytes(F.lit(0), size, required=False))
+    return spread(files, size).withColumn("file_content", range_bytes(F.lit(0), size, required=False))
 
 
 def default_tasks(spark: SparkSession) -> int:

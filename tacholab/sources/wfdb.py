@@ -188,7 +188,7 @@ def _pieces(recordings: DataFrame, carried: Sequence[str]) -> DataFrame:
     start, length = F.col("offset") + first * position_bytes, F.ceil((last - first + 1) * position_bytes)
     kept = ("record_name", *carried, "fs_hz", "n_leads", "leads", "format", "first_idx", "last_idx")
     if is_listed(recordings):
-        return spread(pieces, length, "record_name", first).select(*kept, range_bytes(start, length).alias("piece"))
+        return spread(pieces, length).select(*kept, range_bytes(start, length).alias("piece"))
     piece = F.substring("file_content", (start + 1).cast("int"), length.cast("int")).alias("piece")
     # Sized by the pieces' few bytes, adaptive execution would merge tasks that make many rows.
     return pieces.select(*kept, piece).repartition(default_tasks(recordings.sparkSession), "record_name", first)
