@@ -19,6 +19,9 @@ from tacholab.streaming.listings import ListingFileIntake
 
 logger = logging.getLogger(__name__)
 
+# Every batch commits every partition of the stream's state, and nobody waits for the first results of a catch-up.
+_CATCH_UP_FILES_PER_BATCH = 50_000
+
 
 @frees_scratch
 def reconcile_folder(
@@ -63,7 +66,7 @@ def reconcile_folder(
     facts = {"files": dict(manifest.groupBy("status").count().collect())}
     if stream_store:
         stream = ListingFileIntake(spark, stream_store, current_year)
-        FolderWatch(stream, folder, ANY_NAME).run()
+        FolderWatch(stream, folder, ANY_NAME, _CATCH_UP_FILES_PER_BATCH).run()
         streamed = stream.file_report().select("file_name", "status")
         differing = manifest.select("stored_name", "status").subtract(streamed)
         facts["n_disagreements"] = run.write_table("disagreements", differing).count()
