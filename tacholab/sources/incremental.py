@@ -103,9 +103,11 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per `key`. Committing a row replaces the stored row with its key."""
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, batch_id: int | None = None, onwards: str | None = None
+    ) -> None:
         """Make `rows` the only rows of the `groups`, which are given as for `lookup`. Only the changes are written."""
-        present = self.lookup(groups)
+        present = self.lookup(groups, onwards)
         gone = present.select(*self._key).join(rows.select(*self._key), self._key, "left_anti")
         upserts = rows.select(*self._columns).subtract(present).withColumn("is_removal", F.lit(False))
         self._commit(union_all([upserts, gone.withColumn("is_removal", F.lit(True))]), batch_id)

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tacholab.functions.numeric import whole_quotient
 from tacholab.functions.stretch import milliseconds
 from tacholab.operators import ordered
-from tacholab.operators.ecg import detection, screening
+from tacholab.operators.ecg import bookmarks, detection, screening
 from tacholab.operators.ecg.analysis import Analysis
+from tacholab.operators.ecg.bookmarks import BOOKMARK, BOOKMARK_TYPE
 from tacholab.operators.ecg.features import COUNTS, FEATURES
 from tacholab.operators.ecg.filtering import cleaning_steps
 from tacholab.operators.ecg.rhythm import MS_PER_MINUTE, is_valid, monitored_recordings, period_no
@@ -23,7 +24,7 @@ from tacholab.operators.ecg.tiles import each_raw_block, process_tiles, tile_lay
 from tacholab.operators.reshape import union_all
 from tacholab.plans.ecg_uploads import wfdb_signals
 from tacholab.runtime.concurrency import together
-from tacholab.runtime.scratch import stored
+from tacholab.runtime.scratch import stored, stored_with_total
 from tacholab.sources import wfdb
 from tacholab.sources.incremental import AppendTable, KeyedTable
 from tacholab.streaming.job import StreamJob
@@ -39,9 +40,9 @@ _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 class BeatDetection(StreamJob):
     """Reassembles waveforms from samples that arrive in any order, and keeps each series' peaks current.
 
-    A batch filters only the tiles that its samples reach. Since a new maximum can raise the series-wide threshold, the
-    stored proposals of a touched series, a few per beat, are then judged again, and the peaks that differ are written.
-    While a series has a gap its peaks stay stored, but are no part of the result.
+    A batch filters only the tiles that its samples reach, judges the proposals from the series' bookmark on, and writes
+    the peaks that differ. Earlier proposals are read again only if the series-wide threshold has moved past one of
+    them. While a series has a gap its peaks stay stored, but are no part of the result.
     """
 
     def __init__(self, spark: SparkSession, store: str, recordings: DataFrame, settings: EcgSettings = EcgSettings()):
@@ -53,7 +54,8 @@ class BeatDetection(StreamJob):
 
         self._samples = table(AppendTable, "samples", "block_no bigint, sample_idx bigint, mv double", "block_no")
         # `searched` is the length that the series had when it was last usable.
-        self._series = table(KeyedTable, "series", f"{screening.SAMPLE_COUNTS}, status string, searched bigint")
+        progress = f"status string, searched bigint, {BOOKMARK} {BOOKMARK_TYPE}"
+        self._series = table(KeyedTable, "series", f"{screening.SAMPLE_COUNTS}, {progress}")
         proposals = f"tile_no bigint, tile_size bigint, fs_hz double, proposals {detection.PROPOSALS_TYPE}"
         self._tiles = table(KeyedTable, "tiles", proposals, "tile_no")
         self._peaks = table(KeyedTable, "peaks", "beat_index bigint, r_sample bigint, r_mv double", "beat_index")
@@ -81,17 +83,22 @@ class BeatDetection(StreamJob):
     def _advance(self, fresh: DataFrame, batch_id: int) -> None:
         before = self._series.lookup(fresh.select(*_SERIES))
         counts = screening.add_up_counts(union_all([before, screening.sample_counts(fresh, "record_id")]), "record_id")
-        counts = stored(counts.join(before.select(*_SERIES, "searched"), _SERIES, "left"), "counts")
+        counts = stored(counts.join(before.select(*_SERIES, "searched", BOOKMARK), _SERIES, "left"), "counts")
         verdicts = screening.judge_counts(counts, self._recordings, "record_id", self._settings)
         signals = Signals.of(fresh, verdicts, "record_id")
         if signals.n_usable_blocks:
-            self._search(signals, counts.select(*_SERIES, "searched"), batch_id)
+            layout = self._search(signals, counts.select(*_SERIES, "searched"), batch_id)
+            moved = self._judge(layout, counts.select(*_SERIES, BOOKMARK), batch_id).toDF(*_SERIES, "moved")
+            counts = counts.join(moved, _SERIES, "left").withColumn(BOOKMARK, F.coalesce("moved", BOOKMARK))
         searched = F.when(F.col("status") == OK, F.col("n_samples")).otherwise(F.col("searched"))
         judged = counts.join(signals.series.select(*_SERIES, "status"), _SERIES)
         self._series.commit(judged.withColumn("searched", searched), batch_id)
 
-    def _search(self, signals: Signals, progress: DataFrame, batch_id: int) -> None:
-        """A usable series has no gaps, so all that is new to it lies beyond the length it was last searched at."""
+    def _search(self, signals: Signals, progress: DataFrame, batch_id: int) -> DataFrame:
+        """Store the proposals of the tiles that new samples reach, and return their layout.
+
+        A usable series has no gaps, so all that is new to it lies beyond the length it was last searched at.
+        """
         steps = [*cleaning_steps(self._settings), *detection.proposal_steps({"default": self._settings.detector})]
         is_reached = F.col("raw_stop") >= F.zeroifnull("searched")
         for step in (step for step in steps if step.is_relayed is not None):
@@ -101,10 +108,22 @@ class BeatDetection(StreamJob):
         earlier = self._samples.lookup(layout.select(*_SERIES, each_raw_block().alias("block_no")))
         signals = replace(signals, samples=signals.samples.unionByName(earlier))
         self._tiles.commit(process_tiles(signals, steps, [detection.PROPOSALS], layout=layout), batch_id)
-
-        touched = signals.usable.select(*_SERIES)
-        _, candidates = detection.store_proposals(self._tiles.lookup(touched), _SERIES)
-        self._peaks.replace_groups(touched, stored(detection.r_peaks(candidates, _SERIES), "peaks"), batch_id)
+        return layout
+
+    def _judge(self, layout: DataFrame, marks: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the peaks of the series in `layout` up to date, and return their next bookmarks."""
+
+        def tiles_after(series: DataFrame) -> DataFrame:
+            wanted = series.select(*_SERIES, bookmarks.first_needed_tile())
+            return stored(self._tiles.lookup(wanted, onwards="tile_no"), "open-tiles")
+
+        tiles = tiles_after(marks.join(layout, _SERIES, "left_semi"))
+        marks = bookmarks.checked(marks, tiles, layout, _SERIES)
+        marks, n_void = stored_with_total(marks, "bookmarks", F.col("is_void").cast("int"))
+        peaks, moved = bookmarks.resume(marks, tiles_after(marks) if n_void else tiles, _SERIES)
+        open_beats = marks.select(*_SERIES, bookmarks.first_open_beat())
+        self._peaks.replace_groups(open_beats, peaks, batch_id, onwards="beat_index")
+        return moved
 
 
 class WfdbIntake(StreamJob):

@@ -165,6 +165,22 @@ def test_a_batch_of_samples_filters_and_writes_only_what_it_changes(spark, tmp_p
     assert_same_rows(job.result(), detect_qrs(spark, folder))
 
 
+def test_old_beats_are_read_again_only_when_the_threshold_passes_one(spark, tmp_path, feed, rows_read):
+    size, n_deliveries = 61_440, 4
+    trace = odd_tables.heartbeats(size * n_deliveries / 125 + 1, 125, seed=7)[0][: size * n_deliveries]
+    # The last minutes are so loud that no earlier beat reaches the threshold any more.
+    trace[-size // 2 :] *= 3
+    samples = [{"record_id": 1, "lead_name": "I", "sample_idx": i, "mv": mv} for i, mv in enumerate(trace.tolist())]
+    folder = odd_tables.write_tables(tmp_path, ecg_samples=samples, ecg_records=[{"record_id": 1, "fs_hz": 125.0}])
+    recordings = read_table(spark, folder, "ecg_records")
+    deliveries = [samples[start : start + size] for start in range(0, len(samples), size)]
+    job = feed("ecg_samples", deliveries, lambda store: BeatDetection(spark, store, recordings))
+    _, second, third, _, after_the_rise = rows_read["tiles"]
+    assert third <= second + 1 < after_the_rise
+    assert max(rows_read["peaks"][:-1]) < rows_written(job, "peaks")[0] < rows_read["peaks"][-1] / 2
+    assert_same_rows(job.result(), detect_qrs(spark, folder))
+
+
 def test_wfdb_features_follow_the_latest_versions_of_both_files(spark, odd_dir, feed):
     uploads = odd_tables.wfdb_files()
     outdated = uploads[1] | {"file_id": -1, "file_content": b"an older, broken header"}
