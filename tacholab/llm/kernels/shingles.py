@@ -90,7 +90,7 @@ class Bags(NamedTuple):
         for place, row in enumerate(rows):
             partners = rows[:place][possible[place, :place]]
             while len(partners := partners[labels[partners] != labels[row]]):
-                if self.similarity(row, partners[0]) >= threshold - _ROUNDING:
+                if reaches(self.similarity(row, partners[0]), threshold):
                     low, high = sorted((labels[row], labels[partners[0]]))
                     labels[labels == high] = low
                 partners = partners[1:]
@@ -122,6 +122,11 @@ class Bags(NamedTuple):
             return np.flatnonzero(is_open), 1 / covered + 1 / covered.T - 1 <= 1 / threshold
 
 
+def reaches(similarity, threshold: float):
+    """Whether a similarity, a number or a Spark column, is at least the threshold but for rounding."""
+    return similarity >= threshold - _ROUNDING
+
+
 def _slice_shingles(column: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = Texts.of(pc.utf8_lower(column)).tokens()
     hashes, counted = words.ngrams(words_per_shingle)

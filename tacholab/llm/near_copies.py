@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tacholab.llm.components import components
 from tacholab.llm.documents import doc_id, identified, valid_text
 from tacholab.llm.kernels.arrays import GOLDEN, scrambled
-from tacholab.llm.kernels.shingles import Bags
+from tacholab.llm.kernels.shingles import Bags, reaches
 from tacholab.llm.kernels.texts import slices
 from tacholab.llm.overlap import shared_shares
 from tacholab.llm.spread import broadcast_if_few, join_groups
@@ -65,21 +66,56 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
     left out. An empty table gives no rows. A text of any length is sketched whole, and a task needs memory in
     proportion to its longest.
     """
-    return _classes(documents, settings).drop("n_rows")
+    return _search(documents, settings).classes().drop("n_rows")
+
+
+def audit_near_copies(documents: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
+    """The rows of `near_copy_classes`, with figures that tell a tight class from one held together by a chain.
+
+    `similarity` is the document's exact similarity to the one that stays, the highest among their texts if rows share
+    an id. `class_size` counts the class's documents, and `class_links` those that reach the threshold with the one that
+    stays, itself left out. Each distinct text is compared once, in a block of bounded size, however large its class.
+    """
+    found = _search(documents, settings)
+    members = stored(found.roots.union(found.roots.select("root", "root").distinct()), "class-members")
+    members = members.join(_similarities_to_roots(members, found, settings), "node", "left")
+    members = stored(members.fillna({"similarity": 1.0}), "audited-members")
+    is_linked = (F.col("node") != F.col("root")) & reaches(F.col("similarity"), settings.threshold)
+    classes = members.groupBy("root").agg(F.count("*").alias("class_size"), F.count_if(is_linked).alias("class_links"))
+    members = join_groups(members, stored(classes, "audited-classes"), "root", "class_size", "node")
+
+    ids = found.sketches.select("doc_id").distinct()
+    rows = ids.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    alone = {"class_size": 1, "class_links": 0, "similarity": 1.0}
+    return rows.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), *alone).fillna(alone)
 
 
 def drop_near_copies(documents: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
     """One input row for each class: that with the smallest id, and the least such row if several have it."""
-    classes = _classes(documents, settings)
+    classes = _search(documents, settings).classes()
     return survivors(documents, classes.withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
-def _classes(documents: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Each `doc_id` with its `class_id` and its number of rows, `n_rows`."""
+class _Found(NamedTuple):
+    """The input rows' `texts` and `sketches`, a row per distinct text, and each `node` with a smaller `root`."""
+
+    texts: DataFrame
+    sketches: DataFrame
+    originals: DataFrame
+    roots: DataFrame
+
+    def classes(self) -> DataFrame:
+        """Each `doc_id` with its `class_id` and its number of rows, `n_rows`."""
+        ids = self.sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+        rows = ids.join(self.roots.toDF("doc_id", "root"), "doc_id", "left")
+        return rows.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_rows")
+
+
+def _search(documents: DataFrame, settings: NearCopySettings) -> _Found:
     texts = identified(documents).select(doc_id(), valid_text())
     sketches = texts.select(
         "doc_id",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
+        _digest(),
         F.greatest(F.octet_length("text") / settings.block_bytes, F.lit(1 / settings.block_texts)).alias("load"),
         _buckets(F.col("text"), settings).alias("buckets"),
     )
@@ -91,9 +127,37 @@ def _classes(documents: DataFrame, settings: NearCopySettings) -> DataFrame:
     copies = join_groups(sketches.select("digest", F.col("doc_id").alias("node")), repeated, "digest", "n", "node")
     copies = copies.where(F.col("node") != F.col("root")).select("node", "root")
 
-    roots = components(copies.unionByName(_verified_links(originals, texts, settings))).toDF("doc_id", "root")
-    ids = sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-    return ids.join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_rows")
+    roots = components(copies.unionByName(_verified_links(originals, texts, settings)))
+    return _Found(texts, sketches, originals, roots)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _similarities_to_roots(members: DataFrame, found: _Found, settings: NearCopySettings) -> DataFrame:
+    """Each `node` of a class with several distinct texts, and its `similarity`. The root visits all of its blocks."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        bags = Bags.of(rows["text"].combine_chunks(), settings.words_per_shingle)
+        roots = np.flatnonzero(rows["node"].to_numpy() == rows["group"].to_numpy())
+        highest = [min(max(bags.similarity(row, root) for root in roots), 1.0) for row in range(len(rows))]
+        return pa.table({"digest": rows["digest"], "similarity": highest})
+
+    variants = found.originals.select("node", "digest", "load", "n").join(members.toDF("node", "group"), "node")
+    variants = stored(variants, "variants")
+    placed, groups = _in_blocks(variants, min_nodes=2)
+    placed, n_placed = stored_with_total(placed, "placed-variants")
+    each_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    visits = placed.select("node", "group", "block").union(groups.select("group", "group", each_block)).distinct()
+    texts = found.texts.toDF("node", "text").join(broadcast_if_few(placed.select("node"), n_placed), "node", "semi")
+    tiles = visits.join(texts.distinct(), "node").withColumn("digest", _digest()).groupBy("group", "block")
+    scores = tiles.applyInArrow(compare, "digest binary, similarity double")
+
+    highest = F.max("similarity").alias("similarity")
+    scores = stored(scores.groupBy("digest").agg(highest).join(placed.select("digest", "n"), "digest"), "similarities")
+    rows = found.sketches.select("digest", F.col("doc_id").alias("node"))
+    return join_groups(rows, scores, "digest", "n", "node").groupBy("node").agg(highest)
 
 
 def _buckets(text: Column, settings: NearCopySettings) -> Column:
@@ -131,10 +195,13 @@ def _verified_links(originals: DataFrame, texts: DataFrame, settings: NearCopySe
     return roots.unionByName(_links_in_tiles(_tiles_of_visits(visits), texts, settings))
 
 
-def _in_blocks(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each node a `block` of its `group`, one of `n_blocks` with a load of about 1. Also returns the groups."""
+def _in_blocks(nodes: DataFrame, min_nodes: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Give each node a `block` of its `group`, one of `n_blocks` with a load of about 1. Also returns the groups.
+
+    Groups of fewer than `min_nodes` are left out of both.
+    """
     groups = nodes.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"), F.count("*").alias("n_nodes"))
-    groups = stored(groups, "groups")
+    groups = stored(groups.where(F.col("n_nodes") >= min_nodes), "groups")
     placed = join_groups(nodes, groups, "group", "n_nodes", "node")
     return placed.drop("n_nodes").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")), groups
 

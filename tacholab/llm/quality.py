@@ -59,9 +59,17 @@ def judge_quality(documents: DataFrame, model: QualityModel, rules: QualityRules
     return rows.select("doc_id", *(F.col("assessment")[name].alias(name) for name in MEASURES), *_verdicts(rules))
 
 
-def keep_good_documents(documents: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The input rows that `judge_quality` keeps."""
-    return boxed(documents, _assessment(model)).select("row", *_verdicts(rules)).where("kept").select("row.*")
+def keep_good_documents(
+    documents: DataFrame, model: QualityModel, rules: QualityRules = QualityRules(), probability_as: str | None = None
+) -> DataFrame:
+    """The input rows that `judge_quality` keeps.
+
+    `probability_as` names a column for their probability, which replaces any input column of that name.
+    """
+    rows = boxed(documents, _assessment(model)).select("row", *_verdicts(rules)).where("kept")
+    if probability_as:
+        rows = rows.withColumn("row", F.col("row").withField(probability_as, F.col("probability")))
+    return rows.select("row.*")
 
 
 def _assessment(model: QualityModel) -> Column:

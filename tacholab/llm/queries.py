@@ -14,7 +14,7 @@ from tacholab.llm.exact_copies import exact_copies
 from tacholab.llm.kernels.mentions import FORMAT_KINDS, KINDS
 from tacholab.llm.lines import remove_repeated_lines
 from tacholab.llm.mixing import Mix, cycling_weights
-from tacholab.llm.near_copies import near_copy_classes
+from tacholab.llm.near_copies import audit_near_copies
 from tacholab.llm.packing import pack_sequences
 from tacholab.llm.passages import remove_repeated_passages
 from tacholab.llm.personal_data import find_personal_data
@@ -119,8 +119,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, of which the one with the smallest id stays."""
-    rows = near_copy_classes(read_table(spark, data_dir, "documents"))
+    """Each document's class of near copies, of which the smallest id stays, and how closely the class holds."""
+    rows = audit_near_copies(read_table(spark, data_dir, "documents"))
     return rows.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 

@@ -49,6 +49,19 @@ def classes_of_all_pairs(rows):
     return smallest_connected([doc_id for doc_id, _ in bags], links)
 
 
+def audited_classes(rows):
+    classes, bags = classes_of_all_pairs(rows), {}
+    for doc_id, text in rows:
+        bags.setdefault(doc_id, []).append(bag(text))
+    alike = {n: max(probability_jaccard(x, y) for x in bags[n] for y in bags[root]) for n, root in classes.items()}
+    sizes = Counter(classes.values())
+    links = Counter(root for n, root in classes.items() if n != root and alike[n] >= 0.8 - 1e-9)
+    return [
+        {"doc_id": n, "class_id": root, "class_size": sizes[root], "class_links": links[root], "similarity": alike[n]}
+        for n, root in classes.items()
+    ]
+
+
 def edit_distance(a, b, limit):
     """The distance, or `limit + 1` if it is larger, by trying every edit at the first difference."""
     if abs(len(a) - len(b)) > limit:

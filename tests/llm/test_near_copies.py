@@ -6,9 +6,10 @@ import pytest
 
 from tacholab.llm.components import components
 from tacholab.llm.kernels.shingles import Bags
-from tacholab.llm.near_copies import NearCopySettings, near_copy_classes
+from tacholab.llm.near_copies import NearCopySettings, audit_near_copies, near_copy_classes
 from tacholab.llm.overlap import shared_shares
-from tests.llm.brute_force import bag, classes_of_all_pairs, probability_jaccard, smallest_connected
+from tests.compare import assert_same_rows
+from tests.llm.brute_force import audited_classes, bag, classes_of_all_pairs, probability_jaccard, smallest_connected
 from tests.llm.corpus import odd_rows, prose, reworded, table, tuples
 
 
@@ -46,6 +47,19 @@ def test_classes_match_all_pairs_when_groups_outgrow_their_tiles(spark, tiny_tas
     assert tuples(found) == tuples(classes_of_all_pairs(rows).items())
 
 
+def test_an_audit_tells_a_tight_class_from_a_chain(spark, tiny_tasks):
+    rng = random.Random(32)
+    tight, chain = prose(rng, 200), [prose(rng, 150)]
+    for _ in range(6):
+        chain.append(reworded(rng, chain[-1], 2))
+    texts = chain + [tight] * 50 + [reworded(rng, tight, 1) for _ in range(30)]
+    rows = [*enumerate(texts), (9007, chain[1]), *odd_rows()]
+    expected = audited_classes(rows)
+    classes = {row["class_id"]: (row["class_size"], row["class_links"]) for row in expected}
+    assert classes[len(chain)] == (80, 79) and classes[0][0] == 8 and classes[0][1] < 4
+    assert_same_rows(audit_near_copies(table(spark, rows), NearCopySettings(block_texts=12)), expected)
+
+
 def test_shares_count_only_shingles_that_another_class_has(spark):
     rng = random.Random(18)
     passage = prose(rng, 30)

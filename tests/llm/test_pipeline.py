@@ -4,13 +4,15 @@ from itertools import pairwise
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tacholab.llm.queries import TOKENIZER_FILE
+from tacholab.llm.mixing import Mix, cycling_weights
+from tacholab.llm.queries import SOURCE_WEIGHT_CYCLE, TOKENIZER_FILE, quality_filter
 from tacholab.llm.sequences import token_ids
 from tacholab.runtime.scratch import stored
 from tacholab.sources.tables import read_table, table_path
-from tests.llm.corpus import odd_rows, prose, reworded, table
+from tests.llm.corpus import odd_rows, prose, reworded, table, tuples
 
 N_CLEAN = 120
 
@@ -37,6 +39,15 @@ def test_only_clean_originals_are_mixed_and_packed(spark, folder):
     assert shares.tolist() == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.01)
 
 
+def test_the_training_mix_is_weighed_by_the_classifier(spark, folder):
+    scores = quality_filter(spark, folder).select("doc_id", "probability")
+    clean = stored(read_table(spark, folder, "documents").where(f"doc_id < {N_CLEAN}").join(scores, "doc_id"), "clean")
+    expected = Mix.plan(clean, cycling_weights(clean, SOURCE_WEIGHT_CYCLE), quality=F.col("probability")).documents()
+    expected = tuples(expected.select("doc_id", "probability"))
+    found = tuples(corpus_pipeline.training_documents(spark, folder).select("doc_id", "quality_probability"))
+    assert found == [(doc_id, pytest.approx(probability)) for doc_id, probability in expected]
+
+
 def test_every_kept_document_can_be_rebuilt_from_the_token_sequences(spark, folder):
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     decode, rebuilt = sentencepiece.SentencePieceProcessor(model_file=model_path).decode, set()

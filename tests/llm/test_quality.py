@@ -67,6 +67,12 @@ def test_unlabelled_documents_are_judged_like_the_labelled_ones(spark):
     assert tuples(keep_good_documents(documents, model)) == tuples(documents.where("doc_id % 4 > 0"))
 
 
+def test_kept_rows_can_carry_their_probability_in_place_of_a_column(spark):
+    documents = table(spark, odd_rows())
+    kept = keep_good_documents(documents, QualityModel.accepting(), probability_as="size")
+    assert kept.columns == documents.columns and tuples(kept.select("size").distinct()) == [(1.0,)]
+
+
 def test_probabilities_are_calibrated_under_label_noise(spark):
     rng = random.Random(12)
     texts = [prose(rng, 50) for _ in range(3000)]

@@ -19,7 +19,7 @@ from tacholab.sources.tables import table_path
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import (
     assert_packs,
-    classes_of_all_pairs,
+    audited_classes,
     first_places,
     literal_seeds,
     reshared_targets,
@@ -84,7 +84,7 @@ def test_token_counts(spark, sample_dir, rows):
 
 
 def test_near_copies(spark, sample_dir, rows):
-    expected = [{"doc_id": n, "class_id": root, "kept": n == root} for n, root in classes_of_all_pairs(rows).items()]
+    expected = [row | {"kept": row["doc_id"] == row["class_id"]} for row in audited_classes(rows)]
     assert_same_rows(queries.near_dedup(spark, sample_dir), expected)
 
 
@@ -117,7 +117,7 @@ def test_every_report_on_documents_takes_the_extremes(spark, tmp_path, n_texts):
         queries.personal_data: {"n_spans": 0},
         queries.line_dedup: {"n_removed": long_text.count("\n")},
         queries.token_counts: {"n_bytes": n_bytes + 6, "over_limit": True},
-        queries.near_dedup: {"class_id": 1},
+        queries.near_dedup: {"class_id": 1, "class_size": 2, "class_links": 1},
         queries.sequence_packing: {"size": n_words + 1},
     }
     with ThreadPoolExecutor(5) as pool:
