@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,17 @@ from tacholab.runtime.session import start_session
 from tacholab.sources.outputs import publish_table
 from tacholab.sources.tables import read_table
 
+_PROBABILITY = "quality_probability"
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, probability_as: str | None = None) -> DataFrame:
     """Keep the rows that pass the base rules and the classifier; null and empty texts never do.
 
     The classifier learns from the folder's own documents, because those are the texts that its labels describe.
+    `probability_as` asks for its probability as a further column.
     """
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return keep_good_documents(docs, model)
+    return keep_good_documents(docs, model, probability_as=probability_as)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +49,13 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_copies(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, quality: Column | None = None) -> DataFrame:
     """Repeat each row 0 to 3 times, so that the sources, null among them, hold words in the ratio of their weights.
 
-    Rows whose sampling keys tie, as repeated ones do, are taken equally often. A null text has no words.
+    The sample favours rows of high `quality`, by default a measure of length and symbols. Rows whose sampling keys tie,
+    as repeated ones do, are taken equally often. A null text has no words.
     """
-    return Mix.plan(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE)).documents()
+    return Mix.plan(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE), quality=quality).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,9 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _through(STAGES, spark, sf_dir)
 
 
+def training_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stages before packing, with the classifier's `quality_probability` carried along to weigh the mix."""
+    options = {filter_quality: {"probability_as": _PROBABILITY}, mix_sources: {"quality": F.col(_PROBABILITY)}}
+    return _through([(name, partial(stage, **options.get(stage, {}))) for name, stage in STAGES[:-1]], spark, sf_dir)
+
+
 def training_sequences(spark: SparkSession, sf_dir: str, units: Column) -> DataFrame:
-    """The same corpus ready to train on: packed by its `units`, such as `token_ids`, and with the sequences filled."""
-    mixed = stored(_through(STAGES[:-1], spark, sf_dir).select("doc_id", units.alias("units")), "units", wide=True)
+    """The `training_documents`, packed by their `units`, such as `token_ids`, and with the sequences filled."""
+    mixed = stored(training_documents(spark, sf_dir).select("doc_id", units.alias("units")), "units", wide=True)
     return fill_sequences(mixed, pack_sequences(mixed, size=F.size("units")), F.col("units"))
 
 
