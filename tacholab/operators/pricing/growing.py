@@ -2,6 +2,9 @@
 
 Trees grow level by level. In one job each task counts the histograms of its own blocks, Spark adds them up and picks
 each node's split, and only the splits come back. A job advances the trees of all folds, and many trees of a forest.
+Boosted trees follow each other, so a search runs its settings in *lanes* instead: the rows' bins are stored and read
+once, beside one output per lane, and a job advances every lane. The search then takes about as many passes over the
+rows as its longest fit alone.
 
 A search grows tens of thousands of trees, and on small folds a job per level would be nearly all overhead. It may
 therefore ask for fits `side_by_side`: up to a bounded number of rows each fit then gets a task and a copy of its rows.
@@ -13,8 +16,8 @@ from __future__ import annotations
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ SIDE_BY_SIDE_ROWS_SETTING = "spark.tacholab.sideBySideRows"
 DEFAULT_SIDE_BY_SIDE_ROWS = 100_000
 # So many ensembles grow level by level at a time, however many threads of the application ask for one.
 MAX_CONCURRENT_FITS = 6
+# So many boosted settings share their passes at a time. Each adds eight bytes to a stored row.
+MAX_LANES = 16
 
 # As many trees of a forest grow together as can have this many nodes in all.
 _NODES_PER_WAVE = 1_000_000
@@ -47,13 +52,18 @@ _MERGE_WIDTH = 64
 _CELLS_PER_FLUSH = 1 << 21
 # The tasks' histograms are fetched only if they can have at most this many cells, of 24 bytes each, together.
 _COLLECTED_CELLS = 1 << 20
-_SHARD_KEY = ("fit_no", "tree_no", "shard")
-_SHARDS = "fit_no bigint, tree_no bigint, shard bigint, cells binary"
-_SPLITS = "fit_no bigint, tree_no bigint, shard bigint, " + ", ".join(
+_TREE_KEY = ["lane", "fit_no", "tree_no"]
+_SHARD_KEY = (*_TREE_KEY, "shard")
+_SHARDS = "lane bigint, fit_no bigint, tree_no bigint, shard bigint, cells binary"
+_SPLITS = "lane bigint, fit_no bigint, tree_no bigint, shard bigint, " + ", ".join(
     f"{name} array<{'double' if name == 'gain' else 'bigint'}>" for name in Splits._fields
 )
 
-Trees = dict[int, list[Sapling]]
+# An ensemble is named by its lane and the number of its fit, and a tree by those and its own number.
+Trees = dict[tuple[int, int], list[Sapling]]
+Rules = dict[tuple[int, int], tuple]
+TreeSplits = dict[tuple[int, int, int], Splits]
+ErrorCurves = dict[int, np.ndarray]
 
 _fitting = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
@@ -64,8 +74,8 @@ def grow_trees(rows: BinnedRows, settings: TreeSettings, side_by_side: bool = Fa
     if not (side_by_side and _fits_in_a_task(rows)):
         path = scratch_path(spark, "trees")
         with _fitting:
-            for wave_no, trees in enumerate(_grow_by_levels(rows, settings)):
-                wave = spark.createDataFrame(pa.Table.from_pylist([tree.described() for tree in trees[0]], schema))
+            for wave_no, trees in enumerate(_grow_by_levels(rows, [settings])):
+                wave = spark.createDataFrame(pa.Table.from_pylist([tree.described() for tree in trees[0, 0]], schema))
                 write_and_reopen(wave.coalesce(1), f"{path}/{wave_no}", wide=True)
         return spark.read.schema(TREE_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
@@ -84,12 +94,33 @@ def grow_trees(rows: BinnedRows, settings: TreeSettings, side_by_side: bool = Fa
     return stored(trees, "trees", wide=True)
 
 
-def held_out_errors(rows: BinnedRows, settings: TreeSettings, side_by_side: bool = True) -> dict[int, np.ndarray]:
+def held_out_errors(rows: BinnedRows, settings: TreeSettings, side_by_side: bool = True) -> ErrorCurves:
     """For each fit of a cross-validation, the RMSE on its held-out rows of its first 1, 2, 3... trees."""
     if not rows.labels:
         return {}
-    measure = _errors_side_by_side if side_by_side and _fits_in_a_task(rows) else _errors_by_levels
-    squares = measure(rows, settings)
+    if side_by_side and _fits_in_a_task(rows):
+        return _root_means(rows, _errors_side_by_side(rows, settings))
+    curves = {}
+    _errors_by_levels(rows, [settings], lambda _, own: curves.update(own))
+    return curves
+
+
+def grows_by_levels(rows: BinnedRows) -> bool:
+    """Whether a search on these rows pays a pass over them for every level."""
+    return bool(rows.labels) and not _fits_in_a_task(rows)
+
+
+def score_in_lanes(
+    rows: BinnedRows, settings: Sequence[TreeSettings], finished: Callable[[int, ErrorCurves], None]
+) -> None:
+    """Grow boosted `settings` in shared passes. As each ends, `finished` gets its place and its `held_out_errors`."""
+    longest_first = sorted(range(len(settings)), key=lambda place: -len(_waves(rows, settings[place])))
+    for first in range(0, len(settings), MAX_LANES):
+        places = longest_first[first : first + MAX_LANES]
+        _errors_by_levels(rows, [settings[place] for place in places], lambda lane, own: finished(places[lane], own))
+
+
+def _root_means(rows: BinnedRows, squares: dict[int, np.ndarray]) -> ErrorCurves:
     return {fit_no: np.sqrt(squares[fit_no] / (rows.n_rows - labels.n)) for fit_no, labels in rows.labels.items()}
 
 
@@ -103,52 +134,58 @@ def _wave_size(rows: BinnedRows, settings: TreeSettings) -> int:
     return max(_NODES_PER_WAVE // sum(most_nodes + len(bins.column) for bins in rows.bins.values()), 1)
 
 
-def _grow_by_levels(rows: BinnedRows, settings: TreeSettings) -> Iterator[Trees]:
-    """The finished trees of every fit, in order and a bounded number at a time."""
+def _waves(rows: BinnedRows, settings: TreeSettings) -> list[range]:
+    """The numbers of the trees that are held together. Boosted waves have about equally many levels at any depth."""
+    step = max(_LEVELS_PER_CHECKPOINT // settings.max_depth, 1) if settings.boosted else _wave_size(rows, settings)
+    return [range(first, min(first + step, settings.n_trees)) for first in range(0, settings.n_trees, step)]
+
+
+def _grow_by_levels(rows: BinnedRows, lanes: Sequence[TreeSettings]) -> Iterator[Trees]:
+    """The finished trees of every ensemble, a wave at a time. No lane may have more waves than an earlier one."""
     blocks = rows.blocks.where(~F.col("held"))
     n_tasks = blocks.rdd.getNumPartitions()
-    step = max(_LEVELS_PER_CHECKPOINT // settings.max_depth, 1) if settings.boosted else _wave_size(rows, settings)
+    waves = list(zip_longest(*(_waves(rows, settings) for settings in lanes)))
     with successive_states(blocks.sparkSession) as store:
-        for first in range(0, settings.n_trees, step):
-            numbers = range(first, min(first + step, settings.n_trees))
+        for n_done, wave in enumerate(waves, 1):
             trees = {
-                fit_no: [Sapling(settings, tree_no, bins, rows.labels[fit_no].unit) for tree_no in numbers]
+                (lane, fit_no): [Sapling(lanes[lane], tree_no, bins, rows.labels[fit_no].unit) for tree_no in numbers]
+                for lane, numbers in enumerate(filter(None, wave))
                 for fit_no, bins in rows.bins.items()
             }
             while any(tree.is_open.any() for own in trees.values() for tree in own):
                 _add_levels(blocks, n_tasks, trees)
             yield trees
-            if settings.boosted and numbers.stop < settings.n_trees:
+            if lanes[0].boosted and n_done < len(waves):
                 blocks = store(_with_outputs(blocks, trees))
 
 
 def _add_levels(blocks: DataFrame, n_tasks: int, trees: Trees) -> None:
-    """One job: every open tree of a forest gains a level, and of boosted trees each fit's first open one."""
+    """One job: every open tree of a forest gains a level, and of boosted trees each ensemble's first open one."""
     earlier, growing = {}, {}
-    for fit_no, own in trees.items():
-        unfinished = [tree for tree in own if tree.is_open.any()]
-        is_boosted = bool(unfinished) and own[0].settings.boosted
-        earlier[fit_no] = own[: own.index(unfinished[0])] if is_boosted else []
-        growing[fit_no] = unfinished[:1] if is_boosted else unfinished
-    shards, rules = _histogram_shards(blocks, earlier, growing), {no: own[0].split_rule for no, own in trees.items()}
+    for ensemble, own in trees.items():
+        if unfinished := [tree for tree in own if tree.is_open.any()]:
+            is_boosted = own[0].settings.boosted
+            earlier[ensemble] = own[: own.index(unfinished[0])] if is_boosted else []
+            growing[ensemble] = unfinished[:1] if is_boosted else unfinished
+    shards, rules = _histogram_shards(blocks, earlier, growing), {key: own[0].split_rule for key, own in trees.items()}
 
     most_cells = sum(tree.is_open.sum() * len(tree.bins.column) for own in growing.values() for tree in own)
     is_small = n_tasks * most_cells <= _COLLECTED_CELLS
     chosen = _splits_of_small_level(shards, rules) if is_small else _splits_of_large_level(shards, rules, n_tasks)
-    for fit_no, own in growing.items():
+    for ensemble, own in growing.items():
         for tree in own:
-            tree.add_level(chosen.get((fit_no, tree.tree_no)))
+            tree.add_level(chosen.get((*ensemble, tree.tree_no)))
 
 
-def _splits_of_small_level(shards: DataFrame, rules: dict[int, tuple]) -> dict[tuple[int, int], Splits]:
+def _splits_of_small_level(shards: DataFrame, rules: Rules) -> TreeSplits:
     """A few small histograms are fetched and added up, which saves the level a shuffle."""
     parts = defaultdict(list)
     for shard in shards.toArrow().to_pylist():
-        parts[shard["fit_no"], shard["tree_no"]].append(Cells.from_bytes(shard["cells"]))
-    return {tree: best_splits(Cells.merged(cells), *rules[tree[0]]) for tree, cells in parts.items()}
+        parts[tuple(shard[name] for name in _TREE_KEY)].append(Cells.from_bytes(shard["cells"]))
+    return {tree: best_splits(Cells.merged(cells), *rules[tree[:2]]) for tree, cells in parts.items()}
 
 
-def _splits_of_large_level(shards: DataFrame, rules: dict[int, tuple], n_tasks: int) -> dict[tuple[int, int], Splits]:
+def _splits_of_large_level(shards: DataFrame, rules: Rules, n_tasks: int) -> TreeSplits:
     """Shards are merged in rounds, so that no group receives more than `_MERGE_WIDTH` however many tasks there are."""
     schema = arrow_schema(_SPLITS)
 
@@ -162,7 +199,7 @@ def _splits_of_large_level(shards: DataFrame, rules: dict[int, tuple], n_tasks:
 
     def choose(group: pa.Table) -> pa.Table:
         key, cells = added_up(group)
-        return pa.Table.from_pylist([key | best_splits(cells, *rules[key["fit_no"]])._asdict()], schema)
+        return pa.Table.from_pylist([key | best_splits(cells, *rules[key["lane"], key["fit_no"]])._asdict()], schema)
 
     shards = shards.withColumn("sender", F.spark_partition_id())
     while n_tasks > _MERGE_WIDTH:
@@ -170,28 +207,29 @@ def _splits_of_large_level(shards: DataFrame, rules: dict[int, tuple], n_tasks:
         shards = shards.groupBy(*_SHARD_KEY, "sender").applyInArrow(merge, f"{_SHARDS}, sender bigint")
         n_tasks = math.ceil(n_tasks / _MERGE_WIDTH)
     chosen = shards.groupBy(*_SHARD_KEY).applyInArrow(choose, _SPLITS).toArrow().sort_by("shard").to_pandas()
-    fields, by_tree = [chosen[name].to_numpy() for name in Splits._fields], chosen.groupby(["fit_no", "tree_no"])
+    fields, by_tree = [chosen[name].to_numpy() for name in Splits._fields], chosen.groupby(_TREE_KEY)
     return {tree: Splits(*(np.concatenate(field[own]) for field in fields)) for tree, own in by_tree.indices.items()}
 
 
 def _histogram_shards(blocks: DataFrame, earlier: Trees, growing: Trees) -> DataFrame:
     """Each task's histograms of the open nodes, after the `earlier` trees have been added to its rows' outputs."""
 
-    def shards(counted: dict[tuple[int, Sapling], list[Cells]]) -> Iterator[pa.RecordBatch]:
-        for (fit_no, tree), parts in counted.items():
+    def shards(counted: dict[tuple[tuple[int, int], Sapling], list[Cells]]) -> Iterator[pa.RecordBatch]:
+        for (ensemble, tree), parts in counted.items():
             cells, n_bins = Cells.merged(parts) if len(parts) > 1 else parts[0], len(tree.bins.column)
             shard = cells.keys // (n_bins * max(_CELLS_PER_SHARD // n_bins, 1))
             for start, end in pairwise(np.flatnonzero(np.diff(shard, prepend=-1, append=-1))):
-                packed = Cells(*(field[start:end] for field in cells)).to_bytes()
-                yield pa.record_batch([[fit_no], [tree.tree_no], [shard[start]], [packed]], [*_SHARD_KEY, "cells"])
+                row = (*ensemble, tree.tree_no, shard[start], Cells(*(field[start:end] for field in cells)).to_bytes())
+                yield pa.record_batch([[cell] for cell in row], [*_SHARD_KEY, "cells"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted, n_cells = defaultdict(list), 0
-        for fit_no, _, block in read_blocks(batches):
-            block, _ = _advanced(block, earlier[fit_no])
-            for tree in growing[fit_no]:
-                counted[fit_no, tree].append(tree.histogram(tree.at_open_nodes(tree.sample(block))))
-                n_cells += len(counted[fit_no, tree][-1].keys)
+        views = (view for fit_no, _, block in read_blocks(batches) for view in _in_lanes(fit_no, block, growing))
+        for ensemble, block in views:
+            block, _ = _advanced(block, earlier[ensemble])
+            for tree in growing[ensemble]:
+                counted[ensemble, tree].append(tree.histogram(tree.at_open_nodes(tree.sample(block))))
+                n_cells += len(counted[ensemble, tree][-1].keys)
                 if n_cells > _CELLS_PER_FLUSH:
                     yield from shards(counted)
                     counted, n_cells = defaultdict(list), 0
@@ -200,13 +238,21 @@ def _histogram_shards(blocks: DataFrame, earlier: Trees, growing: Trees) -> Data
     return blocks.mapInArrow(count, _SHARDS)
 
 
+def _in_lanes(fit_no: int, block: Block, trees: Trees) -> Iterator[tuple[tuple[int, int], Block]]:
+    """A stored block as each ensemble of its fit sees it. Before the first wave, all lanes share one row of outputs."""
+    outputs = block.outputs.reshape(-1, len(block.draws))
+    for lane in (lane for lane, own_fit in trees if own_fit == fit_no):
+        yield (lane, fit_no), block._replace(outputs=outputs[lane if len(outputs) > 1 else 0])
+
+
 def _with_outputs(blocks: DataFrame, trees: Trees) -> DataFrame:
-    """The blocks after more trees, with their `squares`: the summed squared error after each of them."""
+    """The blocks after more trees, with their `squares`: lane by lane, the summed squared error after each tree."""
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fit_no, held, block in read_blocks(batches):
-            block, squares = _advanced(block, trees[fit_no])
-            yield block_row(fit_no, held, block, squares=squares)
+            views, squares = zip(*(_advanced(view, trees[key]) for key, view in _in_lanes(fit_no, block, trees)))
+            block = block._replace(outputs=np.stack([view.outputs for view in views]))
+            yield block_row(fit_no, held, block, squares=np.concatenate(squares))
 
     return blocks.mapInArrow(advance, f"{BLOCK_SCHEMA}, squares array<double>")
 
@@ -220,15 +266,21 @@ def _advanced(block: Block, trees: Iterable[Sapling]) -> tuple[Block, list[float
     return block, squares
 
 
-def _errors_by_levels(rows: BinnedRows, settings: TreeSettings) -> dict[int, np.ndarray]:
-    held, squares = rows.blocks.where("held"), defaultdict(list)
+def _errors_by_levels(
+    rows: BinnedRows, lanes: Sequence[TreeSettings], finished: Callable[[int, ErrorCurves], None]
+) -> None:
+    held = rows.blocks.where("held")
+    squares = [{fit_no: np.zeros(settings.n_trees) for fit_no in rows.bins} for settings in lanes]
     with _fitting, successive_states(held.sparkSession) as store:
-        for trees in _grow_by_levels(rows, settings):
+        for trees in _grow_by_levels(rows, lanes):
             held = store(_with_outputs(held, trees))
+            wave = sorted({(lane, tree.tree_no) for (lane, _), own in trees.items() for tree in own})
             per_tree = held.select("fit_no", F.posexplode("squares").alias("place", "square"))
-            for fit_no, _, total in sorted(per_tree.groupBy("fit_no", "place").sum("square").collect()):
-                squares[fit_no].append(total)
-    return {fit_no: np.array(own) for fit_no, own in squares.items()}
+            for fit_no, place, total in per_tree.groupBy("fit_no", "place").sum("square").collect():
+                lane, tree_no = wave[place]
+                squares[lane][fit_no][tree_no] = total
+            for lane in (lane for lane, tree_no in wave if tree_no == lanes[lane].n_trees - 1):
+                finished(lane, _root_means(rows, squares[lane]))
 
 
 def _errors_side_by_side(rows: BinnedRows, settings: TreeSettings) -> dict[int, np.ndarray]:
