@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from tacholab.runtime.scratch import stored, stored_with_total
 # A vocabulary of up to this size travels inside the plans that use it; a larger one is a stored table.
 _INLINE_VOCABULARY_BYTES = 1 << 20
 _BYTES_PER_ENTRY = 64
+# An input with up to this many categories in such a vocabulary is looked up in a map, which Spark searches linearly.
+_LISTED_CATEGORIES = 64
 # Up to this many categories or features are broadcast to a join. More are shuffled unless Spark finds them small.
 _BROADCAST_ENTRIES = 2000
 # The codes that `unfilled_inputs` gives to a null category and to one that is not in the vocabulary.
@@ -65,10 +68,14 @@ class Input:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The learned inputs in feature order, and their categories: `input_name`, `category`, `category_no`."""
+    """The learned inputs in feature order, and their categories: `input_name`, `category`, `category_no`.
+
+    `short_lists` repeats the numbers of the categories, by their UTF-8 bytes, for inputs that have few.
+    """
 
     inputs: Sequence[Input]
     vocabulary: DataFrame
+    short_lists: Mapping[str, Mapping[bytes, int]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessor:
@@ -89,13 +96,18 @@ class Preprocessor:
         return [learned.code_column for learned in self.inputs if learned.kind == "cat"]
 
     def with_codes(self, listings: DataFrame) -> DataFrame:
-        """Join each categorical input to the vocabulary, which adds the `code_columns`. Works on streams too."""
+        """Add the `code_columns`, from the short lists or else by a join to the vocabulary. Works on streams too."""
+        listed = {}
         for learned in (learned for learned in self.inputs if learned.kind == "cat"):
+            if codes := self.short_lists.get(learned.name):
+                entries = ", ".join(f"string(X'{category.hex()}'), {code}L" for category, code in codes.items())
+                listed[learned.code_column] = F.expr(f"try_element_at(map({entries}), {learned.name})")
+                continue
             known = self.vocabulary.where(f"input_name = '{learned.name}'")
             known = known.selectExpr("category AS known_category", f"category_no AS {learned.code_column}")
             known = F.broadcast(known) if learned.n_features <= _BROADCAST_ENTRIES else known
             listings = listings.join(known, F.expr(f"{learned.name} = known_category"), "left").drop("known_category")
-        return listings
+        return listings.withColumns(listed)
 
     def with_entries(self, listings: DataFrame) -> DataFrame:
         """Add the features in sparse form: per input, an element of `feature_nos`, or null, and of `feature_values`."""
@@ -145,7 +157,7 @@ def unfilled_inputs(rows: DataFrame, preprocessors: Sequence[Preprocessor], *car
         else F.col(own.name)
         for own in inputs
     ]
-    return Preprocessor(inputs, preprocessors[0].vocabulary).with_codes(rows).select(*carried, *unfilled)
+    return replace(preprocessors[0], inputs=inputs).with_codes(rows).select(*carried, *unfilled)
 
 
 def input_kind() -> Column:
@@ -206,7 +218,8 @@ class TrainingStatistics:
         The fits share one vocabulary. To a fit that never sees some category its indicator is constant, and so has no
         effect, just as if it were absent.
         """
-        statistics, (vocabulary, sizes) = together(self.levels.sparkSession, [self.table().collect, self._vocabulary])
+        spark = self.levels.sparkSession
+        statistics, (vocabulary, sizes, short_lists) = together(spark, [self.table().collect, self._vocabulary])
         fills = vocabulary.where(F.col("category").isin(*{row.fill_text for row in statistics}, None)).collect()
         fill_nos = {(name, category): category_no for name, category, category_no in fills}
 
@@ -221,19 +234,24 @@ class TrainingStatistics:
         filled = [row for row in statistics if row.fill_number is not None or row.fill_text is not None]
         filled.sort(key=lambda row: INPUTS.index(row.input_name))
         per_fit = ([learned(row) for row in filled if row.fit_no == fit] for fit in range(self.n_fits))
-        return [Preprocessor(inputs, vocabulary) for inputs in per_fit]
+        return [Preprocessor(inputs, vocabulary, short_lists) for inputs in per_fit]
 
-    def _vocabulary(self) -> tuple[DataFrame, dict[str, int]]:
-        """Each input's categories, numbered in code point order, and how many it has."""
+    def _vocabulary(self) -> tuple[DataFrame, dict[str, int], dict[str, dict[bytes, int]]]:
+        """Each input's categories, numbered in code point order, how many it has, and the short lists among them."""
         names = self.levels.where(F.col("text").isNotNull()).select("input_name", F.col("text").alias("category"))
         at_most = self.levels_bytes // _BYTES_PER_ENTRY
         vocabulary = numbered(names.distinct(), ["input_name"], ["category"], "category_no", at_most)
         vocabulary = vocabulary.select("input_name", "category", "category_no")
         if self.levels_bytes > _INLINE_VOCABULARY_BYTES:
             vocabulary = stored(vocabulary, "vocabulary")
-            return vocabulary, dict(vocabulary.groupBy("input_name").count().collect())
+            return vocabulary, dict(vocabulary.groupBy("input_name").count().collect()), {}
         entries = vocabulary.toArrow()
-        return self.levels.sparkSession.createDataFrame(entries), Counter(entries["input_name"].to_pylist())
+        sizes, short_lists = Counter(entries["input_name"].to_pylist()), defaultdict(dict)
+        columns = (entries["input_name"], entries["category"].cast(pa.binary()), entries["category_no"])
+        for name, category, category_no in zip(*(column.to_pylist() for column in columns)):
+            if sizes[name] <= _LISTED_CATEGORIES:
+                short_lists[name][category] = category_no
+        return self.levels.sparkSession.createDataFrame(entries), sizes, dict(short_lists)
 
     def _numeric_statistics(self) -> DataFrame:
         """The median, and the mean and population deviation that the input has once the median fills its gaps."""

@@ -3,6 +3,7 @@
 import json
 import math
 import time
+from dataclasses import replace
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -230,6 +231,15 @@ def test_ten_thousand_categories_are_all_encoded_fitted_and_saved(spark, split,
     assert explained.spread().count() == 20 * 20_000
 
 
+def test_few_categories_are_encoded_without_a_join_and_as_by_one(split):
+    colours = F.array(*map(F.lit, ["it's", "back\\slash", "", "é", "e\u0301", "${x}", None, "unseen"]))
+    rows = split.rows.withColumn("color", F.get(colours, (F.col("listing_id") % 8).cast("int")))
+    listed = Preprocessor.fit(rows.where("NOT color <=> 'unseen'"))
+    found, joined = (own.design_matrix(rows, ["listing_id"]) for own in (listed, replace(listed, short_lists={})))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(found, joined)
+
+
 def test_trees_without_splits_attribute_nothing(split, preprocessor):
     one_price = split.train.withColumn("log_price", F.lit(8.0))
     model = PriceModel.fit(one_price, "random_forest", {"n_trees": 2}, preprocessor)
