@@ -85,7 +85,7 @@ def _proposed(field: str) -> Column:
 
 
 def _ledger(tiles: DataFrame, peaks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A thin row per tile, with its series' `threshold`, the `shift` of its beat numbers and the `next_tile` to mark."""
+    """A thin row per tile: its series' `threshold`, the `shift` of its beat numbers and the `next_tile` to mark."""
     tile, tile_no = [*keys, "tile_no"], F.col("tile_no")
     counts = peaks.groupBy(*tile).agg(F.count("*").alias("n_peaks"), F.min("beat_index").alias("first_beat"))
     rows = tiles.select(
