@@ -12,11 +12,12 @@ from tacholab.functions.stretch import samples_in
 from tacholab.operators.ecg.screening import BLOCK_SAMPLES, LEAD
 from tacholab.operators.ecg.strips import STRIP_SAMPLES, pack_strips
 from tacholab.operators.schema import require_columns
+from tacholab.operators.skew import join_groups
 from tacholab.runtime.scratch import stored_with_total
 
 _MEASURED = {"I": "lead_i", "II": "lead_ii"}
 _DEPENDENT = {"III": "lead_iii", "aVR": "lead_avr", "aVL": "lead_avl", "aVF": "lead_avf"}
-# Which leads each recording has is broadcast for up to this many recordings, and shuffled beyond.
+# Which leads each recording has is broadcast for up to this many recordings. Beyond, long recordings are salted.
 _BROADCAST_RECORDINGS = 500_000
 
 
@@ -31,13 +32,19 @@ def select_leads(wide: DataFrame, leads: Sequence[str], record_key: str = "recor
         raise ValueError("Choose at least one lead")
     require_columns(wide, (record_key, "sample_idx", *columns.values()), "wide recordings")
     values = [finite(F.col(f"`{column}`").cast("double")) for column in columns.values()]
-    recorded = wide.groupBy(record_key).agg(F.array(*(F.count(value) > 0 for value in values)).alias("has_lead"))
+    has_lead = F.array(*(F.count(value) > 0 for value in values)).alias("has_lead")
+    recorded = wide.groupBy(record_key).agg(has_lead, F.count("*").alias("n_rows"))
     recorded, n_recordings = stored_with_total(recorded, "recorded-leads")
 
+    rows = wide.select(record_key, "sample_idx", *(f"`{column}`" for column in dict.fromkeys(columns.values())))
+    if n_recordings <= _BROADCAST_RECORDINGS:
+        rows = rows.join(F.broadcast(recorded), record_key)
+    else:
+        rows = join_groups(rows, recorded, record_key, "n_rows", "sample_idx")
+
     cells = (F.struct(F.lit(lead).alias(LEAD), value.alias("mv")) for lead, value in zip(columns, values))
     return (
-        wide.join(recorded.hint("broadcast" if n_recordings <= _BROADCAST_RECORDINGS else "merge"), record_key)
-        .select(record_key, "sample_idx", "has_lead", F.posexplode(F.array(*cells)).alias("lead_no", "cell"))
+        rows.select(record_key, "sample_idx", "has_lead", F.posexplode(F.array(*cells)).alias("lead_no", "cell"))
         .where(F.get("has_lead", F.col("lead_no")))
         .select(record_key, f"cell.{LEAD}", "sample_idx", "cell.mv")
         # Neighbouring samples stay together, so that they compress well and are packed before later shuffles.

@@ -74,3 +74,11 @@ def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Itera
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def unmerged_shuffles(spark: SparkSession, no_broadcasts: None) -> Iterator[None]:
+    """Keep every shuffle partition a task of its own, so that a test sees how a key's rows are dealt."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")

@@ -1,4 +1,4 @@
-"""Windows, ranks and quantiles give the same answers when a group is cut into parts."""
+"""Windows, ranks, quantiles and joins give the same answers when a group is cut into parts."""
 
 import numpy as np
 import pandas as pd
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tacholab.operators import ordered
 from tacholab.operators.distribution import Distribution
+from tacholab.operators.ecg import leads
 from tacholab.operators.reshape import small_table
+from tacholab.operators.skew import join_groups
 from tests.compare import assert_same_rows
 
 
@@ -54,3 +56,25 @@ def test_ranks_run_through_a_hot_group_with_ties_broken(skewed, tiny_tasks):
     table = skewed.toPandas().sort_values(["x", "place"], ascending=[False, True])
     expected = pd.DataFrame(table.assign(rank=table.groupby("key").cumcount() + 1)).to_dict("records")
     assert_same_rows(ordered.ranked(skewed, ["key"], "x", "place", "rank", at_most=len(table)), expected)
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, tiny_tasks, unmerged_shuffles):
+    sizes = skewed.where(F.col("key") != "one").groupBy("key").count()
+    for how in ("inner", "left"):
+        assert_same_rows(join_groups(skewed, sizes, "key", "count", "place", how), skewed.join(sizes, "key", how))
+    tasks = join_groups(skewed, sizes, "key", "count", "place").select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in tasks if key == "hot"}) > 1
+
+
+def test_leads_of_a_long_recording_are_the_same_without_a_broadcast(spark, tiny_tasks, monkeypatch):
+    rows = [(1, n, None if n else 0.5, float(n), "x", 7) for n in range(300)] + [(2, 0, None, 1.0, "x", 7)] * 2
+    schema = "record_id bigint, sample_idx bigint, lead_i double, lead_ii double, salt string, n_rows bigint"
+    expected = [
+        {"record_id": record_id, "lead_name": lead, "sample_idx": place, "mv": mv}
+        for record_id, place, one, two, *_ in set(rows)
+        for lead, mv in (("I", one), ("II", two))
+        if (record_id, lead) != (2, "I")
+    ]
+    for broadcast_recordings in (2, 1):
+        monkeypatch.setattr(leads, "_BROADCAST_RECORDINGS", broadcast_recordings)
+        assert_same_rows(leads.select_leads(small_table(spark, rows, schema), ["I", "II"]), expected)
