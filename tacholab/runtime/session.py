@@ -1,10 +1,15 @@
-"""The Spark session of the command-line jobs."""
+"""The Spark session of the command-line jobs, and side sessions for steps that need a setting of their own."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,3 +31,33 @@ def start_session(app_name: str, master: str | None = None, options: Mapping[str
     """Start or join a session. Without `master`, the choice of cluster and its sizing are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def releasing_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` that frees each action's shuffle files as it ends, for steps that store their results.
+
+    `spark` and the queries that run in it meanwhile are not affected. If it has a value of its own for that setting,
+    that holds, and it is returned as it is.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return spark
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        # Settings of the whole application are refused here, and hold for every session anyway.
+        with suppress(AnalysisException):
+            side.conf.set(key, value)
+    side.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    return side
+
+
+def releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a `releasing_session`, in which everything that is derived from them then runs."""
+    spark, side = rows.sparkSession, releasing_session(rows.sparkSession)
+    if side is spark:
+        return rows
+    view = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return side.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
