@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tacholab.llm.documents import WORD, doc_id, identified, text
 from tacholab.llm.edit_distance import MAX_EDITS, bounded_edit_distance
 from tacholab.llm.segments import keyed, refined, shared_keys
-from tacholab.llm.spread import broadcast_if_few, join_groups, with_totals_before
+from tacholab.llm.spread import broadcast_if_few, with_totals_before
 from tacholab.operators.reshape import computed_once
-from tacholab.runtime.scratch import shuffles_released, stored, stored_with_total
+from tacholab.operators.skew import join_groups
+from tacholab.runtime.scratch import stored, stored_with_total
+from tacholab.runtime.session import releasing_shuffles
 
 # A place is a document id and a line number as one decimal, which orders like the pair but can be hash-aggregated.
 _PLACE = "decimal(30, 0)"
@@ -66,12 +68,11 @@ def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSet
     gives no rows. A text or line of any length is handled whole, in linear time, by one task.
     """
     texts = identified(documents).select(doc_id(), text())
-    with shuffles_released(documents.sparkSession):
-        lines = _distinct_lines(texts)
-        earliest = _earliest_likenesses(*_indexed(lines, settings), settings)
-        firsts = lines.select("place", "checksum").join(earliest, "place", "left")
-        in_order = F.sort_array(F.collect_list(F.struct(_line_no("place").alias("line_no"), "checksum", "earlier")))
-        firsts = stored(firsts.groupBy(_doc_id("place").alias("doc_id")).agg(in_order.alias("firsts")), "first-lines")
+    lines = _distinct_lines(releasing_shuffles(texts))
+    earliest = _earliest_likenesses(*_indexed(lines, settings), settings)
+    firsts = lines.select("place", "checksum").join(earliest, "place", "left")
+    in_order = F.sort_array(F.collect_list(F.struct(_line_no("place").alias("line_no"), "checksum", "earlier")))
+    firsts = stored(firsts.groupBy(_doc_id("place").alias("doc_id")).agg(in_order.alias("firsts")), "first-lines")
 
     rows = texts.join(firsts, "doc_id", "left").select("doc_id", F.split("text", "\n").alias("lines"), "firsts")
     own = F.filter("firsts", lambda first: F.xxhash64(F.get("lines", first["line_no"])) == first["checksum"])

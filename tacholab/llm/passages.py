@@ -39,7 +39,8 @@ from tacholab.llm.kernels.arrays import (
 from tacholab.llm.kernels.parcels import addressed, packed, portions, unpacked
 from tacholab.llm.kernels.suffixes import common_prefixes, suffix_array
 from tacholab.llm.kernels.texts import Texts, binary_column, sliding
-from tacholab.runtime.scratch import shuffles_released, stored
+from tacholab.runtime.scratch import stored
+from tacholab.runtime.session import releasing_shuffles
 
 _ANCHORS = "bucket long, shard long, size long, keys binary, counts binary"
 _SHARED_ANCHORS = "shard long, is_crowded boolean, anchors binary"
@@ -88,9 +89,9 @@ def remove_repeated_passages(
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from search.merge_runs(batches)
 
-    anchors = texts.groupBy("shard").applyInArrow(lambda rows: search.list_anchors(_Shard.of(rows)), _ANCHORS)
-    with shuffles_released(documents.sparkSession):
-        shared = stored(anchors.groupBy("bucket").applyInArrow(count_anchors, _SHARED_ANCHORS), "shared-anchors")
+    shards = releasing_shuffles(texts).groupBy("shard")
+    anchors = shards.applyInArrow(lambda rows: search.list_anchors(_Shard.of(rows)), _ANCHORS)
+    shared = stored(anchors.groupBy("bucket").applyInArrow(count_anchors, _SHARED_ANCHORS), "shared-anchors")
     sorted_runs = with_texts(shared, lambda rows, replies: search.sort_shard(_Shard.of(rows), replies), _RUNS)
     spans = sorted_runs.groupBy("bucket").applyInArrow(merge_runs, _SPANS)
     return with_texts(spans, lambda rows, replies: _Shard.of(rows).without(replies), _RESULT)
