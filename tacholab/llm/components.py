@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacholab.operators.skew import join_groups
 from tacholab.runtime.scratch import stored, stored_with_total
 
 
@@ -12,16 +13,14 @@ def components(links: DataFrame) -> DataFrame:
     """From links `(node, root)` with `root < node`, each node but a component's smallest with that smallest as `root`.
 
     A pass hooks every node to its smallest neighbour and replaces the lower end of each link by that end's own hook, so
-    that chains halve. A hub's links are aggregated on the map side, and meet its hook in a plain join of two stored
-    tables, whose large partitions adaptive execution splits.
+    that chains halve. A hub's links are aggregated on the map side, and are salted where they meet its hook, whether
+    the hub is their lower or their upper end.
     """
     links, unsettled = stored_with_total(links.select("node", "root").distinct(), "links")
     while unsettled:
-        hooks = stored(links.groupBy("node").agg(F.min("root").alias("hook")), "hooks")
-        seen = links.join(hooks, "node").join(hooks.toDF("root", "root_hook"), "root", "left")
         lower, is_hook = F.coalesce("root_hook", "root"), F.col("root") == F.col("hook")
         other = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))
-        moved = seen.select(
+        moved = _with_hooks(links).select(
             F.greatest(lower, other).alias("node"),
             F.least(lower, other).alias("root"),
             (~is_hook | F.col("root_hook").isNotNull()).cast("int").alias("moved"),
@@ -29,3 +28,13 @@ def components(links: DataFrame) -> DataFrame:
         moved = moved.where(F.col("node") != F.col("root")).groupBy("node", "root").agg(F.max("moved").alias("moved"))
         links, unsettled = stored_with_total(moved, "links", F.col("moved"))
     return links.select("node", "root")
+
+
+def _with_hooks(links: DataFrame) -> DataFrame:
+    """Add the smallest lower neighbour of each end: `hook` of the node, and `root_hook` of the root if it has one."""
+    ends = links.select("node", "root").union(links.select("root", F.lit(None)))
+    degrees = (F.count("root").alias("n_down"), F.count_if(F.isnull("root")).alias("n_up"))
+    hooks = stored(ends.groupBy("node").agg(F.min("root").alias("hook"), *degrees), "hooks")
+    of_nodes = hooks.where(F.col("n_down") > 0).select("node", "hook", "n_down")
+    of_roots = hooks.where(F.col("n_up") > 0).select("node", "hook", "n_up").toDF("root", "root_hook", "n_up")
+    return join_groups(join_groups(links, of_nodes, "node", "n_down", "root"), of_roots, "root", "n_up", "node")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacholab.llm.documents import boxed, doc_id, text, word_count
-from tacholab.llm.spread import join_groups, with_totals_before
+from tacholab.llm.spread import with_totals_before
+from tacholab.operators.skew import join_groups
 from tacholab.runtime.scratch import stored, stored_and_measured
 
 _LEAST_QUALITY = 1e-6

@@ -7,32 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacholab.operators.ordered import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
 from tacholab.runtime.scratch import stored
 
-_SALTED_GROUPS = 10_000
 _BROADCAST_KEYS = 500_000
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, salt_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to stored facts about their groups, where `groups[size]` says how many rows have that key.
-
-    A group too large for a task is salted by the rows' `salt_by`. Only the list of the 10,000 largest is broadcast;
-    any further one holds less than a ten-thousandth of the rows and is joined as it is.
-    """
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    large = groups.where(F.col(size) > limit)
-    if large.isEmpty():
-        return rows.join(groups, key, how)
-
-    large = large.groupBy(key).agg(F.ceil(F.max(size) / limit).alias("n_salts"))
-    large = F.broadcast(large.orderBy(F.desc("n_salts"), key).limit(_SALTED_GROUPS))
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    rows = rows.join(large, key, "left").withColumn("salt", F.pmod(F.xxhash64(salt_by), n_salts))
-    groups = groups.join(large, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return rows.drop("n_salts").join(groups.drop("n_salts"), [key, "salt"], how).drop("salt")
-
-
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Broadcast `count` rows of a few fixed-width columns if that is safe; otherwise leave the join to a shuffle."""
     return F.broadcast(keys) if count <= _BROADCAST_KEYS else keys

@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tacholab.llm.components import components
+from tacholab.llm.components import _with_hooks, components
 from tacholab.llm.kernels.shingles import Bags
 from tacholab.llm.near_copies import NearCopySettings, audit_near_copies, near_copy_classes
 from tacholab.llm.overlap import shared_shares
@@ -78,3 +78,13 @@ def test_components_of_long_shuffled_chains(spark):
     links = [(max(pair), min(pair)) for n, pair in enumerate(zip(nodes, nodes[1:])) if n % 40 != 39]
     expected = [(node, root) for node, root in smallest_connected(nodes, links).items() if node != root]
     assert tuples(components(spark.createDataFrame(links, "node long, root long"))) == tuples(expected)
+
+
+def test_hubs_at_either_end_of_their_links_are_split(spark, tiny_tasks, unmerged_shuffles):
+    links = [*((node, 1) for node in range(2, 400)), (1, 0), *((1000, root) for root in range(500, 900))]
+    table = spark.createDataFrame(links, "node long, root long")
+    nodes = sorted({node for link in links for node in link})
+    expected = [(node, 0 if node < 500 else 500) for node in nodes if node not in (0, 500)]
+    assert tuples(components(table)) == tuples(expected)
+    tasks = _with_hooks(table).selectExpr("root", "spark_partition_id()").collect()
+    assert len({task for root, task in tasks if root == 1}) > 1
