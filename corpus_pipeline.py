@@ -21,8 +21,8 @@ from tacholab.llm.packing import pack_sequences
 from tacholab.llm.quality import fit_quality_model, keep_good_documents
 from tacholab.llm.queries import SOURCE_WEIGHT_CYCLE
 from tacholab.llm.sequences import fill_sequences, token_ids
-from tacholab.runtime.scratch import scratch_path, scratch_scope, shuffles_released, stored, write_and_reopen
-from tacholab.runtime.session import start_session
+from tacholab.runtime.scratch import scratch_path, scratch_scope, stored, write_and_reopen
+from tacholab.runtime.session import releasing_session, start_session
 from tacholab.sources.outputs import publish_table
 from tacholab.sources.tables import read_table
 
@@ -93,12 +93,13 @@ def training_sequences(spark: SparkSession, sf_dir: str, units: Column) -> DataF
 
 
 def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_table(spark, sf_dir, "documents")
+    side = releasing_session(spark)
+    docs = read_table(side, sf_dir, "documents")
     for name, stage in stages:
         path = scratch_path(spark, name)
-        with scratch_scope(spark), shuffles_released(spark):
-            docs = write_and_reopen(stage(spark, docs, sf_dir), path)
-    return docs
+        with scratch_scope(spark):
+            docs = write_and_reopen(stage(side, docs, sf_dir), path)
+    return spark.read.schema(docs.schema).parquet(path)
 
 
 def main() -> None:
