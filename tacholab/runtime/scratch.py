@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tacholab.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Spark holds a whole row group while it reads or writes one, so rows of many kilobytes each get small groups.
 _WIDE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
@@ -76,19 +75,6 @@ def frees_scratch(job: Job) -> Job:
     return scoped
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each action's shuffle files as soon as it ends, for a chain of steps that store their results."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
-
-
 def write_and_reopen(rows: DataFrame, path: str, wide: bool = False) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it. `wide` rows hold many kilobytes each."""
     rows.write.options(**(_WIDE_ROWS if wide else {})).parquet(path)
