@@ -1,7 +1,9 @@
 """Tree ensembles grown from histograms: what their nodes hold, and that no plan or partitioning changes them."""
 
 import math
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -112,6 +114,30 @@ def test_every_plan_grows_the_same_trees_bit_for_bit(binned, monkeypatch, family
     assert repr(growing.grow_trees(whole, chosen, side_by_side=True).sort("tree_no").collect()) == repr(in_tasks)
 
 
+def test_deep_levels_are_shuffled_a_few_trees_at_a_time_and_leave_no_files(spark, binned, monkeypatch):
+    folders = [Path(own.getPath()) for own in spark._jsc.env().blockManager().diskBlockManager().localDirs()]
+    chosen = tree_settings("random_forest", {"n_trees": 3, "max_depth": 2}, 42)
+    expected = growing.grow_trees(binned[0], chosen).sort("tree_no").collect()
+    left_behind, choose = [], growing._splits_of_large_level
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def watched(*given):
+        before = shuffle_files()
+        splits, deadline = choose(*given), time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left_behind.append(shuffle_files() - before)
+        return splits
+
+    monkeypatch.setattr(growing, "_splits_of_large_level", watched)
+    monkeypatch.setattr(growing, "_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(growing, "_SHUFFLED_CELLS_PER_TASK", 1)
+    assert repr(growing.grow_trees(binned[0], chosen).sort("tree_no").collect()) == repr(expected)
+    assert left_behind == [set()] * 6
+
+
 def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, binned, monkeypatch):
     chosen, preprocessor = tree_settings("random_forest", SETTINGS["random_forest"], 42), binned[0].preprocessors[0]
     forest = TreeRegressor.fit(binned[0], replace(chosen, max_depth=12), side_by_side=True)
