@@ -8,6 +8,9 @@ default settings a core is about six minutes long, and a shorter series is a sin
 
 A filter that remembers too long for any overlap has its state *relayed* from tile to tile instead.
 
+Tiles reach Python as sorted strips and are put together there, one at a time. Spark fills a batch by counting rows, so
+rows of a fixed, small size keep a worker's memory level however many tiles its task has.
+
 A row of a tile table has the series key, `fs_hz`, `mains_hz`, `n_samples`, `tile_size`, `tile_no`, `core_start`,
 `core_stop`, and `start`, the position at which its sample arrays begin.
 """
@@ -23,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from tacholab.functions.numeric import whole_quotient
@@ -37,6 +40,12 @@ CURVE = ArrayType(DoubleType())
 
 # The tile layout has a narrow row or two per block. Up to this many blocks it is broadcast, and beyond it shuffled.
 _BROADCAST_LAYOUT_BLOCKS = 200_000
+# A task sorts the strips of about this many blocks, some 100 MB.
+_BLOCKS_PER_TASK = 4096
+# Without a broadcast, strips meet their tiles in spans of this many times the widest tile.
+_TILES_PER_SPAN = 4
+# Results leave Python whenever the tiles behind them have this many samples.
+_SAMPLES_PER_BATCH = 1 << 18
 
 Tile = dict[str, Any]
 PASSES = ("forward", "backward")
@@ -76,13 +85,14 @@ def process_tiles(
     """
     context = F.lit(0) if context is None else context
     layout = layout or tile_layout(signals, steps, context)
-    tiles = _raw_tiles(signals, layout)
+    tiles = layout
     for place, step in enumerate(steps):
         if signals.longest > step.relayed_above and not signals.usable.where(step.is_relayed).isEmpty():
             halo = sum((later.reach for later in steps[place:]), context)
             states = _relayed_states(signals, layout.where(step.is_relayed), steps[: place + 1], halo)
             tiles = tiles.join(states, [*signals.keys, "tile_no"], "left")
-    return _computed(tiles, steps, keep, context).drop("halo", *(f"{name}_state" for name in PASSES))
+    computed = _computed(_tile_strips(signals, tiles), signals.keys, steps, keep, context)
+    return computed.drop("halo", *(f"{name}_state" for name in PASSES))
 
 
 def _relayed_states(signals: Signals, layout: DataFrame, steps: Sequence[TileStep], halo: Column) -> DataFrame:
@@ -92,10 +102,11 @@ def _relayed_states(signals: Signals, layout: DataFrame, steps: Sequence[TileSte
     then chained, one small row per tile.
     """
     key = [*signals.keys, "tile_no"]
-    tiles = stored(_raw_tiles(signals, layout), "relayed-tiles")
+    strips = stored(_tile_strips(signals, layout), "relayed-strips")
     states = layout.select(*key, halo.alias("halo"))
     for name in PASSES:
-        reports = _computed(tiles.join(states, key), steps, [f"{name}_report"], F.lit(0))
+        entering = strips.join(states, key).repartition(_n_tasks(signals), *key)
+        reports = _computed(entering, signals.keys, steps, [f"{name}_report"], F.lit(0))
         reports = reports.select(*states.columns, F.col(f"{name}_report").alias("report"))
         schema = reports.withColumnRenamed("report", f"{name}_state").schema
         states = stored(reports.groupBy(*signals.keys).applyInArrow(_chain_reports(name), schema), "relayed-states")
@@ -115,35 +126,59 @@ def _chain_reports(pass_name: str) -> Callable[[pa.Table], pa.Table]:
     return chain
 
 
-def _computed(tiles: DataFrame, steps: Sequence[TileStep], keep: Sequence[str], context: Column) -> DataFrame:
-    tiles = tiles.withColumns(
+def _computed(
+    strips: DataFrame, keys: Sequence[str], steps: Sequence[TileStep], keep: Sequence[str], context: Column
+) -> DataFrame:
+    """One row per tile, from strips of which each tile's lie in one partition."""
+    strips = strips.sortWithinPartitions(*keys, "tile_no", "fs_hz", "mains_hz", "strip_no").withColumns(
         {
             "start": F.greatest(F.col("core_start") - context, F.lit(0)),
             "stop": F.least(F.col("core_stop") + context, "n_samples"),
         }
     )
     types = {"raw": CURVE} | {name: kind for step in steps for name, kind in step.outputs.items()}
-    passed = tiles.drop("raw", "raw_start", "stop").schema
-    passed_names = passed.fieldNames()
-    arrow_types = {name: to_arrow_type(types[name]) for name in keep}
+    passed = strips.drop("strip_no", "samples", "raw_start", "stop").schema
+    schema = StructType([*passed, *(StructField(name, types[name]) for name in keep)])
+    arrow_schema = to_arrow_schema(schema)
     curves = {name for name in keep if types[name] == CURVE}
     preparations = [step.prepare for step in steps]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        computations = [prepare() for prepare in preparations]
-        for batch in batches:
-            results = {name: [] for name in arrow_types}
-            for tile, raw in zip(batch.drop_columns("raw").to_pylist(), batch["raw"]):
-                tile["raw"] = raw.values.to_numpy(zero_copy_only=False)[: tile["n_samples"] - tile["raw_start"]]
-                for compute in computations:
-                    tile |= compute(tile)
-                kept = slice(tile["start"] - tile["raw_start"], tile["stop"] - tile["raw_start"])
-                for name, values in results.items():
-                    values.append(tile[name][kept].copy() if name in curves else tile[name])
-            added = [pa.array(values, arrow_types[name]) for name, values in results.items()]
-            yield pa.RecordBatch.from_arrays([*batch.select(passed_names).columns, *added], [*passed_names, *results])
-
-    return tiles.mapInArrow(run, StructType([*passed, *(StructField(name, types[name]) for name in keep)]))
+        computations, names = [prepare() for prepare in preparations], arrow_schema.names
+        results, n_samples = [], 0
+        for tile in _assembled(batches):
+            for compute in computations:
+                tile |= compute(tile)
+            kept = slice(tile["start"] - tile["raw_start"], tile["stop"] - tile["raw_start"])
+            results.append({name: tile[name][kept].copy() if name in curves else tile[name] for name in names})
+            n_samples += len(tile["raw"])
+            if n_samples >= _SAMPLES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, n_samples = [], 0
+        if results:
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return strips.mapInArrow(run, schema)
+
+
+def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    """Each tile of sorted strips, with its samples from position `raw_start` on as `raw`."""
+
+    def whole() -> Tile:
+        return tile | {"raw": np.concatenate(parts)[: tile["n_samples"] - tile["raw_start"]]}
+
+    tile, parts = None, []
+    for batch in batches:
+        samples = batch["samples"].flatten().to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(batch["strip_no"].to_numpy() == batch["raw_start"].to_numpy() // STRIP_SAMPLES)
+        continued, *begun = np.split(samples, firsts * STRIP_SAMPLES)
+        parts.append(continued)
+        for following, part in zip(batch.drop_columns("samples").take(firsts).to_pylist(), begun):
+            if tile:
+                yield whole()
+            tile, parts = following, [part]
+    if tile:
+        yield whole()
 
 
 def core_blocks(tiles: DataFrame, keys: Sequence[str], curves: Sequence[str]) -> DataFrame:
@@ -170,22 +205,33 @@ def as_samples(stretches: DataFrame, carried: Sequence[str], curves: Sequence[st
     )
 
 
-def _raw_tiles(signals: Signals, layout: DataFrame) -> DataFrame:
-    """One row per tile with its samples as `raw`, from position `raw_start` and padded with nulls to a whole strip."""
-    # Joining by block rather than by series spreads a long recording over the whole cluster.
-    each_block = each_raw_block()
+def _n_tasks(signals: Signals) -> int:
+    """Sized by the samples, since strips compress so well that adaptive execution would hand a task too many."""
+    n_blocks, cores = signals.n_usable_blocks, signals.series.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_blocks / _BLOCKS_PER_TASK), min(n_blocks * BLOCK_SAMPLES // _SAMPLES_PER_BATCH + 1, cores))
+
+
+def _tile_strips(signals: Signals, layout: DataFrame) -> DataFrame:
+    """One row per tile and strip that it reads, with `strip_no` and `samples`. A tile's rows share a partition."""
+    layout = layout.distinct()
+    # Joining by block or span rather than by series spreads a long recording over the whole cluster.
+    strips, position = pack_strips(signals.samples_worth_moving(), signals.keys), F.col("strip_no") * STRIP_SAMPLES
     if signals.n_usable_blocks <= _BROADCAST_LAYOUT_BLOCKS:
-        needed_blocks = F.broadcast(layout.withColumn("block_no", each_block))
+        placed = (
+            strips.withColumn("block_no", whole_quotient(position, BLOCK_SAMPLES))
+            .join(F.broadcast(layout.withColumn("block_no", each_raw_block())), [*signals.keys, "block_no"])
+            .repartition(_n_tasks(signals), *signals.keys, "tile_no")
+        )
     else:
-        needed_blocks = layout.repartition(*signals.keys, "tile_no").withColumn("block_no", each_block).hint("merge")
-    in_order = F.sort_array(F.collect_list(F.struct("strip_no", "samples")))
-    return (
-        pack_strips(signals.samples_worth_moving(), signals.keys)
-        .withColumn("block_no", whole_quotient(F.col("strip_no"), BLOCK_SAMPLES // STRIP_SAMPLES))
-        .join(needed_blocks, [*signals.keys, "block_no"])
-        .groupBy(*layout.drop("raw_stop").columns)
-        .agg(F.flatten(in_order["samples"]).alias("raw"))
-    )
+        # A tile belongs to the span in which it starts, so the shuffle of the join also brings its strips together.
+        start, stop, span = F.col("raw_start"), F.col("raw_stop"), [*signals.keys, "span_no"]
+        widest = layout.agg(F.max(stop - start)).first()[0] or 1
+        size = widest * _TILES_PER_SPAN
+        reached = (whole_quotient(own, size) for own in (F.greatest(position - widest, F.lit(0)), position))
+        strips = strips.withColumn("span_no", F.explode(F.sequence(*reached))).repartition(_n_tasks(signals), *span)
+        tiles = layout.withColumn("span_no", whole_quotient(start, size)).repartition(_n_tasks(signals), *span)
+        placed = strips.join(tiles.hint("shuffle_hash"), span).where((position >= start) & (position < stop))
+    return placed.select(*layout.drop("raw_stop").columns, "strip_no", "samples")
 
 
 def tile_layout(signals: Signals, steps: Sequence[TileStep], context: Column | int = 0) -> DataFrame:

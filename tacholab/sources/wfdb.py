@@ -7,6 +7,7 @@ that follow from its header, so no task reads more of it than it decodes. Signal
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,6 +33,8 @@ INVALID_VALUE = {16: -32768, 212: -2048}
 DEFAULT_GAIN = 200.0
 
 _VALUES_PER_PIECE = 1 << 18
+# Python may receive all of a task's pieces in one batch, so a task gets only about this many bytes of them.
+_BYTES_PER_TASK = 4 << 20
 _INTEGER = r"[+-]?\d+"
 # name, lead count, rate, samples per lead, and perhaps more
 _RECORD_LINE = rf"(?s)\A\S+\s+({_INTEGER})\s+({PLAIN_DECIMAL})\s+({_INTEGER})(?:\s.*)?\z"
@@ -191,7 +194,9 @@ def _pieces(recordings: DataFrame, carried: Sequence[str]) -> DataFrame:
         return spread(pieces, length).select(*kept, range_bytes(start, length).alias("piece"))
     piece = F.substring("file_content", (start + 1).cast("int"), length.cast("int")).alias("piece")
     # Sized by the pieces' few bytes, adaptive execution would merge tasks that make many rows.
-    return pieces.select(*kept, piece).repartition(default_tasks(recordings.sparkSession), "record_name", first)
+    n_bytes = recordings.agg(F.sum(position_bytes * F.col("n_samples"))).first()[0] or 0
+    n_tasks = max(math.ceil(n_bytes / _BYTES_PER_TASK), default_tasks(recordings.sparkSession))
+    return pieces.select(*kept, piece).repartition(n_tasks, "record_name", first)
 
 
 def _stored_values(piece: bytes, signal_format: int) -> np.ndarray:
