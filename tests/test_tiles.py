@@ -1,12 +1,19 @@
 """What the signal chain holds in memory and moves at a time, on made-up waveforms."""
 
+import csv
+import gzip
+import io
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tacholab.operators.ecg import filtering, tiles
+from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.screening import Signals
 from tacholab.operators.ecg.settings import Notch
 from tacholab.operators.reshape import small_table
+from tacholab.queries import waveforms
 from tacholab.sources import wfdb
 
 
@@ -54,3 +61,24 @@ def test_more_uploaded_bytes_are_decoded_by_more_tasks(spark, monkeypatch):
     files = small_table(spark, rows, "file_id bigint, file_name string, file_content binary")
     samples = wfdb.read_samples(wfdb.read_recordings(files.withColumn("received_at", F.timestamp_seconds("file_id"))))
     assert (samples.count(), samples.rdd.getNumPartitions()) == (1000, 20)
+
+
+def test_peaks_are_joined_to_bulky_tiles_without_moving_the_curves(spark, no_broadcasts, monkeypatch, capsys):
+    signals, curves = spiky_signals(spark, 2, 30_001), ("raw", filtering.FILTERED)
+    plain = Analysis.of(signals, curves=curves)
+    monkeypatch.setattr(tiles, "_BLOCKS_PER_TASK", 10)
+    bulky = Analysis.of(signals, curves=curves)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    for result in (Analysis.annotated_signal, Analysis.segments, Analysis.measured_beats):
+        result(bulky).explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        assert moved and filtering.FILTERED not in "".join(moved)
+        assert sorted(result(bulky).collect()) == sorted(result(plain).collect()) != []
+
+
+def test_the_annotated_signal_is_exported_as_compressed_csv_with_a_header(spark, odd_dir, tmp_path):
+    n_rows = waveforms.export_annotated_signal(spark, odd_dir, str(tmp_path)).count()
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in tmp_path.rglob("part-*.csv.gz")]
+    files = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert {",".join(lines[0]) for lines in files} == {"record_id,lead_name,sample_idx,time_s,raw,filtered,r_peak"}
+    assert sum(len(lines) - 1 for lines in files) == n_rows
