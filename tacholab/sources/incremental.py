@@ -25,6 +25,10 @@ _MAX_SEGMENTS = 16
 _PAGE_ROWS = 1024
 _PAGES_PER_RANGE = 4
 _MAX_RANGES = 2048
+# Ranges that each hold more leading keys than this leave hardly a page out, and cost more to test than they save.
+# Such a lookup gets only a few ranges.
+_KEYS_PER_RANGE = 4
+_FEW_RANGES = 8
 _ROWS = "rows"
 
 
@@ -139,12 +143,15 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
 def _ranges(keys: DataFrame, n_keys: int, at_most: int) -> list[Row]:
     """The lowest and highest value of each column among neighbouring keys, in order.
 
-    Each leading key gets its own range. Only if there are too many do neighbours share one.
+    Each leading key gets its own range. Only if there are too many do neighbours share one, and a crowd of keys
+    is merely outlined.
     """
     ends = {"low": F.min, "high": F.max}
     bounds = [extreme(name).alias(f"{end}_{name}") for name in keys.columns for end, extreme in ends.items()]
     ranges = keys.groupBy(keys.columns[0]).agg(*bounds).take(at_most + 1)
     if len(ranges) > at_most:
+        if at_most > _FEW_RANGES and keys.select(keys.columns[0]).distinct().count() > _KEYS_PER_RANGE * at_most:
+            at_most = _FEW_RANGES
         range_no = F.floor(F.col("key_no") * (at_most / n_keys))
         ranges = numbered(keys, [], keys.columns, "key_no", n_keys).groupBy(range_no).agg(*bounds).collect()
     return sorted(ranges)

@@ -112,3 +112,12 @@ def test_lookups_by_ranges_miss_no_key(spark, tmp_path, monkeypatch, max_ranges)
     table.commit(small_table(spark, rows, SCHEMA))
     keys = small_table(spark, [*wanted, (0, 1, None)], SCHEMA).select("label", "slot")
     assert sorted(table.lookup(keys).collect()) == sorted(wanted)
+
+
+def test_a_lookup_of_keys_on_every_page_gives_the_scan_a_short_condition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_PAGE_ROWS", 10)
+    table = incremental.AppendTable(spark, str(tmp_path), SCHEMA, ["shelf"])
+    table.commit(spark.range(4000).selectExpr("id AS shelf", "0L AS slot", "'' AS label"))
+    found = table.lookup(spark.range(0, 4000, 5).toDF("shelf"))
+    assert sorted(row.shelf for row in found.collect()) == list(range(0, 4000, 5))
+    assert 0 < found._jdf.queryExecution().analyzed().toString().count(" >= ") < 20
