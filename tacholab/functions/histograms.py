@@ -52,6 +52,21 @@ class Cells(NamedTuple):
         filled = np.flatnonzero(sums[0] > 0)
         return Cells(filled, sums[0][filled], sums[1][filled])
 
+    @staticmethod
+    def of_rows(offsets: np.ndarray, bins: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Cells:
+        """Add up rows that have an entry, at their `offsets` plus their bin, in every column of `bins`."""
+        size = offsets.max(initial=0) + int(bins.max(initial=0)) + 1
+        if size > _DENSE_RATIO * bins.size:
+            return Cells.summed((offsets + bins).ravel(), *(np.tile(own, len(bins)) for own in (weights, totals)))
+        # A column at a time, so that the work stays within the processor's cache.
+        sums, keys = np.zeros((2, size), np.int64), np.empty_like(offsets)
+        for column in bins:
+            np.add(offsets, column, out=keys)
+            np.add.at(sums[0], keys, weights)
+            np.add.at(sums[1], keys, totals)
+        filled = np.flatnonzero(sums[0] > 0)
+        return Cells(filled, sums[0][filled], sums[1][filled])
+
     @staticmethod
     def merged(parts: Iterable[Cells]) -> Cells:
         return Cells.summed(*map(np.concatenate, zip(*parts)))

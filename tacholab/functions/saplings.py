@@ -17,6 +17,8 @@ from tacholab.functions.histograms import Bins, Cells, Splits, shrunk
 # How many of the features a forest tries at each split.
 SPLIT_FEATURES = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 MAX_DEPTH = 30
+# In a tree of up to this many nodes, testing all rows at every split is faster than following each row's own path.
+_FEW_NODES = 63
 # A bootstrap resample takes each row a Poisson number of times. These are that distribution's steps on 32 bits.
 _POISSON_STEPS = (np.cumsum([1 / math.e / math.factorial(n) for n in range(10)]) * 2**32).astype(np.uint64)
 
@@ -69,7 +71,10 @@ class Block(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """The rows of a block that a tree has drawn, the `places` of their bins' features, and the `nodes` they are at."""
+    """The rows of a block that a tree has drawn, the `places` of their bins' features, and the `nodes` they are at.
+
+    `places` is empty unless the features on offer differ from node to node.
+    """
 
     bins: np.ndarray
     places: np.ndarray
@@ -96,6 +101,7 @@ class Sapling:
         self._n_features = int(bins.feature.max()) + 1
         self._feature_places = random.permutation(self._n_features).astype(np.min_scalar_type(2 * self._n_features))
         self._n_offered = settings.n_offered(self._n_features)
+        self._offers_by_node = not settings.boosted and self._n_offered < self._n_features
 
     @property
     def split_rule(self) -> tuple[Bins, int, float, float]:
@@ -118,11 +124,12 @@ class Sapling:
             weights, residuals = np.searchsorted(_POISSON_STEPS, luck), block.targets
         drawn = np.flatnonzero(weights > 0)
         totals = np.rint(residuals[drawn] / self.unit).astype(np.int64) * weights[drawn]
-        bins = block.bins.take(drawn, axis=1)
-        places = self._feature_places[self.bins.feature].take(bins)
-        if self.settings.boosted:
-            in_use = (places < self._n_offered).any(axis=1) | (np.arange(len(bins)) == 0)
-            bins, places = bins[in_use], places[in_use]
+        bins = block.bins
+        if self.settings.boosted and self._n_offered < self._n_features:
+            bins = bins[np.unique(self.bins.column[self._is_counted(self.bins.feature)])]
+        if len(drawn) < len(weights):
+            bins = bins.take(drawn, axis=1)
+        places = self._feature_places[self.bins.feature].take(bins) if self._offers_by_node else bins[:0]
         return Sample(bins, places, weights[drawn], totals, np.zeros(len(drawn), np.int64))
 
     def at_open_nodes(self, sample: Sample) -> Sample:
@@ -134,11 +141,9 @@ class Sapling:
     def histogram(self, sample: Sample) -> Cells:
         """The cells that rows at open nodes fill: one entry per row and input, for the features on offer."""
         nodes, n_bins = sample.nodes - self.first_open, len(self.bins.column)
-        if self.settings.boosted or self._n_offered >= self._n_features:
-            keys = (nodes * n_bins + sample.bins).ravel()
-            cells = Cells.summed(keys, *(np.tile(own, len(sample.bins)) for own in (sample.weights, sample.totals)))
-            features = self.bins.feature[cells.keys % n_bins]
-            kept = np.flatnonzero((self._feature_places[features] < self._n_offered) | (features < 0))
+        if not self._offers_by_node:
+            cells = Cells.of_rows(nodes * n_bins, sample.bins, sample.weights, sample.totals)
+            kept = np.flatnonzero(self._is_counted(self.bins.feature[cells.keys % n_bins]))
             return Cells(*(field[kept] for field in cells))
 
         luck = self.node_no[self.first_open :].astype(np.uint64) * self._multiplier
@@ -175,7 +180,7 @@ class Sapling:
 
     def outputs(self, block: Block) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        return self._values()[self._descend(block.bins, np.zeros(len(block.draws), np.int64))]
+        return self._values().take(self._descend(block.bins, np.zeros(len(block.draws), np.uint8)))
 
     def described(self) -> dict[str, int | np.ndarray | None]:
         """The finished tree in terms of features, with one array element per node."""
@@ -192,6 +197,9 @@ class Sapling:
             "value": self._values(),
         }
 
+    def _is_counted(self, features: np.ndarray) -> np.ndarray:
+        return (self._feature_places[features] < self._n_offered) | (features < 0)
+
     def _values(self) -> np.ndarray:
         _, _, l1, l2 = self.split_rule
         return self.settings.learning_rate * self.unit * shrunk(self.total, l1) / (np.maximum(self.weight, 1) + l2)
@@ -200,8 +208,17 @@ class Sapling:
         """`bins` may lack the columns on which the tree has no split."""
         if not len(nodes):
             return nodes
-        starts = np.searchsorted(self.bins.column[bins[:, 0]], self.bins.column[self.split_bin]) * len(nodes)
-        is_leaf, rows = self.left == 0, np.arange(len(nodes))
+        columns = np.searchsorted(self.bins.column[bins[:, 0]], self.bins.column[self.split_bin])
+        if len(self.left) <= _FEW_NODES:
+            nodes = nodes.astype(np.uint8)
+            inner = np.flatnonzero(self.left)
+            for node in inner[inner >= nodes.min()].tolist():
+                own, first = bins[columns[node]], int(self.split_bin[node])
+                goes_right = (own >= first) & (own <= int(self.bins.last[first]))
+                nodes += (nodes == node).view(np.uint8) * (goes_right.view(np.uint8) + int(self.left[node] - node))
+            return nodes.astype(np.int64)
+
+        starts, is_leaf, rows = columns * len(nodes), self.left == 0, np.arange(len(nodes))
         left = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
         last = np.where(is_leaf, -1, self.bins.last[self.split_bin])
         while not is_leaf[nodes].all():

@@ -27,10 +27,12 @@ from tacholab.operators.pricing.preprocessing import MISSING, UNSEEN, Preprocess
 from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 
-BLOCK_SCHEMA = "fit_no bigint, held boolean, bins binary, draws binary, targets binary, outputs binary"
+BLOCK_SCHEMA = "fit_no bigint, held boolean, bin_type string, bins binary, draws binary, targets binary, outputs binary"
 MAX_BINS = 64
 
 _MIN_ROWS_PER_TASK = 5000
+# Batches are joined until a block has at least this many rows, so that each array operation has enough to do.
+_ROWS_PER_BLOCK = 25_000
 # No threshold is put between values that differ by less than this many standard deviations.
 _LEAST_GAP = 1e-9
 # Sums of residuals stay below this power of two, which leaves room for resampled rows in a 64-bit integer.
@@ -94,14 +96,15 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool,
     """Each block with the number of its fit, and whether that fit holds it out."""
     for row in (batch.slice(row_no, 1).to_pylist()[0] for batch in batches for row_no in range(len(batch))):
         draws = np.frombuffer(row["draws"], np.uint64)
-        bins = np.frombuffer(row["bins"], np.int32).reshape(-1, len(draws))
+        bins = np.frombuffer(row["bins"], row["bin_type"]).reshape(-1, len(draws))
         yield row["fit_no"], row["held"], Block(bins, draws, *map(np.frombuffer, (row["targets"], row["outputs"])))
 
 
 def block_row(fit_no: int, held: bool, block: Block, **more: object) -> pa.RecordBatch:
     """The inverse of `read_blocks`, perhaps with `more` cells."""
     packed = {name: field.tobytes() for name, field in block._asdict().items()}
-    return pa.RecordBatch.from_pylist([{"fit_no": fit_no, "held": held, **packed, **more}])
+    described = {"fit_no": fit_no, "held": held, "bin_type": block.bins.dtype.str}
+    return pa.RecordBatch.from_pylist([described | packed | more])
 
 
 def _pooled(folds: Sequence[Row]) -> Labels:
@@ -144,13 +147,25 @@ def _bins(preprocessor: Preprocessor, ranges: pd.DataFrame) -> Bins:
     return Bins(*map(np.concatenate, zip(*parts)))
 
 
+def _enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_PER_BLOCK:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _packed(
     rows: DataFrame, preprocessors: Sequence[Preprocessor], bins: dict[int, Bins], labels: dict[int, Labels]
 ) -> DataFrame:
     inputs = {fit_no: preprocessors[fit_no].inputs for fit_no in bins}
 
     def binned(columns: dict[str, np.ndarray], fit_no: int) -> np.ndarray:
-        numbers = np.zeros((len(inputs[fit_no]) + 1, len(columns["draw"])), np.int32)
+        narrowest = np.min_scalar_type(len(bins[fit_no].column))
+        numbers = np.zeros((len(inputs[fit_no]) + 1, len(columns["draw"])), narrowest)
         for column, learned in enumerate(inputs[fit_no], 1):
             cells, (first, end) = columns[learned.name], np.searchsorted(bins[fit_no].column, [column, column + 1])
             if learned.kind == "cat":
@@ -162,7 +177,7 @@ def _packed(
         return numbers
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _enlarged(batches):
             columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
             for fit_no in bins:
                 targets, is_held = columns[LOG_PRICE] - labels[fit_no].mean, columns["fold"] == fit_no

@@ -247,7 +247,7 @@ def _histogram_shards(blocks: DataFrame, earlier: Trees, growing: Trees) -> Data
         counted, n_cells = defaultdict(list), 0
         views = (view for fit_no, _, block in read_blocks(batches) for view in _in_lanes(fit_no, block, growing))
         for ensemble, block in views:
-            block, _ = _advanced(block, earlier[ensemble])
+            block = _after(block, earlier[ensemble])
             for tree in growing[ensemble]:
                 counted[ensemble, tree].append(tree.histogram(tree.at_open_nodes(tree.sample(block))))
                 n_cells += len(counted[ensemble, tree][-1].keys)
@@ -278,10 +278,14 @@ def _with_outputs(blocks: DataFrame, trees: Trees) -> DataFrame:
     return blocks.mapInArrow(advance, f"{BLOCK_SCHEMA}, squares array<double>")
 
 
+def _after(block: Block, trees: Iterable[Sapling]) -> Block:
+    return block._replace(outputs=sum((tree.outputs(block) for tree in trees), block.outputs))
+
+
 def _advanced(block: Block, trees: Iterable[Sapling]) -> tuple[Block, list[float]]:
     squares = []
     for tree in trees:
-        block = block._replace(outputs=block.outputs + tree.outputs(block))
+        block = _after(block, [tree])
         predicted = block.outputs if tree.settings.boosted else block.outputs / (tree.tree_no + 1)
         squares.append(float(np.square(block.targets - predicted).sum()))
     return block, squares
@@ -334,5 +338,5 @@ def _grow_in_task(trees: Iterable[Sapling], block: Block) -> Iterator[Sapling]:
             sample = tree.at_open_nodes(sample)
             tree.add_level(best_splits(tree.histogram(sample), *tree.split_rule) if len(sample.nodes) else None)
         if tree.settings.boosted:
-            block, _ = _advanced(block, [tree])
+            block = _after(block, [tree])
         yield tree

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tacholab import cli
+from tacholab.functions import histograms, saplings
 from tacholab.functions.histograms import Bins, Cells, best_splits
 from tacholab.functions.saplings import Block, Sapling, TreeSettings
 from tacholab.operators.pricing import binning, growing, trees
@@ -138,6 +139,22 @@ def test_deep_levels_are_shuffled_a_few_trees_at_a_time_and_leave_no_files(spark
     assert left_behind == [set()] * 6
 
 
+@pytest.mark.parametrize("params", [{"max_depth": 7}, SETTINGS["boosted_trees"]], ids=["deep", "sampled"])
+def test_narrow_bins_and_the_shortcuts_for_small_trees_change_no_node(binned, monkeypatch, params):
+    whole, chosen = binned[0], tree_settings("boosted_trees", params, 42)
+    block = growing._joined(block for _, _, block in binning.read_blocks(whole.blocks.toArrow().to_batches()))
+
+    def grown(rows):
+        new = (Sapling(chosen, tree_no, whole.bins[0], whole.labels[0].unit) for tree_no in range(4))
+        return [tree.described() | {"outputs": tree.outputs(rows)} for tree in growing._grow_in_task(new, rows)]
+
+    assert block.bins.itemsize == 2
+    quick = grown(block)
+    monkeypatch.setattr(saplings, "_FEW_NODES", 0)
+    monkeypatch.setattr(histograms, "_DENSE_RATIO", 0)
+    np.testing.assert_equal(quick, grown(block._replace(bins=block.bins.astype(np.int32))))
+
+
 def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, binned, monkeypatch):
     chosen, preprocessor = tree_settings("random_forest", SETTINGS["random_forest"], 42), binned[0].preprocessors[0]
     forest = TreeRegressor.fit(binned[0], replace(chosen, max_depth=12), side_by_side=True)
