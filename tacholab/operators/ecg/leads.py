@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,16 @@ from tacholab.functions.numeric import finite, whole_quotient
 from tacholab.functions.stretch import samples_in
 from tacholab.operators.ecg.screening import BLOCK_SAMPLES, LEAD
 from tacholab.operators.ecg.strips import STRIP_SAMPLES, pack_strips
+from tacholab.operators.ordered import rows_per_task
 from tacholab.operators.schema import require_columns
 from tacholab.operators.skew import join_groups
-from tacholab.runtime.scratch import stored_with_total
+from tacholab.runtime.scratch import stored_and_measured
 
 _MEASURED = {"I": "lead_i", "II": "lead_ii"}
 _DEPENDENT = {"III": "lead_iii", "aVR": "lead_avr", "aVL": "lead_avl", "aVF": "lead_avf"}
 # Which leads each recording has is broadcast for up to this many recordings. Beyond, long recordings are salted.
 _BROADCAST_RECORDINGS = 500_000
+_MIN_SAMPLES_PER_TASK = 50_000
 
 
 def select_leads(wide: DataFrame, leads: Sequence[str], record_key: str = "record_id") -> DataFrame:
@@ -34,22 +37,27 @@ def select_leads(wide: DataFrame, leads: Sequence[str], record_key: str = "recor
     values = [finite(F.col(f"`{column}`").cast("double")) for column in columns.values()]
     has_lead = F.array(*(F.count(value) > 0 for value in values)).alias("has_lead")
     recorded = wide.groupBy(record_key).agg(has_lead, F.count("*").alias("n_rows"))
-    recorded, n_recordings = stored_with_total(recorded, "recorded-leads")
+    n_samples = F.zeroifnull(F.sum(F.col("n_rows") * F.size(F.array_remove("has_lead", False))))
+    recorded, sizes = stored_and_measured(recorded, "recorded-leads", recordings=F.count("*"), samples=n_samples)
+    # Samples compress so well that tasks sized by shuffled bytes would each compare tens of millions.
+    busy_cores = min(sizes["samples"] // _MIN_SAMPLES_PER_TASK + 1, wide.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(math.ceil(sizes["samples"] / rows_per_task(wide)), busy_cores)
 
     rows = wide.select(record_key, "sample_idx", *(f"`{column}`" for column in dict.fromkeys(columns.values())))
-    if n_recordings <= _BROADCAST_RECORDINGS:
+    if sizes["recordings"] <= _BROADCAST_RECORDINGS:
         rows = rows.join(F.broadcast(recorded), record_key)
     else:
         rows = join_groups(rows, recorded, record_key, "n_rows", "sample_idx")
 
     cells = (F.struct(F.lit(lead).alias(LEAD), value.alias("mv")) for lead, value in zip(columns, values))
+    block = [record_key, "block_no"]
     return (
-        rows.select(record_key, "sample_idx", "has_lead", F.posexplode(F.array(*cells)).alias("lead_no", "cell"))
-        .where(F.get("has_lead", F.col("lead_no")))
-        .select(record_key, f"cell.{LEAD}", "sample_idx", "cell.mv")
         # Neighbouring samples stay together, so that they compress well and are packed before later shuffles.
-        .withColumn("block_no", whole_quotient(F.col("sample_idx"), BLOCK_SAMPLES))
-        .repartition(record_key, "block_no")
+        rows.withColumn("block_no", whole_quotient(F.col("sample_idx"), BLOCK_SAMPLES))
+        .repartition(n_tasks, *block)
+        .select(*block, "sample_idx", "has_lead", F.posexplode(F.array(*cells)).alias("lead_no", "cell"))
+        .where(F.get("has_lead", F.col("lead_no")))
+        .select(*block, f"cell.{LEAD}", "sample_idx", "cell.mv")
         .distinct()
         .drop("block_no")
     )

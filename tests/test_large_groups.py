@@ -78,3 +78,9 @@ def test_leads_of_a_long_recording_are_the_same_without_a_broadcast(spark, tiny_
     for broadcast_recordings in (2, 1):
         monkeypatch.setattr(leads, "_BROADCAST_RECORDINGS", broadcast_recordings)
         assert_same_rows(leads.select_leads(small_table(spark, rows, schema), ["I", "II"]), expected)
+
+
+def test_a_task_removes_the_repeats_among_a_bounded_number_of_samples(spark, tiny_tasks):
+    wide = spark.range(400).selectExpr("id AS record_id", "0L AS sample_idx", "1D AS lead_i", "2D AS lead_ii")
+    samples = leads.select_leads(wide.union(wide), ["I", "II"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(samples) == 800 and samples["task"].value_counts().max() <= 80
