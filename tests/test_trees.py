@@ -155,6 +155,23 @@ def test_narrow_bins_and_the_shortcuts_for_small_trees_change_no_node(binned, mo
     np.testing.assert_equal(quick, grown(block._replace(bins=block.bins.astype(np.int32))))
 
 
+def test_rows_follow_their_own_paths_only_below_the_top_of_a_deep_tree(binned, monkeypatch):
+    whole, chosen = binned[0], tree_settings("random_forest", {"max_depth": 12, "split_features": "all"}, 42)
+    block = growing._joined(block for _, _, block in binning.read_blocks(whole.blocks.toArrow().to_batches()))
+    (tree,) = growing._grow_in_task([Sapling(chosen, 0, whole.bins[0], whole.labels[0].unit)], block)
+    starts, follow = [], tree._follow_paths
+
+    def leaf(row, node=0):
+        while tree.left[node]:
+            first = tree.split_bin[node]
+            node = tree.left[node] + (first <= row[tree.bins.column[first]] <= tree.bins.last[first])
+        return node
+
+    monkeypatch.setattr(tree, "_follow_paths", lambda *given: starts.extend(given[-1]) or follow(*given))
+    np.testing.assert_equal(tree.outputs(block), tree.described()["value"][[leaf(row) for row in block.bins.T]])
+    assert min(filter(None, tree.left[starts])) == saplings._FEW_NODES
+
+
 def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, binned, monkeypatch):
     chosen, preprocessor = tree_settings("random_forest", SETTINGS["random_forest"], 42), binned[0].preprocessors[0]
     forest = TreeRegressor.fit(binned[0], replace(chosen, max_depth=12), side_by_side=True)
