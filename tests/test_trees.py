@@ -172,6 +172,23 @@ def test_rows_follow_their_own_paths_only_below_the_top_of_a_deep_tree(binned, m
     assert min(filter(None, tree.left[starts])) == saplings._FEW_NODES
 
 
+@pytest.mark.parametrize("split_features", ["all", "log2"])
+def test_deep_trees_end_in_one_shuffle_of_bounded_branches(binned, monkeypatch, split_features):
+    params = {"n_trees": 2, "max_depth": 20, "min_leaf": 2, "split_features": split_features}
+    chosen = tree_settings("random_forest", params, 42)
+    expected = growing.grow_trees(binned[0], chosen, side_by_side=True).sort("tree_no").collect()
+    handed_over, add_branches = [], growing._add_branches
+
+    def watched(blocks, job):
+        handed_over.extend(tree.open_weights for tree in job[0, 0])
+        add_branches(blocks, job)
+
+    monkeypatch.setattr(growing, "_add_branches", watched)
+    monkeypatch.setattr(growing, "_ROWS_PER_BRANCH", 250)
+    assert repr(growing.grow_trees(binned[0], chosen).sort("tree_no").collect()) == repr(expected)
+    assert len(handed_over) == 2 and all(weights.max() <= 250 < weights.sum() for weights in handed_over)
+
+
 def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, binned, monkeypatch):
     chosen, preprocessor = tree_settings("random_forest", SETTINGS["random_forest"], 42), binned[0].preprocessors[0]
     forest = TreeRegressor.fit(binned[0], replace(chosen, max_depth=12), side_by_side=True)
