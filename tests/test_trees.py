@@ -189,6 +189,14 @@ def test_deep_trees_end_in_one_shuffle_of_bounded_branches(binned, monkeypatch,
     assert len(handed_over) == 2 and all(weights.max() <= 250 < weights.sum() for weights in handed_over)
 
 
+def test_each_fold_is_stored_in_its_own_share_of_the_files(binned):
+    folds = binned[1]
+    files = folds.blocks.selectExpr("fit_no", "input_file_name()").distinct()
+    assert dict(files.groupBy("fit_no").count().collect()) == {0: 3, 1: 3}
+    blocks = binning.read_blocks(folds.blocks.toArrow().to_batches())
+    assert sum(len(block.draws) for _, _, block in blocks) == 2 * folds.n_rows
+
+
 def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, binned, monkeypatch):
     chosen, preprocessor = tree_settings("random_forest", SETTINGS["random_forest"], 42), binned[0].preprocessors[0]
     forest = TreeRegressor.fit(binned[0], replace(chosen, max_depth=12), side_by_side=True)
