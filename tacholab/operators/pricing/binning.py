@@ -27,7 +27,12 @@ from tacholab.operators.pricing.preprocessing import MISSING, UNSEEN, Preprocess
 from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored
 
-BLOCK_SCHEMA = "fit_no bigint, held boolean, bin_type string, bins binary, draws binary, targets binary, outputs binary"
+BLOCK_SCHEMA = (
+    "fit_no bigint, held boolean, bin_type string, lowest_bins binary, "
+    "bins binary, draws binary, targets binary, outputs binary"
+)
+# Blocks are read for every level. They hardly compress, and inflating them would take longer than counting them.
+BLOCK_OPTIONS = {"compression": "none"}
 MAX_BINS = 64
 
 _MIN_ROWS_PER_TASK = 5000
@@ -90,22 +95,28 @@ class BinnedRows:
         blocks = _packed(rows.repartition(n_parts, "draw") if n_parts else rows, preprocessors, bins, labels)
         if len(bins) > 1:
             blocks = _fit_by_fit(blocks, n_parts or rows.rdd.getNumPartitions(), statistics.n_fits)
-        return cls(stored(blocks, "binned-rows", wide=True), preprocessors, bins, labels, n_rows)
+        blocks = stored(blocks, "binned-rows", wide=True, options=BLOCK_OPTIONS)
+        return cls(blocks, preprocessors, bins, labels, n_rows)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool, Block]]:
     """Each block with the number of its fit, and whether that fit holds it out."""
-    for row in (batch.slice(row_no, 1).to_pylist()[0] for batch in batches for row_no in range(len(batch))):
-        draws = np.frombuffer(row["draws"], np.uint64)
-        bins = np.frombuffer(row["bins"], row["bin_type"]).reshape(-1, len(draws))
-        yield row["fit_no"], row["held"], Block(bins, draws, *map(np.frombuffer, (row["targets"], row["outputs"])))
+    for batch in batches:
+        for row in (dict(zip(batch.schema.names, cells)) for cells in zip(*batch.columns)):
+            lowest, steps, draws, *rest = (row[name].as_buffer() for name in ("lowest_bins", *Block._fields))
+            lowest, draws = np.frombuffer(lowest, row["bin_type"].as_py()), np.frombuffer(draws, np.uint64)
+            steps = np.frombuffer(steps, f"u{len(steps) // (len(lowest) * len(draws))}").reshape(len(lowest), -1)
+            block = Block(lowest[:, None] + steps, draws, *map(np.frombuffer, rest))
+            yield row["fit_no"].as_py(), row["held"].as_py(), block
 
 
 def block_row(fit_no: int, held: bool, block: Block, **more: object) -> pa.RecordBatch:
-    """The inverse of `read_blocks`, perhaps with `more` cells."""
-    packed = {name: field.tobytes() for name, field in block._asdict().items()}
+    """The inverse of `read_blocks`, perhaps with `more` cells. Bins are counted from their column's lowest."""
+    lowest = block.bins.min(axis=1)
+    steps = block.bins - lowest[:, None]
+    arrays = {"lowest_bins": lowest} | block._replace(bins=steps.astype(np.min_scalar_type(steps.max())))._asdict()
     described = {"fit_no": fit_no, "held": held, "bin_type": block.bins.dtype.str}
-    return pa.RecordBatch.from_pylist([described | packed | more])
+    return pa.RecordBatch.from_pylist([described | {name: field.tobytes() for name, field in arrays.items()} | more])
 
 
 def _fit_by_fit(blocks: DataFrame, n_parts: int, n_fits: int) -> DataFrame:

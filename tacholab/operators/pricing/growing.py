@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from tacholab.functions.histograms import Cells, Splits, best_splits
 from tacholab.functions.numeric import whole_quotient
 from tacholab.functions.saplings import Block, Branch, Sapling, TreeSettings
-from tacholab.operators.pricing.binning import BLOCK_SCHEMA, BinnedRows, block_row, read_blocks
+from tacholab.operators.pricing.binning import BLOCK_OPTIONS, BLOCK_SCHEMA, BinnedRows, block_row, read_blocks
 from tacholab.operators.reshape import arrow_schema
 from tacholab.runtime.scratch import scratch_path, stored, successive_states, write_and_reopen
-from tacholab.runtime.session import releasing_shuffles
+from tacholab.runtime.session import in_small_batches
 
 TREE_SCHEMA = (
     "tree_no int, offered array<bigint>, node_no array<bigint>, left array<bigint>, feature_no array<bigint>, "
@@ -154,10 +154,10 @@ def _waves(rows: BinnedRows, settings: TreeSettings) -> list[range]:
 
 def _grow_by_levels(rows: BinnedRows, lanes: Sequence[TreeSettings]) -> Iterator[Trees]:
     """The finished trees of every ensemble, a wave at a time. No lane may have more waves than an earlier one."""
-    blocks = releasing_shuffles(rows.blocks.where(~F.col("held")))
+    blocks = in_small_batches(rows.blocks.where(~F.col("held")))
     n_tasks = blocks.rdd.getNumPartitions()
     waves = list(zip_longest(*(_waves(rows, settings) for settings in lanes)))
-    with successive_states(blocks.sparkSession) as store:
+    with successive_states(blocks.sparkSession, BLOCK_OPTIONS) as store:
         for n_done, wave in enumerate(waves, 1):
             trees = {
                 (lane, fit_no): [Sapling(lanes[lane], tree_no, bins, rows.labels[fit_no].unit) for tree_no in numbers]
@@ -352,7 +352,7 @@ def _errors_by_levels(
 ) -> None:
     held = rows.blocks.where("held")
     squares = [{fit_no: np.zeros(settings.n_trees) for fit_no in rows.bins} for settings in lanes]
-    with _fitting, successive_states(held.sparkSession) as store:
+    with _fitting, successive_states(held.sparkSession, BLOCK_OPTIONS) as store:
         for trees in _grow_by_levels(rows, lanes):
             held = store(_with_outputs(held, trees))
             wave = sorted({(lane, tree.tree_no) for (lane, _), own in trees.items() for tree in own})

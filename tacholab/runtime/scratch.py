@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -25,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WIDE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 Job = TypeVar("Job", bound=Callable)
+Options = Mapping[str, Any] | None
 
 _folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
@@ -82,26 +83,26 @@ def frees_scratch(job: Job) -> Job:
     return scoped
 
 
-def write_and_reopen(rows: DataFrame, path: str, wide: bool = False) -> DataFrame:
+def write_and_reopen(rows: DataFrame, path: str, wide: bool = False, options: Options = None) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it. `wide` rows hold many kilobytes each."""
-    rows.write.options(**(_WIDE_ROWS if wide else {})).parquet(path)
+    rows.write.options(**(_WIDE_ROWS if wide else {})).options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored(rows: DataFrame, label: str, wide: bool = False) -> DataFrame:
+def stored(rows: DataFrame, label: str, wide: bool = False, options: Options = None) -> DataFrame:
     """Compute `rows` now and return them with their lineage cut."""
-    return write_and_reopen(rows, scratch_path(rows.sparkSession, label), wide)
+    return write_and_reopen(rows, scratch_path(rows.sparkSession, label), wide, options)
 
 
 @contextmanager
-def successive_states(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def successive_states(spark: SparkSession, options: Options = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that stores the wide rows of an iteration's next state, and then discards the state before."""
     parent = Location(spark, shared_folder(spark))
 
     def store(rows: DataFrame) -> DataFrame:
         with folders.pop_all():
             folder = folders.enter_context(parent.temporary_child("tacholab"))
-            return write_and_reopen(rows, (folder / "state").path, wide=True)
+            return write_and_reopen(rows, (folder / "state").path, wide=True, options=options)
 
     with ExitStack() as folders:
         yield store

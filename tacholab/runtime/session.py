@@ -25,6 +25,7 @@ _DEFAULTS = {
     # Waveforms compress to about a byte per sample, so the default floor of 4 MB would hand one task millions of rows.
     "spark.sql.files.openCostInBytes": "256k",
 }
+_SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "1", "spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def start_session(app_name: str, master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,18 +42,37 @@ def releasing_session(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
         return spark
+    return _side_session(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
+
+
+def releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a `releasing_session`, in which everything that is derived from them then runs."""
+    return _handed_over(rows, releasing_session(rows.sparkSession))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Like `releasing_shuffles`, for rows of about a megabyte, which are then read and sent to Python one by one.
+
+    Python works on one row while the next is read, and neither side has to grow and copy buffers for a large batch.
+    """
+    spark = rows.sparkSession
+    cleanup = {SHUFFLE_CLEANUP_SETTING: spark.conf.get(SHUFFLE_CLEANUP_SETTING, "true")}
+    return _handed_over(rows, _side_session(spark, _SMALL_BATCHES | cleanup))
+
+
+def _side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     side = spark.newSession()
     for key, value in spark.conf.getAll.items() - side.conf.getAll.items():
         # Settings of the whole application are refused here, and hold for every session anyway.
         with suppress(AnalysisException):
             side.conf.set(key, value)
-    side.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    for key, value in settings.items():
+        side.conf.set(key, value)
     return side
 
 
-def releasing_shuffles(rows: DataFrame) -> DataFrame:
-    """The same rows in a `releasing_session`, in which everything that is derived from them then runs."""
-    spark, side = rows.sparkSession, releasing_session(rows.sparkSession)
+def _handed_over(rows: DataFrame, side: SparkSession) -> DataFrame:
+    spark = rows.sparkSession
     if side is spark:
         return rows
     view = f"handed_over_{uuid.uuid4().hex}"

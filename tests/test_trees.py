@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,7 @@ from tacholab.operators.pricing.split import Split
 from tacholab.operators.pricing.trees import TreeRegressor
 from tacholab.queries import pricing
 from tacholab.queries.listings import build_features
+from tacholab.runtime.scratch import stored
 from tacholab.sources.outputs import current_run
 from tacholab.sources.tables import table_path
 from tests.brute_force.pricing import design
@@ -197,6 +199,32 @@ def test_each_fold_is_stored_in_its_own_share_of_the_files(binned):
     assert sum(len(block.draws) for _, _, block in blocks) == 2 * folds.n_rows
 
 
+@pytest.mark.parametrize(("highest", "n_bytes"), [(955, 4), (956, 8)])
+def test_a_stored_bin_takes_one_byte_unless_a_column_spans_more(highest, n_bytes):
+    block = Block(np.array([[0, 0], [700, highest]], np.uint16), np.arange(2, dtype=np.uint64), *np.eye(2))
+    row = binning.block_row(3, True, block)
+    assert len(row["bins"][0].as_py()) == n_bytes
+    np.testing.assert_equal(list(binning.read_blocks([row])), [(3, True, block)])
+
+
+def test_python_gets_large_blocks_one_at_a_time(spark, monkeypatch):
+    numbers = np.arange(50_000)
+    bins = np.array([0 * numbers, 1 + numbers % 4, 5 + numbers % 3], np.uint8)
+    block = binning.block_row(0, False, Block(bins, numbers.astype(np.uint64), numbers % 4 - 1.5, 0.0 * numbers))
+    blocks = stored(spark.createDataFrame(pa.Table.from_batches([block] * 4)).coalesce(1), "blocks", wide=True)
+    rows = BinnedRows(blocks, [], {0: SMALL_BINS}, {0: binning.Labels(200_000, 1.5, 0, 3)}, 200_000)
+    read_blocks = binning.read_blocks
+
+    def singly(batches):
+        for batch in batches:
+            if len(batch) > 1:
+                raise MemoryError(f"A batch of {len(batch)} blocks")
+            yield from read_blocks([batch])
+
+    monkeypatch.setattr(growing, "read_blocks", singly)
+    assert growing.grow_trees(rows, TreeSettings(True, 1, 1, 42)).first().n_rows == [200_000, 100_000, 100_000]
+
+
 def test_a_forest_keeps_its_size_limits_and_predicts_the_same_in_passes(split, binned, monkeypatch):
     chosen, preprocessor = tree_settings("random_forest", SETTINGS["random_forest"], 42), binned[0].preprocessors[0]
     forest = TreeRegressor.fit(binned[0], replace(chosen, max_depth=12), side_by_side=True)
