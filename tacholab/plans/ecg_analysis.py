@@ -16,6 +16,9 @@ from tacholab.runtime.scratch import frees_scratch, stored
 from tacholab.sources.outputs import Run, publish_table, start_run
 from tacholab.sources.tables import read_parquet
 
+# Positions are stored as differences, which are nearly all one. Unlike Snappy, Zstandard also shrinks measured doubles.
+_CURVE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#sample_idx": False}
+
 
 @frees_scratch
 def analyze_recordings(
@@ -42,9 +45,9 @@ def analyze_recordings(
         spark,
         [
             lambda: run.write_csv("features", analysis.features(run.write_table("beats", analysis.measured_beats()))),
-            lambda: run.write_table("filtered_signal", analysis.filtered_signal()),
+            lambda: run.write_table("filtered_signal", analysis.filtered_signal(), options=_CURVE_OPTIONS),
             lambda: run.write_table("peaks", analysis.peaks.select(*analysis.keys, "beat_index", "r_sample", "r_mv")),
-            lambda: run.write_table("segments", analysis.segments()),
+            lambda: run.write_table("segments", analysis.segments(), options=_CURVE_OPTIONS),
         ],
     )
     run.finish()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tacholab.runtime.concurrency import together
-from tacholab.runtime.scratch import write_and_reopen
+from tacholab.runtime.scratch import Options, write_and_reopen
 from tacholab.runtime.storage import Location
 
 _RUN_NAME = re.compile(r"run-(\d{8})")
@@ -47,9 +47,9 @@ class Run:
     def path(self, item: str) -> str:
         return (self.folder / item).path
 
-    def write_table(self, item: str, rows: DataFrame, wide: bool = False) -> DataFrame:
+    def write_table(self, item: str, rows: DataFrame, wide: bool = False, options: Options = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        return write_and_reopen(rows, self.path(item), wide)
+        return write_and_reopen(rows, self.path(item), wide, options)
 
     def write_tables(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write several tables concurrently."""

@@ -5,6 +5,7 @@ import gzip
 import io
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tacholab.operators.ecg.analysis import Analysis
 from tacholab.operators.ecg.screening import Signals
 from tacholab.operators.ecg.settings import Notch
 from tacholab.operators.reshape import small_table
+from tacholab.plans import ecg_analysis
 from tacholab.queries import waveforms
 from tacholab.sources import wfdb
 
@@ -76,6 +78,17 @@ def test_peaks_are_joined_to_bulky_tiles_without_moving_the_curves(spark, no_bro
         assert sorted(result(bulky).collect()) == sorted(result(plain).collect()) != []
 
 
+def test_the_positions_of_the_published_signal_take_next_to_no_room(spark, tmp_path):
+    signals, paths = spiky_signals(spark, 1, 30_001), [str(tmp_path / name) for name in ("samples", "rates", "output")]
+    signals.samples.write.parquet(paths[0])
+    signals.series.select("record_id", "fs_hz").write.parquet(paths[1])
+    ecg_analysis.analyze_recordings(spark, *paths)
+    files = [pq.ParquetFile(file) for file in tmp_path.glob("output/*/filtered_signal/*.parquet")]
+    groups = [file.metadata.row_group(group_no) for file in files for group_no in range(file.num_row_groups)]
+    assert sum(group.column(2).total_compressed_size for group in groups) < 3000
+    assert sorted(place for file in files for place in file.read().column(2).to_pylist()) == list(range(30_001))
+
+
 def test_the_annotated_signal_is_exported_as_compressed_csv_with_a_header(spark, odd_dir, tmp_path):
     n_rows = waveforms.export_annotated_signal(spark, odd_dir, str(tmp_path)).count()
     texts = [gzip.decompress(file.read_bytes()).decode() for file in tmp_path.rglob("part-*.csv.gz")]
