@@ -60,6 +60,14 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return _handed_over(rows, _side_session(spark, _SMALL_BATCHES | cleanup))
 
 
+def file_by_file(table: DataFrame) -> DataFrame:
+    """A stored Parquet table, opened again in a side session that never packs several of its files into one task."""
+    spark = table.sparkSession
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    side = _side_session(spark, {"spark.sql.files.openCostInBytes": whole_task})
+    return side.read.schema(table.schema).parquet(*table.inputFiles())
+
+
 def _side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     side = spark.newSession()
     for key, value in spark.conf.getAll.items() - side.conf.getAll.items():

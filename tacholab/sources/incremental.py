@@ -29,6 +29,8 @@ _MAX_RANGES = 2048
 # Such a lookup gets only a few ranges.
 _KEYS_PER_RANGE = 4
 _FEW_RANGES = 8
+# So does one that wants more than this share of the rows: a long condition costs far more per row than reading it.
+_SPARSE_SHARE = 1 / 64
 _ROWS = "rows"
 
 
@@ -50,17 +52,20 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._current(lambda rows: rows)
 
-    def lookup(self, wanted: DataFrame, onwards: str | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, onwards: str | None = None, rows_per_key: int = 1) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns are the first of the key's.
 
         The last of them may be named as `onwards`, to match every value from the wanted one on. The scan is given the
         range wanted under each leading key, and reads only the pages that hold it, however long the table has grown.
+        `rows_per_key` is about how many rows a key can match. It affects only how they are found.
         """
         exact = [name for name in wanted.columns if name != onwards]
         # Stored, the keys have a known size: few are broadcast, and with many a skewed partition can be split.
         keys, n_keys = stored_with_total(wanted.dropna().distinct(), "keys")
-        n_pages = sum(segment["n_rows"] for segment in self._state()["segments"]) // _PAGE_ROWS
-        n_ranges = min(n_pages // _PAGES_PER_RANGE, n_keys, _MAX_RANGES)
+        n_rows = sum(segment["n_rows"] for segment in self._state()["segments"])
+        n_ranges = min(n_rows // _PAGE_ROWS // _PAGES_PER_RANGE, n_keys, _MAX_RANGES)
+        if n_keys * rows_per_key > _SPARSE_SHARE * n_rows:
+            n_ranges = min(n_ranges, _FEW_RANGES)
         in_range = _in_any(_ranges(keys, n_keys, n_ranges), wanted.columns, exact) if n_ranges else str(n_keys > 0)
 
         keys = keys.toDF(*(f"wanted_{name}" for name in keys.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from functools import partial
 
@@ -25,11 +26,17 @@ from tacholab.operators.reshape import union_all
 from tacholab.plans.ecg_uploads import wfdb_signals
 from tacholab.runtime.concurrency import together
 from tacholab.runtime.scratch import stored, stored_with_total
+from tacholab.runtime.session import file_by_file
 from tacholab.sources import wfdb
 from tacholab.sources.incremental import AppendTable, KeyedTable
 from tacholab.streaming.job import StreamJob
 
 _SERIES = ["record_id", LEAD]
+_BLOCK = [*_SERIES, "block_no"]
+# A task sorts at most this many samples, some 150 MB. They compress too well to size tasks by their stored bytes.
+_SAMPLES_PER_TASK = 1 << 20
+# Stored positions meet a batch as the bits of 64-bit words. Up to this many words are broadcast.
+_BROADCAST_WORDS = 200_000
 _MINUTE = ["record_id", "minute_no"]
 # A recording's minutes are linked up in parts of 2**16, about six weeks.
 _MINUTE_PART_BITS = 16
@@ -68,17 +75,26 @@ class BeatDetection(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Each table is committed before those that its change is worked out from, so a batch can always be redone."""
-        batch = batch.withColumn("block_no", whole_quotient(F.col("sample_idx"), BLOCK_SAMPLES))
-        block = [*_SERIES, "block_no"]
-        known = self._samples.lookup(batch.select(*block))
-        known = known.groupBy(*block).agg(F.collect_set("sample_idx").alias("known"))
-        arrived = batch.groupBy(*block).agg(F.collect_list(F.struct("sample_idx", "mv")).alias("arrived"))
-        unknown = F.filter("arrived", lambda sample: ~F.array_contains("known", sample["sample_idx"]))
-        blocks = arrived.join(known.hint("merge"), block, "left")
-        fresh = stored(blocks.select(*block, F.inline(F.nvl2("known", unknown, "arrived"))), "fresh")
+        fresh = stored(self._unknown(batch), "fresh", options={"maxRecordsPerFile": _SAMPLES_PER_TASK})
         if not self._series.has_batch(batch_id):
             self._advance(fresh, batch_id)
-        self._samples.commit(fresh, batch_id)
+        self._samples.commit(file_by_file(fresh) if fresh.count() > _SAMPLES_PER_TASK else fresh, batch_id)
+
+    def _unknown(self, batch: DataFrame) -> DataFrame:
+        """The rows whose position is not stored yet, with their `block_no`."""
+        batch = batch.withColumn("block_no", whole_quotient(F.col("sample_idx"), BLOCK_SAMPLES))
+        word, word_no = [*_SERIES, "word_no"], F.shiftright("sample_idx", 6)
+        bit = F.expr("shiftleft(1L, int(sample_idx & 63))")
+        known = self._samples.lookup(batch.select(*_BLOCK), rows_per_key=BLOCK_SAMPLES)
+        batch, known = (rows.withColumn("word_no", word_no) for rows in (batch, known))
+        known, n_words = stored_with_total(known.groupBy(*word).agg(F.bit_or(bit).alias("known")), "known")
+        if n_words <= _BROADCAST_WORDS:
+            known = F.broadcast(known)
+        else:
+            n_tasks = math.ceil((batch.count() + n_words) / _SAMPLES_PER_TASK)
+            batch, known = batch.repartition(n_tasks, *word), known.repartition(n_tasks, *word).hint("merge")
+        is_new = F.zeroifnull(F.col("known").bitwiseAND(bit)) == 0
+        return batch.join(known, word, "left").where(is_new).select(*_BLOCK, "sample_idx", "mv")
 
     def _advance(self, fresh: DataFrame, batch_id: int) -> None:
         before = self._series.lookup(fresh.select(*_SERIES))
@@ -105,7 +121,8 @@ class BeatDetection(StreamJob):
             is_reached |= step.is_relayed
         layout = tile_layout(signals, steps).join(progress, _SERIES)
         layout = stored(layout.where(is_reached).drop("searched"), "layout")
-        earlier = self._samples.lookup(layout.select(*_SERIES, each_raw_block().alias("block_no")))
+        blocks = layout.select(*_SERIES, each_raw_block().alias("block_no"))
+        earlier = self._samples.lookup(blocks, rows_per_key=BLOCK_SAMPLES)
         signals = replace(signals, samples=signals.samples.unionByName(earlier))
         self._tiles.commit(process_tiles(signals, steps, [detection.PROPOSALS], layout=layout), batch_id)
         return layout

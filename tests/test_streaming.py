@@ -1,7 +1,7 @@
 """Each streaming job ends with the batch result, whatever the order of arrival and wherever it is stopped."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,9 +13,11 @@ from tacholab.operators.pricing.split import Split
 from tacholab.queries.listings import build_features
 from tacholab.queries.pricing import save_model
 from tacholab.queries.waveforms import detect_qrs
+from tacholab.sources import incremental
 from tacholab.sources.incremental import AppendTable
 from tacholab.sources.outputs import Run, current_run
 from tacholab.sources.tables import read_table, stream_table, table_path
+from tacholab.streaming import ecg
 from tacholab.streaming.ecg import BeatDetection, MinuteHeartRate, WfdbIntake
 from tacholab.streaming.listings import DailyPrices, ListingFileIntake, PriceAnswers, StockByMake
 from tests import odd_tables
@@ -181,6 +183,36 @@ def test_old_beats_are_read_again_only_when_the_threshold_passes_one(spark, tmp_
     assert_same_rows(job.result(), detect_qrs(spark, folder))
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 1000], ids=["shuffled", "broadcast"])
+def test_a_bulky_batch_is_matched_by_a_short_condition_and_stored_in_bounded_parts(
+    spark, tmp_path, feed, monkeypatch, broadcast_words
+):
+    n_ranges, ranges = [], incremental._ranges
+
+    def counted(*arguments):
+        found = ranges(*arguments)
+        n_ranges.append(len(found))
+        return found
+
+    monkeypatch.setattr(incremental, "_ranges", counted)
+    monkeypatch.setattr(incremental, "_PAGE_ROWS", 10)
+    monkeypatch.setattr(ecg, "_SAMPLES_PER_TASK", 500)
+    monkeypatch.setattr(ecg, "_BROADCAST_WORDS", broadcast_words)
+    samples = [
+        {"record_id": record_id, "lead_name": "I", "sample_idx": i, "mv": i / 8 if i % 50 else None}
+        for record_id in range(30)
+        for i in (*range(-70, 70), *range(2040, 2060))
+    ]
+    random.Random(3).shuffle(samples)
+    folder = odd_tables.write_tables(tmp_path, ecg_records=[{"record_id": 1, "fs_hz": 125.0}])
+    recordings = read_table(spark, folder, "ecg_records")
+    feed("ecg_samples", [samples[:3000], samples[2000:]], lambda store: BeatDetection(spark, store, recordings))
+    parts = [pq.read_table(part, columns=list(samples[0])) for part in (tmp_path / "store/samples").rglob("*.parquet")]
+    assert max(n_ranges) <= 8 and max(map(len, parts)) <= 500
+    kept = Counter(tuple(row.values()) for part in parts for row in part.to_pylist())
+    assert kept == Counter(tuple(row.values()) for row in samples)
+
+
 def test_wfdb_features_follow_the_latest_versions_of_both_files(spark, odd_dir, feed):
     uploads = odd_tables.wfdb_files()
     outdated = uploads[1] | {"file_id": -1, "file_content": b"an older, broken header"}
