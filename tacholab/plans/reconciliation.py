@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tacholab.operators.listings import cleaning
 from tacholab.operators.listings.columns import CURRENT_YEAR
-from tacholab.runtime.scratch import frees_scratch
+from tacholab.runtime.scratch import frees_scratch, stored
 from tacholab.sources import listing_csv
 from tacholab.sources.csv_text import OK, split_files
 from tacholab.sources.outputs import Run, start_run
@@ -50,7 +50,7 @@ def reconcile_folder(
 
     counts = {name: F.zeroifnull(name) for name in ("n_implausible", "n_loaded")}
     counts = {"n_repeats": F.col("n_rows") - sum(counts.values()), **counts}
-    manifest = listing_csv.validate_files(files, "n_bytes").join(originals, "file_id", "left")
+    manifest = listing_csv.validate_files(files, "n_bytes").join(stored(originals, "originals"), "file_id", "left")
     run = start_run(spark, output)
     manifest = run.write_table(
         "manifest",

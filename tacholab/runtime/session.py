@@ -60,6 +60,18 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return _handed_over(rows, _side_session(spark, _SMALL_BATCHES | cleanup))
 
 
+def shuffled_in_parts(rows: DataFrame, n_parts: int) -> DataFrame:
+    """The same rows in a side session whose shuffles have `n_parts` tasks, unless their own has about as many anyway.
+
+    Unlike after `repartition`, an aggregation still merges equal keys before it shuffles them.
+    """
+    spark = rows.sparkSession
+    if n_parts <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism):
+        return rows
+    settings = {"spark.sql.shuffle.partitions": str(n_parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return _handed_over(rows, _side_session(spark, settings))
+
+
 def file_by_file(table: DataFrame) -> DataFrame:
     """A stored Parquet table, opened again in a side session that never packs several of its files into one task."""
     spark = table.sparkSession

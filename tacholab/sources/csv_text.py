@@ -60,12 +60,13 @@ class SplitFiles(NamedTuple):
     `records_before` it and the `previous_record`. It also has its file's `header`, `n_records` and `defect`: 'empty'
     without a header, 'malformed' if a quote never closes or a record has more cells than the header, 'unreadable' if
     it has gone since it was listed or has a record of over a gigabyte, otherwise null.
-    `cut_keys` lists the cut pieces without their text.
+    `cut_keys` lists the cut pieces without their text. `n_bytes` is the size of all the files, or 0 in a stream.
     """
 
     whole: DataFrame
     cut: DataFrame | None = None
     cut_keys: DataFrame | None = None
+    n_bytes: int = 0
 
     @property
     def pieces(self) -> DataFrame:
@@ -74,14 +75,16 @@ class SplitFiles(NamedTuple):
 
 def split_files(files: DataFrame) -> SplitFiles:
     """Split uploads into records, at rest or in a stream. Loose files in a stream come as rows of `plan_pieces`."""
-    if is_listed(files):
-        return _read_pieces(files if files.isStreaming else plan_pieces(files))
     if files.isStreaming:
-        return SplitFiles(_dealt_out(_with_records(files)))
-    is_large = F.octet_length("file_content") > _LARGE_FILE_BYTES
-    if files.where(is_large).isEmpty():
-        return SplitFiles(_as_single_pieces(files))
-    return SplitFiles(_as_single_pieces(files.where(~is_large)), *_cut_into_pieces(files.where(is_large)))
+        return _read_pieces(files) if is_listed(files) else SplitFiles(_dealt_out(_with_records(files)))
+    size = F.col("n_bytes") if is_listed(files) else F.octet_length("file_content")
+    is_large = size > _LARGE_FILE_BYTES
+    n_bytes, n_large = files.agg(F.zeroifnull(F.sum(size)), F.count_if(is_large)).first()
+    if is_listed(files):
+        return _read_pieces(plan_pieces(files))._replace(n_bytes=n_bytes)
+    if not n_large:
+        return SplitFiles(_as_single_pieces(files), n_bytes=n_bytes)
+    return SplitFiles(_as_single_pieces(files.where(~is_large)), *_cut_into_pieces(files.where(is_large)), n_bytes)
 
 
 def plan_pieces(files: DataFrame) -> DataFrame:

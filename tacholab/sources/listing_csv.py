@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tacholab.functions.cells import constant_array, has_value, null_if_missing
 from tacholab.operators.listings.cleaning import first_copies
 from tacholab.operators.listings.columns import CELLS, HEADER_TO_CELL, ID
 from tacholab.operators.schema import SchemaError
+from tacholab.runtime.session import shuffled_in_parts
 from tacholab.sources.csv_text import OK, SplitFiles, column_number, split_cells, split_files
 from tacholab.sources.tables import read_parquet
 from tacholab.sources.uploads import is_parquet, read_uploads
@@ -17,6 +20,9 @@ SUFFIXES = (".csv",)
 RECORD_KEY = ("file_id", "row_no")
 EXTRA_CELLS = "extra_cells"
 
+# A task merges the repeats among the records of about this much text, in some 150 MB of memory.
+_BYTES_PER_MERGE = 32 << 20
+
 
 def read_listing_files(spark: SparkSession, path: str) -> SplitFiles:
     """The CSV files of a folder or of a table of uploads, split into records."""
@@ -74,10 +80,15 @@ def read_records(files: SplitFiles) -> DataFrame:
 
 
 def distinct_records(files: SplitFiles) -> DataFrame:
-    """Of the records that are equal in all cells, the one of the smallest file id and row number, with `n_copies`."""
+    """Of the records that are equal in all cells, the one of the smallest file id and row number, with `n_copies`.
+
+    More text is merged by more tasks, not larger ones. That may take a side session, so store what is derived from
+    the result before joining it to other rows.
+    """
+    records = shuffled_in_parts(read_records(files), math.ceil(files.n_bytes / _BYTES_PER_MERGE))
     # One number, unlike a struct of the two, lets the aggregation hash instead of sort.
     order = F.col("file_id").cast("decimal(19, 0)") * F.lit(10**15).cast("decimal(16, 0)") + F.col("row_no")
-    return first_copies(read_records(files), [*CELLS, EXTRA_CELLS], order)
+    return first_copies(records, [*CELLS, EXTRA_CELLS], order)
 
 
 def require_valid(files: SplitFiles) -> SplitFiles:

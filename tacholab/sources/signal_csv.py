@@ -41,7 +41,7 @@ def signal_pieces(
     """
     given = {"time_column": F.lit(time_column).cast("string"), "stated_fs_hz": F.lit(fs_hz).cast("double")}
     described = {name: F.coalesce(name, value) if name in files.columns else value for name, value in given.items()}
-    whole, cut, cut_keys = split_files(files.withColumns(described))
+    whole, cut, cut_keys, _ = split_files(files.withColumns(described))
 
     is_inferred, step = F.lit(infer_always) | F.col("stated_fs_hz").isNull(), F.col("median_step_s")
     pieces = _with_steps(whole, is_inferred).withColumn("median_step_s", middle_of_sorted(F.col("steps")))

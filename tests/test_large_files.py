@@ -16,7 +16,7 @@ from tacholab.operators.schema import SchemaError
 from tacholab.plans.ecg_ingest import ingest_recordings
 from tacholab.plans.loading import load_and_clean, load_export
 from tacholab.plans.reconciliation import reconcile_folder
-from tacholab.sources import csv_text, signal_csv, uploads, wfdb
+from tacholab.sources import csv_text, listing_csv, signal_csv, uploads, wfdb
 from tacholab.sources.files import list_entries, range_bytes
 from tacholab.sources.listing_csv import validate_files
 from tacholab.sources.outputs import current_run
@@ -111,6 +111,19 @@ def test_an_export_keeps_the_numbers_of_its_records(spark, tmp_path, ranges_of,
     assert "extra columns: Notes" in caplog.text
 
 
+def test_a_larger_export_is_merged_by_more_tasks_not_larger_ones(spark, tmp_path, ranges_of, monkeypatch):
+    rows = [vehicle(0) | {"mileage": str(number % 500)} for number in range(600)]
+    text, settings = odd_tables.csv_text(HEADERS, rows), spark.conf.getAll
+    write_folder(tmp_path, {"market.csv": text})
+    ranges_of(len(text) // 3)
+    monkeypatch.setattr(listing_csv, "_BYTES_PER_MERGE", len(text) // 20)
+    run = load_export(spark, str(tmp_path / "market.csv"), str(tmp_path / "out"))
+    listings = run.read_table("listings")
+    assert max(n_rows for _, n_rows in listings.groupBy("_metadata.file_name").count().collect()) < 50
+    assert_same_rows(listings, [files.cleaned(row | {"row_no": row_no}) for row_no, row in enumerate(rows[:500], 1)])
+    assert run.facts()["rows"]["duplicate"] == 100 and spark.conf.getAll == settings
+
+
 def test_an_unusable_export_is_refused_with_the_reason(spark, tmp_path, ranges_of):
     ranges_of(200)
     short = odd_tables.csv_text(HEADERS[1:], [vehicle(1)] * 3)
